@@ -1,4 +1,4 @@
-"""General DataFrame helpers, most of them about keeping hot groups out of single tasks."""
+"""General DataFrame helpers: constants as rows, top rows, and one row per key."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -7,9 +7,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-# The most rows that one input row expands to in place, or that one window adds up.
-CHUNK_ROWS = 50_000
-
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that lets the optimizer drop joins against it."""
@@ -26,62 +23,9 @@ def explode_values(values: Iterable) -> Column:
     return F.explode(F.lit(list(values)))
 
 
-def explode_range(
-    rows: DataFrame, name: str, first: int, last: Column, chunk_rows: int = CHUNK_ROWS
-) -> DataFrame:
-    """One row for each number from ``first`` to ``last``, and none if ``last`` is lower or null.
-
-    Ranges are cut into chunks and the chunks are shuffled, so many tasks expand a long one.
-    """
-    start = F.col("_chunk_start")
-    starts = F.sequence(F.lit(first).cast("long"), last.cast("long"), F.lit(chunk_rows))
-    numbers = F.sequence(start, F.least(start + (chunk_rows - 1), last))
-    return (
-        rows.where(last >= first)
-        .withColumn("_chunk_start", F.explode(starts))
-        .repartition(rows.sparkSession.sparkContext.defaultParallelism, *rows.columns, start)
-        .withColumn(name, F.explode(numbers))
-        .drop("_chunk_start")
-    )
-
-
-def repeat_rows(rows: DataFrame, copies: str, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
-    """Undo a count: give each row as often as its positive column ``copies`` says.
-
-    Only rows with very many copies are shuffled; the others expand where they are.
-    """
-    count = F.col(copies)
-    few = rows.where(count <= chunk_rows).withColumn(
-        "_copy", F.explode(F.sequence(F.lit(1), count))
-    )
-    many = explode_range(rows.where(count > chunk_rows), "_copy", 1, count, chunk_rows)
-    return few.unionByName(many).drop("_copy", copies)
-
-
-def with_offsets(
-    rows: DataFrame, group: Sequence[str], order: str, size: str, chunk_rows: int = CHUNK_ROWS
-) -> DataFrame:
-    """Add ``offset``: the sum of ``size`` over the rows of the group with a lower ``order``.
-
-    ``order`` is a non-negative integer, unique in its group. Sums run within chunks of it and
-    then over the chunk totals, so no task sorts a whole group.
-    """
-    chunk_key = [*group, "_chunk"]
-
-    def sum_before(partition: Sequence[str], by: str) -> Column:
-        return F.sum(size).over(Window.partitionBy(*partition).orderBy(by)) - F.col(size)
-
-    chunked = rows.withColumn("_chunk", F.floor(F.col(order) / chunk_rows))
-    chunk_offsets = (
-        chunked.groupBy(chunk_key)
-        .agg(F.sum(size).alias(size))
-        .select(*chunk_key, sum_before(group, "_chunk").alias("_chunk_offset"))
-    )
-    return (
-        chunked.join(chunk_offsets, chunk_key)
-        .withColumn("offset", F.col("_chunk_offset") + sum_before(chunk_key, order))
-        .drop("_chunk", "_chunk_offset")
-    )
+def constant_rows(spark: SparkSession, name: str, values: Iterable) -> DataFrame:
+    """A few constants as a table with the one column ``name``."""
+    return spark.range(1, numPartitions=1).select(explode_values(values).alias(name))
 
 
 def top_rows(rows: DataFrame, ascending: Sequence[Column | str], limit: int) -> DataFrame:

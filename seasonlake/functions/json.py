@@ -1,10 +1,13 @@
 """Strict JSON access in column expressions.
 
-``from_json`` forgives too much to validate with: it ignores text after the first value and
-cannot tell an absent key from a null. Documents are therefore parsed once into a variant, which
-:class:`JsonNode` inspects. Parts that must stay JSON *text* are cut out with ``from_json`` once
-the document is known to be valid, which is several times faster than printing a variant and keeps
-key order and number forms.
+On their own Spark's parsers forgive too much to validate with: they ignore text after the first
+value, and ``from_json`` cannot tell an absent key from a null. :func:`parse_typed` quickly reads
+documents that fit a schema, and :func:`parse_document` answers any question about any document.
+Parts that must stay JSON *text* are cut out of valid documents with ``from_json``, which is several
+times faster than printing a variant and keeps key order and number forms.
+
+Each parse sits in a generator, which keeps the optimizer from copying it into every filter that
+uses its result.
 """
 
 from __future__ import annotations
@@ -14,9 +17,17 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
+
+from seasonlake.model import BOOLEAN, TEXT, schema
 
 # Parsing ``[<text>, <marker>]`` finds the marker in second place only if the text is one value.
-_END_MARKER = "end of document 5f0c9b1e"
+_END_MARKER = "end_of_document_5f0c9b1e"
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "corrupt",
+}
 _ANY_OBJECT = "struct<>"
 
 
@@ -45,6 +56,9 @@ class JsonNode:
     def elements(self) -> Column:
         return self.cast("array<variant>")
 
+    def keys(self) -> Column:
+        return F.map_keys(self.cast(f"map<string, {_ANY_OBJECT}>"))
+
     def size(self) -> Column:
         """The length of an array, and null for anything else."""
         return F.array_size(self.cast(f"array<{_ANY_OBJECT}>"))
@@ -63,13 +77,14 @@ class JsonNode:
         return self.size().isNotNull()
 
     def is_array_of_objects(self) -> Column:
-        return _all_of(self.cast(f"array<{_ANY_OBJECT}>"), lambda element: element.isNotNull())
+        return F.forall(self.cast(f"array<{_ANY_OBJECT}>"), F.isnotnull).eqNullSafe(True)
 
     def is_integer(self) -> Column:
         return self._type_name().eqNullSafe("BIGINT")
 
     def is_text(self) -> Column:
-        return self._type_name().eqNullSafe("STRING")
+        """Containers are ruled out first, because naming their type means reading them whole."""
+        return ~self.is_object() & ~self.is_array() & self._type_name().eqNullSafe("STRING")
 
     def is_optional(self, *type_names: str) -> Column:
         """Whether the value is absent, null or of one of these SQL types (without precision)."""
@@ -80,15 +95,25 @@ class JsonNode:
         return F.schema_of_variant(self.cast("variant"))
 
 
-def _all_of(array: Column, test: Callable[[Column], Column]) -> Column:
-    return F.forall(array, test).eqNullSafe(True)
+def parse_typed(
+    rows: DataFrame, text: Column | str, object_schema: StructType
+) -> tuple[DataFrame, Column, Column]:
+    """Read ``text`` with a schema; returns the rows, the object and whether the text fits.
+
+    It fits if it is one valid JSON object or null, and no value has another type than declared.
+    """
+    marked = StructType([*object_schema, *schema(**{_END_MARKER: BOOLEAN})])
+    wrapper = schema(**{_END_MARKER: ArrayType(marked)}, corrupt=TEXT)
+    wrapped = F.concat(F.lit(f'{{"{_END_MARKER}":['), text, F.lit(f',{{"{_END_MARKER}":true}}]}}'))
+    parsed = F.inline(F.array(F.from_json(wrapped, wrapper, _STRICT))).alias("_pair", "_corrupt")
+    fits = F.isnull("_corrupt") & F.get("_pair", 1)[_END_MARKER]
+    return rows.select("*", parsed), F.get("_pair", 0), fits
 
 
 def parse_document(rows: DataFrame, text: Column | str) -> tuple[DataFrame, JsonNode]:
     """Parse ``text`` once per row; returns the rows and the root of their documents.
 
-    The root does not exist unless the whole text is one valid JSON value. The parse sits in a
-    generator, which keeps the optimizer from copying it into every filter that uses the result.
+    The root does not exist unless the whole text is one valid JSON value.
 
     JSON allows a key twice, the last one counting. Spark takes that rule only from the session,
     so this switches on ``spark.sql.variant.allowDuplicateKeys``.
@@ -100,6 +125,11 @@ def parse_document(rows: DataFrame, text: Column | str) -> tuple[DataFrame, Json
     return documents, JsonNode(F.col("_document"), "$[0]")
 
 
+def quoted(text: Column) -> Column:
+    """``text`` as a JSON string."""
+    return F.btrim(F.to_json(F.array(text)), F.lit("[]"))
+
+
 def member_text(valid_object: Column | str, key: str) -> Column:
     """The JSON text of the object or array under ``key``."""
     return F.from_json(valid_object, f"`{key}` string")[key]
@@ -123,25 +153,21 @@ def explode_members(rows: DataFrame, valid_object: str, key: str, value: str) ->
     )
 
 
-def explode_elements(rows: DataFrame, array_text: str, position: str, element: str) -> DataFrame:
-    """Replace a column of arrays from :func:`member_text` by the JSON text of each element.
+def explode_records(rows: DataFrame, valid_object: str, all_objects: str) -> DataFrame:
+    """Replace a column of objects by ``pos`` and JSON ``record`` of each element of their ``data``.
 
     An empty array leaves one row of nulls. ``from_json`` strips the quotes from elements that are
-    strings, which shows when the pieces no longer add up to the array; only then is it parsed
-    again to put them back.
+    strings, so unless the column ``all_objects`` rules those out, a second parse finds them.
     """
-    array, pieces = F.col(array_text), F.col("_pieces")
 
-    def requote(piece: Column, value: Column) -> Column:
-        return F.when(JsonNode(value).is_text(), F.to_json(value)).otherwise(piece)
+    def data(element_type: str) -> Column:
+        return F.from_json(valid_object, f"data array<{element_type}>")["data"]
 
-    rejoined = F.concat(F.lit("["), F.array_join(pieces, ",", "null"), F.lit("]"))
-    texts = F.when(rejoined == array, pieces).otherwise(
-        F.zip_with(pieces, JsonNode(F.try_parse_json(array)).elements(), requote)
-    )
-    return (
-        rows.withColumn("_pieces", F.from_json(array, "array<string>"))
-        .select("*", F.posexplode_outer(texts).alias(position, element))
-        .withColumn(element, F.when(F.isnotnull(position), F.coalesce(element, F.lit("null"))))
-        .drop(array_text, "_pieces")
+    def requote(text: Column, value: Column) -> Column:
+        return F.when(JsonNode(value).is_text(), quoted(text)).otherwise(F.nvl(text, F.lit("null")))
+
+    records = F.when(F.col(all_objects), data("string")).otherwise(
+        F.zip_with(data("string"), data("variant"), requote)
     )
+    kept = [name for name in rows.columns if name not in (valid_object, all_objects)]
+    return rows.select(*kept, F.posexplode_outer(records).alias("pos", "record"))

@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seasonlake.functions.frames import explode_values
-from seasonlake.model import BATCH_KEY, HISTORY_YEARS, LISTING_KEY, MEDIA_TYPES, OCCURRENCE_KEY
+from seasonlake.functions.frames import constant_rows
+from seasonlake.functions.skew import Lookup
+from seasonlake.model import BATCH_KEY, HISTORY_YEARS, MEDIA_TYPES, OCCURRENCE_KEY
 from seasonlake.session import run_together
 from seasonlake.sources.archive import Archive, batch_archive, listing_archive
 from seasonlake.sources.ledgers import LedgerFolder
@@ -16,7 +17,8 @@ from seasonlake.sources.listings import Collection, select_listings, with_every_
 def archive_batches(rows: DataFrame, archive_dir: str) -> Archive:
     """Archive the newest batch of each year and season as it is, malformed records included."""
     archive = batch_archive(rows.sparkSession, archive_dir)
-    newest = rows.join(archive.editions_to_write(rows), BATCH_KEY, "left_semi")
+    editions = Lookup(archive.editions_to_write(rows), BATCH_KEY)
+    newest = editions.join(rows, "left_semi", spread_by=["page"])
     archive.overwrite(newest.dropDuplicates(OCCURRENCE_KEY))
     return archive
 
@@ -38,7 +40,7 @@ def backfill(
 
     def write_archive() -> None:
         chosen = collection.only(archive.editions_to_write(collection.usable_listings()))
-        archive.overwrite(chosen.records("page_count"))
+        archive.overwrite(chosen.records())
 
     def write_ledger() -> None:
         LedgerFolder(spark, ledger_dir).write("fetch_errors", collection.failures())
@@ -59,9 +61,7 @@ def coverage(archive: Archive, years: tuple[int, int], media_types: Sequence[str
             skipped_pages.alias("skipped_pages"),
         )
     )
-    wanted = archive.spark.range(1, numPartitions=1).select(
-        explode_values(media_types).alias("media_type")
-    )
+    wanted = constant_rows(archive.spark, "media_type", dict.fromkeys(media_types))
     state = (
         F.when(F.isnull("run_id"), "missing")
         .when(F.col("skipped_pages") > 0, "incomplete")

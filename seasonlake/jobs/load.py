@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seasonlake.catalog import DATASETS, Catalog, CatalogStore
+from seasonlake.functions.skew import Lookup
 from seasonlake.model import BATCH_KEY
 from seasonlake.operators import merge
 from seasonlake.operators.batches import Batches
@@ -140,7 +141,8 @@ def import_catalog(store: CatalogStore, source: Catalog) -> None:
 
 def unloaded(store: CatalogStore, rows: DataFrame) -> DataFrame:
     """The rows whose batch the catalog has not seen. Its batch log is committed with its rows."""
-    return rows.join(store.read("batch_log").select(BATCH_KEY), BATCH_KEY, "left_anti")
+    seen = Lookup(store.read("batch_log").select(BATCH_KEY), BATCH_KEY)
+    return seen.join(rows, "left_anti", spread_by=["page"])
 
 
 def pending_commits(store: CatalogStore, rows: DataFrame, years_per_commit: int) -> list[DataFrame]:

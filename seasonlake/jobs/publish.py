@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seasonlake.catalog import Catalog
-from seasonlake.functions.frames import explode_values, union_all
+from seasonlake.functions.frames import constant_rows, union_all
 from seasonlake.model import DEFAULT_REPORT_YEAR, DEFAULT_THEME
 from seasonlake.operators.reports import standard_reports
 from seasonlake.session import run_together
@@ -48,9 +48,7 @@ def report_totals(reports: dict[str, DataFrame]) -> DataFrame:
         )
         for name, report in reports.items()
     )
-    every_report = rows.sparkSession.range(1, numPartitions=1).select(
-        explode_values(reports).alias("report")
-    )
+    every_report = constant_rows(rows.sparkSession, "report", reports)
     total = F.when(F.col("report").isin(*count_columns), F.coalesce(F.sum("count"), F.lit(0)))
     return (
         union_all([rows, every_report])

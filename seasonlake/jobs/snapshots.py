@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seasonlake.catalog import CatalogStore
-from seasonlake.functions.frames import union_all, with_offsets
+from seasonlake.functions.frames import union_all
 from seasonlake.functions.json import member_text
+from seasonlake.functions.skew import Lookup, with_offsets
 from seasonlake.jobs.load import FULL_LOAD, LoadOptions, load_batches
 from seasonlake.model import (
     DEFAULT_MEDIA_TYPE,
@@ -90,11 +91,11 @@ def collect_or_reuse(
     store = open_snapshots(spark, snapshot_dir)
     ledgers = LedgerFolder(spark, ledger_dir)
     saved_runs = files.where(F.col("kind") == "snapshot").select("run_id")
-    pending = select_listings(responses, [media_type], years).join(
-        saved_runs.unionByName(store.read("runs")), "run_id", "left_anti"
-    )
+    known_runs = Lookup(saved_runs.unionByName(store.read("runs")), ["run_id"])
+    wanted = select_listings(responses, [media_type], years)
 
     def collect() -> None:
+        pending = known_runs.join(wanted, "left_anti", spread_by=["year", "season", "page"])
         if not pending.isEmpty():
             _save_runs(store, pending, ledgers)
 

@@ -21,15 +21,16 @@ def with_tokens(items: DataFrame, tokens: DataFrame) -> DataFrame:
     return items.join(bags, "mal_id", "left").withColumn("tokens", F.coalesce("tokens", F.array()))
 
 
-def id_tokens(rows: DataFrame, id_column: str) -> DataFrame:
-    """Links or credits as tokens like ``genres:301``, which no title word can equal."""
-    return rows.where(F.isnotnull(id_column)).select(
-        F.col("anime_id").alias("mal_id"), F.concat_ws(":", "kind", id_column).alias("token")
+def tag_tokens(links: DataFrame) -> DataFrame:
+    """Links as tokens like ``genres:301``, which no title word can equal."""
+    return links.where(F.isnotnull("tag_id")).select(
+        F.col("anime_id").alias("mal_id"), F.concat_ws(":", "kind", "tag_id").alias("token")
     )
 
 
-def fit_vocabulary(training: DataFrame, column: str = "tokens", min_items: int = 1) -> CountVectorizerModel:
+def fit_vocabulary(
+    training: DataFrame, column: str = "tokens", size: int = MAX_FEATURES
+) -> CountVectorizerModel:
     """A model that adds ``features``: a sparse vector with 1 for each known token of a row."""
-    return CountVectorizer(
-        inputCol=column, outputCol="features", binary=True, minDF=min_items, vocabSize=MAX_FEATURES
-    ).fit(training)
+    vectorizer = CountVectorizer(inputCol=column, outputCol="features", binary=True, vocabSize=size)
+    return vectorizer.fit(training)

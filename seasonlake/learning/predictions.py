@@ -3,57 +3,91 @@
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seasonlake.catalog import Catalog
 from seasonlake.functions.frames import union_all
-from seasonlake.learning.features import fit_vocabulary, id_tokens, is_held_out, with_tokens
+from seasonlake.functions.skew import Lookup
+from seasonlake.learning.features import fit_vocabulary, is_held_out, tag_tokens, with_tokens
+from seasonlake.model import COMPANY_KINDS
 from seasonlake.operators import joins
 from seasonlake.operators.titles import title_words
 from seasonlake.storage.scratch import materialize
 
 LOWEST_SCORE, HIGHEST_SCORE = 1.0, 10.0
 _SCORE_ATTRIBUTES = ("source", "rating", "approved")
+# Up to this many features, a regression is solved exactly from one pass over the items.
+_ONE_PASS_FEATURES = 1_000
 # Every item has this token, so that a vocabulary is never empty.
 _ANY_ITEM = "item:any"
 
 
-def predict_scores(catalog: Catalog, prior_items: float = 5.0, iterations: int = 30) -> DataFrame:
-    """Every item's score as a ridge regression on its tags, companies and source predicts it.
+def _is_training() -> Column:
+    return F.col("split") == "train"
 
-    The penalty acts like ``prior_items`` average items added to each feature, so a studio with two
-    titles moves a prediction little. ``split`` is ``train``, ``test`` or ``unscored``.
+
+def _estimate_from_tags(items: DataFrame, prior_items: float) -> DataFrame:
+    """Replace ``tokens`` by ``estimate``, from a ridge regression on them."""
+    training = items.where(_is_training())
+    count, mean, spread = training.agg(F.count("*"), F.avg("score"), F.stddev_pop("score")).first()
+    if not spread:
+        constant = (LOWEST_SCORE + HIGHEST_SCORE) / 2 if mean is None else mean
+        return items.withColumn("estimate", F.lit(constant)).drop("tokens")
+    vocabulary = fit_vocabulary(training, size=_ONE_PASS_FEATURES)
+    model = LinearRegression(
+        labelCol="score",
+        predictionCol="estimate",
+        solver="normal",
+        standardization=False,
+        regParam=prior_items / count,
+    ).fit(vocabulary.transform(training))
+    return materialize(model.transform(vocabulary.transform(items)).drop("tokens", "features"))
+
+
+def _company_effects(credits: DataFrame, estimates: DataFrame, prior_items: float) -> DataFrame:
+    """For each credited item the mean ``effect`` of its studios plus that of its producers.
+
+    A company's effect is the mean amount by which its training items beat their estimates.
+    """
+    company = ["kind", "company_id"]
+    credits = credits.select(F.col("anime_id").alias("mal_id"), *company).dropna().distinct()
+    residual = F.col("score") - F.col("estimate")
+    effects = materialize(
+        credits.join(estimates.where(_is_training()), "mal_id")
+        .groupBy(company)
+        .agg((F.sum(residual) / (F.count("*") + prior_items)).alias("effect"))
+    )
+    means = [F.avg(F.when(F.col("kind") == kind, F.col("effect"))) for kind in COMPANY_KINDS]
+    return (
+        Lookup(effects, company)
+        .join(credits, spread_by=["mal_id"])
+        .groupBy("mal_id")
+        .agg(sum(map(F.zeroifnull, means)).alias("effect"))
+    )
+
+
+def predict_scores(catalog: Catalog, prior_items: float = 5.0) -> DataFrame:
+    """Every item's score as its tags and source suggest it, corrected for its companies.
+
+    Each feature and company is judged as if it also had ``prior_items`` average items, so a studio
+    with two titles moves a prediction little. ``split`` is ``train``, ``test`` or ``unscored``.
     """
     attributes = [F.concat_ws(":", F.lit(name), name) for name in _SCORE_ATTRIBUTES]
     split = F.when(F.isnull("score"), "unscored").when(is_held_out(), "test").otherwise("train")
-    tokens = union_all(
-        [id_tokens(catalog.links, "tag_id"), id_tokens(catalog.companies, "company_id")]
+    items = with_tokens(catalog.anime, tag_tokens(catalog.links)).select(
+        "mal_id",
+        split.alias("split"),
+        "score",
+        F.concat("tokens", F.array(*attributes)).alias("tokens"),
     )
-    items = materialize(
-        with_tokens(catalog.anime, tokens).select(
-            "mal_id",
-            split.alias("split"),
-            "score",
-            F.concat("tokens", F.array(*attributes)).alias("tokens"),
-        )
+    estimates = _estimate_from_tags(materialize(items), prior_items)
+    effects = _company_effects(catalog.companies, estimates, prior_items)
+    prediction = F.col("estimate") + F.zeroifnull("effect")
+    in_range = F.least(F.greatest(prediction, F.lit(LOWEST_SCORE)), F.lit(HIGHEST_SCORE))
+    return estimates.join(effects, "mal_id", "left").select(
+        "mal_id", "split", "score", in_range.alias("predicted_score")
     )
-    training = items.where(F.col("split") == "train")
-    training_items = training.count()
-    if training_items:
-        vocabulary = fit_vocabulary(training)
-        model = LinearRegression(
-            labelCol="score",
-            solver="l-bfgs",
-            standardization=False,
-            regParam=prior_items / training_items,
-            maxIter=iterations,
-        ).fit(vocabulary.transform(training))
-        items = model.transform(vocabulary.transform(items))
-    else:
-        items = items.withColumn("prediction", F.lit((LOWEST_SCORE + HIGHEST_SCORE) / 2))
-    in_range = F.least(F.greatest("prediction", F.lit(LOWEST_SCORE)), F.lit(HIGHEST_SCORE))
-    return items.select("mal_id", "split", "score", in_range.alias("predicted_score"))
 
 
 def predict_theme(catalog: Catalog, stop_words: DataFrame, theme: str) -> DataFrame:
@@ -63,7 +97,7 @@ def predict_theme(catalog: Catalog, stop_words: DataFrame, theme: str) -> DataFr
     look at first.
     """
     words = title_words(catalog.anime, stop_words).select("mal_id", F.col("word").alias("token"))
-    genres = id_tokens(catalog.links.where(F.col("kind") == "genres"), "tag_id")
+    genres = tag_tokens(catalog.links.where(F.col("kind") == "genres"))
     tagged = joins.tagged_ids(catalog, "themes", theme).withColumnRenamed("anime_id", "mal_id")
     items = materialize(
         with_tokens(catalog.anime.select("mal_id"), union_all([words, genres]))
@@ -75,9 +109,7 @@ def predict_theme(catalog: Catalog, stop_words: DataFrame, theme: str) -> DataFr
             F.array_append("tokens", _ANY_ITEM).alias("tokens"),
         )
     )
-    training = items.where(F.col("split") == "train").withColumn(
-        "label", F.col("has_theme").cast("double")
-    )
+    training = items.where(_is_training()).withColumn("label", F.col("has_theme").cast("double"))
     training_items, base_rate = training.agg(F.count("*"), F.avg("label")).first()
     if training_items and 0 < base_rate < 1:
         vocabulary = fit_vocabulary(training)

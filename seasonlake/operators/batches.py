@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seasonlake.functions.dates import season_index
+from seasonlake.functions.skew import Lookup
 from seasonlake.model import BATCH_KEY, OCCURRENCE_KEY, QUARANTINE
 from seasonlake.operators.records import is_well_formed, parse_records
 from seasonlake.storage.scratch import Scratch
@@ -45,12 +47,16 @@ class Batches:
         ``fields`` are those of :func:`parse_records`. Input that is known to hold no row twice
         is not shuffled.
         """
-        parsed = parse_records(rows.select(*OCCURRENCE_KEY, "record"), "mal_id", *fields)
-        if not keep_raw:
-            parsed = parsed.drop("record")
-        if may_repeat:
-            parsed = parsed.dropDuplicates(OCCURRENCE_KEY)
-        occurrences = scratch.materialize(parsed)
+
+        def once(frame: DataFrame) -> DataFrame:
+            return frame.dropDuplicates(OCCURRENCE_KEY) if may_repeat else frame
+
+        # Repeats are removed where the rows are narrowest.
+        rows = rows.select(*OCCURRENCE_KEY, "record")
+        if keep_raw:
+            occurrences = scratch.materialize(parse_records(once(rows), *fields))
+        else:
+            occurrences = scratch.materialize(once(parse_records(rows, *fields).drop("record")))
 
         is_malformed = F.isnotnull("reason")
         log = occurrences.groupBy(BATCH_KEY).agg(
@@ -60,8 +66,9 @@ class Batches:
         )
         return cls(occurrences, scratch.materialize(log))
 
-    def rejected_batches(self) -> DataFrame:
-        return self.log.where(F.col("bad_records") > 0).select(BATCH_KEY)
+    @cached_property
+    def _rejected_batches(self) -> Lookup:
+        return Lookup(self.log.where(F.col("bad_records") > 0).select(BATCH_KEY), BATCH_KEY)
 
     def well_formed(self) -> DataFrame:
         return self.occurrences.where(is_well_formed())
@@ -71,15 +78,12 @@ class Batches:
 
     def accepted(self) -> DataFrame:
         """The occurrences of batches without a malformed record."""
-        return self.well_formed().join(self.rejected_batches(), BATCH_KEY, "left_anti")
+        return self._rejected_batches.join(self.well_formed(), "left_anti", spread_by=["page"])
 
     def rejected(self) -> DataFrame:
         """The raw occurrences of the other batches; the offenders have a ``reason``."""
-        return (
-            self.occurrences.where(F.isnotnull("record"))
-            .join(self.rejected_batches(), BATCH_KEY, "left_semi")
-            .select(QUARANTINE.names)
-        )
+        records = self.occurrences.where(F.isnotnull("record")).select(QUARANTINE.names)
+        return self._rejected_batches.join(records, "left_semi", spread_by=["page"])
 
 
 def load_errors(batch_log: DataFrame) -> DataFrame:

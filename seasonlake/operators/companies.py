@@ -8,10 +8,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seasonlake.catalog import Catalog
+from seasonlake.functions.skew import BROADCAST_ROWS, Lookup
 from seasonlake.storage.scratch import Scratch, materialize
 
-# Up to this many companies, their ranks (16 bytes each) are broadcast.
-BROADCAST_COMPANIES = 2_000_000
 _ITERATIONS_PER_PLAN = 4
 
 
@@ -50,9 +49,8 @@ def company_groups(catalog: Catalog) -> DataFrame:
     scratch = Scratch(catalog.companies.sparkSession)
     credits = _credits(catalog)
     leads = scratch.materialize(credits.groupBy("anime_id").agg(F.min("company_id").alias("low")))
-    ties = scratch.materialize(
-        credits.join(leads, "anime_id").select(F.col("company_id").alias("high"), "low").distinct()
-    )
+    led = Lookup(leads, ["anime_id"]).join(credits, spread_by=["company_id"])
+    ties = scratch.materialize(led.select(F.col("company_id").alias("high"), "low").distinct())
     stars = _contract_to_stars(ties.where(F.col("high") != F.col("low")), scratch)
     members = (
         ties.unionByName(stars)
@@ -101,21 +99,22 @@ def _shared_credits(catalog: Catalog, scratch: Scratch) -> tuple[DataFrame, Data
     """
     credits = _credits(catalog)
     crews = credits.groupBy("anime_id").agg(F.count("*").alias("crew")).where(F.col("crew") > 1)
-    shared = credits.join(scratch.materialize(crews), "anime_id")
+    crew_sizes = Lookup(scratch.materialize(crews), ["anime_id"])
+    shared = scratch.materialize(crew_sizes.join(credits, spread_by=["company_id"]))
     companies = scratch.materialize(
         shared.groupBy("company_id").agg(
             F.sum(F.col("crew") - 1).alias("weight"),
             F.max_by("anime_id", "crew").alias("largest_item"),
         )
     )
-    return scratch.materialize(shared.join(companies, "company_id")), companies
+    return Lookup(companies, ["company_id"]).join(shared, spread_by=["anime_id"]), companies
 
 
 def company_rank(
     catalog: Catalog,
     iterations: int = 20,
     damping: float = 0.85,
-    broadcast_limit: int = BROADCAST_COMPANIES,
+    broadcast_limit: int = BROADCAST_ROWS,
 ) -> DataFrame:
     """The ``partners`` and weighted PageRank ``influence`` of every company that has a partner.
 

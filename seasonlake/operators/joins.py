@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from seasonlake.catalog import Catalog
 from seasonlake.functions.dates import in_utc_year, utc_time, utc_year
-from seasonlake.functions.frames import repeat_rows
 from seasonlake.functions.json import parse_document
+from seasonlake.functions.skew import repeat_rows
 from seasonlake.model import SEASON_KEY, TAG_KEY
 
 

@@ -1,4 +1,9 @@
-"""Validating raw records and reading their fields, with one JSON parse per record."""
+"""Validating raw records and reading their fields.
+
+Parsing JSON is most of the cost of a load, so a record is read once, with its schema. That settles
+nearly all of them. Only one that does not fit, or leaves open whether a key is null or absent, is
+parsed a second time and checked rule by rule.
+"""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -6,9 +11,19 @@ from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-
-from seasonlake.functions.json import JsonNode, parse_document
-from seasonlake.model import COMPANY_KINDS, OCCURRENCE_KEY, TAG_KINDS
+from pyspark.sql.types import ArrayType, StructType, VariantType
+
+from seasonlake.functions.json import JsonNode, parse_document, parse_typed, quoted
+from seasonlake.model import (
+    BOOLEAN,
+    COMPANY_KINDS,
+    DOUBLE,
+    LONG,
+    OCCURRENCE_KEY,
+    TAG_KINDS,
+    TEXT,
+    schema,
+)
 
 # The top-level keys of a record that the catalog stores.
 KNOWN_KEYS = (
@@ -30,11 +45,66 @@ KNOWN_KEYS = (
     *COMPANY_KINDS,
 )
 
+# What validation reads. An object without fields is skipped without decoding its text.
+_CHECKED_TYPES = {
+    "mal_id": LONG,
+    "approved": BOOLEAN,
+    "year": LONG,
+    "score": DOUBLE,
+    "scored_by": LONG,
+    "aired": schema(),
+    "broadcast": schema(),
+    **dict.fromkeys(TAG_KINDS, ArrayType(schema(mal_id=LONG))),
+    **dict.fromkeys(COMPANY_KINDS, ArrayType(schema())),
+}
+_COMPANY = schema(mal_id=VariantType(), type=TEXT, name=TEXT, url=TEXT)
+
+# What a field needs to be read beyond that.
+_FIELD_TYPES = {
+    "title": {"title": TEXT},
+    "title_english": {"title_english": TEXT},
+    "aired": {"aired": schema(**{"from": TEXT, "to": TEXT, "string": TEXT})},
+    "broadcast": {"broadcast": schema(day=TEXT, time=TEXT, timezone=TEXT, string=TEXT)},
+    "companies": dict.fromkeys(COMPANY_KINDS, ArrayType(_COMPANY)),
+}
+
+
+def _record_schema(fields: Iterable[str]) -> StructType:
+    types = dict(_CHECKED_TYPES)
+    for name in fields:
+        types.update(_FIELD_TYPES.get(name, {}))
+    return schema(**types)
+
+
+def _field(record: Column, name: str) -> Column:
+    """``tags`` maps each kind to its ids, ``companies`` to its credits; the others are keys."""
+
+    def credit(company: Column) -> Column:
+        company_id = JsonNode(company["mal_id"]).integer()
+        return company.withField("company_id", company_id).dropFields("mal_id")
+
+    if name == "tags":
+        ids = [record[kind]["mal_id"] for kind in TAG_KINDS]
+        return F.map_from_arrays(F.lit(list(TAG_KINDS)), F.array(*ids))
+    if name == "companies":
+        credits = [F.transform(record[kind], credit) for kind in COMPANY_KINDS]
+        return F.map_from_arrays(F.lit(list(COMPANY_KINDS)), F.array(*credits))
+    return record[name]
+
 
 def _every(conditions: Iterable[Column]) -> Column:
     return reduce(and_, conditions)
 
 
+def _has_every_part(record: Column) -> Column:
+    """Whether a record that fits its schema has no null where one might be a defect."""
+    arrays = [record[kind]["mal_id"] for kind in TAG_KINDS] + [record[k] for k in COMPANY_KINDS]
+    return _every(
+        [record[key].isNotNull() for key in ("mal_id", "aired", "broadcast")]
+        + [F.forall(array, F.isnotnull) for array in arrays]
+    )
+
+
 def _defect(record: JsonNode) -> Column:
     """The first rule that a record breaks, and null if it is well-formed."""
 
@@ -61,57 +131,27 @@ def _defect(record: JsonNode) -> Column:
     return F.coalesce(*[F.when(~holds, reason) for reason, holds in rules.items()])
 
 
-def _tags(record: JsonNode) -> Column:
-    """A map from each tag kind to the ids that the record lists under it."""
-    ids = [record[kind].cast("array<struct<mal_id: bigint>>")["mal_id"] for kind in TAG_KINDS]
-    return F.map_from_arrays(F.lit(list(TAG_KINDS)), F.array(*ids))
-
-
-def _companies(record: JsonNode) -> Column:
-    """A map from ``studios`` and ``producers`` to the credits that the record lists."""
-
-    def credit(company: Column) -> Column:
-        company_id = JsonNode(company["mal_id"]).integer()
-        return company.withField("company_id", company_id).dropFields("mal_id")
-
-    listed = "array<struct<mal_id: variant, type: string, name: string, url: string>>"
-    credits = [F.transform(record[kind].cast(listed), credit) for kind in COMPANY_KINDS]
-    return F.map_from_arrays(F.lit(list(COMPANY_KINDS)), F.array(*credits))
-
-
-_FIELDS = {
-    "mal_id": lambda record: record["mal_id"].cast("bigint"),
-    "title": lambda record: record["title"].text(),
-    "title_english": lambda record: record["title_english"].text(),
-    "score": lambda record: record["score"].cast("double"),
-    "scored_by": lambda record: record["scored_by"].cast("bigint"),
-    "aired": lambda record: record["aired"].cast(
-        "struct<`from`: string, `to`: string, `string`: string>"
-    ),
-    "broadcast": lambda record: record["broadcast"].cast(
-        "struct<`day`: string, `time`: string, `timezone`: string, `string`: string>"
-    ),
-    "tags": _tags,
-    "companies": _companies,
-}
-
-
 def parse_records(rows: DataFrame, *fields: str) -> DataFrame:
-    """Add ``reason``, why the row's ``record`` is malformed, and the named fields of the record.
+    """Add ``reason``, why the row's ``record`` is malformed, its ``mal_id`` and named fields.
 
     The reason is null for a well-formed record and for the null record that marks an empty page.
-    The fields mean something only where the record is well-formed.
+    The fields mean something only where the record is well-formed. They are ``title``,
+    ``title_english``, ``score``, ``scored_by``, ``aired``, ``broadcast``, ``tags``, ``companies``.
     """
-    parsed, record = parse_document(rows, "record")
-    return parsed.select(
+    typed, record, fits = parse_typed(rows, "record", _record_schema(fields))
+    in_doubt = F.isnotnull("record") & ~(fits & _has_every_part(record)).eqNullSafe(True)
+    checked, document = parse_document(
+        typed.withColumn("_in_doubt", in_doubt), F.when(F.col("_in_doubt"), F.col("record"))
+    )
+    return checked.select(
         *rows.columns,
-        F.when(F.isnotnull("record"), _defect(record)).alias("reason"),
-        *[_FIELDS[name](record).alias(name) for name in fields],
+        F.when(F.col("_in_doubt"), _defect(document)).alias("reason"),
+        *[_field(record, name).alias(name) for name in ("mal_id", *fields)],
     )
 
 
 def is_well_formed() -> Column:
-    """For rows of :func:`parse_records` that have the field ``mal_id``."""
+    """For rows of :func:`parse_records`."""
     return F.isnull("reason") & F.isnotnull("mal_id")
 
 
@@ -120,7 +160,7 @@ def well_formed_records(rows: DataFrame, *fields: str) -> DataFrame:
 
     Repeated rows stay, which saves a shuffle wherever repeats cannot change the result.
     """
-    return parse_records(rows, "mal_id", *fields).where(is_well_formed()).drop("reason")
+    return parse_records(rows, *fields).where(is_well_formed()).drop("reason")
 
 
 def well_formed_occurrences(rows: DataFrame, *fields: str) -> DataFrame:
@@ -142,30 +182,28 @@ def keep_fields(rows: DataFrame, wanted: Sequence[str] = KNOWN_KEYS) -> DataFram
     A key that holds null stays and an absent one stays absent. ``kept_keys`` lists what was found
     and ``dropped_keys`` counts the rest.
     """
-    parsed, record = parse_document(rows, "record")
-    members = F.col("members")
+    parsed, record = parse_document(rows.dropDuplicates(OCCURRENCE_KEY), "record")
     wanted = sorted(set(wanted))
+    candidates = F.arrays_zip(
+        F.lit(wanted).alias("key"),
+        F.array(*[F.col("values")[key] for key in wanted]).alias("value"),
+        F.array(*[record[key].is_text() for key in wanted]).alias("is_text"),
+    )
 
-    def as_json(key: str) -> Column:
-        node = record[key]
-        raw = F.element_at(F.filter(members, lambda member: member["key"] == key), -1)["value"]
-        value = (
-            F.when(node.is_object() | node.is_array(), raw)
-            .when(node.is_text(), F.to_json(node.cast("variant")))
-            .otherwise(F.coalesce(raw, F.lit("null")))
-        )
-        return F.when(F.array_contains("keys", key), F.concat(F.lit(f'"{key}":'), value))
+    def as_json(member: Column) -> Column:
+        value = F.when(member["is_text"], quoted(member["value"])).otherwise(member["value"])
+        return F.concat(F.lit('"'), member["key"], F.lit('":'), F.nvl(value, F.lit("null")))
 
-    slim = F.concat(F.lit("{"), F.concat_ws(",", *map(as_json, wanted)), F.lit("}"))
+    slim = F.concat(F.lit("{"), F.array_join(F.transform("kept", as_json), ","), F.lit("}"))
     return (
         parsed.where(record.is_object())
-        .withColumn("members", F.map_entries(F.from_json("record", "map<string,string>")))
-        .withColumn("keys", members["key"])
+        .withColumn("keys", record.keys())
+        .withColumn("values", F.from_json("record", schema(**dict.fromkeys(wanted, TEXT))))
+        .withColumn("kept", F.filter(candidates, lambda it: F.array_contains("keys", it["key"])))
         .select(
             *OCCURRENCE_KEY,
-            F.array_join(F.array_intersect(F.lit(wanted), "keys"), ",").alias("kept_keys"),
-            F.array_size(F.array_except("keys", F.lit(wanted))).alias("dropped_keys"),
+            F.array_join("kept.key", ",").alias("kept_keys"),
+            (F.array_size("keys") - F.array_size("kept")).alias("dropped_keys"),
             slim.alias("record"),
         )
-        .dropDuplicates(OCCURRENCE_KEY)
     )

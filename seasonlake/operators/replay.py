@@ -93,7 +93,8 @@ class Replay:
         pages = targets.where(F.col("scope") == "page").join(answers, PAGE_KEY, "left")
 
         outcomes = union_all([seasons.withColumn("scope", F.lit("season")), pages])
-        return cls(collection.responses, routed, materialize(outcomes.select(*ATTEMPT_KEY, "scope")))
+        outcomes = materialize(outcomes.select(*ATTEMPT_KEY, "all_objects", "scope"))
+        return cls(collection.responses, routed, outcomes)
 
     def records(self) -> DataFrame:
         """The recovered records with their ``scope``, and a null record for each empty page."""

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seasonlake.catalog import DATASETS, TABLES, Catalog
-from seasonlake.functions.frames import explode_values, union_all
+from seasonlake.functions.frames import constant_rows, explode_values, union_all
 from seasonlake.operators import joins
 
 _KEY_COLUMNS = {"seasons": "id", "anime": "mal_id", "taxonomy": "mal_id"}
@@ -42,7 +42,7 @@ def _keys_by_state(states: Mapping[str, Catalog], datasets: Collection[str]) ->
 def _every_table(spark: SparkSession, datasets: Collection[str]) -> DataFrame:
     """Rows that add nothing to a count but keep empty tables in its result."""
     names = [name for name, table in TABLES.items() if table.dataset in datasets]
-    return spark.range(1, numPartitions=1).select(explode_values(names).alias("table_name"))
+    return constant_rows(spark, "table_name", names)
 
 
 def row_counts(states: Mapping[str, Catalog], datasets: Collection[str]) -> DataFrame:

@@ -16,8 +16,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seasonlake.functions.frames import explode_range, explode_values, union_all
-from seasonlake.functions.json import JsonNode, explode_elements, member_text
+from seasonlake.functions.frames import explode_values, first_by, union_all
+from seasonlake.functions.json import JsonNode, explode_records
+from seasonlake.functions.skew import explode_range
 from seasonlake.functions.urls import page_url, season_path
 from seasonlake.model import ATTEMPT_KEY, LISTING_KEY, PAGE_KEY, SEASON_KEY, SEASONS
 from seasonlake.sources.attempts import may_answer, parse_bodies
@@ -81,7 +82,8 @@ def _page_count(body: JsonNode) -> Column:
 def outline_attempts(responses: DataFrame) -> DataFrame:
     """Replace the body of each attempt by its ``payload``, ``page_count`` and ``records``.
 
-    All three are null, as is ``attempt``, where the attempt failed.
+    All three are null, as is ``attempt``, where the attempt failed. ``all_objects`` says that
+    every record is a JSON object.
     """
     parsed, body = parse_bodies(responses)
     data = body["data"]
@@ -97,13 +99,14 @@ def outline_attempts(responses: DataFrame) -> DataFrame:
         payload.alias("payload"),
         _page_count(body).alias("page_count"),
         data.size().alias("records"),
+        data.is_array_of_objects().alias("all_objects"),
     )
 
 
 def first_outlines(attempts: DataFrame) -> DataFrame:
     """For each page the outline of its answer, or nulls. It can be applied to its own output."""
-    details = [F.min_by(name, "attempt").alias(name) for name in ("payload", "page_count", "records")]
-    return attempts.groupBy(PAGE_KEY).agg(F.min("attempt").alias("attempt"), *details)
+    details = [name for name in attempts.columns if name not in PAGE_KEY]
+    return first_by(attempts, PAGE_KEY, F.col("attempt"), *details)
 
 
 def outline_pages(responses: DataFrame) -> DataFrame:
@@ -177,8 +180,7 @@ def page_bodies(responses: DataFrame, pages: DataFrame) -> DataFrame:
 
 def page_records(responses: DataFrame, pages: DataFrame) -> DataFrame:
     """One row per ``record`` and ``pos`` of ``pages``; an empty page leaves one row of nulls."""
-    arrays = page_bodies(responses, pages).withColumn("body", member_text("body", "data"))
-    return explode_elements(arrays.drop("attempt"), "body", "pos", "record")
+    return explode_records(page_bodies(responses, pages).drop("attempt"), "body", "all_objects")
 
 
 @dataclass(frozen=True)
@@ -203,18 +205,17 @@ class Collection:
         return self.listings.where("usable")
 
     def kept_pages(self) -> DataFrame:
-        """The pages of the usable listings, with ``attempt``, ``records`` and ``page_count``."""
+        """The outlines of the usable listings' pages, with their listing's ``page_count``."""
         needed = _pages_up_to(self.usable_listings(), 1, _last_useful_page())
-        delivered = self.outlines.where(is_delivered()).select(*ATTEMPT_KEY, "records")
-        return needed.join(delivered, PAGE_KEY)
+        return needed.join(self.outlines.where(is_delivered()).drop("page_count"), PAGE_KEY)
 
     def skipped_pages(self) -> DataFrame:
         """The pages that the usable listings lack."""
         return self._undelivered_pages(self.usable_listings())
 
-    def records(self, *page_columns: str) -> DataFrame:
+    def records(self) -> DataFrame:
         """The records of the usable listings, and a null record for each empty page."""
-        return page_records(self.responses, self.kept_pages().select(*ATTEMPT_KEY, *page_columns))
+        return page_records(self.responses, self.kept_pages())
 
     def failures(self) -> DataFrame:
         """The fetch ledger: exactly one row for each missing page and each unusable payload.

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seasonlake.functions.dates import four_digit_year
-from seasonlake.functions.json import explode_elements, explode_members, member_text, parse_document
+from seasonlake.functions.json import explode_members, explode_records, parse_document
 from seasonlake.model import SEASONS
 
 # A file without its records, in which every part of the wrong type is null.
@@ -32,19 +32,25 @@ def read_snapshots(files: DataFrame) -> DataFrame:
 
     year = four_digit_year(F.col("year_key"))
     year_skeleton = F.try_element_at("skeleton", "year_key")
+    data_skeleton = F.try_element_at(year_skeleton, "season")["data"]
     problem = (
         F.when(F.isnull("skeleton"), "corrupt_file")
         .when(F.isnull("year_key"), None)
         .when(year.isNull() | year_skeleton.isNull(), "bad_year")
         .when(F.isnull("season"), None)
         .when(~F.col("season").isin(*SEASONS), "bad_season")
-        .when(F.try_element_at(year_skeleton, "season")["data"].isNull(), "no_data_array")
+        .when(data_skeleton.isNull(), "no_data_array")
     )
     judged = entries.select(
-        "run_id", "year_key", year.alias("year"), "season", problem.alias("problem"), "entry"
+        "run_id",
+        "year_key",
+        year.alias("year"),
+        "season",
+        problem.alias("problem"),
+        F.when(problem.isNull(), F.col("entry")).alias("entry"),
+        F.forall(data_skeleton, F.isnotnull).alias("all_objects"),
     ).where(F.isnotnull("problem") | F.isnotnull("season"))
-    arrays = judged.withColumn("entry", F.when(F.isnull("problem"), member_text("entry", "data")))
-    return explode_elements(arrays, "entry", "pos", "record")
+    return explode_records(judged, "entry", "all_objects")
 
 
 def snapshot_records(snapshots: DataFrame) -> DataFrame:

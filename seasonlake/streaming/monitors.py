@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from seasonlake.catalog import Catalog
 from seasonlake.functions.frames import upsert
+from seasonlake.functions.skew import Lookup
 from seasonlake.model import (
     ATTEMPT_KEY,
     BOOLEAN,
@@ -46,7 +47,11 @@ _TABLES = {
     "tag_counts": schema(year=INT, kind=TEXT, tag_id=LONG, tag_name=TEXT, anime_count=LONG),
     "listing_progress": schema(**_LISTING, needed_pages=INT, answered_pages=INT, complete=BOOLEAN),
     "page_outlines": schema(
-        **_LISTING, page=INT, attempt=INT, payload=TEXT, page_count=LONG, records=INT
+        **_LISTING,
+        page=INT,
+        attempt=INT,
+        payload=TEXT,
+        page_count=LONG,
     ),
 }
 
@@ -134,9 +139,9 @@ def start_listing_progress(
         with open_monitor(rows.sparkSession, output_dir).transaction() as transaction:
             transaction.append({"page_outlines": outline_pages(rows)})
             landed = transaction.written("page_outlines")
-            earlier = transaction.base.read("page_outlines").join(
-                landed.select(LISTING_KEY).distinct(), LISTING_KEY, "left_semi"
-            )
+            touched = Lookup(landed.select(LISTING_KEY).distinct(), LISTING_KEY)
+            known = transaction.base.read("page_outlines")
+            earlier = touched.join(known, "left_semi", spread_by=["page"])
             changes = listing_progress(first_outlines(landed.unionByName(earlier)))
             stored = transaction.base.read("listing_progress")
             transaction.replace({"listing_progress": upsert(stored, changes, LISTING_KEY)})
