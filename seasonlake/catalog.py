@@ -119,3 +119,11 @@ class CatalogStore(TableStore):
     def catalog(self) -> Catalog:
         """The newest committed state; later commits do not change what it reads."""
         return Catalog(self.current().read)
+
+
+def open_catalog(spark: SparkSession, root: str, version: int | None = None) -> Catalog:
+    """Read an existing catalog folder, as it is now or as it was at a numbered version."""
+    if not CatalogStore.exists(spark, root):
+        raise FileNotFoundError(f"there is no catalog in {root}")
+    store = CatalogStore(spark, root)
+    return store.catalog() if version is None else Catalog(store.version(version).read)

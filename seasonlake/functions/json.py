@@ -91,6 +91,13 @@ class JsonNode:
         type_name = F.substring_index(self._type_name(), "(", 1)
         return F.coalesce(type_name.isin("VOID", *type_names), F.lit(True))
 
+    def json_type(self) -> Column:
+        """``object``, ``array``, ``string``, ``integer``, ``number``, ``boolean`` or ``null``."""
+        scalars = {"STRING": "string", "BIGINT": "integer", "BOOLEAN": "boolean", "VOID": "null"}
+        names = F.map_from_arrays(F.lit(list(scalars)), F.lit(list(scalars.values())))
+        scalar = F.nvl(F.try_element_at(names, self._type_name()), F.lit("number"))
+        return F.when(self.is_object(), "object").when(self.is_array(), "array").otherwise(scalar)
+
     def _type_name(self) -> Column:
         return F.schema_of_variant(self.cast("variant"))
 

@@ -1,32 +1,34 @@
 """Topics in titles, and their course over the aired years.
 
-A title has two or three words, too few for LDA to find anything in. So the documents here are the
-*words*, each described by the neighbours that it has more often than chance would give it (the word
-network model of Zuo, Zhao and Xu, 2016). Titles are then read only to count neighbours and to be
-assigned, and the cost of fitting depends on the vocabulary alone.
+A title has two or three words, too few for a document model like LDA to find anything in. So the
+*words* are clustered, each described by the neighbours that it has far more often than chance
+would give it. Titles are read only to count neighbours and to be assigned, and the cost of fitting
+depends on the vocabulary alone.
 """
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seasonlake.catalog import Catalog
-from seasonlake.functions.frames import empty_frame, first_by, top_rows, top_rows_per_group
+from seasonlake.functions.frames import empty_frame, last_by, top_rows, top_rows_per_group
+from seasonlake.functions.skew import Lookup
 from seasonlake.learning.features import SEED
 from seasonlake.model import DOUBLE, INT, TEXT, schema
 from seasonlake.operators import joins
-from seasonlake.operators.titles import title_tokens
+from seasonlake.operators.titles import title_words
 from seasonlake.storage.scratch import Scratch
 
 MAX_VOCABULARY = 50_000
 _NEIGHBOUR_DISTANCE = 3
-# Two words are associated if they meet this often, and this many times as often as by chance.
+# Two words are associated if they meet this often, this many times as often as by chance, and
+# with this log-likelihood ratio, which chance reaches once in a hundred times.
 _MIN_MEETINGS = 2
-_MIN_LIFT = 2
+_MIN_LIFT = 1.5
+_MIN_SURPRISE = 6.6
 
-_WORD_TOPICS = schema(word=TEXT, topic_id=INT, weight=DOUBLE, strength=DOUBLE)
+_WORD_TOPICS = schema(word=TEXT, topic_id=INT, strength=DOUBLE, specificity=DOUBLE)
 
 
 def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
@@ -36,97 +38,90 @@ def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
     return F.from_json(F.to_json(F.struct(vector)), schema(vector=VectorUDT()))["vector"]
 
 
-def _associations(tokens: DataFrame, scratch: Scratch) -> DataFrame:
+def _associations(words: DataFrame, scratch: Scratch) -> DataFrame:
     """Each ``word`` and ``neighbour`` with the ``excess`` of their meetings over chance."""
-    title = Window.partitionBy("mal_id").orderBy("pos")
-    nearby = F.collect_set("word").over(title.rowsBetween(-_NEIGHBOUR_DISTANCE, _NEIGHBOUR_DISTANCE))
-    meetings = scratch.materialize(
-        tokens.withColumn("nearby", nearby)
+    title = Window.partitionBy("mal_id").orderBy("offset")
+    around = title.rowsBetween(-_NEIGHBOUR_DISTANCE, _NEIGHBOUR_DISTANCE)
+    pairs = scratch.materialize(
+        words.withColumn("nearby", F.collect_set("word").over(around))
         .select("word", F.explode(F.array_remove("nearby", F.col("word"))).alias("neighbour"))
         .groupBy("word", "neighbour")
         .agg(F.count("*").cast("double").alias("meetings"))
     )
-    totals = meetings.groupBy("word").agg(F.sum("meetings").alias("of_word"))
-    everything = meetings.agg(F.sum("meetings")).scalar()
-    by_chance = F.col("of_word") * F.col("of_neighbour") / everything
+    meetings, by_chance = F.col("meetings"), F.col("by_chance")
+    totals = pairs.groupBy("word").agg(F.sum(meetings).alias("of_word"))
+    all_meetings = pairs.agg(F.sum(meetings)).scalar()
+    surprise = 2 * (meetings * F.ln(meetings / by_chance) - (meetings - by_chance))
     return (
-        meetings.where(F.col("meetings") >= _MIN_MEETINGS)
+        pairs.where(meetings >= _MIN_MEETINGS)
         .join(totals, "word")
         .join(totals.toDF("neighbour", "of_neighbour"), "neighbour")
-        .where(F.col("meetings") >= _MIN_LIFT * by_chance)
-        .select("word", "neighbour", (F.col("meetings") - by_chance).alias("excess"))
+        .withColumn("by_chance", F.col("of_word") * F.col("of_neighbour") / all_meetings)
+        .where((meetings >= _MIN_LIFT * by_chance) & (surprise >= _MIN_SURPRISE))
+        .select("word", "of_word", "neighbour", (meetings - by_chance).alias("excess"))
     )
 
 
-def _word_topics(tokens: DataFrame, topics: int, iterations: int, scratch: Scratch) -> DataFrame:
-    """Each word's ``weight`` in every topic, and the ``strength`` of all its associations."""
-    associations = scratch.materialize(_associations(tokens, scratch))
-    strengths = associations.groupBy("word").agg(F.sum("excess").alias("strength"))
+def _word_topics(words: DataFrame, topics: int, scratch: Scratch) -> DataFrame:
+    """Each associated word's topic, ``strength`` in excess meetings, and their share of all."""
+    associations = scratch.materialize(_associations(words, scratch))
+    strengths = associations.groupBy("word").agg(
+        F.sum("excess").alias("strength"),
+        F.sum(F.col("excess") / F.col("of_word")).alias("specificity"),
+        F.max("excess").alias("own_weight"),
+    )
     vocabulary = scratch.materialize(
         top_rows(strengths, [-F.col("strength"), "word"], MAX_VOCABULARY)
     )
     size = vocabulary.count()
     if not size:
-        return empty_frame(tokens.sparkSession, _WORD_TOPICS)
+        return empty_frame(words.sparkSession, _WORD_TOPICS)
 
-    indices = vocabulary.select(F.col("word").alias("neighbour"), (F.col("place") - 1).alias("index"))
+    # A word also describes itself, or two words that meet only each other would share nothing.
+    edges = associations.select("word", "neighbour", "excess").union(
+        vocabulary.select("word", "word", "own_weight")
+    )
+    indices = vocabulary.select("word", F.col("place") - 1).toDF("neighbour", "index")
     entries = F.col("entries")
-    documents = scratch.materialize(
-        associations.join(indices, "neighbour")
+    profiles = scratch.materialize(
+        edges.join(indices, "neighbour")
         .groupBy("word")
         .agg(F.sort_array(F.collect_list(F.struct("index", "excess"))).alias("entries"))
         .join(vocabulary, "word")
         .withColumn("features", _sparse_vector(size, entries["index"], entries["excess"]))
     )
-    model = LDA(
-        k=topics,
-        maxIter=iterations,
-        seed=SEED,
-        subsamplingRate=1.0,
-        learningOffset=1.0,
-        optimizeDocConcentration=False,
-    ).fit(documents)
-    weights = F.posexplode(vector_to_array(F.col("topicDistribution"))).alias("topic_id", "weight")
-    return scratch.materialize(model.transform(documents).select("word", weights, "strength"))
+    model = KMeans(
+        k=topics, distanceMeasure="cosine", weightCol="strength", predictionCol="topic_id", seed=SEED
+    ).fit(profiles)
+    return scratch.materialize(model.transform(profiles).select(_WORD_TOPICS.names))
 
 
 def title_topics(
-    catalog: Catalog,
-    stop_words: DataFrame,
-    topics: int = 12,
-    words_shown: int = 8,
-    iterations: int = 25,
+    catalog: Catalog, stop_words: DataFrame, topics: int = 16, words_shown: int = 8
 ) -> DataFrame:
     """For each topic and aired year its items, their share of the year and that share's change.
 
-    An item belongs to the topic on which its title words put most weight, and to none if no word
-    has associations. A topic is described by its ``top_words``, and has a row for every year.
+    An item belongs to the topic of its most specific title word, and to none if no word has
+    associations. A topic is described by its ``top_words``, and has a row for every year.
     """
     scratch = Scratch(stop_words.sparkSession)
-    tokens = title_tokens(catalog.anime, stop_words)
-    word_topics = _word_topics(tokens, topics, iterations, scratch).where(
-        F.col("weight") >= 1 / topics
-    )
+    words = title_words(catalog.anime, stop_words)
+    word_topics = _word_topics(words, topics, scratch)
 
-    by_mass = [F.desc(F.col("weight") * F.col("strength")), "word"]
-    words = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
+    in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
     labels = (
-        top_rows_per_group(word_topics, ["topic_id"], by_mass, words_shown)
+        top_rows_per_group(word_topics, ["topic_id"], [F.desc("strength"), "word"], words_shown)
         .groupBy("topic_id")
-        .agg(F.array_join(words, " ").alias("top_words"))
+        .agg(F.array_join(in_order, " ").alias("top_words"))
     )
 
-    title_weights = (
-        tokens.join(word_topics, "word")
-        .groupBy(F.col("mal_id").alias("anime_id"), "topic_id")
-        .agg(F.sum("weight").alias("weight"))
-    )
-    leading = first_by(title_weights, ["anime_id"], F.struct(-F.col("weight"), "topic_id"), "topic_id")
+    topic_words = Lookup(word_topics, ["word"]).join(words, spread_by=["mal_id"])
+    item_topics = last_by(topic_words, ["mal_id"], F.struct("specificity", "word"), "topic_id")
     per_topic = F.array(*[F.count_if(F.col("topic_id") == topic) for topic in range(topics)])
     years = (
         joins.item_years(catalog)
         .where(F.isnotnull("aired_year"))
-        .join(leading, "anime_id", "left")
+        .join(item_topics.withColumnRenamed("mal_id", "anime_id"), "anime_id", "left")
         .groupBy("aired_year")
         .agg(F.count("*").alias("year_count"), per_topic.alias("counts"))
         .select("aired_year", "year_count", F.posexplode("counts").alias("topic_id", "anime_count"))

@@ -75,6 +75,25 @@ def theme_by_year(catalog: Catalog, theme: str) -> DataFrame:
     )
 
 
+def theme_by_own_year(catalog: Catalog, theme: str) -> DataFrame:
+    """Scheduled items with a theme per year that their record names, with the earliest aired year.
+
+    Each item counts once, whereas :func:`theme_by_year` counts it in every year it has a date in.
+    """
+    first_years = (
+        joins.item_years(catalog)
+        .groupBy(F.col("anime_id").alias("mal_id"))
+        .agg(F.min("aired_year").alias("aired_year"))
+    )
+    return (
+        joins.items_with_tag(catalog, "themes", theme)
+        .join(first_years, "mal_id")
+        .groupBy(F.col("year").alias("own_year"))
+        .agg(F.min("aired_year").alias("first_aired_year"), F.count("*").alias("anime_count"))
+        .orderBy("own_year")
+    )
+
+
 def theme_by_season(catalog: Catalog, theme: str) -> DataFrame:
     """Items with a theme per season that first listed them; a year's seasons sort as text."""
     items = joins.items_with_tag(catalog, "themes", theme).groupBy("season_id").count()

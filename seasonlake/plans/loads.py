@@ -76,6 +76,14 @@ def load_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.table_changes(before, store.catalog())
 
 
+def load_record_by_record(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build a catalog that holds back only malformed records and not their batches; its items."""
+    store = CatalogStore(spark, Scratch(spark).path("catalog"))
+    rows = DataFolder(spark, data_dir).listing_records
+    load.load_batches(store, rows, load.LoadOptions(reject_whole_batches=False))
+    return totals.item_totals(store.catalog()).drop("known_links")
+
+
 def load_taxonomy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the landed tag lists; all tags, the added ones marked ``is_new``."""
     data, store = _working_copy(spark, data_dir)

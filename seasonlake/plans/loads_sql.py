@@ -34,9 +34,9 @@ _NEW_LINKS = """
 _NEW_SEASONS = "SELECT year, season FROM listing_records EXCEPT SELECT year, season FROM seasons"
 
 
-def item_totals(rows: str) -> str:
+def item_totals(rows: str, loaded: str = "accepted") -> str:
     """``item_totals`` of a catalog into which only ``rows`` were loaded."""
-    return f"""{validated(rows)}, {unpacked("accepted")},
+    return f"""{validated(rows)}, {unpacked(loaded)},
     item_totals AS (
         SELECT mal_id, year AS listing_year, season AS listing_season, title, score,
             (SELECT count(DISTINCT (kind, tag_id)) FROM links WHERE anime_id = mal_id) AS tag_links,
@@ -89,6 +89,10 @@ LOAD_CATALOG = query(
     GROUP BY 1""",
 )
 
+LOAD_RECORD_BY_RECORD = query(
+    item_totals("listing_records", loaded="well_formed"), "SELECT * FROM item_totals"
+)
+
 LOAD_TAXONOMY = query(
     TAG_ENTRIES,
     """SELECT kind, mal_id, name, url, count, false AS is_new FROM taxonomy

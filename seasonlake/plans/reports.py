@@ -82,6 +82,11 @@ def theme_by_year(spark: SparkSession, data_dir: str, theme: str = THEME) -> Dat
     return reports.theme_by_year(read_catalog(spark, data_dir), theme)
 
 
+def theme_by_own_year(spark: SparkSession, data_dir: str, theme: str = THEME) -> DataFrame:
+    """A theme's items per year that their own record names."""
+    return reports.theme_by_own_year(read_catalog(spark, data_dir), theme)
+
+
 def theme_by_season(spark: SparkSession, data_dir: str, theme: str = THEME) -> DataFrame:
     """A theme's distinct items per listing season."""
     return reports.theme_by_season(read_catalog(spark, data_dir), theme)

@@ -54,6 +54,12 @@ THEME_BY_YEAR = f"""
     SELECT printf('%04d', aired_year) AS aired_year, count(DISTINCT mal_id) AS anime_count
     FROM ({ITEM_AIRINGS}) WHERE mal_id IN ({_THEME_LINKS}) GROUP BY 1 ORDER BY 1 NULLS FIRST"""
 
+THEME_BY_OWN_YEAR = f"""
+    SELECT year AS own_year, min(aired_year) AS first_aired_year,
+        count(DISTINCT mal_id) AS anime_count
+    FROM ({ITEM_AIRINGS}) JOIN anime USING (mal_id) WHERE mal_id IN ({_THEME_LINKS})
+    GROUP BY 1 ORDER BY 1 NULLS FIRST"""
+
 THEME_BY_SEASON = f"""
     SELECT year, season, count(DISTINCT mal_id) AS anime_count FROM ({SEASON_ITEM_TAGS})
     WHERE kind = 'themes' AND tag_name = 'Isekai' GROUP BY ALL ORDER BY ALL"""

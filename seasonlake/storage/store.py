@@ -34,6 +34,10 @@ class Table:
     file_format: str = "parquet"
 
 
+def _manifest(root: SharedPath, number: int) -> SharedPath:
+    return root / "_versions" / f"{number:08d}.json"
+
+
 class TableStore:
     """Opens the tables under ``root``, creating them if they are absent.
 
@@ -51,22 +55,26 @@ class TableStore:
         self.spark = spark
         self.root = SharedPath(spark, root)
         self.tables = tables
-        if not self._manifest(0).exists():
+        if not self.exists(spark, root):
             adopted = {
                 name: SharedPath(spark, path).absolute()
                 for name, path in (start_from or {}).items()
             }
             self.publish(Version(self, 0, adopted, {name: [] for name in tables}))
 
+    @staticmethod
+    def exists(spark: SparkSession, root: str) -> bool:
+        return _manifest(SharedPath(spark, root), 0).exists()
+
     def version(self, number: int) -> Version:
-        manifest = json.loads(self._manifest(number).read_text())
+        manifest = json.loads(_manifest(self.root, number).read_text())
         return Version(self, number, manifest["adopted"], manifest["writes"])
 
     def current(self) -> Version:
         """The newest version. Numbers have no gaps, so a doubling search finds it."""
         number, step = 0, 1
         while step:
-            if self._manifest(number + step).exists():
+            if _manifest(self.root, number + step).exists():
                 number, step = number + step, step * 2
             else:
                 step //= 2
@@ -97,10 +105,7 @@ class TableStore:
         }
         draft = self.root / "_versions" / f"_{uuid4().hex}.json"
         draft.write_text(json.dumps(manifest, indent=1))
-        draft.publish_as(self._manifest(version.number))
-
-    def _manifest(self, number: int) -> SharedPath:
-        return self.root / "_versions" / f"{number:08d}.json"
+        draft.publish_as(_manifest(self.root, version.number))
 
 
 @dataclass(frozen=True)

@@ -8,8 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from seasonlake.session import default_settings
 from seasonlake.storage.paths import SharedPath
 
+# State that never expires outgrows the heap. RocksDB keeps it on disk and checkpoints only changes.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class Landing:
@@ -46,10 +55,11 @@ def follow(
     it has caught up, and the next start goes on from the checkpoint.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return (
-        stream.writeStream.outputMode("update")
-        .foreachBatch(lambda rows, _batch_id: apply(rows))
-        .option("checkpointLocation", str(checkpoint_dir))
-        .trigger(**trigger)
-        .start()
-    )
+    with default_settings(stream.sparkSession, _STATE_SETTINGS):
+        return (
+            stream.writeStream.outputMode("update")
+            .foreachBatch(lambda rows, _batch_id: apply(rows))
+            .option("checkpointLocation", str(checkpoint_dir))
+            .trigger(**trigger)
+            .start()
+        )

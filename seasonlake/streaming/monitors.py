@@ -1,8 +1,7 @@
 """Small tables that streams keep current: fetch health, listing progress and tag counts.
 
-No row is ever too late for them, so they have no watermark and their state is kept for good; run
-them with the RocksDB state store. Every micro-batch writes absolute values, which makes a repeat
-after a failure harmless.
+No row is ever too late for them, so they have no watermark and their state is kept for good.
+Every micro-batch writes absolute values, which makes a repeat after a failure harmless.
 """
 
 from collections.abc import Sequence
