@@ -40,7 +40,7 @@ class Landing:
     def stream(self) -> DataFrame:
         SharedPath(self.spark, self.path).make_folder()
         reader = self.spark.readStream.schema(self.row_schema)
-        return reader.option("recursiveFileLookup", True).parquet(self.path)
+        return reader.option("recursiveFileLookup", True).parquet(str(self.path))
 
 
 def follow(

@@ -1,5 +1,6 @@
-"""Comparing Spark results with DuckDB's, as bags of rows."""
+"""Looking at results: as bags of rows, as written files, and beside DuckDB's."""
 
+import json
 import math
 from collections import Counter
 from pathlib import Path
@@ -31,6 +32,17 @@ def bag(frame: DataFrame, *columns: str) -> Counter:
     return Counter(tuple(row) for row in (frame.select(*columns) if columns else frame).collect())
 
 
+def write_file(path: Path, text: str) -> None:
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text(text, encoding="utf-8")
+
+
+def json_lines(folder: Path) -> list:
+    """The rows of a folder of UTF-8 JSON Lines, read without Spark. The folder must exist."""
+    parts = sorted(path for path in folder.iterdir() if path.suffix == ".json")
+    return [json.loads(line) for path in parts for line in path.read_bytes().splitlines()]
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [value for value in row if isinstance(value, float)]
