@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 from seasonlake.functions.dates import season_index
 from seasonlake.functions.skew import Lookup
-from seasonlake.model import BATCH_KEY, OCCURRENCE_KEY, QUARANTINE
+from seasonlake.model import BATCH_KEY, LISTING_KEY, OCCURRENCE_KEY, PAGE_KEY, QUARANTINE
 from seasonlake.operators.records import is_well_formed, parse_records
-from seasonlake.storage.scratch import Scratch
+from seasonlake.storage.scratch import Scratch, materialize
 
 
 def as_occurrences(records: DataFrame) -> DataFrame:
-    """Collected records in the loader's terms: a run is a load, and unpaged input is page 1."""
+    """Records of *one* media type for the loader: a run is a load, unpaged input is page 1."""
     paged = records if "page" in records.columns else records.withColumn("page", F.lit(1))
     return paged.withColumnRenamed("run_id", "load_id").select(*OCCURRENCE_KEY, "record")
 
@@ -86,6 +86,13 @@ class Batches:
         return self._rejected_batches.join(records, "left_semi", spread_by=["page"])
 
 
+def records_of_sound_listings(records: DataFrame, *fields: str) -> DataFrame:
+    """The parsed records of the listings, of any media type, that hold no malformed one."""
+    parsed = materialize(parse_records(records.select(*PAGE_KEY, "record"), *fields).drop("record"))
+    spoiled = Lookup(parsed.where(F.isnotnull("reason")).select(LISTING_KEY).distinct(), LISTING_KEY)
+    return spoiled.join(parsed.where(is_well_formed()), "left_anti", spread_by=["page"])
+
+
 def load_errors(batch_log: DataFrame) -> DataFrame:
     """The load ledger: a ``DB_HANDLER`` row per rejected batch, a ``YEAR`` row per year with any.
 

@@ -7,7 +7,7 @@ from seasonlake.jobs import publish
 from seasonlake.model import DEFAULT_REPORT_YEAR as YEAR
 from seasonlake.model import DEFAULT_THEME as THEME
 from seasonlake.operators import joins, reports
-from seasonlake.operators.batches import Batches, as_occurrences
+from seasonlake.operators.batches import records_of_sound_listings
 from seasonlake.operators.normalize import link_rows
 from seasonlake.sources.listings import Collection
 from seasonlake.sources.tables import DataFolder, read_catalog
@@ -102,11 +102,8 @@ def genres_with_theme_from_pages(
 ) -> DataFrame:
     """:func:`genres_with_theme` straight from the landed pages, without loading a catalog."""
     data = DataFolder(spark, data_dir)
-    occurrences = as_occurrences(Collection.of(data.listing_responses).records())
-    batches = Batches.validate(
-        occurrences, Scratch(spark), ["tags"], keep_raw=False, may_repeat=False
-    )
-    datasets = {"anime_tags": link_rows(batches.accepted()), "taxonomy": data.catalog.taxonomy}
+    records = records_of_sound_listings(Collection.of(data.listing_responses).records(), "tags")
+    datasets = {"anime_tags": link_rows(records), "taxonomy": data.catalog.taxonomy}
     return reports.genres_with_theme(Catalog(datasets.__getitem__), theme)
 
 
