@@ -63,7 +63,7 @@ _OPTIONS = {
     "--limit": {"type": int, "default": 30, "help": "number of words"},
     "--size": {"type": int, "default": 20, "help": "number of items"},
     "--seed": {"type": int, "default": 0},
-    "--years-per-commit": {"type": int, "default": 1},
+    "--years-per-commit": {"type": int, "help": "commit in steps of listing years; default: once"},
     "--interval": {"help": "keep running, for instance every '5 minutes'; default: catch up"},
     "--distinct-details": {"action": "store_true", "help": "never repeat a stored detail row"},
     "--reject-records": {"action": "store_true", "help": "hold back bad records, not batches"},
@@ -112,9 +112,12 @@ def _collect(spark: SparkSession, args: Arguments) -> DataFrame:
 
 @_command("load", "--data", "--catalog", "--ledgers", "--years-per-commit", *_LOAD_FLAGS)
 def _load(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Load batches of records year by year, going on where an earlier start stopped."""
+    """Load the batches of records that the catalog has not seen yet."""
     store, rows = CatalogStore(spark, args.catalog), DataFolder(spark, args.data).listing_records
-    load.load_by_year(store, rows, _load_options(args), args.years_per_commit)
+    if args.years_per_commit is None:
+        load.load_batches(store, load.unloaded(store, rows), _load_options(args))
+    else:
+        load.load_by_year(store, rows, _load_options(args), years_per_commit=args.years_per_commit)
     LedgerFolder(spark, args.ledgers).write("load_errors", load_errors(store.read("batch_log")))
     return totals.table_totals(store.catalog())
 
@@ -193,6 +196,14 @@ def _compact(spark: SparkSession, args: Arguments) -> DataFrame:
     return totals.table_totals(store.catalog())
 
 
+@_command("consolidate", "--catalog")
+def _consolidate(spark: SparkSession, args: Arguments) -> None:
+    """Merge the files of many small commits, and list the folders that are then unused."""
+    store = CatalogStore(spark, args.catalog)
+    maintenance.consolidate(store)
+    print("\n".join(store.unused_folders()))
+
+
 @_command("scores", "--data", "--catalog", "--output")
 def _scores(spark: SparkSession, args: Arguments) -> None:
     """Update the table of current scores."""

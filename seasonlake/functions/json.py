@@ -102,21 +102,6 @@ class JsonNode:
         return F.schema_of_variant(self.cast("variant"))
 
 
-def parse_typed(
-    rows: DataFrame, text: Column | str, object_schema: StructType
-) -> tuple[DataFrame, Column, Column]:
-    """Read ``text`` with a schema; returns the rows, the object and whether the text fits.
-
-    It fits if it is one valid JSON object or null, and no value has another type than declared.
-    """
-    marked = StructType([*object_schema, *schema(**{_END_MARKER: BOOLEAN})])
-    wrapper = schema(**{_END_MARKER: ArrayType(marked)}, corrupt=TEXT)
-    wrapped = F.concat(F.lit(f'{{"{_END_MARKER}":['), text, F.lit(f',{{"{_END_MARKER}":true}}]}}'))
-    parsed = F.inline(F.array(F.from_json(wrapped, wrapper, _STRICT))).alias("_pair", "_corrupt")
-    fits = F.isnull("_corrupt") & F.get("_pair", 1)[_END_MARKER]
-    return rows.select("*", parsed), F.get("_pair", 0), fits
-
-
 def parse_document(rows: DataFrame, text: Column | str) -> tuple[DataFrame, JsonNode]:
     """Parse ``text`` once per row; returns the rows and the root of their documents.
 
@@ -132,6 +117,38 @@ def parse_document(rows: DataFrame, text: Column | str) -> tuple[DataFrame, Json
     return documents, JsonNode(F.col("_document"), "$[0]")
 
 
+@dataclass(frozen=True)
+class TypedParse:
+    """The result of :func:`parse_typed`; its columns belong to ``rows``."""
+
+    rows: DataFrame
+    value: Column
+    settled: Column
+    document: JsonNode
+
+
+def parse_typed(
+    rows: DataFrame,
+    text: Column,
+    object_schema: StructType,
+    is_complete: Callable[[Column], Column] = F.isnotnull,
+) -> TypedParse:
+    """Read ``text`` as a ``value`` of a schema, and as a ``document`` too if that leaves doubt.
+
+    A row is ``settled`` if its whole text is valid JSON, nothing has another type than declared
+    and ``is_complete`` holds for the value. Only the other rows pay for the slower document.
+    """
+    marked = StructType([*object_schema, *schema(**{_END_MARKER: BOOLEAN})])
+    wrapper = schema(**{_END_MARKER: ArrayType(marked)}, corrupt=TEXT)
+    wrapped = F.concat(F.lit(f'{{"{_END_MARKER}":['), text, F.lit(f',{{"{_END_MARKER}":true}}]}}'))
+    parsed = F.inline(F.array(F.from_json(wrapped, wrapper, _STRICT))).alias("_pair", "_corrupt")
+    value, settled = F.get("_pair", 0), F.col("_settled")
+    fits = F.isnull("_corrupt") & F.get("_pair", 1)[_END_MARKER] & is_complete(value)
+    typed = rows.select("*", parsed).withColumn("_settled", fits.eqNullSafe(True))
+    checked, document = parse_document(typed, F.when(~settled, text))
+    return TypedParse(checked, value, settled, document)
+
+
 def quoted(text: Column) -> Column:
     """``text`` as a JSON string."""
     return F.btrim(F.to_json(F.array(text)), F.lit("[]"))

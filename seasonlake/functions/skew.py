@@ -5,9 +5,8 @@ and never splits an expansion or a window. These helpers do not depend on it.
 """
 
 from collections.abc import Sequence
-from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # The most rows of a few narrow columns that are broadcast.
@@ -18,24 +17,25 @@ SALTS = 1_024
 CHUNK_ROWS = 20_000
 
 
+def may_broadcast(spark: SparkSession, rows: int) -> bool:
+    """Whether so many narrow rows are few enough to broadcast, and the session allows it."""
+    allowed = not spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    return allowed and rows <= BROADCAST_ROWS
+
+
 class Lookup:
     """A table with at most one row per ``key``, to join to rows in which a key may be hot.
 
-    It is broadcast if a count shows that it is small and the session allows broadcasts. Otherwise
-    the rows of each key are cut into slices, and the key's row is copied once for each slice that
+    The table is counted, unless its ``size`` is known, and broadcast if it is small. Otherwise the
+    rows of each key are cut into slices, and the key's row is copied once for each slice that
     occurs, so a rare key costs nothing extra. The table is read more than once and should be cheap
     to read.
     """
 
-    def __init__(self, table: DataFrame, key: Sequence[str], broadcast_rows: int = BROADCAST_ROWS):
+    def __init__(self, table: DataFrame, key: Sequence[str], size: int | None = None):
         self._table = table
         self._key = list(key)
-        self._broadcast_rows = broadcast_rows
-
-    @cached_property
-    def _is_small(self) -> bool:
-        threshold = self._table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
-        return not threshold.startswith("-") and self._table.count() <= self._broadcast_rows
+        self._is_small = may_broadcast(table.sparkSession, table.count() if size is None else size)
 
     def join(self, rows: DataFrame, how: str = "inner", *, spread_by: Sequence[str]) -> DataFrame:
         """Join to ``rows``, whose columns ``spread_by`` vary within a key."""
@@ -47,6 +47,19 @@ class Lookup:
         return salted.join(slices, slice_key, how).drop("_salt")
 
 
+def spread(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Let all cores parse the JSON of a table that lies in too few files to occupy them.
+
+    Compressed JSON is small on disk and slow to parse. The later grouping by ``key`` reuses this
+    shuffle. A table with enough files is left alone, and so is parsed before any shuffle.
+    """
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if len(rows.inputFiles()) >= cores:
+        return rows
+    return rows.repartition(cores, *key)
+
+
 def explode_range(
     rows: DataFrame, name: str, first: int, last: Column, chunk_rows: int = CHUNK_ROWS
 ) -> DataFrame:

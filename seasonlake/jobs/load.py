@@ -7,7 +7,6 @@ occurrence, so loading a batch twice repeats them unless ``distinct_details`` is
 
 from collections.abc import Collection
 from dataclasses import dataclass
-from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -68,15 +67,13 @@ def additions(
         added["seasons"] = merge.new_seasons(stored.seasons, batches.log)
     if "anime" in options.targets:
         seasons = stored.seasons.unionByName(added["seasons"])
-        added["anime"] = merge.new_items(stored.anime, accepted, seasons)
+        added["anime"] = merge.new_items(batches.narrow(stored.items()), accepted, seasons)
     for name, (_, make_rows) in CHILD_DATASETS.items():
         if name not in options.targets:
             continue
         added[name] = make_rows(accepted)
-        if name == "anime_tags":
-            added[name] = merge.new_links(stored.links, added[name])
-        elif options.distinct_details:
-            added[name] = merge.new_rows(stored.dataset(name), added[name])
+        if name == "anime_tags" or options.distinct_details:
+            added[name] = merge.new_rows(batches.narrow(stored.dataset(name)), added[name])
     if "quarantine" in options.targets:
         added["quarantine"] = batches.rejected() if whole else batches.malformed()
     return added
@@ -90,7 +87,9 @@ def merge_batches(
 ) -> None:
     """Write what ``batches`` and the tag list entries ``tags`` add, and log the batches."""
     stored = Catalog(transaction.base.read)
-    added = {**additions(stored, batches, options), "batch_log": batches.log}
+    added = {}
+    if not batches.is_empty():
+        added = {**additions(stored, batches, options), "batch_log": batches.log}
     if tags is not None:
         added["taxonomy"] = merge.new_tags(stored.taxonomy, tags)
     transaction.append(added)
@@ -145,25 +144,25 @@ def unloaded(store: CatalogStore, rows: DataFrame) -> DataFrame:
     return seen.join(rows, "left_anti", spread_by=["page"])
 
 
-def pending_commits(store: CatalogStore, rows: DataFrame, years_per_commit: int) -> list[DataFrame]:
-    """The rows still to load, in groups of whole listing years in ascending order."""
-    pending = unloaded(store, rows)
-    years = sorted(row.year for row in pending.select("year").distinct().collect())
-    return [
-        pending.where(F.col("year").between(group[0], group[-1]))
-        for group in batched(years, years_per_commit)
-    ]
-
-
 def load_by_year(
     store: CatalogStore,
     rows: DataFrame,
     options: LoadOptions = FULL_LOAD,
+    *,
     years_per_commit: int = 1,
+    aligned_to: int = 2000,
 ) -> None:
-    """Load a long history in several commits. Started again, it goes on after the last one.
+    """Load a long history in commits of whole listing years, in ascending order.
 
-    An item keeps its first occurrence of the earliest commit that has one.
+    Started again, it goes on after the last commit. One commit starts at the year ``aligned_to``,
+    so a restart groups years as before. An item keeps its first occurrence of the earliest commit
+    that has one.
     """
-    for years in pending_commits(store, rows, years_per_commit):
-        load_batches(store, years, options)
+    if years_per_commit < 1:
+        raise ValueError("a commit holds at least one year")
+    pending = unloaded(store, rows)
+    year = F.col("year")
+    starts = pending.select(year - F.pmod(year - aligned_to, years_per_commit)).distinct()
+    for (start,) in sorted(starts.collect()):
+        years = year.between(start, start + years_per_commit - 1)
+        load_batches(store, pending.where(years), options)

@@ -19,6 +19,23 @@ def compact_details(store: CatalogStore, datasets: Collection[str] = DETAIL_DATA
         transaction.replace({name: transaction.base.read(name).distinct() for name in datasets})
 
 
+def consolidate(store: TableStore, min_writes: int = 2) -> None:
+    """Rewrite each table that consists of many writes as one, in files of a good size.
+
+    Every commit adds a folder that readers must list, so a streamed catalog needs this now and
+    then. No row changes.
+    """
+    with store.transaction() as transaction:
+        base = transaction.base
+        transaction.replace(
+            {
+                name: base.read(name).hint("rebalance", *table.partition_by)
+                for name, table in store.tables.items()
+                if len(base.writes.get(name, [])) >= min_writes
+            }
+        )
+
+
 def salvage_quarantine(store: CatalogStore, targets: Collection[str] = RECORD_TARGETS) -> Batches:
     """Load the well-formed records of the quarantine and leave only the malformed ones in it.
 

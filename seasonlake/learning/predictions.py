@@ -27,9 +27,14 @@ def _is_training() -> Column:
     return F.col("split") == "train"
 
 
+def _teaches_score() -> Column:
+    """A single score that is infinite or not a number would spoil the whole fit."""
+    return _is_training() & (F.abs("score") < float("inf"))
+
+
 def _estimate_from_tags(items: DataFrame, prior_items: float) -> DataFrame:
     """Replace ``tokens`` by ``estimate``, from a ridge regression on them."""
-    training = items.where(_is_training())
+    training = items.where(_teaches_score())
     count, mean, spread = training.agg(F.count("*"), F.avg("score"), F.stddev_pop("score")).first()
     if not spread:
         constant = (LOWEST_SCORE + HIGHEST_SCORE) / 2 if mean is None else mean
@@ -54,7 +59,7 @@ def _company_effects(credits: DataFrame, estimates: DataFrame, prior_items: floa
     credits = credits.select(F.col("anime_id").alias("mal_id"), *company).dropna().distinct()
     residual = F.col("score") - F.col("estimate")
     effects = materialize(
-        credits.join(estimates.where(_is_training()), "mal_id")
+        credits.join(estimates.where(_teaches_score()), "mal_id")
         .groupBy(company)
         .agg((F.sum(residual) / (F.count("*") + prior_items)).alias("effect"))
     )

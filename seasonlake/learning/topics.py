@@ -91,7 +91,11 @@ def _word_topics(words: DataFrame, topics: int, scratch: Scratch) -> DataFrame:
         .withColumn("features", _sparse_vector(size, entries["index"], entries["excess"]))
     )
     model = KMeans(
-        k=topics, distanceMeasure="cosine", weightCol="strength", predictionCol="topic_id", seed=SEED
+        k=topics,
+        distanceMeasure="cosine",
+        weightCol="strength",
+        predictionCol="topic_id",
+        seed=SEED,
     ).fit(profiles)
     return scratch.materialize(model.transform(profiles).select(_WORD_TOPICS.names))
 

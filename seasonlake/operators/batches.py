@@ -6,11 +6,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from seasonlake.functions.dates import season_index
-from seasonlake.functions.skew import Lookup
+from seasonlake.functions.skew import Lookup, may_broadcast
 from seasonlake.model import BATCH_KEY, LISTING_KEY, OCCURRENCE_KEY, PAGE_KEY, QUARANTINE
 from seasonlake.operators.records import is_well_formed, parse_records
 from seasonlake.storage.scratch import Scratch, materialize
@@ -67,8 +67,30 @@ class Batches:
         return cls(occurrences, scratch.materialize(log))
 
     @cached_property
+    def _totals(self) -> Row:
+        return self.log.agg(
+            F.count("*").alias("batches"),
+            F.count("error").alias("rejected"),
+            F.zeroifnull(F.sum("records")).alias("records"),
+        ).first()
+
+    @property
     def _rejected_batches(self) -> Lookup:
-        return Lookup(self.log.where(F.col("bad_records") > 0).select(BATCH_KEY), BATCH_KEY)
+        rejected = self.log.where(F.isnotnull("error")).select(BATCH_KEY)
+        return Lookup(rejected, BATCH_KEY, self._totals.rejected)
+
+    def is_empty(self) -> bool:
+        return self._totals.batches == 0
+
+    def narrow(self, stored: DataFrame) -> DataFrame:
+        """At least those of the ``stored`` rows whose ``anime_id`` occurs in these batches.
+
+        A small load thus filters a large catalog while scanning it, and does not shuffle it.
+        """
+        if not may_broadcast(stored.sparkSession, self._totals.records):
+            return stored
+        ids = self.occurrences.select(F.col("mal_id").alias("anime_id"))
+        return stored.join(F.broadcast(ids), "anime_id", "left_semi")
 
     def well_formed(self) -> DataFrame:
         return self.occurrences.where(is_well_formed())
@@ -89,8 +111,9 @@ class Batches:
 def records_of_sound_listings(records: DataFrame, *fields: str) -> DataFrame:
     """The parsed records of the listings, of any media type, that hold no malformed one."""
     parsed = materialize(parse_records(records.select(*PAGE_KEY, "record"), *fields).drop("record"))
-    spoiled = Lookup(parsed.where(F.isnotnull("reason")).select(LISTING_KEY).distinct(), LISTING_KEY)
-    return spoiled.join(parsed.where(is_well_formed()), "left_anti", spread_by=["page"])
+    spoiled = parsed.where(F.isnotnull("reason")).select(LISTING_KEY).distinct()
+    well_formed = parsed.where(is_well_formed())
+    return Lookup(spoiled, LISTING_KEY).join(well_formed, "left_anti", spread_by=["page"])
 
 
 def load_errors(batch_log: DataFrame) -> DataFrame:

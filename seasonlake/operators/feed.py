@@ -9,7 +9,7 @@ from seasonlake.functions.json import JsonNode, parse_document
 from seasonlake.model import LISTING_KEY, OCCURRENCE_KEY, PAGE_KEY, SEASON_KEY
 from seasonlake.operators.normalize import item_rows
 from seasonlake.operators.records import item_id, well_formed_records
-from seasonlake.sources.attempts import MAX_ATTEMPTS
+from seasonlake.sources.attempts import MAX_ATTEMPTS, with_valid_body
 from seasonlake.sources.listings import Collection
 
 # The plain columns of ``anime`` that are not expected to change, unlike score and votes.
@@ -31,10 +31,10 @@ def retry_yield(responses: DataFrame) -> DataFrame:
 
     Attempts beyond the limit count here too; ``in_time`` tells them from those that were used.
     """
-    parsed, body = parse_document(responses, F.when(F.col("status") == 200, F.col("body")))
     return (
-        parsed.groupBy(PAGE_KEY)
-        .agg(F.min(F.when(body.exists(), F.col("attempt"))).alias("attempt"))
+        with_valid_body(responses, F.col("status") == 200)
+        .groupBy(PAGE_KEY)
+        .agg(F.min("valid_attempt").alias("attempt"))
         .groupBy("media_type", "attempt")
         .agg(F.count("*").alias("pages"))
         .withColumn("in_time", (F.col("attempt") <= MAX_ATTEMPTS).eqNullSafe(True))
@@ -61,7 +61,7 @@ def shifted_items(collection: Collection) -> DataFrame:
 
 
 def listing_churn(rows: DataFrame) -> DataFrame:
-    """For each season's newest load: the items ``listed``, ``added`` and ``dropped`` since before."""
+    """The items that each season's newest load has ``listed``, ``added`` and ``dropped``."""
     newest = rows.groupBy(SEASON_KEY).agg(F.max("load_id").alias("load_id"))
     lifetimes = (
         well_formed_records(rows)
@@ -107,7 +107,7 @@ def record_shapes(rows: DataFrame) -> DataFrame:
 
 
 def stale_fields(rows: DataFrame, anime: DataFrame) -> DataFrame:
-    """The descriptive values of stored items that their most recently fetched record contradicts."""
+    """The descriptive values of stored items that their latest fetched record contradicts."""
 
     def texts(items: DataFrame, name: str) -> DataFrame:
         values = [F.col(column).cast("string") for column in _DESCRIPTIVE_COLUMNS]

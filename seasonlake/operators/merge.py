@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from seasonlake.functions.dates import arrival_order, season_index
 from seasonlake.functions.frames import first_by, union_all
-from seasonlake.model import ANIME_TAGS, SEASON_KEY
+from seasonlake.model import SEASON_KEY
 from seasonlake.operators.normalize import item_rows
 
 
@@ -39,23 +39,26 @@ def new_tags(stored: DataFrame, entries: DataFrame) -> DataFrame:
     return first.join(stored, key, "left_anti")
 
 
-def new_items(stored: DataFrame, occurrences: DataFrame, seasons: DataFrame) -> DataFrame:
+def new_items(stored_ids: DataFrame, occurrences: DataFrame, seasons: DataFrame) -> DataFrame:
     """For each unstored item the row of its first occurrence; ``seasons`` holds every batch's.
 
     Only the winning records are flattened.
     """
     first = first_by(occurrences, ["mal_id"], arrival_order(), *SEASON_KEY, "record")
     season_ids = seasons.groupBy(SEASON_KEY).agg(F.min("id").alias("season_id"))
-    winners = first.join(stored, "mal_id", "left_anti").join(season_ids, SEASON_KEY)
-    return item_rows(winners, "season_id")
-
-
-def new_links(stored: DataFrame, links: DataFrame) -> DataFrame:
-    """Each unstored link once. Both sides lose their repeats before they are shuffled."""
-    key = ANIME_TAGS.names
-    return links.select(key).distinct().join(stored.select(key).distinct(), key, "left_anti")
+    winners = first.join(stored_ids.toDF("mal_id"), "mal_id", "left_anti")
+    return item_rows(winners.join(season_ids, SEASON_KEY), "season_id")
 
 
 def new_rows(stored: DataFrame, rows: DataFrame) -> DataFrame:
-    """Each row once, unless a stored one equals it in all columns; null equals null."""
-    return rows.select(stored.columns).distinct().subtract(stored.distinct())
+    """Each row once, unless a stored one equals it in all columns; null equals null.
+
+    One aggregation does it all: repeats on both sides go before the shuffle, and nothing is sorted.
+    """
+    both = union_all([stored.withColumn("_stored", F.lit(True)), rows])
+    return (
+        both.groupBy(stored.columns)
+        .agg(F.count("_stored").alias("_stored"))
+        .where(F.col("_stored") == 0)
+        .drop("_stored")
+    )

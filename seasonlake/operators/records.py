@@ -138,15 +138,11 @@ def parse_records(rows: DataFrame, *fields: str) -> DataFrame:
     The fields mean something only where the record is well-formed. They are ``title``,
     ``title_english``, ``score``, ``scored_by``, ``aired``, ``broadcast``, ``tags``, ``companies``.
     """
-    typed, record, fits = parse_typed(rows, "record", _record_schema(fields))
-    in_doubt = F.isnotnull("record") & ~(fits & _has_every_part(record)).eqNullSafe(True)
-    checked, document = parse_document(
-        typed.withColumn("_in_doubt", in_doubt), F.when(F.col("_in_doubt"), F.col("record"))
-    )
-    return checked.select(
+    parsed = parse_typed(rows, F.col("record"), _record_schema(fields), _has_every_part)
+    return parsed.rows.select(
         *rows.columns,
-        F.when(F.col("_in_doubt"), _defect(document)).alias("reason"),
-        *[_field(record, name).alias(name) for name in ("mal_id", *fields)],
+        F.when(~parsed.settled & F.isnotnull("record"), _defect(parsed.document)).alias("reason"),
+        *[_field(parsed.value, name).alias(name) for name in ("mal_id", *fields)],
     )
 
 

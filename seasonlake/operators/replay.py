@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from seasonlake.functions.dates import four_digit_year
 from seasonlake.functions.frames import union_all
-from seasonlake.functions.urls import url_page, url_path
+from seasonlake.functions.urls import page_url, season_path, url_page, url_path
 from seasonlake.model import ATTEMPT_KEY, LISTING_KEY, PAGE_KEY, SEASON_KEY, SEASONS
 from seasonlake.sources.listings import Collection, Payload, page_records
 from seasonlake.storage.scratch import materialize
@@ -101,18 +101,26 @@ class Replay:
         return page_records(self.responses, self.outcomes.where(F.isnotnull("attempt")))
 
     def residual(self, batch_log: DataFrame) -> DataFrame:
-        """One row for each ``problem`` that remains, given the log of the recovered batches."""
-        unrecovered = self.outcomes.where(F.isnull("attempt")).withColumn(
-            "problem", F.when(F.col("page") == 0, "season").otherwise("page")
+        """One row for each ``problem`` that remains, given the log of the recovered batches.
+
+        ``url`` or ``path`` say what is still to be fetched, and ``error`` why a batch was rejected.
+        """
+        is_season = F.col("page") == 0
+        unrecovered = self.outcomes.where(F.isnull("attempt")).withColumns(
+            {
+                "problem": F.when(is_season, "season").otherwise("page"),
+                "path": F.when(is_season, season_path()),
+                "url": F.when(~is_season, page_url()),
+            }
         )
-        rejected = batch_log.where(F.col("bad_records") > 0).select(
-            F.col("load_id").alias("run_id"), F.lit("rejected").alias("problem"), *SEASON_KEY
+        rejected = batch_log.where(F.isnotnull("error")).withColumns(
+            {"run_id": F.col("load_id"), "problem": F.lit("rejected")}
         )
         unreadable = self.routed.where(F.col("problem") == "unreadable_entry").select(
-            "run_id", F.lit("unreadable").alias("problem")
+            "run_id", F.lit("unreadable").alias("problem"), "path", "url"
         )
         return (
             union_all([unrecovered, rejected, unreadable])
-            .select("run_id", "problem", *SEASON_KEY, "page")
+            .select("run_id", "problem", *SEASON_KEY, "page", "path", "url", "error")
             .fillna(0, "page")
         )

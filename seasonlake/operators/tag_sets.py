@@ -73,18 +73,20 @@ def _narrow_candidates(sets: DataFrame, threshold: float, limit: int, max_tags:
     all_tags = F.call_function("shiftleft", F.lit(1), size) - 1
     subsets = (
         sets.where(size <= max_tags)
-        .select("set_id", "size", F.transform("tags", lambda tag: F.xxhash64(tag)).alias("hashes"))
+        .withColumn("hashes", F.transform("tags", lambda tag: F.xxhash64(tag)))
+        .withColumn("needs_others", F.array_size("members") <= limit)
         .repartition(sets.sparkSession.sparkContext.defaultParallelism, "set_id")
         .withColumn("mask", F.explode(F.sequence(F.lit(1), all_tags)))
         .withColumn("shared", F.bit_count(mask))
         .where(F.col("shared") / size >= threshold)
-        .select(subset_hash.alias("subset"), "set_id", "size", "shared")
+        .select(subset_hash.alias("subset"), "set_id", "size", "shared", "needs_others")
     )
     smallest = top_rows_per_group(subsets, ["subset"], ["size", "set_id"], limit + 1).select(
         "subset", F.col("set_id").alias("other_id"), size.alias("other_size")
     )
     matches = (
-        subsets.join(smallest, "subset")
+        subsets.where("needs_others")
+        .join(smallest, "subset")
         .withColumn("similarity", _jaccard(F.col("shared"), size, F.col("other_size")))
         .where((F.col("set_id") != F.col("other_id")) & (F.col("similarity") >= threshold))
         .groupBy("set_id", "other_id")

@@ -4,6 +4,7 @@ TAG_KINDS = "(VALUES ('genres'), ('explicit_genres'), ('themes'), ('demographics
 COMPANY_KINDS = "(VALUES ('studios'), ('producers')) kinds(kind)"
 SEASON_NAMES = "['winter', 'spring', 'summer', 'fall']"
 ARRIVAL = f"load_id, year, list_position({SEASON_NAMES}, season), page, pos"
+IS_LATEST = f"row_number() OVER (PARTITION BY mal_id ORDER BY (fetched_at, {ARRIVAL}) DESC) = 1"
 LISTING = "run_id, media_type, year, season"
 PAGE_URL = """'https://api.example/v4/seasons/' || year || '/' || season
     || '?page=' || page || '&filter=' || media_type"""
@@ -21,7 +22,8 @@ def valid_json(text: str) -> str:
 
 def json_kind(document: str, path: str) -> str:
     """The JSON type at ``path``, with ``INTEGER`` for both integer types and ``ABSENT``."""
-    return f"coalesce(regexp_replace(json_type({document}, '{path}'), 'U?BIGINT', 'INTEGER'), 'ABSENT')"
+    found = f"coalesce(json_type({document}, '{path}'), 'ABSENT')"
+    return f"regexp_replace({found}, 'U?BIGINT', 'INTEGER')"
 
 
 def json_integer(document: str, path: str) -> str:

@@ -1,6 +1,13 @@
 """The results of :mod:`seasonlake.plans.feed` in DuckDB SQL."""
 
-from seasonlake.plans.common_sql import ARRIVAL, LISTING, assembled, json_integer, query, validated
+from seasonlake.plans.common_sql import (
+    IS_LATEST,
+    LISTING,
+    assembled,
+    json_integer,
+    query,
+    validated,
+)
 
 _VALIDATED = validated("listing_records")
 
@@ -43,9 +50,7 @@ RECORD_SHAPES = query(
 
 STALE_FIELDS = query(
     _VALIDATED,
-    f"""newest AS (
-        FROM well_formed
-        QUALIFY row_number() OVER (PARTITION BY mal_id ORDER BY (fetched_at, {ARRIVAL}) DESC) = 1)""",
+    f"newest AS (FROM well_formed QUALIFY {IS_LATEST})",
     """SELECT a.mal_id, field, to_json(a) ->> field AS stored,
         if(field = 'approved', n.approved::VARCHAR, doc ->> field) AS latest
     FROM anime a JOIN newest n ON n.mal_id = a.mal_id,

@@ -84,11 +84,13 @@ TAG_SHARE_BY_YEAR = query(
         SELECT kind, tag_id, aired_year, tag_name, count(DISTINCT mal_id) AS anime_count
         FROM ({ITEM_AIRING_TAGS}) GROUP BY ALL)""",
     f"""years AS (
-        SELECT aired_year, count(DISTINCT mal_id) AS year_count FROM ({ITEM_AIRINGS}) GROUP BY ALL)""",
+        SELECT aired_year, count(DISTINCT mal_id) AS year_count
+        FROM ({ITEM_AIRINGS}) GROUP BY ALL)""",
     """SELECT c.*, year_count, c.anime_count / year_count AS share,
         c.anime_count - coalesce(p.anime_count, 0) AS count_change
     FROM counts c JOIN years y ON y.aired_year = c.aired_year
-    LEFT JOIN counts p ON (p.kind, p.tag_id, p.aired_year + 1) = (c.kind, c.tag_id, c.aired_year)""",
+    LEFT JOIN counts p
+        ON (p.kind, p.tag_id, p.aired_year + 1) = (c.kind, c.tag_id, c.aired_year)""",
 )
 
 GENRE_THEME_AFFINITY = query(
@@ -98,7 +100,8 @@ GENRE_THEME_AFFINITY = query(
             t.tag_name AS theme_name, count(DISTINCT anime_id) OVER () AS items,
             count(DISTINCT anime_id) OVER (PARTITION BY g.tag_id) AS genre_count,
             count(DISTINCT anime_id) OVER (PARTITION BY t.tag_id) AS theme_count
-        FROM known g JOIN known t USING (anime_id) WHERE g.kind = 'genres' AND t.kind = 'themes')""",
+        FROM known g JOIN known t USING (anime_id)
+        WHERE g.kind = 'genres' AND t.kind = 'themes')""",
     """SELECT genre_id, theme_id, genre_name, theme_name, count(*) AS both_count, genre_count,
         theme_count, count(*) * items / (genre_count * theme_count) AS lift
     FROM pairs GROUP BY 1, 2, 3, 4, genre_count, theme_count, items""",

@@ -7,6 +7,7 @@ from seasonlake.catalog import DETAIL_DATASETS, CatalogStore
 from seasonlake.functions.frames import union_all
 from seasonlake.jobs import load, maintenance
 from seasonlake.jobs.collect import collect_and_load
+from seasonlake.jobs.drill import kill_and_resume
 from seasonlake.jobs.snapshots import load_snapshots
 from seasonlake.jobs.staging import screen_batches
 from seasonlake.model import OCCURRENCE_KEY, SEASON_KEY
@@ -88,7 +89,8 @@ def load_taxonomy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the landed tag lists; all tags, the added ones marked ``is_new``."""
     data, store = _working_copy(spark, data_dir)
     load.load_tags(store, _landed_tags(data))
-    return _with_is_new(store, "taxonomy").select("kind", "mal_id", "name", "url", "count", "is_new")
+    tags = _with_is_new(store, "taxonomy")
+    return tags.select("kind", "mal_id", "name", "url", "count", "is_new")
 
 
 def load_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,20 +196,7 @@ def resume_interrupted_load(
     Gives the rows that a reader sees in each table after the stop and after the restart.
     """
     rows, folder = DataFolder(spark, data_dir).listing_records, Scratch(spark).path("catalog")
-    store = CatalogStore(spark, folder)
-    earlier = rows.where(F.col("year") < stop_year)
-    load.load_by_year(store, earlier, years_per_commit=years_per_commit)
-
-    # A killed job neither commits nor cleans up, so this transaction is simply left behind.
-    some_tables = load.LoadOptions(["seasons", "anime_aired_schedule"])
-    with Scratch(spark) as scratch:
-        batches = load.validate(rows.where(F.col("year") == stop_year), scratch, some_tables)
-        load.merge_batches(store.begin(), batches, some_tables)
-
-    restarted = CatalogStore(spark, folder)
-    phases = {"stopped": restarted.catalog()}
-    load.load_by_year(restarted, rows, years_per_commit=years_per_commit)
-    phases["resumed"] = restarted.catalog()
+    phases = kill_and_resume(rows, folder, stop_year, years_per_commit)
     return totals.row_counts(phases, ["seasons", "anime", "anime_tags", *DETAIL_DATASETS]).select(
         F.col("state").alias("phase"), "table_name", "row_count"
     )

@@ -1,7 +1,7 @@
 """The results of :mod:`seasonlake.plans.loads` in DuckDB SQL."""
 
 from seasonlake.plans.common_sql import (
-    ARRIVAL,
+    IS_LATEST,
     SEASON_NAMES,
     SNAPSHOT_ELEMENTS,
     TAG_ENTRIES,
@@ -15,8 +15,8 @@ _ACCEPTED = f"{validated('listing_records')}, {unpacked('accepted')}"
 _RECORD_TABLES = """['seasons', 'anime', 'anime_genres', 'anime_explicit_genres', 'anime_themes',
     'anime_demographics', 'anime_studios', 'anime_producers', 'anime_aired_schedule',
     'anime_broadcast']"""
-_ALL_TABLES = f"""unnest({_RECORD_TABLES} || ['genres', 'explicit_genres', 'themes', 'demographics'])
-    names(table_name)"""
+_ALL_TABLES = f"""unnest({_RECORD_TABLES}
+    || ['genres', 'explicit_genres', 'themes', 'demographics']) names(table_name)"""
 _STORED_DETAILS = """
     SELECT 'anime_aired_schedule' AS table_name, anime_id FROM anime_aired_schedule
     UNION ALL SELECT 'anime_' || kind, anime_id FROM anime_companies"""
@@ -192,14 +192,12 @@ RESUME_INTERRUPTED_LOAD = query(
 
 UPSERT_LATEST_SCORES = query(
     _ACCEPTED,
-    f"""latest AS (
-        FROM well_formed
-        QUALIFY row_number() OVER (PARTITION BY mal_id ORDER BY (fetched_at, {ARRIVAL}) DESC) = 1)""",
+    f"latest AS (FROM well_formed QUALIFY {IS_LATEST})",
     """SELECT mal_id, l.score, l.scored_by,
         CASE WHEN a.mal_id IS NULL THEN 'inserted'
             WHEN l.score IS DISTINCT FROM a.score OR l.scored_by IS DISTINCT FROM a.scored_by
             THEN 'updated' ELSE 'unchanged' END AS action
     FROM latest l LEFT JOIN anime a USING (mal_id)
-    UNION ALL SELECT mal_id, score, scored_by, 'unchanged' FROM anime ANTI JOIN latest USING (mal_id)
-    """,
+    UNION ALL
+    SELECT mal_id, score, scored_by, 'unchanged' FROM anime ANTI JOIN latest USING (mal_id)""",
 )

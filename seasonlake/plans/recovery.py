@@ -90,7 +90,8 @@ def replay_residual(spark: SparkSession, data_dir: str) -> DataFrame:
     batches = Batches.validate(
         as_occurrences(replayed.records()), Scratch(spark), keep_raw=False, may_repeat=False
     )
-    return replay_job.write_replay_log(replayed, batches.log, _new_ledgers(spark))
+    log = replay_job.write_replay_log(replayed, batches.log, _new_ledgers(spark))
+    return log.select("run_id", "problem", "year", "season", "page")
 
 
 def replay_into_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

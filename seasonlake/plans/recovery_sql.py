@@ -117,7 +117,8 @@ REPLAY_INTO_CATALOG = query(
     _RECOVERED,
     unpacked("accepted"),
     """all_links AS (
-        FROM anime_tags UNION ALL (SELECT anime_id, kind, tag_id FROM links EXCEPT FROM anime_tags))""",
+        FROM anime_tags
+        UNION ALL (SELECT anime_id, kind, tag_id FROM links EXCEPT FROM anime_tags))""",
     """all_airings AS (
         SELECT anime_id FROM anime_aired_schedule UNION ALL SELECT anime_id FROM airings)""",
     """SELECT f.mal_id, a.mal_id IS NULL AS is_new, if(is_new, f.title, a.title) AS title,

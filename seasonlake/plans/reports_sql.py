@@ -5,7 +5,8 @@ from seasonlake.plans.common_sql import assembled, query, unpacked, utc_time, va
 _AIRED = utc_time("aired_from")
 
 SCHEDULE_IN_YEAR = f"""
-    SELECT *, ({_AIRED})::DATE AS aired_date FROM anime_aired_schedule WHERE year(aired_date) = 2024"""
+    SELECT *, ({_AIRED})::DATE AS aired_date
+    FROM anime_aired_schedule WHERE year(aired_date) = 2024"""
 
 NAMED_LINKS = """
     SELECT anime_id, l.kind, tag_id, name AS tag_name

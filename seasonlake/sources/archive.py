@@ -28,7 +28,7 @@ class Archive:
 
     def rows(self) -> DataFrame:
         """Everything archived, the marks of empty pages included."""
-        if not SharedPath(self.spark, self.path).exists():
+        if not self._exists():
             return empty_frame(self.spark, self.row_schema)
         return self.spark.read.schema(self.row_schema).json(self.path).select(self.row_schema.names)
 
@@ -37,12 +37,20 @@ class Archive:
 
     def editions_to_write(self, offered: DataFrame) -> DataFrame:
         """For each folder the newest edition in ``offered``, unless a newer one is archived."""
-        newest = offered.groupBy(self.folder_key).agg(F.max(self.edition).alias(self.edition))
-        archived = self.rows().groupBy(self.folder_key).agg(F.max(self.edition).alias("archived"))
+
+        def editions(rows: DataFrame, name: str) -> DataFrame:
+            return rows.groupBy(self.folder_key).agg(F.max(self.edition).alias(name))
+
+        newest = materialize(editions(offered, self.edition))
+        if not self._exists():
+            return newest
+        # The calendar bounds the folders. As constants they keep Spark out of all the others.
+        folder = F.concat_ws("/", *self.folder_key)
+        names = [name for (name,) in newest.select(folder).collect()]
+        touched = self.rows().where(folder.isin(names))
         is_current = F.isnull("archived") | (F.col(self.edition) >= F.col("archived"))
-        return materialize(
-            newest.join(archived, self.folder_key, "left").where(is_current).drop("archived")
-        )
+        compared = newest.join(editions(touched, "archived"), self.folder_key, "left")
+        return materialize(compared.where(is_current).drop("archived"))
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the folders that ``rows`` fall into and leave all others alone.
@@ -57,6 +65,9 @@ class Archive:
             .json(self.path, mode="overwrite", encoding="UTF-8")
         )
 
+    def _exists(self) -> bool:
+        return SharedPath(self.spark, self.path).exists()
+
 
 def batch_archive(spark: SparkSession, path: str) -> Archive:
     """The latest batch that the loader was given for each year and season."""

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seasonlake.functions.json import JsonNode, parse_document
+from seasonlake.functions.json import parse_typed
+from seasonlake.model import schema
 
 # The collector tries a request this often; whatever lands after that was not waited for.
 MAX_ATTEMPTS = 5
@@ -16,9 +17,11 @@ def may_answer() -> Column:
     return (F.col("attempt") <= MAX_ATTEMPTS) & (F.col("status") == 200)
 
 
-def parse_bodies(responses: DataFrame) -> tuple[DataFrame, JsonNode]:
-    """The responses and their parsed bodies; a body exists only if its attempt succeeded."""
-    return parse_document(responses, F.when(may_answer(), F.col("body")))
+def with_valid_body(responses: DataFrame, considered: Column) -> DataFrame:
+    """Add ``valid_attempt``: the number of a ``considered`` attempt whose body is valid JSON."""
+    body = parse_typed(responses, F.when(considered, F.col("body")), schema())
+    valid_attempt = F.when(body.settled | body.document.exists(), F.col("attempt"))
+    return body.rows.select(*responses.columns, valid_attempt.alias("valid_attempt"))
 
 
 def first_answers(responses: DataFrame, request: Sequence[str]) -> DataFrame:
@@ -26,9 +29,13 @@ def first_answers(responses: DataFrame, request: Sequence[str]) -> DataFrame:
 
     The outcome is ``answered``, or ``exhausted`` with a null attempt and body.
     """
-    parsed, body = parse_bodies(responses)
-    attempts = parsed.select(*request, F.when(body.exists(), F.col("attempt")).alias("ok"), "body")
-    outcome = F.when(F.count("ok") > 0, "answered").otherwise("exhausted")
-    return attempts.groupBy(*request).agg(
-        outcome.alias("outcome"), F.min("ok").alias("attempt"), F.min_by("body", "ok").alias("body")
+    outcome = F.when(F.count("valid_attempt") > 0, "answered").otherwise("exhausted")
+    return (
+        with_valid_body(responses, may_answer())
+        .groupBy(*request)
+        .agg(
+            outcome.alias("outcome"),
+            F.min("valid_attempt").alias("attempt"),
+            F.min_by("body", "valid_attempt").alias("body"),
+        )
     )

@@ -17,7 +17,7 @@ from seasonlake.model import LONG, TEXT, schema
 from seasonlake.sources.saved_files import LEDGER_KINDS, read_saved_files
 from seasonlake.storage.paths import SharedPath
 
-_ENTRY_TEXTS = ("type", "path", "url", "year", "error", "message")
+_ENTRY = schema(type=TEXT, path=TEXT, url=TEXT, year=TEXT, error=TEXT, message=TEXT)
 _FETCH_REQUEST = schema(run_id=LONG, media_type=TEXT, type=TEXT, path=TEXT, url=TEXT)
 
 
@@ -36,14 +36,11 @@ def read_error_files(files: DataFrame, kinds: Sequence[str] = LEDGER_KINDS) -> D
     )
     entry = JsonNode(F.col("entry"))
     data = entry["data"]
-    return elements.where(F.col("unreadable") | F.isnotnull("pos")).select(
-        "run_id",
-        "kind",
-        "pos",
-        *[entry[name].text().alias(name) for name in _ENTRY_TEXTS],
-        (data.is_object() | (data.exists() & ~data.is_null())).alias("has_data"),
-        "entry",
-        "unreadable",
+    has_data = data.is_object() | (data.exists() & ~data.is_null())
+    return (
+        elements.where(F.col("unreadable") | F.isnotnull("pos"))
+        .withColumns({"texts": entry.cast(_ENTRY.simpleString()), "has_data": has_data})
+        .select("run_id", "kind", "pos", "texts.*", "has_data", "entry", "unreadable")
     )
 
 

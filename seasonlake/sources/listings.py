@@ -15,15 +15,19 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from seasonlake.functions.frames import explode_values, first_by, union_all
-from seasonlake.functions.json import JsonNode, explode_records
+from seasonlake.functions.json import JsonNode, explode_records, parse_typed
 from seasonlake.functions.skew import explode_range
 from seasonlake.functions.urls import page_url, season_path
-from seasonlake.model import ATTEMPT_KEY, LISTING_KEY, PAGE_KEY, SEASON_KEY, SEASONS
-from seasonlake.sources.attempts import may_answer, parse_bodies
+from seasonlake.model import ATTEMPT_KEY, LISTING_KEY, LONG, PAGE_KEY, SEASON_KEY, SEASONS, schema
+from seasonlake.sources.attempts import may_answer
 from seasonlake.storage.scratch import materialize
 
+# A good body. Its records are skipped here and read only once their page is known to be kept.
+_BODY = schema(pagination=schema(last_visible_page=LONG), data=ArrayType(schema()))
+
 
 class Payload:
     """What the answer of a page holds."""
@@ -70,37 +74,49 @@ def season_coverage(responses: DataFrame, media_type: str, years: tuple[int, int
     )
 
 
-def _page_count(body: JsonNode) -> Column:
-    """The number of pages that a body announces: at least 1, and null if it is unreadable."""
-    pagination = body["pagination"]
-    announced = pagination["last_visible_page"]
-    return F.when(announced.is_integer(), F.greatest(announced.cast("bigint"), F.lit(1))).when(
-        pagination.is_object() & ~announced.exists(), 1
+def _outline(payload: Column, announced: Column, records: Column, all_objects: Column) -> Column:
+    return F.struct(
+        "attempt",
+        payload.alias("payload"),
+        F.when(announced < 1, 1).otherwise(announced).alias("page_count"),
+        records.alias("records"),
+        all_objects.alias("all_objects"),
     )
 
 
-def outline_attempts(responses: DataFrame) -> DataFrame:
-    """Replace the body of each attempt by its ``payload``, ``page_count`` and ``records``.
-
-    All three are null, as is ``attempt``, where the attempt failed. ``all_objects`` says that
-    every record is a JSON object.
-    """
-    parsed, body = parse_bodies(responses)
-    data = body["data"]
+def _outline_of_odd_body(body: JsonNode) -> Column:
+    pagination, data = body["pagination"], body["data"]
+    last_page = pagination["last_visible_page"]
     payload = (
         F.when(data.is_array(), Payload.RECORDS)
         .when(body.is_object() & ~data.exists(), Payload.NO_DATA_KEY)
         .when(body.is_null(), Payload.NULL)
-        .when(body.exists(), Payload.OTHER)
+        .otherwise(Payload.OTHER)
     )
-    return parsed.select(
-        *PAGE_KEY,
-        F.when(body.exists(), F.col("attempt")).alias("attempt"),
-        payload.alias("payload"),
-        _page_count(body).alias("page_count"),
-        data.size().alias("records"),
-        data.is_array_of_objects().alias("all_objects"),
+    announced = F.when(last_page.exists(), last_page.integer()).when(pagination.is_object(), 1)
+    return _outline(payload, announced, data.size(), data.is_array_of_objects())
+
+
+def outline_attempts(responses: DataFrame) -> DataFrame:
+    """Replace each body by its ``payload``, announced ``page_count`` and number of ``records``.
+
+    ``all_objects`` says that every record is a JSON object. The page count is at least 1, and null
+    if it is unreadable. Where an attempt failed all these are null, and ``attempt`` too.
+    """
+
+    def announced(body: Column) -> Column:
+        return body["pagination"]["last_visible_page"]
+
+    def is_good(body: Column) -> Column:
+        return announced(body).isNotNull() & F.forall(body["data"], F.isnotnull)
+
+    body = parse_typed(responses, F.when(may_answer(), F.col("body")), _BODY, is_good)
+    records = F.array_size(body.value["data"])
+    good = _outline(F.lit(Payload.RECORDS), announced(body.value), records, F.lit(True))
+    outline = F.when(body.settled, good).when(
+        body.document.exists(), _outline_of_odd_body(body.document)
     )
+    return body.rows.select(*PAGE_KEY, outline.alias("outline")).select(*PAGE_KEY, "outline.*")
 
 
 def first_outlines(attempts: DataFrame) -> DataFrame:
@@ -224,8 +240,8 @@ class Collection:
         ``path``, its path and page 0. Later pages count as missing only if page 1 was sound.
         """
         sound_start = ~F.col("first_broken").eqNullSafe(1)
-        unopened = self.listings.where(~F.col("opened")).select(*LISTING_KEY, F.lit(1).alias("page"))
-        missing = unopened.unionByName(self._undelivered_pages(self.listings.where(sound_start)))
+        unopened = self.listings.where(~F.col("opened")).withColumn("page", F.lit(1))
+        missing = union_all([unopened, self._undelivered_pages(self.listings.where(sound_start))])
         unusable = self.listings.where(F.col("opened") & ~F.col("usable"))
         defect = F.when(F.isnull("page_count"), "page 1 gives no page count").otherwise(
             F.format_string("page %d has no data array", "first_broken")

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seasonlake.functions.frames import empty_frame
+from seasonlake.functions.skew import spread
 from seasonlake.model import SAVED_FILES
-from seasonlake.sources.tables import spread
 from seasonlake.storage.paths import SharedPath
 
 LEDGER_KINDS = ("fetch_errors", "year_errors", "replay_errors")

@@ -1,32 +1,19 @@
 """A folder of Parquet tables: landed input, and a catalog exported as one file set per dataset."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from seasonlake import model
 from seasonlake.catalog import DATASETS, Catalog, CatalogStore
 from seasonlake.functions.frames import empty_frame
+from seasonlake.functions.skew import spread
+from seasonlake.sources.saved_files import read_saved_files
 from seasonlake.storage.paths import SharedPath
 
 # Exports of older catalogs come without this dataset.
 _OPTIONAL_DATASETS = ("anime_broadcast",)
 
 
-def spread(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Let all cores parse the JSON of a table that lies in too few files to occupy them.
-
-    Compressed JSON is small on disk and slow to parse. The later grouping by ``key`` reuses this
-    shuffle. A table with enough files is left alone, and so is parsed before any shuffle.
-    """
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if len(rows.inputFiles()) >= cores:
-        return rows
-    return rows.repartition(cores, *key)
-
-
 class DataFolder:
     """Reads ``<path>/<table>.parquet``, a file or a folder, with the table's declared schema."""
 
@@ -58,7 +45,7 @@ class DataFolder:
 
     @property
     def saved_files(self) -> DataFrame:
-        return spread(self.read("saved_files", model.SAVED_FILES), ["run_id"])
+        return read_saved_files(self.spark, self.table_path("saved_files"))
 
     @property
     def stop_words(self) -> DataFrame:
@@ -75,7 +62,7 @@ class DataFolder:
         return Catalog(read)
 
     def copy_catalog(self, root: str) -> CatalogStore:
-        """A writable catalog under ``root`` that starts as the exported one and shares its files."""
+        """A writable catalog under ``root`` that starts from the exported one's files."""
         paths = {name: self.table_path(name) for name in DATASETS if self._has(name)}
         return CatalogStore(self.spark, root, start_from=paths)
 

@@ -8,25 +8,25 @@ from seasonlake.functions.json import JsonNode, parse_document
 from seasonlake.sources.attempts import first_answers
 
 _REQUEST = ["run_id", "kind"]
+# The numbers are read as variants, so that a quoted one is not taken for an integer.
+_BODY = "struct<data: array<struct<mal_id: variant, name: string, url: string, count: variant>>>"
 
 
 def _unpack(answers: DataFrame) -> DataFrame:
     parsed, body = parse_document(answers, "body")
-    list_problem = F.when(~body.exists(), "unanswered").when(
-        ~body["data"].is_array(), "no_data_array"
+    list_problem = F.when(F.isnull("body"), "unanswered").when(F.isnull("entries"), "no_data_array")
+    entries = parsed.withColumn("entries", body.cast(_BODY)["data"]).select(
+        *_REQUEST, list_problem.alias("problem"), "entries"
     )
-    entries = parsed.select(
-        *_REQUEST, list_problem.alias("problem"), body["data"].elements().alias("entries")
-    ).select(*_REQUEST, "problem", F.posexplode_outer("entries").alias("pos", "entry"))
-    entry = JsonNode(F.col("entry"))
-    lacks_id = F.isnotnull("pos") & ~entry["mal_id"].is_integer()
-    return entries.select(
+    tag_id = JsonNode(F.col("entry.mal_id"))
+    lacks_id = F.isnotnull("pos") & ~tag_id.is_integer()
+    return entries.select("*", F.posexplode_outer("entries").alias("pos", "entry")).select(
         *_REQUEST,
         "pos",
-        entry["mal_id"].integer().alias("mal_id"),
-        entry["name"].text().alias("name"),
-        entry["url"].text().alias("url"),
-        entry["count"].integer().alias("count"),
+        tag_id.integer().alias("mal_id"),
+        "entry.name",
+        "entry.url",
+        JsonNode(F.col("entry.count")).integer().alias("count"),
         F.when(lacks_id, "entry_without_id").otherwise(F.col("problem")).alias("problem"),
     )
 

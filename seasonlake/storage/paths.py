@@ -39,6 +39,11 @@ class SharedPath:
         """Whether a glob pattern finds anything under this folder."""
         return bool(self._system.globStatus((self / pattern)._path))
 
+    def names(self, pattern: str) -> list[str]:
+        """The names that a glob pattern finds in this folder."""
+        found = self._system.globStatus((self / pattern)._path) or []
+        return [status.getPath().getName() for status in found]
+
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
 

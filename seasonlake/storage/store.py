@@ -83,6 +83,19 @@ class TableStore:
     def read(self, name: str) -> DataFrame:
         return self.current().read(name)
 
+    def unused_folders(self) -> list[str]:
+        """The writes that the newest version does not list: replaced ones and those of killed jobs.
+
+        They may be deleted once no job is writing and no reader holds an older version.
+        """
+        writes = self.current().writes
+        return [
+            str(self.root / name / folder)
+            for name in self.tables
+            for folder in (self.root / name).names("write=*")
+            if folder not in writes.get(name, [])
+        ]
+
     def begin(self) -> Transaction:
         return Transaction(self.current())
 

@@ -31,6 +31,7 @@ TAGS = range(6)
 NAMES = ["Isekai", "Isekai", "isekai", "Isekai ", None, ""]
 TITLES = [None, "", " ", "Don't Stop", "The Star, the STAR", 'Étoile "Moon"\\', "星 a-b moon"]
 SCORES = [None, 7, 7.0, 8.25]
+TIMES = ["23:30", "9:00"]
 DATES = [
     None,
     "",
@@ -113,8 +114,10 @@ class OddTables(random.Random):
 
     def taxonomy_responses(self):
         def entries():
-            ids = self.some([*range(8), None, "1"], most=6)
-            return [{"mal_id": n, "name": self.choice(NAMES), "count": self.choice(SCORES)} for n in ids]
+            return [
+                {"mal_id": tag_id, "name": self.choice(NAMES), "count": self.choice(SCORES)}
+                for tag_id in self.some([*range(8), None, "1"], most=6)
+            ]
 
         return self.with_copies(
             builders.tag_list(kind, self.choice([entries(), entries(), None, "{"]), run_id, attempt)
@@ -176,7 +179,7 @@ class OddTables(random.Random):
                 "score": self.choice(SCORES),
                 "scored_by": self.choice([None, 0, 10, 300]),
                 "aired_json": as_json({"from": self.choice(DATES)}),
-                "broadcast_json": as_json({"day": "Mondays", "time": self.choice(["23:30", "9:00"])}),
+                "broadcast_json": as_json({"day": "Mondays", "time": self.choice(TIMES)}),
                 **{
                     f"{kind}_json": as_json(builders.tagged(*self.some([*TAGS, None, "1"])))
                     for kind in model.TAG_KINDS

@@ -47,7 +47,8 @@ def test_words_with_the_default_and_with_an_own_stop_list(spark, run, tmp_path):
 
 
 def test_snapshots_and_archives(spark, run, tmp_path):
-    assert "collected" in run("snapshot --data DATA --files @none --output @kept --ledgers @ledgers")
+    origins = run("snapshot --data DATA --files @none --output @kept --ledgers @ledgers")
+    assert "collected" in origins
     run("load-snapshots --files @none --snapshots @kept --catalog @catalog --ledgers @ledgers")
     assert open_catalog(spark, tmp_path / "catalog").anime.count() > 0
     gaps = run("backfill --data DATA --output @raw --ledgers @ledgers --years 1950 1950")
@@ -60,7 +61,7 @@ def test_a_streamed_load_equals_a_batch_load(spark, test_data, run, tmp_path):
     data = DataFolder(spark, test_data / "sf0.001")
     Landing(spark, tmp_path / "records", model.LISTING_RECORDS).add(data.listing_records)
     run("stream --landing @records --catalog @streamed --checkpoint @progress")
-    run("load --data DATA --catalog @loaded --ledgers @ledgers --years-per-commit 100")
+    run("load --data DATA --catalog @loaded --ledgers @ledgers")
     streamed, loaded = (open_catalog(spark, tmp_path / name) for name in ("streamed", "loaded"))
     assert bag(streamed.anime) == bag(loaded.anime)
     assert "anime_count" in run(
@@ -68,10 +69,18 @@ def test_a_streamed_load_equals_a_batch_load(spark, test_data, run, tmp_path):
     )
 
 
+def test_a_load_in_steps_can_be_consolidated(spark, run, tmp_path):
+    run("load --data DATA --catalog @catalog --ledgers @ledgers --years-per-commit 24")
+    before = bag(open_catalog(spark, tmp_path / "catalog").links)
+    assert "anime_tags/write=v1-" in run("consolidate --catalog @catalog")
+    assert bag(open_catalog(spark, tmp_path / "catalog").links) == before
+
+
 def test_monitoring_landed_responses(spark, test_data, run, tmp_path):
     responses = DataFolder(spark, test_data / "sf0.001").listing_responses
     Landing(spark, tmp_path / "landing", model.LISTING_RESPONSES).add(responses)
-    assert " tv|" in run("monitor fetch_health --landing @landing --output @out --checkpoint @state")
+    health = run("monitor fetch_health --landing @landing --output @out --checkpoint @state")
+    assert " tv|" in health
 
 
 def test_a_ready_made_query_runs_by_name_and_an_unknown_one_is_refused(run):

@@ -47,11 +47,12 @@ def test_a_document_exists_only_if_the_whole_text_is_json(build):
     assert [row.text for row in rows.where(root.exists()).collect()] == VALID
 
 
-def test_typed_parse_fits_only_whole_documents_of_the_declared_types(build):
+def test_a_schema_settles_only_whole_documents_of_its_types_and_the_rest_are_parsed_again(build):
     fitting = ['{"a":1}', '{"a":null,"other":[1,{"x":"y"}]}', "{}"]
-    mistyped = ['{"a":"1"}', '{"a":1.0}', '{"a":""}', '[{"a":1}]', "7"]
-    rows, _, fits = parse_typed(texts(build, fitting + mistyped + INVALID), "text", schema(a=LONG))
-    assert [row.text for row in rows.where(fits).collect()] == fitting
+    mistyped = ['{"a":"1"}', '{"a":1.0}', '{"a":""}', '[{"a":1}]', "7", "null"]
+    parsed = parse_typed(texts(build, fitting + mistyped + INVALID), F.col("text"), schema(a=LONG))
+    assert [row.text for row in parsed.rows.where(parsed.settled).collect()] == fitting
+    assert [row.text for row in parsed.rows.where(parsed.document.exists()).collect()] == mistyped
 
 
 def test_absent_null_and_typed_values_are_told_apart(build):
@@ -76,8 +77,8 @@ def test_absent_null_and_typed_values_are_told_apart(build):
 def test_records_keep_their_json_value_whatever_their_type(build):
     elements = [{"b": 2024.0, "a": [None, "é 🌸"]}, None, '{"mal_id": 1}', "", "[x]", 7, [1], False]
     rows = texts(build, [json.dumps({"data": elements})]).withColumn("plain", F.lit(False))
-    records = [row.record for row in explode_records(rows, "text", "plain").orderBy("pos").collect()]
-    assert repr([json.loads(text) for text in records]) == repr(elements)
+    records = explode_records(rows, "text", "plain").orderBy("pos").collect()
+    assert repr([json.loads(row.record) for row in records]) == repr(elements)
 
 
 def test_of_a_repeated_member_the_last_counts(build):

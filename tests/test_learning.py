@@ -1,3 +1,4 @@
+import math
 import random
 
 import pandas as pd
@@ -52,7 +53,7 @@ def test_themes_are_ranked_well_on_items_that_the_model_never_saw(data):
     assert list(again.probability) == pytest.approx(list(found.probability))
 
 
-@pytest.mark.parametrize("scores", [{5: 9.0}, {1: 7.0, 2: None}, {1: 2.0, 2: 8.0, 5: None}])
+@pytest.mark.parametrize("scores", [{5: 9.0}, {1: 7.0, 2: None}, {1: 2.0, 2: 8.0, 3: math.nan}])
 def test_models_answer_without_features_or_training_items(build, scores):
     catalog = build.catalog(anime=[{"mal_id": n, "score": score} for n, score in scores.items()])
     assert by_id(predict_scores(catalog)).predicted_score.between(1, 10).sum() == len(scores)

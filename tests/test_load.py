@@ -16,7 +16,7 @@ from tests.compare import bag, json_lines
 
 STUDIO = [{"mal_id": 7, "name": "Studio A"}]
 BATCHES = [
-    batch([record(1, title="Later", score=9.9, genres=tagged(1, 2), studios=STUDIO)], season="fall"),
+    batch([record(1, title="Later", score=9.9, genres=tagged(1, 2), studios=STUDIO)]),
     batch(
         [record(1, title="First", genres=tagged(1, 99), studios=STUDIO), record(2)],
         season="winter",
@@ -111,11 +111,13 @@ def test_new_seasons_never_take_a_stored_id(build, store):
         )
 
 
-def test_a_stored_tag_never_changes_and_a_new_one_takes_its_first_entry(spark, build, store, tmp_path):
+def test_a_stored_tag_never_changes_and_a_new_one_takes_its_first_entry(
+    spark, build, store, tmp_path
+):
     load.import_catalog(store, build.catalog(taxonomy=[(1, "genres", None)]))
     responses = build.tag_lists(
         tag_list("genres", [{"mal_id": 2, "name": "later run"}], run_id=2),
-        tag_list("genres", [{"mal_id": n, "name": name} for n, name in [(1, "x"), (2, "a"), (2, "b")]]),
+        tag_list("genres", [{"mal_id": n, "name": name} for n, name in zip([1, 2, 2], "xab")]),
         tag_list("themes", [{"mal_id": 1, "name": "other kind"}, {"name": "no id"}]),
     )
     load.load_tags(store, load.collect_tags(responses, LedgerFolder(spark, tmp_path)))
@@ -150,7 +152,7 @@ def test_salvage_loads_withheld_records_once(store, rows):
     load.load_batches(store, rows)
     for _ in range(2):
         maintenance.salvage_quarantine(store)
-        assert bag(store.read("anime_aired_schedule").where("anime_id = 3"), "anime_id") == {(3,): 1}
+        assert store.read("anime_aired_schedule").where("anime_id = 3").count() == 1
         assert bag(store.read("quarantine"), "reason") == {("bad_object",): 1}
     assert store.read("anime_tags").where("anime_id = 3").count() == 1
 
@@ -189,6 +191,6 @@ def test_collecting_loads_what_it_can_and_accounts_for_the_rest(build, tmp_path)
     assert {row.season for row in store.read("seasons").collect()} == {"winter", "spring", "summer"}
     assert store.read("quarantine").count() == 2
     ledgers = {path.name: json_lines(path) for path in (tmp_path / "ledgers").iterdir()}
-    assert {(e["season"], e["page"]) for e in ledgers["fetch_errors"]} == {("winter", 2), ("fall", 0)}
+    assert {e["season"]: e["page"] for e in ledgers["fetch_errors"]} == {"winter": 2, "fall": 0}
     assert {entry["season"] for entry in ledgers["load_errors"]} == {"summer", "all"}
     assert ledgers["tag_list_errors"] == []

@@ -20,7 +20,8 @@ from tests.compare import bag, json_lines, write_file
 
 def test_error_files_are_read_from_disk_and_written_back_with_all_keys(spark, tmp_path):
     entries = [{"year": 2024, "error": "満杯\n", "path": "", "extra": [1]}, {"data": {"a": 1}}, None]
-    write_file(tmp_path / "files/1/year_errors.json", json.dumps(entries, indent=4, ensure_ascii=False))
+    text = json.dumps(entries, indent=4, ensure_ascii=False)
+    write_file(tmp_path / "files/1/year_errors.json", text)
     write_file(tmp_path / "files/1/notes.json", "[{}]")
     write_file(tmp_path / "files/2/fetch_errors.json", '[{"type": "pa')
     write_file(tmp_path / "files/3/replay_errors.json", "{}")

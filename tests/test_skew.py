@@ -13,11 +13,11 @@ PAIRS = schema(key=LONG, value=LONG)
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-@pytest.mark.parametrize("broadcast_rows", [0, 100])
-def test_lookup_equals_a_plain_join(build, how, broadcast_rows):
+@pytest.mark.parametrize("size", [None, 10**9])
+def test_lookup_equals_a_plain_join(build, how, size):
     rows = build.frame(PAIRS, [(1, n) for n in range(50)] + [(2, None), (3, 0), (3, 0), (None, 0)])
     table = build.frame(schema(key=LONG, name=TEXT), [(1, "hot"), (2, "rare"), (4, "unused")])
-    joined = Lookup(table, ["key"], broadcast_rows).join(rows, how, spread_by=["value"])
+    joined = Lookup(table, ["key"], size).join(rows, how, spread_by=["value"])
     assert bag(joined) == bag(rows.join(table, "key", how))
 
 

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from seasonlake.catalog import TABLES, CatalogStore, open_catalog
+from seasonlake.jobs.maintenance import consolidate
 from seasonlake.model import LONG, TEXT, schema
 from seasonlake.storage.paths import SharedPath
 from seasonlake.storage.scratch import Scratch, scratch_root
@@ -60,6 +61,16 @@ def test_readers_keep_their_version_through_a_replacement(store, rows):
     assert (ids(first.read("split")), ids(store.read("split"))) == ([1], [9])
 
 
+def test_consolidation_keeps_all_rows_and_shows_what_is_no_longer_needed(store, rows):
+    append(store, plain=rows(1), split=rows(1, 2))
+    append(store, split=rows(2))
+    store.begin().append({"plain": rows(99)})
+    consolidate(store)
+    assert (ids(store.read("plain")), ids(store.read("split"))) == ([1], [1, 2, 2])
+    tables = [folder.split("/")[-2] for folder in store.unused_folders()]
+    assert tables == ["plain", "split", "split"]
+
+
 def test_the_newest_of_many_versions_is_found(store, rows):
     for number in range(1, 8):
         append(store, plain=rows(number))

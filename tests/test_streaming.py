@@ -44,10 +44,11 @@ def test_each_batch_is_applied_exactly_once(spark, build, tmp_path, fail_once_af
     catch_up()
     catch_up("checkpoint after the first was lost")
 
-    assert dict(store.read("anime").select("mal_id", "title").collect()) == {1: "First", 3: "Title 3"}
+    assert bag(store.read("anime"), "mal_id", "title") == {(1, "First"): 1, (3, "Title 3"): 1}
     assert bag(store.read("anime_tags"), "tag_id") == {(1,): 1, (2,): 1}
     assert bag(store.read("anime_aired_schedule"), "anime_id") == {(1,): 2, (3,): 1}
     assert store.read("quarantine").count() == 2
+    assert store.current().number == 2
 
 
 def follow_increments(spark, tmp_path, start, table, *increments):
@@ -59,7 +60,9 @@ def follow_increments(spark, tmp_path, start, table, *increments):
         yield monitors.open_monitor(spark, tmp_path / "output").read(table)
 
 
-def test_fetch_health_counts_late_rows_and_no_row_twice(spark, build, tmp_path, fail_once_after_commit):
+def test_fetch_health_counts_late_rows_and_no_row_twice(
+    spark, build, tmp_path, fail_once_after_commit
+):
     hour, instant = timedelta(hours=1), timedelta(microseconds=1)
     first = [
         response("<html>"),
