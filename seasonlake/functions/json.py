@@ -56,8 +56,8 @@ class JsonNode:
     def elements(self) -> Column:
         return self.cast("array<variant>")
 
-    def keys(self) -> Column:
-        return F.map_keys(self.cast(f"map<string, {_ANY_OBJECT}>"))
+    def members(self) -> Column:
+        return self.cast("map<string, variant>")
 
     def size(self) -> Column:
         """The length of an array, and null for anything else."""
@@ -154,6 +154,11 @@ def quoted(text: Column) -> Column:
     return F.btrim(F.to_json(F.array(text)), F.lit("[]"))
 
 
+def as_json(text: Column, value: JsonNode) -> Column:
+    """The JSON of a ``value`` that ``from_json`` read as ``text``, which loses quotes and nulls."""
+    return F.when(value.is_text(), quoted(text)).otherwise(F.nvl(text, F.lit("null")))
+
+
 def member_text(valid_object: Column | str, key: str) -> Column:
     """The JSON text of the object or array under ``key``."""
     return F.from_json(valid_object, f"`{key}` string")[key]
@@ -187,11 +192,8 @@ def explode_records(rows: DataFrame, valid_object: str, all_objects: str) -> Dat
     def data(element_type: str) -> Column:
         return F.from_json(valid_object, f"data array<{element_type}>")["data"]
 
-    def requote(text: Column, value: Column) -> Column:
-        return F.when(JsonNode(value).is_text(), quoted(text)).otherwise(F.nvl(text, F.lit("null")))
-
     records = F.when(F.col(all_objects), data("string")).otherwise(
-        F.zip_with(data("string"), data("variant"), requote)
+        F.zip_with(data("string"), data("variant"), lambda text, it: as_json(text, JsonNode(it)))
     )
     kept = [name for name in rows.columns if name not in (valid_object, all_objects)]
     return rows.select(*kept, F.posexplode_outer(records).alias("pos", "record"))

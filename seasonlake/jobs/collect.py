@@ -41,7 +41,7 @@ def collect_and_load(
     batch_log, _ = run_together(
         spark,
         [
-            lambda: load_batches(store, occurrences, options, may_repeat=False),
+            lambda: load_batches(store, occurrences, options, origin=f"{media_type} listings"),
             lambda: ledgers.write("fetch_errors", collection.failures()),
         ],
     )

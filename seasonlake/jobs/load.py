@@ -24,6 +24,10 @@ from seasonlake.storage.store import Transaction
 
 RECORD_TARGETS = ("seasons", "anime", *CHILD_DATASETS, "quarantine")
 
+# The origin of batches that were handed to the loader. Jobs that make their own batches log them
+# under another origin, since a run and a load may have the same number.
+LANDED_RECORDS = "records"
+
 
 @dataclass(frozen=True)
 class LoadOptions:
@@ -83,13 +87,16 @@ def merge_batches(
     transaction: Transaction,
     batches: Batches,
     options: LoadOptions = FULL_LOAD,
+    *,
+    origin: str = LANDED_RECORDS,
     tags: DataFrame | None = None,
 ) -> None:
     """Write what ``batches`` and the tag list entries ``tags`` add, and log the batches."""
     stored = Catalog(transaction.base.read)
     added = {}
     if not batches.is_empty():
-        added = {**additions(stored, batches, options), "batch_log": batches.log}
+        added = additions(stored, batches, options)
+        added["batch_log"] = batches.log.withColumn("origin", F.lit(origin))
     if tags is not None:
         added["taxonomy"] = merge.new_tags(stored.taxonomy, tags)
     transaction.append(added)
@@ -100,16 +107,18 @@ def load_batches(
     rows: DataFrame,
     options: LoadOptions = FULL_LOAD,
     *,
+    origin: str = LANDED_RECORDS,
     tags: DataFrame | None = None,
-    may_repeat: bool = True,
 ) -> DataFrame:
     """Load occurrences, and optionally tag list entries, in one commit. Returns the batches' log.
 
-    Everything is validated before anything is written, and a failure changes nothing.
+    Everything is validated before anything is written, and a failure changes nothing. Only landed
+    records can hold a row twice; those of another ``origin`` are not checked for that.
     """
     with Scratch(store.spark) as scratch, store.transaction() as transaction:
-        merge_batches(transaction, validate(rows, scratch, options, may_repeat), options, tags)
-    return transaction.written("batch_log")
+        batches = validate(rows, scratch, options, may_repeat=origin == LANDED_RECORDS)
+        merge_batches(transaction, batches, options, origin=origin, tags=tags)
+    return transaction.written("batch_log").drop("origin")
 
 
 def collect_tags(responses: DataFrame, ledgers: LedgerFolder) -> DataFrame:
@@ -140,8 +149,8 @@ def import_catalog(store: CatalogStore, source: Catalog) -> None:
 
 def unloaded(store: CatalogStore, rows: DataFrame) -> DataFrame:
     """The rows whose batch the catalog has not seen. Its batch log is committed with its rows."""
-    seen = Lookup(store.read("batch_log").select(BATCH_KEY), BATCH_KEY)
-    return seen.join(rows, "left_anti", spread_by=["page"])
+    seen = store.read("batch_log").where(F.col("origin") == LANDED_RECORDS).select(BATCH_KEY)
+    return Lookup(seen, BATCH_KEY).join(rows, "left_anti", spread_by=["page"])
 
 
 def load_by_year(

@@ -43,7 +43,9 @@ def salvage_quarantine(store: CatalogStore, targets: Collection[str] = RECORD_TA
     """
     options = LoadOptions({*targets, "quarantine"}, reject_whole_batches=False)
     with store.transaction() as transaction:
-        batches = validate(transaction.base.read("quarantine"), Scratch(store.spark), options)
+        # Batches of different origins can share a place, so only wholly equal rows are repeats.
+        held_back = transaction.base.read("quarantine").distinct()
+        batches = validate(held_back, Scratch(store.spark), options, may_repeat=False)
         added = additions(Catalog(transaction.base.read), batches, options)
         transaction.write(added, replace=["quarantine"])
     return batches

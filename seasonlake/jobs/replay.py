@@ -50,6 +50,6 @@ def replay_failed_fetches(
     replay = Replay.of(errors, responses, media_type)
     batches = validate(as_occurrences(replay.records()), Scratch(spark), options, may_repeat=False)
     with CatalogStore(spark, catalog_dir).transaction() as transaction:
-        merge_batches(transaction, batches, options)
+        merge_batches(transaction, batches, options, origin=f"{media_type} replay")
     log = LedgerFolder(spark, log_dir or ledger_dir)
     return ReplayResult(batches, write_replay_log(replay, batches.log, log))

@@ -59,15 +59,14 @@ def _save_runs(store: TableStore, responses: DataFrame, ledgers: LedgerFolder) -
             lambda: ledgers.write("fetch_errors", collection.failures()),
         ],
     )
-    first_pages = page_bodies(responses, pages.where(F.col("page") == 1))
+    paginations = responses.withColumn("body", member_text("body", "pagination"))
+    first_pages = page_bodies(paginations, pages.where(F.col("page") == 1))
     records = page_records(responses, pages).where(F.isnotnull("record"))
     with store.transaction() as transaction:
         transaction.append(
             {
                 "runs": collection.outlines.select("run_id").distinct(),
-                "listings": first_pages.withColumn(
-                    "pagination_info", member_text("body", "pagination")
-                ),
+                "listings": first_pages.withColumnRenamed("body", "pagination_info"),
                 "records": records.withColumn("pos", F.col("offset") + F.col("pos")),
             }
         )
@@ -123,6 +122,6 @@ def load_snapshots(
     if snapshot_dir is not None:
         saved = open_snapshots(spark, snapshot_dir).current()
         records = union_all([records, saved.read("records"), saved.read("listings")])
-    batch_log = load_batches(store, as_occurrences(records), options, may_repeat=False)
+    batch_log = load_batches(store, as_occurrences(records), options, origin="snapshots")
     ledgers.write("load_errors", load_errors(batch_log))
     return store

@@ -1,32 +1,40 @@
 """Checking and unpacking records without loading them, for inspection or for other systems."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
 
-from seasonlake.catalog import BOOKKEEPING, DATASETS
-from seasonlake.model import QUARANTINE
+from seasonlake.catalog import DATASETS
+from seasonlake.model import OCCURRENCE_KEY
 from seasonlake.operators.batches import Batches
 from seasonlake.operators.normalize import CHILD_FIELDS, row_sets
 from seasonlake.storage.scratch import Scratch
-from seasonlake.storage.store import Table, TableStore, Version
+from seasonlake.storage.store import Table, TableStore
 
-_ACCEPTED = Table(StructType([field for field in QUARANTINE if field.name != "reason"]))
+
+def _deliver(tables: dict[str, DataFrame], output_dir: str) -> dict[str, DataFrame]:
+    """Replace the ``tables`` of ``output_dir`` in one commit, and return them as written."""
+    layouts = {
+        name: Table(rows.schema, DATASETS[name].partition_by if name in DATASETS else ())
+        for name, rows in tables.items()
+    }
+    store = TableStore(tables["quarantine"].sparkSession, output_dir, layouts)
+    with store.transaction() as transaction:
+        transaction.replace(tables)
+    return {name: transaction.written(name) for name in tables}
 
 
-def screen_batches(rows: DataFrame, output_dir: str, deliver_accepted: bool = True) -> Version:
+def screen_batches(
+    rows: DataFrame, output_dir: str, deliver_accepted: bool = True
+) -> dict[str, DataFrame]:
     """Sort occurrences into the tables ``accepted`` and ``quarantine``, with a ``batch_log``.
 
     A rejected batch goes to the quarantine whole and can be loaded from there.
     """
-    spark = rows.sparkSession
-    store = TableStore(spark, output_dir, {"accepted": _ACCEPTED, **BOOKKEEPING})
-    with Scratch(spark) as scratch, store.transaction() as transaction:
+    with Scratch(rows.sparkSession) as scratch:
         batches = Batches.validate(rows, scratch)
         tables = {"quarantine": batches.rejected(), "batch_log": batches.log}
         if deliver_accepted:
-            tables["accepted"] = batches.accepted()
-        transaction.replace(tables)
-    return store.current()
+            tables["accepted"] = batches.accepted().select(*OCCURRENCE_KEY, "record")
+        return _deliver(tables, output_dir)
 
 
 def stage_row_sets(rows: DataFrame, output_dir: str) -> dict[str, DataFrame]:
@@ -34,15 +42,8 @@ def stage_row_sets(rows: DataFrame, output_dir: str) -> dict[str, DataFrame]:
 
     Malformed records are set aside in the table ``quarantine``. Returns the row sets as written.
     """
-    spark = rows.sparkSession
-    with Scratch(spark) as scratch:
+    with Scratch(rows.sparkSession) as scratch:
         batches = Batches.validate(rows, scratch, CHILD_FIELDS)
         staged = row_sets(batches.well_formed(), "load_id")
-        tables = {
-            name: Table(row_set.schema, DATASETS[name].partition_by)
-            for name, row_set in staged.items()
-        }
-        store = TableStore(spark, output_dir, {**tables, "quarantine": Table(QUARANTINE)})
-        with store.transaction() as transaction:
-            transaction.replace({**staged, "quarantine": batches.malformed()})
-    return {name: transaction.written(name) for name in staged}
+        written = _deliver({**staged, "quarantine": batches.malformed()}, output_dir)
+    return {name: written[name] for name in staged}

@@ -29,8 +29,9 @@ def tag_tokens(links: DataFrame) -> DataFrame:
 
 
 def fit_vocabulary(
-    training: DataFrame, column: str = "tokens", size: int = MAX_FEATURES
+    training: DataFrame, column: str = "tokens", size: int = MAX_FEATURES, min_rows: int = 1
 ) -> CountVectorizerModel:
     """A model that adds ``features``: a sparse vector with 1 for each known token of a row."""
-    vectorizer = CountVectorizer(inputCol=column, outputCol="features", binary=True, vocabSize=size)
-    return vectorizer.fit(training)
+    return CountVectorizer(
+        inputCol=column, outputCol="features", binary=True, vocabSize=size, minDF=min_rows
+    ).fit(training)

@@ -19,6 +19,8 @@ LOWEST_SCORE, HIGHEST_SCORE = 1.0, 10.0
 _SCORE_ATTRIBUTES = ("source", "rating", "approved")
 # Up to this many features, a regression is solved exactly from one pass over the items.
 _ONE_PASS_FEATURES = 1_000
+# Smoothing makes rarer words than this speak for the rarer label, whatever they mean.
+_MIN_WORD_ITEMS = 3
 # Every item has this token, so that a vocabulary is never empty.
 _ANY_ITEM = "item:any"
 
@@ -117,7 +119,7 @@ def predict_theme(catalog: Catalog, stop_words: DataFrame, theme: str) -> DataFr
     training = items.where(_is_training()).withColumn("label", F.col("has_theme").cast("double"))
     training_items, base_rate = training.agg(F.count("*"), F.avg("label")).first()
     if training_items and 0 < base_rate < 1:
-        vocabulary = fit_vocabulary(training)
+        vocabulary = fit_vocabulary(training, min_rows=min(_MIN_WORD_ITEMS, training_items))
         model = NaiveBayes().fit(vocabulary.transform(training))
         items = model.transform(vocabulary.transform(items))
         probability = vector_to_array(F.col("probability"))[1]

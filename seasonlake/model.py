@@ -93,4 +93,6 @@ ANIME_BROADCAST = schema(anime_id=LONG, day=TEXT, time=TEXT, timezone=TEXT, stri
 QUARANTINE = schema(
     load_id=LONG, year=INT, season=TEXT, page=INT, pos=INT, record=TEXT, reason=TEXT
 )
-BATCH_LOG = schema(load_id=LONG, year=INT, season=TEXT, records=LONG, bad_records=LONG, error=TEXT)
+BATCH_LOG = schema(
+    origin=TEXT, load_id=LONG, year=INT, season=TEXT, records=LONG, bad_records=LONG, error=TEXT
+)

@@ -4,14 +4,18 @@ An item with k companies stands for k * (k - 1) partnerships. Nothing here lists
 done on the credits themselves.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seasonlake.catalog import Catalog
-from seasonlake.functions.skew import BROADCAST_ROWS, Lookup
+from seasonlake.functions.skew import Lookup, may_broadcast
+from seasonlake.session import default_settings, run_together
 from seasonlake.storage.scratch import Scratch, materialize
 
 _ITERATIONS_PER_PLAN = 4
+_COALESCE_CACHES = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
 
 def _credits(catalog: Catalog) -> DataFrame:
@@ -110,50 +114,78 @@ def _shared_credits(catalog: Catalog, scratch: Scratch) -> tuple[DataFrame, Data
     return Lookup(companies, ["company_id"]).join(shared, spread_by=["anime_id"]), companies
 
 
-def company_rank(
-    catalog: Catalog,
-    iterations: int = 20,
-    damping: float = 0.85,
-    broadcast_limit: int = BROADCAST_ROWS,
-) -> DataFrame:
-    """The ``partners`` and weighted PageRank ``influence`` of every company that has a partner.
+def _stake() -> Column:
+    return F.col("influence") / F.col("weight")
+
+
+@dataclass(frozen=True)
+class _PageRank:
+    """The iteration over ``credits``, in two forms that give the same ranks.
+
+    A company pays the same stake into the pool of each of its items and draws all other stakes
+    from it, which equals the weighted sum over its partners.
+    """
+
+    credits: DataFrame
+    base: float
+    damping: float
+    scratch: Scratch
+
+    def with_broadcasts(self, ranks: DataFrame, iterations: int) -> DataFrame:
+        """Credits stay partitioned by item, and an iteration shuffles only partial sums.
+
+        No item has more credits than there are ranks, so the same bound holds for the windows.
+        """
+        by_item = self.credits.repartition("anime_id").sortWithinPartitions("anime_id")
+        with default_settings(ranks.sparkSession, _COALESCE_CACHES):
+            by_item.persist().count()
+        try:
+            for iteration in range(1, iterations + 1):
+                stakes = by_item.join(F.broadcast(ranks), "company_id")
+                ranks = self._draw(stakes, F.sum(_stake()).over(Window.partitionBy("anime_id")))
+                if iteration % _ITERATIONS_PER_PLAN == 0 or iteration == iterations:
+                    ranks = self.scratch.materialize(ranks)
+            return ranks
+        finally:
+            by_item.unpersist()
+
+    def with_joins(self, ranks: DataFrame, iterations: int) -> DataFrame:
+        """Ranks and pools are written out and joined, which works for any size and skew."""
+        for _ in range(iterations):
+            stakes = self.scratch.materialize(
+                Lookup(ranks, ["company_id"]).join(self.credits, spread_by=["anime_id"])
+            )
+            pools = self.scratch.materialize(
+                stakes.groupBy("anime_id").agg(F.sum(_stake()).alias("pool"))
+            )
+            pooled = Lookup(pools, ["anime_id"]).join(stakes, spread_by=["company_id"])
+            ranks = self.scratch.materialize(self._draw(pooled, F.col("pool")))
+        return ranks
 
-    The weight between two companies is their number of shared items. In each iteration a company
-    pays the same stake into the pool of each of its items and draws all other stakes from it,
-    which equals the sum over its partners.
+    def _draw(self, stakes: DataFrame, pool: Column) -> DataFrame:
+        drawn = stakes.select("company_id", (pool - _stake()).alias("drawn"))
+        influence = self.base + self.damping * F.sum("drawn")
+        return drawn.groupBy("company_id").agg(influence.alias("influence"))
 
-    Within ``broadcast_limit`` companies the credits stay partitioned by item, no item can have more
-    rows than that limit, and an iteration shuffles only partial sums. Beyond it, ranks and pools
-    are written out and joined, where adaptive execution splits hot keys.
+
+def company_rank(catalog: Catalog, iterations: int = 20, damping: float = 0.85) -> DataFrame:
+    """The ``partners`` and weighted PageRank ``influence`` of every company that has a partner.
+
+    The weight between two companies is their number of shared items.
     """
     spark = catalog.companies.sparkSession
-    stake = F.col("influence") / F.col("weight")
     with Scratch(spark) as scratch:
         credits, companies = _shared_credits(catalog, scratch)
         total = max(companies.count(), 1)
-
-        def draw(stakes: DataFrame, pool: Column) -> DataFrame:
-            influence = (1 - damping) / total + damping * F.sum("drawn")
-            drawn = stakes.select("company_id", (pool - stake).alias("drawn"))
-            return drawn.groupBy("company_id").agg(influence.alias("influence"))
-
-        ranks = companies.select("company_id", F.lit(1 / total).alias("influence"))
-        by_item = credits.select("anime_id", "company_id", "weight")
-        if total <= broadcast_limit:
-            by_item = by_item.repartition("anime_id").sortWithinPartitions("anime_id").persist()
-            try:
-                by_item.count()
-                for iteration in range(1, iterations + 1):
-                    stakes = by_item.join(F.broadcast(ranks), "company_id")
-                    ranks = draw(stakes, F.sum(stake).over(Window.partitionBy("anime_id")))
-                    if iteration % _ITERATIONS_PER_PLAN == 0 or iteration == iterations:
-                        ranks = scratch.materialize(ranks)
-            finally:
-                by_item.unpersist()
-        else:
-            for _ in range(iterations):
-                stakes = by_item.join(ranks, "company_id")
-                pools = stakes.groupBy("anime_id").agg(F.sum(stake).alias("pool"))
-                pooled = stakes.join(scratch.materialize(pools), "anime_id")
-                ranks = scratch.materialize(draw(pooled, F.col("pool")))
-        return materialize(_partner_counts(credits, scratch).join(ranks, "company_id"))
+        weighted = credits.select("anime_id", "company_id", "weight")
+        page_rank = _PageRank(weighted, (1 - damping) / total, damping, scratch)
+        iterate = page_rank.with_broadcasts if may_broadcast(spark, total) else page_rank.with_joins
+        start = companies.select("company_id", F.lit(1 / total).alias("influence"))
+        ranks, partners = run_together(
+            spark,
+            [
+                lambda: iterate(start, iterations),
+                lambda: scratch.materialize(_partner_counts(credits, scratch)),
+            ],
+        )
+        return materialize(partners.join(ranks, "company_id"))

@@ -96,7 +96,7 @@ def record_shapes(rows: DataFrame) -> DataFrame:
     """
     parsed, record = parse_document(rows.dropDuplicates(OCCURRENCE_KEY), "record")
     return (
-        parsed.select("load_id", F.explode(record.cast("map<string, variant>")))
+        parsed.select("load_id", F.explode(record.members()))
         .groupBy("key", JsonNode(F.col("value")).json_type().alias("json_type"))
         .agg(
             F.count("*").alias("occurrences"),

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType, VariantType
 
-from seasonlake.functions.json import JsonNode, parse_document, parse_typed, quoted
+from seasonlake.functions.json import JsonNode, as_json, parse_document, parse_typed, quoted
 from seasonlake.model import (
     BOOLEAN,
     COMPANY_KINDS,
@@ -179,27 +179,23 @@ def keep_fields(rows: DataFrame, wanted: Sequence[str] = KNOWN_KEYS) -> DataFram
     and ``dropped_keys`` counts the rest.
     """
     parsed, record = parse_document(rows.dropDuplicates(OCCURRENCE_KEY), "record")
-    wanted = sorted(set(wanted))
-    candidates = F.arrays_zip(
-        F.lit(wanted).alias("key"),
-        F.array(*[F.col("values")[key] for key in wanted]).alias("value"),
-        F.array(*[record[key].is_text() for key in wanted]).alias("is_text"),
-    )
+    wanted = list(dict.fromkeys(wanted))
+    texts = F.map_from_arrays(F.lit(wanted), F.array(*[F.col("texts")[key] for key in wanted]))
 
-    def as_json(member: Column) -> Column:
-        value = F.when(member["is_text"], quoted(member["value"])).otherwise(member["value"])
-        return F.concat(F.lit('"'), member["key"], F.lit('":'), F.nvl(value, F.lit("null")))
+    def as_member(key: Column, value: Column) -> Column:
+        text = F.col("texts")[key]
+        return F.concat(quoted(key), F.lit(":"), as_json(text, JsonNode(value)))
 
-    slim = F.concat(F.lit("{"), F.array_join(F.transform("kept", as_json), ","), F.lit("}"))
+    members = F.array_join(F.map_values(F.transform_values("kept", as_member)), ",")
     return (
         parsed.where(record.is_object())
-        .withColumn("keys", record.keys())
-        .withColumn("values", F.from_json("record", schema(**dict.fromkeys(wanted, TEXT))))
-        .withColumn("kept", F.filter(candidates, lambda it: F.array_contains("keys", it["key"])))
+        .withColumn("texts", F.from_json("record", schema(**dict.fromkeys(wanted, TEXT))))
+        .select(*OCCURRENCE_KEY, texts.alias("texts"), record.members().alias("all"))
+        .withColumn("kept", F.map_filter("all", lambda key, _: key.isin(wanted)))
         .select(
             *OCCURRENCE_KEY,
-            F.array_join("kept.key", ",").alias("kept_keys"),
-            (F.array_size("keys") - F.array_size("kept")).alias("dropped_keys"),
-            slim.alias("record"),
+            F.array_join(F.sort_array(F.map_keys("kept")), ",").alias("kept_keys"),
+            (F.size("all") - F.size("kept")).alias("dropped_keys"),
+            F.concat(F.lit("{"), members, F.lit("}")).alias("record"),
         )
     )

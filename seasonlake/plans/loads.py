@@ -162,8 +162,8 @@ def screen_records(spark: SparkSession, data_dir: str) -> DataFrame:
     held_back = F.when(F.isnull("reason"), "withheld").otherwise("malformed")
     return union_all(
         [
-            screened.read("quarantine").withColumn("verdict", held_back),
-            screened.read("accepted").withColumn("verdict", F.lit("accepted")),
+            screened["quarantine"].withColumn("verdict", held_back),
+            screened["accepted"].withColumn("verdict", F.lit("accepted")),
         ]
     ).select(*OCCURRENCE_KEY, "reason", "verdict")
 

@@ -59,7 +59,7 @@ def load_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the rejected batches, write their ledger and read it back."""
     rows = DataFolder(spark, data_dir).listing_records
     screened = screen_batches(rows, Scratch(spark).path("screened"), deliver_accepted=False)
-    return _new_ledgers(spark).write("load_errors", load_errors(screened.read("batch_log")))
+    return _new_ledgers(spark).write("load_errors", load_errors(screened["batch_log"]))
 
 
 def replay_targets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,8 @@ def _ascending_parts(rows: DataFrame, column: str, parts: int) -> list[DataFrame
     fractions = [part / parts for part in range(1, parts + 1)]
     quantiles = rows.agg(F.percentile_approx(column, fractions)).first()[0] or []
     ranges, rest = [], rows
-    for bound in sorted(set(quantiles))[:-1]:
+    for quantile in sorted(set(quantiles))[:-1]:
+        bound = F.lit(str(quantile)).cast(rows.schema[column].dataType)
         ranges.append(rest.where(F.col(column) <= bound))
         rest = rows.where(F.col(column) > bound)
     return [*ranges, rest]
@@ -53,14 +54,16 @@ def incremental_load(spark: SparkSession, data_dir: str, increments: int = 3) ->
 
 def fetch_health(spark: SparkSession, data_dir: str, increments: int = 2) -> DataFrame:
     """Attempts, throttling and failures per hour and media type."""
-    rows = DataFolder(spark, data_dir).listing_responses
-    folder = _catch_up(_ascending_parts(rows, "run_id", increments), monitors.start_fetch_health)
+    rows = DataFolder(spark, data_dir).listing_responses.drop("url", "body")
+    parts = _ascending_parts(rows, "fetched_at", increments)
+    folder = _catch_up(parts, monitors.start_fetch_health)
     return monitors.open_monitor(spark, folder).read("fetch_health")
 
 
 def listing_progress(spark: SparkSession, data_dir: str, increments: int = 2) -> DataFrame:
     """Each listing's answered against its needed pages."""
-    parts = _ascending_parts(DataFolder(spark, data_dir).listing_responses, "run_id", increments)
+    rows = DataFolder(spark, data_dir).listing_responses
+    parts = _ascending_parts(rows, "fetched_at", increments)
     folder = _catch_up(parts, monitors.start_listing_progress)
     return monitors.open_monitor(spark, folder).read("listing_progress")
 

@@ -19,7 +19,7 @@ from pyspark.sql.types import ArrayType
 
 from seasonlake.functions.frames import explode_values, first_by, union_all
 from seasonlake.functions.json import JsonNode, explode_records, parse_typed
-from seasonlake.functions.skew import explode_range
+from seasonlake.functions.skew import Lookup, explode_range
 from seasonlake.functions.urls import page_url, season_path
 from seasonlake.model import ATTEMPT_KEY, LISTING_KEY, LONG, PAGE_KEY, SEASON_KEY, SEASONS, schema
 from seasonlake.sources.attempts import may_answer
@@ -213,9 +213,13 @@ class Collection:
         return cls(responses, outlines, judge_listings(outlines))
 
     def only(self, wanted: DataFrame) -> Collection:
-        """The same collection, cut down to the listings that ``wanted`` names."""
-        listings = self.listings.join(wanted, LISTING_KEY, "left_semi")
-        return Collection(self.responses, self.outlines, listings)
+        """The same collection, cut down to the listings that ``wanted`` names, each once."""
+        lookup = Lookup(wanted.select(LISTING_KEY), LISTING_KEY)
+        return Collection(
+            lookup.join(self.responses, "left_semi", spread_by=["page"]),
+            self.outlines,
+            self.listings.join(wanted, LISTING_KEY, "left_semi"),
+        )
 
     def usable_listings(self) -> DataFrame:
         return self.listings.where("usable")

@@ -55,7 +55,10 @@ def follow(
     it has caught up, and the next start goes on from the checkpoint.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    with default_settings(stream.sparkSession, _STATE_SETTINGS):
+    spark = stream.sparkSession
+    # Every partition has its own state store, and their number is fixed at the first start.
+    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    with default_settings(spark, _STATE_SETTINGS | partitions):
         return (
             stream.writeStream.outputMode("update")
             .foreachBatch(lambda rows, _batch_id: apply(rows))

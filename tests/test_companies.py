@@ -38,13 +38,15 @@ def rank_in_python(crews, iterations):
     return ranks, Counter(giver for giver, _ in weights)
 
 
-@pytest.mark.parametrize("broadcast_limit", [0, 1000])
-def test_rank_and_partners_equal_those_from_listing_all_pairs(build, broadcast_limit):
+@pytest.mark.parametrize("broadcasts", [True, False])
+def test_rank_and_partners_equal_those_from_listing_all_pairs(build, request, broadcasts):
+    if not broadcasts:
+        request.getfixturevalue("no_broadcast")
     chance = random.Random(2)
     companies = [*range(-70, 130), 2**40, 2**40 + 63]
     crews = [chance.sample(companies, size) for size in [90, 90, 70, *[1, 2, 3] * 40]] + [[999]]
     ranks, partners = rank_in_python(crews, iterations=5)
-    found = company_rank(catalog_of(build, crews), 5, broadcast_limit=broadcast_limit).collect()
+    found = company_rank(catalog_of(build, crews), iterations=5).collect()
     assert {row.company_id: row.partners for row in found} == partners
     assert {row.company_id: row.influence for row in found} == pytest.approx(ranks, rel=1e-10)
 

@@ -10,6 +10,7 @@ from seasonlake.jobs.staging import screen_batches
 from seasonlake.operators import joins
 from seasonlake.operators.batches import load_errors
 from seasonlake.sources.ledgers import LedgerFolder
+from seasonlake.storage.scratch import Scratch
 from seasonlake.storage.store import Transaction
 from tests.builders import NOON, batch, page, record, response, tag_list, tagged
 from tests.compare import bag, json_lines
@@ -157,6 +158,19 @@ def test_salvage_loads_withheld_records_once(store, rows):
     assert store.read("anime_tags").where("anime_id = 3").count() == 1
 
 
+def test_a_run_and_a_load_with_one_number_are_different_batches(build, store):
+    load.load_batches(store, build.records(batch([record(1), "null"])), origin="tv listings")
+    load.load_batches(store, load.unloaded(store, build.records(batch([record(2), "null"]))))
+    maintenance.salvage_quarantine(store)
+    assert bag(store.read("anime"), "mal_id") == {(1,): 1, (2,): 1}
+
+
+def test_a_small_load_filters_the_stored_links_instead_of_shuffling_them(spark, build, rows):
+    stored = build.catalog(anime_tags=[(1, "genres", 1), (1000, "genres", 1)]).links
+    with Scratch(spark) as scratch:
+        assert load.validate(rows, scratch).narrow(stored).collect() == [(1, "genres", 1)]
+
+
 def test_compaction_treats_nulls_as_equal_and_spellings_as_different(build, store):
     credits = [(None, "studios", None)] * 3 + [(1, "studios", 7, None, n) for n in ("A", "A", "a")]
     load.import_catalog(store, build.catalog(anime_companies=credits))
@@ -168,8 +182,8 @@ def test_compaction_treats_nulls_as_equal_and_spellings_as_different(build, stor
 
 def test_screening_hands_on_raw_records_unchanged(rows, tmp_path):
     screened = screen_batches(rows, tmp_path)
-    assert bag(screened.read("quarantine"), "record") == Counter((r["record"],) for r in BATCHES[2])
-    assert screened.read("accepted").count() == 4
+    assert bag(screened["quarantine"], "record") == Counter((r["record"],) for r in BATCHES[2])
+    assert screened["accepted"].count() == 4
 
 
 def test_collecting_loads_what_it_can_and_accounts_for_the_rest(build, tmp_path):
