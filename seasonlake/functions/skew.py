@@ -37,8 +37,10 @@ class Lookup:
         self._key = list(key)
         self._is_small = may_broadcast(table.sparkSession, table.count() if size is None else size)
 
-    def join(self, rows: DataFrame, how: str = "inner", *, spread_by: Sequence[str]) -> DataFrame:
-        """Join to ``rows``, whose columns ``spread_by`` vary within a key."""
+    def join(
+        self, rows: DataFrame, how: str = "inner", *, spread_by: Sequence[Column | str]
+    ) -> DataFrame:
+        """Join to ``rows``, in which the values of ``spread_by`` vary within a key."""
         if self._is_small:
             return rows.join(F.broadcast(self._table), self._key, how)
         slice_key = [*self._key, "_salt"]

@@ -8,17 +8,18 @@ from pyspark.sql import functions as F
 from seasonlake.functions.frames import constant_rows
 from seasonlake.functions.skew import Lookup
 from seasonlake.model import BATCH_KEY, HISTORY_YEARS, MEDIA_TYPES, OCCURRENCE_KEY
+from seasonlake.operators.batches import part_of_batch
 from seasonlake.session import run_together
 from seasonlake.sources.archive import Archive, batch_archive, listing_archive
 from seasonlake.sources.ledgers import LedgerFolder
-from seasonlake.sources.listings import Collection, select_listings, with_every_season
+from seasonlake.sources.listings import CollectedListings, select_listings, with_every_season
 
 
 def archive_batches(rows: DataFrame, archive_dir: str) -> Archive:
     """Archive the newest batch of each year and season as it is, malformed records included."""
     archive = batch_archive(rows.sparkSession, archive_dir)
     editions = Lookup(archive.editions_to_write(rows), BATCH_KEY)
-    newest = editions.join(rows, "left_semi", spread_by=["page"])
+    newest = editions.join(rows, "left_semi", spread_by=part_of_batch())
     archive.overwrite(newest.dropDuplicates(OCCURRENCE_KEY))
     return archive
 
@@ -36,14 +37,14 @@ def backfill(
     """
     spark = responses.sparkSession
     archive = listing_archive(spark, archive_dir)
-    collection = Collection.of(select_listings(responses, media_types, years))
+    collected = CollectedListings.of(select_listings(responses, media_types, years))
 
     def write_archive() -> None:
-        chosen = collection.only(archive.editions_to_write(collection.usable_listings()))
+        chosen = collected.only(archive.editions_to_write(collected.usable_listings()))
         archive.overwrite(chosen.records())
 
     def write_ledger() -> None:
-        LedgerFolder(spark, ledger_dir).write("fetch_errors", collection.failures())
+        LedgerFolder(spark, ledger_dir).write("fetch_errors", collected.failures())
 
     run_together(spark, [write_archive, write_ledger])
     return coverage(archive, years, media_types)

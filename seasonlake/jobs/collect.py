@@ -8,7 +8,7 @@ from seasonlake.model import DEFAULT_MEDIA_TYPE, DEFAULT_YEARS
 from seasonlake.operators.batches import as_occurrences, load_errors
 from seasonlake.session import run_together
 from seasonlake.sources.ledgers import LedgerFolder
-from seasonlake.sources.listings import Collection, select_listings
+from seasonlake.sources.listings import CollectedListings, select_listings
 
 
 def collect_and_load(
@@ -30,19 +30,19 @@ def collect_and_load(
     store = CatalogStore(spark, catalog_dir)
     ledgers = LedgerFolder(spark, ledger_dir)
 
-    _, collection = run_together(
+    _, collected = run_together(
         spark,
         [
             lambda: load_tags(store, collect_tags(taxonomy_responses, ledgers)),
-            lambda: Collection.of(select_listings(listing_responses, [media_type], years)),
+            lambda: CollectedListings.of(select_listings(listing_responses, [media_type], years)),
         ],
     )
-    occurrences = as_occurrences(collection.records())
+    occurrences = as_occurrences(collected.records())
     batch_log, _ = run_together(
         spark,
         [
             lambda: load_batches(store, occurrences, options, origin=f"{media_type} listings"),
-            lambda: ledgers.write("fetch_errors", collection.failures()),
+            lambda: ledgers.write("fetch_errors", collected.failures()),
         ],
     )
     ledgers.write("load_errors", load_errors(batch_log))

@@ -15,7 +15,7 @@ from seasonlake.catalog import DATASETS, Catalog, CatalogStore
 from seasonlake.functions.skew import Lookup
 from seasonlake.model import BATCH_KEY
 from seasonlake.operators import merge
-from seasonlake.operators.batches import Batches
+from seasonlake.operators.batches import Batches, part_of_batch
 from seasonlake.operators.normalize import CHILD_DATASETS
 from seasonlake.sources.ledgers import LedgerFolder
 from seasonlake.sources.tag_lists import read_tag_lists, tag_entries, tag_list_problems
@@ -118,7 +118,7 @@ def load_batches(
     with Scratch(store.spark) as scratch, store.transaction() as transaction:
         batches = validate(rows, scratch, options, may_repeat=origin == LANDED_RECORDS)
         merge_batches(transaction, batches, options, origin=origin, tags=tags)
-    return transaction.written("batch_log").drop("origin")
+    return transaction.written("batch_log")
 
 
 def collect_tags(responses: DataFrame, ledgers: LedgerFolder) -> DataFrame:
@@ -150,7 +150,7 @@ def import_catalog(store: CatalogStore, source: Catalog) -> None:
 def unloaded(store: CatalogStore, rows: DataFrame) -> DataFrame:
     """The rows whose batch the catalog has not seen. Its batch log is committed with its rows."""
     seen = store.read("batch_log").where(F.col("origin") == LANDED_RECORDS).select(BATCH_KEY)
-    return Lookup(seen, BATCH_KEY).join(rows, "left_anti", spread_by=["page"])
+    return Lookup(seen, BATCH_KEY).join(rows, "left_anti", spread_by=part_of_batch())
 
 
 def load_by_year(

@@ -20,7 +20,8 @@ from seasonlake.model import (
 from seasonlake.operators.batches import as_occurrences, load_errors
 from seasonlake.session import run_together
 from seasonlake.sources.ledgers import LedgerFolder
-from seasonlake.sources.listings import Collection, page_bodies, page_records, select_listings
+from seasonlake.sources.listings import CollectedListings, select_listings
+from seasonlake.sources.pages import page_bodies, page_records
 from seasonlake.sources.snapshots import read_snapshots, snapshot_problems, snapshot_records
 from seasonlake.storage.scratch import materialize
 from seasonlake.storage.store import Table, TableStore
@@ -49,14 +50,14 @@ def unpack_snapshot_files(files: DataFrame, ledgers: LedgerFolder) -> DataFrame:
 
 
 def _save_runs(store: TableStore, responses: DataFrame, ledgers: LedgerFolder) -> None:
-    collection = Collection.of(responses)
+    collected = CollectedListings.of(responses)
     pages, _ = run_together(
         store.spark,
         [
             lambda: materialize(
-                with_offsets(collection.kept_pages(), LISTING_KEY, "page", "records")
+                with_offsets(collected.kept_pages(), LISTING_KEY, "page", "records")
             ),
-            lambda: ledgers.write("fetch_errors", collection.failures()),
+            lambda: ledgers.write("fetch_errors", collected.failures()),
         ],
     )
     paginations = responses.withColumn("body", member_text("body", "pagination"))
@@ -65,7 +66,7 @@ def _save_runs(store: TableStore, responses: DataFrame, ledgers: LedgerFolder) -
     with store.transaction() as transaction:
         transaction.append(
             {
-                "runs": collection.outlines.select("run_id").distinct(),
+                "runs": collected.outlines.select("run_id").distinct(),
                 "listings": first_pages.withColumnRenamed("body", "pagination_info"),
                 "records": records.withColumn("pos", F.col("offset") + F.col("pos")),
             }

@@ -22,6 +22,11 @@ def as_occurrences(records: DataFrame) -> DataFrame:
     return paged.withColumnRenamed("run_id", "load_id").select(*OCCURRENCE_KEY, "record")
 
 
+def part_of_batch() -> list[Column]:
+    """What to spread a hot batch by: its pages, and the stretches of an overlong page."""
+    return [F.col("page"), F.floor(F.col("pos") / 100)]
+
+
 @dataclass(frozen=True)
 class Batches:
     """Validated occurrences, and a ``log`` with one row for every batch, empty ones included.
@@ -100,12 +105,13 @@ class Batches:
 
     def accepted(self) -> DataFrame:
         """The occurrences of batches without a malformed record."""
-        return self._rejected_batches.join(self.well_formed(), "left_anti", spread_by=["page"])
+        records = self.well_formed()
+        return self._rejected_batches.join(records, "left_anti", spread_by=part_of_batch())
 
     def rejected(self) -> DataFrame:
         """The raw occurrences of the other batches; the offenders have a ``reason``."""
         records = self.occurrences.where(F.isnotnull("record")).select(QUARANTINE.names)
-        return self._rejected_batches.join(records, "left_semi", spread_by=["page"])
+        return self._rejected_batches.join(records, "left_semi", spread_by=part_of_batch())
 
 
 def records_of_sound_listings(records: DataFrame, *fields: str) -> DataFrame:
@@ -121,7 +127,7 @@ def load_errors(batch_log: DataFrame) -> DataFrame:
 
     The records themselves are not in the ledger but in the quarantine.
     """
-    rejected = batch_log.where(F.col("bad_records") > 0)
+    rejected = batch_log.where(F.isnotnull("error")).drop("origin")
     years = rejected.groupBy("load_id", "year").agg(
         F.lit("all").alias("season"),
         F.sum("records").alias("records"),

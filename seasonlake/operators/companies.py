@@ -28,6 +28,7 @@ def _contract_to_stars(edges: DataFrame, scratch: Scratch) -> DataFrame:
     A node's lowest neighbour is its parent. Each pass moves an edge to a parent on to the
     grandparent, and any other edge to the parents of its two ends. That keeps the components
     intact and halves chains, so the number of passes grows with the logarithm of their length.
+    Parents are written out before they are joined, which lets adaptive execution split a hot node.
     """
     high, low, high_parent = F.col("high"), F.col("low"), F.col("high_parent")
     one_end = F.when(low == high_parent, high).otherwise(high_parent)

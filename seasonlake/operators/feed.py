@@ -10,7 +10,7 @@ from seasonlake.model import LISTING_KEY, OCCURRENCE_KEY, PAGE_KEY, SEASON_KEY
 from seasonlake.operators.normalize import item_rows
 from seasonlake.operators.records import item_id, well_formed_records
 from seasonlake.sources.attempts import MAX_ATTEMPTS, with_valid_body
-from seasonlake.sources.listings import Collection
+from seasonlake.sources.listings import CollectedListings
 
 # The plain columns of ``anime`` that are not expected to change, unlike score and votes.
 _DESCRIPTIVE_COLUMNS = (
@@ -41,14 +41,14 @@ def retry_yield(responses: DataFrame) -> DataFrame:
     )
 
 
-def shifted_items(collection: Collection) -> DataFrame:
+def shifted_items(collection: CollectedListings) -> DataFrame:
     """The items that a usable listing shows on several pages.
 
     That happens when the source reorders a listing between two requests, and then another item has
     probably slipped through the gap.
     """
     return (
-        collection.records()
+        collected.records()
         .select(*PAGE_KEY, item_id())
         .groupBy(*LISTING_KEY, "mal_id")
         .agg(

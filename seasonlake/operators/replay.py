@@ -15,7 +15,8 @@ from seasonlake.functions.dates import four_digit_year
 from seasonlake.functions.frames import union_all
 from seasonlake.functions.urls import page_url, season_path, url_page, url_path
 from seasonlake.model import ATTEMPT_KEY, LISTING_KEY, PAGE_KEY, SEASON_KEY, SEASONS
-from seasonlake.sources.listings import Collection, Payload, page_records
+from seasonlake.sources.listings import CollectedListings
+from seasonlake.sources.pages import Payload, page_records
 from seasonlake.storage.scratch import materialize
 
 _RUN_SEASON = ["run_id", *SEASON_KEY]
@@ -80,21 +81,21 @@ class Replay:
         routed = materialize(route_errors(fetch_errors))
         targets = replay_targets(routed).withColumn("media_type", F.lit(media_type))
         season_targets = targets.where(F.col("scope") == "season")
-        collection = Collection.of(responses.where(F.col("media_type") == media_type))
+        collected = CollectedListings.of(responses.where(F.col("media_type") == media_type))
 
-        reread = collection.only(season_targets)
-        unusable = season_targets.join(collection.usable_listings(), LISTING_KEY, "left_anti")
+        reread = collected.only(season_targets)
+        unusable = season_targets.join(collected.usable_listings(), LISTING_KEY, "left_anti")
         seasons = union_all([reread.kept_pages(), reread.skipped_pages(), unusable])
 
         # A single page needs no pagination, and one without a data key is an empty page.
-        answers = collection.outlines.where(
+        answers = collected.outlines.where(
             F.col("payload").isin(Payload.RECORDS, Payload.NO_DATA_KEY)
         )
         pages = targets.where(F.col("scope") == "page").join(answers, PAGE_KEY, "left")
 
         outcomes = union_all([seasons.withColumn("scope", F.lit("season")), pages])
         outcomes = materialize(outcomes.select(*ATTEMPT_KEY, "all_objects", "scope"))
-        return cls(collection.responses, routed, outcomes)
+        return cls(collected.responses, routed, outcomes)
 
     def records(self) -> DataFrame:
         """The recovered records with their ``scope``, and a null record for each empty page."""

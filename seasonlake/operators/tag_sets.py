@@ -84,9 +84,10 @@ def _narrow_candidates(sets: DataFrame, threshold: float, limit: int, max_tags:
     smallest = top_rows_per_group(subsets, ["subset"], ["size", "set_id"], limit + 1).select(
         "subset", F.col("set_id").alias("other_id"), size.alias("other_size")
     )
+    # Spark estimates the subsets to be no larger than the sets, and would broadcast them.
     matches = (
         subsets.where("needs_others")
-        .join(smallest, "subset")
+        .join(smallest.hint("merge"), "subset")
         .withColumn("similarity", _jaccard(F.col("shared"), size, F.col("other_size")))
         .where((F.col("set_id") != F.col("other_id")) & (F.col("similarity") >= threshold))
         .groupBy("set_id", "other_id")

@@ -32,7 +32,8 @@ def page_answers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw records of all usable listings, by page and position."""
-    records = listings.Collection.of(DataFolder(spark, data_dir).listing_responses).records()
+    responses = DataFolder(spark, data_dir).listing_responses
+    records = listings.CollectedListings.of(responses).records()
     return records.where(F.isnotnull("pos")).select(*PAGE_KEY, "pos", item_id(), "record")
 
 

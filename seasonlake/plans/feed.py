@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from seasonlake.operators import feed
-from seasonlake.sources.listings import Collection
+from seasonlake.sources.listings import CollectedListings
 from seasonlake.sources.tables import DataFolder
 
 
@@ -14,7 +14,7 @@ def retry_yield(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shifted_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Items on several pages of one listing: a sign that it moved while it was being read."""
-    return feed.shifted_items(Collection.of(DataFolder(spark, data_dir).listing_responses))
+    return feed.shifted_items(CollectedListings.of(DataFolder(spark, data_dir).listing_responses))
 
 
 def listing_churn(spark: SparkSession, data_dir: str) -> DataFrame:

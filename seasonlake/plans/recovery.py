@@ -17,7 +17,7 @@ from seasonlake.sources.ledgers import (
     read_error_files,
     unreadable_files,
 )
-from seasonlake.sources.listings import Collection
+from seasonlake.sources.listings import CollectedListings
 from seasonlake.sources.tables import DataFolder
 from seasonlake.storage.scratch import Scratch, materialize
 
@@ -51,8 +51,8 @@ def saved_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fetch_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the ledger of missing pages and unusable listings, and read it back."""
-    collection = Collection.of(DataFolder(spark, data_dir).listing_responses)
-    return _new_ledgers(spark).write("fetch_errors", collection.failures())
+    collected = CollectedListings.of(DataFolder(spark, data_dir).listing_responses)
+    return _new_ledgers(spark).write("fetch_errors", collected.failures())
 
 
 def load_ledger(spark: SparkSession, data_dir: str) -> DataFrame:

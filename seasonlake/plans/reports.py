@@ -9,7 +9,7 @@ from seasonlake.model import DEFAULT_THEME as THEME
 from seasonlake.operators import joins, reports
 from seasonlake.operators.batches import records_of_sound_listings
 from seasonlake.operators.normalize import link_rows
-from seasonlake.sources.listings import Collection
+from seasonlake.sources.listings import CollectedListings
 from seasonlake.sources.tables import DataFolder, read_catalog
 from seasonlake.storage.scratch import Scratch
 
@@ -102,7 +102,8 @@ def genres_with_theme_from_pages(
 ) -> DataFrame:
     """:func:`genres_with_theme` straight from the landed pages, without loading a catalog."""
     data = DataFolder(spark, data_dir)
-    records = records_of_sound_listings(Collection.of(data.listing_responses).records(), "tags")
+    collected = CollectedListings.of(data.listing_responses)
+    records = records_of_sound_listings(collected.records(), "tags")
     datasets = {"anime_tags": link_rows(records), "taxonomy": data.catalog.taxonomy}
     return reports.genres_with_theme(Catalog(datasets.__getitem__), theme)
 

@@ -15,28 +15,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from seasonlake.functions.frames import explode_values, first_by, union_all
-from seasonlake.functions.json import JsonNode, explode_records, parse_typed
+from seasonlake.functions.frames import explode_values, union_all
 from seasonlake.functions.skew import Lookup, explode_range
 from seasonlake.functions.urls import page_url, season_path
-from seasonlake.model import ATTEMPT_KEY, LISTING_KEY, LONG, PAGE_KEY, SEASON_KEY, SEASONS, schema
+from seasonlake.model import LISTING_KEY, PAGE_KEY, SEASON_KEY, SEASONS
 from seasonlake.sources.attempts import may_answer
+from seasonlake.sources.pages import Payload, is_delivered, outline_pages, page_records
 from seasonlake.storage.scratch import materialize
 
-# A good body. Its records are skipped here and read only once their page is known to be kept.
-_BODY = schema(pagination=schema(last_visible_page=LONG), data=ArrayType(schema()))
-
-
-class Payload:
-    """What the answer of a page holds."""
-
-    RECORDS = "records"
-    NULL = "null"
-    NO_DATA_KEY = "no_data_key"
-    OTHER = "other"
-
 
 def select_listings(
     responses: DataFrame, media_types: Sequence[str], years: tuple[int, int]
@@ -74,67 +61,6 @@ def season_coverage(responses: DataFrame, media_type: str, years: tuple[int, int
     )
 
 
-def _outline(payload: Column, announced: Column, records: Column, all_objects: Column) -> Column:
-    return F.struct(
-        "attempt",
-        payload.alias("payload"),
-        F.when(announced < 1, 1).otherwise(announced).alias("page_count"),
-        records.alias("records"),
-        all_objects.alias("all_objects"),
-    )
-
-
-def _outline_of_odd_body(body: JsonNode) -> Column:
-    pagination, data = body["pagination"], body["data"]
-    last_page = pagination["last_visible_page"]
-    payload = (
-        F.when(data.is_array(), Payload.RECORDS)
-        .when(body.is_object() & ~data.exists(), Payload.NO_DATA_KEY)
-        .when(body.is_null(), Payload.NULL)
-        .otherwise(Payload.OTHER)
-    )
-    announced = F.when(last_page.exists(), last_page.integer()).when(pagination.is_object(), 1)
-    return _outline(payload, announced, data.size(), data.is_array_of_objects())
-
-
-def outline_attempts(responses: DataFrame) -> DataFrame:
-    """Replace each body by its ``payload``, announced ``page_count`` and number of ``records``.
-
-    ``all_objects`` says that every record is a JSON object. The page count is at least 1, and null
-    if it is unreadable. Where an attempt failed all these are null, and ``attempt`` too.
-    """
-
-    def announced(body: Column) -> Column:
-        return body["pagination"]["last_visible_page"]
-
-    def is_good(body: Column) -> Column:
-        return announced(body).isNotNull() & F.forall(body["data"], F.isnotnull)
-
-    body = parse_typed(responses, F.when(may_answer(), F.col("body")), _BODY, is_good)
-    records = F.array_size(body.value["data"])
-    good = _outline(F.lit(Payload.RECORDS), announced(body.value), records, F.lit(True))
-    outline = F.when(body.settled, good).when(
-        body.document.exists(), _outline_of_odd_body(body.document)
-    )
-    return body.rows.select(*PAGE_KEY, outline.alias("outline")).select(*PAGE_KEY, "outline.*")
-
-
-def first_outlines(attempts: DataFrame) -> DataFrame:
-    """For each page the outline of its answer, or nulls. It can be applied to its own output."""
-    details = [name for name in attempts.columns if name not in PAGE_KEY]
-    return first_by(attempts, PAGE_KEY, F.col("attempt"), *details)
-
-
-def outline_pages(responses: DataFrame) -> DataFrame:
-    """One row per requested page with the outline of its answer."""
-    return first_outlines(outline_attempts(responses))
-
-
-def is_delivered() -> Column:
-    """Whether an outlined page has an answer other than JSON null."""
-    return (F.col("payload") != Payload.NULL).eqNullSafe(True)
-
-
 def judge_listings(outlines: DataFrame) -> DataFrame:
     """One row per listing with its ``page_count`` and whether it is ``usable``.
 
@@ -188,19 +114,8 @@ def listing_progress(outlines: DataFrame) -> DataFrame:
     )
 
 
-def page_bodies(responses: DataFrame, pages: DataFrame) -> DataFrame:
-    """Add its ``body`` to each row of ``pages``, which name a page and one of its attempts."""
-    bodies = responses.where(may_answer()).select(*ATTEMPT_KEY, "body").dropDuplicates(ATTEMPT_KEY)
-    return bodies.join(pages, ATTEMPT_KEY)
-
-
-def page_records(responses: DataFrame, pages: DataFrame) -> DataFrame:
-    """One row per ``record`` and ``pos`` of ``pages``; an empty page leaves one row of nulls."""
-    return explode_records(page_bodies(responses, pages).drop("attempt"), "body", "all_objects")
-
-
 @dataclass(frozen=True)
-class Collection:
+class CollectedListings:
     """Landed responses with the outlines of their pages and the verdicts on their listings."""
 
     responses: DataFrame
@@ -208,14 +123,14 @@ class Collection:
     listings: DataFrame
 
     @classmethod
-    def of(cls, responses: DataFrame) -> Collection:
+    def of(cls, responses: DataFrame) -> CollectedListings:
         outlines = materialize(outline_pages(responses))
         return cls(responses, outlines, judge_listings(outlines))
 
-    def only(self, wanted: DataFrame) -> Collection:
+    def only(self, wanted: DataFrame) -> CollectedListings:
         """The same collection, cut down to the listings that ``wanted`` names, each once."""
         lookup = Lookup(wanted.select(LISTING_KEY), LISTING_KEY)
-        return Collection(
+        return CollectedListings(
             lookup.join(self.responses, "left_semi", spread_by=["page"]),
             self.outlines,
             self.listings.join(wanted, LISTING_KEY, "left_semi"),

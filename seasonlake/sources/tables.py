@@ -29,11 +29,11 @@ class DataFolder:
 
     @property
     def listing_responses(self) -> DataFrame:
-        return spread(self.read("listing_responses", model.LISTING_RESPONSES), model.PAGE_KEY)
+        return spread(self.read("listing_responses", model.LISTING_RESPONSES), model.ATTEMPT_KEY)
 
     @property
     def replay_responses(self) -> DataFrame:
-        return spread(self.read("replay_responses", model.LISTING_RESPONSES), model.PAGE_KEY)
+        return spread(self.read("replay_responses", model.LISTING_RESPONSES), model.ATTEMPT_KEY)
 
     @property
     def taxonomy_responses(self) -> DataFrame:

@@ -27,7 +27,8 @@ from seasonlake.model import (
 from seasonlake.operators import joins
 from seasonlake.operators.normalize import link_rows
 from seasonlake.operators.records import well_formed_records
-from seasonlake.sources.listings import first_outlines, listing_progress, outline_pages
+from seasonlake.sources.listings import listing_progress
+from seasonlake.sources.pages import first_outlines, outline_pages
 from seasonlake.storage.store import Table, TableStore
 from seasonlake.streaming.landing import follow
 

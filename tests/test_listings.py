@@ -45,8 +45,8 @@ def outcome(build):
         for run_id, (bodies, _, _) in enumerate(CASES.values())
         for number, body in bodies.items()
     ]
-    collection = listings.Collection.of(build.responses(*rows, *rows))
-    return collection.records().collect(), collection.failures().collect()
+    collected = listings.CollectedListings.of(build.responses(*rows, *rows))
+    return collected.records().collect(), collected.failures().collect()
 
 
 @pytest.mark.parametrize("case", CASES)
@@ -80,7 +80,7 @@ def test_the_lowest_valid_attempt_within_five_answers(build):
 
 def test_malformed_null_and_repeated_elements_stay(build):
     elements = [record(5), None, record(5), record("6"), [record(7)], json.dumps(record(8))]
-    records = listings.Collection.of(build.responses(response(page(elements)))).records()
+    records = listings.CollectedListings.of(build.responses(response(page(elements)))).records()
     rows = records.orderBy("pos").select(item_id(), "record").collect()
     assert [row.mal_id for row in rows] == [5, None, 5, None, None, None]
     assert [json.loads(row.record) for row in rows] == elements

@@ -70,6 +70,7 @@ def test_on_odd_rows(spark, odd_folder, name):
         ("titles.title_tokens", "title:string,title_english:string>", "Exchange"),
         ("titles.top_words", "TakeOrderedAndProject", "rangepartitioning"),
         ("insights.pioneers", "WindowGroupLimit", "SinglePartition"),
+        ("collection.page_records", "ShuffledHashJoin Inner BuildRight", "Window"),
         ("collection.season_coverage", "EqualTo(media_type,tv)", "body"),
     ],
 )
