@@ -11,12 +11,24 @@ from pyspark.sql import functions as F
 
 # The most rows of a few narrow columns that are broadcast.
 BROADCAST_ROWS = 1_000_000
+# The largest dimension, as stored, that is broadcast.
+BROADCAST_BYTES = 10 << 20
 # The number of slices that a hot key is cut into when nothing can be broadcast.
 SALTS = 1_024
 # The most rows that one input row expands to in place, or that one window adds up.
 CHUNK_ROWS = 20_000
 
 
+def broadcast_if_small(dimension: DataFrame) -> DataFrame:
+    """Mark a stored table such as the taxonomy for broadcast if the size of its files allows.
+
+    Its few keys are all hot, so this holds even in a session without automatic broadcasts. A larger
+    table is left to a shuffle join and adaptive execution. No Spark job runs.
+    """
+    stored_bytes = dimension._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return F.broadcast(dimension) if stored_bytes <= BROADCAST_BYTES else dimension
+
+
 def may_broadcast(spark: SparkSession, rows: int) -> bool:
     """Whether so many narrow rows are few enough to broadcast, and the session allows it."""
     allowed = not spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")

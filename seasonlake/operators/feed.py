@@ -41,7 +41,7 @@ def retry_yield(responses: DataFrame) -> DataFrame:
     )
 
 
-def shifted_items(collection: CollectedListings) -> DataFrame:
+def shifted_items(collected: CollectedListings) -> DataFrame:
     """The items that a usable listing shows on several pages.
 
     That happens when the source reorders a listing between two requests, and then another item has

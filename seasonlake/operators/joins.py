@@ -1,9 +1,8 @@
 """The joins and filters that the reports are built from.
 
 The catalog enforces no foreign keys, so rows with a null or unknown id drop out of these inner
-joins. ``seasons`` and ``taxonomy`` carry no broadcast hint: Spark broadcasts them by their measured
-file size. Where two tables with repeated rows meet, both are counted first, so an item that was
-loaded a million times is still one row on each side.
+joins. Where two tables with repeated rows meet, both are counted first, so an item that was loaded
+a million times is still one row on each side.
 """
 
 from pyspark.sql import DataFrame
@@ -12,13 +11,13 @@ from pyspark.sql import functions as F
 from seasonlake.catalog import Catalog
 from seasonlake.functions.dates import in_utc_year, utc_time, utc_year
 from seasonlake.functions.json import parse_document
-from seasonlake.functions.skew import repeat_rows
-from seasonlake.model import SEASON_KEY, TAG_KEY
+from seasonlake.functions.skew import broadcast_if_small, repeat_rows
+from seasonlake.model import TAG_KEY
 
 
 def tags(catalog: Catalog, kind: str | None = None, name: str | None = None) -> DataFrame:
     """``kind``, ``tag_id`` and ``tag_name`` of all tags, or those of one kind and exact name."""
-    found = catalog.taxonomy.select(
+    found = broadcast_if_small(catalog.taxonomy).select(
         "kind", F.col("mal_id").alias("tag_id"), F.col("name").alias("tag_name")
     )
     if kind is not None:
@@ -28,11 +27,14 @@ def tags(catalog: Catalog, kind: str | None = None, name: str | None = None) ->
     return found
 
 
-def named_links(catalog: Catalog, kind: str | None = None, name: str | None = None) -> DataFrame:
-    """Every link row to one of :func:`tags`, with the tag's name."""
-    return catalog.links.join(tags(catalog, kind, name), TAG_KEY).select(
-        "anime_id", *TAG_KEY, "tag_name"
-    )
+def known_links(catalog: Catalog, kind: str | None = None, name: str | None = None) -> DataFrame:
+    """Every link row to one of :func:`tags`."""
+    return catalog.links.join(tags(catalog, kind, name), TAG_KEY, "left_semi")
+
+
+def named_links(catalog: Catalog, kind: str | None = None) -> DataFrame:
+    """Every link row to a known tag, with the tag's name."""
+    return catalog.links.join(tags(catalog, kind), TAG_KEY).select("anime_id", *TAG_KEY, "tag_name")
 
 
 def distinct_links(catalog: Catalog, kind: str | None = None) -> DataFrame:
@@ -44,7 +46,7 @@ def distinct_links(catalog: Catalog, kind: str | None = None) -> DataFrame:
 def tagged_ids(catalog: Catalog, kind: str, name: str) -> DataFrame:
     """Each ``anime_id`` that is linked to a tag of this name, with the number of such ``links``."""
     return (
-        named_links(catalog, kind, name)
+        known_links(catalog, kind, name)
         .where(F.isnotnull("anime_id"))
         .groupBy("anime_id")
         .agg(F.count("*").alias("links"))
@@ -76,8 +78,8 @@ def item_years(catalog: Catalog) -> DataFrame:
 
 def with_listing_season(rows: DataFrame, catalog: Catalog, how: str = "inner") -> DataFrame:
     """Replace ``season_id`` by the ``listing_year`` and ``listing_season`` that it names."""
-    seasons = catalog.seasons.select("id", *SEASON_KEY).toDF(
-        "season_id", "listing_year", "listing_season"
+    seasons = broadcast_if_small(catalog.seasons).withColumnsRenamed(
+        {"id": "season_id", "year": "listing_year", "season": "listing_season"}
     )
     return rows.join(seasons, "season_id", how).drop("season_id")
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from seasonlake.functions.dates import arrival_order, season_index
 from seasonlake.functions.frames import first_by, union_all
+from seasonlake.functions.skew import broadcast_if_small
 from seasonlake.model import SEASON_KEY
 from seasonlake.operators.normalize import item_rows
 
@@ -47,7 +48,7 @@ def new_items(stored_ids: DataFrame, occurrences: DataFrame, seasons: DataFrame)
     first = first_by(occurrences, ["mal_id"], arrival_order(), *SEASON_KEY, "record")
     season_ids = seasons.groupBy(SEASON_KEY).agg(F.min("id").alias("season_id"))
     winners = first.join(stored_ids.toDF("mal_id"), "mal_id", "left_anti")
-    return item_rows(winners.join(season_ids, SEASON_KEY), "season_id")
+    return item_rows(winners.join(broadcast_if_small(season_ids), SEASON_KEY), "season_id")
 
 
 def new_rows(stored: DataFrame, rows: DataFrame) -> DataFrame:

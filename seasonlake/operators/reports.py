@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from seasonlake.catalog import Catalog
 from seasonlake.functions.frames import top_rows
-from seasonlake.model import TAG_KEY
 from seasonlake.operators import joins
 
 
@@ -45,7 +44,7 @@ def top_tags(catalog: Catalog, kind: str) -> DataFrame:
 def top_tags_in_year(catalog: Catalog, kind: str, year: int, name: str | None = None) -> DataFrame:
     """The tags of a kind, or those with one name, by their entries that started in ``year``."""
     links = (
-        catalog.links.join(joins.tags(catalog, kind, name), TAG_KEY, "left_semi")
+        joins.known_links(catalog, kind, name)
         .groupBy("anime_id", "tag_id")
         .agg(F.count("*").alias("links"))
     )

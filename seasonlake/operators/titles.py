@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from seasonlake.catalog import Catalog
 from seasonlake.functions.frames import top_rows, top_rows_per_group
+from seasonlake.functions.skew import broadcast_if_small
 from seasonlake.functions.words import display_title, has_english_title, words_of
 from seasonlake.operators import joins
 
@@ -19,10 +20,11 @@ def effective_titles(items: DataFrame) -> DataFrame:
     ).where(F.col("effective_title") != "")
 
 
-def title_words(items: DataFrame, stop_words: DataFrame) -> DataFrame:
+def title_words(items: DataFrame, stop_words: DataFrame, *keep: str) -> DataFrame:
     """One row per kept ``word``; its ``offset`` in the title also counts the stop words."""
-    words = items.select("mal_id", F.posexplode(words_of(display_title())).alias("offset", "word"))
-    return words.join(stop_words, "word", "left_anti")
+    word = F.posexplode(words_of(display_title())).alias("offset", "word")
+    words = items.select("mal_id", *keep, word)
+    return words.join(broadcast_if_small(stop_words), "word", "left_anti")
 
 
 def title_tokens(
@@ -81,8 +83,13 @@ def top_words(items: DataFrame, stop_words: DataFrame, limit: int = 30) -> DataF
 
 def top_words_by_theme(catalog: Catalog, stop_words: DataFrame, limit: int = 30) -> DataFrame:
     """:func:`top_words` among the items of each theme."""
-    links = joins.distinct_links(catalog, "themes").withColumnRenamed("anime_id", "mal_id")
-    tally = _tally(title_words(catalog.anime, stop_words).join(links, "mal_id"), "tag_id")
+    themes = (
+        joins.known_links(catalog, "themes")
+        .groupBy(F.col("anime_id").alias("mal_id"))
+        .agg(F.collect_set("tag_id").alias("themes"))
+    )
+    words = title_words(catalog.anime.join(themes, "mal_id"), stop_words, "themes")
+    tally = _tally(words.withColumn("tag_id", F.explode("themes")), "tag_id")
     return (
         top_rows_per_group(tally, ["tag_id"], [F.desc("occurrences"), "first_seen"], limit)
         .join(joins.tags(catalog, "themes"), "tag_id")

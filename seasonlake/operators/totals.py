@@ -110,7 +110,7 @@ def item_totals(catalog: Catalog) -> DataFrame:
     """
     children = {
         "tag_links": catalog.links,
-        "known_links": joins.named_links(catalog),
+        "known_links": joins.known_links(catalog),
         "schedule_rows": catalog.schedule,
         "company_rows": catalog.companies,
     }

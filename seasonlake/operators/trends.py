@@ -57,7 +57,7 @@ def genre_theme_affinity(catalog: Catalog) -> DataFrame:
         return joins.tags(catalog, kind).drop("kind").toDF(f"{prefix}_id", f"{prefix}_name")
 
     population = (
-        joins.named_links(catalog)
+        joins.known_links(catalog)
         .where(F.isnotnull("anime_id") & F.col("kind").isin("genres", "themes"))
         .groupBy("anime_id")
         .agg(ids_of("genres"), ids_of("themes"))

@@ -1,11 +1,12 @@
 """The reports on a small catalog whose results were worked out by hand."""
 
+import re
 from collections import Counter
 
 import pytest
 
 from seasonlake.catalog import CatalogStore
-from seasonlake.jobs import load, publish
+from seasonlake.jobs import load, publish, warehouse
 from seasonlake.operators import reports, titles
 from tests.builders import ABSENT, batch, record, tagged
 from tests.compare import bag
@@ -73,6 +74,15 @@ def test_the_nine_reports_in_their_order(catalog):
     }
 
 
+def test_reports_on_a_bucketed_copy_shuffle_no_item_rows(catalog, tmp_path, capsys, no_broadcast):
+    bucketed = warehouse.export_bucketed(catalog, "worked_copy", tmp_path, buckets=3)
+    expected = reports.standard_reports(catalog, 2024, "Isekai")
+    for name, report in reports.standard_reports(bucketed, 2024, "Isekai").items():
+        assert report.collect() == expected[name].collect()
+        report.explain()
+    assert not re.search(r"hashpartitioning\([^)]*(anime_id|mal_id)", capsys.readouterr().out)
+
+
 def test_a_theme_by_the_year_that_records_name(catalog):
     found = reports.theme_by_own_year(catalog, "Isekai").collect()
     assert found == [(None, 2024, 2), (2023, 2023, 1), (2024, 2024, 1)]

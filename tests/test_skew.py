@@ -5,7 +5,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from seasonlake.functions.frames import top_rows, upsert
-from seasonlake.functions.skew import Lookup, explode_range, repeat_rows, with_offsets
+from seasonlake.functions.skew import (
+    Lookup,
+    broadcast_if_small,
+    explode_range,
+    repeat_rows,
+    with_offsets,
+)
 from seasonlake.model import LONG, TEXT, schema
 from tests.compare import bag
 
@@ -28,6 +34,12 @@ def test_a_salted_lookup_spreads_a_hot_key_over_all_tasks(spark, build, no_broad
     assert max(size for _, size, _ in sizes) < 700_000
 
 
+def test_only_a_small_dimension_is_marked_for_broadcast(spark, capsys, no_broadcast):
+    for rows, expected in [(100, "BroadcastHashJoin"), (10**9, "SortMergeJoin")]:
+        spark.range(10**12).join(broadcast_if_small(spark.range(rows)), "id").explain()
+        assert expected in capsys.readouterr().out
+
+
 def test_ranges_are_complete_across_chunks_and_never_count_down(build):
     rows = build.frame(PAIRS, [(1, 11), (2, 2), (3, 1), (4, None)])
     expanded = explode_range(rows, "number", 2, F.col("value"), chunk_rows=3)
