@@ -61,6 +61,20 @@ class Lookup:
         return salted.join(slices, slice_key, how).drop("_salt")
 
 
+def join_sized_groups(
+    rows: DataFrame, groups: DataFrame, key: str, size: str, spread_by: str
+) -> DataFrame:
+    """Join ``rows`` to one row per ``key``, where both sides hold the key's number of rows.
+
+    Knowing ``size``, only large groups are sliced and, unlike in :class:`Lookup`, nothing is read
+    twice. That suits a join that is repeated.
+    """
+    slices = F.ceil(F.col(size) / CHUNK_ROWS)
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), slices))
+    copies = groups.withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1)))
+    return salted.join(copies.drop(size), [key, "_salt"]).drop("_salt")
+
+
 def spread(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Let all cores parse the JSON of a table that lies in too few files to occupy them.
 

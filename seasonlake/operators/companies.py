@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seasonlake.catalog import Catalog
-from seasonlake.functions.skew import Lookup, may_broadcast
+from seasonlake.functions.skew import Lookup, join_sized_groups, may_broadcast
 from seasonlake.session import default_settings, run_together
 from seasonlake.storage.scratch import Scratch, materialize
 
@@ -100,7 +100,7 @@ def _partner_counts(credits: DataFrame, scratch: Scratch) -> DataFrame:
 def _shared_credits(catalog: Catalog, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
     """The credits on items with a ``crew`` of two or more, and the companies that have any.
 
-    Both carry the company's total ``weight`` and its ``largest_item``.
+    Both carry the company's number of ``items``, its total ``weight`` and its ``largest_item``.
     """
     credits = _credits(catalog)
     crews = credits.groupBy("anime_id").agg(F.count("*").alias("crew")).where(F.col("crew") > 1)
@@ -108,11 +108,13 @@ def _shared_credits(catalog: Catalog, scratch: Scratch) -> tuple[DataFrame, Data
     shared = scratch.materialize(crew_sizes.join(credits, spread_by=["company_id"]))
     companies = scratch.materialize(
         shared.groupBy("company_id").agg(
+            F.count("*").alias("items"),
             F.sum(F.col("crew") - 1).alias("weight"),
             F.max_by("anime_id", "crew").alias("largest_item"),
         )
     )
-    return Lookup(companies, ["company_id"]).join(shared, spread_by=["anime_id"]), companies
+    described = Lookup(companies, ["company_id"]).join(shared, spread_by=["anime_id"])
+    return scratch.materialize(described), companies
 
 
 def _stake() -> Column:
@@ -137,7 +139,11 @@ class _PageRank:
 
         No item has more credits than there are ranks, so the same bound holds for the windows.
         """
-        by_item = self.credits.repartition("anime_id").sortWithinPartitions("anime_id")
+        by_item = (
+            self.credits.select("anime_id", "company_id", "weight")
+            .repartition("anime_id")
+            .sortWithinPartitions("anime_id")
+        )
         with default_settings(ranks.sparkSession, _COALESCE_CACHES):
             by_item.persist().count()
         try:
@@ -154,19 +160,17 @@ class _PageRank:
         """Ranks and pools are written out and joined, which works for any size and skew."""
         for _ in range(iterations):
             stakes = self.scratch.materialize(
-                Lookup(ranks, ["company_id"]).join(self.credits, spread_by=["anime_id"])
-            )
-            pools = self.scratch.materialize(
-                stakes.groupBy("anime_id").agg(F.sum(_stake()).alias("pool"))
+                join_sized_groups(self.credits, ranks, "company_id", "items", "anime_id")
             )
-            pooled = Lookup(pools, ["anime_id"]).join(stakes, spread_by=["company_id"])
-            ranks = self.scratch.materialize(self._draw(pooled, F.col("pool")))
+            pools = stakes.groupBy("anime_id", "crew").agg(F.sum(_stake()).alias("pool"))
+            pooled = join_sized_groups(stakes, pools, "anime_id", "crew", "company_id")
+            ranks = self.scratch.materialize(self._draw(pooled, F.col("pool"), "items"))
         return ranks
 
-    def _draw(self, stakes: DataFrame, pool: Column) -> DataFrame:
-        drawn = stakes.select("company_id", (pool - _stake()).alias("drawn"))
+    def _draw(self, stakes: DataFrame, pool: Column, *keep: str) -> DataFrame:
+        drawn = stakes.select("company_id", *keep, (pool - _stake()).alias("drawn"))
         influence = self.base + self.damping * F.sum("drawn")
-        return drawn.groupBy("company_id").agg(influence.alias("influence"))
+        return drawn.groupBy("company_id", *keep).agg(influence.alias("influence"))
 
 
 def company_rank(catalog: Catalog, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -178,10 +182,9 @@ def company_rank(catalog: Catalog, iterations: int = 20, damping: float = 0.85)
     with Scratch(spark) as scratch:
         credits, companies = _shared_credits(catalog, scratch)
         total = max(companies.count(), 1)
-        weighted = credits.select("anime_id", "company_id", "weight")
-        page_rank = _PageRank(weighted, (1 - damping) / total, damping, scratch)
+        page_rank = _PageRank(credits.drop("largest_item"), (1 - damping) / total, damping, scratch)
         iterate = page_rank.with_broadcasts if may_broadcast(spark, total) else page_rank.with_joins
-        start = companies.select("company_id", F.lit(1 / total).alias("influence"))
+        start = companies.select("company_id", "items", F.lit(1 / total).alias("influence"))
         ranks, partners = run_together(
             spark,
             [

@@ -1,6 +1,7 @@
 """Every ready-made query beside its DuckDB statement, and what its plan may not contain."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
@@ -26,8 +27,26 @@ def statement_of(name: str) -> str | None:
 
 
 @pytest.fixture(scope="module")
-def odd_folder(tmp_path_factory):
-    return write_folder(tmp_path_factory.mktemp("odd"), seed=1)
+def checks(request, spark, test_data, tmp_path_factory):
+    """The outcome of each selected comparison. They mostly wait, so several run at a time."""
+    folders = {
+        "sample": test_data / "sf0.01",
+        "odd": write_folder(tmp_path_factory.mktemp("odd"), seed=1),
+    }
+
+    def check(name, tables):
+        result = QUERIES[name](spark, str(folders[tables]))
+        if name in WITHOUT_SQL:
+            return result, len(result.collect())
+        return result, assert_matches_sql(result, statement_of(name), folders[tables])
+
+    selected = [
+        (item.callspec.params["name"], item.callspec.params["tables"])
+        for item in request.session.items
+        if "checks" in item.fixturenames
+    ]
+    with ThreadPoolExecutor(4) as pool:
+        return {case: pool.submit(check, *case) for case in selected}
 
 
 @pytest.fixture
@@ -43,20 +62,12 @@ def test_every_query_with_a_fixed_result_has_a_statement():
     assert {name for name in QUERIES if not statement_of(name)} == WITHOUT_SQL
 
 
-@pytest.mark.parametrize("name", sorted(QUERIES.keys() - WITHOUT_SQL))
-def test_on_the_sample_tables(spark, test_data, plan_of, name):
-    result = QUERIES[name](spark, str(test_data / "sf0.01"))
-    assert assert_matches_sql(result, statement_of(name), test_data / "sf0.01") > 0
-    assert not UNSCALABLE.search(plan_of(result))
-
-
+@pytest.mark.parametrize("tables", ["sample", "odd"])
 @pytest.mark.parametrize("name", sorted(QUERIES))
-def test_on_odd_rows(spark, odd_folder, name):
-    result = QUERIES[name](spark, str(odd_folder))
-    if name in WITHOUT_SQL:
-        assert result.collect()
-    else:
-        assert assert_matches_sql(result, statement_of(name), odd_folder) > 0
+def test_result_and_plan(checks, plan_of, name, tables):
+    result, rows = checks[name, tables].result()
+    assert rows > 0
+    assert not UNSCALABLE.search(plan_of(result))
 
 
 @pytest.mark.parametrize(
