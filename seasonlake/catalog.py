@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seasonlake import model
+from seasonlake.functions.dates import utc_time
 from seasonlake.storage.store import Table, TableStore
 
 DATASETS = {
@@ -105,9 +106,17 @@ class Catalog:
         return table.select_from(self.dataset(table.dataset))
 
     def register_views(self, prefix: str = "") -> None:
-        """Make the 14 tables readable by name in ``spark.sql``."""
-        for name in TABLES:
-            self.table(name).createOrReplaceTempView(prefix + name)
+        """Make the 14 tables readable by name in ``spark.sql``.
+
+        One more view, ``anime_airings``, is the schedule with its UTC ``aired_at`` and
+        ``aired_year``, so that SQL can date rows exactly as the reports do.
+        """
+        views = {name: self.table(name) for name in TABLES}
+        views["anime_airings"] = self.schedule.withColumn(
+            "aired_at", utc_time(F.col("aired_from"))
+        ).withColumn("aired_year", F.year("aired_at"))
+        for name, rows in views.items():
+            rows.createOrReplaceTempView(prefix + name)
 
 
 class CatalogStore(TableStore):

@@ -9,7 +9,7 @@ from importlib import import_module
 from pyspark.sql import DataFrame, SparkSession
 
 from seasonlake import model, plans
-from seasonlake.catalog import CatalogStore, open_catalog
+from seasonlake.catalog import DATASETS, CatalogStore, open_catalog
 from seasonlake.jobs import archive, load, maintenance, publish, snapshots
 from seasonlake.jobs.collect import collect_and_load
 from seasonlake.jobs.replay import replay_failed_fetches
@@ -94,6 +94,12 @@ def _years(args: Arguments, default: tuple[int, int] = model.DEFAULT_YEARS) -> t
     return tuple(args.years or default)
 
 
+def _table_sizes(store: CatalogStore) -> DataFrame:
+    """Row counts come from Parquet's metadata, so this is cheap on a catalog of any size."""
+    sizes = totals.row_counts({"current": store.catalog()}, DATASETS)
+    return sizes.drop("state").orderBy("table_name")
+
+
 @_command("collect", "--data", "--catalog", "--ledgers", "--years", "--media-type", *_LOAD_FLAGS)
 def _collect(spark: SparkSession, args: Arguments) -> DataFrame:
     """Load landed tag lists and listings into a catalog."""
@@ -107,7 +113,7 @@ def _collect(spark: SparkSession, args: Arguments) -> DataFrame:
         args.media_type,
         _load_options(args),
     )
-    return totals.table_totals(store.catalog())
+    return _table_sizes(store)
 
 
 @_command("load", "--data", "--catalog", "--ledgers", "--years-per-commit", *_LOAD_FLAGS)
@@ -119,7 +125,7 @@ def _load(spark: SparkSession, args: Arguments) -> DataFrame:
     else:
         load.load_by_year(store, rows, _load_options(args), years_per_commit=args.years_per_commit)
     LedgerFolder(spark, args.ledgers).write("load_errors", load_errors(store.read("batch_log")))
-    return totals.table_totals(store.catalog())
+    return _table_sizes(store)
 
 
 @_command("import", "--data", "--catalog")
@@ -127,7 +133,7 @@ def _import(spark: SparkSession, args: Arguments) -> DataFrame:
     """Append an exported catalog to a catalog folder as it is."""
     store = CatalogStore(spark, args.catalog)
     load.import_catalog(store, DataFolder(spark, args.data).catalog)
-    return totals.table_totals(store.catalog())
+    return _table_sizes(store)
 
 
 @_command("replay", "--data", "--catalog", "--ledgers", "--media-type", *_LOAD_FLAGS)
@@ -163,7 +169,7 @@ def _load_snapshots(spark: SparkSession, args: Arguments) -> DataFrame:
     store = snapshots.load_snapshots(
         files, args.catalog, args.ledgers, args.snapshots, _load_options(args)
     )
-    return totals.table_totals(store.catalog())
+    return _table_sizes(store)
 
 
 @_command("backfill", "--data", "--output", "--ledgers", "--years", "--media-types")
@@ -193,7 +199,7 @@ def _compact(spark: SparkSession, args: Arguments) -> DataFrame:
     """Remove repeated detail rows."""
     store = CatalogStore(spark, args.catalog)
     maintenance.compact_details(store)
-    return totals.table_totals(store.catalog())
+    return _table_sizes(store)
 
 
 @_command("consolidate", "--catalog")

@@ -4,8 +4,9 @@ Adaptive execution splits a hot join key only if no later step relies on the joi
 and never splits an expansion or a window. These helpers do not depend on it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -88,6 +89,21 @@ def spread(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.repartition(cores, *key)
 
 
+def thin_repeats(rows: DataFrame) -> DataFrame:
+    """Drop the repeats within each Arrow batch of a few flat columns, without a shuffle.
+
+    A batch ``dropDuplicates`` does this by itself. A streaming one sends every copy of a hot key to
+    the one task that holds the key's state.
+    """
+
+    def distinct_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).cast(batch.schema).to_batches()
+
+    return rows.mapInArrow(distinct_rows, rows.schema)
+
+
 def explode_range(
     rows: DataFrame, name: str, first: int, last: Column, chunk_rows: int = CHUNK_ROWS
 ) -> DataFrame:

@@ -1,7 +1,7 @@
 """The network of studios and producers that are credited on the same items.
 
-An item with k companies stands for k * (k - 1) partnerships. Nothing here lists them: all work is
-done on the credits themselves.
+An item with k companies stands for k * (k - 1) partnerships. No table of them is built: groups
+and ranks are computed on the credits themselves, and partners are counted with bit masks.
 """
 
 from dataclasses import dataclass
@@ -14,6 +14,8 @@ from seasonlake.functions.skew import Lookup, join_sized_groups, may_broadcast
 from seasonlake.session import default_settings, run_together
 from seasonlake.storage.scratch import Scratch, materialize
 
+# A credit is expanded to the masks of its item only if the item has at most this many companies.
+_SMALL_CREW = 64
 _ITERATIONS_PER_PLAN = 4
 _COALESCE_CACHES = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
@@ -63,14 +65,15 @@ def company_groups(catalog: Catalog) -> DataFrame:
         .agg(F.min("low").alias("group_id"))
     )
     sizes = scratch.materialize(members.groupBy("group_id").agg(F.count("*").alias("group_size")))
-    return members.join(sizes, "group_id").select("company_id", "group_id", "group_size")
+    sized = Lookup(sizes, ["group_id"]).join(members, spread_by=["company_id"])
+    return sized.select("company_id", "group_id", "group_size")
 
 
 def _partner_counts(credits: DataFrame, scratch: Scratch) -> DataFrame:
     """The exact number of distinct ``partners`` of each company.
 
-    A company's largest item gives its size less one without being read, so one huge item costs
-    nothing. The crews of its other items are united as bit masks over blocks of 64 company ids.
+    Crews are united as bit masks over blocks of 64 company ids. Companies with the same large items
+    form a *circle*, for which those are united once; each company then adds its own small items.
     """
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod("company_id", 64).cast("int"))
     crews = scratch.materialize(
@@ -78,29 +81,37 @@ def _partner_counts(credits: DataFrame, scratch: Scratch) -> DataFrame:
             F.bit_or(bit).alias("members")
         )
     )
-    is_largest = F.col("anime_id") == F.col("largest_item")
-    unseen = F.col("members").bitwiseAND(F.bitwise_not(F.coalesce("counted", F.lit(0))))
-    from_other_items = (
-        credits.where(~is_largest)
-        .join(crews, "anime_id")
-        .groupBy("company_id", "largest_item", "block")
-        .agg(F.bit_or("members").alias("members"))
-        .join(crews.toDF("largest_item", "block", "counted"), ["largest_item", "block"], "left")
-        .select("company_id", F.bit_count(unseen).alias("partners"))
+
+    def united(rows: DataFrame, owner: str, name: str) -> DataFrame:
+        masks = rows.join(crews, "anime_id")
+        return masks.groupBy(owner, "block").agg(F.bit_or("members").alias(name))
+
+    large = credits.where(F.col("crew") > _SMALL_CREW)
+    fingerprint = F.array(*[F.bit_xor(F.xxhash64(F.lit(seed), "anime_id")) for seed in (1, 2)])
+    circles = scratch.materialize(large.groupBy("company_id").agg(fingerprint.alias("circle")))
+    one_of_each = circles.groupBy("circle").agg(F.min("company_id").alias("company_id"))
+    covered = scratch.materialize(united(large.join(one_of_each, "company_id"), "circle", "known"))
+    circle_sizes = covered.groupBy("circle").agg(F.sum(F.bit_count("known")).alias("met"))
+    through_large = Lookup(circle_sizes, ["circle"]).join(circles, spread_by=["company_id"])
+
+    unknown = F.col("members").bitwiseAND(F.bitwise_not(F.zeroifnull("known")))
+    through_small = (
+        united(credits.where(F.col("crew") <= _SMALL_CREW), "company_id", "members")
+        .join(circles, "company_id", "left")
+        .join(covered, ["circle", "block"], "left")
+        .select("company_id", F.bit_count(unknown).alias("met"))
     )
     return (
-        credits.where(is_largest)
-        .select("company_id", (F.col("crew") - 1).alias("partners"))
-        .unionByName(from_other_items)
+        through_small.unionByName(through_large.drop("circle"))
         .groupBy("company_id")
-        .agg(F.sum("partners").alias("partners"))
+        .agg((F.sum("met") - 1).alias("partners"))
     )
 
 
 def _shared_credits(catalog: Catalog, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
     """The credits on items with a ``crew`` of two or more, and the companies that have any.
 
-    Both carry the company's number of ``items``, its total ``weight`` and its ``largest_item``.
+    Both carry the company's number of such ``items`` and its total ``weight``.
     """
     credits = _credits(catalog)
     crews = credits.groupBy("anime_id").agg(F.count("*").alias("crew")).where(F.col("crew") > 1)
@@ -108,9 +119,7 @@ def _shared_credits(catalog: Catalog, scratch: Scratch) -> tuple[DataFrame, Data
     shared = scratch.materialize(crew_sizes.join(credits, spread_by=["company_id"]))
     companies = scratch.materialize(
         shared.groupBy("company_id").agg(
-            F.count("*").alias("items"),
-            F.sum(F.col("crew") - 1).alias("weight"),
-            F.max_by("anime_id", "crew").alias("largest_item"),
+            F.count("*").alias("items"), F.sum(F.col("crew") - 1).alias("weight")
         )
     )
     described = Lookup(companies, ["company_id"]).join(shared, spread_by=["anime_id"])
@@ -182,7 +191,7 @@ def company_rank(catalog: Catalog, iterations: int = 20, damping: float = 0.85)
     with Scratch(spark) as scratch:
         credits, companies = _shared_credits(catalog, scratch)
         total = max(companies.count(), 1)
-        page_rank = _PageRank(credits.drop("largest_item"), (1 - damping) / total, damping, scratch)
+        page_rank = _PageRank(credits, (1 - damping) / total, damping, scratch)
         iterate = page_rank.with_broadcasts if may_broadcast(spark, total) else page_rank.with_joins
         start = companies.select("company_id", "items", F.lit(1 / total).alias("influence"))
         ranks, partners = run_together(

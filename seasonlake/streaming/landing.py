@@ -37,10 +37,17 @@ class Landing:
         rows.select(self.row_schema.names).write.parquet(str(draft))
         draft.publish_as(folder / f"increment-{name}")
 
-    def stream(self) -> DataFrame:
+    def stream(self, max_bytes: int | None = None) -> DataFrame:
+        """All that has landed and will land.
+
+        ``max_bytes`` splits a backlog into several micro-batches. It cuts through increments, so it
+        suits the monitors but not the loader.
+        """
         SharedPath(self.spark, self.path).make_folder()
-        reader = self.spark.readStream.schema(self.row_schema)
-        return reader.option("recursiveFileLookup", True).parquet(str(self.path))
+        reader = self.spark.readStream.schema(self.row_schema).option("recursiveFileLookup", True)
+        if max_bytes is not None:
+            reader = reader.option("maxBytesPerTrigger", max_bytes)
+        return reader.parquet(str(self.path))
 
 
 def follow(

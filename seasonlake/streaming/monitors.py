@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from seasonlake.catalog import Catalog
 from seasonlake.functions.frames import upsert
-from seasonlake.functions.skew import Lookup
+from seasonlake.functions.skew import Lookup, thin_repeats
 from seasonlake.model import (
     ATTEMPT_KEY,
     BOOLEAN,
@@ -81,7 +81,7 @@ def hourly_health(responses: DataFrame) -> DataFrame:
     time, status = F.col("fetched_at"), F.col("status")
     hour_start = time.cast("date").cast(CLOCK_TIME) + F.make_dt_interval(hours=F.hour(time))
     return (
-        responses.select(*ATTEMPT_KEY, "status", hour_start.alias("hour_start"))
+        thin_repeats(responses.select(*ATTEMPT_KEY, "status", hour_start.alias("hour_start")))
         .dropDuplicates(ATTEMPT_KEY)
         .groupBy("hour_start", "media_type")
         .agg(
@@ -98,11 +98,11 @@ def hourly_health(responses: DataFrame) -> DataFrame:
 def yearly_tag_counts(records: DataFrame, catalog: Catalog) -> DataFrame:
     """Distinct items per listing year and known tag; for batches and streams."""
     return (
-        link_rows(well_formed_records(records, "tags"), "year")
-        .join(joins.tags(catalog), TAG_KEY)
-        .dropDuplicates(["year", *TAG_KEY, "anime_id"])
+        thin_repeats(link_rows(well_formed_records(records, "tags"), "year"))
+        .dropDuplicates()
         .groupBy("year", *TAG_KEY)
-        .agg(F.max("tag_name").alias("tag_name"), F.count("*").alias("anime_count"))
+        .agg(F.count("*").alias("anime_count"))
+        .join(joins.tags(catalog), TAG_KEY)
     )
 
 

@@ -51,8 +51,9 @@ def test_rank_and_partners_equal_those_from_listing_all_pairs(build, request, br
     assert {row.company_id: row.influence for row in found} == pytest.approx(ranks, rel=1e-10)
 
 
-def test_one_huge_crew_is_sliced_and_never_paired_up(build, no_broadcast):
-    crews = [range(60_000), [0, -1]]
+def test_huge_overlapping_crews_are_sliced_and_never_paired_up(build, no_broadcast):
+    far_apart = range(0, 60_000_000, 1_000)
+    crews = [far_apart[:50_000], far_apart[10_000:], [0, -1]]
     found = company_rank(catalog_of(build, crews), iterations=2)
     assert found.groupBy().sum("influence").first()[0] == pytest.approx(1)
-    assert bag(found, "partners") == {(59_999,): 59_999, (60_000,): 1, (1,): 1}
+    assert bag(found, "partners") == {(59_999,): 40_000, (49_999,): 19_999, (50_000,): 1, (1,): 1}

@@ -1,6 +1,7 @@
 """Validation and flattening of records. The corrupted ones are made up for these tests."""
 
 import json
+import random
 from collections import Counter
 
 from hypothesis import HealthCheck, given, settings
@@ -108,6 +109,25 @@ def test_validation_agrees_with_plain_python(build, changes):
     assert found == [reason_in_python(item) for item in records]
 
 
+def test_randomly_damaged_text_is_judged_as_by_pythons_parser(build):
+    chance = random.Random(8)
+    sound = json.dumps(record(score=7.5, genres=tagged(1), studios=[{"name": 'a"b'}], x=[None]))
+    pieces = ["", *'{}[]",:\\ \t\n0-.e\'/', "null", "[]", "\\u12"]
+
+    def damaged() -> str:
+        cut = chance.randint(0, len(sound))
+        return sound[:cut] + chance.choice(pieces) + sound[cut + chance.choice([0, 1, 2, 9]) :]
+
+    def expected(text: str) -> str | None:
+        try:
+            return reason_in_python(json.loads(text))
+        except json.JSONDecodeError:
+            return "not_object"
+
+    texts = [damaged() for _ in range(5_000)]
+    assert reasons(build, texts, *normalize.CHILD_FIELDS) == [expected(text) for text in texts]
+
+
 def test_an_item_row_keeps_nested_json_and_untrimmed_text(build):
     genres = [{"mal_id": 2, "name": None, "extra": [1.5]}, {"mal_id": 1}]
     item = record(

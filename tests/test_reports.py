@@ -95,6 +95,8 @@ def test_the_same_question_can_be_asked_in_sql(spark, catalog):
         GROUP BY name"""
     )
     assert dict(found.collect()) == {"Isekai": 4, "School": 2}
+    years = spark.sql("SELECT aired_year, count(*) FROM worked_anime_airings GROUP BY 1")
+    assert dict(years.collect()) == {None: 1, 2023: 3, 2024: 3}
 
 
 def test_ties_among_title_words_go_to_the_one_seen_first(build, catalog):

@@ -10,6 +10,7 @@ from seasonlake.functions.skew import (
     broadcast_if_small,
     explode_range,
     repeat_rows,
+    thin_repeats,
     with_offsets,
 )
 from seasonlake.model import LONG, TEXT, schema
@@ -40,6 +41,14 @@ def test_only_a_small_dimension_is_marked_for_broadcast(spark, capsys, no_broadc
         assert expected in capsys.readouterr().out
 
 
+def test_thinning_defuses_a_hot_row_and_loses_none(spark):
+    cold_id = F.when(F.col("id") % 3 > 0, F.col("id"))
+    rows = spark.range(30_000, numPartitions=2).select(cold_id.alias("key"), F.lit("text"))
+    thinned = bag(thin_repeats(rows))
+    assert thinned.keys() == bag(rows).keys()
+    assert thinned[None, "text"] <= 4
+
+
 def test_ranges_are_complete_across_chunks_and_never_count_down(build):
     rows = build.frame(PAIRS, [(1, 11), (2, 2), (3, 1), (4, None)])
     expanded = explode_range(rows, "number", 2, F.col("value"), chunk_rows=3)

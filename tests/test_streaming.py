@@ -97,6 +97,16 @@ def test_progress_follows_pages_and_attempts_in_any_order(spark, build, tmp_path
     ]
 
 
+def test_a_backlog_can_be_taken_in_small_micro_batches(spark, build, tmp_path):
+    landing = Landing(spark, tmp_path / "landing", model.LISTING_RESPONSES)
+    for attempt in (1, 2, 1):
+        landing.add(build.responses(response(page(), attempt=attempt)).coalesce(1))
+    stream = landing.stream(max_bytes=1)
+    monitors.start_fetch_health(stream, tmp_path / "out", tmp_path / "state").awaitTermination()
+    output = monitors.open_monitor(spark, tmp_path / "out")
+    assert (output.current().number, output.read("fetch_health").first().attempts) == (3, 2)
+
+
 def test_an_item_counts_once_per_year_and_known_tag(spark, build, tmp_path):
     catalog = build.catalog(taxonomy=[(1, "genres", "Action"), (2, "themes", None)])
     item = record(1, genres=tagged(1, 1, 2), themes=tagged(2))
