@@ -18,16 +18,21 @@ BROADCAST_BYTES = 10 << 20
 SALTS = 1_024
 # The most rows that one input row expands to in place, or that one window adds up.
 CHUNK_ROWS = 20_000
+_ROW_GROUP_BYTES = 128 << 20
+
+
+def _stored_bytes(table: DataFrame) -> int:
+    """The size of the files behind a table, as the planner knows it without running a job."""
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
 def broadcast_if_small(dimension: DataFrame) -> DataFrame:
     """Mark a stored table such as the taxonomy for broadcast if the size of its files allows.
 
     Its few keys are all hot, so this holds even in a session without automatic broadcasts. A larger
-    table is left to a shuffle join and adaptive execution. No Spark job runs.
+    table is left to a shuffle join and adaptive execution.
     """
-    stored_bytes = dimension._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return F.broadcast(dimension) if stored_bytes <= BROADCAST_BYTES else dimension
+    return F.broadcast(dimension) if _stored_bytes(dimension) <= BROADCAST_BYTES else dimension
 
 
 def may_broadcast(spark: SparkSession, rows: int) -> bool:
@@ -80,11 +85,10 @@ def spread(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Let all cores parse the JSON of a table that lies in too few files to occupy them.
 
     Compressed JSON is small on disk and slow to parse. The later grouping by ``key`` reuses this
-    shuffle. A table with enough files is left alone, and so is parsed before any shuffle.
+    shuffle. A table with enough files or row groups is left alone and parsed before any shuffle.
     """
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if len(rows.inputFiles()) >= cores:
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if _stored_bytes(rows) >= cores * _ROW_GROUP_BYTES or len(rows.inputFiles()) >= cores:
         return rows
     return rows.repartition(cores, *key)
 

@@ -53,6 +53,43 @@ def test_themes_are_ranked_well_on_items_that_the_model_never_saw(data):
     assert list(again.probability) == pytest.approx(list(found.probability))
 
 
+@pytest.fixture(scope="module")
+def planted(build):
+    """Scores that follow from genre and studio, and a theme that follows from a title word."""
+    chance = random.Random(9)
+    anime = [{"mal_id": -1, "title": None}, {"mal_id": -2, "title": "Unheard Words"}]
+    links = [(None, "genres", 1), (-2, "genres", None), (-2, "genres", 77), (-9, "themes", 1)]
+    credits = [(None, "studios", 1), (-2, "studios", None), (-2, "producers", 77)]
+    for mal_id in range(1_000):
+        genre, studio, has_theme = chance.randrange(3), chance.randrange(4), chance.random() < 0.2
+        title = f"{'Portal' if has_theme else 'Garden'} {chance.choice(['Days', 'Nights'])}"
+        anime.append({"mal_id": mal_id, "title": title, "score": 4.0 + genre + studio / 2})
+        links += [(mal_id, "genres", genre)] * 2 + [(mal_id, "themes", 1)] * has_theme
+        credits += [(mal_id, "studios", studio)] * chance.randint(1, 3)
+    return build.catalog(
+        anime=anime, anime_tags=links, anime_companies=credits, taxonomy=[(1, "themes", "Isekai")]
+    )
+
+
+def test_planted_genre_and_studio_effects_are_recovered(planted):
+    found = by_id(predict_scores(planted))
+    test = found[found.split == "test"]
+    assert (test.score - test.predicted_score).abs().max() < 0.15
+    assert list(found.split[[-1, -2]]) == ["unscored", "unscored"]
+    assert found.predicted_score[[-1, -2]].between(5.5, 6).all()
+
+
+def test_a_planted_title_word_gives_the_theme_away(build, planted):
+    found = by_id(predict_theme(planted, build.stop_words(), "Isekai"))
+    assert len(found) == 1_002
+    assert ((found.probability > 0.5) == found.has_theme).all()
+
+
+def test_planted_tag_sets_each_get_their_own_cluster(planted):
+    found = by_id(cluster_items(planted))
+    assert (len(found), found.cluster_id.nunique()) == (1_001, 7)
+
+
 @pytest.mark.parametrize("scores", [{5: 9.0}, {1: 7.0, 2: None}, {1: 2.0, 2: 8.0, 3: math.nan}])
 def test_models_answer_without_features_or_training_items(build, scores):
     catalog = build.catalog(anime=[{"mal_id": n, "score": score} for n, score in scores.items()])
