@@ -69,7 +69,7 @@ _OPTIONS = {
     "--reject-records": {"action": "store_true", "help": "hold back bad records, not batches"},
     "table": {"choices": ("fetch_health", "listing_progress")},
     "statement": {"help": "Spark SQL over the 14 tables"},
-    "name": {"choices": ready_made_queries(), "metavar": "NAME", "help": "one of %(choices)s"},
+    "name": {"choices": ready_made_queries(), "metavar": "NAME", "help": "see the command queries"},
 }
 _LOAD_FLAGS = ("--distinct-details", "--reject-records")
 _STREAM_OPTIONS = ("--landing", "--checkpoint", "--interval")
@@ -282,6 +282,13 @@ def _query(spark: SparkSession, args: Arguments) -> DataFrame:
     return ready_made_queries()[args.name](spark, args.data)
 
 
+def describe_queries() -> str:
+    """Each ready-made query with the first line of its description."""
+    return "\n".join(
+        f"{name}: {query.__doc__.splitlines()[0]}" for name, query in ready_made_queries().items()
+    )
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="seasonlake")
     parser.add_argument("--rows", type=int, default=50, help="number of result rows to print")
@@ -291,11 +298,15 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(handler=handler, save=None)
         for option in options:
             command.add_argument(option, **_OPTIONS[option])
+    commands.add_parser("queries", help="List the ready-made queries.").set_defaults(handler=None)
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
+    if args.handler is None:
+        print(describe_queries())
+        return
     spark = SparkSession.getActiveSession() or build_session()
     result = args.handler(spark, args)
     if args.save:

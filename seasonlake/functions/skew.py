@@ -84,7 +84,7 @@ def join_sized_groups(
 def spread(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Let all cores parse the JSON of a table that lies in too few files to occupy them.
 
-    Compressed JSON is small on disk and slow to parse. The later grouping by ``key`` reuses this
+    Compressed JSON is small on disk and slow to parse. A later grouping by ``key`` reuses this
     shuffle. A table with enough files or row groups is left alone and parsed before any shuffle.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism

@@ -7,6 +7,7 @@ from seasonlake.catalog import Catalog
 from seasonlake.functions.dates import utc_year
 from seasonlake.functions.frames import first_by, union_all
 from seasonlake.functions.json import JsonNode, parse_document
+from seasonlake.functions.skew import spread
 from seasonlake.model import TAG_KEY, TAG_KINDS
 from seasonlake.operators import joins
 from seasonlake.storage.scratch import materialize
@@ -52,7 +53,8 @@ def tag_copy_drift(catalog: Catalog) -> DataFrame:
     The JSON is that of the first sighting, while links keep coming from later ones.
     """
     copies = catalog.items(*[f"{kind}_json" for kind in TAG_KINDS]).toDF("anime_id", *TAG_KINDS)
-    parsed, array = parse_document(copies.unpivot("anime_id", TAG_KINDS, "kind", "json"), "json")
+    arrays = spread(copies, ["anime_id"]).unpivot("anime_id", TAG_KINDS, "kind", "json")
+    parsed, array = parse_document(arrays.where(F.col("json") != "[]"), "json")
     in_json = (
         parsed.select("anime_id", "kind", F.inline(array.cast("array<struct<mal_id: variant>>")))
         .select("anime_id", "kind", JsonNode(F.col("mal_id")).integer().alias("tag_id"))

@@ -24,7 +24,8 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for path in Path(data_dir).glob("*.parquet"):
         files = f"{path}/*.parquet" if path.is_dir() else path
-        connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
+        rows = f"read_parquet('{files}', hive_partitioning = false)"
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM {rows}")
     return connection
 
 

@@ -84,6 +84,7 @@ def test_monitoring_landed_responses(spark, test_data, run, tmp_path):
 
 
 def test_a_ready_made_query_runs_by_name_and_an_unknown_one_is_refused(run):
+    assert "reports.top_genres: Genres by" in run("queries")
     assert "genre_name" in run("query reports.top_genres --data DATA")
     with pytest.raises(SystemExit):
         run("query reports.top_genre --data DATA")
