@@ -53,13 +53,13 @@ class Lookup:
     def __init__(self, table: DataFrame, key: Sequence[str], size: int | None = None):
         self._table = table
         self._key = list(key)
-        self._is_small = may_broadcast(table.sparkSession, table.count() if size is None else size)
+        self.is_small = may_broadcast(table.sparkSession, table.count() if size is None else size)
 
     def join(
         self, rows: DataFrame, how: str = "inner", *, spread_by: Sequence[Column | str]
     ) -> DataFrame:
         """Join to ``rows``, in which the values of ``spread_by`` vary within a key."""
-        if self._is_small:
+        if self.is_small:
             return rows.join(F.broadcast(self._table), self._key, how)
         slice_key = [*self._key, "_salt"]
         salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), SALTS))

@@ -149,8 +149,13 @@ def import_catalog(store: CatalogStore, source: Catalog) -> None:
 
 def unloaded(store: CatalogStore, rows: DataFrame) -> DataFrame:
     """The rows whose batch the catalog has not seen. Its batch log is committed with its rows."""
-    seen = store.read("batch_log").where(F.col("origin") == LANDED_RECORDS).select(BATCH_KEY)
-    return Lookup(seen, BATCH_KEY).join(rows, "left_anti", spread_by=part_of_batch())
+    logged = store.read("batch_log").where(F.col("origin") == LANDED_RECORDS).select(BATCH_KEY)
+    seen = Lookup(logged, BATCH_KEY)
+    if not seen.is_small:
+        # Few of a long log's batches come again, and finding them spares a shuffle of the records.
+        repeated = rows.select(BATCH_KEY).distinct().join(logged, BATCH_KEY, "left_semi")
+        seen = Lookup(repeated, BATCH_KEY)
+    return seen.join(rows, "left_anti", spread_by=part_of_batch())
 
 
 def load_by_year(

@@ -51,12 +51,11 @@ def unpack_snapshot_files(files: DataFrame, ledgers: LedgerFolder) -> DataFrame:
 
 def _save_runs(store: TableStore, responses: DataFrame, ledgers: LedgerFolder) -> None:
     collected = CollectedListings.of(responses)
+    numbered = with_offsets(collected.kept_pages(), LISTING_KEY, "page", "records")
     pages, _ = run_together(
         store.spark,
         [
-            lambda: materialize(
-                with_offsets(collected.kept_pages(), LISTING_KEY, "page", "records")
-            ),
+            lambda: materialize(numbered),
             lambda: ledgers.write("fetch_errors", collected.failures()),
         ],
     )

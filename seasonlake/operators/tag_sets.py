@@ -132,6 +132,8 @@ def similar_items(
     The answer is exact. Items with equal tags are searched for once, and are represented by their
     ``limit + 1`` lowest ids, since no item can need more of them.
     """
+    if not 0 < threshold <= 1:
+        raise ValueError("the threshold must be above 0 and at most 1")
     scratch = Scratch(catalog.links.sparkSession)
     items = scratch.materialize(stored_tag_sets(catalog))
     sets = scratch.materialize(
@@ -163,6 +165,7 @@ def similar_items(
         .groupBy("tags")
         .agg(ranked.alias("shortlist"))
     )
+    # Both sides are read from files, so adaptive execution can split a very common set.
     without_self = F.filter("shortlist", lambda entry: entry["neighbour_id"] != F.col("anime_id"))
     return (
         items.join(shortlists, "tags")
