@@ -1,6 +1,7 @@
 """General DataFrame helpers: constants as rows, top rows, and one row per key."""
 
-from collections.abc import Iterable, Sequence
+import json
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -28,6 +29,12 @@ def constant_rows(spark: SparkSession, name: str, values: Iterable) -> DataFrame
     return spark.range(1, numPartitions=1).select(explode_values(values).alias(name))
 
 
+def literal_rows(spark: SparkSession, rows: Sequence[Mapping], schema: str) -> DataFrame:
+    """A small table of settings, held in the plan itself so that no Python worker is needed."""
+    parsed = F.from_json(F.lit(json.dumps(list(rows))), f"array<struct<{schema}>>")
+    return spark.range(1, numPartitions=1).select(F.inline(parsed))
+
+
 def top_rows(rows: DataFrame, ascending: Sequence[Column | str], limit: int) -> DataFrame:
     """The first ``limit`` rows in the given order, nulls first, with their ``place`` from 1.
 

@@ -48,17 +48,23 @@ class SharedPath:
         self._system.mkdirs(self._path)
 
     def read_text(self) -> str:
+        return self.read_bytes().decode("utf-8")
+
+    def read_bytes(self) -> bytes:
         stream = self._system.open(self._path)
         try:
-            return bytes(stream.readAllBytes()).decode("utf-8")
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
     def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode("utf-8"))
+
+    def write_bytes(self, data: bytes) -> None:
         """Write a new file; an existing one is an error."""
         stream = self._system.create(self._path, False)
         try:
-            stream.write(text.encode("utf-8"))
+            stream.write(data)
         finally:
             stream.close()
 
