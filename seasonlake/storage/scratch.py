@@ -34,6 +34,10 @@ class Scratch:
         return self
 
     def __exit__(self, *exception) -> None:
+        self.close()
+
+    def close(self) -> None:
+        """Remove the folder, once nothing will read from it any more."""
         self._folder.remove()
 
     def path(self, name: str) -> str:
