@@ -1,7 +1,8 @@
 """Numpy and Arrow helpers for the work inside a task."""
 
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import pairwise
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -37,20 +38,19 @@ def text_chunks(
         yield pa.concat_batches(held)
 
 
-def key_runs(batches: Iterable[pa.RecordBatch], key: Sequence[str]) -> Iterator[pa.RecordBatch]:
-    """One batch for each run of rows that agree in the integer columns ``key``."""
-    held, held_key = [], None
-    for batch in filter(len, batches):
-        keys = np.column_stack([batch[name].to_numpy() for name in key])
-        cuts = np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1
-        for start, stop in pairwise([0, *cuts.tolist(), len(batch)]):
-            if held and held_key != keys[start].tolist():
-                yield pa.concat_batches(held)
-                held = []
-            held.append(batch.slice(start, stop - start))
-            held_key = keys[start].tolist()
-    if held:
-        yield pa.concat_batches(held)
+def key_runs(
+    batches: Iterable[pa.RecordBatch], key: Sequence[str]
+) -> Iterator[Iterator[pa.RecordBatch]]:
+    """The batches of each run of rows that agree in the integer columns ``key``."""
+
+    def pieces() -> Iterator[tuple[list[int], pa.RecordBatch]]:
+        for batch in filter(len, batches):
+            keys = np.column_stack([batch[name].to_numpy() for name in key])
+            cuts = np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1
+            for start, stop in pairwise([0, *cuts.tolist(), len(batch)]):
+                yield keys[start].tolist(), batch.slice(start, stop - start)
+
+    return (map(itemgetter(1), run) for _, run in groupby(pieces(), itemgetter(0)))
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

@@ -9,12 +9,15 @@ from importlib.resources import files
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from seasonlake.session import default_settings
 from seasonlake.storage.paths import SharedPath
 from seasonlake.storage.scratch import Scratch
 
-BatchFunction = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+Rows = pa.RecordBatch | pa.Table
+BatchFunction = Callable[[Iterator[pa.RecordBatch]], Iterator[Rows]]
 
 # Once a step is written to shared storage, nothing can need its shuffle files again.
 _STEPWISE = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -37,18 +40,36 @@ def _ship_library(spark: SparkSession) -> None:
     spark.sparkContext.addPyFile(path.absolute())
 
 
-def map_batches(rows: DataFrame, function: BatchFunction, schema: str) -> DataFrame:
+def _conformer(spark: SparkSession, schema: StructType | str) -> Callable[[Rows], pa.Table]:
+    """A function that gives rows the columns of ``schema``, with null for those that they lack."""
+    _ship_library(spark)
+    fields = to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
+
+    def conform(rows: Rows) -> pa.Table:
+        present = dict(zip(rows.column_names, rows.columns, strict=True))
+        absent = {f.name: pa.nulls(len(rows), f.type) for f in fields if f.name not in present}
+        return pa.table(present | absent).select(fields.names)
+
+    return conform
+
+
+def map_batches(rows: DataFrame, function: BatchFunction, schema: StructType | str) -> DataFrame:
     """Pass each partition through ``function`` as a stream of Arrow batches."""
-    _ship_library(rows.sparkSession)
-    return rows.mapInArrow(lambda batches: function(batches), schema)
+    conform = _conformer(rows.sparkSession, schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for result in function(batches):
+            yield from conform(result).to_batches()
+
+    return rows.mapInArrow(run, schema)
 
 
 def map_groups(
-    rows: DataFrame, key: Sequence[str], function: Callable[[pa.Table], pa.Table], schema: str
+    rows: DataFrame, key: Sequence[str], function: Callable[[pa.Table], Rows], schema: str
 ) -> DataFrame:
     """Pass each group through ``function``. The caller must have bounded the groups' size."""
-    _ship_library(rows.sparkSession)
-    return rows.groupBy(*key).applyInArrow(lambda group: function(group), schema)
+    conform = _conformer(rows.sparkSession, schema)
+    return rows.groupBy(*key).applyInArrow(lambda group: conform(function(group)), schema)
 
 
 def map_cogroups(
@@ -59,9 +80,9 @@ def map_cogroups(
     schema: str,
 ) -> DataFrame:
     """Like :func:`map_groups`, for the groups that two tables have for one key."""
-    _ship_library(left.sparkSession)
+    conform = _conformer(left.sparkSession, schema)
     both = left.groupBy(key).cogroup(right.groupBy(key))
-    return both.applyInArrow(lambda first, second: function(first, second), schema)
+    return both.applyInArrow(lambda first, second: conform(function(first, second)), schema)
 
 
 @contextmanager
