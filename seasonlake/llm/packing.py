@@ -1,0 +1,68 @@
+"""Arrays on their way between tasks: packed to be stored, and cut into letters to be shuffled.
+
+Spark then handles one row per sender and receiver, and not one per element.
+"""
+
+import pickle
+
+import numpy as np
+import pyarrow as pa
+import zstandard
+
+from seasonlake.llm.arrays import lists_of
+
+
+def pack(*arrays: np.ndarray) -> bytes:
+    """Compress flat arrays byte position by byte position, rising ones as their differences."""
+    compress = zstandard.ZstdCompressor(level=1).compress
+    packed = []
+    for array in arrays:
+        values = array.view(f"<u{array.itemsize}")
+        steps = np.diff(values, prepend=values.dtype.type(0))
+        is_rising = array.dtype.kind in "iu" and 2 * (steps < values // 4).sum() > len(values)
+        columns = (steps if is_rising else values).view(np.uint8).reshape(-1, array.itemsize)
+        used = int(np.bitwise_or.reduce(steps if is_rising else values)).bit_length()
+        planes = [compress(columns[:, byte].tobytes()) for byte in range(-(-used // 8))]
+        packed.append((array.dtype.str, len(array), bool(is_rising), planes))
+    return pickle.dumps(packed)
+
+
+def unpack(value: pa.Scalar) -> list[np.ndarray]:
+    """The arrays of a cell that :func:`pack` filled."""
+    arrays = []
+    for dtype, length, is_rising, planes in pickle.loads(value.as_buffer()):
+        columns = np.zeros((length, np.dtype(dtype).itemsize), np.uint8)
+        for byte, plane in enumerate(planes):
+            columns[:, byte] = np.frombuffer(zstandard.decompress(plane), np.uint8)
+        array = columns.reshape(-1).view(dtype)
+        arrays.append(array.cumsum(dtype=dtype) if is_rising else array)
+    return arrays
+
+
+def runs_of(receivers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The value and the length of each run of equal receivers."""
+    starts = np.flatnonzero(np.append(True, receivers[1:] != receivers[:-1]))
+    return receivers[starts].astype(np.int64), np.diff(starts, append=len(receivers))
+
+
+def letters(sender: int, receivers: np.ndarray, sizes: np.ndarray, **columns) -> pa.Table:
+    """One row per ``receiver``, with its next ``sizes`` elements of each of ``columns``."""
+    lists = {name: lists_of(values, sizes) for name, values in columns.items()}
+    return pa.table({"receiver": receivers, "sender": np.full(len(sizes), sender), **lists})
+
+
+class Inbox:
+    """The letters of one receiver, as whole arrays in the order of their senders."""
+
+    def __init__(self, rows: pa.Table):
+        self._rows = rows
+        self._order = np.argsort(rows["sender"].to_numpy())
+        self.receiver = rows["receiver"][0].as_py()
+        self.senders = rows["sender"].to_numpy()[self._order]
+
+    def sizes(self, name: str) -> np.ndarray:
+        lengths = [chunk.value_lengths().to_numpy() for chunk in self._rows[name].chunks]
+        return np.concatenate(lengths)[self._order]
+
+    def __getitem__(self, name: str) -> np.ndarray:
+        return self._rows[name].take(self._order).combine_chunks().flatten().to_numpy()
