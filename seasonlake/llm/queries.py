@@ -3,8 +3,25 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seasonlake.llm import licenses, line_dedup, mixing, sentence_pieces
-from seasonlake.llm.settings import RECIPE, tokenizer_model
+from seasonlake.llm import (
+    embedding_dedup,
+    html_extraction,
+    jaccard,
+    language_model,
+    licenses,
+    line_dedup,
+    mixing,
+    sentence_pieces,
+    toxicity,
+)
+from seasonlake.llm.settings import (
+    LANGUAGE_MODEL_FOLDS,
+    RECIPE,
+    TOXICITY_FOLDS,
+    is_held_out,
+    tokenizer_model,
+    toxicity_model,
+)
 from seasonlake.llm.tables import read_table
 
 
@@ -13,6 +30,36 @@ def mix_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixing.allocate(read_table(spark, data_dir, "documents"), RECIPE)
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    return html_extraction.extract_main_text(read_table(spark, data_dir, "pages"))
+
+
+def embedding_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each embedding, its class of near-duplicates and whether it is the one to keep."""
+    return embedding_dedup.near_duplicates(read_table(spark, data_dir, "embeddings"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being toxic. The held-out fifth shows how far to trust it."""
+    docs = read_table(spark, data_dir, "documents")
+    return toxicity.score(docs, toxicity_model(spark, data_dir)).select(
+        "doc_id",
+        is_held_out(TOXICITY_FOLDS).alias("held_out"),
+        "score",
+        (F.col("score") >= toxicity.CUTOFF).cast("int").alias("predicted"),
+        "n_windows",
+        "n_flagged_windows",
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How probable each document is under a model of nine tenths of the corpus."""
+    held_out = is_held_out(LANGUAGE_MODEL_FOLDS)
+    scores = language_model.score_documents(read_table(spark, data_dir, "documents"), ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
 def license_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which licenses each document names or quotes, and where."""
     return licenses.scan_licenses(read_table(spark, data_dir, "documents"))
@@ -24,6 +71,11 @@ def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "source", "text", "n_lines", "n_dropped_lines")
 
 
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, its class of texts that share three quarters of their five-word runs."""
+    return jaccard.near_duplicates(read_table(spark, data_dir, "documents"))
+
+
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with checksums of its ids and of their decoded text."""
     tokens = sentence_pieces.round_trip(read_table(spark, data_dir, "documents"), tokenizer_model())

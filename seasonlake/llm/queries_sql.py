@@ -1,5 +1,7 @@
 """The results of the ready-made queries in DuckDB SQL, where SQL can state them."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from seasonlake.llm import line_dedup
 
 TEXTS_WITHOUT_BOILERPLATE = rf"""
@@ -31,3 +33,53 @@ SELECT doc_id, source,
     coalesce(len(before), 0) AS n_lines, coalesce(len(before) - len(kept), 0) AS n_dropped_lines
 FROM split
 """
+
+# From "links" (a, b), which has each link in both directions.
+_REACH = """reach(a, b) AS (
+    SELECT a, b FROM links UNION SELECT reach.a, links.b FROM reach JOIN links ON reach.b = links.a
+), classes AS (
+    SELECT a, min(b) AS component_id, any_value(n_links) AS n_links
+    FROM reach JOIN (SELECT a, count(*) AS n_links FROM links GROUP BY a) USING (a)
+    GROUP BY a
+)"""
+
+NEAR_DUPLICATE_CLASSES = rf"""
+WITH RECURSIVE split AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}'), '[^ \t-\r]+'
+    ) AS words
+    FROM documents
+), sets AS (
+    SELECT doc_id, list_distinct(list_transform(
+        range(1, 1 + least(len(words), greatest(len(words) - 4, 1))),
+        lambda start: array_to_string(words[start:start + 4], ' ')
+    )) AS shingles
+    FROM split
+), entries AS (
+    SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets
+), links AS (
+    SELECT x.doc_id AS a, y.doc_id AS b
+    FROM entries x JOIN entries y ON x.shingle = y.shingle AND x.doc_id <> y.doc_id
+    GROUP BY a, b, x.size, y.size
+    HAVING 100 * count(*) >= 75 * (x.size + y.size - count(*))
+), {_REACH}
+SELECT doc_id, len(shingles) AS n_shingles, coalesce(component_id, doc_id) AS component_id,
+    coalesce(n_links, 0) AS n_links
+FROM sets LEFT JOIN classes ON a = doc_id
+"""
+
+EMBEDDING_CLASSES = f"""
+WITH RECURSIVE usable AS MATERIALIZED (
+    SELECT vec_id, embedding::DOUBLE[] AS vector
+    FROM embeddings
+    WHERE len(list_filter(embedding, lambda value: isfinite(value))) = len(embedding)
+        AND len(list_filter(embedding, lambda value: value <> 0)) > 0
+), links AS (
+    SELECT x.vec_id AS a, y.vec_id AS b
+    FROM usable x JOIN usable y ON len(x.vector) = len(y.vector) AND x.vec_id <> y.vec_id
+    WHERE list_cosine_similarity(x.vector, y.vector) >= 0.95
+), {_REACH}
+SELECT vec_id, coalesce(n_links, 0) AS n_links, coalesce(component_id, vec_id) AS component_id,
+    coalesce(component_id, vec_id) = vec_id AS kept
+FROM embeddings LEFT JOIN classes ON a = vec_id
+"""

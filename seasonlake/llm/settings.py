@@ -2,9 +2,28 @@
 
 import os
 
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
+
+from seasonlake.llm import toxicity
+from seasonlake.llm.compression_model import CompressionModel
 from seasonlake.llm.mixing import Recipe, cycled_weights
+from seasonlake.llm.tables import read_table
 
 RECIPE = Recipe(cycled_weights([5, 2, 1]), volume=1.5, max_epochs=2)
+TOXICITY_FOLDS = 5
+LANGUAGE_MODEL_FOLDS = 10
+
+
+def is_held_out(folds: int) -> Column:
+    """Whether a row's ``doc_id`` is in the one of so many folds that no model learns from."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds == 0
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> CompressionModel:
+    """The model that the folder's labelled documents give, without the held-out ones."""
+    labels = read_table(spark, data_dir, "labels").where(~is_held_out(TOXICITY_FOLDS))
+    return toxicity.train(read_table(spark, data_dir, "documents"), labels)
 
 
 def tokenizer_model(folder: str | None = None) -> str:
