@@ -26,10 +26,8 @@ from seasonlake.llm import arrays
 WINDOW_WORDS = 32
 STEM_LETTERS = 5
 DICTIONARY_BYTES = 1 << 17
-# A code tells of a class if that class's documents have it this many times as often...
+# A code tells of a class if that class's documents have it this many times as often, and clearly so.
 MIN_LIFT = 10.0
-# ...and the G statistic of the difference is this high, which chance gives once in 1,000 times.
-MIN_G = 10.8
 FOLDS = 4
 
 _WORD_BYTES = 16
@@ -37,6 +35,8 @@ _WORD_BYTES = 16
 _PADDING_WORDS = 3
 # The gains, in bytes, among which calibration picks the threshold for a window.
 _THRESHOLDS = (2, 4, 7, 10, 16, 24)
+# What it may take to be clear: G statistics that chance gives once in 10^3, 10^4 and 10^5 times.
+_CLARITIES = (10.8, 15.1, 19.5)
 _RIDGE = 0.3
 _WIDE_PUNCTUATION = "¡¿«»‘’‚“”„…–—、。"
 _SEPARATORS = bytes.maketrans(punctuation.encode(), b" " * len(punctuation))
@@ -122,24 +122,22 @@ class CompressionModel:
 def fit(texts: pa.Array, is_positive: np.ndarray, positive_share: float) -> CompressionModel:
     """Train on distinct texts, of a population of which ``positive_share`` is positive.
 
-    The threshold and the curve are calibrated on gains under dictionaries that did not see the
-    text. Without examples of both classes there is nothing to learn.
+    How clearly a word must tell, the threshold and the curve are calibrated on gains under
+    dictionaries that did not see the text. Without examples of both classes nothing is learned.
     """
     if is_positive.all() or not is_positive.any():
         return CompressionModel()
     trainer = _Trainer(CodedTexts.of(texts), is_positive)
-    coded, fold = trainer.texts, np.arange(len(texts)) % FOLDS
-    gains = np.zeros(coded.window_counts().sum(), np.int64)
-    for unseen in (fold == number for number in range(FOLDS)):
-        dictionaries = trainer.dictionaries(~unseen)
-        gains[np.repeat(unseen, coded.window_counts())] = dictionaries.gains(coded.select(unseen))
     sampled = is_positive.mean()
     weights = np.where(is_positive, positive_share / sampled, (1 - positive_share) / (1 - sampled))
-    _, coefficients, threshold = min(
-        (*_fit_curve(_features(coded, gains, threshold), is_positive, weights), threshold)
-        for threshold in _THRESHOLDS
+    _, coefficients, threshold, clarity = min(
+        (*_fit_curve(_features(trainer.texts, gains, least), is_positive, weights), least, clarity)
+        for clarity in _CLARITIES
+        for gains in [trainer.unseen_gains(clarity)]
+        for least in _THRESHOLDS
     )
-    return CompressionModel(trainer.dictionaries(fold >= 0), threshold, coefficients)
+    dictionaries = trainer.dictionaries(np.ones(len(texts), bool), clarity)
+    return CompressionModel(dictionaries, threshold, coefficients)
 
 
 class _Trainer:
@@ -156,15 +154,24 @@ class _Trainer:
         sightings = sightings[np.flatnonzero(np.diff(sightings, prepend=-1))]
         self._seen_in, self._seen = (sightings >> 32).astype(np.int32), sightings.astype(np.int32)
 
-    def dictionaries(self, chosen: np.ndarray) -> Dictionaries:
+    def unseen_gains(self, clarity: float) -> np.ndarray:
+        """The gains of all windows, each under dictionaries of the other folds."""
+        counts, fold = self.texts.window_counts(), np.arange(len(self._is_positive)) % FOLDS
+        gains = np.zeros(counts.sum(), np.int64)
+        for unseen in (fold == number for number in range(FOLDS)):
+            dictionaries = self.dictionaries(~unseen, clarity)
+            gains[np.repeat(unseen, counts)] = dictionaries.gains(self.texts.select(unseen))
+        return gains
+
+    def dictionaries(self, chosen: np.ndarray, clarity: float) -> Dictionaries:
         classes = [chosen & self._is_positive, chosen & ~self._is_positive]
         counts = [
             np.bincount(self._seen[members[self._seen_in]], minlength=len(self._codes))
             for members in classes
         ]
         return Dictionaries(
-            self._train(classes[0], _is_telling(counts[0], counts[1])),
-            self._train(classes[1], _is_telling(counts[1], counts[0])),
+            self._train(classes[0], _is_telling(counts[0], counts[1], clarity)),
+            self._train(classes[1], _is_telling(counts[1], counts[0], clarity)),
         )
 
     def _train(self, members: np.ndarray, is_telling: np.ndarray) -> bytes:
@@ -178,14 +185,14 @@ class _Trainer:
         return trained.as_bytes()
 
 
-def _is_telling(own: np.ndarray, other: np.ndarray) -> np.ndarray:
+def _is_telling(own: np.ndarray, other: np.ndarray, clarity: float) -> np.ndarray:
     """Which codes mark a class, given the number of its own and of other texts that have each."""
     share = (own.sum() + 1) / (own.sum() + other.sum() + 2)
 
     def term(count: np.ndarray, expected_share: float) -> np.ndarray:
         return count * np.log(np.maximum(count, 1) / (np.maximum(own + other, 1) * expected_share))
 
-    is_clear = 2 * (term(own, share) + term(other, 1 - share)) >= MIN_G
+    is_clear = 2 * (term(own, share) + term(other, 1 - share)) >= clarity
     return is_clear & (own > 1) & (own / share >= MIN_LIFT * other / (1 - share))
 
 
