@@ -4,10 +4,10 @@ from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A model keeps the most frequent features up to this number, which bounds its size.
-MAX_FEATURES = 1 << 18
 HOLD_OUT_ONE_IN = 5
 SEED = 17
+# The largest size that MLlib accepts, which makes it keep every token.
+_EVERY_TOKEN = 2**31 - 1
 
 
 def is_held_out() -> Column:
@@ -28,10 +28,11 @@ def tag_tokens(links: DataFrame) -> DataFrame:
     )
 
 
-def fit_vocabulary(
-    training: DataFrame, column: str = "tokens", size: int = MAX_FEATURES, min_rows: int = 1
-) -> CountVectorizerModel:
-    """A model that adds ``features``: a sparse vector with 1 for each known token of a row."""
+def fit_vocabulary(training: DataFrame, column: str = "tokens") -> CountVectorizerModel:
+    """A model that adds ``features``: a sparse vector with 1 for each known token of a row.
+
+    It knows every token of ``training``, so it suits tags, which a taxonomy bounds, and not words.
+    """
     return CountVectorizer(
-        inputCol=column, outputCol="features", binary=True, vocabSize=size, minDF=min_rows
+        inputCol=column, outputCol="features", binary=True, vocabSize=_EVERY_TOKEN
     ).fit(training)

@@ -1,7 +1,7 @@
 """Supervised models. Vocabulary and weights are fitted on training items only."""
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.functions import vector_to_array
+import math
+
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,12 +17,6 @@ from seasonlake.storage.scratch import materialize
 
 LOWEST_SCORE, HIGHEST_SCORE = 1.0, 10.0
 _SCORE_ATTRIBUTES = ("source", "rating", "approved")
-# Up to this many features, a regression is solved exactly from one pass over the items.
-_ONE_PASS_FEATURES = 1_000
-# Smoothing makes rarer words than this speak for the rarer label, whatever they mean.
-_MIN_WORD_ITEMS = 3
-# Every item has this token, so that a vocabulary is never empty.
-_ANY_ITEM = "item:any"
 
 
 def _is_training() -> Column:
@@ -41,11 +35,11 @@ def _estimate_from_tags(items: DataFrame, prior_items: float) -> DataFrame:
     if not spread:
         constant = (LOWEST_SCORE + HIGHEST_SCORE) / 2 if mean is None else mean
         return items.withColumn("estimate", F.lit(constant)).drop("tokens")
-    vocabulary = fit_vocabulary(training, size=_ONE_PASS_FEATURES)
+    vocabulary = fit_vocabulary(training)
     model = LinearRegression(
         labelCol="score",
         predictionCol="estimate",
-        solver="normal",
+        solver="l-bfgs",
         standardization=False,
         regParam=prior_items / count,
     ).fit(vocabulary.transform(training))
@@ -97,11 +91,25 @@ def predict_scores(catalog: Catalog, prior_items: float = 5.0) -> DataFrame:
     )
 
 
-def predict_theme(catalog: Catalog, stop_words: DataFrame, theme: str) -> DataFrame:
+def _token_evidence(training: DataFrame, prior_items: float) -> DataFrame:
+    """For each token, the log odds by which it speaks for the theme.
+
+    A token is judged as if ``prior_items`` average items had it too, so a rare one says little.
+    """
+    sightings = training.select(F.explode("tokens").alias("token"), "has_theme")
+    with_theme, without = F.count_if("has_theme"), F.count_if(~F.col("has_theme"))
+    share = sightings.agg((with_theme + 1) / (F.count("*") + 2)).first()[0]
+    odds = (with_theme / share + prior_items) / (without / (1 - share) + prior_items)
+    return materialize(sightings.groupBy("token").agg(F.ln(odds).alias("evidence")))
+
+
+def predict_theme(
+    catalog: Catalog, stop_words: DataFrame, theme: str, prior_items: float = 20.0
+) -> DataFrame:
     """Every item's ``probability`` of a theme by naive Bayes on title words and genres.
 
-    Fitting takes a single pass. Items without the tag and with a high probability are the ones to
-    look at first.
+    The model is a table with a row for every word, however many there are. Items without the tag
+    and with a high probability are the ones to look at first.
     """
     words = title_words(catalog.anime, stop_words).select("mal_id", F.col("word").alias("token"))
     genres = tag_tokens(catalog.links.where(F.col("kind") == "genres"))
@@ -113,16 +121,17 @@ def predict_theme(catalog: Catalog, stop_words: DataFrame, theme: str) -> DataFr
             "mal_id",
             F.when(is_held_out(), "test").otherwise("train").alias("split"),
             F.isnotnull("links").alias("has_theme"),
-            F.array_append("tokens", _ANY_ITEM).alias("tokens"),
+            "tokens",
         )
     )
-    training = items.where(_is_training()).withColumn("label", F.col("has_theme").cast("double"))
-    training_items, base_rate = training.agg(F.count("*"), F.avg("label")).first()
-    if training_items and 0 < base_rate < 1:
-        vocabulary = fit_vocabulary(training, min_rows=min(_MIN_WORD_ITEMS, training_items))
-        model = NaiveBayes().fit(vocabulary.transform(training))
-        items = model.transform(vocabulary.transform(items))
-        probability = vector_to_array(F.col("probability"))[1]
-    else:
-        probability = F.lit(0.5 if base_rate is None else base_rate)
-    return items.select("mal_id", "split", "has_theme", probability.alias("probability"))
+    training = items.where(_is_training())
+    with_theme, training_items = training.agg(F.count_if("has_theme"), F.count("*")).first()
+    prior = math.log((with_theme + 0.5) / (training_items - with_theme + 0.5))
+    tokens = items.withColumn("token", F.explode_outer("tokens")).drop("tokens")
+    log_odds = prior + F.zeroifnull(F.sum("evidence"))
+    return (
+        Lookup(_token_evidence(training, prior_items), ["token"])
+        .join(tokens, "left", spread_by=["mal_id"])
+        .groupBy("mal_id", "split", "has_theme")
+        .agg((1 / (1 + F.exp(-log_odds))).alias("probability"))
+    )

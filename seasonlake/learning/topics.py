@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seasonlake.catalog import Catalog
-from seasonlake.functions.frames import empty_frame, last_by, top_rows, top_rows_per_group
+from seasonlake.functions.frames import empty_frame, last_by, top_rows_per_group
 from seasonlake.functions.skew import Lookup
 from seasonlake.learning.features import SEED
 from seasonlake.model import DOUBLE, INT, TEXT, schema
@@ -20,7 +20,8 @@ from seasonlake.operators import joins
 from seasonlake.operators.titles import title_words
 from seasonlake.storage.scratch import Scratch
 
-MAX_VOCABULARY = 50_000
+# Neighbours are hashed into vectors of this width, so a model's size does not grow with the words.
+_PROFILE_WIDTH = 1 << 15
 _NEIGHBOUR_DISTANCE = 3
 # Two words are associated if they meet this often, this many times as often as by chance, and
 # with this log-likelihood ratio, which chance reaches once in a hundred times.
@@ -49,13 +50,15 @@ def _associations(words: DataFrame, scratch: Scratch) -> DataFrame:
         .agg(F.count("*").cast("double").alias("meetings"))
     )
     meetings, by_chance = F.col("meetings"), F.col("by_chance")
-    totals = pairs.groupBy("word").agg(F.sum(meetings).alias("of_word"))
-    all_meetings = pairs.agg(F.sum(meetings)).scalar()
+    totals = scratch.materialize(pairs.groupBy("word").agg(F.sum(meetings).alias("of_word")))
+    all_meetings, vocabulary = totals.agg(F.zeroifnull(F.sum("of_word")), F.count("*")).first()
     surprise = 2 * (meetings * F.ln(meetings / by_chance) - (meetings - by_chance))
+    frequent = Lookup(totals, ["word"], vocabulary).join(
+        pairs.where(meetings >= _MIN_MEETINGS), spread_by=["neighbour"]
+    )
     return (
-        pairs.where(meetings >= _MIN_MEETINGS)
-        .join(totals, "word")
-        .join(totals.toDF("neighbour", "of_neighbour"), "neighbour")
+        Lookup(totals.toDF("neighbour", "of_neighbour"), ["neighbour"], vocabulary)
+        .join(frequent, spread_by=["word"])
         .withColumn("by_chance", F.col("of_word") * F.col("of_neighbour") / all_meetings)
         .where((meetings >= _MIN_LIFT * by_chance) & (surprise >= _MIN_SURPRISE))
         .select("word", "of_word", "neighbour", (meetings - by_chance).alias("excess"))
@@ -65,30 +68,26 @@ def _associations(words: DataFrame, scratch: Scratch) -> DataFrame:
 def _word_topics(words: DataFrame, topics: int, scratch: Scratch) -> DataFrame:
     """Each associated word's topic, ``strength`` in excess meetings, and their share of all."""
     associations = scratch.materialize(_associations(words, scratch))
-    strengths = associations.groupBy("word").agg(
+    if associations.isEmpty():
+        return empty_frame(words.sparkSession, _WORD_TOPICS)
+    vocabulary = associations.groupBy("word").agg(
         F.sum("excess").alias("strength"),
         F.sum(F.col("excess") / F.col("of_word")).alias("specificity"),
         F.max("excess").alias("own_weight"),
     )
-    vocabulary = scratch.materialize(
-        top_rows(strengths, [-F.col("strength"), "word"], MAX_VOCABULARY)
-    )
-    size = vocabulary.count()
-    if not size:
-        return empty_frame(words.sparkSession, _WORD_TOPICS)
 
     # A word also describes itself, or two words that meet only each other would share nothing.
     edges = associations.select("word", "neighbour", "excess").union(
         vocabulary.select("word", "word", "own_weight")
     )
-    indices = vocabulary.select("word", F.col("place") - 1).toDF("neighbour", "index")
     entries = F.col("entries")
     profiles = scratch.materialize(
-        edges.join(indices, "neighbour")
+        edges.groupBy("word", F.pmod(F.hash("neighbour"), _PROFILE_WIDTH).alias("index"))
+        .agg(F.sum("excess").alias("excess"))
         .groupBy("word")
         .agg(F.sort_array(F.collect_list(F.struct("index", "excess"))).alias("entries"))
         .join(vocabulary, "word")
-        .withColumn("features", _sparse_vector(size, entries["index"], entries["excess"]))
+        .withColumn("features", _sparse_vector(_PROFILE_WIDTH, entries["index"], entries["excess"]))
     )
     model = KMeans(
         k=topics,

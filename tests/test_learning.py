@@ -1,5 +1,7 @@
 import math
 import random
+from itertools import product
+from string import ascii_lowercase
 
 import pandas as pd
 import pytest
@@ -10,6 +12,7 @@ from seasonlake.learning.clusters import cluster_items
 from seasonlake.learning.predictions import predict_scores, predict_theme
 from seasonlake.learning.topics import title_topics
 from seasonlake.sources.tables import DataFolder
+from tests.compare import bag
 
 
 @pytest.fixture(scope="module")
@@ -134,3 +137,27 @@ def test_planted_topics_and_their_change_of_fashion_are_found(build):
         (frozenset(magic), 2020): (0.25, None),
         (frozenset(magic), 2021): (1.0, 0.75),
     }
+
+
+def test_scores_follow_rare_tags_among_thousands(build):
+    chance = random.Random(11)
+    effects = {tag: chance.uniform(-2, 2) for tag in range(1_200, 2_500)}
+    anime, links = [], []
+    for mal_id in range(15_000):
+        rare = chance.randrange(1_200, 2_500)
+        anime.append({"mal_id": mal_id, "score": 6 + effects[rare]})
+        links += [(mal_id, "themes", tag) for tag in [rare, *chance.sample(range(1_200), 4)]]
+    found = by_id(predict_scores(build.catalog(anime=anime, anime_tags=links)))
+    test = found[found.split == "test"]
+    assert ((test.score - test.predicted_score) ** 2).mean() ** 0.5 <= 0.85 * test.score.std()
+
+
+def test_every_title_has_a_topic_however_many_words_there_are(build):
+    stems = ["".join(letters) for letters in product(ascii_lowercase[:13], repeat=4)][:26_000]
+    titles = [f"{stem}x {stem}y" for stem in stems] * 2
+    catalog = build.catalog(
+        anime=[{"mal_id": n, "title": title} for n, title in enumerate(titles)],
+        anime_aired_schedule=[(n, "2020-04-01") for n in range(len(titles))],
+    )
+    found = title_topics(catalog, build.stop_words(), topics=2)
+    assert bag(found.groupBy("year_count").sum("anime_count")) == {(52_000, 52_000): 1}
