@@ -3,10 +3,10 @@
 A set holds each tag once, so the tag vocabulary bounds it however often links repeat.
 """
 
-from functools import reduce
+import math
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seasonlake.catalog import Catalog
@@ -14,8 +14,10 @@ from seasonlake.functions.frames import empty_frame, top_rows_per_group
 from seasonlake.model import DOUBLE, INT, LONG, TAG_KEY, TEXT, schema
 from seasonlake.storage.scratch import Scratch, materialize
 
-# Sets of up to this many tags are matched through their subsets.
-NARROW_SET_TAGS = 16
+# In each ordering, a set is compared with this many of the sets that follow it.
+_FOLLOWERS = 4
+# The orderings that are added whenever the number of distinct sets doubles.
+ORDERINGS_PER_DOUBLING = 3.0
 
 _FREQUENT_SETS = schema(tag_set=TEXT, set_size=INT, anime_count=LONG, support=DOUBLE)
 
@@ -51,86 +53,64 @@ def frequent_tag_sets(catalog: Catalog, min_items: int = 5, one_in: int = 100) -
     ).where(F.col("set_size") >= 2)
 
 
-def _jaccard(shared: Column, size: Column, other_size: Column) -> Column:
-    return shared / (size + other_size - shared)
+def _jaccard(tags: Column | str, other_tags: Column | str) -> Column:
+    shared = F.array_size(F.array_intersect(tags, other_tags))
+    return shared / (F.array_size(tags) + F.array_size(other_tags) - shared)
 
 
-def _narrow_candidates(sets: DataFrame, threshold: float, limit: int, max_tags: int) -> DataFrame:
-    """For each narrow set, the ``limit`` most similar other narrow sets, without pairing them all.
+def compared_pairs(sets: DataFrame, orderings: int) -> DataFrame:
+    """``set_id``, ``other_id`` and ``similarity`` of the sets that come close in some ordering.
 
-    Two similar sets share a subset of at least ``threshold`` of each. Among the sets that contain
-    a subset, the smallest are the most similar through it, so each subset needs only its
-    ``limit + 1`` smallest sets: any set beyond them is matched or beaten by ``limit`` others.
+    An ordering sorts the sets by their MinHash signature: their tags' hashes, from the smallest.
+    The more similar two sets are, the longer the band at the start in which they tend to agree, and
+    the closer they come. Each set is compared with a fixed number of others, however wide it is and
+    however many sets share a band.
     """
-    mask, size = F.col("mask"), F.col("size")
-    subset_hash = reduce(
-        lambda left, right: left.bitwiseXOR(right),
-        [
-            F.when(mask.bitwiseAND(1 << index) != 0, F.col("hashes")[index]).otherwise(0)
-            for index in range(max_tags)
-        ],
-    )
-    all_tags = F.call_function("shiftleft", F.lit(1), size) - 1
-    subsets = (
-        sets.where(size <= max_tags)
-        .withColumn("hashes", F.transform("tags", lambda tag: F.xxhash64(tag)))
-        .withColumn("needs_others", F.array_size("members") <= limit)
+    tags = F.col("tags")
+    signature = F.sort_array(F.transform(tags, lambda tag: F.hash(F.col("ordering"), tag)))
+    in_order = Window.partitionBy("ordering", "stretch").orderBy("signature", "set_id")
+    followers = [
+        F.lead(F.struct(F.col("set_id").alias("other_id"), tags.alias("other_tags")), step)
+        for step in range(1, _FOLLOWERS + 1)
+    ]
+    return (
+        sets.select("set_id", F.transform(tags, lambda tag: F.xxhash64(tag)).alias("tags"))
         .repartition(sets.sparkSession.sparkContext.defaultParallelism, "set_id")
-        .withColumn("mask", F.explode(F.sequence(F.lit(1), all_tags)))
-        .withColumn("shared", F.bit_count(mask))
-        .where(F.col("shared") / size >= threshold)
-        .select(subset_hash.alias("subset"), "set_id", "size", "shared", "needs_others")
-    )
-    smallest = top_rows_per_group(subsets, ["subset"], ["size", "set_id"], limit + 1).select(
-        "subset", F.col("set_id").alias("other_id"), size.alias("other_size")
-    )
-    # Spark estimates the subsets to be no larger than the sets, and would broadcast them.
-    matches = (
-        subsets.where("needs_others")
-        .join(smallest.hint("merge"), "subset")
-        .withColumn("similarity", _jaccard(F.col("shared"), size, F.col("other_size")))
-        .where((F.col("set_id") != F.col("other_id")) & (F.col("similarity") >= threshold))
-        .groupBy("set_id", "other_id")
-        .agg(F.max("similarity").alias("similarity"))
+        .withColumn("ordering", F.explode(F.sequence(F.lit(1), F.lit(orderings))))
+        .withColumn("signature", signature)
+        .repartitionByRange("ordering", "signature")
+        .withColumn("stretch", F.spark_partition_id())
+        .withColumn("followers", F.array(*(follower.over(in_order) for follower in followers)))
+        .select("set_id", tags, F.inline(F.array_compact("followers")))
+        .select("set_id", "other_id", _jaccard(tags, "other_tags").alias("similarity"))
     )
-    best = top_rows_per_group(matches, ["set_id"], [F.desc("similarity"), "other_id"], limit)
-    return best.select("set_id", "other_id")
-
 
-def _wide_candidates(sets: DataFrame, threshold: float, max_tags: int) -> DataFrame:
-    """The pairs with a wide set that may be similar, in both directions, by prefix filtering.
 
-    With tags ordered from rare to common, two similar sets must share one of their first few.
-    """
-    size = F.col("size")
-    tags = sets.where(size / (max_tags + 1) >= threshold).select(
-        "set_id", "size", F.explode("tags").alias("tag")
-    )
-    prefix_length = size - F.floor(size * threshold) + 1
-    prefixes = (
-        tags.join(materialize(tags.groupBy("tag").count()), "tag")
-        .groupBy("set_id", "size")
-        .agg(F.sort_array(F.collect_list(F.struct("count", "tag")))["tag"].alias("tags"))
-        .select("set_id", "size", F.explode(F.slice("tags", 1, prefix_length)).alias("tag"))
+def _best_pairs(sets: DataFrame, threshold: float, limit: int, effort: float) -> DataFrame:
+    """For each set, the ``limit`` most similar of the other sets that it was compared with."""
+    orderings = math.ceil(effort * math.log2(sets.count() + 2))
+    both_ways = F.array(
+        F.struct("set_id", "other_id"),
+        F.struct(F.col("other_id").alias("set_id"), F.col("set_id").alias("other_id")),
     )
-    pairs = (
-        prefixes.where(size > max_tags)
-        .join(prefixes.toDF("other_id", "other_size", "tag"), "tag")
-        .where(F.struct("size", "set_id") > F.struct("other_size", "other_id"))
-        .where(F.col("other_size") / size >= threshold)
-        .select("set_id", "other_id")
+    matches = (
+        compared_pairs(sets, orderings)
+        .where(F.col("similarity") >= threshold)
+        .select(F.inline(both_ways), "similarity")
         .distinct()
     )
-    return pairs.union(pairs.select("other_id", "set_id"))
+    best = top_rows_per_group(matches, ["set_id"], [F.desc("similarity"), "other_id"], limit)
+    return best.select("set_id", "other_id")
 
 
 def similar_items(
-    catalog: Catalog, threshold: float = 0.6, limit: int = 5, narrow_tags: int = NARROW_SET_TAGS
+    catalog: Catalog, threshold: float = 0.6, limit: int = 5, effort: float = ORDERINGS_PER_DOUBLING
 ) -> DataFrame:
-    """For each item its ``limit`` most similar items by Jaccard similarity, from ``threshold`` up.
+    """For each item up to ``limit`` others, of the highest Jaccard similarity from ``threshold``.
 
-    The answer is exact. Items with equal tags are searched for once, and are represented by their
-    ``limit + 1`` lowest ids, since no item can need more of them.
+    Similarities are exact, but a neighbour can be missed; more ``effort`` misses fewer. Items with
+    equal tags are searched for once, and are represented by their ``limit + 1`` lowest ids, since
+    no item can need more of them.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
@@ -140,22 +120,15 @@ def similar_items(
         top_rows_per_group(items, ["tags"], ["anime_id"], limit + 1)
         .groupBy("tags")
         .agg(F.min("anime_id").alias("set_id"), F.collect_list("anime_id").alias("members"))
-        .withColumn("size", F.array_size("tags"))
     )
-    pairs = _narrow_candidates(sets, threshold, limit, narrow_tags).unionByName(
+    pairs = _best_pairs(sets, threshold, limit, effort).unionByName(
         sets.select("set_id", F.col("set_id").alias("other_id"))
     )
-    if not sets.where(F.col("size") > narrow_tags).isEmpty():
-        pairs = pairs.unionByName(_wide_candidates(sets, threshold, narrow_tags))
-
-    others = sets.select("set_id", "tags", "size", "members").toDF(
-        "other_id", "other_tags", "other_size", "other_members"
-    )
-    shared = F.array_size(F.array_intersect("tags", "other_tags"))
+    others = sets.toDF("other_tags", "other_id", "other_members")
     neighbours = (
         pairs.join(sets, "set_id")
         .join(others, "other_id")
-        .withColumn("similarity", _jaccard(shared, F.col("size"), F.col("other_size")))
+        .withColumn("similarity", _jaccard("tags", "other_tags"))
         .where(F.col("similarity") >= threshold)
         .select("tags", "similarity", F.explode("other_members").alias("neighbour_id"))
     )

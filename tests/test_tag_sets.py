@@ -2,9 +2,18 @@ import random
 from collections import Counter, defaultdict
 from itertools import combinations
 
+import numpy as np
 import pytest
+from pyspark.sql.types import ArrayType
 
-from seasonlake.operators.tag_sets import frequent_tag_sets, similar_items
+from seasonlake.model import LONG, TEXT, schema
+from seasonlake.operators.tag_sets import (
+    compared_pairs,
+    frequent_tag_sets,
+    similar_items,
+    stored_tag_sets,
+)
+from seasonlake.sources.tables import read_catalog
 from tests.compare import bag
 
 
@@ -21,21 +30,48 @@ def random_tag_sets(items, largest):
     return dict(enumerate(sets + sets[:10] + sets[:1] * 40))
 
 
-@pytest.mark.parametrize(("largest", "narrow_tags"), [(9, 16), (9, 4), (30, 10)])
-def test_neighbours_are_as_similar_as_those_from_comparing_all_pairs(build, largest, narrow_tags):
-    tag_sets = random_tag_sets(250, largest)
+def wide_tag_sets(items):
+    """Sets of 17 to 30 of 80 tags, in small families that differ by a few tags."""
+    chance, tags = random.Random(4), [("themes", number) for number in range(80)]
+    families = [chance.sample(tags, chance.randint(19, 28)) for _ in range(items // 4)]
+    chosen = chance.choices(families, k=items)
+    sets = [{*chance.sample(family, len(family) - 2), *chance.sample(tags, 2)} for family in chosen]
+    return dict(enumerate(sets))
 
-    def similarity(left, right):
-        return len(tag_sets[left] & tag_sets[right]) / len(tag_sets[left] | tag_sets[right])
 
-    found = defaultdict(dict)
-    for row in similar_items(catalog_of(build, tag_sets), narrow_tags=narrow_tags).collect():
+def assert_nearly_ideal(catalog, tag_sets):
+    tags = sorted(set().union(*tag_sets.values()))
+    vectors = np.array([[tag in own for tag in tags] for own in tag_sets.values()], float)
+    shared, sizes = vectors @ vectors.T, vectors.sum(axis=1)
+    similarities = shared / (sizes + sizes[:, None] - shared) - np.eye(len(sizes))
+    ideal = np.sort(similarities * (similarities >= 0.6))[:, -5:].sum()
+
+    place, found = {item: index for index, item in enumerate(tag_sets)}, defaultdict(dict)
+    for row in similar_items(catalog).collect():
         assert row.neighbour_id not in (row.mal_id, *found[row.mal_id])
-        assert row.similarity == similarity(row.mal_id, row.neighbour_id)
+        assert row.similarity == similarities[place[row.mal_id], place[row.neighbour_id]] >= 0.6
         found[row.mal_id][row.neighbour_id] = row.similarity
-    for item in tag_sets:
-        ideal = sorted(similarity(item, other) for other in tag_sets if other != item)[-5:]
-        assert sorted(found[item].values()) == [value for value in ideal if value >= 0.6]
+    assert max(map(len, found.values())) <= 5
+    assert sum(sum(own.values()) for own in found.values()) >= 0.97 * ideal > 0
+
+
+@pytest.mark.parametrize("tag_sets", [random_tag_sets(250, 9), wide_tag_sets(2_000)])
+def test_neighbours_are_nearly_as_similar_as_those_from_comparing_all_pairs(build, tag_sets):
+    assert_nearly_ideal(catalog_of(build, tag_sets), tag_sets)
+
+
+def test_neighbours_in_the_sample_catalog(spark, test_data):
+    catalog = read_catalog(spark, test_data / "sf0.01")
+    assert_nearly_ideal(catalog, dict(stored_tag_sets(catalog).collect()))
+
+
+def test_comparisons_grow_like_the_number_of_wide_sets(build):
+    def comparisons(items):
+        rows = [(item, list(map(str, tags))) for item, tags in wide_tag_sets(items).items()]
+        sets = build.frame(schema(set_id=LONG, tags=ArrayType(TEXT)), rows)
+        return compared_pairs(sets, orderings=3).count()
+
+    assert comparisons(20_000) == pytest.approx(10 * comparisons(2_000), rel=0.02)
 
 
 def test_only_stored_items_are_neighbours(build):
