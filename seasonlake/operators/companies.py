@@ -16,6 +16,8 @@ from seasonlake.storage.scratch import Scratch, materialize
 
 # A credit is expanded to the masks of its item only if the item has at most this many companies.
 _SMALL_CREW = 64
+# The credits of a large item meet its masks in slices of about this many.
+_SLICE_CREDITS = 256
 _ITERATIONS_PER_PLAN = 4
 _COALESCE_CACHES = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
@@ -69,22 +71,52 @@ def company_groups(catalog: Catalog) -> DataFrame:
     return sized.select("company_id", "group_id", "group_size")
 
 
-def _partner_counts(credits: DataFrame, scratch: Scratch) -> DataFrame:
-    """The exact number of distinct ``partners`` of each company.
+def crew_masks(credits: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each item's companies as bit masks (``members``) over a ``block`` of 64 company numbers.
 
-    Crews are united as bit masks over blocks of 64 company ids. Companies with the same large items
-    form a *circle*, for which those are united once; each company then adds its own small items.
+    Companies are numbered densely, in the order of their largest item, so that a large crew fills
+    its masks whatever the ids are.
     """
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod("company_id", 64).cast("int"))
-    crews = scratch.materialize(
-        credits.groupBy("anime_id", F.shiftright("company_id", 6).alias("block")).agg(
-            F.bit_or(bit).alias("members")
+    homes = credits.groupBy("company_id").agg(F.max(F.struct("crew", "anime_id")).alias("home"))
+    numbers = scratch.materialize(
+        homes.orderBy("home", "company_id").select(
+            "company_id", F.monotonically_increasing_id().alias("number")
         )
     )
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod("number", 64).cast("int"))
+    return scratch.materialize(
+        Lookup(numbers, ["company_id"])
+        .join(credits, spread_by=["anime_id"])
+        .groupBy("anime_id", "crew", F.shiftright("number", 6).alias("block"))
+        .agg(F.bit_or(bit).alias("members"))
+    )
+
+
+def with_masks(credits: DataFrame, masks: DataFrame) -> DataFrame:
+    """Each credit once for every mask of its item, with a large item spread over many tasks.
+
+    The number of tasks is fixed, because adaptive execution sees only the join's small input.
+    """
+    spark = credits.sparkSession
+    tasks = max(
+        spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
+    )
+    slices, key = F.ceil(F.col("crew") / _SLICE_CREDITS), ["anime_id", "slice"]
+    sliced = credits.withColumn("slice", F.pmod(F.xxhash64("company_id"), slices))
+    copies = masks.withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1))).drop("crew")
+    return sliced.repartition(tasks, *key).join(copies.repartition(tasks, *key).hint("merge"), key)
+
+
+def _partner_counts(credits: DataFrame, scratch: Scratch) -> DataFrame:
+    """The exact number of distinct ``partners`` of each company.
+
+    Crews are united as bit masks. Companies with the same large items form a *circle*, for which
+    those are united once; each company then adds its own small items.
+    """
+    masks = crew_masks(credits, scratch)
 
     def united(rows: DataFrame, owner: str, name: str) -> DataFrame:
-        masks = rows.join(crews, "anime_id")
-        return masks.groupBy(owner, "block").agg(F.bit_or("members").alias(name))
+        return with_masks(rows, masks).groupBy(owner, "block").agg(F.bit_or("members").alias(name))
 
     large = credits.where(F.col("crew") > _SMALL_CREW)
     fingerprint = F.array(*[F.bit_xor(F.xxhash64(F.lit(seed), "anime_id")) for seed in (1, 2)])

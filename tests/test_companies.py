@@ -3,8 +3,10 @@ from collections import Counter
 from itertools import pairwise, permutations
 
 import pytest
+from pyspark.sql import functions as F
 
-from seasonlake.operators.companies import company_groups, company_rank
+from seasonlake.operators.companies import company_groups, company_rank, crew_masks, with_masks
+from seasonlake.storage.scratch import Scratch
 from tests.compare import bag
 
 
@@ -57,3 +59,16 @@ def test_huge_overlapping_crews_are_sliced_and_never_paired_up(build, no_broadca
     found = company_rank(catalog_of(build, crews), iterations=2)
     assert found.groupBy().sum("influence").first()[0] == pytest.approx(1)
     assert bag(found, "partners") == {(59_999,): 40_000, (49_999,): 19_999, (50_000,): 1, (1,): 1}
+
+
+def test_one_item_with_sparse_company_ids_fills_its_masks_and_many_tasks(spark):
+    credits = spark.range(20_000).selectExpr(
+        "xxhash64(id) AS company_id", "1L AS anime_id", "20000L AS crew"
+    )
+    with Scratch(spark) as scratch:
+        credits = scratch.materialize(credits)
+        masks = crew_masks(credits, scratch)
+        assert masks.count() < 20_000 / 60
+        tasks = with_masks(credits, masks).groupBy(F.spark_partition_id()).count().collect()
+    shares = [task["count"] / sum(task["count"] for task in tasks) for task in tasks]
+    assert len(shares) == spark.sparkContext.defaultParallelism and max(shares) < 1.6 / len(shares)
