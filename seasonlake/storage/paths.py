@@ -69,7 +69,10 @@ class SharedPath:
             stream.close()
 
     def publish_as(self, target: SharedPath) -> None:
-        """Rename to a name that is still free, so that readers see all of it or nothing."""
+        """Rename to a name that is still free, so that readers see all of it or nothing.
+
+        Checking and renaming are two steps, so this is no lock unless the rename refuses too.
+        """
         if target.exists() or not self._system.rename(self._path, target._path):
             raise FileExistsError(f"cannot publish {self} as {target}")
 

@@ -7,7 +7,9 @@ subfolder, and becomes visible only when a numbered manifest lists it::
     <root>/_versions/00000007.json
 
 Committed files are never changed or removed, so a reader keeps the version that it opened.
-One job writes at a time; a second one that started from the same version fails to commit.
+Only one job may write at a time. A second one that started from the same version fails to commit
+where a rename never overwrites, as on HDFS. Elsewhere that is checked just before the rename, and
+two commits in the same instant can both pass, the later replacing the earlier.
 """
 
 from __future__ import annotations
