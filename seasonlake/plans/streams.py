@@ -57,7 +57,7 @@ def fetch_health(spark: SparkSession, data_dir: str, increments: int = 2) -> Dat
     rows = DataFolder(spark, data_dir).listing_responses.drop("url", "body")
     parts = _ascending_parts(rows, "fetched_at", increments)
     folder = _catch_up(parts, monitors.start_fetch_health)
-    return monitors.open_monitor(spark, folder).read("fetch_health")
+    return monitors.read_monitor(spark, folder, "fetch_health")
 
 
 def listing_progress(spark: SparkSession, data_dir: str, increments: int = 2) -> DataFrame:
@@ -65,7 +65,7 @@ def listing_progress(spark: SparkSession, data_dir: str, increments: int = 2) ->
     rows = DataFolder(spark, data_dir).listing_responses
     parts = _ascending_parts(rows, "fetched_at", increments)
     folder = _catch_up(parts, monitors.start_listing_progress)
-    return monitors.open_monitor(spark, folder).read("listing_progress")
+    return monitors.read_monitor(spark, folder, "listing_progress")
 
 
 def tag_counts(spark: SparkSession, data_dir: str, increments: int = 2) -> DataFrame:
@@ -75,4 +75,4 @@ def tag_counts(spark: SparkSession, data_dir: str, increments: int = 2) -> DataF
         _ascending_parts(data.listing_records, "load_id", increments),
         lambda records, *folders: monitors.start_tag_counts(records, data.catalog, *folders),
     )
-    return monitors.open_monitor(spark, folder).read("tag_counts")
+    return monitors.read_monitor(spark, folder, "tag_counts")

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-import re
 import tempfile
+from collections.abc import Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from seasonlake.session import is_local
 from seasonlake.storage.paths import SharedPath
 
 
@@ -17,7 +18,7 @@ def scratch_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if re.fullmatch(r"local(\[.*\])?", context.master):
+    if is_local(spark):
         return f"file://{tempfile.gettempdir()}"
     raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
 
@@ -43,14 +44,14 @@ class Scratch:
     def path(self, name: str) -> str:
         return str(self._folder / name)
 
-    def materialize(self, rows: DataFrame) -> DataFrame:
+    def materialize(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write ``rows`` as Parquet and read them back.
 
         That cuts lineage, lets each later reader prune columns, and tells Spark the true size
         of the rows before it chooses between a broadcast and a shuffle.
         """
         path = self.path(uuid4().hex)
-        rows.write.parquet(path)
+        rows.write.parquet(path, partitionBy=list(partition_by) or None)
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from seasonlake.session import default_settings
+from seasonlake.session import changed_settings, default_settings, is_local
 from seasonlake.storage.paths import SharedPath
 
 # State that never expires outgrows the heap. RocksDB keeps it on disk and checkpoints only changes.
@@ -18,6 +18,7 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 @dataclass(frozen=True)
@@ -55,17 +56,23 @@ def follow(
     apply: Callable[[DataFrame], None],
     checkpoint_dir: str,
     interval: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start passing the micro-batches of ``stream`` to ``apply``, which must bear repeats.
 
     With an ``interval`` such as ``"5 minutes"`` the query keeps running. Without one it stops when
     it has caught up, and the next start goes on from the checkpoint.
+
+    The number of ``state_partitions`` is fixed for good by the first start, so size it for the
+    state to come. It defaults to the session's shuffle partitions, or a local session's cores.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     spark = stream.sparkSession
-    # Every partition has its own state store, and their number is fixed at the first start.
-    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    with default_settings(spark, _STATE_SETTINGS | partitions):
+    defaults = dict(_STATE_SETTINGS)
+    if is_local(spark):
+        defaults[_PARTITIONS] = str(spark.sparkContext.defaultParallelism)
+    chosen = {_PARTITIONS: str(state_partitions)} if state_partitions else {}
+    with changed_settings(spark, chosen), default_settings(spark, defaults):
         return (
             stream.writeStream.outputMode("update")
             .foreachBatch(lambda rows, _batch_id: apply(rows))

@@ -4,7 +4,8 @@ No row is ever too late for them, so they have no watermark and their state is k
 Every micro-batch writes absolute values, which makes a repeat after a failure harmless.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,27 +13,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from seasonlake.catalog import Catalog
 from seasonlake.functions.frames import upsert
-from seasonlake.functions.skew import Lookup, thin_repeats
-from seasonlake.model import (
-    ATTEMPT_KEY,
-    BOOLEAN,
-    CLOCK_TIME,
-    INT,
-    LISTING_KEY,
-    LONG,
-    TAG_KEY,
-    TEXT,
-    schema,
-)
+from seasonlake.functions.skew import thin_repeats
+from seasonlake.model import ATTEMPT_KEY, CLOCK_TIME, INT, LONG, TAG_KEY, TEXT, schema
 from seasonlake.operators import joins
 from seasonlake.operators.normalize import link_rows
 from seasonlake.operators.records import well_formed_records
-from seasonlake.sources.listings import listing_progress
-from seasonlake.sources.pages import first_outlines, outline_pages
 from seasonlake.storage.store import Table, TableStore
 from seasonlake.streaming.landing import follow
+from seasonlake.streaming.progress import read_progress, update_progress
 
-_LISTING = {"run_id": LONG, "media_type": TEXT, "year": INT, "season": TEXT}
 _TABLES = {
     "fetch_health": schema(
         hour_start=CLOCK_TIME,
@@ -45,14 +34,6 @@ _TABLES = {
         retries=LONG,
     ),
     "tag_counts": schema(year=INT, kind=TEXT, tag_id=LONG, tag_name=TEXT, anime_count=LONG),
-    "listing_progress": schema(**_LISTING, needed_pages=INT, answered_pages=INT, complete=BOOLEAN),
-    "page_outlines": schema(
-        **_LISTING,
-        page=INT,
-        attempt=INT,
-        payload=TEXT,
-        page_count=LONG,
-    ),
 }
 
 
@@ -61,19 +42,19 @@ def open_monitor(spark: SparkSession, output_dir: str) -> TableStore:
     return TableStore(spark, output_dir, {name: Table(rows) for name, rows in _TABLES.items()})
 
 
-def _keep_current(
-    changes: DataFrame,
-    table: str,
-    key: Sequence[str],
-    output_dir: str,
-    checkpoint_dir: str,
-    interval: str | None,
-) -> StreamingQuery:
+def read_monitor(spark: SparkSession, output_dir: str, table: str) -> DataFrame:
+    """The table ``fetch_health``, ``tag_counts`` or ``listing_progress`` as it is now."""
+    if table == "listing_progress":
+        return read_progress(spark, output_dir)
+    return open_monitor(spark, output_dir).read(table)
+
+
+def _upsert_into(output_dir: str, table: str, key: Sequence[str]) -> Callable[[DataFrame], None]:
     def write(rows: DataFrame) -> None:
         with open_monitor(rows.sparkSession, output_dir).transaction() as transaction:
             transaction.replace({table: upsert(transaction.base.read(table), rows, key)})
 
-    return follow(changes, write, checkpoint_dir, interval)
+    return write
 
 
 def hourly_health(responses: DataFrame) -> DataFrame:
@@ -81,7 +62,7 @@ def hourly_health(responses: DataFrame) -> DataFrame:
     time, status = F.col("fetched_at"), F.col("status")
     hour_start = time.cast("date").cast(CLOCK_TIME) + F.make_dt_interval(hours=F.hour(time))
     return (
-        thin_repeats(responses.select(*ATTEMPT_KEY, "status", hour_start.alias("hour_start")))
+        responses.select(*ATTEMPT_KEY, "status", hour_start.alias("hour_start"))
         .dropDuplicates(ATTEMPT_KEY)
         .groupBy("hour_start", "media_type")
         .agg(
@@ -107,11 +88,15 @@ def yearly_tag_counts(records: DataFrame, catalog: Catalog) -> DataFrame:
 
 
 def start_fetch_health(
-    responses: DataFrame, output_dir: str, checkpoint_dir: str, interval: str | None = None
+    responses: DataFrame,
+    output_dir: str,
+    checkpoint_dir: str,
+    interval: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep the table ``fetch_health`` equal to :func:`hourly_health` of all that has landed."""
-    changes, key = hourly_health(responses), ["hour_start", "media_type"]
-    return _keep_current(changes, "fetch_health", key, output_dir, checkpoint_dir, interval)
+    write = _upsert_into(output_dir, "fetch_health", ["hour_start", "media_type"])
+    return follow(hourly_health(responses), write, checkpoint_dir, interval, state_partitions)
 
 
 def start_tag_counts(
@@ -120,30 +105,21 @@ def start_tag_counts(
     output_dir: str,
     checkpoint_dir: str,
     interval: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep the table ``tag_counts`` equal to :func:`yearly_tag_counts` of all that has landed."""
-    changes, key = yearly_tag_counts(records, catalog), ["year", *TAG_KEY]
-    return _keep_current(changes, "tag_counts", key, output_dir, checkpoint_dir, interval)
+    write = _upsert_into(output_dir, "tag_counts", ["year", *TAG_KEY])
+    counts = yearly_tag_counts(records, catalog)
+    return follow(counts, write, checkpoint_dir, interval, state_partitions)
 
 
 def start_listing_progress(
-    responses: DataFrame, output_dir: str, checkpoint_dir: str, interval: str | None = None
+    responses: DataFrame,
+    output_dir: str,
+    checkpoint_dir: str,
+    interval: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Keep the table ``listing_progress``: each listing's answered against its needed pages.
-
-    A lower attempt that lands late can change any page's answer, page 1's included. So the outline
-    of every page is kept in a table, and the listings that a micro-batch touches are counted anew.
-    """
-
-    def update(rows: DataFrame) -> None:
-        with open_monitor(rows.sparkSession, output_dir).transaction() as transaction:
-            transaction.append({"page_outlines": outline_pages(rows)})
-            landed = transaction.written("page_outlines")
-            touched = Lookup(landed.select(LISTING_KEY).distinct(), LISTING_KEY)
-            known = transaction.base.read("page_outlines")
-            earlier = touched.join(known, "left_semi", spread_by=["page"])
-            changes = listing_progress(first_outlines(landed.unionByName(earlier)))
-            stored = transaction.base.read("listing_progress")
-            transaction.replace({"listing_progress": upsert(stored, changes, LISTING_KEY)})
-
-    return follow(responses, update, checkpoint_dir, interval)
+    """Keep the table ``listing_progress``: each listing's answered against its needed pages."""
+    update = partial(update_progress, output_dir=output_dir)
+    return follow(responses, update, checkpoint_dir, interval, state_partitions)

@@ -9,6 +9,7 @@ from seasonlake.storage.store import Transaction
 from seasonlake.streaming import monitors
 from seasonlake.streaming.landing import Landing
 from seasonlake.streaming.loader import start_catalog_load
+from seasonlake.streaming.progress import read_progress, update_progress
 from tests.builders import NOON, batch, page, record, response, tagged
 from tests.compare import bag
 
@@ -57,7 +58,7 @@ def follow_increments(spark, tmp_path, start, table, *increments):
     for rows in increments:
         landing.add(rows)
         start(landing.stream(), tmp_path / "output", tmp_path / "checkpoint").awaitTermination()
-        yield monitors.open_monitor(spark, tmp_path / "output").read(table)
+        yield monitors.read_monitor(spark, tmp_path / "output", table)
 
 
 def test_fetch_health_counts_late_rows_and_no_row_twice(
@@ -97,12 +98,25 @@ def test_progress_follows_pages_and_attempts_in_any_order(spark, build, tmp_path
     ]
 
 
+def test_progress_reads_and_rewrites_only_the_runs_that_it_touches(spark, build, tmp_path):
+    update_progress(build.responses(*[response(page(last=2), run_id=n) for n in (1, 2)]), tmp_path)
+    # Made-up damage: reading one of these files would fail.
+    untouched = sorted(tmp_path.glob("*/run_id=1/*.parquet"))
+    for path in untouched:
+        path.write_text("no table")
+    update_progress(build.responses(response(page(), page=2, run_id=2)), tmp_path)
+    assert [path.read_text() for path in sorted(tmp_path.glob("*/run_id=1/p*"))] == ["no table"] * 2
+    assert bag(read_progress(spark, tmp_path).where("run_id = 2"), "complete") == {(True,): 1}
+
+
 def test_a_backlog_can_be_taken_in_small_micro_batches(spark, build, tmp_path):
     landing = Landing(spark, tmp_path / "landing", model.LISTING_RESPONSES)
     for attempt in (1, 2, 1):
         landing.add(build.responses(response(page(), attempt=attempt)).coalesce(1))
     stream = landing.stream(max_bytes=1)
-    monitors.start_fetch_health(stream, tmp_path / "out", tmp_path / "state").awaitTermination()
+    folders = tmp_path / "out", tmp_path / "checkpoint"
+    monitors.start_fetch_health(stream, *folders, state_partitions=2).awaitTermination()
+    assert {path.name for path in folders[1].glob("state/0/[0-9]*")} == {"0", "1"}
     output = monitors.open_monitor(spark, tmp_path / "out")
     assert (output.current().number, output.read("fetch_health").first().attempts) == (3, 2)
 
