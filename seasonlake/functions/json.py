@@ -4,7 +4,8 @@ On their own Spark's parsers forgive too much to validate with: they ignore text
 value, and ``from_json`` cannot tell an absent key from a null. :func:`parse_typed` quickly reads
 documents that fit a schema, and :func:`parse_document` answers any question about any document.
 Parts that must stay JSON *text* are cut out of valid documents with ``from_json``, which is several
-times faster than printing a variant and keeps key order and number forms.
+times faster than printing a variant and keeps key order and number forms. A variant holds at most
+128 MiB, so whole files are read with :func:`file_members` and :func:`file_elements` instead.
 
 Each parse sits in a generator, which keeps the optimizer from copying it into every filter that
 uses its result.
@@ -29,6 +30,7 @@ _STRICT = {
     "columnNameOfCorruptRecord": "corrupt",
 }
 _ANY_OBJECT = "struct<>"
+_MEMBERS = "map<string, string>"
 
 
 @dataclass(frozen=True)
@@ -102,15 +104,17 @@ class JsonNode:
         return F.schema_of_variant(self.cast("variant"))
 
 
+def _allow_repeated_keys(rows: DataFrame) -> None:
+    """JSON allows a key twice, the last one counting. Variants take that only from the session."""
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def parse_document(rows: DataFrame, text: Column | str) -> tuple[DataFrame, JsonNode]:
     """Parse ``text`` once per row; returns the rows and the root of their documents.
 
     The root does not exist unless the whole text is one valid JSON value.
-
-    JSON allows a key twice, the last one counting. Spark takes that rule only from the session,
-    so this switches on ``spark.sql.variant.allowDuplicateKeys``.
     """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    _allow_repeated_keys(rows)
     parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARKER}"]')))
     whole = F.filter(F.array(parsed), lambda pair: JsonNode(pair, "$[1]").text() == _END_MARKER)
     documents = rows.withColumn("_document", F.explode_outer(whole))
@@ -149,6 +153,52 @@ def parse_typed(
     return TypedParse(checked, value, settled, document)
 
 
+def _with_whole(
+    rows: DataFrame,
+    name: str,
+    text: Column,
+    data_type: str,
+    marker: str,
+    mark_of: Callable[[Column], Column],
+) -> DataFrame:
+    """Add ``text`` as ``data_type``, or null. ``marker`` is JSON of that type with the mark."""
+    wrapped = F.concat(F.lit(f'{{"{_END_MARKER}":['), text, F.lit(f",{marker}]}}"))
+    parsed = F.from_json(wrapped, f"{_END_MARKER} array<{data_type}>, corrupt string", _STRICT)
+    is_whole = F.isnull("_corrupt") & (mark_of(F.get("_pair", 1)).cast("string") == _END_MARKER)
+    return rows.select("*", F.inline(F.array(parsed)).alias("_pair", "_corrupt")).select(
+        *rows.columns, F.when(is_whole, F.get("_pair", 0)).alias(name)
+    )
+
+
+def file_elements(rows: DataFrame, text: str, name: str) -> DataFrame:
+    """Add the elements, as variants, of a ``text`` of any size that is wholly a JSON array."""
+    _allow_repeated_keys(rows)
+    marker = f'["{_END_MARKER}"]'
+    return _with_whole(rows, name, F.col(text), "array<variant>", marker, lambda it: F.get(it, 0))
+
+
+def file_members(rows: DataFrame, text: str, name: str) -> DataFrame:
+    """Add a map of the members of a ``text`` of any size that is wholly a JSON object.
+
+    ``from_json`` gives a string without its quotes, so one that holds JSON would pass for an object
+    or an array. Every member, at any depth, that is such a string therefore gets a tilde in front.
+    :func:`unmarked` takes those away from a part of the file.
+    """
+    # No closing quote can be followed by one of these characters.
+    marked = F.regexp_replace(text, r':\s*+"(?=[{\[\\~])', ':"~')
+    marker = f'{{"key":"{_END_MARKER}"}}'
+    return _with_whole(rows, name, marked, _MEMBERS, marker, lambda it: it["key"])
+
+
+def members_of(part: Column) -> Column:
+    """The members of a part of :func:`file_members`, and null if it is no object."""
+    return F.when(part.startswith("{"), F.from_json(part, _MEMBERS))
+
+
+def unmarked(part: Column | str) -> Column:
+    return F.replace(part, F.lit(':"~'), F.lit(':"'))
+
+
 def quoted(text: Column) -> Column:
     """``text`` as a JSON string."""
     return F.btrim(F.to_json(F.array(text)), F.lit("[]"))
@@ -164,21 +214,21 @@ def member_text(valid_object: Column | str, key: str) -> Column:
     return F.from_json(valid_object, f"`{key}` string")[key]
 
 
-def explode_members(rows: DataFrame, valid_object: str, key: str, value: str) -> DataFrame:
-    """Replace a column of JSON objects by one row per member, or one row of nulls if none.
+def explode_members(rows: DataFrame, members: str, key: str, value: str) -> DataFrame:
+    """Replace a column of maps of members by one row per member, or one row of nulls if none.
 
     ``value`` is JSON text for objects and arrays. Of a repeated key the last counts.
     """
-    members = F.col(valid_object)
+    entries = F.col(members)
 
     def is_last(member: Column, index: Column) -> Column:
-        later_keys = F.slice(members["key"], index + 2, F.array_size(members))
+        later_keys = F.slice(entries["key"], index + 2, F.array_size(entries))
         return ~F.array_contains(later_keys, member["key"])
 
     return (
-        rows.withColumn(valid_object, F.map_entries(F.from_json(members, "map<string,string>")))
-        .select("*", F.inline_outer(F.filter(members, is_last)).alias(key, value))
-        .drop(valid_object)
+        rows.withColumn(members, F.map_entries(entries))
+        .select("*", F.inline_outer(F.filter(entries, is_last)).alias(key, value))
+        .drop(members)
     )
 
 
@@ -192,6 +242,7 @@ def explode_records(rows: DataFrame, valid_object: str, all_objects: str) -> Dat
     def data(element_type: str) -> Column:
         return F.from_json(valid_object, f"data array<{element_type}>")["data"]
 
+    _allow_repeated_keys(rows)
     records = F.when(F.col(all_objects), data("string")).otherwise(
         F.zip_with(data("string"), data("variant"), lambda text, it: as_json(text, JsonNode(it)))
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from seasonlake.functions.frames import empty_frame, union_all
-from seasonlake.functions.json import JsonNode, parse_document
+from seasonlake.functions.json import JsonNode, file_elements
 from seasonlake.model import LONG, TEXT, schema
 from seasonlake.sources.saved_files import LEDGER_KINDS, read_saved_files
 from seasonlake.storage.paths import SharedPath
@@ -27,8 +27,7 @@ def read_error_files(files: DataFrame, kinds: Sequence[str] = LEDGER_KINDS) -> D
     ``entry`` keeps the whole element with all its keys. A file that is not wholly a JSON array
     gives one row in which ``unreadable`` is true.
     """
-    parsed, root = parse_document(files.where(F.col("kind").isin(*kinds)), "content")
-    elements = parsed.select("run_id", "kind", root.elements().alias("entries")).select(
+    elements = file_elements(files.where(F.col("kind").isin(*kinds)), "content", "entries").select(
         "run_id",
         "kind",
         F.isnull("entries").alias("unreadable"),
@@ -56,7 +55,7 @@ class LedgerFolder:
     """The folder in which jobs account for everything that they could not load."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
+        self.spark = spark
         self._folder = SharedPath(spark, path)
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
@@ -64,19 +63,23 @@ class LedgerFolder:
         rows.write.json(str(self._folder / name), mode="overwrite", encoding="UTF-8")
         return self.read(name, rows.schema)
 
+    def append(self, name: str, rows: DataFrame) -> None:
+        """Add to a ledger that is kept from run to run."""
+        rows.write.json(str(self._folder / name), mode="append", encoding="UTF-8")
+
     def read(self, name: str, row_schema: StructType) -> DataFrame:
         """The ledger ``name``; a missing one is empty."""
         path = self._folder / name
         if not path.exists():
-            return empty_frame(self._spark, row_schema)
-        return self._spark.read.schema(row_schema).json(str(path))
+            return empty_frame(self.spark, row_schema)
+        return self.spark.read.schema(row_schema).json(str(path))
 
     def fetch_errors(self, media_type: str) -> DataFrame:
         """All fetch errors here that may concern ``media_type``, from saved files and from jobs.
 
         As in :func:`read_error_files`, an unreadable file or line has ``unreadable`` set.
         """
-        files = read_saved_files(self._spark, str(self._folder))
+        files = read_saved_files(self.spark, str(self._folder))
         saved = read_error_files(files, ["fetch_errors"])
         written = self.read("fetch_errors", _FETCH_REQUEST).withColumns(
             {"kind": F.lit("fetch_errors"), "unreadable": F.isnull("run_id")}

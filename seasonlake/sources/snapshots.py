@@ -8,11 +8,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seasonlake.functions.dates import four_digit_year
-from seasonlake.functions.json import explode_members, explode_records, parse_document
+from seasonlake.functions.json import (
+    explode_members,
+    explode_records,
+    file_members,
+    member_text,
+    members_of,
+    unmarked,
+)
 from seasonlake.model import SEASONS
 
-# A file without its records, in which every part of the wrong type is null.
-_SKELETON = "map<string, map<string, struct<data: array<struct<>>>>>"
+# An entry without its records. Elements that are no objects are null or make it ``odd``.
+_SKELETON = "data array<struct<>>, odd string"
 
 
 def read_snapshots(files: DataFrame) -> DataFrame:
@@ -21,25 +28,28 @@ def read_snapshots(files: DataFrame) -> DataFrame:
     A corrupt file gives only its problem. An entry with an odd year, an odd season or no ``data``
     array gives its problem and leaves the rest of the file alone.
     """
-    parsed, root = parse_document(files.where(F.col("kind") == "snapshot"), "content")
-    whole = parsed.select(
-        "run_id",
-        root.cast(_SKELETON).alias("skeleton"),
-        F.when(root.is_object(), F.col("content")).alias("years"),
+    whole = file_members(files.where(F.col("kind") == "snapshot"), "content", "years")
+    whole = whole.select("run_id", F.isnull("years").alias("is_corrupt"), "years")
+    years = explode_members(whole, "years", "year_key", "seasons").withColumns(
+        {"has_seasons": F.col("seasons").startswith("{"), "seasons": members_of(F.col("seasons"))}
+    )
+    entry = F.when(F.col("entry").startswith("{"), F.col("entry"))
+    skeleton = F.from_json(entry, _SKELETON, {"columnNameOfCorruptRecord": "odd"})
+    entries = explode_members(years, "seasons", "season", "entry").select(
+        "*", F.inline_outer(F.array(skeleton))
     )
-    years = explode_members(whole, "years", "year_key", "seasons")
-    entries = explode_members(years, "seasons", "season", "entry")
 
-    year = four_digit_year(F.col("year_key"))
-    year_skeleton = F.try_element_at("skeleton", "year_key")
-    data_skeleton = F.try_element_at(year_skeleton, "season")["data"]
+    year, is_plain = four_digit_year(F.col("year_key")), F.isnull("odd")
+    has_data = F.when(is_plain, F.isnotnull("data")).otherwise(
+        member_text("entry", "data").startswith("[")
+    )
     problem = (
-        F.when(F.isnull("skeleton"), "corrupt_file")
+        F.when(F.col("is_corrupt"), "corrupt_file")
         .when(F.isnull("year_key"), None)
-        .when(year.isNull() | year_skeleton.isNull(), "bad_year")
+        .when(year.isNull() | ~F.col("has_seasons").eqNullSafe(True), "bad_year")
         .when(F.isnull("season"), None)
         .when(~F.col("season").isin(*SEASONS), "bad_season")
-        .when(data_skeleton.isNull(), "no_data_array")
+        .when(~has_data.eqNullSafe(True), "no_data_array")
     )
     judged = entries.select(
         "run_id",
@@ -48,9 +58,9 @@ def read_snapshots(files: DataFrame) -> DataFrame:
         "season",
         problem.alias("problem"),
         F.when(problem.isNull(), F.col("entry")).alias("entry"),
-        F.forall(data_skeleton, F.isnotnull).alias("all_objects"),
+        (is_plain & F.forall("data", F.isnotnull)).alias("all_objects"),
     ).where(F.isnotnull("problem") | F.isnotnull("season"))
-    return explode_records(judged, "entry", "all_objects")
+    return explode_records(judged, "entry", "all_objects").withColumn("record", unmarked("record"))
 
 
 def snapshot_records(snapshots: DataFrame) -> DataFrame:

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from seasonlake.functions.json import (
     explode_members,
     explode_records,
+    file_elements,
+    file_members,
     parse_document,
     parse_typed,
     quoted,
@@ -82,8 +84,16 @@ def test_records_keep_their_json_value_whatever_their_type(build):
 
 
 def test_of_a_repeated_member_the_last_counts(build):
-    rows = texts(build, ['{"a":[1],"b":{},"a":[2]}'])
-    assert dict(explode_members(rows, "text", "key", "value").collect()) == {"a": "[2]", "b": "{}"}
+    rows = file_members(texts(build, ['{"a":[1],"b":{},"a":[2]}']), "text", "all").drop("text")
+    assert dict(explode_members(rows, "all", "key", "value").collect()) == {"a": "[2]", "b": "{}"}
+
+
+def test_a_file_has_members_or_elements_only_if_all_of_it_is_json(build):
+    arrays = [f"[{text}]" for text in INVALID[3:] if text != '{"a":1},{"a":2}'] + ["[],[]", "[1]]"]
+    rows = texts(build, VALID + INVALID + arrays)
+    for read, opening in [(file_members, "{"), (file_elements, "[")]:
+        found = [row.text for row in read(rows, "text", "all").where("all IS NOT NULL").collect()]
+        assert found == [text for text in VALID if text.strip().startswith(opening)]
 
 
 def test_quoting_round_trips(build):
