@@ -63,7 +63,8 @@ def assembled(responses: str) -> str:
             {json_kind("body", "$.data")} = 'ARRAY' AS starts_with_data,
             CASE WHEN {json_kind("body", "$.pagination")} = 'OBJECT' THEN
                 CASE {json_kind("body", announced)} WHEN 'ABSENT' THEN 1
-                    WHEN 'INTEGER' THEN greatest({json_integer("body", announced)}, 1) END
+                    WHEN 'INTEGER'
+                    THEN TRY_CAST(greatest({json_integer("body", announced)}, 1) AS INT) END
             END AS page_count
         FROM (SELECT DISTINCT {LISTING} FROM {responses})
         LEFT JOIN (FROM answers WHERE page = 1) USING ({LISTING})),
@@ -164,6 +165,10 @@ def tokens(items: str) -> str:
             FROM titles, (SELECT coalesce(list(word), []) AS stop_list FROM stop_words)))"""
 
 
+COLLECTED = assembled(
+    "(FROM listing_responses WHERE media_type = 'tv' AND year BETWEEN 2023 AND 2025)"
+)
+
 TAG_ENTRIES = f"""{answers("tag_answers", "taxonomy_responses", "run_id, kind")},
     tag_entries AS (
         SELECT run_id, kind, pos, {json_integer("entry", "$.mal_id")} AS mal_id,

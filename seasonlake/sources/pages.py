@@ -11,6 +11,7 @@ from seasonlake.sources.attempts import may_answer
 
 # A good body. Its records are skipped here and read only once their page is known to be kept.
 _BODY = schema(pagination=schema(last_visible_page=LONG), data=ArrayType(schema()))
+_HIGHEST_PAGE = 2**31 - 1
 
 
 class Payload:
@@ -26,7 +27,7 @@ def _outline(payload: Column, announced: Column, records: Column, all_objects: C
     return F.struct(
         "attempt",
         payload.alias("payload"),
-        F.when(announced < 1, 1).otherwise(announced).alias("page_count"),
+        F.when(announced < 1, 1).when(announced <= _HIGHEST_PAGE, announced).alias("page_count"),
         records.alias("records"),
         all_objects.alias("all_objects"),
     )
@@ -49,7 +50,8 @@ def outline_attempts(responses: DataFrame) -> DataFrame:
     """Replace each body by its ``payload``, announced ``page_count`` and number of ``records``.
 
     ``all_objects`` says that every record is a JSON object. The page count is at least 1, and null
-    if it is unreadable. Where an attempt failed all these are null, and ``attempt`` too.
+    if it is unreadable or too large to be a page number. Where an attempt failed all these are
+    null, and ``attempt`` too.
     """
 
     def announced(body: Column) -> Column:
