@@ -27,8 +27,12 @@ DATASETS = {
 }
 DETAIL_DATASETS = ("anime_broadcast", "anime_aired_schedule", "anime_companies")
 
-# Kept in the same commits as the catalog: rejected records, and every batch seen so far.
-BOOKKEEPING = {"quarantine": Table(model.QUARANTINE), "batch_log": Table(model.BATCH_LOG)}
+# Kept in the same commits as the catalog: rejected records, and all batches and rows seen so far.
+BOOKKEEPING = {
+    "quarantine": Table(model.QUARANTINE),
+    "batch_log": Table(model.BATCH_LOG),
+    "position_log": Table(model.POSITION_LOG),
+}
 
 
 @dataclass(frozen=True)

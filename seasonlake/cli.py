@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from seasonlake import model, plans
 from seasonlake.catalog import DATASETS, CatalogStore, open_catalog
 from seasonlake.jobs import archive, load, maintenance, publish, snapshots
-from seasonlake.jobs.collect import collect_and_load
+from seasonlake.jobs.collect import collect_and_load, recover_failed_years
+from seasonlake.jobs.failed_years import FailedYears
 from seasonlake.jobs.replay import replay_failed_fetches
 from seasonlake.operators import reports, titles, totals
 from seasonlake.operators.batches import load_errors
@@ -65,6 +66,13 @@ _OPTIONS = {
     "--seed": {"type": int, "default": 0},
     "--years-per-commit": {"type": int, "help": "commit in steps of listing years; default: once"},
     "--interval": {"help": "keep running, for instance every '5 minutes'; default: catch up"},
+    "--state-partitions": {"type": int, "help": "fixed for good by a stream's first start"},
+    "--by-year": {"action": "store_true", "help": "commit each listing year on its own"},
+    "--second-tries": {
+        "choices": ("replay_responses", "followup_responses"),
+        "default": "replay_responses",
+        "help": "the table that holds them",
+    },
     "--distinct-details": {"action": "store_true", "help": "never repeat a stored detail row"},
     "--reject-records": {"action": "store_true", "help": "hold back bad records, not batches"},
     "table": {"choices": ("fetch_health", "listing_progress")},
@@ -72,6 +80,7 @@ _OPTIONS = {
     "name": {"choices": ready_made_queries(), "metavar": "NAME", "help": "see the command queries"},
 }
 _LOAD_FLAGS = ("--distinct-details", "--reject-records")
+_COLLECT_OPTIONS = ("--catalog", "--ledgers", "--media-type", *_LOAD_FLAGS)
 _STREAM_OPTIONS = ("--landing", "--checkpoint", "--interval")
 _COMMANDS: dict[str, tuple[Handler, tuple[str, ...]]] = {}
 
@@ -100,7 +109,14 @@ def _table_sizes(store: CatalogStore) -> DataFrame:
     return sizes.drop("state").orderBy("table_name")
 
 
-@_command("collect", "--data", "--catalog", "--ledgers", "--years", "--media-type", *_LOAD_FLAGS)
+def _fail_on(failed_years: Mapping[int, str]) -> None:
+    """A scheduler must see that a year is missing, although all the others were loaded."""
+    if failed_years:
+        lines = [f"{year}: {error}" for year, error in sorted(failed_years.items())]
+        raise SystemExit("\n".join(["These years wait for the command recover:", *lines]))
+
+
+@_command("collect", "--data", "--years", "--by-year", *_COLLECT_OPTIONS)
 def _collect(spark: SparkSession, args: Arguments) -> DataFrame:
     """Load landed tag lists and listings into a catalog."""
     data = DataFolder(spark, args.data)
@@ -112,19 +128,29 @@ def _collect(spark: SparkSession, args: Arguments) -> DataFrame:
         _years(args),
         args.media_type,
         _load_options(args),
+        by_year=args.by_year,
     )
+    _fail_on(FailedYears(LedgerFolder(spark, args.ledgers), args.media_type).errors())
+    return _table_sizes(store)
+
+
+@_command("recover", *_COLLECT_OPTIONS)
+def _recover(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Load the years that a collect could not write, from the batches that it saved."""
+    store = CatalogStore(spark, args.catalog)
+    _fail_on(recover_failed_years(store, args.ledgers, args.media_type, _load_options(args)))
     return _table_sizes(store)
 
 
 @_command("load", "--data", "--catalog", "--ledgers", "--years-per-commit", *_LOAD_FLAGS)
 def _load(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Load the batches of records that the catalog has not seen yet."""
+    """Load the records that the catalog has not seen yet."""
     store, rows = CatalogStore(spark, args.catalog), DataFolder(spark, args.data).listing_records
     if args.years_per_commit is None:
         load.load_batches(store, load.unloaded(store, rows), _load_options(args))
     else:
         load.load_by_year(store, rows, _load_options(args), years_per_commit=args.years_per_commit)
-    LedgerFolder(spark, args.ledgers).write("load_errors", load_errors(store.read("batch_log")))
+    LedgerFolder(spark, args.ledgers).write("load_errors", load_errors(load.logged_batches(store)))
     return _table_sizes(store)
 
 
@@ -136,11 +162,11 @@ def _import(spark: SparkSession, args: Arguments) -> DataFrame:
     return _table_sizes(store)
 
 
-@_command("replay", "--data", "--catalog", "--ledgers", "--media-type", *_LOAD_FLAGS)
+@_command("replay", "--data", "--second-tries", *_COLLECT_OPTIONS)
 def _replay(spark: SparkSession, args: Arguments) -> DataFrame:
     """Merge what second tries of failed fetches recovered, and log what still fails."""
     return replay_failed_fetches(
-        DataFolder(spark, args.data).replay_responses,
+        getattr(DataFolder(spark, args.data), args.second_tries),
         args.ledgers,
         args.catalog,
         media_type=args.media_type,
@@ -162,12 +188,12 @@ def _snapshot(spark: SparkSession, args: Arguments) -> DataFrame:
     return records.groupBy("origin").count()
 
 
-@_command("load-snapshots", "--files", "--snapshots", "--catalog", "--ledgers", *_LOAD_FLAGS)
+@_command("load-snapshots", "--files", "--snapshots", *_COLLECT_OPTIONS)
 def _load_snapshots(spark: SparkSession, args: Arguments) -> DataFrame:
     """Load saved snapshots into a catalog."""
     files = read_saved_files(spark, args.files)
     store = snapshots.load_snapshots(
-        files, args.catalog, args.ledgers, args.snapshots, _load_options(args)
+        files, args.catalog, args.ledgers, args.snapshots, _load_options(args), args.media_type
     )
     return _table_sizes(store)
 
@@ -226,7 +252,7 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
     ).awaitTermination()
 
 
-@_command("monitor", "table", "--output", *_STREAM_OPTIONS)
+@_command("monitor", "table", "--output", "--state-partitions", *_STREAM_OPTIONS)
 def _monitor(spark: SparkSession, args: Arguments) -> DataFrame:
     """Keep a table about fetching current from responses as they land."""
     start = {
@@ -234,18 +260,20 @@ def _monitor(spark: SparkSession, args: Arguments) -> DataFrame:
         "listing_progress": monitors.start_listing_progress,
     }[args.table]
     responses = Landing(spark, args.landing, model.LISTING_RESPONSES).stream()
-    start(responses, args.output, args.checkpoint, args.interval).awaitTermination()
-    return monitors.open_monitor(spark, args.output).read(args.table)
+    query = start(responses, args.output, args.checkpoint, args.interval, args.state_partitions)
+    query.awaitTermination()
+    return monitors.read_monitor(spark, args.output, args.table)
 
 
-@_command("count-tags", "--catalog", "--output", *_STREAM_OPTIONS)
+@_command("count-tags", "--catalog", "--output", "--state-partitions", *_STREAM_OPTIONS)
 def _count_tags(spark: SparkSession, args: Arguments) -> DataFrame:
     """Keep the yearly tag counts current from records as they land."""
     records = Landing(spark, args.landing, model.LISTING_RECORDS).stream()
+    catalog = open_catalog(spark, args.catalog)
     monitors.start_tag_counts(
-        records, open_catalog(spark, args.catalog), args.output, args.checkpoint, args.interval
+        records, catalog, args.output, args.checkpoint, args.interval, args.state_partitions
     ).awaitTermination()
-    return monitors.open_monitor(spark, args.output).read("tag_counts")
+    return monitors.read_monitor(spark, args.output, "tag_counts")
 
 
 @_command("reports", "--catalog", "--output", "--year", "--theme")

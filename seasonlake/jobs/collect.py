@@ -3,47 +3,109 @@
 from pyspark.sql import DataFrame
 
 from seasonlake.catalog import CatalogStore
-from seasonlake.jobs.load import FULL_LOAD, LoadOptions, collect_tags, load_batches, load_tags
+from seasonlake.jobs import load
+from seasonlake.jobs.failed_years import FailedYears, commit_each_year, try_to_commit
+from seasonlake.jobs.load import FULL_LOAD, LoadOptions
 from seasonlake.model import DEFAULT_MEDIA_TYPE, DEFAULT_YEARS
-from seasonlake.operators.batches import as_occurrences, load_errors
+from seasonlake.operators.batches import Batches, as_occurrences, load_errors
 from seasonlake.session import run_together
 from seasonlake.sources.ledgers import LedgerFolder
 from seasonlake.sources.listings import CollectedListings, select_listings
+from seasonlake.storage.scratch import Scratch
+
+
+def _origin(media_type: str) -> str:
+    return f"{media_type} listings"
+
+
+def _log_rejections(
+    ledgers: LedgerFolder, store: CatalogStore, origin: str, uncommitted: Batches
+) -> None:
+    batch_log = load.logged_batches(store, origin).unionByName(uncommitted.log)
+    ledgers.write("load_errors", load_errors(batch_log))
 
 
 def collect_and_load(
     taxonomy_responses: DataFrame,
     listing_responses: DataFrame,
-    catalog_dir: str,
+    catalog: CatalogStore | str,
     ledger_dir: str,
     years: tuple[int, int] = DEFAULT_YEARS,
     media_type: str = DEFAULT_MEDIA_TYPE,
     options: LoadOptions = FULL_LOAD,
+    *,
+    by_year: bool = False,
 ) -> CatalogStore:
-    """Load the four tag lists, then every usable listing of ``years`` as a batch.
+    """Load the four tag lists, then every usable listing of ``years``, into a catalog folder.
 
-    The listings go into one commit, so no year is ever visible in part. Empty and rejected batches
-    still get a season, and the records of rejected ones are kept in the catalog's quarantine.
-    The ledgers ``fetch_errors``, ``load_errors`` and ``tag_list_errors`` are always written.
+    Only what the catalog has not been given is loaded, so the job can run after every collector
+    run. Empty and rejected batches still get a season, and rejected records go to the quarantine.
+
+    All years go into one commit. If that fails, or with ``by_year``, each year is committed on its
+    own, and an item then keeps its record of the earliest year. A year that cannot be written
+    stores nothing and is set aside for :func:`recover_failed_years`; the others go on. The ledgers
+    ``fetch_errors``, ``load_errors``, ``year_errors`` and ``tag_list_errors`` are always written.
     """
     spark = listing_responses.sparkSession
-    store = CatalogStore(spark, catalog_dir)
-    ledgers = LedgerFolder(spark, ledger_dir)
+    store = catalog if isinstance(catalog, CatalogStore) else CatalogStore(spark, catalog)
+    ledgers, origin = LedgerFolder(spark, ledger_dir), _origin(media_type)
+    failed = FailedYears(ledgers, media_type)
 
-    _, collected = run_together(
+    _, collected, failed_before = run_together(
         spark,
         [
-            lambda: load_tags(store, collect_tags(taxonomy_responses, ledgers)),
+            lambda: load.load_tags(store, load.collect_tags(taxonomy_responses, ledgers)),
             lambda: CollectedListings.of(select_listings(listing_responses, [media_type], years)),
+            failed.errors,
         ],
     )
-    occurrences = as_occurrences(collected.records())
-    batch_log, _ = run_together(
-        spark,
-        [
-            lambda: load_batches(store, occurrences, options, origin=f"{media_type} listings"),
-            lambda: ledgers.write("fetch_errors", collected.failures()),
-        ],
-    )
-    ledgers.write("load_errors", load_errors(batch_log))
+
+    def load_listings(scratch: Scratch) -> None:
+        rows = load.unloaded(store, as_occurrences(collected.records()), origin)
+        batches = load.validate(rows, scratch, options, may_repeat=False, by_year=by_year)
+        errors = {}
+        if by_year or try_to_commit(store, batches, options, origin):
+            errors = commit_each_year(store, batches, options, origin)
+        for year in errors:
+            failed.save(year, rows)
+        run_together(
+            spark,
+            [
+                lambda: failed.log(failed_before | errors),
+                lambda: _log_rejections(ledgers, store, origin, batches.of_years(errors)),
+            ],
+        )
+
+    with Scratch(spark) as scratch:
+        run_together(
+            spark,
+            [
+                lambda: load_listings(scratch),
+                lambda: ledgers.write("fetch_errors", collected.failures()),
+            ],
+        )
     return store
+
+
+def recover_failed_years(
+    store: CatalogStore,
+    ledger_dir: str,
+    media_type: str = DEFAULT_MEDIA_TYPE,
+    options: LoadOptions = FULL_LOAD,
+) -> dict[int, str]:
+    """Load the years of the ledger ``year_errors`` from their saved batches, without responses.
+
+    Rows that have reached the catalog meanwhile are skipped, and the saved batches are kept. The
+    years that fail again stay in the ledger and are returned with their errors.
+    """
+    ledgers, origin = LedgerFolder(store.spark, ledger_dir), _origin(media_type)
+    failed = FailedYears(ledgers, media_type)
+    errors = failed.errors()
+    if errors:
+        with Scratch(store.spark) as scratch:
+            rows = load.unloaded(store, failed.saved(*errors), origin)
+            batches = load.validate(rows, scratch, options, by_year=True)
+            errors = commit_each_year(store, batches, options, origin)
+            _log_rejections(ledgers, store, origin, batches.of_years(errors))
+    failed.log(errors)
+    return errors

@@ -1,14 +1,21 @@
-"""A recovery drill, to see on real storage that a killed load loses and doubles nothing."""
+"""Recovery drills, to see on real storage that a broken load loses and doubles nothing."""
 
 from collections.abc import Collection, Mapping
 from contextlib import suppress
 from itertools import islice
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seasonlake.catalog import Catalog, CatalogStore
+from seasonlake.functions.frames import constant_rows
+from seasonlake.jobs.collect import collect_and_load, recover_failed_years
+from seasonlake.jobs.failed_years import FailedYears
 from seasonlake.jobs.load import load_by_year
+from seasonlake.model import DEFAULT_MEDIA_TYPE, DEFAULT_YEARS, SEASON_KEY
+from seasonlake.operators.totals import season_totals
+from seasonlake.sources.ledgers import LedgerFolder
+from seasonlake.sources.listings import with_every_season
 from seasonlake.storage.store import Transaction, Version
 
 
@@ -17,44 +24,79 @@ class _Killed(BaseException):
 
 
 class _DoomedTransaction(Transaction):
-    def __init__(self, base: Version, stop_year: int):
+    def __init__(self, base: Version, is_doomed: Column, error: BaseException):
         super().__init__(base)
-        self._stop_year = stop_year
+        self._is_doomed, self._error = is_doomed, error
 
     def write(self, tables: Mapping[str, DataFrame], replace: Collection[str] = ()) -> None:
-        if not tables["batch_log"].where(F.col("year") >= self._stop_year).isEmpty():
+        if "batch_log" in tables and not tables["batch_log"].where(self._is_doomed).isEmpty():
             super().write(dict(islice(tables.items(), len(tables) // 2)))
-            raise _Killed
+            raise self._error
         super().write(tables, replace)
 
 
 class _DoomedStore(CatalogStore):
-    """Dies after writing half the tables of the first commit that reaches ``stop_year``."""
+    """Raises ``error`` after writing half the tables of a commit with a batch that is doomed."""
 
-    def __init__(self, spark: SparkSession, root: str, stop_year: int):
+    def __init__(self, spark: SparkSession, root: str, is_doomed: Column, error: BaseException):
         super().__init__(spark, root)
-        self._stop_year = stop_year
+        self._doom = is_doomed, error
 
     def begin(self) -> Transaction:
-        return _DoomedTransaction(self.current(), self._stop_year)
+        return _DoomedTransaction(self.current(), *self._doom)
 
 
-def kill_and_resume(
-    rows: DataFrame, catalog_dir: str, stop_year: int, years_per_commit: int = 1
-) -> dict[str, Catalog]:
-    """Kill a load inside the commit that starts at ``stop_year``, then start it again.
+def kill_and_resume(rows: DataFrame, catalog_dir: str, stop_year: int) -> dict[str, Catalog]:
+    """Load year by year, kill the job inside the first commit from ``stop_year`` on, and restart.
 
     The second start shares nothing with the first but the catalog folder. Returns what a reader
     sees when the load has ``stopped`` and when it has ``resumed``.
     """
     spark = rows.sparkSession
-
-    def start(store: CatalogStore) -> None:
-        load_by_year(store, rows, years_per_commit=years_per_commit, aligned_to=stop_year)
-
     with suppress(_Killed):
-        start(_DoomedStore(spark, catalog_dir, stop_year))
+        load_by_year(_DoomedStore(spark, catalog_dir, F.col("year") >= stop_year, _Killed()), rows)
     store = CatalogStore(spark, catalog_dir)
     stopped = store.catalog()
-    start(store)
+    load_by_year(store, rows)
     return {"stopped": stopped, "resumed": store.catalog()}
+
+
+def fail_and_recover(
+    taxonomy_responses: DataFrame,
+    listing_responses: DataFrame,
+    catalog_dir: str,
+    ledger_dir: str,
+    failing_year: int,
+    years: tuple[int, int] = DEFAULT_YEARS,
+) -> DataFrame:
+    """Collect year by year while ``failing_year`` cannot be written, and then recover that year.
+
+    Returns, for the phases ``failed`` and ``recovered``, what is stored, logged and saved of every
+    season.
+    """
+    spark = listing_responses.sparkSession
+    error = OSError("the drill broke off this write")
+    faulty = _DoomedStore(spark, catalog_dir, F.col("year") == failing_year, error)
+    store = CatalogStore(spark, catalog_dir)
+    failed = FailedYears(LedgerFolder(spark, ledger_dir), DEFAULT_MEDIA_TYPE)
+
+    def state(phase: str) -> DataFrame:
+        saved = failed.saved(*range(years[0], years[1] + 1)).groupBy(SEASON_KEY)
+        counts = ["saved_records", "items", "tag_links", "schedule_rows"]
+        return (
+            with_every_season(constant_rows(spark, "phase", [phase]), years)
+            .join(season_totals(store.catalog()), SEASON_KEY, "left")
+            .join(saved.agg(F.count("record").alias("saved_records")), SEASON_KEY, "left")
+            .select(
+                "phase",
+                *SEASON_KEY,
+                F.isnotnull("items").alias("has_season"),
+                F.col("year").isin(list(failed.errors())).alias("year_logged"),
+                *(F.zeroifnull(name).alias(name) for name in counts),
+            )
+        )
+
+    collect_and_load(taxonomy_responses, listing_responses, faulty, ledger_dir, years, by_year=True)
+    after_failure = state("failed")
+    recover_failed_years(store, ledger_dir)
+    return after_failure.unionByName(state("recovered"))

@@ -2,20 +2,19 @@
 
 Seasons, tags, items and links are inserted only if absent, the first arrival winning. Links come
 from every accepted occurrence of an item, not only its first. Detail rows are appended for every
-occurrence, so loading a batch twice repeats them unless ``distinct_details`` is set.
+occurrence, so the jobs pass their rows through :func:`unloaded` first.
 """
 
 from collections.abc import Collection
 from dataclasses import dataclass
+from itertools import groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seasonlake.catalog import DATASETS, Catalog, CatalogStore
-from seasonlake.functions.skew import Lookup
-from seasonlake.model import BATCH_KEY
-from seasonlake.operators import merge
-from seasonlake.operators.batches import Batches, part_of_batch
+from seasonlake.operators import merge, positions
+from seasonlake.operators.batches import Batches
 from seasonlake.operators.normalize import CHILD_DATASETS
 from seasonlake.sources.ledgers import LedgerFolder
 from seasonlake.sources.tag_lists import read_tag_lists, tag_entries, tag_list_problems
@@ -52,12 +51,19 @@ FULL_LOAD = LoadOptions()
 
 
 def validate(
-    rows: DataFrame, scratch: Scratch, options: LoadOptions = FULL_LOAD, may_repeat: bool = True
+    rows: DataFrame,
+    scratch: Scratch,
+    options: LoadOptions = FULL_LOAD,
+    *,
+    may_repeat: bool = True,
+    by_year: bool = False,
 ) -> Batches:
     """Validate ``rows`` and stage just what the targets of ``options`` are made from."""
     fields = [field for name, (field, _) in CHILD_DATASETS.items() if name in options.targets]
     keep_raw = "anime" in options.targets or "quarantine" in options.targets
-    return Batches.validate(rows, scratch, fields, keep_raw=keep_raw, may_repeat=may_repeat)
+    return Batches.validate(
+        rows, scratch, fields, keep_raw=keep_raw, may_repeat=may_repeat, by_year=by_year
+    )
 
 
 def additions(
@@ -71,7 +77,8 @@ def additions(
         added["seasons"] = merge.new_seasons(stored.seasons, batches.log)
     if "anime" in options.targets:
         seasons = stored.seasons.unionByName(added["seasons"])
-        added["anime"] = merge.new_items(batches.narrow(stored.items()), accepted, seasons)
+        winners = merge.first_arrivals(batches.narrow(stored.items()), accepted)
+        added["anime"] = merge.new_items(batches.with_ids(winners), seasons)
     for name, (_, make_rows) in CHILD_DATASETS.items():
         if name not in options.targets:
             continue
@@ -96,7 +103,9 @@ def merge_batches(
     added = {}
     if not batches.is_empty():
         added = additions(stored, batches, options)
+        seen = positions.log_positions(batches.occurrences)
         added["batch_log"] = batches.log.withColumn("origin", F.lit(origin))
+        added["position_log"] = seen.withColumn("origin", F.lit(origin))
     if tags is not None:
         added["taxonomy"] = merge.new_tags(stored.taxonomy, tags)
     transaction.append(added)
@@ -147,15 +156,17 @@ def import_catalog(store: CatalogStore, source: Catalog) -> None:
         transaction.append({name: source.dataset(name) for name in DATASETS})
 
 
-def unloaded(store: CatalogStore, rows: DataFrame) -> DataFrame:
-    """The rows whose batch the catalog has not seen. Its batch log is committed with its rows."""
-    logged = store.read("batch_log").where(F.col("origin") == LANDED_RECORDS).select(BATCH_KEY)
-    seen = Lookup(logged, BATCH_KEY)
-    if not seen.is_small:
-        # Few of a long log's batches come again, and finding them spares a shuffle of the records.
-        repeated = rows.select(BATCH_KEY).distinct().join(logged, BATCH_KEY, "left_semi")
-        seen = Lookup(repeated, BATCH_KEY)
-    return seen.join(rows, "left_anti", spread_by=part_of_batch())
+def unloaded(store: CatalogStore, rows: DataFrame, origin: str = LANDED_RECORDS) -> DataFrame:
+    """The rows that the catalog was not yet given from ``origin``; its logs commit with its rows.
+
+    Rows that land after the rest of their batch are then accepted or rejected on their own.
+    """
+    return positions.unlogged(rows, store.read("position_log").where(F.col("origin") == origin))
+
+
+def logged_batches(store: CatalogStore, origin: str = LANDED_RECORDS) -> DataFrame:
+    """The log of all batches that the catalog was given from ``origin``."""
+    return store.read("batch_log").where(F.col("origin") == origin).drop("origin")
 
 
 def load_by_year(
@@ -168,15 +179,15 @@ def load_by_year(
 ) -> None:
     """Load a long history in commits of whole listing years, in ascending order.
 
-    Started again, it goes on after the last commit. One commit starts at the year ``aligned_to``,
-    so a restart groups years as before. An item keeps its first occurrence of the earliest commit
-    that has one.
+    The input is read and validated once. Started again, the job goes on after the last commit. One
+    commit starts at the year ``aligned_to``, so a restart groups years as before. An item keeps its
+    first occurrence of the earliest commit that has one.
     """
     if years_per_commit < 1:
         raise ValueError("a commit holds at least one year")
-    pending = unloaded(store, rows)
-    year = F.col("year")
-    starts = pending.select(year - F.pmod(year - aligned_to, years_per_commit)).distinct()
-    for (start,) in sorted(starts.collect()):
-        years = year.between(start, start + years_per_commit - 1)
-        load_batches(store, pending.where(years), options)
+    with Scratch(store.spark) as scratch:
+        batches = validate(unloaded(store, rows), scratch, options, by_year=True)
+        steps = groupby(sorted(batches.years), lambda year: (year - aligned_to) // years_per_commit)
+        for _, years in steps:
+            with store.transaction() as transaction:
+                merge_batches(transaction, batches.of_years(list(years)), options)

@@ -1,12 +1,16 @@
 """The recovery job: merge what second tries recovered, and log what still fails."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from seasonlake.catalog import CatalogStore
-from seasonlake.jobs.load import FULL_LOAD, LoadOptions, merge_batches, validate
-from seasonlake.model import DEFAULT_MEDIA_TYPE
+from seasonlake.catalog import Catalog, CatalogStore
+from seasonlake.jobs import load
+from seasonlake.jobs.collect import collect_and_load
+from seasonlake.jobs.load import FULL_LOAD, LoadOptions
+from seasonlake.model import DEFAULT_MEDIA_TYPE, DEFAULT_YEARS
+from seasonlake.operators import totals
 from seasonlake.operators.batches import Batches, as_occurrences
 from seasonlake.operators.replay import Replay, routing_problems
 from seasonlake.session import run_together
@@ -16,6 +20,8 @@ from seasonlake.storage.scratch import Scratch
 
 @dataclass(frozen=True)
 class ReplayResult:
+    """What this start handed to the loader, and all that still fails."""
+
     recovered: Batches
     residual: DataFrame
 
@@ -42,14 +48,40 @@ def replay_failed_fetches(
 ) -> ReplayResult:
     """Replay the fetch errors of ``ledger_dir`` against ``responses``, the landed second tries.
 
-    The recovered records of one run and season are a batch and are loaded like any other. Missing
-    and unreadable ledgers count as empty. The log goes to ``log_dir``, or else to ``ledger_dir``.
+    The recovered records of one run and season are a batch and are loaded like any other, once
+    however often the job runs. Missing and unreadable ledgers count as empty. The log goes to
+    ``log_dir``, or else to ``ledger_dir``.
     """
     spark = responses.sparkSession
+    store, origin = CatalogStore(spark, catalog_dir), f"{media_type} replay"
     errors = LedgerFolder(spark, ledger_dir).fetch_errors(media_type)
     replay = Replay.of(errors, responses, media_type)
-    batches = validate(as_occurrences(replay.records()), Scratch(spark), options, may_repeat=False)
-    with CatalogStore(spark, catalog_dir).transaction() as transaction:
-        merge_batches(transaction, batches, options, origin=f"{media_type} replay")
+    rows = load.unloaded(store, as_occurrences(replay.records()), origin)
+    batches = load.validate(rows, Scratch(spark), options, may_repeat=False)
+    with store.transaction() as transaction:
+        load.merge_batches(transaction, batches, options, origin=origin)
     log = LedgerFolder(spark, log_dir or ledger_dir)
-    return ReplayResult(batches, write_replay_log(replay, batches.log, log))
+    return ReplayResult(batches, write_replay_log(replay, load.logged_batches(store, origin), log))
+
+
+def collect_then_replay(
+    taxonomy_responses: DataFrame,
+    listing_responses: DataFrame,
+    second_tries: DataFrame,
+    catalog_dir: str,
+    ledger_dir: str,
+    years: tuple[int, int] = DEFAULT_YEARS,
+    media_type: str = DEFAULT_MEDIA_TYPE,
+    options: LoadOptions = FULL_LOAD,
+) -> DataFrame:
+    """Run the main job, and then the replay of the fetch ledger that it wrote.
+
+    Returns each stored item with its rows, and with the part of them that the replay added.
+    """
+    store = collect_and_load(
+        taxonomy_responses, listing_responses, catalog_dir, ledger_dir, years, media_type, options
+    )
+    before = store.current()
+    replay_failed_fetches(second_tries, ledger_dir, catalog_dir, None, media_type, options)
+    after = store.current()
+    return totals.item_gains(Catalog(after.read), Catalog(partial(after.added_since, before)))

@@ -7,7 +7,7 @@ from seasonlake.catalog import CatalogStore
 from seasonlake.functions.frames import union_all
 from seasonlake.functions.json import member_text
 from seasonlake.functions.skew import Lookup, with_offsets
-from seasonlake.jobs.load import FULL_LOAD, LoadOptions, load_batches
+from seasonlake.jobs.load import FULL_LOAD, LoadOptions, load_batches, logged_batches, unloaded
 from seasonlake.model import (
     DEFAULT_MEDIA_TYPE,
     DEFAULT_YEARS,
@@ -26,14 +26,12 @@ from seasonlake.sources.snapshots import read_snapshots, snapshot_problems, snap
 from seasonlake.storage.scratch import materialize
 from seasonlake.storage.store import Table, TableStore
 
+# A run is saved per media type and year, so that a later, wider request adds only what is missing.
+_SAVED = {"run_id": LONG, "media_type": TEXT, "year": INT}
 _SNAPSHOT_TABLES = {
-    "runs": Table(schema(run_id=LONG), file_format="json"),
-    "listings": Table(
-        schema(run_id=LONG, year=INT, season=TEXT, pagination_info=TEXT), file_format="json"
-    ),
-    "records": Table(
-        schema(run_id=LONG, year=INT, season=TEXT, pos=INT, record=TEXT), file_format="json"
-    ),
+    "runs": Table(schema(**_SAVED), file_format="json"),
+    "listings": Table(schema(**_SAVED, season=TEXT, pagination_info=TEXT), file_format="json"),
+    "records": Table(schema(**_SAVED, season=TEXT, pos=INT, record=TEXT), file_format="json"),
 }
 
 
@@ -49,6 +47,11 @@ def unpack_snapshot_files(files: DataFrame, ledgers: LedgerFolder) -> DataFrame:
     return snapshot_records(snapshots)
 
 
+def _files_of(files: DataFrame, media_type: str) -> DataFrame:
+    """The snapshot files for a media type. They do not name theirs, and hold the default one."""
+    return files.where((F.col("kind") == "snapshot") & F.lit(media_type == DEFAULT_MEDIA_TYPE))
+
+
 def _save_runs(store: TableStore, responses: DataFrame, ledgers: LedgerFolder) -> None:
     collected = CollectedListings.of(responses)
     numbered = with_offsets(collected.kept_pages(), LISTING_KEY, "page", "records")
@@ -65,7 +68,7 @@ def _save_runs(store: TableStore, responses: DataFrame, ledgers: LedgerFolder) -
     with store.transaction() as transaction:
         transaction.append(
             {
-                "runs": collected.outlines.select("run_id").distinct(),
+                "runs": collected.outlines.select(*_SAVED).distinct(),
                 "listings": first_pages.withColumnRenamed("body", "pagination_info"),
                 "records": records.withColumn("pos", F.col("offset") + F.col("pos")),
             }
@@ -82,27 +85,33 @@ def collect_or_reuse(
 ) -> DataFrame:
     """The records of every run, collecting and saving only the runs that have no snapshot yet.
 
-    A snapshot among ``files`` is used even if it is corrupt, and has the ``origin`` ``cached``.
-    One in ``snapshot_dir`` has the origin ``collected`` and is never overwritten. ``pos`` runs
-    through a whole listing.
+    A snapshot among ``files`` is used alone and whole, even if it is corrupt or appeared after its
+    run was collected, and has the ``origin`` ``cached``; such files hold the default media type.
+    One in ``snapshot_dir`` has the origin ``collected``, is never overwritten and gives only the
+    requested media type and years. ``pos`` runs through a whole listing.
     """
     spark = responses.sparkSession
     store = open_snapshots(spark, snapshot_dir)
     ledgers = LedgerFolder(spark, ledger_dir)
-    saved_runs = files.where(F.col("kind") == "snapshot").select("run_id")
-    wanted = select_listings(responses, [media_type], years)
+    files = _files_of(files, media_type)
+    cached_runs = Lookup(files.select("run_id"), ["run_id"])
+
+    def uncached(rows: DataFrame, within_listing: str) -> DataFrame:
+        wanted = select_listings(rows, [media_type], years)
+        return cached_runs.join(wanted, "left_anti", spread_by=["year", "season", within_listing])
 
     def collect() -> None:
-        known_runs = Lookup(saved_runs.unionByName(store.read("runs")), ["run_id"])
-        pending = known_runs.join(wanted, "left_anti", spread_by=["year", "season", "page"])
+        saved = Lookup(store.read("runs"), list(_SAVED))
+        pending = saved.join(uncached(responses, "page"), "left_anti", spread_by=["season", "page"])
         if not pending.isEmpty():
             _save_runs(store, pending, ledgers)
 
     cached, _ = run_together(spark, [lambda: unpack_snapshot_files(files, ledgers), collect])
+    collected = uncached(store.read("records"), "pos").drop("media_type")
     return union_all(
         [
             cached.where(F.isnotnull("record")).withColumn("origin", F.lit("cached")),
-            store.read("records").withColumn("origin", F.lit("collected")),
+            collected.withColumn("origin", F.lit("collected")),
         ]
     )
 
@@ -113,15 +122,26 @@ def load_snapshots(
     ledger_dir: str,
     snapshot_dir: str | None = None,
     options: LoadOptions = FULL_LOAD,
+    media_type: str = DEFAULT_MEDIA_TYPE,
 ) -> CatalogStore:
-    """Load the snapshots among ``files``, and those of ``snapshot_dir``, without any responses."""
+    """Load the snapshots among ``files``, and those of ``snapshot_dir``, without any responses.
+
+    A run that has both is loaded from its file. What an earlier start loaded is skipped.
+    """
     spark = files.sparkSession
-    store = CatalogStore(spark, catalog_dir)
+    store, origin = CatalogStore(spark, catalog_dir), f"{media_type} snapshots"
     ledgers = LedgerFolder(spark, ledger_dir)
+    files = _files_of(files, media_type)
     records = unpack_snapshot_files(files, ledgers)
     if snapshot_dir is not None:
         saved = open_snapshots(spark, snapshot_dir).current()
-        records = union_all([records, saved.read("records"), saved.read("listings")])
-    batch_log = load_batches(store, as_occurrences(records), options, origin="snapshots")
-    ledgers.write("load_errors", load_errors(batch_log))
+        collected = union_all([saved.read("records"), saved.read("listings")])
+        uncached = Lookup(files.select("run_id"), ["run_id"]).join(
+            collected.where(F.col("media_type") == media_type),
+            "left_anti",
+            spread_by=["year", "season", "pos"],
+        )
+        records = union_all([records, uncached])
+    load_batches(store, unloaded(store, as_occurrences(records), origin), options, origin=origin)
+    ledgers.write("load_errors", load_errors(logged_batches(store, origin)))
     return store

@@ -96,3 +96,7 @@ QUARANTINE = schema(
 BATCH_LOG = schema(
     origin=TEXT, load_id=LONG, year=INT, season=TEXT, records=LONG, bad_records=LONG, error=TEXT
 )
+# Which occurrences were handed to the loader: a bit for each position of a stretch of a page.
+POSITION_LOG = schema(
+    origin=TEXT, load_id=LONG, year=INT, season=TEXT, page=INT, stretch=INT, positions=LONG
+)

@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from seasonlake.functions.dates import season_index
 from seasonlake.functions.skew import Lookup, may_broadcast
 from seasonlake.model import BATCH_KEY, LISTING_KEY, OCCURRENCE_KEY, PAGE_KEY, QUARANTINE
 from seasonlake.operators.records import is_well_formed, parse_records
+from seasonlake.session import run_together
 from seasonlake.storage.scratch import Scratch, materialize
 
 
@@ -27,15 +27,38 @@ def part_of_batch() -> list[Column]:
     return [F.col("page"), F.floor(F.col("pos") / 100)]
 
 
+def _log(occurrences: DataFrame) -> DataFrame:
+    is_malformed = F.isnotnull("reason")
+    return occurrences.groupBy(BATCH_KEY).agg(
+        F.count_if(is_malformed | is_well_formed()).alias("records"),
+        F.count_if(is_malformed).alias("bad_records"),
+        F.min(F.when(is_malformed, F.struct("page", "pos", "reason")))["reason"].alias("error"),
+    )
+
+
+def _without_repeats(staged: DataFrame, scratch: Scratch) -> DataFrame:
+    """Of the rows of one place, the one with the lowest ``row_id``."""
+    repeated = scratch.materialize(
+        staged.groupBy(OCCURRENCE_KEY)
+        .agg(F.min("row_id").alias("first_id"), F.count("*").alias("copies"))
+        .where(F.col("copies") > 1)
+        .drop("copies")
+    )
+    marked = Lookup(repeated, OCCURRENCE_KEY).join(staged, "left", spread_by=["row_id"])
+    return marked.where(F.coalesce("first_id", "row_id") == F.col("row_id")).drop("first_id")
+
+
 @dataclass(frozen=True)
 class Batches:
     """Validated occurrences, and a ``log`` with one row for every batch, empty ones included.
 
     The log counts each batch's ``records`` and ``bad_records`` and gives the first ``error``.
+    ``years`` has the number of ``records`` and of ``rejected`` batches of each listing year.
     """
 
     occurrences: DataFrame
     log: DataFrame
+    years: Mapping[int, Row]
 
     @classmethod
     def validate(
@@ -46,53 +69,65 @@ class Batches:
         *,
         keep_raw: bool = True,
         may_repeat: bool = True,
+        by_year: bool = False,
     ) -> Batches:
         """Parse ``rows`` once into ``scratch``, so that each later step reads only its columns.
 
-        ``fields`` are those of :func:`parse_records`. Input that is known to hold no row twice
-        is not shuffled.
+        ``fields`` are those of :func:`parse_records`. Records are not shuffled: each gets a
+        ``row_id``, and repeats are found by their keys and skipped when read. With ``by_year``,
+        :meth:`of_years` reads only the files of its years.
         """
-
-        def once(frame: DataFrame) -> DataFrame:
-            return frame.dropDuplicates(OCCURRENCE_KEY) if may_repeat else frame
-
-        # Repeats are removed where the rows are narrowest.
-        rows = rows.select(*OCCURRENCE_KEY, "record")
-        if keep_raw:
-            occurrences = scratch.materialize(parse_records(once(rows), *fields))
+        parsed = parse_records(rows.select(*OCCURRENCE_KEY, "record"), *fields)
+        numbered = parsed.withColumn("row_id", F.monotonically_increasing_id())
+        staged = scratch.materialize(
+            numbered if keep_raw else numbered.drop("record"), ["year"] if by_year else []
+        )
+        if may_repeat:
+            log, occurrences = run_together(
+                rows.sparkSession,
+                [
+                    lambda: scratch.materialize(_log(staged.dropDuplicates(OCCURRENCE_KEY))),
+                    lambda: _without_repeats(staged, scratch),
+                ],
+            )
         else:
-            occurrences = scratch.materialize(once(parse_records(rows, *fields).drop("record")))
-
-        is_malformed = F.isnotnull("reason")
-        log = occurrences.groupBy(BATCH_KEY).agg(
-            F.count_if(is_malformed | is_well_formed()).alias("records"),
-            F.count_if(is_malformed).alias("bad_records"),
-            F.min(F.when(is_malformed, F.struct("page", "pos", "reason")))["reason"].alias("error"),
+            log, occurrences = scratch.materialize(_log(staged)), staged
+        years = log.groupBy("year").agg(
+            F.sum("records").alias("records"), F.count("error").alias("rejected")
         )
-        return cls(occurrences, scratch.materialize(log))
+        return cls(occurrences, log, {totals.year: totals for totals in years.collect()})
+
+    def of_years(self, years: Collection[int]) -> Batches:
+        is_wanted = F.col("year").isin(list(years))
+        totals = {year: self.years[year] for year in years}
+        return Batches(self.occurrences.where(is_wanted), self.log.where(is_wanted), totals)
 
-    @cached_property
-    def _totals(self) -> Row:
-        return self.log.agg(
-            F.count("*").alias("batches"),
-            F.count("error").alias("rejected"),
-            F.zeroifnull(F.sum("records")).alias("records"),
-        ).first()
+    def _total(self, name: str) -> int:
+        return sum(totals[name] for totals in self.years.values())
 
     @property
     def _rejected_batches(self) -> Lookup:
         rejected = self.log.where(F.isnotnull("error")).select(BATCH_KEY)
-        return Lookup(rejected, BATCH_KEY, self._totals.rejected)
+        return Lookup(rejected, BATCH_KEY, self._total("rejected"))
 
     def is_empty(self) -> bool:
-        return self._totals.batches == 0
+        return not self.years
+
+    def with_ids(self, row_ids: DataFrame) -> DataFrame:
+        """The occurrences that have one of these ``row_id``, without sorting any record."""
+        spark = row_ids.sparkSession
+        if not may_broadcast(spark, self._total("records")):
+            row_ids = materialize(row_ids)
+            if not may_broadcast(spark, row_ids.count()):
+                return self.occurrences.join(row_ids.hint("shuffle_hash"), "row_id", "left_semi")
+        return self.occurrences.join(F.broadcast(row_ids), "row_id", "left_semi")
 
     def narrow(self, stored: DataFrame) -> DataFrame:
         """At least those of the ``stored`` rows whose ``anime_id`` occurs in these batches.
 
         A small load thus filters a large catalog while scanning it, and does not shuffle it.
         """
-        if not may_broadcast(stored.sparkSession, self._totals.records):
+        if not may_broadcast(stored.sparkSession, self._total("records")):
             return stored
         ids = self.occurrences.select(F.col("mal_id").alias("anime_id"))
         return stored.join(F.broadcast(ids), "anime_id", "left_semi")

@@ -40,14 +40,15 @@ def new_tags(stored: DataFrame, entries: DataFrame) -> DataFrame:
     return first.join(stored, key, "left_anti")
 
 
-def new_items(stored_ids: DataFrame, occurrences: DataFrame, seasons: DataFrame) -> DataFrame:
-    """For each unstored item the row of its first occurrence; ``seasons`` holds every batch's.
+def first_arrivals(stored_ids: DataFrame, occurrences: DataFrame) -> DataFrame:
+    """The ``row_id`` of each unstored item's first occurrence. No record is read to find them."""
+    first = first_by(occurrences, ["mal_id"], arrival_order(), "row_id")
+    return first.join(stored_ids.toDF("mal_id"), "mal_id", "left_anti").select("row_id")
 
-    Only the winning records are flattened.
-    """
-    first = first_by(occurrences, ["mal_id"], arrival_order(), *SEASON_KEY, "record")
+
+def new_items(winners: DataFrame, seasons: DataFrame) -> DataFrame:
+    """The item rows of the :func:`first_arrivals`; ``seasons`` holds every batch's."""
     season_ids = seasons.groupBy(SEASON_KEY).agg(F.min("id").alias("season_id"))
-    winners = first.join(stored_ids.toDF("mal_id"), "mal_id", "left_anti")
     return item_rows(winners.join(broadcast_if_small(season_ids), SEASON_KEY), "season_id")
 
 

@@ -6,13 +6,15 @@ target, because the listing's other pages were never requested or cannot be trus
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Collection
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seasonlake.functions.dates import four_digit_year
 from seasonlake.functions.frames import union_all
+from seasonlake.functions.skew import Lookup
 from seasonlake.functions.urls import page_url, season_path, url_page, url_path
 from seasonlake.model import ATTEMPT_KEY, LISTING_KEY, PAGE_KEY, SEASON_KEY, SEASONS
 from seasonlake.sources.listings import CollectedListings
@@ -20,6 +22,7 @@ from seasonlake.sources.pages import Payload, page_records
 from seasonlake.storage.scratch import materialize
 
 _RUN_SEASON = ["run_id", *SEASON_KEY]
+_TARGET_KEY = [*LISTING_KEY, "target"]
 
 
 def route_errors(fetch_errors: DataFrame) -> DataFrame:
@@ -64,6 +67,14 @@ def replay_targets(routed: DataFrame) -> DataFrame:
     )
 
 
+def requested_responses(responses: DataFrame, targets: DataFrame, most: int) -> DataFrame:
+    """The responses that one of at ``most`` targets asks for, by their page or by their season."""
+    asked = Lookup(targets.select(*LISTING_KEY, F.col("page").alias("target")), _TARGET_KEY, most)
+    ways = F.array_distinct(F.array("page", F.lit(0)))
+    probes = responses.withColumn("target", F.explode(ways))
+    return asked.join(probes, "left_semi", spread_by=["page"]).drop("target")
+
+
 @dataclass(frozen=True)
 class Replay:
     """Routed ledger entries matched with the responses to their second tries.
@@ -77,13 +88,23 @@ class Replay:
     outcomes: DataFrame
 
     @classmethod
-    def of(cls, fetch_errors: DataFrame, responses: DataFrame, media_type: str) -> Replay:
+    def of(
+        cls,
+        fetch_errors: DataFrame,
+        responses: DataFrame,
+        media_type: str,
+        scopes: Collection[str] = ("page", "season"),
+    ) -> Replay:
+        """Replay the targets of these ``scopes``. No other response's body is parsed."""
         routed = materialize(route_errors(fetch_errors))
-        targets = replay_targets(routed).withColumn("media_type", F.lit(media_type))
+        targets = replay_targets(routed).where(F.col("scope").isin(*scopes))
+        targets = targets.withColumn("media_type", F.lit(media_type))
         season_targets = targets.where(F.col("scope") == "season")
-        collected = CollectedListings.of(responses.where(F.col("media_type") == media_type))
+        of_type = responses.where(F.col("media_type") == media_type)
+        collected = CollectedListings.of(requested_responses(of_type, targets, routed.count()))
 
-        reread = collected.only(season_targets)
+        whole_listings = collected.listings.join(season_targets, LISTING_KEY, "left_semi")
+        reread = replace(collected, listings=whole_listings)
         unusable = season_targets.join(collected.usable_listings(), LISTING_KEY, "left_anti")
         seasons = union_all([reread.kept_pages(), reread.skipped_pages(), unusable])
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from seasonlake.catalog import DATASETS, TABLES, Catalog
 from seasonlake.functions.frames import constant_rows, explode_values, union_all
+from seasonlake.model import SEASON_KEY
 from seasonlake.operators import joins
 
 _KEY_COLUMNS = {"seasons": "id", "anime": "mal_id", "taxonomy": "mal_id"}
@@ -103,19 +104,51 @@ def count_per_item(**item_ids: DataFrame) -> DataFrame:
     return labelled.groupBy("mal_id").agg(*counts)
 
 
+def _items_with_counts(catalog: Catalog, **children: DataFrame) -> DataFrame:
+    counts = count_per_item(**{name: rows.select("anime_id") for name, rows in children.items()})
+    items = catalog.anime.join(counts, "mal_id", "left").fillna(0, list(children))
+    return joins.with_listing_season(items, catalog, "left").select(
+        "mal_id", "listing_year", "listing_season", "title", "score", *children
+    )
+
+
 def item_totals(catalog: Catalog) -> DataFrame:
     """For each item its listing season, title and score, and its rows in the other tables.
 
     ``known_links`` are those of the ``tag_links`` whose tag is in the taxonomy.
     """
-    children = {
-        "tag_links": catalog.links,
-        "known_links": joins.known_links(catalog),
-        "schedule_rows": catalog.schedule,
-        "company_rows": catalog.companies,
-    }
-    counts = count_per_item(**{name: rows.select("anime_id") for name, rows in children.items()})
-    items = catalog.anime.join(counts, "mal_id", "left").fillna(0, list(children))
-    return joins.with_listing_season(items, catalog, "left").select(
-        "mal_id", "listing_year", "listing_season", "title", "score", *children
+    return _items_with_counts(
+        catalog,
+        tag_links=catalog.links,
+        known_links=joins.known_links(catalog),
+        schedule_rows=catalog.schedule,
+        company_rows=catalog.companies,
+    )
+
+
+def item_gains(catalog: Catalog, added: Catalog) -> DataFrame:
+    """Like :func:`item_totals`, with the part of the catalog that was ``added`` counted apart."""
+    counted = _items_with_counts(
+        catalog,
+        tag_links=catalog.links,
+        schedule_rows=catalog.schedule,
+        company_rows=catalog.companies,
+        links_gained=added.links,
+        schedule_gained=added.schedule,
+        company_gained=added.companies,
+        inserted=added.items(),
+    )
+    is_new = (F.col("inserted") > 0).alias("is_new")
+    return counted.select("mal_id", is_new, *counted.drop("mal_id", "inserted").columns)
+
+
+def season_totals(catalog: Catalog) -> DataFrame:
+    """For each stored season, the ``items`` first listed in it and all their links and airings."""
+    items = _items_with_counts(catalog, tag_links=catalog.links, schedule_rows=catalog.schedule)
+    seasons = items.withColumnsRenamed({"listing_year": "year", "listing_season": "season"})
+    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in ("tag_links", "schedule_rows")]
+    return (
+        union_all([seasons.where(F.isnotnull("year")), catalog.seasons])
+        .groupBy(SEASON_KEY)
+        .agg(F.count("mal_id").alias("items"), *sums)
     )

@@ -7,7 +7,7 @@ from seasonlake.catalog import DETAIL_DATASETS, CatalogStore
 from seasonlake.functions.frames import union_all
 from seasonlake.jobs import load, maintenance
 from seasonlake.jobs.collect import collect_and_load
-from seasonlake.jobs.drill import kill_and_resume
+from seasonlake.jobs.drill import fail_and_recover, kill_and_resume
 from seasonlake.jobs.snapshots import load_snapshots
 from seasonlake.jobs.staging import screen_batches
 from seasonlake.model import OCCURRENCE_KEY, SEASON_KEY
@@ -60,12 +60,12 @@ def load_snapshots_into_catalog(spark: SparkSession, data_dir: str) -> DataFrame
 def import_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the stored rows to a new catalog, open it again and count each of its 14 tables.
 
-    The tables are then readable in SQL as ``catalog_anime``, ``catalog_genres`` and so on.
+    The tables are then readable in SQL by their names: ``anime``, ``anime_genres`` and so on.
     """
     folder = Scratch(spark).path("catalog")
     load.import_catalog(CatalogStore(spark, folder), DataFolder(spark, data_dir).catalog)
     reopened = CatalogStore(spark, folder).catalog()
-    reopened.register_views(prefix="catalog_")
+    reopened.register_views()
     return totals.table_totals(reopened)
 
 
@@ -188,20 +188,28 @@ def salvage_rejected_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def resume_interrupted_load(
-    spark: SparkSession, data_dir: str, stop_year: int = 2024, years_per_commit: int = 30
-) -> DataFrame:
-    """A recovery drill: stop a load inside the commit of ``stop_year``, then start it again.
+def resume_interrupted_load(spark: SparkSession, data_dir: str, stop_year: int = 2024) -> DataFrame:
+    """A recovery drill: stop a year-by-year load inside ``stop_year``, then start it again.
 
     Gives the rows that a reader sees in each table after the stop and after the restart.
     """
     rows, folder = DataFolder(spark, data_dir).listing_records, Scratch(spark).path("catalog")
-    phases = kill_and_resume(rows, folder, stop_year, years_per_commit)
+    phases = kill_and_resume(rows, folder, stop_year)
     return totals.row_counts(phases, ["seasons", "anime", "anime_tags", *DETAIL_DATASETS]).select(
         F.col("state").alias("phase"), "table_name", "row_count"
     )
 
 
+def isolate_failed_year(spark: SparkSession, data_dir: str, failing_year: int = 2024) -> DataFrame:
+    """A recovery drill: collect while one year cannot be written, then load that year afterwards.
+
+    Gives what is stored, logged and saved of each season after the failure and after the recovery.
+    """
+    data, scratch = DataFolder(spark, data_dir), Scratch(spark)
+    folders = scratch.path("catalog"), scratch.path("ledgers")
+    return fail_and_recover(data.taxonomy_responses, data.listing_responses, *folders, failing_year)
+
+
 def upsert_latest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each item's most recently fetched score, and compare it with the catalog's."""
     data = DataFolder(spark, data_dir)

@@ -1,11 +1,11 @@
 """The results of :mod:`seasonlake.plans.loads` in DuckDB SQL."""
 
 from seasonlake.plans.common_sql import (
+    COLLECTED,
     IS_LATEST,
     SEASON_NAMES,
     SNAPSHOT_ELEMENTS,
     TAG_ENTRIES,
-    assembled,
     query,
     unpacked,
     validated,
@@ -47,7 +47,7 @@ def item_totals(rows: str, loaded: str = "accepted") -> str:
 
 COLLECT_AND_LOAD_CATALOG = query(
     TAG_ENTRIES,
-    assembled("(FROM listing_responses WHERE media_type = 'tv' AND year BETWEEN 2023 AND 2025)"),
+    COLLECTED,
     item_totals("(SELECT run_id AS load_id, * FROM page_records)"),
     """known AS (SELECT DISTINCT anime_id, l.kind, tag_id FROM links l
         JOIN first_tags t ON t.kind = l.kind AND t.mal_id = l.tag_id)""",
@@ -190,6 +190,36 @@ RESUME_INTERRUPTED_LOAD = query(
     LEFT JOIN visible USING (phase, table_name) GROUP BY 1, 2""",
 )
 
+ISOLATE_FAILED_YEAR = query(
+    COLLECTED,
+    validated("(SELECT run_id AS load_id, * FROM page_records)"),
+    unpacked("(SELECT * REPLACE (year AS load_id) FROM accepted)"),
+    """years AS (
+        SELECT phase, year::INT AS year, phase = 'recovered' OR year <> 2024 AS is_stored
+        FROM (VALUES ('failed'), ('recovered')) phases(phase), range(2023, 2026) r(year))""",
+    """stored AS (FROM accepted JOIN years USING (year) WHERE is_stored)""",
+    """link_counts AS (
+        SELECT phase, anime_id AS mal_id, count(DISTINCT (kind, tag_id)) AS n_links
+        FROM links JOIN years ON year = load_id WHERE is_stored GROUP BY ALL)""",
+    f"""kept AS (
+        SELECT phase, year, season, mal_id, count(*) OVER (PARTITION BY phase, mal_id) AS n_airings
+        FROM stored
+        QUALIFY row_number() OVER (PARTITION BY phase, mal_id ORDER BY
+            year = 2024, year, run_id, list_position({SEASON_NAMES}, season), page, pos) = 1)""",
+    f"""SELECT y.phase, y.year, s.season,
+        is_stored AND EXISTS (FROM usable u WHERE u.year = y.year AND u.season = s.season)
+            AS has_season,
+        NOT is_stored AND EXISTS (FROM usable u WHERE u.year = y.year) AS year_logged,
+        (SELECT count(*) FROM page_records p
+            WHERE p.year = 2024 AND p.year = y.year AND p.season = s.season) AS saved_records,
+        count(mal_id) AS items, coalesce(sum(n_links), 0)::BIGINT AS tag_links,
+        coalesce(sum(n_airings), 0)::BIGINT AS schedule_rows
+    FROM years y CROSS JOIN unnest({SEASON_NAMES}) s(season)
+    LEFT JOIN (FROM kept LEFT JOIN link_counts USING (phase, mal_id)) k
+        ON k.phase = y.phase AND k.year = y.year AND k.season = s.season
+    GROUP BY y.phase, y.year, s.season, is_stored""",
+)
+
 UPSERT_LATEST_SCORES = query(
     _ACCEPTED,
     f"latest AS (FROM well_formed QUALIFY {IS_LATEST})",

@@ -30,9 +30,15 @@ def _saved_fetch_errors(data: DataFolder) -> DataFrame:
     return read_error_files(data.saved_files, ["fetch_errors"])
 
 
-def _replay(spark: SparkSession, data_dir: str) -> replay.Replay:
+def _replay(spark: SparkSession, data_dir: str, *scopes: str) -> replay.Replay:
     data = DataFolder(spark, data_dir)
-    return replay.Replay.of(_saved_fetch_errors(data), data.replay_responses, DEFAULT_MEDIA_TYPE)
+    errors = _saved_fetch_errors(data)
+    return replay.Replay.of(errors, data.replay_responses, DEFAULT_MEDIA_TYPE, scopes)
+
+
+def _records(replayed: replay.Replay) -> DataFrame:
+    records = replayed.records().where(F.isnotnull("pos"))
+    return records.select("run_id", "year", "season", "page", "pos", "scope", item_id(), "record")
 
 
 def saved_errors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,22 +77,17 @@ def replay_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recovered_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """All records that the second tries recovered, from whole seasons and single pages."""
-    return (
-        _replay(spark, data_dir)
-        .records()
-        .where(F.isnotnull("pos"))
-        .select("run_id", "year", "season", "page", "pos", "scope", item_id(), "record")
-    )
+    return _records(_replay(spark, data_dir, "page", "season"))
 
 
 def recovered_page_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that second tries of single pages recovered."""
-    return recovered_records(spark, data_dir).where(F.col("scope") == "page").drop("scope")
+    return _records(_replay(spark, data_dir, "page")).drop("scope")
 
 
 def replay_residual(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the log of everything that still fails after the replay, and read it back."""
-    replayed = _replay(spark, data_dir)
+    replayed = _replay(spark, data_dir, "page", "season")
     batches = Batches.validate(
         as_occurrences(replayed.records()), Scratch(spark), keep_raw=False, may_repeat=False
     )
@@ -118,3 +119,15 @@ def replay_into_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(catalog.anime, "mal_id")
         .select("mal_id", is_new, "title", "score", "tag_links", "schedule_rows")
     )
+
+
+def collect_then_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build a catalog, replay its own fetch ledger, and show what each item gained by that."""
+    data, scratch = DataFolder(spark, data_dir), Scratch(spark)
+    return replay_job.collect_then_replay(
+        data.taxonomy_responses,
+        data.listing_responses,
+        data.followup_responses,
+        scratch.path("catalog"),
+        scratch.path("ledgers"),
+    )

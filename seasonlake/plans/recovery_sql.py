@@ -2,6 +2,7 @@
 
 from seasonlake.plans.common_sql import (
     ARRIVAL,
+    COLLECTED,
     LISTING,
     PAGE_URL,
     SEASON_NAMES,
@@ -40,7 +41,10 @@ _TARGETS = rf"""{_ENTRIES},
             if(by_url AND url_page > 1, url_page, 0) AS page FROM located WHERE readable)
         QUALIFY page = 0 OR min(page) OVER (PARTITION BY run_id, year, season) > 0)"""
 
-_RECOVERED = f"""{_TARGETS}, {assembled("(FROM replay_responses WHERE media_type = 'tv')")},
+
+def _recovered(responses: str) -> str:
+    """The ``recovered`` records of ``targets``, validated."""
+    return f"""{assembled(f"(FROM {responses} WHERE media_type = 'tv')")},
     season_targets AS (SELECT run_id, year, season FROM targets WHERE scope = 'season'),
     recovered_pages AS (
         SELECT run_id, year, season, page, json_extract(body, '$.data[*]') AS elements
@@ -56,6 +60,8 @@ _RECOVERED = f"""{_TARGETS}, {assembled("(FROM replay_responses WHERE media_type
         FROM recovered_pages),
     {validated("(SELECT run_id AS load_id, * FROM recovered)")}"""
 
+
+_RECOVERED = f"{_TARGETS}, {_recovered('replay_responses')}"
 _ITEM_ID = f"{json_integer('record', '$.mal_id')} AS mal_id"
 _RECORD = f"{_ITEM_ID}, {as_spark_prints('record')} AS record"
 
@@ -127,3 +133,39 @@ REPLAY_INTO_CATALOG = query(
         (SELECT count(*) FROM all_airings WHERE anime_id = f.mal_id) AS schedule_rows
     FROM firsts f LEFT JOIN anime a ON a.mal_id = f.mal_id""",
 )
+
+_FIRST_TRY = query(
+    COLLECTED, validated("(SELECT run_id AS load_id, * FROM page_records)"), "FROM accepted"
+)
+_SECOND_TRY = query(
+    f"""targets AS MATERIALIZED (
+        SELECT *, if(page = 0, 'season', 'page') AS scope
+        FROM (SELECT DISTINCT run_id, year, season, if(page > 1, page, 0) AS page
+            FROM ({FETCH_LEDGER}) WHERE media_type = 'tv' AND year BETWEEN 2023 AND 2025)
+        QUALIFY page = 0 OR min(page) OVER (PARTITION BY run_id, year, season) > 0)""",
+    _recovered("followup_responses"),
+    "FROM accepted",
+)
+
+COLLECT_THEN_REPLAY = query(
+    f"""loaded AS MATERIALIZED (
+        SELECT * REPLACE ({{'is_replay': false, 'run': load_id}} AS load_id) FROM ({_FIRST_TRY})
+        UNION ALL BY NAME
+        SELECT * REPLACE ({{'is_replay': true, 'run': load_id}} AS load_id) FROM ({_SECOND_TRY})
+    )""",
+    unpacked("loaded"),
+    """stored_links AS (
+        SELECT anime_id, kind, tag_id, bool_and(load_id.is_replay) AS is_gained
+        FROM links GROUP BY ALL)""",
+    """SELECT mal_id, f.load_id.is_replay AS is_new, year AS listing_year,
+        season AS listing_season, title, score,
+        (SELECT count(*) FROM stored_links WHERE anime_id = mal_id) AS tag_links,
+        (SELECT count(*) FROM airings WHERE anime_id = mal_id) AS schedule_rows,
+        (SELECT count(*) FROM credits WHERE anime_id = mal_id) AS company_rows,
+        (SELECT count(*) FROM stored_links WHERE anime_id = mal_id AND is_gained) AS links_gained,
+        (SELECT count(*) FROM airings a WHERE anime_id = mal_id AND a.load_id.is_replay)
+            AS schedule_gained,
+        (SELECT count(*) FROM credits c WHERE anime_id = mal_id AND c.load_id.is_replay)
+            AS company_gained
+    FROM firsts f""",
+)

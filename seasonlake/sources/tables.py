@@ -35,6 +35,10 @@ class DataFolder:
     def replay_responses(self) -> DataFrame:
         return spread(self.read("replay_responses", model.LISTING_RESPONSES), model.ATTEMPT_KEY)
 
+    @property
+    def followup_responses(self) -> DataFrame:
+        return spread(self.read("followup_responses", model.LISTING_RESPONSES), model.ATTEMPT_KEY)
+
     @property
     def taxonomy_responses(self) -> DataFrame:
         return self.read("taxonomy_responses", model.TAXONOMY_RESPONSES)

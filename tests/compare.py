@@ -33,6 +33,11 @@ def bag(frame: DataFrame, *columns: str) -> Counter:
     return Counter(tuple(row) for row in (frame.select(*columns) if columns else frame).collect())
 
 
+def plan_text(frame: DataFrame) -> str:
+    """The physical plan, one operator a line."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def write_file(path: Path, text: str) -> None:
     path.parent.mkdir(parents=True, exist_ok=True)
     path.write_text(text, encoding="utf-8")

@@ -21,6 +21,7 @@ SCHEMAS = {
     "saved_files": model.SAVED_FILES,
     "stop_words": model.STOP_WORDS,
     **{name: table.schema for name, table in DATASETS.items() if name != "anime_broadcast"},
+    "followup_responses": model.LISTING_RESPONSES,
 }
 
 RUNS = [3, 20, 2**40]
@@ -110,7 +111,7 @@ class OddTables(random.Random):
             if self.random() < 0.85
         )
 
-    replay_responses = listing_responses
+    replay_responses = followup_responses = listing_responses
 
     def taxonomy_responses(self):
         def entries():

@@ -25,6 +25,7 @@ def run(spark, test_data, tmp_path, capsys):
 def test_from_responses_to_reports(spark, run, tmp_path):
     assert "anime_broadcast" in run("collect --data DATA --catalog @catalog --ledgers @ledgers")
     run("replay --data DATA --catalog @catalog --ledgers @ledgers")
+    run("recover --catalog @catalog --ledgers @ledgers")
     run("salvage --catalog @catalog")
     run("compact --catalog @catalog")
     catalog = open_catalog(spark, tmp_path / "catalog")

@@ -1,3 +1,4 @@
+import re
 from collections import Counter
 from datetime import timedelta
 
@@ -13,7 +14,7 @@ from seasonlake.sources.ledgers import LedgerFolder
 from seasonlake.storage.scratch import Scratch
 from seasonlake.storage.store import Transaction
 from tests.builders import NOON, batch, page, record, response, tag_list, tagged
-from tests.compare import bag, json_lines
+from tests.compare import bag, json_lines, plan_text
 
 STUDIO = [{"mal_id": 7, "name": "Studio A"}]
 BATCHES = [
@@ -171,6 +172,31 @@ def test_a_small_load_filters_the_stored_links_instead_of_shuffling_them(spark,
         assert load.validate(rows, scratch).narrow(stored).collect() == [(1, "genres", 1)]
 
 
+@pytest.mark.parametrize("broadcasts", [True, False])
+def test_no_load_sorts_a_record_or_pairs_all_rows(spark, build, rows, request, broadcasts):
+    if not broadcasts:
+        request.getfixturevalue("no_broadcast")
+    with Scratch(spark) as scratch:
+        batches = load.validate(rows, scratch, may_repeat=broadcasts)
+        added = load.additions(build.catalog(anime=[(1,)]), batches)
+        steps = [added["anime"]._jdf.queryExecution().executedPlan().initialPlan()]
+        for step in steps:
+            steps += [step.children().apply(n) for n in range(step.children().size())]
+            if step.nodeName() == "Sort" or (broadcasts and step.nodeName() == "Exchange"):
+                assert "record" not in step.schema().fieldNames()
+        for frame in added.values():
+            assert not re.search("Cartesian|NestedLoop|Python", plan_text(frame))
+
+
+def test_rows_that_land_after_their_batch_are_loaded_once(build, store):
+    first, second = batch([record(n) for n in range(70)]), batch([record(100), "null"], page=2)
+    for landed in ([first[:3], first[4:69]], [first], [first, second], [first, second]):
+        load.load_batches(store, load.unloaded(store, build.records(*landed)))
+    assert bag(store.read("anime_aired_schedule"), "anime_id") == {(n,): 1 for n in range(70)}
+    assert bag(store.read("quarantine"), "page", "pos") == {(2, 0): 1, (2, 1): 1}
+    assert store.current().number == 3
+
+
 def test_compaction_treats_nulls_as_equal_and_spellings_as_different(build, store):
     credits = [(None, "studios", None)] * 3 + [(1, "studios", 7, None, n) for n in ("A", "A", "a")]
     load.import_catalog(store, build.catalog(anime_companies=credits))

@@ -7,6 +7,7 @@ from importlib.util import find_spec
 
 import pytest
 
+from seasonlake.catalog import TABLES
 from seasonlake.cli import ready_made_queries
 from tests.compare import assert_matches_sql
 from tests.odd_tables import write_folder
@@ -91,6 +92,12 @@ def test_plans_prune_push_down_and_limit_early(spark, test_data, plan_of, name,
     assert absent not in plan
 
 
+def test_an_imported_catalog_is_readable_by_its_plain_table_names(spark, test_data):
+    totals = QUERIES["loads.import_catalog"](spark, str(test_data / "sf0.001"))
+    counts = " UNION ALL ".join(f"SELECT '{name}', count(*) FROM {name}" for name in TABLES)
+    assert dict(spark.sql(counts).collect()) == {row[0]: row[1] for row in totals.collect()}
+
+
 def test_a_filter_does_not_make_spark_parse_a_record_again(spark, test_data, plan_of):
     plan = plan_of(QUERIES["projections.studio_rows"](spark, str(test_data / "sf0.001")))
     assert (plan.count("from_json("), plan.count("parseJson")) == (1, 1)

@@ -6,7 +6,8 @@ from collections import Counter
 from seasonlake.catalog import open_catalog
 from seasonlake.jobs.collect import collect_and_load
 from seasonlake.jobs.replay import replay_failed_fetches
-from seasonlake.operators.replay import replay_targets, route_errors, routing_problems
+from seasonlake.operators.replay import Replay, replay_targets, route_errors, routing_problems
+from seasonlake.sources import listings
 from seasonlake.sources.ledgers import (
     LedgerFolder,
     error_entries,
@@ -15,7 +16,7 @@ from seasonlake.sources.ledgers import (
 )
 from seasonlake.sources.saved_files import read_saved_files
 from tests.builders import ABSENT, page, page_error, record, response, saved, season_error, tagged
-from tests.compare import bag, json_lines, write_file
+from tests.compare import bag, json_lines, plan_text, write_file
 
 
 def test_error_files_are_read_from_disk_and_written_back_with_all_keys(spark, tmp_path):
@@ -93,8 +94,12 @@ def test_a_replay_loads_what_it_recovers_and_logs_the_rest(spark, build, tmp_pat
         response(page([record(92)]), "summer", page=2),
         response(page([record(93), record(None)], last=2), "fall"),
     )
-    result = replay_failed_fetches(responses, tmp_path / "ledgers", tmp_path / "catalog")
-    assert bag(open_catalog(spark, tmp_path / "catalog").anime, "mal_id") == {(1,): 1, (2,): 1}
+    folders = tmp_path / "ledgers", tmp_path / "catalog"
+    first = bag(replay_failed_fetches(responses, *folders).residual)
+    result = replay_failed_fetches(responses, *folders)
+    catalog = open_catalog(spark, tmp_path / "catalog")
+    assert bag(catalog.anime, "mal_id") == bag(catalog.schedule, "anime_id") == {(1,): 1, (2,): 1}
+    assert bag(result.residual) == first
     assert bag(result.residual, "problem", "season", "page") == Counter(
         [
             ("page", "winter", 4),
@@ -108,6 +113,23 @@ def test_a_replay_loads_what_it_recovers_and_logs_the_rest(spark, build, tmp_pat
     )
 
 
+def test_responses_that_no_target_asks_for_are_not_parsed(build, monkeypatch):
+    outlines, materialize = [], listings.materialize
+
+    def note_and_materialize(rows):
+        outlines.append(rows)
+        return materialize(rows)
+
+    monkeypatch.setattr(listings, "materialize", note_and_materialize)
+    files = build.files(saved("fetch_errors", [page_error("winter", 2), season_error("fall")]))
+    places = [(season, number) for season in ("winter", "spring", "fall") for number in (1, 2)]
+    responses = build.responses(*[response(page(), *place) for place in places])
+    Replay.of(read_error_files(files), responses, "tv")
+    assert set(bag(outlines[0], "season", "page")) == {("winter", 2), ("fall", 1), ("fall", 2)}
+    plan = plan_text(outlines[0])
+    assert plan.rindex("from_json") < plan.index("LeftSemi")
+
+
 def test_a_missing_ledger_folder_counts_as_empty(build, tmp_path):
     responses = build.responses(response(page([record()])))
     result = replay_failed_fetches(responses, tmp_path / "none", tmp_path / "catalog")

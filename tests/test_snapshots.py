@@ -3,8 +3,11 @@
 import json
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from seasonlake.jobs import archive, snapshots
 from seasonlake.operators.records import item_id
+from seasonlake.sources.ledgers import read_error_files
 from seasonlake.sources.saved_files import read_saved_files
 from seasonlake.sources.snapshots import read_snapshots, snapshot_problems, snapshot_records
 from tests.builders import batch, page, record, response, saved
@@ -77,6 +80,51 @@ def test_snapshots_are_reused_never_overwritten_and_can_be_loaded(spark, build,
     assert loaded.read("seasons").count() == 2
 
 
+def test_texts_that_look_like_json_come_back_unchanged(build):
+    texts = ["{a}", "[b]", "~", "~~{", '\\:"~', 'say :"{', "é", ""]
+    records = [{f"key:{n}": text, "~": [text, {"deep": text}]} for n, text in enumerate(texts)]
+    content = {"2024": {"fall": {"data": records + texts}, "winter": {"data": "[1]"}}}
+    rows = read_snapshots(build.files(saved("snapshot", content))).collect()
+    assert [json.loads(row.record) for row in rows[:-1]] == records + texts
+    assert rows[-1].problem == "no_data_array"
+
+
+def test_files_too_large_for_one_variant_are_read_whole(spark):
+    element = json.dumps({"mal_id": 1, "error": "x" * 2**20})
+
+    def file_with(kind, opening, closing):
+        elements = F.repeat(F.lit(f"{element},"), F.col("id").cast("int") + 130)
+        content = F.concat(F.lit(opening), elements, F.lit(element + closing))
+        return spark.range(1).select("id", F.lit(kind), content).toDF("run_id", "kind", "content")
+
+    snapshot = read_snapshots(file_with("snapshot", '{"2024":{"fall":{"data":[', "]}}}"))
+    assert bag(snapshot.select("problem", item_id())) == {(None, 1): 131}
+    errors = read_error_files(file_with("year_errors", "[", "]"))
+    assert bag(errors, "unreadable") == {(False,): 131}
+
+
+def test_a_snapshot_answers_only_for_its_media_type_and_years(build, tmp_path):
+    responses = build.responses(
+        response(page([record(1)])),
+        response(page([record(2)]), year=2020),
+        response(page([record(3)]), media_type="movie"),
+    )
+    late_file = build.files(saved("snapshot", {"2024": {"winter": {"data": [record(4)]}}}))
+    folders = tmp_path / "snapshots", tmp_path / "ledgers"
+
+    def start(files, **request):
+        records = snapshots.collect_or_reuse(files, responses, *folders, **request)
+        return sorted(records.select("origin", item_id()).collect())
+
+    assert start(build.files()) == [("collected", 1)]
+    assert start(build.files(), years=(2020, 2020)) == [("collected", 2)]
+    assert start(late_file, media_type="movie") == [("collected", 3)]
+    assert start(late_file) == [("cached", 4)]
+    for _ in range(2):
+        loaded = snapshots.load_snapshots(late_file, tmp_path / "catalog", folders[1], folders[0])
+        assert bag(loaded.read("anime_aired_schedule"), "anime_id") == {(4,): 1}
+
+
 def test_a_newer_batch_replaces_only_its_own_season(build, tmp_path):
     def archived(*batches):
         return bag(archive.archive_batches(build.records(*batches), tmp_path).records(), "record")
