@@ -163,7 +163,8 @@ def post(names: Sequence[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa
     for batch in batches:
         for sender, packed in zip(*batch.columns, strict=True):
             receivers, sizes, *columns = unpack(packed)
-            yield letters(sender.as_py(), receivers, sizes, **dict(zip(names, columns, strict=True)))
+            named = dict(zip(names, columns, strict=True))
+            yield letters(sender.as_py(), receivers, sizes, **named)
 
 
 def build_shard(rows: pa.Table) -> pa.Table:

@@ -95,9 +95,9 @@ def classes(members: DataFrame, items: DataFrame, tallies: DataFrame, id_column:
 def connected_components(edges: DataFrame) -> DataFrame:
     """From undirected edges (``node``, ``parent``) to one edge per node, to its smallest relative.
 
-    The smallest nodes themselves have no row. In each pass, edges are dealt to tasks by their higher
-    end, so a hub's edges are spread evenly. A task also gets the best edge of each lower end that it
-    refers to, which halves long paths, and points all that it sees connected at the smallest.
+    The smallest nodes themselves have no row. In each pass, edges are dealt to tasks by their
+    higher end, so a hub's edges are spread evenly. A task also gets the best edge of each lower end
+    that it refers to, which halves long paths, and points all it sees connected at the smallest.
     """
     spark = edges.sparkSession
     with Scratch(spark) as scratch:
@@ -110,7 +110,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
             parts = max(spark.sparkContext.defaultParallelism, -(-size // EDGES_PER_TASK))
             dealt = edges.withColumn("part", F.pmod(F.xxhash64("node"), parts))
             best = edges.groupBy("node").agg(F.min("parent").alias("parent"))
-            above = dealt.select("part", F.col("parent").alias("node")).distinct().join(best, "node")
+            referred = dealt.select("part", F.col("parent").alias("node")).distinct()
+            above = referred.join(best, "node")
             edges = map_groups(dealt.unionByName(above), ["part"], _stars, _EDGE_SCHEMA)
 
 
@@ -120,7 +121,8 @@ def _progress(edges: DataFrame) -> tuple[int, int]:
     nodes = ends.groupBy("node").agg(
         F.count_if(F.col("is_parent") == 0).alias("parents"), F.max("is_parent").alias("has_child")
     )
-    return nodes.agg(F.sum("parents"), F.count_if(F.col("parents") + F.col("has_child") > 1)).first()
+    is_unsettled = F.col("parents") + F.col("has_child") > 1
+    return nodes.agg(F.sum("parents"), F.count_if(is_unsettled)).first()
 
 
 def _stars(edges: pa.Table | pa.RecordBatch) -> pa.Table:

@@ -26,7 +26,7 @@ from seasonlake.llm import arrays
 WINDOW_WORDS = 32
 STEM_LETTERS = 5
 DICTIONARY_BYTES = 1 << 17
-# A code tells of a class if that class's documents have it this many times as often, and clearly so.
+# A code tells of a class if that class's texts have it this many times as often, and clearly so.
 MIN_LIFT = 10.0
 FOLDS = 4
 

@@ -128,7 +128,7 @@ def possible_pairs(
 
 
 def _matrix(rows: pa.Table) -> np.ndarray:
-    """The vectors in double precision, each scaled by a power of two so that squares stay finite."""
+    """The vectors in double precision, scaled by powers of two so that squares stay finite."""
     values = rows["embedding"].combine_chunks().flatten().to_numpy().astype(np.float64)
     values = values.reshape(len(rows), -1)
     return np.ldexp(values, -np.frexp(np.abs(values).max(axis=1, keepdims=True))[1])
@@ -176,7 +176,8 @@ def _screen(threshold: float, tiles: pa.Table) -> pa.Table:
 
     items = tiles["items"].combine_chunks()
     is_possible = np.zeros(len(items.flatten()), bool)
-    for first, second in possible_pairs(unpack(0), unpack(1) if len(tiles) > 1 else None, threshold):
+    left, right = unpack(0), unpack(1) if len(tiles) > 1 else None
+    for first, second in possible_pairs(left, right, threshold):
         is_possible[first] = is_possible[second] = True
     homes = tiles.select([*_PAIR, "tile"]).take(items.value_parent_indices().filter(is_possible))
     return homes.append_column("item", items.flatten().filter(is_possible))

@@ -1,7 +1,7 @@
 """The exact Jaccard self-join on word n-grams, as a blocked sparse matrix product.
 
-With A the document by n-gram incidence matrix, A times its transpose holds all overlaps. Bounds that
-follow from the sizes of the sets decide which parts of that product can hold a link at all:
+With A the document by n-gram incidence matrix, A times its transpose holds all overlaps. Bounds
+that follow from the sizes of the sets decide which parts of that product can hold a link at all:
 
 1. Identical rows are merged. A row is discarded if more of its n-grams are in no other row than a
    link allows. Counting a fixed range of the columns is enough to show that for most rows.
@@ -104,7 +104,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 
 def _shingled(texts: DataFrame, words: int, share: float) -> DataFrame:
-    """Each row's ``n_shingles``, a ``digest`` of its set, and the lowest ``share`` of the hashes."""
+    """Each row's ``n_shingles``, a ``digest`` of its set, and its lowest ``share`` of hashes."""
     highest = min(int(share * 2**64), 2**64 - 1) - 2**63
     schema = "doc_id long, n_shingles long, digest binary, shingles array<long>"
     return map_batches(texts, partial(_shingle_batches, words, highest), schema)

@@ -158,5 +158,6 @@ def _sweep(
         factors,
         "receiver",
         partial(bigram_tasks.reseat_block, sampler, sweep),
-        f"receiver long, sweep long, tables binary, masses binary, {_SEATING}, n_parent_tables long",
+        f"""receiver long, sweep long, tables binary, masses binary,
+        {_SEATING}, n_parent_tables long""",
     )

@@ -159,7 +159,8 @@ class Wrapper:
         varying = [block for block in blocks if not self._slots[block.node].is_template(block.text)]
         # Pages that agree in their opening and in most of their text are versions of one article.
         is_version = varying[:1] != blocks[:1] and 2 * _chars(varying) < _chars(blocks)
-        return [block.text for block in (blocks if is_version and not _has_h1(varying) else varying)]
+        kept = blocks if is_version and not _has_h1(varying) else varying
+        return [block.text for block in kept]
 
 
 def _chars(blocks: list[Block]) -> int:

@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tests.compare import plan_text
+
 _LOWER = str.maketrans(ascii_uppercase, ascii_lowercase)
 _DOCUMENTS = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "source": pa.string()})
 
@@ -46,9 +48,5 @@ def by_id(frame: DataFrame) -> dict:
     return {row[0]: row for row in frame.collect()}
 
 
-def plan_of(frame: DataFrame) -> str:
-    return frame._jdf.queryExecution().executedPlan().toString()
-
-
 def assert_built_in_only(frame: DataFrame) -> None:
-    assert not re.search("Python|Pandas|InArrow|Cartesian|NestedLoop", plan_of(frame))
+    assert not re.search("Python|Pandas|InArrow|Cartesian|NestedLoop", plan_text(frame))

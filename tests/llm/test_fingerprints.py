@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from seasonlake.llm import fingerprints
 from seasonlake.llm.fingerprints import containment, fingerprint, resemblance
-from tests.llm.corpus import assert_built_in_only, by_id, documents, plan_of, prose, with_clashes
+from tests.compare import plan_text
+from tests.llm.corpus import assert_built_in_only, by_id, documents, prose, with_clashes
 
 
 def likeness(spark, pairs, scale: int) -> list[tuple[float, float]]:
@@ -35,7 +36,8 @@ def test_a_passage_is_found_in_a_very_long_text(spark):
     rng = random.Random(2)
     passage, other = prose(rng, 1_000), prose(rng, 1_000)
     book = f"{prose(rng, 100_000)} {passage} {prose(rng, 100_000)}"
-    whole, half, none = likeness(spark, [(passage, book), (f"{passage} {other}", book), (other, book)], 8)
+    parts = passage, f"{passage} {other}", other
+    whole, half, none = likeness(spark, [(part, book) for part in parts], 8)
     assert whole[0] == 1 and whole[1] < 0.01
     assert half[0] == pytest.approx(0.5, abs=0.1)
     assert none == (0, 0)
@@ -62,6 +64,6 @@ def test_odd_rows_pass_without_a_shuffle(spark):
     assert result.columns == docs.columns
     assert texts[0] == texts[1] != texts[2] != texts[3] == texts[4]
     stored = fingerprints.with_fingerprints(spark.range(3).selectExpr("string(id) AS text"))
-    assert "Exchange" not in plan_of(stored)
+    assert "Exchange" not in plan_text(stored)
     assert_built_in_only(stored)
     assert fingerprints.with_fingerprints(documents(spark, [])).count() == 0

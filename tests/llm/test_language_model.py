@@ -82,7 +82,8 @@ def test_scores_agree_with_counting_and_with_the_textbook_sampler(spark):
     rows.append((210, chain_text(rng, 100_000)))
     training = [pair for n, text in rows if n and n % 10 for pair in pairs_of(text)]
     counts, texts = Counter(word for _, word in training), dict(rows)
-    chances = plain_gibbs(training, {pair for _, text in rows for pair in pairs_of(text)}, Sampler())
+    wanted = {pair for _, text in rows for pair in pairs_of(text)}
+    chances = plain_gibbs(training, wanted, Sampler())
 
     docs = with_clashes(documents(spark, rows)).repartition(3)
     result = score_documents(docs, F.col("doc_id") % 10 != 0, block_bytes=50_000).collect()

@@ -33,10 +33,10 @@ def base_summary(text: str | None) -> tuple:
 
 def test_base_phrases_are_counted_as_a_plain_search_counts_them(spark):
     rng = random.Random(4)
-    parts = ["under the", "MIT", "license", "Apache License,", "version 2.0", "CC-BY", "nc", "é", "_"]
+    parts = "under the|MIT|license|Apache License,|version 2.0|CC-BY|nc|é|_".split("|")
     texts = [" ".join(rng.choices(parts, k=rng.randrange(80))) for _ in range(300)]
-    texts += [None, "", "cc by", "cc by nc" * 2, "cc by nc " * 3, "ccé by nc", "under the MİT license"]
-    texts.append(f"{prose(rng, 100_000)} under the MIT license")
+    texts += [None, "", "cc by", "cc by nc" * 2, "cc by nc " * 3, "ccé by nc"]
+    texts += ["under the MİT license", f"{prose(rng, 100_000)} under the MIT license"]
     frame = licenses.scan_licenses(with_clashes(documents(spark, enumerate(texts))))
     result = by_id(frame)
     assert [tuple(result[n][1:6]) for n in range(len(texts))] == list(map(base_summary, texts))

@@ -7,10 +7,8 @@ from tests.llm.corpus import by_id, documents, with_clashes
 
 
 def site(name, first_id: int, pages: int, with_footer: int) -> list[tuple]:
-    return [
-        (first_id + n, f"story {n}\n\n" + " Footer\r\nFooter\n" * (n < with_footer) + f"end {n}", name)
-        for n in range(pages)
-    ]
+    footers = [" Footer\r\nFooter\n" * (n < with_footer) for n in range(pages)]
+    return [(first_id + n, f"story {n}\n\n{footers[n]}end {n}", name) for n in range(pages)]
 
 
 def test_a_line_is_boilerplate_relative_to_its_site(spark):

@@ -1,6 +1,9 @@
 """The ready-made queries on the sample tables."""
 
+import html
+import re
 from hashlib import sha256
+from zlib import crc32
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,6 +12,7 @@ from sentencepiece import SentencePieceProcessor
 from seasonlake.llm import queries, queries_sql
 from seasonlake.llm.settings import tokenizer_model
 from tests.compare import assert_matches_sql, bag
+from tests.llm.corpus import by_id
 
 STATED = [name.lower() for name in vars(queries_sql) if name.isupper() and name[0] != "_"]
 
@@ -34,3 +38,29 @@ def test_token_digests_against_the_library(spark, folder):
         (n, len(ids), digest(",".join(map(str, ids))), digest(library.decode(ids)))
         for n, ids in zip(docs["doc_id"], library.encode(docs["text"]), strict=True)
     }
+
+
+def test_page_texts_are_the_articles(spark, folder):
+    def article(page: str) -> str:
+        blocks = re.split("</?(?:p|h1)>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
+        texts = (" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks)
+        return "\n\n".join(filter(None, texts))
+
+    pages = pq.read_table(f"{folder}/pages.parquet").to_pylist()
+    found = dict(queries.page_texts(spark, folder).select("page_id", "text").collect())
+    assert found == {page["page_id"]: article(page["html"]) for page in pages}
+
+
+def test_toxicity_on_held_out_documents(spark, test_data):
+    scores = by_id(queries.toxicity_scores(spark, str(test_data / "sf0.1")))
+    assert all(row.held_out == (crc32(b"%d" % n) % 5 == 0) for n, row in scores.items())
+    labels = pq.read_table(test_data / "sf0.1/labels.parquet").to_pandas()
+    labels = labels[[scores[n].held_out for n in labels.doc_id]]
+    flagged = labels.doc_id.map(lambda n: scores[n].predicted).groupby(labels.toxic).mean()
+    assert flagged[1] > 0.9 and flagged[0] < 0.01
+
+
+def test_the_language_model_beats_the_unigram_on_held_out_documents(spark, folder):
+    scores = queries.language_model_scores(spark, folder).where("held_out")
+    model, unigram = scores.groupBy().sum("score", "base_score").first()
+    assert unigram < model < 0

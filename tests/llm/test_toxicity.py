@@ -29,7 +29,8 @@ def examples(seed: int, count: int) -> list[tuple[int, str, bool]]:
 def model(spark):
     rows = examples(10, 400)
     docs = documents(spark, [(n, text) for n, text, _ in rows * 2] + [(900, None), (None, "x")])
-    marks = [(n, int(is_toxic)) for n, _, is_toxic in rows] + [(0, 1), (1, None), (None, 1), (900, 1)]
+    marks = [(n, int(is_toxic)) for n, _, is_toxic in rows]
+    marks += [(0, 1), (1, None), (None, 1), (900, 1)]
     return toxicity.train(with_clashes(docs), with_clashes(table(spark, marks, LABELS)))
 
 
