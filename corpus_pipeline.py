@@ -1,7 +1,7 @@
 """From raw documents to a tokenised training mix, in five stages.
 
-Each stage takes ``(spark, docs, sf_dir)``: the documents that the stage before it kept, and the data
-folder. All but the last return the columns of ``docs``, with ``n_chars`` kept true to the text.
+Each stage takes ``(spark, docs, sf_dir)``: the documents that the stage before it kept, and the
+data folder. All but the last return the columns of ``docs``, with ``n_chars`` following the text.
 Null and empty texts pass the filters, give the mix no words and so end there; for the other odd
 rows see each stage's operator. No rows in give no rows out.
 """
@@ -66,7 +66,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _beside_original(docs: DataFrame) -> DataFrame:
-    """What the rewriting operators read, with the whole row out of reach of the columns they add."""
+    """What the rewriting operators read, with the whole row safe from the columns they add."""
     return docs.select("doc_id", "text", "source", F.struct("*").alias("original"))
 
 
