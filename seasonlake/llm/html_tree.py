@@ -41,6 +41,8 @@ _FURNITURE_WORDS = frozenset(
     popup promo related replies share sidebar social sponsor sponsored subscribe widget""".split()
 )
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# A name like "has-sidebar" describes what is beside an element, not what it is.
+_STATE = re.compile(r"(?<![a-z])(?:has|no|with|without)[-_]\S*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # Elements nested deeper become siblings, as in browsers. Their text is kept.
@@ -49,12 +51,14 @@ _MAX_DEPTH = 100
 
 @dataclass(eq=False, slots=True)
 class Node:
-    """A block element. Its ``label`` is its tag with the words of its class and id."""
+    """A block element. Its ``label`` is its tag with the words, not digits, of its class and id."""
 
     tag: str
     label: str
     parent: Node | None = None
+    css_class: str = ""
     is_furniture: bool = False
+    has_headline: bool = False
     children: list[Node] = field(default_factory=list)
 
     def lineage(self) -> Iterator[Node]:
@@ -129,7 +133,7 @@ class _TreeBuilder(HTMLParser):
     def handle_data(self, data: str) -> None:
         if self._stack[-1].is_shown:
             self._parts.append(data)
-            self._link_chars += len(data.strip()) if self._open_tags["a"] else 0
+            self._link_chars += len(" ".join(data.split())) if self._open_tags["a"] else 0
             self._after_break = self._after_break and data.isspace()
 
     def end_block(self) -> None:
@@ -161,8 +165,10 @@ class _TreeBuilder(HTMLParser):
             opened = _Open(tag, top.node, is_shown, top.depth, top.block_at)
         elif is_block and top.is_shown and not is_hidden:
             parent = top.node if top.depth < _MAX_DEPTH else top.node.parent
-            node = Node(tag, " ".join([tag, *words]), parent, is_furniture)
+            label = " ".join([tag, *words])
+            node = Node(tag, label, parent, attributes.get("class", ""), is_furniture)
             parent.children.append(node)
+            parent.has_headline |= tag == "h1"
             self.page.nodes.append(node)
             opened = _Open(tag, node, True, top.depth + 1, len(self._stack))
         else:
@@ -189,7 +195,7 @@ def _declarations(tag: str, attributes: dict[str, str]) -> tuple[list[str], bool
     if not attributes:
         return [], tag in _FURNITURE_TAGS, False
     names = f"{attributes.get('class', '')} {attributes.get('id', '')}"
-    words = [word.lower() for word in _NAME_WORD.findall(names)]
+    words = [word.lower() for word in _NAME_WORD.findall(_STATE.sub("", names))]
     is_furniture = (
         tag in _FURNITURE_TAGS
         or attributes.get("role", "").lower() in _FURNITURE_ROLES

@@ -40,12 +40,16 @@ class Slot:
     pages_with: Counter[str] = field(default_factory=Counter)
     chars: int = 0
     link_chars: int = 0
-    # The characters of varying text in the paragraphs that this slot contains.
-    content: int = 0
+    # For each page with paragraphs in this slot, their characters of varying text. Of a slot that a
+    # page fills many times, as comments do, only the fullest filling counts.
+    contents: list[int] = field(default_factory=list)
 
     def is_template(self, text: str) -> bool:
         return self.pages_with[text] >= max(TEMPLATE_PAGES, TEMPLATE_SHARE * self.pages)
 
+    def content(self) -> float:
+        return sum(self.contents) / max(len(self.contents), 1)
+
     def is_navigation(self) -> bool:
         return self.tag not in HEADINGS and self.link_chars > LINK_SHARE * self.chars
 
@@ -64,9 +68,8 @@ class Wrapper:
         versions = {tuple(block.text for block in blocks): blocks for blocks in self._blocks}
         for blocks in versions.values():
             self._count_texts(blocks)
-        for block in (block for blocks in versions.values() for block in blocks):
-            if self._slots[block.node].pages_with[block.text] == 1:
-                self._slots[_container(block.node)].content += len(block.text) - block.link_chars
+        for blocks in versions.values():
+            self._count_content(blocks)
 
     def main_texts(self) -> list[str]:
         """The article of each page, as its blocks joined by blank lines."""
@@ -130,6 +133,15 @@ class Wrapper:
             slot.pages += 1
             slot.pages_with.update(found)
 
+    def _count_content(self, blocks: list[Block]) -> None:
+        varying = [block for block in blocks if self._slots[block.node].pages_with[block.text] == 1]
+        chars, fullest = _prose_by_container(varying), Counter()
+        for container in _prose_by_container(blocks):
+            slot = self._slots[container]
+            fullest[slot] = max(fullest[slot], chars[container])
+        for slot, most in fullest.items():
+            slot.contents.append(most)
+
     def _article(self, blocks: list[Block]) -> list[Block]:
         """The blocks in the container whose slot has most content, from the headline on."""
         for tag in ("main", "article"):
@@ -137,10 +149,8 @@ class Wrapper:
             blocks = marked if 4 * _chars(marked) >= _chars(blocks) or _has_h1(marked) else blocks
         if not blocks:
             return []
-        own = Counter()
-        for block in blocks:
-            own[_container(block.node)] += len(block.text) - block.link_chars
-        region = _widen(max(own, key=lambda node: (self._slots[node].content, own[node])))
+        own = _prose_by_container(blocks)
+        region = _widen(max(own, key=lambda node: (self._slots[node].content(), own[node])))
         inside = [index for index, block in enumerate(blocks) if region in block.node.lineage()]
         start, stop = inside[0], inside[-1] + 1
         if region.tag != "article" and not _has_h1(blocks[start:stop]):
@@ -177,7 +187,17 @@ def _container(node: Node) -> Node:
         node = node.parent
     while node.tag in _PARTS:
         node = node.parent
-    return node
+    # In a row of elements under a headline, one around a single paragraph is only its wrapping.
+    is_in_row = node.parent and node.parent.has_headline and len(node.parent.children) > 2
+    return node.parent if is_in_row and len(node.children) == 1 else node
+
+
+def _prose_by_container(blocks: list[Block]) -> Counter[Node]:
+    """The characters outside links that each container has in its own paragraphs."""
+    chars = Counter()
+    for block in blocks:
+        chars[_container(block.node)] += len(block.text) - block.link_chars
+    return chars
 
 
 def _widen(container: Node) -> Node:
@@ -185,9 +205,10 @@ def _widen(container: Node) -> Node:
     for node in container.lineage():
         if node.tag == "article":
             return node
-    is_named = container.tag == "section" or container.label != container.tag
+    is_named = container.tag == "section" or container.css_class
     siblings = container.parent.children if container.parent and is_named else []
-    has_likes = sum(node.label == container.label for node in siblings) > 1
+    kind = container.tag, container.css_class
+    has_likes = sum((node.tag, node.css_class) == kind for node in siblings) > 1
     return container.parent if has_likes else container
 
 

@@ -55,6 +55,9 @@ def test_a_wrapper_finds_the_article_that_one_page_alone_does_not_show():
         ("<p>a <span hidden>b</span>c<p style='display: none'>d<p>e<svg><p>f</svg>", "a c|e"),
         ("<h1>t</h1><div><section><p>long one</section><section><p>b</section>", "t|long one|b"),
         ("<pre>x <span class=comment># y</span></pre><![bogus[ z ]]>", "x # y"),
+        ("<div class='page page--with-sidebar'><h2>t</h2><p>a</p></div>", "t|a"),
+        ("<div><h1>t</h1><div><p>long one</div><div><p>b</div></div><p>c", "t|long one|b"),
+        ("<div class=c1><p>long one<p>b</div><div class=c2><p>c</div>", "long one|b"),
         ("<div>" * 5_000 + "deep", "deep"),
         ("plain text", "plain text"),
         ("<ul><li><a href=/>only links</a></ul>", ""),
@@ -65,6 +68,13 @@ def test_single_pages(html, text):
     assert extract(html) == [text.replace("|", "\n\n")]
 
 
+def test_many_unmarked_comments_do_not_outweigh_the_article():
+    rng = random.Random(23)
+    stories = [prose(rng, 80) for _ in range(4)]
+    threads = ["".join(f"<div><p>{prose(rng, 40)}</div>" for _ in range(9)) for _ in stories]
+    assert extract(*map("<div><p>{}</div><div>{}</div>".format, stories, threads)) == stories
+
+
 def test_copies_and_versions_of_an_article_are_no_template():
     story = "<article><h1>Title</h1><p>A long first paragraph.</p><p>{}</p></article>"
     expected = "Title\n\nA long first paragraph.\n\n{}"
