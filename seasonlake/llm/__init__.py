@@ -1,5 +1,5 @@
 """Operators that prepare text corpora for training language models.
 
 Nothing else in the library imports this package. Unless an operator says otherwise, ``docs`` is a
-table with an integer ``doc_id`` and a string ``text``; any other column is ignored or passed on.
+table with an integer ``doc_id`` and a string ``text``.
 """

@@ -77,10 +77,10 @@ def to_text(sketch: Column) -> Column:
 def with_fingerprints(
     docs: DataFrame, text: str = "text", name: str = "fingerprint", scale: int = SCALE
 ) -> DataFrame:
-    """``docs`` with the :func:`fingerprint` of a column, as ``name`` or in place of that column.
+    """``docs`` with the :func:`fingerprint` of a column, added or replaced under ``name``.
 
     Rows are independent and nothing is shuffled, so repeated rows, nulls in other columns and empty
-    tables pass through as they are.
+    tables pass through as they are. A text of any length is sketched whole.
     """
     return docs.withColumn(name, fingerprint(F.col(text), scale))
 

@@ -31,9 +31,9 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = COHORT_PAGES) -> Dat
     scripts, styles and comments. Character references are decoded, white space within a block is
     one space, and blocks are joined by blank lines.
 
-    Null or empty html gives the empty text, and broken or very long html is read as far as it goes.
+    Null or empty html gives the empty text, and broken or very long html is read to its end.
     A page without a host, or alone on its host, is judged by itself. Repeated rows and null ids
-    pass through, and no rows give no rows.
+    pass through, other columns are ignored, and no rows give no rows.
     """
     rows = pages.select(
         F.col("page_id").cast("long"), "url", or_empty("html"), host_of(F.col("url")).alias("host")

@@ -70,7 +70,8 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
 
     A null or blank text has no shingles and no links, and neither has a row without an id, whose
     component is null. Repeated rows are copies and so linked; rows with one id and different texts
-    join their components. No rows give no rows.
+    join their components. A pair exactly on the threshold is linked. Texts of any length are
+    compared whole, other columns are ignored, and no rows give no rows.
     """
     texts = docs.select(F.col("doc_id").cast("long"), or_empty("text"))
     with workspace(docs.sparkSession) as scratch:

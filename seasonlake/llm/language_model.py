@@ -46,7 +46,8 @@ def score_documents(
 
     A null or empty text is just its end token. Repeated rows each count and are each scored, ids
     may be null, and a null ``is_training`` is false. With nothing to learn from, every token is the
-    unknown one and all scores are 0. No rows give no rows.
+    unknown one and all scores are 0. Texts of any length are scored whole, other columns are
+    ignored, and no rows give no rows.
     """
     texts = docs.select(
         F.col("doc_id").cast("long"),

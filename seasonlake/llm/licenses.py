@@ -39,7 +39,8 @@ def license_spans(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) ->
     Returns ``doc_id``, ``label``, ``template`` (its place in ``templates``), ``first_word`` and
     ``last_word`` (counted from 0) and ``score``: the matched words as a share of the template or
     the passage, whichever is longer. A null or empty text has no passages, and rows that agree in
-    ``doc_id`` and ``text`` are one document. Ids may be null. No rows give no rows.
+    ``doc_id`` and ``text`` are one document. Ids may be null, texts of any length are searched
+    whole, and other columns are ignored. No rows give no rows.
     """
     spans = _spans(docs, templates).where("is_verified")
     number = F.col("template.number").alias("template")

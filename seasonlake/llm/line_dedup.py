@@ -77,6 +77,7 @@ def drop_boilerplate(
     Adds ``n_lines`` (before) and ``n_dropped_lines``, which replace columns of those names. All
     other lines, blank ones too, stay exactly as they are. A text of nothing but boilerplate becomes
     empty, a null text stays null with no lines, repeated rows stay, and no rows give no rows.
+    Texts may be of any length, and other columns pass through whatever their names.
     """
     lines = boilerplate_lines(docs, site, max_ratio, min_pages)
     # A site has at most 1 / max_ratio times as many such lines as its average page has lines.

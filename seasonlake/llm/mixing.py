@@ -81,7 +81,8 @@ def allocate(docs: DataFrame, recipe: Recipe) -> DataFrame:
 
     A null text has size 0, and the null source is a source like any other. Repeated rows have one
     key and get equal shares, so a cut that falls among n of them can leave n - 1 words untaken.
-    Ids may be null. An empty table gives no rows.
+    Ids may be null, texts of any length are counted whole, other columns are ignored, and an empty
+    table gives no rows.
     """
     sizes = materialize(_sizes(docs, recipe.seed))
     placed = _with_cut(sizes, _cuts(sizes, recipe))
@@ -97,7 +98,8 @@ def mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
 
     Each copy has its ``epoch`` from 0, which replaces a column of that name. The copy in which a
     source's budget runs out has its ``text`` cut after the last word taken. Documents without
-    words are left out, and the other odd cases are those of :func:`allocate`.
+    words are left out, other columns pass through whatever their names, and the other odd cases are
+    those of :func:`allocate`.
     """
     with Scratch(docs.sparkSession) as scratch:
         cuts = _cuts(scratch.materialize(_sizes(docs, recipe.seed)), recipe)

@@ -29,7 +29,7 @@ def encode(docs: DataFrame, model_path: str) -> DataFrame:
     """``doc_id`` and ``ids`` for every row, without begin or end ids and without sampling.
 
     A null or empty text has no ids. Texts of any length are encoded whole. Rows are independent,
-    so null ids and repeated rows pass through, and no rows give no rows.
+    so null ids and repeated rows pass through, and no rows give no rows. Other columns are ignored.
     """
     work = partial(_encode_batches, _read(docs.sparkSession, model_path), False)
     return map_batches(_texts(docs), work, "doc_id long, ids array<int>")

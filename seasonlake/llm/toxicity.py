@@ -72,8 +72,9 @@ def train(
 def score(docs: DataFrame, model: CompressionModel) -> DataFrame:
     """``doc_id``, the chance ``score`` that it is toxic, ``n_windows`` and ``n_flagged_windows``.
 
-    Only the text counts, and all of it. A null or empty text has no windows and the model's lowest
-    score. Rows are independent, so null ids and repeated rows pass, and no rows give no rows.
+    Only the text counts, all of it however long; other columns are ignored. A null or empty text
+    has no windows and the model's lowest score. Rows are independent, so null ids and repeated rows
+    pass, and no rows give no rows.
     """
     rows = docs.select(F.col("doc_id").cast("long"), or_empty("text"))
     schema = "doc_id long, score double, n_windows long, n_flagged_windows long"
@@ -81,7 +82,7 @@ def score(docs: DataFrame, model: CompressionModel) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, model: CompressionModel, cutoff: float = CUTOFF) -> DataFrame:
-    """The rows of ``docs``, unchanged, whose :func:`score` is below ``cutoff``."""
+    """The rows of ``docs``, with all their columns, whose :func:`score` is below ``cutoff``."""
     rows = docs.select(F.struct("*").alias("row"), or_empty("text"))
     kept = map_batches(rows, partial(_keep_batches, model, cutoff), rows.select("row").schema)
     return kept.select("row.*")

@@ -10,6 +10,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 
 from seasonlake.llm import queries, queries_sql
+from seasonlake.llm.__main__ import main
 from seasonlake.llm.settings import tokenizer_model
 from tests.compare import assert_matches_sql, bag
 from tests.llm.corpus import by_id
@@ -64,3 +65,10 @@ def test_the_language_model_beats_the_unigram_on_held_out_documents(spark, folde
     scores = queries.language_model_scores(spark, folder).where("held_out")
     model, unigram = scores.groupBy().sum("score", "base_score").first()
     assert unigram < model < 0
+
+
+def test_the_command_line_writes_a_query_result(spark, folder, tmp_path):
+    main(["license_summary", "--data", folder, "--output", str(tmp_path / "licenses")])
+    found = pq.read_table(tmp_path / "licenses")["labels"].to_pylist()
+    assert len(found) == pq.read_metadata(f"{folder}/documents.parquet").num_rows
+    assert {"", "apache-2", "cc-by-nc", "gpl-3", "mit"} <= set(found)
