@@ -4,13 +4,18 @@ Each stage takes ``(spark, docs, sf_dir)``: the documents that the stage before
 data folder. All but the last return the columns of ``docs``, with ``n_chars`` following the text.
 Null and empty texts pass the filters, give the mix no words and so end there; for the other odd
 rows see each stage's operator. No rows in give no rows out.
+
+Run it as ``spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seasonlake.llm import jaccard, line_dedup, mixing, sentence_pieces, settings, toxicity
 from seasonlake.llm.tables import read_table
+from seasonlake.session import build_session
 from seasonlake.storage.scratch import Scratch
 
 
@@ -78,3 +83,11 @@ def _with_new_text(rewritten: DataFrame) -> DataFrame:
         is_same = F.col("text").eqNullSafe(F.col("original.text"))
         row = row.withField("n_chars", F.when(is_same, F.col("original.n_chars")).otherwise(length))
     return rewritten.select(row.alias("row")).select("row.*")
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new Parquet folder for the tokens")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data).write.parquet(arguments.output)
