@@ -12,7 +12,7 @@ dictionary than with the other. Two preparations let a few words show in a lengt
 from __future__ import annotations
 
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import pairwise, product
 from string import punctuation
 from typing import NamedTuple
 
@@ -127,56 +127,59 @@ def fit(texts: pa.Array, is_positive: np.ndarray, positive_share: float) -> Comp
     """
     if is_positive.all() or not is_positive.any():
         return CompressionModel()
-    trainer = _Trainer(CodedTexts.of(texts), is_positive)
+    coded = CodedTexts.of(texts)
+    pa.default_memory_pool().release_unused()
+    trainer = _Trainer(coded, is_positive)
     sampled = is_positive.mean()
     weights = np.where(is_positive, positive_share / sampled, (1 - positive_share) / (1 - sampled))
     _, coefficients, threshold, clarity = min(
-        (*_fit_curve(_features(trainer.texts, gains, least), is_positive, weights), least, clarity)
+        (*_fit_curve(_features(coded, gains, least), is_positive, weights), least, clarity)
         for clarity in _CLARITIES
         for gains in [trainer.unseen_gains(clarity)]
         for least in _THRESHOLDS
     )
-    dictionaries = trainer.dictionaries(np.ones(len(texts), bool), clarity)
+    dictionaries = trainer.dictionaries(clarity)
     return CompressionModel(dictionaries, threshold, coefficients)
 
 
 class _Trainer:
-    """Trains both dictionaries on any subset of the labelled texts."""
+    """Trains both dictionaries on all labelled texts, or on all but one fold of them."""
 
     def __init__(self, texts: CodedTexts, is_positive: np.ndarray):
-        self.texts, self._is_positive = texts, is_positive
-        self._codes, numbers = arrays.distinct(texts.codes.ravel())
-        self._spelling = numbers.reshape(-1, 2)[texts.places].ravel()
-        self._owners = arrays.owners_of(2 * texts.lengths)
-        sightings = self._owners.astype(np.int64) << 32
-        sightings |= self._spelling
-        sightings.sort()
-        sightings = sightings[np.flatnonzero(np.diff(sightings, prepend=-1))]
-        self._seen_in, self._seen = (sightings >> 32).astype(np.int32), sightings.astype(np.int32)
+        self.texts, self._classes = texts, (is_positive, ~is_positive)
+        self._folds = np.arange(len(is_positive)) % FOLDS
+        self._numbers = np.unique_inverse(texts.codes).inverse_indices.astype(np.int32)
+        self._counts = np.zeros((2, FOLDS, self._numbers.max(initial=0) + 1), np.int32)
+        for side, fold in product(range(2), range(FOLDS)):
+            self._count(self._classes[side] & (self._folds == fold), self._counts[side, fold])
+
+    def _count(self, members: np.ndarray, counts: np.ndarray) -> None:
+        """For each code, add the number of these texts that have it."""
+        part = self.texts.select(members)
+        owners = arrays.owners_of(part.lengths).astype(np.int64) << 32
+        for numbers in self._numbers.T:
+            sightings = np.sort(owners | numbers[part.places])
+            np.add.at(counts, sightings[np.diff(sightings, prepend=-1) != 0].astype(np.int32), 1)
 
     def unseen_gains(self, clarity: float) -> np.ndarray:
         """The gains of all windows, each under dictionaries of the other folds."""
-        counts, fold = self.texts.window_counts(), np.arange(len(self._is_positive)) % FOLDS
+        counts = self.texts.window_counts()
         gains = np.zeros(counts.sum(), np.int64)
-        for unseen in (fold == number for number in range(FOLDS)):
-            dictionaries = self.dictionaries(~unseen, clarity)
+        for fold in range(FOLDS):
+            unseen, dictionaries = self._folds == fold, self.dictionaries(clarity, without=fold)
             gains[np.repeat(unseen, counts)] = dictionaries.gains(self.texts.select(unseen))
         return gains
 
-    def dictionaries(self, chosen: np.ndarray, clarity: float) -> Dictionaries:
-        classes = [chosen & self._is_positive, chosen & ~self._is_positive]
-        counts = [
-            np.bincount(self._seen[members[self._seen_in]], minlength=len(self._codes))
-            for members in classes
-        ]
-        return Dictionaries(
-            self._train(classes[0], _is_telling(counts[0], counts[1], clarity)),
-            self._train(classes[1], _is_telling(counts[1], counts[0], clarity)),
-        )
+    def dictionaries(self, clarity: float, without: int = -1) -> Dictionaries:
+        counts = self._counts[:, np.arange(FOLDS) != without].sum(axis=1)
+        telling = _is_telling(*counts, clarity), _is_telling(*counts[::-1], clarity)
+        members = (of_class & (self._folds != without) for of_class in self._classes)
+        return Dictionaries(*map(self._train, members, telling))
 
     def _train(self, members: np.ndarray, is_telling: np.ndarray) -> bytes:
-        kept = members[self._owners] & is_telling[self._spelling]
-        text = self._codes[self._spelling[kept]].astype("<u8")
+        tells, places = is_telling[self._numbers], self.texts.select(members).places
+        places = places[tells.any(axis=1)[places]]
+        text = self.texts.codes[places][tells[places]].astype("<u8")
         if text.nbytes <= DICTIONARY_BYTES:
             return text.tobytes()
         cuts = [*range(0, len(text), WINDOW_WORDS), len(text)]
