@@ -7,7 +7,8 @@ that follow from the sizes of the sets decide which parts of that product can ho
    link allows. Counting a fixed range of the columns is enough to show that for most rows.
 2. The remaining rows are dealt into blocks of bounded size, alike ones together. Two rows can only
    be linked if they share one of their rarest few n-grams, so only such pairs of blocks are
-   multiplied, each with just the rows that it needs.
+   multiplied, each with just the rows that it needs. Near copies that are so close to their common
+   text that the bound proves them all linked are not multiplied with each other at all.
 3. A task accumulates the overlap counts of a pair of blocks and keeps those that reach the bound
    for the two sizes. It passes on counts and a spanning forest, never the pairs.
 
@@ -15,53 +16,28 @@ No step is approximate, beyond n-grams being compared by 64-bit hashes.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
 from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from seasonlake.functions.skew import Lookup
-from seasonlake.llm import arrays, components, incidence
+from seasonlake.llm import arrays, blocking, components, incidence
 from seasonlake.llm.columns import or_empty
+from seasonlake.llm.similarity import Similarity, most_unshared
 from seasonlake.llm.tasks import map_batches, workspace
 from seasonlake.storage.scratch import Scratch, materialize
 
 # The counted range holds this many times the share of a row that a link may leave unshared.
 _COUNTED_MARGIN = 1.6
-# An n-gram is hot if it has more rows than this, or this share of all entries if that is more.
-_HOT_ROWS = 1_000
-_MAX_HOT_GRAMS = 500_000
 _TILES_PER_BATCH = 512
 
 
-@dataclass(frozen=True)
-class Similarity:
-    """Documents are linked if their sets of ``words``-word runs reach the Jaccard ``threshold``.
-
-    A block has about ``block_rows`` rows or ``block_entries`` n-grams, whichever is less. These two
-    bound a task's memory and do not change the result.
-    """
-
-    threshold: float = 0.75
-    words: int = 5
-    block_rows: int = 1_500
-    block_entries: int = 500_000
-
-    def __post_init__(self):
-        if not 0 < self.threshold <= 1 or self.words < 1:
-            raise ValueError("threshold must be above 0 and at most 1, and words at least 1")
-
-    @property
-    def exact(self) -> Fraction:
-        return Fraction(self.threshold).limit_denominator(1_000_000)
-
-
 def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``n_links`` for every row of ``docs``.
 
@@ -69,16 +45,18 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     has one shingle. ``component_id`` is the smallest id that links reach, the row's own included.
 
     A null or blank text has no shingles and no links, and neither has a row without an id, whose
-    component is null. Repeated rows are copies and so linked; rows with one id and different texts
-    join their components. A pair exactly on the threshold is linked. Texts of any length are
+    component is null. Repeated rows are copies and so linked; linked rows with one id share a
+    component. A pair exactly on the threshold is linked. Texts of any length are
     compared whole, other columns are ignored, and no rows give no rows.
     """
     texts = docs.select(F.col("doc_id").cast("long"), or_empty("text"))
     with workspace(docs.sparkSession) as scratch:
         members, items = _distinct_rows(texts, similarity, scratch)
         rows = scratch.materialize(_candidate_rows(texts, items, similarity))
-        tiles = _tiles(_prefixes(rows, similarity, scratch), similarity)
-        tallies = scratch.materialize(_multiply(tiles, rows, similarity))
+        prefixes = blocking.prefixes_of(rows, similarity, scratch)
+        cliques = blocking.cliques_of(rows, prefixes, similarity, scratch)
+        tiles = blocking.tiles_of(prefixes, cliques, similarity, scratch)
+        tallies = scratch.materialize(_multiply(tiles, rows, similarity).unionByName(cliques))
         result = components.classes(members, items, tallies, "doc_id")
     return result.select("doc_id", "n_shingles", "component_id", "n_links")
 
@@ -131,12 +109,6 @@ def _shingle_batches(
         )
 
 
-def _unshared(size: Column, shared: Fraction) -> Column:
-    """How many of so many elements may be unshared if at least the share ``shared`` is not."""
-    rest = 1 - shared
-    return F.floor(size * rest.numerator / rest.denominator)
-
-
 def _distinct_rows(
     texts: DataFrame, similarity: Similarity, scratch: Scratch
 ) -> tuple[DataFrame, DataFrame]:
@@ -154,7 +126,7 @@ def _distinct_rows(
             .groupBy("tag")
             .agg(F.count("*").alias("alone"))
         )
-        allowed = _unshared(F.col("n_shingles"), similarity.exact)
+        allowed = most_unshared(F.col("n_shingles"), similarity.exact)
         items = (
             tagged.groupBy("tag", "digest", "n_shingles")
             .agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"))
@@ -180,93 +152,6 @@ def _candidate_rows(texts: DataFrame, items: DataFrame, similarity: Similarity)
     )
 
 
-def _prefixes(rows: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
-    """Each row's ``prefix``, its rarest n-grams, and a ``leader`` that alike rows tend to share.
-
-    Under any one order of the n-grams, two linked rows share an element of both prefixes. It is
-    even in the shorter ``head`` of the prefix of the smaller row, which must share more of itself.
-    N-grams of a single row count towards the lengths of both, and are then left out.
-    """
-    entries = rows.select("item", F.explode("shingles").alias("shingle"))
-    total = rows.agg(F.sum("n_shingles")).first()[0] or 0
-    hot = (
-        entries.groupBy("shingle")
-        .agg(F.count("*").alias("hot_rows"))
-        .where(F.col("hot_rows") > max(_HOT_ROWS, total // _MAX_HOT_GRAMS))
-    )
-    # Hot n-grams, at most _MAX_HOT_GRAMS, bring their count along and are not gathered.
-    apart = F.when(F.col("hot_rows").isNotNull(), F.col("item"))
-    counted = F.coalesce("hot_rows", F.count("*").over(Window.partitionBy("shingle", apart)))
-    size = F.col("n_shingles")
-    alone = size - F.size("shared")
-
-    def length(shared: Fraction) -> Column:
-        return (_unshared(size, shared) + 1 - alone).cast("int")
-
-    threshold = similarity.exact
-    common = F.slice("shared", F.least(length(threshold) + 1, F.size("shared")), F.size("shared"))
-    return scratch.materialize(
-        entries.join(F.broadcast(scratch.materialize(hot)), "shingle", "left")
-        .select("item", F.struct(counted.alias("rows"), "shingle").alias("entry"))
-        .where(F.col("entry.rows") > 1)
-        .repartition("item")
-        .groupBy("item")
-        .agg(F.sort_array(F.collect_list("entry"))["shingle"].alias("shared"))
-        .join(rows.select("item", "n_shingles"), "item")
-        .where(length(threshold) > 0)
-        .select(
-            "item",
-            "n_shingles",
-            F.slice("shared", 1, length(threshold)).alias("prefix"),
-            length(2 * threshold / (1 + threshold)).alias("head"),
-            F.array_min(common).alias("leader"),
-        )
-    )
-
-
-def _tiles(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs of blocks (``low``, ``high``) to multiply, with each ``item`` that they need."""
-    size = F.col("n_shingles")
-    load = F.greatest(size / similarity.block_entries, F.lit(1 / similarity.block_rows))
-    crowds = prefixes.groupBy("leader").agg(F.ceil(F.sum(load)).alias("blocks")).where("blocks > 1")
-    part = F.pmod(F.xxhash64("item"), F.coalesce("blocks", F.lit(1)))
-    cells = (
-        Lookup(crowds, ["leader"])
-        .join(prefixes, "left", spread_by=["item"])
-        .withColumn("block", F.xxhash64("leader", part))
-        .select("block", "item", size, "head", F.posexplode("prefix").alias("rank", "shingle"))
-        .repartition("block")
-        .groupBy("block", "shingle")
-        .agg(
-            F.collect_list("item").alias("items"),
-            F.max(F.col("rank") < F.col("head")).alias("in_head"),
-            F.min(size).alias("smallest"),
-            F.max(size).alias("largest"),
-        )
-    )
-    own, other = F.col("own.block"), F.col("other.block")
-
-    def may_reach(larger: str, smaller: str) -> Column:
-        threshold = similarity.exact
-        return F.col(larger) * threshold.denominator >= F.col(smaller) * threshold.numerator
-
-    return (
-        cells.alias("own")
-        .join(cells.alias("other"), "shingle")
-        .where(F.col("own.in_head") | F.col("other.in_head"))
-        .where((own != other) | (F.size("own.items") > 1))
-        .where(may_reach("own.largest", "other.smallest"))
-        .where(may_reach("other.largest", "own.smallest"))
-        .select(
-            F.least(own, other).alias("low"),
-            F.greatest(own, other).alias("high"),
-            own.alias("block"),
-            F.explode("own.items").alias("item"),
-        )
-        .distinct()
-    )
-
-
 def _multiply(tiles: DataFrame, rows: DataFrame, similarity: Similarity) -> DataFrame:
     in_tiles = (
         tiles.join(rows.drop("n_shingles"), "item")

@@ -4,8 +4,8 @@ from fractions import Fraction
 import pyarrow as pa
 import pytest
 
-from seasonlake.llm import incidence, jaccard
-from seasonlake.llm.jaccard import Similarity
+from seasonlake.llm import blocking, incidence, jaccard
+from seasonlake.llm.similarity import Similarity
 from tests.compare import bag
 from tests.llm.brute_force import linked_classes
 from tests.llm.corpus import documents, lower_words, prose, with_clashes
@@ -45,7 +45,7 @@ def texts() -> dict[int, str | None]:
 def test_links_and_classes_are_those_of_brute_force(spark, texts, similarity, request, monkeypatch):
     if similarity.block_rows == 20:
         request.getfixturevalue("no_broadcast")
-        monkeypatch.setattr(jaccard, "_HOT_ROWS", 40)
+        monkeypatch.setattr(blocking, "_HOT_ROWS", 40)
     sets = {number: shingles(text, similarity.words) for number, text in texts.items()}
 
     def is_link(left: set, right: set) -> bool:
@@ -59,6 +59,23 @@ def test_links_and_classes_are_those_of_brute_force(spark, texts, similarity, re
     }
 
 
+def test_a_crowd_of_close_copies_is_multiplied_only_with_outsiders(spark, monkeypatch):
+    rng = random.Random(24)
+    story = prose(rng, 120)
+    crowd = [f"{edited(rng, story, 1)} copy{n}" for n in range(3_000)]
+    tiles_of, shipped = blocking.tiles_of, []
+
+    def counted_tiles(*arguments):
+        shipped.append((tiles := tiles_of(*arguments)).count())
+        return tiles
+
+    monkeypatch.setattr(blocking, "tiles_of", counted_tiles)
+    docs = documents(spark, enumerate([*crowd, f"{story} {prose(rng, 22)}"]))
+    result = jaccard.near_duplicates(docs, Similarity(block_rows=50))
+    assert bag(result, "n_links", "component_id") == {(3_000, 0): 3_001}
+    assert shipped[0] < 1.1 * len(crowd)
+
+
 def test_one_row_of_each_class_stays_unchanged(spark):
     rows = [(2, "a b"), (1, "A  b"), (1, "A  b"), (3, "c"), (3, "c"), (4, "d"), (5, None), (6, "")]
     docs = with_clashes(documents(spark, [*rows, (None, "a b")]))
