@@ -23,6 +23,7 @@ _NO_PIECE = -1
 _NO_MERGE = float("-inf")
 _CACHED_PAIRS = 1 << 18
 _CACHED_SEGMENTS = 1 << 18
+_LONGEST_CACHED = 32
 # What Python's "surrogateescape" makes of a byte that is no part of a character.
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
 _PROBE = " Two  spaces, 3 tabs\t\t\t<s> and internationalisation: é中\U0010ffff \n"
@@ -49,7 +50,7 @@ class PieceModel:
         self._index_pieces({p: n for p, n in ids.items() if self._merge(p) == [p]})
         self._index_surfaces(library, ids)
         self._is_compatible = lru_cache(_CACHED_PAIRS)(self._merges_back)
-        self._segment_ids = lru_cache(_CACHED_SEGMENTS)(self._encode_segment)
+        self._cached_segment = lru_cache(_CACHED_SEGMENTS)(self._encode_segment)
         if self.encode(pa.array([_PROBE]))[0].as_py() != library.encode(_PROBE) or (
             SPACE_MARK * 2 not in library.normalize(_PROBE)
         ):
@@ -145,7 +146,8 @@ class PieceModel:
         cuts = np.flatnonzero(is_cut)
         segments = cut_at(data, cuts).dictionary_encode()
         spellings = segments.dictionary.cast(pa.large_string()).to_numpy(zero_copy_only=False)
-        encodings = list(map(self._segment_ids, spellings))
+        cached, uncached = self._cached_segment, self._encode_segment
+        encodings = [(cached if len(s) <= _LONGEST_CACHED else uncached)(s) for s in spellings]
         known = lists_of(
             np.fromiter(chain.from_iterable(encodings), np.int32),
             np.fromiter(map(len, encodings), np.int64),
