@@ -41,6 +41,12 @@ def may_broadcast(spark: SparkSession, rows: int) -> bool:
     return allowed and rows <= BROADCAST_ROWS
 
 
+def task_count(spark: SparkSession) -> int:
+    """The partitions for a step whose work is far larger than its input suggests."""
+    shuffled = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(4 * spark.sparkContext.defaultParallelism, shuffled)
+
+
 class Lookup:
     """A table with at most one row per ``key``, to join to rows in which a key may be hot.
 

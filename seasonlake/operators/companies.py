@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seasonlake.catalog import Catalog
-from seasonlake.functions.skew import Lookup, join_sized_groups, may_broadcast
+from seasonlake.functions.skew import Lookup, join_sized_groups, may_broadcast, task_count
 from seasonlake.session import default_settings, run_together
 from seasonlake.storage.scratch import Scratch, materialize
 
@@ -97,10 +97,7 @@ def with_masks(credits: DataFrame, masks: DataFrame) -> DataFrame:
 
     The number of tasks is fixed, because adaptive execution sees only the join's small input.
     """
-    spark = credits.sparkSession
-    tasks = max(
-        spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
-    )
+    tasks = task_count(credits.sparkSession)
     slices, key = F.ceil(F.col("crew") / _SLICE_CREDITS), ["anime_id", "slice"]
     sliced = credits.withColumn("slice", F.pmod(F.xxhash64("company_id"), slices))
     copies = masks.withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1))).drop("crew")

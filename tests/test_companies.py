@@ -71,4 +71,4 @@ def test_one_item_with_sparse_company_ids_fills_its_masks_and_many_tasks(spark):
         assert masks.count() < 20_000 / 60
         tasks = with_masks(credits, masks).groupBy(F.spark_partition_id()).count().collect()
     shares = [task["count"] / sum(task["count"] for task in tasks) for task in tasks]
-    assert len(shares) == spark.sparkContext.defaultParallelism and max(shares) < 1.6 / len(shares)
+    assert len(shares) > 3 * spark.sparkContext.defaultParallelism and max(shares) < 0.2
