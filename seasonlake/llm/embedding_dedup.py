@@ -20,14 +20,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seasonlake.functions.skew import Lookup
+from seasonlake.functions.skew import Lookup, task_count
 from seasonlake.llm import components
 from seasonlake.llm.tasks import map_groups, workspace
 from seasonlake.storage.scratch import materialize
 
 THRESHOLD = 0.95
-TILE_ROWS = 8_192
+# The most vector components in a tile, on average.
+TILE_CELLS = 1 << 22
 
+_TILE_PAIRS_PER_CORE = 3
+_MIN_TILE_ROWS = 1_024
 _STRIP_CELLS = 1 << 21
 # Covers the rounding of the single-precision steps that follow the exact integer product.
 _SLACK = 1e-5
@@ -35,17 +38,18 @@ _PAIR = ["dimensions", "low", "high"]
 
 
 def near_duplicates(
-    vectors: DataFrame, threshold: float = THRESHOLD, tile_rows: int = TILE_ROWS
+    vectors: DataFrame, threshold: float = THRESHOLD, tile_cells: int = TILE_CELLS
 ) -> DataFrame:
     """``vec_id``, ``n_links``, ``component_id`` and ``kept`` for each ``vec_id`` and ``embedding``.
 
     Two vectors are linked if their cosine, in double precision, is at least ``threshold``.
-    ``component_id`` is the smallest id that links reach, and that row is ``kept``. A task holds two
-    tiles of about ``tile_rows`` vectors; larger tiles shuffle less and give the same result.
+    ``component_id`` is the smallest id that links reach, and that row is ``kept``. Every tile is
+    sent to every other, so tiles are as large as ``tile_cells`` and keeping all cores busy allow.
+    Their size does not change the result.
 
     A vector that is null, empty or zero, has a null or non-finite component, or has no id is linked
     with nothing and kept. Vectors of different lengths are never linked. Repeated rows are linked
-    like other copies. No rows give no rows.
+    like other copies, other columns are ignored, and no rows give no rows.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
@@ -67,7 +71,7 @@ def near_duplicates(
             scratch.materialize(merged).withColumn("item", F.monotonically_increasing_id())
         )
         possible = map_groups(
-            _tile_pairs(items, tile_rows),
+            _tile_pairs(items, tile_cells),
             _PAIR,
             partial(_screen, threshold),
             "dimensions int, low long, high long, tile long, item long",
@@ -134,10 +138,18 @@ def _matrix(rows: pa.Table) -> np.ndarray:
     return np.ldexp(values, -np.frexp(np.abs(values).max(axis=1, keepdims=True))[1])
 
 
-def _tile_pairs(items: DataFrame, tile_rows: int) -> DataFrame:
-    """Each quantised tile as one row, once for every pair of tiles that it belongs to."""
+def _tile_pairs(items: DataFrame, tile_cells: int) -> DataFrame:
+    """Each quantised tile as one row, once for every pair of tiles that it belongs to.
+
+    The number of tasks is fixed, because adaptive execution sees the bytes and not the products.
+    """
     sized = items.select("item", "embedding", F.size("embedding").alias("dimensions"))
-    counts = sized.groupBy("dimensions").agg(F.ceil(F.count("*") / tile_rows).alias("tiles"))
+    cores = items.sparkSession.sparkContext.defaultParallelism
+    for_all_cores = F.sqrt(F.lit(2 * _TILE_PAIRS_PER_CORE * cores))
+    tiles = F.greatest(
+        F.sum("dimensions") / tile_cells, F.least(F.count("*") / _MIN_TILE_ROWS, for_all_cores)
+    )
+    counts = sized.groupBy("dimensions").agg(F.ceil(tiles).alias("tiles"))
     dealt = (
         Lookup(counts, ["dimensions"])
         .join(sized, spread_by=["item"])
@@ -150,6 +162,7 @@ def _tile_pairs(items: DataFrame, tile_rows: int) -> DataFrame:
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
         .withColumns({"low": F.least("tile", "partner"), "high": F.greatest("tile", "partner")})
         .drop("tiles", "partner")
+        .repartition(task_count(items.sparkSession), *_PAIR)
     )
 
 

@@ -32,7 +32,7 @@ def test_links_and_classes_are_those_of_brute_force(spark):
     vectors += [vectors[2]] * 30 + [vectors[2] * 1e-9, np.ones(3), np.array([1, 1, 1.1])]
     things = dict(zip(rng.permutation(len(vectors)).tolist(), vectors, strict=True))
     rows = table(spark, [(n, vector.tolist()) for n, vector in things.items()], SCHEMA)
-    result = embedding_dedup.near_duplicates(with_clashes(rows), tile_rows=70)
+    result = embedding_dedup.near_duplicates(with_clashes(rows), tile_cells=70 * 24)
     assert bag(result) == {
         (number, links, smallest, number == smallest): 1
         for number, (links, smallest) in linked_classes(things, is_link).items()
