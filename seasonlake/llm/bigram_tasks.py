@@ -97,38 +97,48 @@ def ask_blocks(layout: Layout, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
     A chunk has a negative number, and sends itself the ``postings`` that it will need at the end.
     """
     for index, chunk in enumerate(arrays.text_chunks(batches)):
-        number = -1 - (TaskContext.get().partitionId() << 24 | index)
-        vocabulary, codes, lengths = arrays.split_words(chunk["text"])
-        hashes = np.append(arrays.hashes_of(vocabulary), _BOUNDARY).view(np.int64)
-        keys, places = arrays.distinct(hashes & ~1)
-        codes, offsets = places[codes].astype(np.int64), arrays.offsets_of(lengths)
-        pairs, pair_of = arrays.distinct(
-            np.insert(codes, offsets[1:], places[-1]) << 32
-            | np.insert(codes, offsets[:-1], places[-1])
-        )
-        contexts, words = keys[pairs.astype(np.int32)] | 1, keys[pairs >> 32]
-        blocks = layout.blocks_of(contexts, words)
-        order = np.argsort(blocks.astype(np.min_scalar_type(blocks.max())), kind="stable")
-        positions = np.empty_like(order)
-        positions[order] = np.arange(len(order))
-        pair_of, documents = positions[pair_of], arrays.owners_of(lengths + 1)
-        is_training = chunk["is_training"].to_numpy(zero_copy_only=False)
-        counts = np.bincount(pair_of[is_training[documents]], minlength=len(pairs))
-        yield letters(
-            number,
-            *runs_of(blocks[order]),
-            contexts=contexts[order],
-            words=words[order],
-            counts=counts.astype(np.int32),
-        )
-        ids = chunk["doc_id"]
-        postings = pack(
-            ids.fill_null(0).to_numpy(),
-            ids.is_null().to_numpy(zero_copy_only=False),
-            np.bincount(pair_of),
-            np.sort(pair_of << 32 | documents).astype(np.int32),
-        )
-        yield _row(receiver=number, postings=postings)
+        yield from _ask(layout, -1 - (TaskContext.get().partitionId() << 24 | index), chunk)
+
+
+def _distinct_pairs(words: np.ndarray, contexts: np.ndarray) -> list[np.ndarray]:
+    """The word and the context of each distinct pair in order, and each pair's place among them."""
+    pa.default_memory_pool().release_unused()
+    pairs, places = np.unique(words.astype(np.int64) << 32 | contexts, return_inverse=True)
+    return [values.astype(np.int32) for values in (pairs >> 32, pairs, places)]
+
+
+def _pairs_in(texts: pa.Array) -> tuple[np.ndarray, ...]:
+    """The keys of the distinct pairs' words and contexts, and each token's pair and text."""
+    vocabulary, codes, lengths = arrays.split_words(texts)
+    hashes = np.append(arrays.hashes_of(vocabulary), _BOUNDARY).view(np.int64)
+    keys, places = arrays.distinct(hashes & ~1)
+    codes, offsets, boundary = places[codes], arrays.offsets_of(lengths), places[-1]
+    words, contexts, pair_of = _distinct_pairs(
+        np.insert(codes, offsets[1:], boundary), np.insert(codes, offsets[:-1], boundary)
+    )
+    return keys[words], keys[contexts] | 1, pair_of, arrays.owners_of(lengths + 1)
+
+
+def _ask(layout: Layout, number: int, chunk: pa.RecordBatch) -> tuple[pa.Table, pa.Table]:
+    words, contexts, pair_of, documents = _pairs_in(chunk["text"])
+    blocks = layout.blocks_of(contexts, words)
+    blocks = blocks.astype(np.min_scalar_type(blocks.max()))
+    order = np.argsort(blocks, kind="stable")
+    words, contexts, positions = words[order], contexts[order], np.empty_like(order)
+    positions[order] = np.arange(len(order))
+    pair_of = positions[pair_of]
+    is_training = chunk["is_training"].to_numpy(zero_copy_only=False)
+    counts = np.bincount(pair_of[is_training[documents]], minlength=len(order)).astype(np.int32)
+    postings = pack(
+        chunk["doc_id"].fill_null(0).to_numpy(),
+        chunk["doc_id"].is_null().to_numpy(zero_copy_only=False),
+        np.bincount(pair_of),
+        np.sort(pair_of << 32 | documents).astype(np.int32),
+    )
+    return (
+        letters(number, *runs_of(blocks[order]), contexts=contexts, words=words, counts=counts),
+        _row(receiver=number, postings=postings),
+    )
 
 
 def build_block(sampler: Sampler, layout: Layout, rows: pa.Table) -> pa.Table:
@@ -138,9 +148,9 @@ def build_block(sampler: Sampler, layout: Layout, rows: pa.Table) -> pa.Table:
     inbox = Inbox(rows)
     context_keys, contexts = arrays.distinct(inbox["contexts"])
     word_keys, words = arrays.distinct(inbox["words"])
-    pairs, cell_of = arrays.distinct(words.astype(np.int64) << 32 | contexts)
+    words, contexts, cell_of = _distinct_pairs(words, contexts)
     keys, places = arrays.distinct(np.append(context_keys, word_keys))
-    contexts, words = places[pairs.astype(np.int32)], places[len(context_keys) + (pairs >> 32)]
+    contexts, words = places[contexts], places[len(context_keys) + words]
     customers = np.bincount(cell_of, inbox["counts"]).astype(np.int64)
     # A lone customer has one table in every seating, so sweeps see only the crowded cells.
     crowd = [values[customers > 1] for values in (contexts, words, customers)]

@@ -7,9 +7,10 @@ import pickle
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 
-from seasonlake.llm.arrays import lists_of
+from seasonlake.llm.arrays import lists_of, offsets_of, ranges
 
 
 def pack(*arrays: np.ndarray) -> bytes:
@@ -61,8 +62,12 @@ class Inbox:
         self.senders = rows["sender"].to_numpy()[self._order]
 
     def sizes(self, name: str) -> np.ndarray:
-        lengths = [chunk.value_lengths().to_numpy() for chunk in self._rows[name].chunks]
-        return np.concatenate(lengths)[self._order]
+        return self._lengths(name)[self._order]
 
     def __getitem__(self, name: str) -> np.ndarray:
-        return self._rows[name].take(self._order).combine_chunks().flatten().to_numpy()
+        starts = offsets_of(self._lengths(name))[self._order]
+        values = np.concatenate([chunk.flatten().to_numpy() for chunk in self._rows[name].chunks])
+        return values[ranges(starts, self.sizes(name))]
+
+    def _lengths(self, name: str) -> np.ndarray:
+        return pc.list_value_length(self._rows[name]).to_numpy()
