@@ -167,6 +167,7 @@ def _tile_pairs(items: DataFrame, tile_cells: int) -> DataFrame:
 
 
 def _quantise_tile(rows: pa.Table) -> pa.Table:
+    rows = rows.sort_by("item")
     codes, scales, errors = Quantised.of(_matrix(rows))
     return pa.table(
         {
@@ -181,6 +182,7 @@ def _quantise_tile(rows: pa.Table) -> pa.Table:
 
 def _screen(threshold: float, tiles: pa.Table) -> pa.Table:
     """The items of one or two tiles that have a possible partner in this pair of tiles."""
+    tiles = tiles.sort_by("tile")
 
     def unpack(index: int) -> Quantised:
         scales, errors = (tiles[name][index].values.to_numpy() for name in ("scales", "errors"))
