@@ -87,14 +87,14 @@ def join_sized_groups(
     return salted.join(copies.drop(size), [key, "_salt"]).drop("_salt")
 
 
-def spread(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Let all cores parse the JSON of a table that lies in too few files to occupy them.
+def spread(rows: DataFrame, key: Sequence[str], task_bytes: int = _ROW_GROUP_BYTES) -> DataFrame:
+    """Let all cores parse the text of a table that lies in too few files to occupy them.
 
-    Compressed JSON is small on disk and slow to parse. A later grouping by ``key`` reuses this
-    shuffle. A table with enough files or row groups is left alone and parsed before any shuffle.
+    Compressed text is small on disk and slow to parse. A later grouping by ``key`` reuses this
+    shuffle. A table with a file or ``task_bytes`` for each core is left alone.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if _stored_bytes(rows) >= cores * _ROW_GROUP_BYTES or len(rows.inputFiles()) >= cores:
+    if _stored_bytes(rows) >= cores * task_bytes or len(rows.inputFiles()) >= cores:
         return rows
     return rows.repartition(cores, *key)
 
