@@ -2,9 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from seasonlake.functions.skew import spread
 from seasonlake.sources.tables import DataFolder
 
+_TEXT_IDS = {"documents": "doc_id", "pages": "page_id"}
+_TASK_BYTES = 8 << 20
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """``documents``, ``labels``, ``pages`` or ``embeddings``, with whatever columns it has."""
-    return spark.read.parquet(DataFolder(spark, data_dir).table_path(name))
+    """``documents``, ``labels``, ``pages`` or ``embeddings``, with whatever columns it has.
+
+    A small table of texts that lies in too few files to occupy all cores is dealt out first.
+    """
+    rows = spark.read.parquet(DataFolder(spark, data_dir).table_path(name))
+    return spread(rows, [_TEXT_IDS[name]], _TASK_BYTES) if name in _TEXT_IDS else rows

@@ -1,3 +1,5 @@
+"""All pages here are made up, the broken ones too."""
+
 import random
 
 import pyarrow as pa

@@ -1,3 +1,5 @@
+"""The reworded and shuffled notices are made up for these tests."""
+
 import random
 
 import pytest
