@@ -67,6 +67,7 @@ _OPTIONS = {
     "--years-per-commit": {"type": int, "help": "commit in steps of listing years; default: once"},
     "--interval": {"help": "keep running, for instance every '5 minutes'; default: catch up"},
     "--state-partitions": {"type": int, "help": "fixed for good by a stream's first start"},
+    "--from-run": {"type": int, "help": "do not even read the listings of earlier runs"},
     "--by-year": {"action": "store_true", "help": "commit each listing year on its own"},
     "--second-tries": {
         "choices": ("replay_responses", "followup_responses"),
@@ -116,13 +117,14 @@ def _fail_on(failed_years: Mapping[int, str]) -> None:
         raise SystemExit("\n".join(["These years wait for the command recover:", *lines]))
 
 
-@_command("collect", "--data", "--years", "--by-year", *_COLLECT_OPTIONS)
+@_command("collect", "--data", "--years", "--by-year", "--from-run", *_COLLECT_OPTIONS)
 def _collect(spark: SparkSession, args: Arguments) -> DataFrame:
     """Load landed tag lists and listings into a catalog."""
     data = DataFolder(spark, args.data)
+    listings = data.listing_responses
     store = collect_and_load(
         data.taxonomy_responses,
-        data.listing_responses,
+        listings if args.from_run is None else listings.where(listings["run_id"] >= args.from_run),
         args.catalog,
         args.ledgers,
         _years(args),

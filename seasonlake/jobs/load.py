@@ -71,20 +71,23 @@ def additions(
 ) -> dict[str, DataFrame]:
     """The rows that ``batches`` add to each target."""
     whole = options.reject_whole_batches
-    accepted = batches.accepted() if whole else batches.well_formed()
+    accept = Batches.accepted if whole else Batches.well_formed
+    accepted, any_copies = accept(batches), accept(batches.with_repeats())
     added = {}
     if "seasons" in options.targets or "anime" in options.targets:
         added["seasons"] = merge.new_seasons(stored.seasons, batches.log)
     if "anime" in options.targets:
         seasons = stored.seasons.unionByName(added["seasons"])
-        winners = merge.first_arrivals(batches.narrow(stored.items()), accepted)
+        winners = merge.first_arrivals(batches.narrow(stored.items()), any_copies)
         added["anime"] = merge.new_items(batches.with_ids(winners), seasons)
     for name, (_, make_rows) in CHILD_DATASETS.items():
         if name not in options.targets:
             continue
-        added[name] = make_rows(accepted)
         if name == "anime_tags" or options.distinct_details:
-            added[name] = merge.new_rows(batches.narrow(stored.dataset(name)), added[name])
+            known = batches.narrow(stored.dataset(name))
+            added[name] = merge.new_rows(known, make_rows(any_copies))
+        else:
+            added[name] = make_rows(accepted)
     if "quarantine" in options.targets:
         added["quarantine"] = batches.rejected() if whole else batches.malformed()
     return added
@@ -103,7 +106,7 @@ def merge_batches(
     added = {}
     if not batches.is_empty():
         added = additions(stored, batches, options)
-        seen = positions.log_positions(batches.occurrences)
+        seen = positions.log_positions(batches.staged)
         added["batch_log"] = batches.log.withColumn("origin", F.lit(origin))
         added["position_log"] = seen.withColumn("origin", F.lit(origin))
     if tags is not None:
@@ -161,7 +164,10 @@ def unloaded(store: CatalogStore, rows: DataFrame, origin: str = LANDED_RECORDS)
 
     Rows that land after the rest of their batch are then accepted or rejected on their own.
     """
-    return positions.unlogged(rows, store.read("position_log").where(F.col("origin") == origin))
+    current = store.current()
+    if not current.writes.get("position_log"):
+        return rows
+    return positions.unlogged(rows, current.read("position_log").where(F.col("origin") == origin))
 
 
 def logged_batches(store: CatalogStore, origin: str = LANDED_RECORDS) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -36,16 +36,13 @@ def _log(occurrences: DataFrame) -> DataFrame:
     )
 
 
-def _without_repeats(staged: DataFrame, scratch: Scratch) -> DataFrame:
-    """Of the rows of one place, the one with the lowest ``row_id``."""
-    repeated = scratch.materialize(
+def _repeated_places(staged: DataFrame) -> DataFrame:
+    return (
         staged.groupBy(OCCURRENCE_KEY)
         .agg(F.min("row_id").alias("first_id"), F.count("*").alias("copies"))
         .where(F.col("copies") > 1)
         .drop("copies")
     )
-    marked = Lookup(repeated, OCCURRENCE_KEY).join(staged, "left", spread_by=["row_id"])
-    return marked.where(F.coalesce("first_id", "row_id") == F.col("row_id")).drop("first_id")
 
 
 @dataclass(frozen=True)
@@ -54,11 +51,13 @@ class Batches:
 
     The log counts each batch's ``records`` and ``bad_records`` and gives the first ``error``.
     ``years`` has the number of ``records`` and of ``rejected`` batches of each listing year.
+    ``repeated`` names the first of the ``staged`` rows at each place that has several.
     """
 
-    occurrences: DataFrame
+    staged: DataFrame
     log: DataFrame
     years: Mapping[int, Row]
+    repeated: Lookup | None = None
 
     @classmethod
     def validate(
@@ -82,25 +81,39 @@ class Batches:
         staged = scratch.materialize(
             numbered if keep_raw else numbered.drop("record"), ["year"] if by_year else []
         )
-        if may_repeat:
-            log, occurrences = run_together(
-                rows.sparkSession,
-                [
-                    lambda: scratch.materialize(_log(staged.dropDuplicates(OCCURRENCE_KEY))),
-                    lambda: _without_repeats(staged, scratch),
-                ],
+
+        def summarize() -> Batches:
+            once = staged.dropDuplicates(OCCURRENCE_KEY) if may_repeat else staged
+            log = scratch.materialize(_log(once))
+            years = log.groupBy("year").agg(
+                F.sum("records").alias("records"), F.count("error").alias("rejected")
             )
-        else:
-            log, occurrences = scratch.materialize(_log(staged)), staged
-        years = log.groupBy("year").agg(
-            F.sum("records").alias("records"), F.count("error").alias("rejected")
-        )
-        return cls(occurrences, log, {totals.year: totals for totals in years.collect()})
+            return cls(staged, log, {totals.year: totals for totals in years.collect()})
+
+        def find_repeats() -> Lookup:
+            return Lookup(scratch.materialize(_repeated_places(staged)), OCCURRENCE_KEY)
+
+        if not may_repeat:
+            return summarize()
+        batches, repeated = run_together(rows.sparkSession, [summarize, find_repeats])
+        return replace(batches, repeated=repeated)
+
+    def _once(self, rows: DataFrame) -> DataFrame:
+        if self.repeated is None:
+            return rows
+        if not self.repeated.is_small:
+            return rows.dropDuplicates(OCCURRENCE_KEY)
+        marked = self.repeated.join(rows, "left", spread_by=["row_id"])
+        return marked.where(F.coalesce("first_id", "row_id") == F.col("row_id")).drop("first_id")
+
+    def with_repeats(self) -> Batches:
+        """The same batches without the cost of skipping repeats, for steps they cannot sway."""
+        return replace(self, repeated=None)
 
     def of_years(self, years: Collection[int]) -> Batches:
         is_wanted = F.col("year").isin(list(years))
-        totals = {year: self.years[year] for year in years}
-        return Batches(self.occurrences.where(is_wanted), self.log.where(is_wanted), totals)
+        staged, log = self.staged.where(is_wanted), self.log.where(is_wanted)
+        return Batches(staged, log, {year: self.years[year] for year in years}, self.repeated)
 
     def _total(self, name: str) -> int:
         return sum(totals[name] for totals in self.years.values())
@@ -119,8 +132,8 @@ class Batches:
         if not may_broadcast(spark, self._total("records")):
             row_ids = materialize(row_ids)
             if not may_broadcast(spark, row_ids.count()):
-                return self.occurrences.join(row_ids.hint("shuffle_hash"), "row_id", "left_semi")
-        return self.occurrences.join(F.broadcast(row_ids), "row_id", "left_semi")
+                return self.staged.join(row_ids.hint("shuffle_hash"), "row_id", "left_semi")
+        return self.staged.join(F.broadcast(row_ids), "row_id", "left_semi")
 
     def narrow(self, stored: DataFrame) -> DataFrame:
         """At least those of the ``stored`` rows whose ``anime_id`` occurs in these batches.
@@ -129,24 +142,26 @@ class Batches:
         """
         if not may_broadcast(stored.sparkSession, self._total("records")):
             return stored
-        ids = self.occurrences.select(F.col("mal_id").alias("anime_id"))
+        ids = self.staged.select(F.col("mal_id").alias("anime_id"))
         return stored.join(F.broadcast(ids), "anime_id", "left_semi")
 
     def well_formed(self) -> DataFrame:
-        return self.occurrences.where(is_well_formed())
+        return self._once(self.staged.where(is_well_formed()))
 
     def malformed(self) -> DataFrame:
-        return self.occurrences.where(F.isnotnull("reason")).select(QUARANTINE.names)
+        return self._once(self.staged.where(F.isnotnull("reason"))).select(QUARANTINE.names)
 
     def accepted(self) -> DataFrame:
         """The occurrences of batches without a malformed record."""
-        records = self.well_formed()
-        return self._rejected_batches.join(records, "left_anti", spread_by=part_of_batch())
+        return self._by_verdict(self.staged.where(is_well_formed()), "left_anti")
 
     def rejected(self) -> DataFrame:
         """The raw occurrences of the other batches; the offenders have a ``reason``."""
-        records = self.occurrences.where(F.isnotnull("record")).select(QUARANTINE.names)
-        return self._rejected_batches.join(records, "left_semi", spread_by=part_of_batch())
+        records = self.staged.where(F.isnotnull("record"))
+        return self._by_verdict(records, "left_semi").select(QUARANTINE.names)
+
+    def _by_verdict(self, rows: DataFrame, how: str) -> DataFrame:
+        return self._once(self._rejected_batches.join(rows, how, spread_by=part_of_batch()))
 
 
 def records_of_sound_listings(records: DataFrame, *fields: str) -> DataFrame:

@@ -22,7 +22,7 @@ from seasonlake.sources.pages import Payload, page_records
 from seasonlake.storage.scratch import materialize
 
 _RUN_SEASON = ["run_id", *SEASON_KEY]
-_TARGET_KEY = [*LISTING_KEY, "target"]
+_TARGET_KEY = [*_RUN_SEASON, "target"]
 
 
 def route_errors(fetch_errors: DataFrame) -> DataFrame:
@@ -67,9 +67,9 @@ def replay_targets(routed: DataFrame) -> DataFrame:
     )
 
 
-def requested_responses(responses: DataFrame, targets: DataFrame, most: int) -> DataFrame:
-    """The responses that one of at ``most`` targets asks for, by their page or by their season."""
-    asked = Lookup(targets.select(*LISTING_KEY, F.col("page").alias("target")), _TARGET_KEY, most)
+def requested_responses(responses: DataFrame, requests: DataFrame, most: int) -> DataFrame:
+    """The responses that one of at ``most`` requests asks for; twice if by page and by season."""
+    asked = Lookup(requests.select(*_RUN_SEASON, F.col("page").alias("target")), _TARGET_KEY, most)
     ways = F.array_distinct(F.array("page", F.lit(0)))
     probes = responses.withColumn("target", F.explode(ways))
     return asked.join(probes, "left_semi", spread_by=["page"]).drop("target")
@@ -101,7 +101,9 @@ class Replay:
         targets = targets.withColumn("media_type", F.lit(media_type))
         season_targets = targets.where(F.col("scope") == "season")
         of_type = responses.where(F.col("media_type") == media_type)
-        collected = CollectedListings.of(requested_responses(of_type, targets, routed.count()))
+        scope = F.when(F.col("page") == 0, "season").otherwise("page")
+        requests = routed.where(F.isnull("problem") & scope.isin(*scopes))
+        collected = CollectedListings.of(requested_responses(of_type, requests, routed.count()))
 
         whole_listings = collected.listings.join(season_targets, LISTING_KEY, "left_semi")
         reread = replace(collected, listings=whole_listings)

@@ -177,7 +177,7 @@ def test_no_load_sorts_a_record_or_pairs_all_rows(spark, build, rows, request, b
     if not broadcasts:
         request.getfixturevalue("no_broadcast")
     with Scratch(spark) as scratch:
-        batches = load.validate(rows, scratch, may_repeat=broadcasts)
+        batches = load.validate(rows, scratch)
         added = load.additions(build.catalog(anime=[(1,)]), batches)
         steps = [added["anime"]._jdf.queryExecution().executedPlan().initialPlan()]
         for step in steps:
