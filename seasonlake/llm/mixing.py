@@ -17,7 +17,7 @@ from seasonlake.llm.columns import WORD, first_words, word_count
 from seasonlake.storage.scratch import Scratch, materialize
 
 # A source is cut into 2 ** _RANGE_BITS ranges of keys. Keys are uniform, so the ranges are even.
-_RANGE_BITS = 14
+_RANGE_BITS = 12
 
 # Adds a ``weight`` to a table with one row per ``source`` and its ``source_size`` in words.
 Weights = Callable[[DataFrame], DataFrame]
