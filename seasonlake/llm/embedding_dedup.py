@@ -7,11 +7,12 @@ vectors follow only for rows with a pair that is still possible, and only such p
 
 Identical vectors are merged first, and tasks pass on counts and spanning forests, never pairs. The
 arithmetic still grows with the square of the number of distinct vectors, as in any exact search.
+Beyond some hundred million of them, name a cluster column to search ``within``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -34,11 +35,14 @@ _MIN_TILE_ROWS = 1_024
 _STRIP_CELLS = 1 << 21
 # Covers the rounding of the single-precision steps that follow the exact integer product.
 _SLACK = 1e-5
-_PAIR = ["dimensions", "low", "high"]
+_PAIR = ["space", "low", "high"]
 
 
 def near_duplicates(
-    vectors: DataFrame, threshold: float = THRESHOLD, tile_cells: int = TILE_CELLS
+    vectors: DataFrame,
+    threshold: float = THRESHOLD,
+    tile_cells: int = TILE_CELLS,
+    within: Sequence[str] = (),
 ) -> DataFrame:
     """``vec_id``, ``n_links``, ``component_id`` and ``kept`` for each ``vec_id`` and ``embedding``.
 
@@ -48,8 +52,9 @@ def near_duplicates(
     Their size does not change the result.
 
     A vector that is null, empty or zero, has a null or non-finite component, or has no id is linked
-    with nothing and kept. Vectors of different lengths are never linked. Repeated rows are linked
-    like other copies, other columns are ignored, and no rows give no rows.
+    with nothing and kept. Vectors that differ in length, or in a column of ``within``, are never
+    linked. Repeated rows are linked like other copies, other columns are ignored, and no rows give
+    no rows.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
@@ -59,12 +64,13 @@ def near_duplicates(
         & F.forall(vector, lambda value: F.abs(value) < float("inf"))
         & F.exists(vector, lambda value: value != 0)
     )
-    digest = F.when(is_usable, F.array(F.xxhash64(vector), F.xxhash64(F.size(vector), vector)))
-    digested = vectors.select(F.col("vec_id").cast("long"), digest.alias("digest"), vector)
+    space = F.xxhash64(F.size(vector), *within).alias("space")
+    digest = F.when(is_usable, F.array(F.xxhash64(vector), F.xxhash64(space, vector)))
+    digested = vectors.select(F.col("vec_id").cast("long"), digest.alias("digest"), space, vector)
     with workspace(vectors.sparkSession) as scratch:
         merged = (
             digested.dropna(subset="digest")
-            .groupBy("digest", "embedding")
+            .groupBy("digest", "space", "embedding")
             .agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
         )
         items = scratch.materialize(
@@ -74,15 +80,15 @@ def near_duplicates(
             _tile_pairs(items, tile_cells),
             _PAIR,
             partial(_screen, threshold),
-            "dimensions int, low long, high long, tile long, item long",
+            "space long, low long, high long, tile long, item long",
         )
         tallies = map_groups(
-            possible.join(items.drop("digest"), "item"),
+            possible.join(items.drop("digest", "space"), "item"),
             _PAIR,
             partial(_verify, threshold),
             components.TALLY_SCHEMA,
         )
-        members = materialize(digested.drop("embedding"))
+        members = materialize(digested.select("vec_id", "digest"))
         result = components.classes(members, items, scratch.materialize(tallies), "vec_id")
     kept = F.col("vec_id").eqNullSafe(F.col("component_id"))
     return result.select("vec_id", "n_links", "component_id", kept.alias("kept"))
@@ -143,22 +149,20 @@ def _tile_pairs(items: DataFrame, tile_cells: int) -> DataFrame:
 
     The number of tasks is fixed, because adaptive execution sees the bytes and not the products.
     """
-    sized = items.select("item", "embedding", F.size("embedding").alias("dimensions"))
     cores = items.sparkSession.sparkContext.defaultParallelism
     for_all_cores = F.sqrt(F.lit(2 * _TILE_PAIRS_PER_CORE * cores))
-    tiles = F.greatest(
-        F.sum("dimensions") / tile_cells, F.least(F.count("*") / _MIN_TILE_ROWS, for_all_cores)
-    )
-    counts = sized.groupBy("dimensions").agg(F.ceil(tiles).alias("tiles"))
+    for_memory = F.sum(F.size("embedding")) / tile_cells
+    tiles = F.greatest(for_memory, F.least(F.count("*") / _MIN_TILE_ROWS, for_all_cores))
+    counts = items.groupBy("space").agg(F.ceil(tiles).alias("tiles"))
     dealt = (
-        Lookup(counts, ["dimensions"])
-        .join(sized, spread_by=["item"])
+        Lookup(counts, ["space"])
+        .join(items.select("space", "item", "embedding"), spread_by=["item"])
         .withColumn("tile", F.pmod(F.xxhash64("item"), "tiles"))
     )
-    schema = """dimensions int, tiles long, tile long, items array<long>,
+    schema = """space long, tiles long, tile long, items array<long>,
         codes binary, scales array<double>, errors array<double>"""
     return (
-        map_groups(dealt, ["dimensions", "tile"], _quantise_tile, schema)
+        map_groups(dealt, ["space", "tile"], _quantise_tile, schema)
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
         .withColumns({"low": F.least("tile", "partner"), "high": F.greatest("tile", "partner")})
         .drop("tiles", "partner")
@@ -171,7 +175,7 @@ def _quantise_tile(rows: pa.Table) -> pa.Table:
     codes, scales, errors = Quantised.of(_matrix(rows))
     return pa.table(
         {
-            **{name: rows[name][:1] for name in ("dimensions", "tiles", "tile")},
+            **{name: rows[name][:1] for name in ("space", "tiles", "tile")},
             "items": [rows["item"].to_numpy()],
             "codes": [codes.tobytes()],
             "scales": [scales],

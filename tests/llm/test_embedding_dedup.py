@@ -3,6 +3,7 @@ import math
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from seasonlake.llm import embedding_dedup
 from seasonlake.llm.embedding_dedup import Quantised, possible_pairs
@@ -50,6 +51,13 @@ def test_unusable_vectors_link_with_nothing(spark, no_broadcast):
     }
 
 
+def test_a_search_within_clusters_links_nothing_across_them(spark):
+    vectors = table(spark, [(n, [1.0, n // 2 / 100]) for n in range(4)], SCHEMA)
+    clustered = vectors.withColumn("cluster", F.nullif(F.col("vec_id") % 2, F.lit(0)))
+    result = embedding_dedup.near_duplicates(clustered, within=["cluster"])
+    assert set(bag(result, "vec_id", "component_id")) == {(0, 0), (1, 1), (2, 0), (3, 1)}
+
+
 def test_no_rows(spark):
     assert embedding_dedup.near_duplicates(table(spark, [], SCHEMA)).count() == 0
 
