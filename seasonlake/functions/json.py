@@ -118,7 +118,12 @@ def parse_document(rows: DataFrame, text: Column | str) -> tuple[DataFrame, Json
     parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARKER}"]')))
     whole = F.filter(F.array(parsed), lambda pair: JsonNode(pair, "$[1]").text() == _END_MARKER)
     documents = rows.withColumn("_document", F.explode_outer(whole))
-    return documents, JsonNode(F.col("_document"), "$[0]")
+    return documents, document_root()
+
+
+def document_root() -> JsonNode:
+    """The root in rows of :func:`parse_document`, for expressions that are built only once."""
+    return JsonNode(F.col("_document"), "$[0]")
 
 
 @dataclass(frozen=True)

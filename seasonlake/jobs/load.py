@@ -7,6 +7,7 @@ occurrence, so the jobs pass their rows through :func:`unloaded` first.
 
 from collections.abc import Collection
 from dataclasses import dataclass
+from functools import partial
 from itertools import groupby
 
 from pyspark.sql import DataFrame
@@ -16,6 +17,7 @@ from seasonlake.catalog import DATASETS, Catalog, CatalogStore
 from seasonlake.operators import merge, positions
 from seasonlake.operators.batches import Batches
 from seasonlake.operators.normalize import CHILD_DATASETS
+from seasonlake.session import run_together
 from seasonlake.sources.ledgers import LedgerFolder
 from seasonlake.sources.tag_lists import read_tag_lists, tag_entries, tag_list_problems
 from seasonlake.storage.scratch import Scratch, materialize
@@ -73,24 +75,25 @@ def additions(
     whole = options.reject_whole_batches
     accept = Batches.accepted if whole else Batches.well_formed
     accepted, any_copies = accept(batches), accept(batches.with_repeats())
-    added = {}
-    if "seasons" in options.targets or "anime" in options.targets:
-        added["seasons"] = merge.new_seasons(stored.seasons, batches.log)
-    if "anime" in options.targets:
-        seasons = stored.seasons.unionByName(added["seasons"])
-        winners = merge.first_arrivals(batches.narrow(stored.items()), any_copies)
-        added["anime"] = merge.new_items(batches.with_ids(winners), seasons)
-    for name, (_, make_rows) in CHILD_DATASETS.items():
-        if name not in options.targets:
-            continue
-        if name == "anime_tags" or options.distinct_details:
-            known = batches.narrow(stored.dataset(name))
-            added[name] = merge.new_rows(known, make_rows(any_copies))
-        else:
-            added[name] = make_rows(accepted)
-    if "quarantine" in options.targets:
-        added["quarantine"] = batches.rejected() if whole else batches.malformed()
-    return added
+    seasons = merge.new_seasons(stored.seasons, batches.log)
+
+    def rows_for(target: str) -> DataFrame:
+        if target == "seasons":
+            return seasons
+        if target == "anime":
+            winners = merge.first_arrivals(batches.narrow(stored.items()), any_copies)
+            return merge.new_items(batches.with_ids(winners), stored.seasons.unionByName(seasons))
+        if target == "quarantine":
+            return batches.rejected() if whole else batches.malformed()
+        _, make_rows = CHILD_DATASETS[target]
+        if target == "anime_tags" or options.distinct_details:
+            return merge.new_rows(batches.narrow(stored.dataset(target)), make_rows(any_copies))
+        return make_rows(accepted)
+
+    wanted = {*options.targets, "seasons"} if "anime" in options.targets else options.targets
+    targets = [name for name in RECORD_TARGETS if name in wanted]
+    plans = run_together(seasons.sparkSession, [partial(rows_for, name) for name in targets])
+    return dict(zip(targets, plans, strict=True))
 
 
 def merge_batches(

@@ -6,14 +6,21 @@ parsed a second time and checked rule by rule.
 """
 
 from collections.abc import Iterable, Sequence
-from functools import reduce
+from functools import cache, reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType, VariantType
 
-from seasonlake.functions.json import JsonNode, as_json, parse_document, parse_typed, quoted
+from seasonlake.functions.json import (
+    JsonNode,
+    as_json,
+    document_root,
+    parse_document,
+    parse_typed,
+    quoted,
+)
 from seasonlake.model import (
     BOOLEAN,
     COMPANY_KINDS,
@@ -105,8 +112,10 @@ def _has_every_part(record: Column) -> Column:
     )
 
 
-def _defect(record: JsonNode) -> Column:
-    """The first rule that a record breaks, and null if it is well-formed."""
+@cache
+def _defect() -> Column:
+    """The first rule that the parsed record breaks, and null if it is well-formed."""
+    record = document_root()
 
     def tags_have_ids(kind: str) -> Column:
         tags = record[kind].cast("array<struct<mal_id: variant>>")
@@ -141,7 +150,7 @@ def parse_records(rows: DataFrame, *fields: str) -> DataFrame:
     parsed = parse_typed(rows, F.col("record"), _record_schema(fields), _has_every_part)
     return parsed.rows.select(
         *rows.columns,
-        F.when(~parsed.settled & F.isnotnull("record"), _defect(parsed.document)).alias("reason"),
+        F.when(~parsed.settled & F.isnotnull("record"), _defect()).alias("reason"),
         *[_field(parsed.value, name).alias(name) for name in ("mal_id", *fields)],
     )
 

@@ -17,6 +17,7 @@ from seasonlake.functions.frames import union_all
 from seasonlake.functions.skew import Lookup
 from seasonlake.functions.urls import page_url, season_path, url_page, url_path
 from seasonlake.model import ATTEMPT_KEY, LISTING_KEY, PAGE_KEY, SEASON_KEY, SEASONS
+from seasonlake.session import run_together
 from seasonlake.sources.listings import CollectedListings
 from seasonlake.sources.pages import Payload, page_records
 from seasonlake.storage.scratch import materialize
@@ -97,14 +98,19 @@ class Replay:
     ) -> Replay:
         """Replay the targets of these ``scopes``. No other response's body is parsed."""
         routed = materialize(route_errors(fetch_errors))
-        targets = replay_targets(routed).where(F.col("scope").isin(*scopes))
-        targets = targets.withColumn("media_type", F.lit(media_type))
-        season_targets = targets.where(F.col("scope") == "season")
-        of_type = responses.where(F.col("media_type") == media_type)
-        scope = F.when(F.col("page") == 0, "season").otherwise("page")
-        requests = routed.where(F.isnull("problem") & scope.isin(*scopes))
-        collected = CollectedListings.of(requested_responses(of_type, requests, routed.count()))
 
+        def find_targets() -> DataFrame:
+            wanted = replay_targets(routed).where(F.col("scope").isin(*scopes))
+            return materialize(wanted.withColumn("media_type", F.lit(media_type)))
+
+        def read_answers() -> CollectedListings:
+            scope = F.when(F.col("page") == 0, "season").otherwise("page")
+            requests = routed.where(F.isnull("problem") & scope.isin(*scopes))
+            of_type = responses.where(F.col("media_type") == media_type)
+            return CollectedListings.of(requested_responses(of_type, requests, routed.count()))
+
+        targets, collected = run_together(routed.sparkSession, [find_targets, read_answers])
+        season_targets = targets.where(F.col("scope") == "season")
         whole_listings = collected.listings.join(season_targets, LISTING_KEY, "left_semi")
         reread = replace(collected, listings=whole_listings)
         unusable = season_targets.join(collected.usable_listings(), LISTING_KEY, "left_anti")

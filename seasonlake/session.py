@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 # Results do not depend on these settings; they tune the jobs for large, skewed input.
 SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",

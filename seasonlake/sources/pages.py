@@ -1,11 +1,13 @@
 """Single pages of listings: a small outline of each answer, and the records of chosen pages."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from seasonlake.functions.frames import first_by
-from seasonlake.functions.json import JsonNode, explode_records, parse_typed
+from seasonlake.functions.json import document_root, explode_records, parse_typed
 from seasonlake.model import ATTEMPT_KEY, LONG, PAGE_KEY, schema
 from seasonlake.sources.attempts import may_answer
 
@@ -33,7 +35,9 @@ def _outline(payload: Column, announced: Column, records: Column, all_objects: C
     )
 
 
-def _outline_of_odd_body(body: JsonNode) -> Column:
+@cache
+def _outline_of_odd_body() -> Column:
+    body = document_root()
     pagination, data = body["pagination"], body["data"]
     last_page = pagination["last_visible_page"]
     payload = (
@@ -63,9 +67,7 @@ def outline_attempts(responses: DataFrame) -> DataFrame:
     body = parse_typed(responses, F.when(may_answer(), F.col("body")), _BODY, is_good)
     records = F.array_size(body.value["data"])
     good = _outline(F.lit(Payload.RECORDS), announced(body.value), records, F.lit(True))
-    outline = F.when(body.settled, good).when(
-        body.document.exists(), _outline_of_odd_body(body.document)
-    )
+    outline = F.when(body.settled, good).when(body.document.exists(), _outline_of_odd_body())
     return body.rows.select(*PAGE_KEY, outline.alias("outline")).select(*PAGE_KEY, "outline.*")
 
 

@@ -171,15 +171,16 @@ class Transaction:
     def write(self, tables: Mapping[str, DataFrame], replace: Collection[str] = ()) -> None:
         """Write all ``tables`` side by side. Those named in ``replace`` lose their earlier rows."""
         folder = f"write=v{self.base.number + 1}-{uuid4().hex}"
-        saves = []
-        for name, rows in tables.items():
-            table, target = self._store.tables[name], self._store.root / name / folder
-            self._own_folders.append(target)
-            writer = rows.select(table.schema.names).to(table.schema).write
+        self._own_folders += [self._store.root / name / folder for name in tables]
+
+        def save(name: str) -> None:
+            table = self._store.tables[name]
+            writer = tables[name].select(table.schema.names).to(table.schema).write
             if table.partition_by:
                 writer = writer.partitionBy(*table.partition_by)
-            saves.append(partial(writer.save, str(target), table.file_format))
-        run_together(self._store.spark, saves)
+            writer.save(str(self._store.root / name / folder), table.file_format)
+
+        run_together(self._store.spark, [partial(save, name) for name in tables])
         for name in tables:
             earlier = [] if name in replace else self._writes.get(name, [])
             self._writes[name] = [*earlier, folder]
