@@ -23,8 +23,10 @@ from seasonlake.llm.columns import or_empty
 from seasonlake.llm.tasks import map_batches, map_cogroups, map_groups, workspace
 from seasonlake.storage.scratch import Scratch, materialize
 
-# The text whose pairs make up one block, on average.
+# The most text whose pairs make up one block, on average.
 BLOCK_BYTES = 14 << 20
+# The grid grows first, with small blocks, so that a modest corpus already keeps many cores busy.
+_SMALL_BLOCK_BYTES = 1 << 20
 _MAX_SIDE = 8
 
 _LETTER = "receiver long, sender long"
@@ -76,7 +78,8 @@ def score_documents(
 
 def _layout(texts: DataFrame, block_bytes: int) -> Layout:
     size = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1
-    side = min(max(math.ceil(math.sqrt(size / block_bytes)), 2), _MAX_SIDE)
+    small_blocks = size / min(block_bytes, _SMALL_BLOCK_BYTES)
+    side = min(max(math.ceil(math.sqrt(small_blocks)), 2), _MAX_SIDE)
     return Layout(side, math.ceil(size / block_bytes / side**2))
 
 
