@@ -64,9 +64,14 @@ class Lookup:
     def join(
         self, rows: DataFrame, how: str = "inner", *, spread_by: Sequence[Column | str]
     ) -> DataFrame:
-        """Join to ``rows``, in which the values of ``spread_by`` vary within a key."""
+        """Join to ``rows``, in which the values of ``spread_by`` vary within a key.
+
+        A key that identifies a row needs nothing to spread by; ``rows`` are then read only once.
+        """
         if self.is_small:
             return rows.join(F.broadcast(self._table), self._key, how)
+        if not spread_by:
+            return rows.join(self._table.hint("shuffle_hash"), self._key, how)
         slice_key = [*self._key, "_salt"]
         salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), SALTS))
         slices = salted.select(slice_key).distinct().join(self._table, self._key)

@@ -44,7 +44,7 @@ def unlogged(rows: DataFrame, log: DataFrame) -> DataFrame:
     seen = log.groupBy(_STRETCH_KEY).agg(F.bit_or("positions").alias("positions"))
     return (
         Lookup(seen, _STRETCH_KEY, size)
-        .join(placed, "left", spread_by=["stretch"])
+        .join(placed, "left", spread_by=[])
         .where(F.zeroifnull("positions").bitwiseAND(_bit()) == 0)
         .select(rows.columns)
     )

@@ -188,7 +188,7 @@ def test_no_load_sorts_a_record_or_pairs_all_rows(spark, build, rows, request, b
             assert not re.search("Cartesian|NestedLoop|Python", plan_text(frame))
 
 
-def test_rows_that_land_after_their_batch_are_loaded_once(build, store):
+def test_rows_that_land_after_their_batch_are_loaded_once(build, store, no_broadcast):
     first, second = batch([record(n) for n in range(70)]), batch([record(100), "null"], page=2)
     for landed in ([first[:3], first[4:69]], [first], [first, second], [first, second]):
         load.load_batches(store, load.unloaded(store, build.records(*landed)))
