@@ -46,8 +46,8 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
 
     A null or blank text has no shingles and no links, and neither has a row without an id, whose
     component is null. Repeated rows are copies and so linked; linked rows with one id share a
-    component. A pair exactly on the threshold is linked. Texts of any length are
-    compared whole, other columns are ignored, and no rows give no rows.
+    component. A pair exactly on the threshold is linked. Texts of any length are compared whole,
+    other columns are ignored, and no rows give no rows.
     """
     texts = docs.select(F.col("doc_id").cast("long"), or_empty("text"))
     with workspace(docs.sparkSession) as scratch:
@@ -74,7 +74,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
         .where(~F.col("is_first") | (F.col("n") > 1))
     )
     rows = docs.select(F.col("doc_id").cast("long"), F.struct("*").alias("row"))
-    judged = Lookup(verdicts, ["doc_id"]).join(rows, "left", spread_by=["row.text"])
+    judged = Lookup(verdicts, ["doc_id"]).join(rows, "left", spread_by=[])
     kept = judged.where(F.col("is_first").isNull()).select("row")
     if not verdicts.where("is_first").isEmpty():
         repeated = judged.where("is_first").groupBy("doc_id")
@@ -142,7 +142,7 @@ def _candidate_rows(texts: DataFrame, items: DataFrame, similarity: Similarity)
     """The whole row of the incidence matrix for each item that may have a link."""
     candidates = items.where("may_link")
     wanted = Lookup(candidates.select(F.col("node").alias("doc_id")), ["doc_id"])
-    chosen = wanted.join(texts, "left_semi", spread_by=["text"]).distinct()
+    chosen = wanted.join(texts, "left_semi", spread_by=[]).distinct()
     return (
         _shingled(chosen, similarity.words, 1.0)
         .withColumnRenamed("doc_id", "node")

@@ -76,7 +76,7 @@ def test_a_crowd_of_close_copies_is_multiplied_only_with_outsiders(spark, monkey
     assert shipped[0] < 1.1 * len(crowd)
 
 
-def test_one_row_of_each_class_stays_unchanged(spark):
+def test_one_row_of_each_class_stays_unchanged(spark, no_broadcast):
     rows = [(2, "a b"), (1, "A  b"), (1, "A  b"), (3, "c"), (3, "c"), (4, "d"), (5, None), (6, "")]
     docs = with_clashes(documents(spark, [*rows, (None, "a b")]))
     kept = jaccard.drop_near_duplicates(docs)
