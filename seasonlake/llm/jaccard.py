@@ -35,6 +35,7 @@ from seasonlake.storage.scratch import Scratch, materialize
 
 # The counted range holds this many times the share of a row that a link may leave unshared.
 _COUNTED_MARGIN = 1.6
+_CHUNK_BYTES = 3 << 20
 _TILES_PER_BATCH = 512
 
 
@@ -92,7 +93,7 @@ def _shingled(texts: DataFrame, words: int, share: float) -> DataFrame:
 def _shingle_batches(
     words: int, highest: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for chunk in arrays.text_chunks(batches):
+    for chunk in arrays.text_chunks(batches, limit=_CHUNK_BYTES):
         sets = incidence.shingle_sets(chunk["text"], words)
         digests = [
             xxh3_128_digest(hashes) if len(hashes) and has_id else None

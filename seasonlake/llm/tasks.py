@@ -46,6 +46,8 @@ def _conformer(spark: SparkSession, schema: StructType | str) -> Callable[[Rows]
     fields = to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
 
     def conform(rows: Rows) -> pa.Table:
+        # Workers are reused by other operators, so Arrow may not keep what a step has freed.
+        pa.default_memory_pool().release_unused()
         present = dict(zip(rows.column_names, rows.columns, strict=True))
         absent = {f.name: pa.nulls(len(rows), f.type) for f in fields if f.name not in present}
         return pa.table(present | absent).select(fields.names)
