@@ -1,29 +1,22 @@
-"""A merge-type (BPE) SentencePiece vocabulary that encodes by backtracking instead of merging.
+"""A merge-type (BPE) SentencePiece vocabulary that encodes and decodes Arrow arrays.
 
-Merging has a local characterisation: a sequence of pieces is the encoding of its text exactly if
-every two neighbours are the encoding of their own joint text. The encoder therefore tries the
-longest piece at each position, keeps it if it is compatible with the piece before, and otherwise
-tries shorter ones or steps back. A position from which nothing led to the end is marked and never
-entered again, which keeps the search linear in the length of the text.
+See :mod:`seasonlake.llm.piece_search` for how pieces are found without merging whole texts.
 """
 
 import re
-from functools import lru_cache
-from itertools import chain, pairwise
+from itertools import count, pairwise
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
 from seasonlake.llm.arrays import concatenated, cut_at, lists_of, offsets_of
+from seasonlake.llm.piece_search import NO_PIECE, PieceSearch
 
 SPACE_MARK = "▁"
-_NO_PIECE = -1
-_NO_MERGE = float("-inf")
-_CACHED_PAIRS = 1 << 18
 _CACHED_SEGMENTS = 1 << 18
-_LONGEST_CACHED = 32
+_LONGEST_CACHED = 48
 # What Python's "surrogateescape" makes of a byte that is no part of a character.
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
 _PROBE = " Two  spaces, 3 tabs\t\t\t<s> and internationalisation: é中\U0010ffff \n"
@@ -42,39 +35,32 @@ class PieceModel:
         special = (library.is_control, library.is_unknown, library.is_byte, library.is_unused)
         self._normalize = library.normalize
         self._adds_space = library.normalize("a") == f"{SPACE_MARK}a"
-        self._pieces = [library.id_to_piece(number) for number in numbers]
-        self._lengths = [len(piece) for piece in self._pieces]
-        ids = {self._pieces[n]: n for n in numbers if not any(test(n) for test in special)}
-        self._scores = {piece: library.get_score(number) for piece, number in ids.items()}
-        self._byte_ids = [library.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
-        self._index_pieces({p: n for p, n in ids.items() if self._merge(p) == [p]})
+        pieces = [library.id_to_piece(number) for number in numbers]
+        ids = {pieces[n]: n for n in numbers if not any(test(n) for test in special)}
+        self._search = PieceSearch(pieces, {p: library.get_score(n) for p, n in ids.items()})
+        self._byte_ids = np.int32([library.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)])
+        self._index_boundaries()
         self._index_surfaces(library, ids)
-        self._is_compatible = lru_cache(_CACHED_PAIRS)(self._merges_back)
-        self._cached_segment = lru_cache(_CACHED_SEGMENTS)(self._encode_segment)
+        # The most recently used segments. Arrow holds them in a tenth of what Python objects take.
+        self._segments = pa.array([], pa.large_binary())
+        self._encodings = pa.array([], pa.list_(pa.int32()))
         if self.encode(pa.array([_PROBE]))[0].as_py() != library.encode(_PROBE) or (
             SPACE_MARK * 2 not in library.normalize(_PROBE)
         ):
             raise ValueError("not a merge-type model with byte fallback that keeps white space")
 
-    def _index_pieces(self, ids: dict[str, int]) -> None:
-        """Prepare the search over those pieces that merging can produce."""
-        # Reversed pieces, matched in reversed text, are reported by where they start.
-        self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-        self._shorter = [_NO_PIECE] * len(self._pieces)
-        # Two adjacent bytes that no piece has side by side are a boundary in every encoding.
+    def _index_boundaries(self) -> None:
+        """Two adjacent bytes that no piece has side by side are a boundary in every encoding."""
         self._is_boundary = np.ones((256, 256), bool)
         self._is_boundary[:, 0x80:0xC0] = False
-        for piece, number in ids.items():
-            self._automaton.add_word(piece[::-1], number)
-            prefixes = (piece[:end] for end in range(len(piece) - 1, 0, -1))
-            self._shorter[number] = next((ids[p] for p in prefixes if p in ids), _NO_PIECE)
-        for pair in {pair for piece in ids for pair in pairwise(piece.encode())}:
+        for pair in {pair for piece in self._search.ids for pair in pairwise(piece.encode())}:
             self._is_boundary[pair] = False
-        self._automaton.make_automaton()
+        alphabet = set().union(*self._search.ids)
+        self._separator = next(char for char in map(chr, count(1)) if char not in alphabet)
 
     def _index_surfaces(self, library: SentencePieceProcessor, ids: dict[str, int]) -> None:
         """Prepare the bytes that each id stands for; control ids stand for none."""
-        surfaces = [b""] * len(self._pieces)
+        surfaces = [b""] * library.get_piece_size()
         for byte, number in enumerate(self._byte_ids):
             surfaces[number] = bytes([byte])
         surfaces[library.unk_id()] = library.decode([library.unk_id()]).encode()
@@ -85,56 +71,38 @@ class PieceModel:
         self._surfaces = pa.array(surfaces, pa.large_binary())
         self._is_control = np.array([not surface for surface in surfaces])
 
-    def _merge(self, text: str) -> list[str]:
-        """Merge the best-scoring adjacent parts, the leftmost among equals, until none is left."""
-        parts, score = list(text), self._scores.get
-        while len(parts) > 1:
-            scores = [score(left + right, _NO_MERGE) for left, right in pairwise(parts)]
-            if (best := max(scores)) == _NO_MERGE:
-                break
-            at = scores.index(best)
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return parts
-
-    def _merges_back(self, pair: int) -> bool:
-        """Whether two pieces, numbered as one, come out again when their joint text is merged."""
-        left, right = (self._pieces[number] for number in divmod(pair, len(self._pieces)))
-        return self._merge(left + right) == [left, right]
-
-    def _backtrack(self, longest: list[int]) -> list[int]:
-        """The encoding of a stretch of text, given the longest piece at each of its positions."""
-        lengths, shorter, is_compatible = self._lengths, self._shorter, self._is_compatible
-        size, base = len(longest), len(lengths)
-        failed = bytearray(size // 8 + 1)
-        ids, at, piece = [], 0, longest[0]
-        while True:
-            end = at + lengths[piece]
-            is_open = not failed[end >> 3] >> (end & 7) & 1
-            if is_open and (not ids or is_compatible(ids[-1] * base + piece)):
-                ids.append(piece)
-                if end == size:
-                    return ids
-                at, piece = end, longest[end]
-                continue
-            while (piece := shorter[piece]) == _NO_PIECE:
-                failed[at >> 3] |= 1 << (at & 7)
-                piece = ids.pop()
-                at -= lengths[piece]
-
-    def _encode_segment(self, segment: str) -> tuple[int, ...]:
-        last = len(segment) - 1
-        longest = [_NO_PIECE] * len(segment)
-        # Of the matches at one position, the automaton reports the longest first.
-        for from_end, piece in reversed(list(self._automaton.iter(segment[::-1]))):
-            longest[last - from_end] = piece
-        if _NO_PIECE not in longest:
-            return tuple(self._backtrack(longest))
-        ids, start = [], 0
-        for at in [*(at for at, piece in enumerate(longest) if piece == _NO_PIECE), last + 1]:
-            ids += self._backtrack(longest[start:at]) if at > start else []
-            ids += [self._byte_ids[byte] for byte in segment[at : at + 1].encode()]
-            start = at + 1
-        return tuple(ids)
+    def _encode_segments(self, segments: pa.Array) -> pa.ListArray:
+        """Search all segments as one text, in which a character of no piece ends each."""
+        text = self._separator.join([*segments.cast(pa.large_string()).to_pylist(), ""])
+        longest = self._search.longest_matches(text)
+        data = np.frombuffer(text.encode(), np.uint8)
+        opens_character = data & 0xC0 != 0x80
+        # One slot per byte: a piece takes its first one, and an unmatched character all of its own.
+        slots = np.full(len(data), NO_PIECE, np.int32)
+        slots[opens_character] = self._search.choose(longest)
+        is_unmatched = (longest == NO_PIECE)[np.cumsum(opens_character, dtype=np.int32) - 1]
+        slots[is_unmatched] = self._byte_ids[data[is_unmatched]]
+        gap = len(self._separator.encode())
+        offsets = offsets_of(pc.binary_length(segments).to_numpy() + gap)
+        slots[offsets[1:, None] - np.arange(1, gap + 1)] = NO_PIECE
+        filled = np.flatnonzero(slots != NO_PIECE)
+        return lists_of(slots[filled], np.diff(np.searchsorted(filled, offsets)))
+
+    def _recall_segments(self, segments: pa.Array) -> pa.ListArray:
+        """The ids of distinct segments, of which only those not seen lately are searched."""
+        places = pc.index_in(segments, self._segments).fill_null(-1).to_numpy().copy()
+        is_new = places < 0
+        is_idle = np.ones(len(self._segments), bool)
+        is_idle[places[~is_new]] = False
+        places[is_new] = len(self._segments) + np.arange(is_new.sum())
+        found = self._encode_segments(segments.filter(is_new))
+        encodings = pa.concat_arrays([self._encodings, found]).take(places)
+        is_short = pc.less_equal(pc.binary_length(segments), _LONGEST_CACHED)
+        self._segments, self._encodings = (
+            pa.concat_arrays([used.filter(is_short), held.filter(is_idle)])[:_CACHED_SEGMENTS]
+            for used, held in [(segments, self._segments), (encodings, self._encodings)]
+        )
+        return encodings
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text. Texts are cut at sure boundaries, and equal segments share work."""
@@ -145,14 +113,7 @@ class PieceModel:
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
         segments = cut_at(data, cuts).dictionary_encode()
-        spellings = segments.dictionary.cast(pa.large_string()).to_numpy(zero_copy_only=False)
-        cached, uncached = self._cached_segment, self._encode_segment
-        encodings = [(cached if len(s) <= _LONGEST_CACHED else uncached)(s) for s in spellings]
-        known = lists_of(
-            np.fromiter(chain.from_iterable(encodings), np.int32),
-            np.fromiter(map(len, encodings), np.int64),
-        )
-        in_order = known.take(segments.indices)
+        in_order = self._recall_segments(segments.dictionary).take(segments.indices)
         id_offsets = in_order.offsets.to_numpy()[np.searchsorted(cuts, text_offsets)]
         return pa.ListArray.from_arrays(pa.array(id_offsets), in_order.values)
 

@@ -1,6 +1,8 @@
 """Running this package's Python code on executors, and room for what a job writes on its way."""
 
+import ctypes
 import io
+import platform
 import zipfile
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
@@ -55,6 +57,13 @@ def _conformer(spark: SparkSession, schema: StructType | str) -> Callable[[Rows]
     return conform
 
 
+def _release_memory() -> None:
+    """Hand back what a task has freed, which allocators would keep while the worker lies idle."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def map_batches(rows: DataFrame, function: BatchFunction, schema: StructType | str) -> DataFrame:
     """Pass each partition through ``function`` as a stream of Arrow batches."""
     conform = _conformer(rows.sparkSession, schema)
@@ -62,6 +71,7 @@ def map_batches(rows: DataFrame, function: BatchFunction, schema: StructType | s
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for result in function(batches):
             yield from conform(result).to_batches()
+        _release_memory()
 
     return rows.mapInArrow(run, schema)
 

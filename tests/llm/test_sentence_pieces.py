@@ -2,11 +2,12 @@ import random
 from pathlib import Path
 
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
-from seasonlake.llm import sentence_pieces
+from seasonlake.llm import piece_model, piece_search, sentence_pieces
 from seasonlake.llm.piece_model import PieceModel
 from seasonlake.llm.settings import tokenizer_model
 from tests.llm.corpus import by_id, documents, prose, table, with_clashes
@@ -39,6 +40,17 @@ def test_runs_with_tied_merges():
     assert MODEL.encode(pa.array(texts)).to_pylist() == LIBRARY.encode(texts)
 
 
+@pytest.mark.parametrize("longest_in_step", [0, 20, 1_000])
+def test_neither_the_kind_of_search_nor_a_full_cache_changes_ids(longest_in_step, monkeypatch):
+    monkeypatch.setattr(piece_search, "_LONGEST_IN_STEP", longest_in_step)
+    monkeypatch.setattr(piece_model, "_CACHED_SEGMENTS", 50)
+    rng = random.Random(longest_in_step)
+    words = ["".join(rng.choices("etaoinshr", k=rng.randrange(60))) for _ in range(80)]
+    for _ in range(20):
+        texts = [" ".join(rng.choices([*words, "\x01", "\n", "🦆"], k=n)) for n in (0, 1, 30)]
+        assert MODEL.encode(pa.array(texts)).to_pylist() == LIBRARY.encode(texts)
+
+
 def test_a_table_with_odd_rows_goes_there_and_back(spark):
     rng = random.Random(5)
     unbroken = "".join(rng.choices("etaoinshr", k=100_000))
