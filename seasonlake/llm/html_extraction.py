@@ -1,61 +1,218 @@
 """Extracting the main text of web pages, with a wrapper that is induced for each host.
 
-Pages are shuffled once, by host, and parsed once. A large host is dealt by hash into cohorts of
-bounded size, each of which induces the host's wrapper from all its own pages, so no task ever holds
-a whole host. See :mod:`seasonlake.llm.wrappers` for the induction.
+Pages are parsed once, where they are read. Only a host's distinct layouts, which hold no text, meet
+in one task to be aligned. Spark counts what each slot holds over all pages of the host, and joins
+the verdicts back to the pages. See :mod:`seasonlake.llm.wrappers` for the induction.
 """
 
 from collections.abc import Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from seasonlake.functions.skew import Lookup
-from seasonlake.llm.arrays import key_runs, text_chunks
+from seasonlake.llm import wrappers
+from seasonlake.llm.arrays import text_chunks
 from seasonlake.llm.columns import host_of, or_empty
-from seasonlake.llm.html_tree import parse_page
-from seasonlake.llm.tasks import map_batches
-from seasonlake.llm.wrappers import Wrapper
-from seasonlake.storage.scratch import materialize
+from seasonlake.llm.html_tree import Block, Node, parse_page
+from seasonlake.llm.tasks import Rows, map_batches, workspace
+from seasonlake.storage.scratch import Scratch, materialize
 
 COHORT_PAGES = 100
-# A cohort of very large or often repeated pages is cut again at about this size.
+# A cohort of very large pages is parsed in pieces of about this size.
 _COHORT_BYTES = 32 << 20
 
+_SLOT = ["site", "slot"]
+# ``fillings`` describes the blocks without their text, which counting so never has to read.
+_PARSED = """page_id long, url string, site long, layout string, version long,
+    nodes array<struct<tag: string, css_class: string, parent: int, place: int>>,
+    blocks array<struct<node: int, text: string, link_chars: int>>,
+    fillings array<struct<place: int, container: int, container_place: int, text_hash: long,
+        chars: int, link_chars: int>>"""
+
 
 def extract_main_text(pages: DataFrame, cohort_pages: int = COHORT_PAGES) -> DataFrame:
     """``page_id``, ``url``, ``text`` and ``n_chars`` for each ``page_id``, ``url`` and ``html``.
 
     The text is the article without menus, headers, footers, sidebars, notices, adverts, forms,
     scripts, styles and comments. Character references are decoded, white space within a block is
-    one space, and blocks are joined by blank lines.
+    one space, and blocks are joined by blank lines. A task handles ``cohort_pages`` pages at a
+    time, which bounds its memory and has no effect on the texts.
 
     Null or empty html gives the empty text, and broken or very long html is read to its end.
     A page without a host, or alone on its host, is judged by itself. Repeated rows and null ids
     pass through, other columns are ignored, and no rows give no rows.
     """
-    rows = pages.select(
-        F.col("page_id").cast("long"), "url", or_empty("html"), host_of(F.col("url")).alias("host")
-    )
-    cohorts = F.ceil(F.count("*") / cohort_pages).alias("cohorts")
-    large_hosts = materialize(rows.groupBy("host").agg(cohorts).where("cohorts > 1"))
-    page = F.xxhash64("page_id", "url", "html")
-    part = F.when(F.col("host").isNull(), page).otherwise(F.pmod(page, "cohorts"))
-    in_cohorts = (
-        Lookup(large_hosts, ["host"])
-        .join(rows, "left", spread_by=[page])
-        .select("page_id", "url", "html", F.xxhash64("host", part).alias("cohort"))
-        .repartition("cohort")
-        .sortWithinPartitions("cohort", "page_id", page)
-    )
-    extracted = map_batches(in_cohorts, _extract_cohorts, "page_id long, url string, text string")
+    rows = pages.select(F.col("page_id").cast("long"), "url", or_empty("html"))
+    host = host_of(F.col("url"))
+    site = F.xxhash64(host, F.when(host.isNull(), F.xxhash64("page_id", "url", "html")))
+    schema = StructType.fromDDL(_PARSED)
+    parse = partial(_parse, cohort_pages=cohort_pages, schema=to_arrow_schema(schema))
+    parsed = map_batches(rows.withColumn("site", site), parse, schema)
+    parsed = materialize(parsed.withColumn("layout_id", F.xxhash64("site", "layout")))
+    with workspace(pages.sparkSession) as scratch:
+        verdicts = _by_layout(materialize(_layout_verdicts(parsed, scratch)))
+    trees = parsed.select("page_id", "url", "layout_id", "version", "nodes", "blocks")
+    judged = verdicts.join(trees, "left", spread_by=["page_id", "url", "version"])
+    extract = partial(_extract, cohort_pages=cohort_pages)
+    extracted = map_batches(judged, extract, "page_id long, url string, text string")
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
 
 
-def _extract_cohorts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for run in key_runs(batches, ["cohort"]):
-        for cohort in text_chunks(run, "html", _COHORT_BYTES):
-            wrapper = Wrapper([parse_page(html) for html in cohort["html"].to_pylist()])
-            text = pa.array(wrapper.main_texts(), pa.string())
-            yield cohort.select(["page_id", "url"]).append_column("text", text)
+def _by_layout(table: DataFrame) -> Lookup:
+    """Rows that hold arrays, so that their ``cells`` and not their number decide on a broadcast."""
+    return Lookup(table.drop("cells"), ["layout_id"], table.agg(F.sum("cells")).first()[0] or 0)
+
+
+def _layout_verdicts(parsed: DataFrame, scratch: Scratch) -> DataFrame:
+    """For each layout of a host, the ``verdicts`` on the slots that its places fill."""
+    layouts = (
+        parsed.select("site", "layout_id", "layout")
+        .distinct()
+        .repartition("site")
+        .sortWithinPartitions("site", F.length("layout").desc(), "layout")
+    )
+    aligned = map_batches(layouts, _align, "site long, layout_id long, slots array<int>")
+    aligned = scratch.materialize(aligned.withColumn("cells", F.size("slots")))
+    fillings = scratch.materialize(_fillings(parsed, aligned))
+    slots = Lookup(scratch.materialize(_slot_verdicts(fillings, scratch)), _SLOT)
+    places = aligned.select("site", "layout_id", F.posexplode("slots").alias("place", "slot"))
+    verdict = F.struct("place", "content", "is_links", "templates")
+    return (
+        slots.join(places, spread_by=["layout_id"])
+        .groupBy("layout_id")
+        .agg(
+            F.collect_list(verdict).alias("verdicts"),
+            F.sum(1 + F.size("templates")).alias("cells"),
+        )
+    )
+
+
+def _fillings(parsed: DataFrame, aligned: DataFrame) -> DataFrame:
+    """One row per block, with its slot and that of its container. Copies of a page count once."""
+    versions = (
+        parsed.groupBy("site", "version")
+        .agg(F.min(F.struct("layout", "fillings", "layout_id")).alias("page"))
+        .select("site", "version", "page.layout_id", "page.fillings")
+    )
+    return (
+        _by_layout(aligned.drop("site"))
+        .join(versions, spread_by=["version"])
+        .select("site", "version", "slots", F.inline("fillings"))
+        .withColumn("slot", F.get("slots", "place"))
+        .withColumn("container_slot", F.get("slots", "container_place"))
+        .drop("slots", "place", "container_place")
+    )
+
+
+def _slot_verdicts(fillings: DataFrame, scratch: Scratch) -> DataFrame:
+    """The fields of :class:`wrappers.Verdict` for each slot that has text or paragraphs."""
+    text, pages = [*_SLOT, "text_hash"], F.count_distinct("version")
+    repeated = fillings.groupBy(text).agg(pages.alias("pages_with")).where("pages_with > 1")
+    is_links = F.sum("link_chars") > wrappers.LINK_SHARE * F.sum("chars")
+    totals = fillings.groupBy(_SLOT).agg(pages.alias("pages"), is_links.alias("is_links"))
+    repeated, totals = scratch.materialize(repeated), scratch.materialize(totals)
+
+    enough = F.greatest(F.lit(wrappers.TEMPLATE_PAGES), wrappers.TEMPLATE_SHARE * F.col("pages"))
+    # Nearly all pages have each template text, so a slot has about as many as one page puts in it.
+    templates = (
+        Lookup(totals, _SLOT)
+        .join(repeated, spread_by=["text_hash"])
+        .where(F.col("pages_with") >= enough)
+        .groupBy(_SLOT)
+        .agg(F.collect_list("text_hash").alias("templates"))
+    )
+    varying = F.when(F.isnull("pages_with"), F.col("chars") - F.col("link_chars")).otherwise(0)
+    contents = (
+        Lookup(repeated, text)
+        .join(fillings, "left", spread_by=["version"])
+        .groupBy("site", "container_slot", "version", "container")
+        .agg(F.sum(varying).alias("varying"))
+        .groupBy("site", "container_slot", "version")
+        .agg(F.max("varying").alias("fullest"))
+        .groupBy("site", F.col("container_slot").alias("slot"))
+        .agg((F.sum("fullest") / F.count("*")).alias("content"))
+    )
+    return (
+        totals.join(templates, _SLOT, "left")
+        .join(contents, _SLOT, "full")
+        .withColumn("templates", F.coalesce("templates", F.array()))
+        .fillna({"content": 0.0, "is_links": False})
+        .drop("pages")
+    )
+
+
+def _cohorts(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, len(batch), size):
+            yield batch.slice(start, size)
+
+
+def _parse(
+    batches: Iterator[pa.RecordBatch], cohort_pages: int, schema: pa.Schema
+) -> Iterator[Rows]:
+    for cohort in _cohorts(batches, cohort_pages):
+        for piece in text_chunks([cohort], "html", _COHORT_BYTES):
+            rows = [row | _parsed_fields(row["html"]) for row in piece.to_pylist()]
+            yield pa.Table.from_pylist(rows, schema)
+
+
+def _parsed_fields(html: str) -> dict:
+    page = parse_page(html)
+    layout, places = wrappers.layout_of(page)
+    blocks = wrappers.outside_furniture(page)
+    numbers = {node: number for number, node in enumerate(page.nodes)}
+
+    def filling(node: Node, text: str, link_chars: int) -> tuple:
+        container = wrappers.container_of(node)
+        position = places[node], numbers[container], places[container]
+        return *position, wrappers.text_hash(text), len(text), link_chars
+
+    return dict(
+        layout=layout,
+        version=wrappers.text_hash("\n".join(block.text for block in blocks)),
+        nodes=[(n.tag, n.css_class, numbers.get(n.parent), places[n]) for n in page.nodes],
+        blocks=[(numbers[node], text, link_chars) for node, text, link_chars in blocks],
+        fillings=[filling(*block) for block in blocks],
+    )
+
+
+def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[Rows]:
+    current, tree = None, None
+    for batch in batches:
+        slots = []
+        for site, layout in zip(batch["site"].to_pylist(), batch["layout"], strict=True):
+            if site != current:
+                current, tree = site, wrappers.SlotTree()
+            slots.append(tree.align(layout.as_py()))
+        yield batch.append_column("slots", pa.array(slots, pa.list_(pa.int32())))
+
+
+def _extract(batches: Iterator[pa.RecordBatch], cohort_pages: int) -> Iterator[Rows]:
+    for cohort in _cohorts(batches, cohort_pages):
+        pages = zip(cohort["nodes"], cohort["blocks"], cohort["verdicts"], strict=True)
+        texts = [_main_text(*(cell.as_py() or [] for cell in page)) for page in pages]
+        yield cohort.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
+
+
+def _main_text(nodes: list[dict], blocks: list[dict], verdicts: list[dict]) -> str:
+    by_place = {
+        row["place"]: wrappers.Verdict(row["content"], row["is_links"], frozenset(row["templates"]))
+        for row in verdicts
+    }
+    tree, by_node = [], {}
+    for row in nodes:
+        parent = tree[row["parent"]] if tree else None
+        node = Node(row["tag"], row["tag"], parent, row["css_class"])
+        if parent:
+            parent.children.append(node)
+            parent.has_headline |= node.tag == "h1"
+        tree.append(node)
+        by_node[node] = by_place.get(row["place"])
+    return wrappers.main_text(
+        [Block(tree[row["node"]], row["text"], row["link_chars"]) for row in blocks], by_node
+    )

@@ -1,8 +1,8 @@
 """Wrapper induction: learning from pages of one site what is template and what is content.
 
-The wrapper is a tree of slots. Each page is aligned with it by simple tree matching; matched nodes
-fill their slot, and unmatched ones add slots. A text that nearly all pages have in one slot is
-template. The slots whose texts vary hold content, and the one with most of it holds the article.
+The wrapper is a tree of slots. Each layout is aligned with it by simple tree matching; matched
+nodes fill their slot, and unmatched ones add slots. A text that nearly all pages have in one slot
+is template. The slots whose texts vary hold content, and the one with most of it holds the article.
 
 Adverts, teasers and comments vary too. They are told from the article by lying outside that slot,
 by being mostly links on all pages, or by markup that says what they are.
@@ -10,9 +10,14 @@ by being mostly links on all pages, or by markup that says what they are.
 
 from __future__ import annotations
 
+import json
 from collections import Counter, defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import count
+from typing import NamedTuple
+
+from xxhash import xxh3_64_intdigest
 
 from seasonlake.llm.html_tree import HEADINGS, Block, Node, Page
 
@@ -25,72 +30,84 @@ LINK_SHARE = 0.6
 # Elements that are parts of a text, and so never the container of an article.
 _PARTS = HEADINGS | frozenset("blockquote dd dl dt figcaption figure li ol p pre ul".split())
 
-# Siblings of the same shape, such as the paragraphs of an article, which share one slot.
-Repeat = list[Node]
+
+class Repeat(NamedTuple):
+    """Siblings of the same shape, such as the paragraphs of an article, which share one slot."""
+
+    place: int
+    label: str
+    children: list[Repeat]
 
 
 @dataclass(eq=False, slots=True)
 class Slot:
-    """A place in a site's layout, with what the aligned pages had directly in it."""
+    """A place in a site's layouts. Siblings are kept by label, and ``rank`` gives their order."""
 
-    tag: str
+    number: int
     label: str
-    children: list[Slot] = field(default_factory=list)
-    pages: int = 0
-    pages_with: Counter[str] = field(default_factory=Counter)
-    chars: int = 0
-    link_chars: int = 0
-    # For each page with paragraphs in this slot, their characters of varying text. Of a slot that a
-    # page fills many times, as comments do, only the fullest filling counts.
-    contents: list[int] = field(default_factory=list)
+    rank: tuple[int, ...] = ()
+    children: dict[str, list[Slot]] = field(default_factory=dict)
+
+    def candidates(self, repeats: list[Repeat]) -> list[Slot]:
+        """The children that could match, in order; the labels of other layouts cost nothing."""
+        labels = {repeat.label for repeat in repeats}
+        found = [slot for label in labels for slot in self.children.get(label, ())]
+        return sorted(found, key=lambda slot: slot.rank)
+
+
+class Verdict(NamedTuple):
+    """A slot's mean of varying text, whether it is mostly links, and its template texts' hashes."""
+
+    content: float
+    is_links: bool
+    templates: frozenset[int]
 
     def is_template(self, text: str) -> bool:
-        return self.pages_with[text] >= max(TEMPLATE_PAGES, TEMPLATE_SHARE * self.pages)
+        return text_hash(text) in self.templates
 
-    def content(self) -> float:
-        return sum(self.contents) / max(len(self.contents), 1)
 
-    def is_navigation(self) -> bool:
-        return self.tag not in HEADINGS and self.link_chars > LINK_SHARE * self.chars
+def text_hash(text: str) -> int:
+    """A signed 64-bit hash."""
+    return xxh3_64_intdigest(text.encode()) - 2**63
 
 
-class Wrapper:
-    """The layout that ``pages`` have in common. Copies of a page count once."""
+def layout_of(page: Page) -> tuple[str, dict[Node, int]]:
+    """The page's repeats as a JSON list of labels and parents, and each node's place in it."""
+    shapes, numbers = {}, {}
+    for node in reversed(page.nodes):
+        alike = dict.fromkeys(shapes[child] for child in node.children)
+        shapes[node] = numbers.setdefault((node.label, *alike), len(numbers))
+    places, repeats = {}, {}
+    for node in page.nodes:
+        repeat = node.label, places.get(node.parent), shapes[node]
+        places[node] = repeats.setdefault(repeat, len(repeats))
+    return json.dumps([repeat[:2] for repeat in repeats], separators=(",", ":")), places
 
-    def __init__(self, pages: Sequence[Page]):
-        self.root = Slot("body", "body")
-        self._slots: dict[Node, Slot] = {}
-        self._repeats: dict[Node, list[Repeat]] = {}
-        self._blocks = [_outside_furniture(page) for page in pages]
-        for page in pages:
-            self._fold_repeats(page)
-            self._absorb(self.root, page.nodes[0])
-        versions = {tuple(block.text for block in blocks): blocks for blocks in self._blocks}
-        for blocks in versions.values():
-            self._count_texts(blocks)
-        for blocks in versions.values():
-            self._count_content(blocks)
 
-    def main_texts(self) -> list[str]:
-        """The article of each page, as its blocks joined by blank lines."""
-        return ["\n\n".join(self._content(self._article(blocks))) for blocks in self._blocks]
-
-    def _fold_repeats(self, page: Page) -> None:
-        shapes, numbers = {}, {}
-        for node in reversed(page.nodes):
-            alike = defaultdict(list)
-            for child in node.children:
-                alike[shapes[child]].append(child)
-            self._repeats[node] = list(alike.values())
-            shapes[node] = numbers.setdefault((node.label, *alike), len(numbers))
-
-    def _match(self, slot: Slot, node: Node) -> int:
+class SlotTree:
+    """The slots of one site. Give it the longest layouts first, so that shorter ones fit in."""
+
+    def __init__(self):
+        self._numbers = count()
+        self._root = Slot(next(self._numbers), "body")
+
+    def align(self, layout: str) -> list[int]:
+        """The number of the slot that each place of a layout fills."""
+        repeats, filled = [], {}
+        for place, (label, parent) in enumerate(json.loads(layout)):
+            repeats.append(Repeat(place, label, []))
+            if parent is not None:
+                repeats[parent].children.append(repeats[-1])
+        self._absorb(self._root, repeats[0], filled)
+        return [filled[repeat.place] for repeat in repeats]
+
+    def _match(self, slot: Slot, repeat: Repeat) -> int:
         """Simple tree matching: the size of the largest order-keeping, top-down mapping."""
-        if slot.label != node.label:
+        if slot.label != repeat.label:
             return 0
-        if not slot.children or not node.children:
+        if not slot.children or not repeat.children:
             return 1
-        return 1 + self._table(slot.children, self._repeats[node])[-1][-1]
+        return 1 + self._table(slot.candidates(repeat.children), repeat.children)[-1][-1]
 
     def _table(self, slots: list[Slot], repeats: list[Repeat]) -> list[list[int]]:
         """The best total match of every prefix of ``slots`` with every prefix of ``repeats``."""
@@ -98,29 +115,81 @@ class Wrapper:
         for slot in slots:
             above, row = table[-1], [0]
             for index, repeat in enumerate(repeats):
-                matched = above[index] + self._match(slot, repeat[0])
+                matched = above[index] + self._match(slot, repeat)
                 row.append(max(row[-1], above[index + 1], matched))
             table.append(row)
         return table
 
-    def _absorb(self, slot: Slot, node: Node) -> None:
-        """Align the subtree of ``node`` with that of ``slot``, adding slots for what is new."""
-        self._slots[node] = slot
-        if not node.children:
-            return
-        slots, repeats, merged = list(slot.children), list(self._repeats[node]), []
+    def _absorb(self, slot: Slot, parent: Repeat, filled: dict[int, int]) -> None:
+        """Align the subtree of ``parent`` with that of ``slot``, adding slots for what is new."""
+        filled[parent.place] = slot.number
+        slots, repeats = slot.candidates(parent.children), list(parent.children)
         table = self._table(slots, repeats)
         while repeats:
             best = table[len(slots)][len(repeats)]
             if slots and best == table[len(slots) - 1][len(repeats)]:
-                merged.append(slots.pop())
+                slots.pop()
                 continue
             repeat = repeats.pop()
-            is_new = best == table[len(slots)][len(repeats)]
-            merged.append(Slot(repeat[0].tag, repeat[0].label) if is_new else slots.pop())
-            for member in repeat:
-                self._absorb(merged[-1], member)
-        slot.children = slots + merged[::-1]
+            if best == table[len(slots)][len(repeats)]:
+                # A new slot ranks directly after the matched one before it.
+                number, before = next(self._numbers), slots[-1].rank if slots else ()
+                child = Slot(number, repeat.label, (*before, -number))
+                slot.children.setdefault(child.label, []).append(child)
+            else:
+                child = slots.pop()
+            self._absorb(child, repeat, filled)
+
+
+@dataclass(eq=False, slots=True)
+class _Tally:
+    """What the aligned pages had directly in one slot."""
+
+    pages: int = 0
+    pages_with: Counter[str] = field(default_factory=Counter)
+    chars: int = 0
+    link_chars: int = 0
+    # For each page with paragraphs in this slot, their characters of varying text. Of a slot that a
+    # page fills many times, as comments do, only the fullest filling counts.
+    contents: list[int] = field(default_factory=list)
+
+    def verdict(self) -> Verdict:
+        enough = max(TEMPLATE_PAGES, TEMPLATE_SHARE * self.pages)
+        templates = [text for text, pages in self.pages_with.items() if pages >= enough]
+        return Verdict(
+            sum(self.contents) / max(len(self.contents), 1),
+            self.link_chars > LINK_SHARE * self.chars,
+            frozenset(map(text_hash, templates)),
+        )
+
+
+class Wrapper:
+    """The induction for ``pages`` that fit in one process. Copies of a page count once."""
+
+    def __init__(self, pages: Sequence[Page]):
+        folded = [layout_of(page) for page in pages]
+        layouts = sorted({layout for layout, _ in folded}, key=lambda text: (-len(text), text))
+        tree, tallies = SlotTree(), defaultdict(_Tally)
+        aligned = {layout: tree.align(layout) for layout in layouts}
+        self._slots = {
+            node: tallies[aligned[layout][place]]
+            for layout, places in folded
+            for node, place in places.items()
+        }
+        self._blocks = [outside_furniture(page) for page in pages]
+        versions = {}
+        for _, blocks in sorted(enumerate(self._blocks), key=lambda page: folded[page[0]][0]):
+            versions.setdefault(tuple(block.text for block in blocks), blocks)
+        for blocks in versions.values():
+            self._count_texts(blocks)
+        for blocks in versions.values():
+            self._count_content(blocks)
+
+    def main_texts(self) -> list[str]:
+        """The :func:`main_text` of each page."""
+        by_slot = {slot: slot.verdict() for slot in set(self._slots.values())}
+        verdicts = {node: by_slot[slot] for node, slot in self._slots.items()}
+        return [main_text(blocks, verdicts) for blocks in self._blocks]
 
     def _count_texts(self, blocks: list[Block]) -> None:
         texts = defaultdict(set)
@@ -142,35 +211,42 @@ class Wrapper:
         for slot, most in fullest.items():
             slot.contents.append(most)
 
-    def _article(self, blocks: list[Block]) -> list[Block]:
-        """The blocks in the container whose slot has most content, from the headline on."""
-        for tag in ("main", "article"):
-            marked = [b for b in blocks if any(node.tag == tag for node in b.node.lineage())]
-            blocks = marked if 4 * _chars(marked) >= _chars(blocks) or _has_h1(marked) else blocks
-        if not blocks:
-            return []
-        own = _prose_by_container(blocks)
-        region = _widen(max(own, key=lambda node: (self._slots[node].content(), own[node])))
-        inside = [index for index, block in enumerate(blocks) if region in block.node.lineage()]
-        start, stop = inside[0], inside[-1] + 1
-        if region.tag != "article" and not _has_h1(blocks[start:stop]):
-            headlines = [
-                index
-                for index, block in enumerate(blocks[:start])
-                if block.node.tag == "h1" or (block.node.tag in HEADINGS and index == start - 1)
-                if not self._slots[block.node].is_template(block.text)
-            ]
-            start = max(headlines, key=lambda at: (blocks[at].node.tag == "h1", at), default=start)
-        return blocks[start:stop]
-
-    def _content(self, article: list[Block]) -> list[str]:
-        """The texts of an article that are neither navigation nor template."""
-        blocks = [block for block in article if not self._slots[block.node].is_navigation()]
-        varying = [block for block in blocks if not self._slots[block.node].is_template(block.text)]
-        # Pages that agree in their opening and in most of their text are versions of one article.
-        is_version = varying[:1] != blocks[:1] and 2 * _chars(varying) < _chars(blocks)
-        kept = blocks if is_version and not _has_h1(varying) else varying
-        return [block.text for block in kept]
+
+def main_text(blocks: list[Block], verdicts: Mapping[Node, Verdict]) -> str:
+    """The article among a page's blocks, joined by blank lines."""
+    return "\n\n".join(_content(_article(blocks, verdicts), verdicts))
+
+
+def _article(blocks: list[Block], verdicts: Mapping[Node, Verdict]) -> list[Block]:
+    """The blocks in the container whose slot has most content, from the headline on."""
+    for tag in ("main", "article"):
+        marked = [b for b in blocks if any(node.tag == tag for node in b.node.lineage())]
+        blocks = marked if 4 * _chars(marked) >= _chars(blocks) or _has_h1(marked) else blocks
+    if not blocks:
+        return []
+    own = _prose_by_container(blocks)
+    region = _widen(max(own, key=lambda node: (verdicts[node].content, own[node])))
+    inside = [index for index, block in enumerate(blocks) if region in block.node.lineage()]
+    start, stop = inside[0], inside[-1] + 1
+    if region.tag != "article" and not _has_h1(blocks[start:stop]):
+        headlines = [
+            index
+            for index, block in enumerate(blocks[:start])
+            if block.node.tag == "h1" or (block.node.tag in HEADINGS and index == start - 1)
+            if not verdicts[block.node].is_template(block.text)
+        ]
+        start = max(headlines, key=lambda at: (blocks[at].node.tag == "h1", at), default=start)
+    return blocks[start:stop]
+
+
+def _content(article: list[Block], verdicts: Mapping[Node, Verdict]) -> list[str]:
+    """The texts of an article that are neither navigation nor template."""
+    blocks = [b for b in article if b.node.tag in HEADINGS or not verdicts[b.node].is_links]
+    varying = [block for block in blocks if not verdicts[block.node].is_template(block.text)]
+    # Pages that agree in their opening and in most of their text are versions of one article.
+    is_version = varying[:1] != blocks[:1] and 2 * _chars(varying) < _chars(blocks)
+    kept = blocks if is_version and not _has_h1(varying) else varying
+    return [block.text for block in kept]
 
 
 def _chars(blocks: list[Block]) -> int:
@@ -181,7 +257,7 @@ def _has_h1(blocks: list[Block]) -> bool:
     return any(block.node.tag == "h1" for block in blocks)
 
 
-def _container(node: Node) -> Node:
+def container_of(node: Node) -> Node:
     """The element that holds a block as one of its paragraphs."""
     if not node.children and node.parent and node.tag not in ("article", "main"):
         node = node.parent
@@ -196,7 +272,7 @@ def _prose_by_container(blocks: list[Block]) -> Counter[Node]:
     """The characters outside links that each container has in its own paragraphs."""
     chars = Counter()
     for block in blocks:
-        chars[_container(block.node)] += len(block.text) - block.link_chars
+        chars[container_of(block.node)] += len(block.text) - block.link_chars
     return chars
 
 
@@ -212,7 +288,7 @@ def _widen(container: Node) -> Node:
     return container.parent if has_likes else container
 
 
-def _outside_furniture(page: Page) -> list[Block]:
+def outside_furniture(page: Page) -> list[Block]:
     """The blocks that are in no element that declares itself furniture.
 
     The header of an article is none. Nor is an element, like a form around a whole page, that wraps

@@ -106,5 +106,35 @@ def test_hosts_in_cohorts_with_odd_rows(spark, no_broadcast):
     assert bag(extract_main_text(with_clashes(table(spark, rows, PAGES)), 30)) == expected
 
 
+def texts_on_one_host(spark, pages, cohort_pages: int) -> list[str]:
+    rows = [(n, f"https://large.example/{n}", html) for n, html in enumerate(pages)]
+    found = extract_main_text(table(spark, rows, PAGES).repartition(3), cohort_pages)
+    return [row.text for row in sorted(found.collect())]
+
+
+@pytest.mark.parametrize("cohort_pages", [7, 100, 1_000])
+def test_a_rare_layout_of_a_large_host_at_any_cohort_size(spark, cohort_pages):
+    rng = random.Random(17)
+    rare = (
+        "<div class=story><p>{}<p>Printed on recycled pixels.</div>"
+        f"<div class=terms><p>{'Other small print. ' * 80}</div>"
+    )
+    made = [unmarked_page(rng) for _ in range(396)]
+    made += [(rare.format(story), story) for story in [prose(rng, 40) for _ in range(4)]]
+    pages, articles = zip(*made, strict=True)
+    assert texts_on_one_host(spark, pages, cohort_pages) == list(articles)
+
+
+def test_a_host_of_many_layouts_is_judged_as_by_one_wrapper(spark):
+    rng = random.Random(18)
+    parts = "<p>|<div>|<div class=a>|</div>|<a>|</a>|<h1>|<li>|<nav>|<article>|<p>ok<p>".split("|")
+    pages = [
+        "".join(rng.choice(parts) + prose(rng, rng.randrange(3), 30) for _ in range(12))
+        for _ in range(300)
+    ]
+    pages += pages[:20] * 3
+    assert texts_on_one_host(spark, pages, 30) == extract(*pages)
+
+
 def test_no_rows(spark):
     assert extract_main_text(table(spark, [], PAGES)).count() == 0
