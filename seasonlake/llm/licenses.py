@@ -3,12 +3,14 @@
 Every run of three words of a text is hashed and joined to the places where templates have the same
 run. A match at word i of the text and word j of a template votes for the diagonal i - j. A verbatim
 passage puts all its votes on one diagonal, and each inserted or deleted word moves the later votes
-to a neighbouring one, so neighbours are merged into spans. A span stands if enough of the
-template's words are in it, in the template's order.
+to a neighbouring one, so unbroken stretches of diagonals are chained into spans. A span stands if
+enough of the template's words are in it, in the template's order. Only that score limits how many
+words a passage may gain or lose.
 
 Texts are matched where they are read. Only votes are shuffled, once, by document.
 """
 
+import math
 import re
 from collections.abc import Sequence
 from string import ascii_lowercase, ascii_uppercase
@@ -24,10 +26,9 @@ from seasonlake.llm.license_templates import BASE_PHRASES, TEMPLATES, Template
 # Digits, a to z and everything beyond ASCII.
 LICENSE_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 GRAM_WORDS = 3
-# The most words that a passage may gain or lose in one place and still be one span.
-MAX_SHIFT = 6
 
 _DOCUMENT = ["doc_id", "text_hash", "n_words"]
+_CANDIDATE = [*_DOCUMENT, "template"]
 _LOWER = str.maketrans(ascii_uppercase, ascii_lowercase)
 _GRAM_SCHEMA = """gram array<string>, template_word int, template struct<
     number: int, label: string, length: int, min_score: double, required: array<int>>"""
@@ -139,58 +140,101 @@ def _votes(docs: DataFrame, templates: Sequence[Template]) -> DataFrame:
     )
 
 
-def _spans(docs: DataFrame, templates: Sequence[Template]) -> DataFrame:
-    """The candidate spans of every document, and whether each ``is_verified``."""
-    candidate = [*_DOCUMENT, "template"]
-    diagonals = (
-        _votes(docs, templates)
-        .repartition(*_DOCUMENT)
-        .groupBy(*candidate, (F.col("word") - F.col("template_word")).alias("diagonal"))
-        .agg(F.collect_set(F.struct("word", "template_word")).alias("votes"))
+def _stretches(votes: DataFrame) -> DataFrame:
+    """Each unbroken ``stretch`` of votes on a diagonal, and its ``first_word`` in the text."""
+    diagonal = (F.col("word") - F.col("template_word")).alias("diagonal")
+    along = Window.partitionBy(*_CANDIDATE, "diagonal").orderBy("word")
+    stretch = F.struct(
+        F.min("word").alias("text_start"),
+        F.min("template_word").alias("template_start"),
+        (F.max("word") + GRAM_WORDS).alias("text_end"),
+        (F.max("template_word") + GRAM_WORDS).alias("template_end"),
+    )
+    return (
+        votes.select("*", diagonal)
+        .withColumn("gaps", F.col("word") - F.dense_rank().over(along))
+        .groupBy(*_CANDIDATE, "diagonal", "gaps")
+        .agg(stretch.alias("stretch"), F.min("word").cast("long").alias("first_word"))
     )
-    # A span may not shift by more words than it may lack, so a phrase stays on one diagonal.
-    length, min_score = F.col("template.length"), F.col("template.min_score")
-    reach = F.least(F.lit(MAX_SHIFT), F.floor(length * (1 - min_score)))
-    in_order = Window.partitionBy(candidate).orderBy("diagonal")
-    is_apart = F.col("diagonal") - F.lag("diagonal").over(in_order) > reach
+
+
+def _longest_span(templates: Sequence[Template]) -> int:
+    """The most words that a passage can have and still reach its template's score."""
+    if any(template.min_score <= 0 for template in templates):
+        return Window.unboundedFollowing
+    lengths = [
+        len(re.findall(LICENSE_WORD, text.translate(_LOWER))) / min_score
+        for _, text, min_score in templates
+    ]
+    return math.ceil(max(lengths, default=0))
+
+
+def _spans(docs: DataFrame, templates: Sequence[Template]) -> DataFrame:
+    """The best span from each stretch of every document, and whether each ``is_verified``."""
+    in_order = Window.partitionBy(_CANDIDATE).orderBy("first_word")
+    reach, span = _longest_span(templates), F.col("span")
     spans = (
-        diagonals.withColumn("is_apart", is_apart)
-        .withColumn("band", F.count_if("is_apart").over(in_order))
-        .groupBy(*candidate, "band")
-        .agg(F.sort_array(F.flatten(F.collect_list("votes"))).alias("votes"))
-        .withColumn("chain", _chain(F.col("votes")))
+        _stretches(_votes(docs, templates).repartition(*_DOCUMENT))
+        .withColumn("ahead", F.collect_list("stretch").over(in_order.rangeBetween(1, reach)))
+        .withColumn("span", _best_span(F.col("stretch"), F.sort_array("ahead")))
+        .withColumn("rivals", F.collect_list(span).over(in_order.rangeBetween(-reach, reach)))
     )
-    first, end = F.col("votes")[0]["word"], F.col("chain.text_end")
-    score = F.col("chain.matched") / F.greatest(length, end - first)
 
-    def is_matched(needed: Column) -> Column:
-        covers = needed - GRAM_WORDS + 1
-        return F.exists("votes", lambda vote: vote["template_word"].between(covers, needed))
+    # Spans that mostly overlap are readings of one passage, but every verbatim one counts.
+    def is_better(rival: Column) -> Column:
+        shared = F.least(span["end"], rival["end"]) - F.greatest(span["start"], rival["start"])
+        shorter = F.least(span["end"] - span["start"], rival["end"] - rival["start"])
+        return (2 * shared > shorter) & (rival > span) & (span["score"] < 1)
 
-    is_verified = (score >= min_score) & F.forall("template.required", is_matched)
     return spans.select(
-        *candidate,
-        first.cast("long").alias("first_word"),
-        (end - 1).cast("long").alias("last_word"),
-        score.alias("score"),
-        F.coalesce(is_verified, F.lit(False)).alias("is_verified"),
+        *_CANDIDATE,
+        "first_word",
+        (span["end"] - 1).cast("long").alias("last_word"),
+        span["score"].alias("score"),
+        (span.isNotNull() & ~F.exists("rivals", is_better)).alias("is_verified"),
     )
 
 
-def _chain(votes: Column) -> Column:
-    """Count the words that votes, taken in text order, match while advancing in both texts."""
+def _best_span(first: Column, ahead: Column) -> Column:
+    """Of the chains from ``first`` that satisfy the template, the best; null if there is none."""
+    length, start = F.col("template.length"), first["text_start"]
 
-    def state(matched: Column, text_end: Column, template_end: Column) -> Column:
-        return F.struct(
-            matched.alias("matched"), text_end.alias("text_end"), template_end.alias("template_end")
-        )
+    def to_span(chain: Column) -> Column:
+        score = chain["matched"] / F.greatest(length, chain["text_end"] - start)
+        stands = (score >= F.col("template.min_score")) & _may_skip(chain["template_end"], length)
+        found = F.struct(score.alias("score"), start.alias("start"), chain["text_end"].alias("end"))
+        return F.when(stands, found)
 
-    def extend(chain: Column, vote: Column) -> Column:
-        text_end, template_end = vote["word"] + GRAM_WORDS, vote["template_word"] + GRAM_WORDS
-        gain = F.least(
-            F.lit(GRAM_WORDS), text_end - chain["text_end"], template_end - chain["template_end"]
-        )
-        longer = state(chain["matched"] + gain, text_end, template_end)
-        return F.when(gain > 0, longer).otherwise(chain)
+    best = F.array_max(F.transform(_chains(first, ahead), to_span))
+    return F.when(_may_skip(F.lit(0), first["template_start"]), best)
+
+
+def _may_skip(start: Column, end: Column) -> Column:
+    """Whether the template requires none of its words from ``start`` to before ``end``."""
+    return ~F.exists("template.required", lambda word: (start <= word) & (word < end))
+
+
+def _chains(first: Column, ahead: Column) -> Column:
+    """Each stretch with the most words ``matched`` by a chain from ``first`` to it, else null.
+
+    A chain advances in both texts. Each stretch takes its best predecessor, so a stray match in an
+    inserted clause cannot lead the chain astray.
+    """
+
+    def size(stretch: Column) -> Column:
+        return stretch["text_end"] - stretch["text_start"]
+
+    def extend(chains: Column, stretch: Column) -> Column:
+        def matched_after(chain: Column) -> Column:
+            gain = F.least(
+                size(stretch),
+                stretch["text_end"] - chain["text_end"],
+                stretch["template_end"] - chain["template_end"],
+            )
+            follows = (gain > 0) & _may_skip(chain["template_end"], stretch["template_start"])
+            return F.when(follows, chain["matched"] + gain)
+
+        most = F.array_max(F.transform(chains, matched_after))
+        return F.concat(chains, F.array(stretch.withField("matched", most)))
 
-    return F.aggregate(votes, state(F.lit(0), F.lit(0), F.lit(0)), extend)
+    return F.aggregate(ahead, F.array(first.withField("matched", size(first))), extend)

@@ -62,6 +62,37 @@ def test_a_reworded_notice_is_one_span(spark, no_broadcast):
     assert span.score == (length - 5) / length
 
 
+def test_only_the_score_limits_an_inserted_or_missing_clause(spark):
+    words = lower_words(NOTICE["mit"], licenses.LICENSE_WORD)
+    length, shifts = len(words), range(-25, 35)
+    texts = [(n, " ".join(words[:30] + ["extra"] * n + words[30 - min(n, 0) :])) for n in shifts]
+    scores = {n: min(length, length + n) / max(length, length + n) for n in shifts}
+    spans = licenses.license_spans(documents(spark, texts))
+    assert bag(spans, "doc_id", "label", "first_word", "last_word") == {
+        (n, "mit", 0, length + n - 1): 1 for n in shifts if scores[n] >= 0.7
+    }
+    assert all(span.score == scores[span.doc_id] for span in spans.collect())
+
+
+def test_stray_matches_and_neighbouring_notices_leave_a_span_whole(spark):
+    words = lower_words(NOTICE["mit"], licenses.LICENSE_WORD)
+    texts = [
+        f"deal in the Software. {NOTICE['mit']} Sell copies of the Software.",
+        " ".join([*words[:30], "but only subject to the following rules of ours", *words[30:]]),
+        f"{NOTICE['unlicense']} " * 3,
+        f"Not either version 3 of the License. {NOTICE['gpl-2']}",
+        f"{NOTICE['gpl-2']} Or take either version 3 of the License.",
+    ]
+    result = by_id(licenses.scan_licenses(documents(spark, enumerate(texts))))
+    found = [(result[n].labels, result[n].n_spans, result[n].score) for n in range(len(texts))]
+    assert found[:3] == [("mit", 1, 1), ("mit", 1, 67 / 76), ("unlicense", 3, 1)]
+    # Required words count only in order. The last text has 35 of its 50 words in that of gpl-3.
+    assert found[3:] == [("gpl-2", 1, 1), ("gpl-2,gpl-3", 2, 1)]
+    thrice = documents(spark, [(n, f"{text} " * 3) for n, text in enumerate(NOTICE.values())])
+    own = licenses.license_spans(thrice, NOTICES).where("doc_id = template")
+    assert bag(own, "label", "score") == {(label, 1): 3 for label in NOTICE}
+
+
 def test_spans_need_enough_words_in_order_and_the_telling_ones(spark):
     words = NOTICE["mit"].split()
     swapped = [word for n in range(0, 60, 6) for word in words[n + 3 : n + 6] + words[n : n + 3]]
