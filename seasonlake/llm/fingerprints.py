@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from seasonlake.llm.columns import let, lower_ascii, words
 
 SHINGLE_WORDS = 5
-SCALE = 8
+# A text of n distinct shingles retains none with a chance of (1 - 1 / SCALE) ** n.
+SCALE = 2
 _LARGEST_HASH = 2**63 - 1
 
 

@@ -43,6 +43,13 @@ def test_a_passage_is_found_in_a_very_long_text(spark):
     assert none == (0, 0)
 
 
+def test_short_texts_are_found_in_texts_that_contain_them(spark):
+    rng = random.Random(4)
+    parts = [prose(rng, 20) for _ in range(500)]
+    pairs = [(part, f"{prose(rng, 30)} {part} {prose(rng, 30)}") for part in parts]
+    assert {found for found, _ in likeness(spark, pairs, fingerprints.SCALE)} == {1}
+
+
 def test_sketches_scale_and_merge(spark):
     words = prose(random.Random(3), 8_000).split()
     texts = [(words[:5_000], "parts"), (words[4_000:], "parts"), (words, None)]
