@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from seasonlake.functions.frames import empty_frame, union_all
 from seasonlake.functions.json import JsonNode, file_elements
 from seasonlake.model import LONG, TEXT, schema
+from seasonlake.sources.large_files import PIECE_BYTES, in_pieces
 from seasonlake.sources.saved_files import LEDGER_KINDS, read_saved_files
 from seasonlake.storage.paths import SharedPath
 
@@ -21,15 +22,20 @@ _ENTRY = schema(type=TEXT, path=TEXT, url=TEXT, year=TEXT, error=TEXT, message=T
 _FETCH_REQUEST = schema(run_id=LONG, media_type=TEXT, type=TEXT, path=TEXT, url=TEXT)
 
 
-def read_error_files(files: DataFrame, kinds: Sequence[str] = LEDGER_KINDS) -> DataFrame:
+def read_error_files(
+    files: DataFrame, kinds: Sequence[str] = LEDGER_KINDS, piece_bytes: int = PIECE_BYTES
+) -> DataFrame:
     """One row per entry of the error files among ``files``, with one schema for all shapes.
 
     ``entry`` keeps the whole element with all its keys. A file that is not wholly a JSON array
-    gives one row in which ``unreadable`` is true.
+    gives one row in which ``unreadable`` is true. A task parses about ``piece_bytes`` at a time,
+    which has no effect on the rows.
     """
-    elements = file_elements(files.where(F.col("kind").isin(*kinds)), "content", "entries").select(
+    pieces = in_pieces(files.where(F.col("kind").isin(*kinds)), [], piece_bytes)
+    elements = file_elements(pieces, "content", "entries").select(
         "run_id",
         "kind",
+        "first_pos",
         F.isnull("entries").alias("unreadable"),
         F.posexplode_outer("entries").alias("pos", "entry"),
     )
@@ -38,6 +44,7 @@ def read_error_files(files: DataFrame, kinds: Sequence[str] = LEDGER_KINDS) -> D
     has_data = data.is_object() | (data.exists() & ~data.is_null())
     return (
         elements.where(F.col("unreadable") | F.isnotnull("pos"))
+        .withColumn("pos", F.col("first_pos") + F.col("pos"))
         .withColumns({"texts": entry.cast(_ENTRY.simpleString()), "has_data": has_data})
         .select("run_id", "kind", "pos", "texts.*", "has_data", "entry", "unreadable")
     )
@@ -74,6 +81,10 @@ class LedgerFolder:
             return empty_frame(self.spark, row_schema)
         return self.spark.read.schema(row_schema).json(str(path))
 
+    def parts(self, name: str) -> list[str]:
+        """The names of the ledgers that lie under ``name``."""
+        return (self._folder / name).names("*")
+
     def fetch_errors(self, media_type: str) -> DataFrame:
         """All fetch errors here that may concern ``media_type``, from saved files and from jobs.
 

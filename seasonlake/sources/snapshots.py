@@ -1,7 +1,7 @@
 """Snapshot files: ``{year: {season: {"data": [records]}}}``, one file per run.
 
-A file is a single JSON value, so work is spread by file. New snapshots are written as JSON Lines
-instead; see :mod:`seasonlake.jobs.snapshots`.
+A file is a single JSON value, so a large one is first cut into pieces for many tasks. New snapshots
+are written as JSON Lines instead; see :mod:`seasonlake.jobs.snapshots`.
 """
 
 from pyspark.sql import DataFrame
@@ -17,19 +17,24 @@ from seasonlake.functions.json import (
     unmarked,
 )
 from seasonlake.model import SEASONS
+from seasonlake.sources.large_files import EVERY_KEY, PIECE_BYTES, in_pieces
 
 # An entry without its records. Elements that are no objects are null or make it ``odd``.
 _SKELETON = "data array<struct<>>, odd string"
 
 
-def read_snapshots(files: DataFrame) -> DataFrame:
+def read_snapshots(files: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
     """One row per record, empty listing or ``problem`` in the snapshots among ``files``.
 
     A corrupt file gives only its problem. An entry with an odd year, an odd season or no ``data``
-    array gives its problem and leaves the rest of the file alone.
+    array gives its problem and leaves the rest of the file alone. A task parses about
+    ``piece_bytes`` at a time, which has no effect on the rows.
     """
-    whole = file_members(files.where(F.col("kind") == "snapshot"), "content", "years")
-    whole = whole.select("run_id", F.isnull("years").alias("is_corrupt"), "years")
+    snapshots = files.where(F.col("kind") == "snapshot")
+    pieces = in_pieces(snapshots, [EVERY_KEY, EVERY_KEY, "data"], piece_bytes)
+    whole = file_members(pieces, "content", "years").select(
+        "run_id", "first_pos", F.isnull("years").alias("is_corrupt"), "years"
+    )
     years = explode_members(whole, "years", "year_key", "seasons").withColumns(
         {"has_seasons": F.col("seasons").startswith("{"), "seasons": members_of(F.col("seasons"))}
     )
@@ -57,10 +62,18 @@ def read_snapshots(files: DataFrame) -> DataFrame:
         year.alias("year"),
         "season",
         problem.alias("problem"),
+        "first_pos",
         F.when(problem.isNull(), F.col("entry")).alias("entry"),
         (is_plain & F.forall("data", F.isnotnull)).alias("all_objects"),
-    ).where(F.isnotnull("problem") | F.isnotnull("season"))
-    return explode_records(judged, "entry", "all_objects").withColumn("record", unmarked("record"))
+    )
+    # All pieces of a skipped entry have its problem, and the first one reports it.
+    is_reported = (F.col("first_pos") == 0) | (F.col("problem") == "corrupt_file")
+    wanted = judged.where(F.when(F.isnull("problem"), F.isnotnull("season")).otherwise(is_reported))
+    return (
+        explode_records(wanted, "entry", "all_objects")
+        .withColumns({"pos": F.col("first_pos") + F.col("pos"), "record": unmarked("record")})
+        .drop("first_pos")
+    )
 
 
 def snapshot_records(snapshots: DataFrame) -> DataFrame:
