@@ -15,6 +15,9 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "local[4]",
         {
             "spark.driver.memory": "4g",
+            # Every broadcast table, however small, holds one page until its DataFrame is collected.
+            "spark.buffer.pageSize": "1m",
+            "spark.sql.ui.retainedExecutions": "20",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",

@@ -9,7 +9,7 @@ import pytest
 
 from seasonlake.catalog import TABLES
 from seasonlake.cli import ready_made_queries
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, plan_text
 from tests.odd_tables import write_folder
 
 QUERIES = ready_made_queries()
@@ -29,7 +29,10 @@ def statement_of(name: str) -> str | None:
 
 @pytest.fixture(scope="module")
 def checks(request, spark, test_data, tmp_path_factory):
-    """The outcome of each selected comparison. They mostly wait, so several run at a time."""
+    """The plan and the size of each selected result. They mostly wait, so several run at a time.
+
+    No DataFrame is kept, since it would keep all its broadcast tables alive.
+    """
     folders = {
         "sample": test_data / "sf0.01",
         "odd": write_folder(tmp_path_factory.mktemp("odd"), seed=1),
@@ -38,8 +41,10 @@ def checks(request, spark, test_data, tmp_path_factory):
     def check(name, tables):
         result = QUERIES[name](spark, str(folders[tables]))
         if name in WITHOUT_SQL:
-            return result, len(result.collect())
-        return result, assert_matches_sql(result, statement_of(name), folders[tables])
+            rows = len(result.collect())
+        else:
+            rows = assert_matches_sql(result, statement_of(name), folders[tables])
+        return plan_text(result), rows
 
     selected = [
         (item.callspec.params["name"], item.callspec.params["tables"])
@@ -65,10 +70,10 @@ def test_every_query_with_a_fixed_result_has_a_statement():
 
 @pytest.mark.parametrize("tables", ["sample", "odd"])
 @pytest.mark.parametrize("name", sorted(QUERIES))
-def test_result_and_plan(checks, plan_of, name, tables):
-    result, rows = checks[name, tables].result()
+def test_result_and_plan(checks, name, tables):
+    plan, rows = checks[name, tables].result()
     assert rows > 0
-    assert not UNSCALABLE.search(plan_of(result))
+    assert not UNSCALABLE.search(plan)
 
 
 @pytest.mark.parametrize(
