@@ -109,9 +109,8 @@ def merge_batches(
     added = {}
     if not batches.is_empty():
         added = additions(stored, batches, options)
-        seen = positions.log_positions(batches.staged)
         added["batch_log"] = batches.log.withColumn("origin", F.lit(origin))
-        added["position_log"] = seen.withColumn("origin", F.lit(origin))
+        added["position_log"] = batches.stretches.withColumn("origin", F.lit(origin))
     if tags is not None:
         added["taxonomy"] = merge.new_tags(stored.taxonomy, tags)
     transaction.append(added)

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from seasonlake.functions.dates import season_index
 from seasonlake.functions.skew import Lookup, may_broadcast
 from seasonlake.model import BATCH_KEY, LISTING_KEY, OCCURRENCE_KEY, PAGE_KEY, QUARANTINE
+from seasonlake.operators.positions import log_positions
 from seasonlake.operators.records import is_well_formed, parse_records
-from seasonlake.session import run_together
 from seasonlake.storage.scratch import Scratch, materialize
 
 
@@ -27,21 +27,33 @@ def part_of_batch() -> list[Column]:
     return [F.col("page"), F.floor(F.col("pos") / 100)]
 
 
-def _log(occurrences: DataFrame) -> DataFrame:
+def _summarize(staged: DataFrame, may_repeat: bool) -> DataFrame:
+    """Per stretch of a page, all that the two logs and the skipping of repeats need to know."""
     is_malformed = F.isnotnull("reason")
-    return occurrences.groupBy(BATCH_KEY).agg(
-        F.count_if(is_malformed | is_well_formed()).alias("records"),
+    places = staged.withColumn("is_record", is_malformed | is_well_formed())
+    repeats = F.array()
+    if may_repeat:
+        places = places.groupBy(OCCURRENCE_KEY).agg(
+            *(F.min_by(name, "row_id").alias(name) for name in ("reason", "is_record")),
+            F.min("row_id").alias("first_id"),
+            F.count("*").alias("copies"),
+        )
+        repeats = F.collect_list(F.when(F.col("copies") > 1, F.struct("pos", "first_id")))
+    return log_positions(
+        places,
+        F.count_if("is_record").alias("records"),
         F.count_if(is_malformed).alias("bad_records"),
-        F.min(F.when(is_malformed, F.struct("page", "pos", "reason")))["reason"].alias("error"),
+        F.min(F.when(is_malformed, F.struct("page", "pos", "reason"))).alias("first_error"),
+        repeats.cast("array<struct<pos: int, first_id: long>>").alias("repeats"),
     )
 
 
-def _repeated_places(staged: DataFrame) -> DataFrame:
-    return (
-        staged.groupBy(OCCURRENCE_KEY)
-        .agg(F.min("row_id").alias("first_id"), F.count("*").alias("copies"))
-        .where(F.col("copies") > 1)
-        .drop("copies")
+def _log(stretches: DataFrame) -> DataFrame:
+    return stretches.groupBy(BATCH_KEY).agg(
+        F.sum("records").alias("records"),
+        F.sum("bad_records").alias("bad_records"),
+        F.min("first_error")["reason"].alias("error"),
+        F.sum(F.size("repeats")).alias("repeats"),
     )
 
 
@@ -50,11 +62,13 @@ class Batches:
     """Validated occurrences, and a ``log`` with one row for every batch, empty ones included.
 
     The log counts each batch's ``records`` and ``bad_records`` and gives the first ``error``.
-    ``years`` has the number of ``records`` and of ``rejected`` batches of each listing year.
+    ``stretches`` has the positions that occur, as :func:`log_positions` gives them. ``years`` has
+    the number of ``records``, ``repeats`` and ``rejected`` batches of each listing year.
     ``repeated`` names the first of the ``staged`` rows at each place that has several.
     """
 
     staged: DataFrame
+    stretches: DataFrame
     log: DataFrame
     years: Mapping[int, Row]
     repeated: Lookup | None = None
@@ -81,22 +95,16 @@ class Batches:
         staged = scratch.materialize(
             numbered if keep_raw else numbered.drop("record"), ["year"] if by_year else []
         )
-
-        def summarize() -> Batches:
-            once = staged.dropDuplicates(OCCURRENCE_KEY) if may_repeat else staged
-            log = scratch.materialize(_log(once))
-            years = log.groupBy("year").agg(
-                F.sum("records").alias("records"), F.count("error").alias("rejected")
-            )
-            return cls(staged, log, {totals.year: totals for totals in years.collect()})
-
-        def find_repeats() -> Lookup:
-            return Lookup(scratch.materialize(_repeated_places(staged)), OCCURRENCE_KEY)
-
-        if not may_repeat:
-            return summarize()
-        batches, repeated = run_together(rows.sparkSession, [summarize, find_repeats])
-        return replace(batches, repeated=repeated)
+        stretches = scratch.materialize(_summarize(staged, may_repeat))
+        log = scratch.materialize(_log(stretches))
+        totals = [F.sum(name).alias(name) for name in ("records", "repeats")]
+        by_years = log.groupBy("year").agg(*totals, F.count("error").alias("rejected"))
+        years = {row.year: row for row in by_years.collect()}
+        batches = cls(staged, stretches, log.drop("repeats"), years)
+        if not (count := batches._total("repeats")):
+            return batches
+        places = stretches.select(*BATCH_KEY, "page", F.inline("repeats"))
+        return replace(batches, repeated=Lookup(places, OCCURRENCE_KEY, count))
 
     def _once(self, rows: DataFrame) -> DataFrame:
         if self.repeated is None:
@@ -111,9 +119,11 @@ class Batches:
         return replace(self, repeated=None)
 
     def of_years(self, years: Collection[int]) -> Batches:
+        if set(years) == set(self.years):
+            return self
         is_wanted = F.col("year").isin(list(years))
-        staged, log = self.staged.where(is_wanted), self.log.where(is_wanted)
-        return Batches(staged, log, {year: self.years[year] for year in years}, self.repeated)
+        tables = (table.where(is_wanted) for table in (self.staged, self.stretches, self.log))
+        return Batches(*tables, {year: self.years[year] for year in years}, self.repeated)
 
     def _total(self, name: str) -> int:
         return sum(totals[name] for totals in self.years.values())

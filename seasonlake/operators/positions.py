@@ -26,9 +26,13 @@ def _bit() -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(_position(), 64))
 
 
-def log_positions(rows: DataFrame) -> DataFrame:
-    """For each ``stretch`` of 64 positions of a page, those that ``rows`` have as a bit mask."""
-    return _with_stretch(rows).groupBy(_STRETCH_KEY).agg(F.bit_or(_bit()).alias("positions"))
+def log_positions(rows: DataFrame, *totals: Column) -> DataFrame:
+    """For each ``stretch`` of 64 positions of a page, those that ``rows`` have as a bit mask.
+
+    The aggregates ``totals`` are taken over each stretch in the same pass.
+    """
+    stretches = _with_stretch(rows).groupBy(_STRETCH_KEY)
+    return stretches.agg(F.bit_or(_bit()).alias("positions"), *totals)
 
 
 def unlogged(rows: DataFrame, log: DataFrame) -> DataFrame:
