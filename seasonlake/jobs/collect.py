@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from seasonlake.catalog import CatalogStore
 from seasonlake.jobs import load
-from seasonlake.jobs.failed_years import FailedYears, commit_each_year, try_to_commit
+from seasonlake.jobs.failed_years import FailedYears, YearWriter
 from seasonlake.jobs.load import FULL_LOAD, LoadOptions
 from seasonlake.model import DEFAULT_MEDIA_TYPE, DEFAULT_YEARS
 from seasonlake.operators.batches import Batches, as_occurrences, load_errors
@@ -41,37 +41,36 @@ def collect_and_load(
     Only what the catalog has not been given is loaded, so the job can run after every collector
     run. Empty and rejected batches still get a season, and rejected records go to the quarantine.
 
-    All years go into one commit. If that fails, or with ``by_year``, each year is committed on its
-    own, and an item then keeps its record of the earliest year. A year that cannot be written
-    stores nothing and is set aside for :func:`recover_failed_years`; the others go on. The ledgers
-    ``fetch_errors``, ``load_errors``, ``year_errors`` and ``tag_list_errors`` are always written.
+    All years go into one commit, and an item keeps its record of the earliest run. With ``by_year``
+    each year is committed on its own, and the earliest year wins. A year that cannot be written
+    stores nothing and is set aside for :func:`recover_failed_years`; the others load as if it had
+    no batches. Every start replaces the ledgers ``fetch_errors``, ``load_errors``, ``year_errors``
+    and ``tag_list_errors``, even by empty ones, and adds its failed writes to ``write_errors``.
     """
     spark = listing_responses.sparkSession
     store = catalog if isinstance(catalog, CatalogStore) else CatalogStore(spark, catalog)
     ledgers, origin = LedgerFolder(spark, ledger_dir), _origin(media_type)
     failed = FailedYears(ledgers, media_type)
 
-    _, collected, failed_before = run_together(
+    _, collected = run_together(
         spark,
         [
             lambda: load.load_tags(store, load.collect_tags(taxonomy_responses, ledgers)),
             lambda: CollectedListings.of(select_listings(listing_responses, [media_type], years)),
-            failed.errors,
         ],
     )
 
     def load_listings(scratch: Scratch) -> None:
         rows = load.unloaded(store, as_occurrences(collected.records()), origin)
         batches = load.validate(rows, scratch, options, may_repeat=False, by_year=by_year)
-        errors = {}
-        if by_year or try_to_commit(store, batches, options, origin):
-            errors = commit_each_year(store, batches, options, origin)
+        writer = YearWriter(store, batches, options, origin)
+        errors = writer.commit_each() if by_year else writer.commit_together()
         for year in errors:
             failed.save(year, rows)
         run_together(
             spark,
             [
-                lambda: failed.log(failed_before | errors),
+                lambda: failed.log(errors, writer.failed_writes),
                 lambda: _log_rejections(ledgers, store, origin, batches.of_years(errors)),
             ],
         )
@@ -93,19 +92,21 @@ def recover_failed_years(
     media_type: str = DEFAULT_MEDIA_TYPE,
     options: LoadOptions = FULL_LOAD,
 ) -> dict[int, str]:
-    """Load the years of the ledger ``year_errors`` from their saved batches, without responses.
+    """Load the years that failed from their saved batches, in one commit and without responses.
 
-    Rows that have reached the catalog meanwhile are skipped, and the saved batches are kept. The
-    years that fail again stay in the ledger and are returned with their errors.
+    That takes in what earlier starts saved, which the ledger ``year_errors`` no longer shows. Rows
+    that have reached the catalog meanwhile are skipped, and the saved batches are kept. The years
+    that fail again stay in the ledger and are returned with their errors.
     """
     ledgers, origin = LedgerFolder(store.spark, ledger_dir), _origin(media_type)
     failed = FailedYears(ledgers, media_type)
-    errors = failed.errors()
-    if errors:
-        with Scratch(store.spark) as scratch:
-            rows = load.unloaded(store, failed.saved(*errors), origin)
-            batches = load.validate(rows, scratch, options, by_year=True)
-            errors = commit_each_year(store, batches, options, origin)
-            _log_rejections(ledgers, store, origin, batches.of_years(errors))
-    failed.log(errors)
+    if not (years := {*failed.errors(), *failed.saved_years()}):
+        return {}
+    with Scratch(store.spark) as scratch:
+        rows = load.unloaded(store, failed.saved(*years), origin)
+        batches = load.validate(rows, scratch, options)
+        writer = YearWriter(store, batches, options, origin)
+        errors = writer.commit_together()
+        _log_rejections(ledgers, store, origin, batches.of_years(errors))
+    failed.log(errors, writer.failed_writes)
     return errors

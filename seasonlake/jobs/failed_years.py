@@ -1,6 +1,9 @@
-"""Setting aside the listing years that could not be written, and loading them afterwards."""
+"""Committing the listing years that can be written, and setting the others aside."""
 
-from collections.abc import Mapping
+import logging
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 
@@ -11,56 +14,101 @@ from seasonlake.model import INT, LONG, TEXT, schema
 from seasonlake.operators.batches import Batches
 from seasonlake.sources.ledgers import LedgerFolder
 
+# How often the years that each can be written are offered as one commit.
+ATTEMPTS = 3
+
 _YEAR_ERRORS = schema(year=INT, error=TEXT)
+_WRITE_ERRORS = "failed_at string, years array<int>, error string"
 _SAVED_ROWS = schema(load_id=LONG, year=INT, season=TEXT, page=INT, pos=INT, record=TEXT)
 
+_logger = logging.getLogger(__name__)
+
+
+@dataclass(frozen=True)
+class YearWriter:
+    """Merges the years of ``batches`` into ``store``, and notes all ``failed_writes``."""
+
+    store: CatalogStore
+    batches: Batches
+    options: LoadOptions
+    origin: str
+    failed_writes: list[dict] = field(default_factory=list)
 
-def try_to_commit(
-    store: CatalogStore, batches: Batches, options: LoadOptions, origin: str
-) -> str | None:
-    """Merge ``batches`` in one commit. If that fails, store nothing and return the error."""
-    try:
-        with store.transaction() as transaction:
-            merge_batches(transaction, batches, options, origin=origin)
-    except Exception as error:
-        message = [line for line in str(error).splitlines() if not line.startswith("\t")]
-        return f"{type(error).__name__}: {' '.join(message)}"
-    return None
+    def commit_together(self) -> dict[int, str]:
+        """Store every year that can be written in one commit. Returns the error of each other.
 
+        After a failure each year is written alone on trial, to find those at fault, and the rest
+        are offered together again. Every item's first record is so chosen among exactly the years
+        that are stored, and a passing failure changes no row.
+        """
+        years, errors = sorted(self.batches.years), {}
+        for attempts_left in reversed(range(ATTEMPTS)):
+            if not (error := self._write(years)):
+                return errors
+            if attempts_left:
+                errors |= self._write_each(years, on_trial=True)
+                years = [year for year in years if year not in errors]
+        return errors | dict.fromkeys(years, error)
 
-def commit_each_year(
-    store: CatalogStore, batches: Batches, options: LoadOptions, origin: str
-) -> dict[int, str]:
-    """Commit the years one by one, in ascending order. Returns the error of each that failed."""
-    outcomes = {
-        year: try_to_commit(store, batches.of_years([year]), options, origin)
-        for year in sorted(batches.years)
-    }
-    return {year: error for year, error in outcomes.items() if error}
+    def commit_each(self) -> dict[int, str]:
+        """Commit the years one by one, ascending. Returns the error of each that failed."""
+        return self._write_each(sorted(self.batches.years))
+
+    def _write_each(self, years: Sequence[int], on_trial: bool = False) -> dict[int, str]:
+        return {year: error for year in years if (error := self._write([year], on_trial))}
+
+    def _write(self, years: Sequence[int], on_trial: bool = False) -> str | None:
+        try:
+            with self.store.transaction() as transaction:
+                batches = self.batches.of_years(years)
+                merge_batches(transaction, batches, self.options, origin=self.origin)
+                if on_trial:
+                    transaction.abort()
+        except Exception as failure:
+            lines = [line for line in str(failure).splitlines() if not line.startswith("\t")]
+            error = f"{type(failure).__name__}: {' '.join(lines)}"
+            _logger.warning("could not write the %s of %s: %s", self.origin, years, error)
+            failed_at = datetime.now(UTC).isoformat()
+            self.failed_writes.append({"failed_at": failed_at, "years": years, "error": error})
+            return error
+        return None
 
 
 class FailedYears:
-    """The ledger ``year_errors``, and the raw batches of its years in ``failed_batches``."""
+    """What a ledger folder says about the years of one media type that could not be written.
+
+    ``year_errors`` has those that the latest start left unwritten. ``write_errors``, with every
+    failed write, and ``failed_batches``, with the years' raw batches, are only ever added to.
+    """
 
     def __init__(self, ledgers: LedgerFolder, media_type: str):
         self._ledgers = ledgers
-        self._folder = f"failed_batches/{media_type}"
+        self._year_errors = f"year_errors/{media_type}"
+        self._write_errors = f"write_errors/{media_type}"
+        self._batches = f"failed_batches/{media_type}"
 
     def errors(self) -> dict[int, str]:
         """The logged years; the calendar bounds their number."""
-        return dict(self._ledgers.read("year_errors", _YEAR_ERRORS).dropna().collect())
+        return dict(self._ledgers.read(self._year_errors, _YEAR_ERRORS).dropna().collect())
 
-    def log(self, errors: Mapping[int, str]) -> None:
-        """Replace the ledger, even by an empty one."""
+    def log(self, errors: Mapping[int, str], failed_writes: Sequence[Mapping] = ()) -> None:
+        """Replace the logged years, even by none."""
+        spark = self._ledgers.spark
+        if failed_writes:
+            rows = literal_rows(spark, failed_writes, _WRITE_ERRORS)
+            self._ledgers.append(self._write_errors, rows)
         entries = [{"year": year, "error": error} for year, error in sorted(errors.items())]
-        rows = literal_rows(self._ledgers.spark, entries, _YEAR_ERRORS.toDDL())
-        self._ledgers.write("year_errors", rows)
+        self._ledgers.write(self._year_errors, literal_rows(spark, entries, _YEAR_ERRORS.toDDL()))
 
     def save(self, year: int, rows: DataFrame) -> None:
         """Keep the occurrences of ``year`` beside any that an earlier failure left."""
         own = rows.where(rows["year"] == year).select(_SAVED_ROWS.names)
-        self._ledgers.append(f"{self._folder}/{year}", own)
+        self._ledgers.append(f"{self._batches}/{year}", own)
+
+    def saved_years(self) -> list[int]:
+        """The years of which any start saved batches."""
+        return sorted(int(name) for name in self._ledgers.parts(self._batches) if name.isdigit())
 
     def saved(self, *years: int) -> DataFrame:
         """All that was saved for these years, with a null record for each empty page."""
-        return union_all(self._ledgers.read(f"{self._folder}/{y}", _SAVED_ROWS) for y in years)
+        return union_all(self._ledgers.read(f"{self._batches}/{y}", _SAVED_ROWS) for y in years)

@@ -1,12 +1,15 @@
 """The main job when it runs again, and when a part of it fails. All failures are made up."""
 
 from collections import Counter
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import pytest
 
 from seasonlake.catalog import CatalogStore
 from seasonlake.jobs import drill
 from seasonlake.jobs.collect import collect_and_load, recover_failed_years
+from seasonlake.jobs.load import LoadOptions
 from seasonlake.plans import loads
 from seasonlake.storage.store import Transaction
 from tests.builders import batch, page, record, response, tagged
@@ -15,13 +18,36 @@ from tests.compare import bag, json_lines
 
 @pytest.fixture
 def collect(build, tmp_path):
-    def start(*responses) -> CatalogStore:
+    def start(*responses, **choices) -> CatalogStore:
         landed = build.tag_lists(), build.responses(*responses)
-        return collect_and_load(*landed, tmp_path / "catalog", tmp_path / "ledgers")
+        return collect_and_load(*landed, tmp_path / "catalog", tmp_path / "ledgers", **choices)
 
     return start
 
 
+@contextmanager
+def failing_writes(fails: Callable[[set[int]], bool]) -> Iterator[None]:
+    """Fail every write for whose listing years ``fails`` holds."""
+    write = Transaction.write
+
+    def write_or_fail(transaction, tables, replace=()):
+        if "batch_log" in tables and fails({row.year for row in tables["batch_log"].collect()}):
+            raise OSError("disk full")
+        write(transaction, tables, replace)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Transaction, "write", write_or_fail)
+        yield
+
+
+def one_item_in_three_years() -> list:
+    """By run, 2024 comes first and 2025 second."""
+    return [
+        response(page([record(1, title=f"of {year}")]), year=year, run_id=run_id)
+        for run_id, year in enumerate([2024, 2025, 2023], 1)
+    ]
+
+
 def test_a_second_start_adds_only_new_runs_and_late_pages(collect, tmp_path):
     first_run = [
         response(page([record(1)], last=2)),
@@ -39,18 +65,9 @@ def test_a_second_start_adds_only_new_runs_and_late_pages(collect, tmp_path):
     assert [e["season"] for e in json_lines(tmp_path / "ledgers/load_errors")] == ["winter", "all"]
 
 
-def test_a_year_that_cannot_be_written_costs_no_other_and_is_recovered(
-    collect, tmp_path, monkeypatch
-):
-    write, ledgers = Transaction.write, tmp_path / "ledgers"
-
-    def write_all_but_2024(transaction, tables, replace=()):
-        if "batch_log" in tables and not tables["batch_log"].where("year = 2024").isEmpty():
-            raise OSError("disk full")
-        write(transaction, tables, replace)
-
-    with monkeypatch.context() as patch:
-        patch.setattr(Transaction, "write", write_all_but_2024)
+def test_a_year_that_cannot_be_written_costs_no_other_and_is_recovered(collect, tmp_path):
+    ledgers = tmp_path / "ledgers"
+    with failing_writes(lambda years: 2024 in years):
         store = collect(
             response(page([record(1, title="星"), record(2)])),
             response(page([]), "winter"),
@@ -59,17 +76,54 @@ def test_a_year_that_cannot_be_written_costs_no_other_and_is_recovered(
         )
         assert recover_failed_years(store, ledgers) == {2024: "OSError: disk full"}
     assert bag(store.read("seasons"), "year") == {(2025,): 1}
-    assert json_lines(ledgers / "year_errors") == [{"year": 2024, "error": "OSError: disk full"}]
+    assert json_lines(ledgers / "year_errors/tv") == [{"year": 2024, "error": "OSError: disk full"}]
     assert len(json_lines(ledgers / "failed_batches/tv/2024")) == 4
     assert [e["season"] for e in json_lines(ledgers / "load_errors")] == ["spring", "all"]
 
     assert recover_failed_years(store, ledgers) == {}
-    assert json_lines(ledgers / "year_errors") == []
+    assert json_lines(ledgers / "year_errors/tv") == []
     assert bag(store.read("seasons"), "year") == {(2024,): 3, (2025,): 1}
     assert bag(store.read("anime"), "title") == {("星",): 1, ("Title 2",): 1}
     assert bag(store.read("quarantine"), "record") == {("null",): 1}
 
 
+def test_a_passing_failure_changes_no_row_and_is_logged(collect, tmp_path):
+    outcomes = iter([True])
+    with failing_writes(lambda years: next(outcomes, False)):
+        store = collect(*one_item_in_three_years())
+    assert bag(store.read("anime"), "title") == {("of 2024",): 1}
+    assert store.read("anime_broadcast").count() == 3 and store.unused_folders() == []
+    assert json_lines(tmp_path / "ledgers/year_errors/tv") == []
+    [entry] = json_lines(tmp_path / "ledgers/write_errors/tv")
+    assert (entry["years"], entry["error"]) == ([2023, 2024, 2025], "OSError: disk full")
+
+
+def test_the_year_ledger_shows_the_latest_start_of_its_own_media_type(collect, tmp_path):
+    ledgers = tmp_path / "ledgers"
+    with failing_writes(lambda years: 2024 in years):
+        store = collect(*one_item_in_three_years())
+    assert bag(store.read("anime"), "title") == {("of 2025",): 1}
+    assert recover_failed_years(store, ledgers, "movie") == {}
+    collect(media_type="movie")
+    assert [entry["year"] for entry in json_lines(ledgers / "year_errors/tv")] == [2024]
+
+    collect(response(page([record(2)]), run_id=4))
+    assert json_lines(ledgers / "year_errors/tv") == []
+    assert len(json_lines(ledgers / "write_errors/tv")) == 2
+    for _ in range(2):
+        assert recover_failed_years(store, ledgers) == {}
+        assert bag(store.read("anime_broadcast"), "anime_id") == {(1,): 3, (2,): 1}
+
+
+def test_years_that_never_commit_together_are_all_set_aside(collect, tmp_path):
+    with failing_writes(lambda years: len(years) > 1):
+        store = collect(*one_item_in_three_years()[1:], options=LoadOptions(["anime"]))
+    assert store.read("seasons").count() == 0
+    assert [e["year"] for e in json_lines(tmp_path / "ledgers/year_errors/tv")] == [2023, 2025]
+    assert recover_failed_years(store, tmp_path / "ledgers") == {}
+    assert bag(store.read("anime"), "title") == {("of 2025",): 1}
+
+
 def test_the_failure_drill_shows_each_season_in_both_phases(build, tmp_path):
     responses = build.responses(
         response(page([record(1, genres=tagged(1)), record(2, genres=tagged(1, 2))])),
