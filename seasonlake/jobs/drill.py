@@ -46,6 +46,12 @@ class _DoomedStore(CatalogStore):
         return _DoomedTransaction(self.current(), *self._doom)
 
 
+def without_year(spark: SparkSession, catalog_dir: str, year: int) -> CatalogStore:
+    """A catalog in which every write of the batches of ``year`` fails midway."""
+    error = OSError("the drill broke off this write")
+    return _DoomedStore(spark, catalog_dir, F.col("year") == year, error)
+
+
 def kill_and_resume(rows: DataFrame, catalog_dir: str, stop_year: int) -> dict[str, Catalog]:
     """Load year by year, kill the job inside the first commit from ``stop_year`` on, and restart.
 
@@ -75,9 +81,7 @@ def fail_and_recover(
     season.
     """
     spark = listing_responses.sparkSession
-    error = OSError("the drill broke off this write")
-    faulty = _DoomedStore(spark, catalog_dir, F.col("year") == failing_year, error)
-    store = CatalogStore(spark, catalog_dir)
+    faulty, store = without_year(spark, catalog_dir, failing_year), CatalogStore(spark, catalog_dir)
     failed = FailedYears(LedgerFolder(spark, ledger_dir), DEFAULT_MEDIA_TYPE)
 
     def state(phase: str) -> DataFrame:

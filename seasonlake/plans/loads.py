@@ -3,16 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seasonlake.catalog import DETAIL_DATASETS, CatalogStore
-from seasonlake.functions.frames import union_all
+from seasonlake.catalog import DATASETS, DETAIL_DATASETS, CatalogStore
+from seasonlake.functions.frames import literal_rows, union_all
 from seasonlake.jobs import load, maintenance
 from seasonlake.jobs.collect import collect_and_load
-from seasonlake.jobs.drill import fail_and_recover, kill_and_resume
+from seasonlake.jobs.drill import fail_and_recover, kill_and_resume, without_year
+from seasonlake.jobs.failed_years import FailedYears
 from seasonlake.jobs.snapshots import load_snapshots
 from seasonlake.jobs.staging import screen_batches
-from seasonlake.model import OCCURRENCE_KEY, SEASON_KEY
+from seasonlake.model import DEFAULT_MEDIA_TYPE, OCCURRENCE_KEY, SEASON_KEY
 from seasonlake.operators import joins, totals
 from seasonlake.operators.scores import score_changes
+from seasonlake.sources.attempts import split_runs
 from seasonlake.sources.ledgers import LedgerFolder
 from seasonlake.sources.tables import DataFolder
 from seasonlake.storage.scratch import Scratch
@@ -210,6 +212,37 @@ def isolate_failed_year(spark: SparkSession, data_dir: str, failing_year: int =
     return fail_and_recover(data.taxonomy_responses, data.listing_responses, *folders, failing_year)
 
 
+def rerun_collection(
+    spark: SparkSession, data_dir: str, failing_year: int = 2024, second_day: str = "2025-10-01"
+) -> DataFrame:
+    """A recovery drill: collect while one year cannot be written, then start the job again.
+
+    The first start takes the runs that began before ``second_day``, and the second the others.
+    Gives the rows of each table, of the fetch ledger and of the year ledger after each start.
+    """
+    data, scratch = DataFolder(spark, data_dir), Scratch(spark)
+    catalog_dir, ledger_dir = scratch.path("catalog"), scratch.path("ledgers")
+    ledgers = LedgerFolder(spark, ledger_dir)
+    early, late = split_runs([data.taxonomy_responses, data.listing_responses], second_day)
+
+    def start(number: int, landed: list[DataFrame], catalog: CatalogStore | str) -> DataFrame:
+        stored = collect_and_load(*landed, catalog, ledger_dir).catalog()
+        logged = {
+            "fetch_ledger": ledgers.fetch_errors(DEFAULT_MEDIA_TYPE).count(),
+            "year_ledger": len(FailedYears(ledgers, DEFAULT_MEDIA_TYPE).errors()),
+        }
+        sizes = [{"table_name": name, "row_count": count} for name, count in logged.items()]
+        return (
+            totals.row_counts({"stored": stored}, DATASETS)
+            .drop("state")
+            .union(literal_rows(spark, sizes, "table_name string, row_count long"))
+            .select(F.lit(number).alias("start_no"), "*")
+        )
+
+    first = start(1, early, without_year(spark, catalog_dir, failing_year))
+    return first.union(start(2, late, catalog_dir))
+
+
 def upsert_latest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each item's most recently fetched score, and compare it with the catalog's."""
     data = DataFolder(spark, data_dir)

@@ -10,6 +10,7 @@ from seasonlake.plans.common_sql import (
     unpacked,
     validated,
 )
+from seasonlake.plans.recovery_sql import FETCH_LEDGER
 
 _ACCEPTED = f"{validated('listing_records')}, {unpacked('accepted')}"
 _RECORD_TABLES = """['seasons', 'anime', 'anime_genres', 'anime_explicit_genres', 'anime_themes',
@@ -220,6 +221,44 @@ ISOLATE_FAILED_YEAR = query(
     GROUP BY y.phase, y.year, s.season, is_stored""",
 )
 
+RERUN_COLLECTION = query(
+    TAG_ENTRIES,
+    COLLECTED,
+    validated("(SELECT run_id AS load_id, * FROM page_records)"),
+    "starts(start_no) AS (VALUES (1), (2))",
+    """runs AS (
+        SELECT run_id, if(min(fetched_at) < TIMESTAMP '2025-10-01', 1, 2) AS taken_by
+        FROM (SELECT run_id, fetched_at FROM taxonomy_responses
+            UNION ALL SELECT run_id, fetched_at FROM listing_responses)
+        GROUP BY run_id)""",
+    "given AS (FROM runs JOIN starts ON taken_by <= start_no)",
+    """batches AS (
+        SELECT start_no, run_id, year, season, taken_by = 1 AND year = 2024 AS failed
+        FROM usable JOIN given USING (run_id))""",
+    """stored AS (
+        SELECT * REPLACE (start_no AS load_id)
+        FROM accepted JOIN batches USING (run_id, year, season) WHERE NOT failed)""",
+    unpacked("stored"),
+    f"""visible(start_no, table_name) AS (
+        SELECT start_no, 'seasons'
+        FROM (SELECT DISTINCT start_no, year, season FROM batches WHERE NOT failed)
+        UNION ALL SELECT start_no, kind
+        FROM (SELECT DISTINCT start_no, kind, mal_id FROM tag_entries JOIN given USING (run_id))
+        WHERE mal_id IS NOT NULL
+        UNION ALL SELECT load_id, 'anime' FROM (SELECT DISTINCT load_id, anime_id FROM airings)
+        UNION ALL SELECT load_id, 'anime_' || kind FROM (SELECT DISTINCT * FROM links)
+        UNION ALL SELECT load_id, 'anime_' || kind FROM credits
+        UNION ALL SELECT load_id, 'anime_aired_schedule' FROM airings
+        UNION ALL SELECT load_id, 'anime_broadcast' FROM slots
+        UNION ALL SELECT taken_by, 'fetch_ledger' FROM ({FETCH_LEDGER}) JOIN runs USING (run_id)
+        WHERE media_type = 'tv' AND year BETWEEN 2023 AND 2025
+        UNION ALL SELECT DISTINCT 1, 'year_ledger' FROM batches WHERE failed)""",
+    f"""names AS (
+        SELECT table_name FROM {_ALL_TABLES} UNION ALL VALUES ('fetch_ledger'), ('year_ledger'))""",
+    """SELECT start_no, table_name, count(visible.start_no) AS row_count
+    FROM (FROM starts, names) LEFT JOIN visible USING (start_no, table_name) GROUP BY 1, 2""",
+)
+
 UPSERT_LATEST_SCORES = query(
     _ACCEPTED,
     f"latest AS (FROM well_formed QUALIFY {IS_LATEST})",

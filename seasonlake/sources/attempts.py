@@ -5,8 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seasonlake.functions.frames import union_all
 from seasonlake.functions.json import parse_typed
+from seasonlake.functions.skew import Lookup
 from seasonlake.model import schema
+from seasonlake.storage.scratch import materialize
 
 # The collector tries a request this often; whatever lands after that was not waited for.
 MAX_ATTEMPTS = 5
@@ -39,3 +42,14 @@ def first_answers(responses: DataFrame, request: Sequence[str]) -> DataFrame:
             F.min_by("body", "valid_attempt").alias("body"),
         )
     )
+
+
+def split_runs(logs: Sequence[DataFrame], day: str) -> tuple[list[DataFrame], list[DataFrame]]:
+    """Each log's attempts of the runs that fetched anything before ``day``, and of the others."""
+    fetches = union_all(log.select("run_id", "fetched_at") for log in logs)
+    early = fetches.where(F.col("fetched_at") < F.lit(day).cast("timestamp_ntz"))
+    runs = Lookup(materialize(early.select("run_id").distinct()), ["run_id"])
+    return tuple(
+        [runs.join(log, how, spread_by=["fetched_at"]) for log in logs]
+        for how in ("left_semi", "left_anti")
+    )
