@@ -1,13 +1,9 @@
 """Running this package's Python code on executors, and room for what a job writes on its way."""
 
 import ctypes
-import io
 import platform
-import zipfile
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from functools import cache
-from importlib.resources import files
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +11,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from seasonlake.session import default_settings
-from seasonlake.storage.paths import SharedPath
 from seasonlake.storage.scratch import Scratch
+from seasonlake.workers import ship_library
 
 Rows = pa.RecordBatch | pa.Table
 BatchFunction = Callable[[Iterator[pa.RecordBatch]], Iterator[Rows]]
@@ -25,26 +21,9 @@ BatchFunction = Callable[[Iterator[pa.RecordBatch]], Iterator[Rows]]
 _STEPWISE = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
-@cache
-def _ship_library(spark: SparkSession) -> None:
-    """Make the library importable on executors on which it is not installed."""
-    buffer = io.BytesIO()
-    with zipfile.ZipFile(buffer, "w") as archive:
-        folders = [("seasonlake", files("seasonlake"))]
-        for prefix, folder in folders:
-            for entry in folder.iterdir():
-                if entry.is_dir():
-                    folders.append((f"{prefix}/{entry.name}", entry))
-                elif entry.name.endswith(".py"):
-                    archive.writestr(f"{prefix}/{entry.name}", entry.read_bytes())
-    path = SharedPath(spark, Scratch(spark).path(f"seasonlake-{id(spark):x}.zip"))
-    path.write_bytes(buffer.getvalue())
-    spark.sparkContext.addPyFile(path.absolute())
-
-
 def _conformer(spark: SparkSession, schema: StructType | str) -> Callable[[Rows], pa.Table]:
     """A function that gives rows the columns of ``schema``, with null for those that they lack."""
-    _ship_library(spark)
+    ship_library(spark)
     fields = to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
 
     def conform(rows: Rows) -> pa.Table:
