@@ -13,11 +13,13 @@ from tests.compare import plan_text
 
 _LOWER = str.maketrans(ascii_uppercase, ascii_lowercase)
 _DOCUMENTS = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "source": pa.string()})
+WITH_LANGUAGE = _DOCUMENTS.append(pa.field("lang", pa.string()))
 
 # Names that the operators use for their own columns.
 CLASHING_NAMES = (
     "row key size site origin copies words word lines hashes score digest ids label count "
-    "component_id n_links shingles host _salt"
+    "component_id n_links shingles host _salt term item value frames ends form n group vector "
+    "version distance n_words kept"
 ).split()
 
 
