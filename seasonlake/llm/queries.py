@@ -4,13 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seasonlake.llm import (
+    divergence,
     embedding_dedup,
+    fill_in_middle,
     html_extraction,
     jaccard,
     language_model,
     licenses,
     line_dedup,
     mixing,
+    quality,
     sentence_pieces,
     toxicity,
 )
@@ -86,3 +89,19 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(id_list, 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def source_divergences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source's words are from every other's, and the fifty that it overuses most."""
+    return divergence.audit_sources(read_table(spark, data_dir, "documents"))
+
+
+def infilling_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fill-in-the-middle cuts, with checksums of its example and of that undone."""
+    stored = fill_in_middle.store(read_table(spark, data_dir, "documents"))
+    return fill_in_middle.digests(fill_in_middle.transform(stored))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document passes the fixed rules and is usual for its language and source."""
+    return quality.judge(read_table(spark, data_dir, "documents"))

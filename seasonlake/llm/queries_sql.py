@@ -83,3 +83,62 @@ SELECT vec_id, coalesce(n_links, 0) AS n_links, coalesce(component_id, vec_id) A
     coalesce(component_id, vec_id) = vec_id AS kept
 FROM embeddings LEFT JOIN classes ON a = vec_id
 """
+
+SOURCE_DIVERGENCES = rf"""
+WITH texts AS MATERIALIZED (
+    SELECT row_number() OVER () AS number, coalesce(lang, '') AS lang,
+        coalesce(source, '') AS source, regexp_extract_all(
+            translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}'),
+            '[^\x00-\x40\x5B-\x60\x7B-\x7F]+'
+        ) AS terms
+    FROM documents
+), uses AS (
+    SELECT number, lang, source, unnest(terms) AS term FROM texts
+), vocabulary AS (
+    SELECT lang, term, 1 + 1000000000::HUGEINT * (count(*) + 5)
+        // sum(count(*) + 5) OVER (PARTITION BY lang) AS lang_share
+    FROM uses GROUP BY lang, term HAVING count(DISTINCT number) >= 30
+), shares AS (
+    SELECT lang, source, term, lang_share, count(number) AS count,
+        1 + 1000000000::HUGEINT * (count(number) + 5)
+            // sum(count(number) + 5) OVER (PARTITION BY lang, source) AS share
+    FROM (SELECT DISTINCT lang, source FROM texts)
+    LEFT JOIN vocabulary USING (lang) LEFT JOIN uses USING (lang, source, term)
+    GROUP BY lang, source, term, lang_share
+), items AS (
+    SELECT a.lang, a.source, 'pair' AS part, b.source AS item, sum(abs(a.share - b.share)) AS value
+    FROM shares a JOIN shares b
+        ON a.lang = b.lang AND a.term IS NOT DISTINCT FROM b.term AND a.source <> b.source
+    GROUP BY ALL
+    UNION ALL
+    SELECT lang, source, 'term', term, share - lang_share
+    FROM shares WHERE count > 0 AND share > lang_share
+)
+SELECT lang, source, part, item, value::BIGINT AS value,
+    row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item)::INTEGER AS rank
+FROM items QUALIFY part = 'pair' OR rank <= 50
+"""
+
+INFILLING_DIGESTS = """
+WITH drawn AS (
+    SELECT doc_id, coalesce(text, '') AS whole, length(whole) AS n, list_transform(
+        [1, 9, 17, 25], lambda start: ('0x' || substr(sha256('1:' || doc_id), start, 8))::BIGINT
+    ) AS draws
+    FROM documents
+), cut AS (
+    SELECT *, least(draws[1] % (n + 1), draws[2] % (n + 1)) AS low,
+        greatest(draws[1] % (n + 1), draws[2] % (n + 1)) AS high,
+        CASE WHEN n = 0 OR regexp_matches(whole, '<[PSM]>') OR draws[3] % 100 >= 90 THEN 'plain'
+            WHEN draws[4] % 100 < 20 THEN 'spm' ELSE 'psm' END AS form,
+        '<P>' || substr(whole, 1, low) AS prefix,
+        '<M>' || substr(whole, low + 1, high - low) AS middle,
+        '<S>' || substr(whole, high + 1) AS suffix
+    FROM drawn
+)
+SELECT doc_id, n, form, CASE WHEN form <> 'plain' THEN low END AS prefix_chars,
+    CASE WHEN form <> 'plain' THEN high - low END AS middle_chars,
+    sha256(CASE form WHEN 'psm' THEN prefix || suffix || middle
+        WHEN 'spm' THEN suffix || prefix || middle ELSE whole END) AS output_sha256,
+    sha256(whole) AS restored_sha256
+FROM cut
+"""

@@ -72,3 +72,10 @@ def test_the_command_line_writes_a_query_result(spark, folder, tmp_path):
     found = pq.read_table(tmp_path / "licenses")["labels"].to_pylist()
     assert len(found) == pq.read_metadata(f"{folder}/documents.parquet").num_rows
     assert {"", "apache-2", "cc-by-nc", "gpl-3", "mit"} <= set(found)
+
+
+def test_quality_verdicts_agree_with_labels_that_they_never_saw(spark, test_data):
+    verdicts = queries.quality_verdicts(spark, str(test_data / "sf0.1")).toPandas()
+    labelled = verdicts.merge(pq.read_table(test_data / "sf0.1/labels.parquet").to_pandas())
+    kept = labelled[~labelled.base_failed].groupby("quality").kept.mean()
+    assert kept[1] > 0.99 and kept[0] < 0.02
