@@ -44,14 +44,18 @@ class Scratch:
     def path(self, name: str) -> str:
         return str(self._folder / name)
 
-    def materialize(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def materialize(
+        self, rows: DataFrame, partition_by: Sequence[str] = (), rows_per_file: int = 0
+    ) -> DataFrame:
         """Write ``rows`` as Parquet and read them back.
 
         That cuts lineage, lets each later reader prune columns, and tells Spark the true size
-        of the rows before it chooses between a broadcast and a shuffle.
+        of the rows before it chooses between a broadcast and a shuffle. Very large rows should
+        be limited to a few ``rows_per_file``, which bounds the memory of writers and readers.
         """
         path = self.path(uuid4().hex)
-        rows.write.parquet(path, partitionBy=list(partition_by) or None)
+        writer = rows.write.option("maxRecordsPerFile", rows_per_file)
+        writer.parquet(path, partitionBy=list(partition_by) or None)
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
