@@ -1,6 +1,6 @@
 """Numpy and Arrow helpers for the work inside a task."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import groupby, pairwise
 from operator import itemgetter
 
@@ -97,10 +97,10 @@ def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return found[order], places[encoded.indices.to_numpy()]
 
 
-def hashes_of(strings: pa.Array) -> np.ndarray:
+def hashes_of(strings: pa.Array, digest: Callable[[bytes], int] = xxh3_64_intdigest) -> np.ndarray:
     """A 64-bit hash of each string."""
     values = strings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    return np.fromiter(map(xxh3_64_intdigest, values), np.uint64, len(values))
+    return np.fromiter(map(digest, values), np.uint64, len(values))
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:

@@ -1,44 +1,66 @@
-"""What the tasks of :mod:`seasonlake.llm.language_model` do with their share of the model.
+"""What the tasks of :mod:`seasonlake.llm.language_model` do with their share of the work.
 
-There are three kinds of shares, all of bounded size:
+There are three kinds of shares, all of bounded size. Each is one row of arrays, in which ``keys``
+are the ascending hashes of the share's words, and other arrays refer to words by their place there:
 
-* a *chunk* of documents knows which of its word pairs occur in which document;
-* a *block* owns word pairs, its *cells*, with their customers and tables;
-* a *shard* owns *keys* and their totals over all blocks. Each word is two keys: an odd one for its
-  restaurant, in which it is the context, and an even one for its dish in the shared parent.
-
-Whoever is sent a letter answers in the same order, so answers carry no keys.
+* a *chunk* has the tokens of some documents;
+* a *block* owns word pairs with their customers, and its *seating* has the tables of those pairs
+  that have several customers, since a lone one has one table in every seating;
+* a *shard* owns words, with their totals over all blocks as a context and as a dish.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark.sql import Row
+from xxhash import xxh64_intdigest
 
 from seasonlake.llm import arrays
-from seasonlake.llm.packing import Inbox, letters, pack, runs_of, unpack
-from seasonlake.llm.pitman_yor import Restaurant
+from seasonlake.llm.batched import ADDRESS, Inbox, arrays_in, deal, one_row, rows_in, shards_of
+from seasonlake.llm.pitman_yor import EXACT_CUSTOMERS, Restaurant
 
 # The count that the unigram baseline adds to every word, and to the unknown one.
 BASE_SMOOTHING = 0.1
-# The hash of the context before a text and of the token after it. No word is a space.
-_BOUNDARY = arrays.hashes_of(pa.array([" "]))
+# The context before a text and the token after it. No word is a space.
+BOUNDARY = " "
+
+CHUNK = "doc_ids array<long>, lengths array<long>, keys array<long>, tokens array<int>"
+PAIR_COUNTS = f"{ADDRESS}, contexts array<long>, words array<long>, counts array<int>"
+BLOCK = """receiver long, keys array<long>, contexts array<int>, words array<int>,
+    customers array<long>"""
+SEATING = f"{BLOCK}, tables array<long>, n_tables long"
+TABLE_COUNTS = f"{ADDRESS}, keys array<long>, as_context array<long>, as_dish array<long>"
+WORD_COUNTS = f"{TABLE_COUNTS}, counts array<long>"
+SHARD = f"{WORD_COUNTS}, n_words long, n_tables long"
+FACTORS = f"""{ADDRESS}, openness array<float>, chances array<float>,
+    n_parent_tables long, context_masses array<float>, dish_masses array<float>"""
+SCORES = """doc_id long, n_tokens long, n_known long, train_tokens long, base_score double,
+    score double"""
+
+# An odd multiplier for the hash of a pair: 2 ** 64 over the golden ratio.
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+# What Spark's xxhash64 gives for a string.
+_spark_hash = partial(xxh64_intdigest, seed=42)
 
 
 @dataclass(frozen=True)
 class Sampler:
-    """The model's priors, and how many seatings are discarded and then averaged."""
+    """The model's priors, and how many seatings are discarded and then averaged.
+
+    The tables of a dish with more than ``exact_customers`` are drawn from the limit form of their
+    conditional. With None all draws are exact, and take time in the square of the largest count.
+    """
 
     contexts: Restaurant = Restaurant(discount=0.8, concentration=10.0)
     parent: Restaurant = Restaurant(discount=0.6, concentration=10.0)
     burn_in: int = 4
     samples: int = 3
     seed: int = 0
+    exact_customers: int | None = EXACT_CUSTOMERS
 
     def __post_init__(self):
         if self.burn_in < 0 or self.samples < 1:
@@ -55,20 +77,19 @@ class Layout(NamedTuple):
     side: int
     layers: int
 
+    @property
+    def size(self) -> int:
+        """The number of blocks, and of shards."""
+        return self.layers * self.side**2
+
     def blocks_of(self, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
-        contexts, words = contexts.view(np.uint64) >> 1, words.view(np.uint64) >> 1
-        layer = ((contexts * _MULTIPLIER + words) >> 24) % self.layers
+        layer = shards_of(pair_keys(contexts, words), self.layers)
         return (layer * self.side + contexts % self.side) * self.side + words % self.side
 
-    def shards_of(self, keys: np.ndarray) -> np.ndarray:
-        """Shards are ranges of keys, so sorted keys come shard by shard."""
-        return ((keys >> 32) + 2**31) * (self.layers * self.side**2) >> 32
-
 
 class Totals(NamedTuple):
     """Sums over the whole model, for one seating."""
 
-    tokens: int
     words: int
     tables: int
     parent_tables: int
@@ -78,215 +99,180 @@ class Totals(NamedTuple):
         return parent.parent_mass(self.parent_tables) / (self.words + 1)
 
 
-def _row(**values) -> pa.Table:
-    return pa.table({name: [value] for name, value in values.items()})
+def pair_keys(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
+    return (contexts.view(np.uint64) * _MULTIPLIER + words.view(np.uint64)).view(np.int64)
 
 
-def _having(rows: pa.Table, name: str) -> pa.Table:
-    return rows.filter(rows[name].is_valid())
+def _tokenised(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The keys, the tokens of all texts with a boundary after each, and their number per text."""
+    vocabulary, codes, lengths = arrays.split_words(texts)
+    spelled = pa.concat_arrays([vocabulary, pa.array([BOUNDARY], vocabulary.type)])
+    keys, places = arrays.distinct(arrays.hashes_of(spelled, _spark_hash).view(np.int64))
+    return keys, np.insert(places[codes], arrays.offsets_of(lengths)[1:], places[-1]), lengths + 1
 
 
-def _per_key(size: int, contexts: np.ndarray, words: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """The sum of the cells' ``values`` for each key of a block."""
-    return (np.bincount(contexts, values, size) + np.bincount(words, values, size)).astype(np.int64)
+def _distinct_pairs(contexts: np.ndarray, words: np.ndarray) -> list[np.ndarray]:
+    """The context and the word of each distinct pair, and each pair's place among them."""
+    pa.default_memory_pool().release_unused()
+    pairs, places = np.unique(words.astype(np.int64) << 32 | contexts, return_inverse=True)
+    return [values.astype(np.int32) for values in (pairs, pairs >> 32, places)]
 
 
-def ask_blocks(layout: Layout, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Send each chunk's distinct pairs, with their training counts, to the blocks that own them.
+def _sums(places: np.ndarray, values: np.ndarray, size: int = 0) -> np.ndarray:
+    return np.bincount(places, values, size).astype(np.int64)
 
-    A chunk has a negative number, and sends itself the ``postings`` that it will need at the end.
-    """
-    for index, chunk in enumerate(arrays.text_chunks(batches)):
-        yield from _ask(layout, -1 - (TaskContext.get().partitionId() << 24 | index), chunk)
 
+def count_pairs(layout: Layout, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Send each chunk's distinct pairs, with their counts, to the blocks that own them."""
+    for chunk in arrays.text_chunks(batches):
+        keys, tokens, _ = _tokenised(chunk["text"])
+        contexts, words, pair_of = _distinct_pairs(np.roll(tokens, 1), tokens)
+        pairs = {"contexts": keys[contexts], "words": keys[words]}
+        counts = np.bincount(pair_of).astype(np.int32)
+        yield deal(0, layout.blocks_of(**pairs), **pairs, counts=counts)
 
-def _distinct_pairs(words: np.ndarray, contexts: np.ndarray) -> list[np.ndarray]:
-    """The word and the context of each distinct pair in order, and each pair's place among them."""
-    pa.default_memory_pool().release_unused()
-    pairs, places = np.unique(words.astype(np.int64) << 32 | contexts, return_inverse=True)
-    return [values.astype(np.int32) for values in (pairs >> 32, pairs, places)]
 
+def build_block(rows: pa.Table) -> pa.Table:
+    inbox = Inbox(rows)
+    keys, places = arrays.distinct(np.append(inbox["contexts"], inbox["words"]))
+    contexts, words, pair_of = _distinct_pairs(*places.reshape(2, -1))
+    pairs = dict(contexts=contexts, words=words, customers=_sums(pair_of, inbox["counts"]))
+    return one_row(receiver=inbox.receiver, keys=keys, **pairs)
 
-def _pairs_in(texts: pa.Array) -> tuple[np.ndarray, ...]:
-    """The keys of the distinct pairs' words and contexts, and each token's pair and text."""
-    vocabulary, codes, lengths = arrays.split_words(texts)
-    hashes = np.append(arrays.hashes_of(vocabulary), _BOUNDARY).view(np.int64)
-    keys, places = arrays.distinct(hashes & ~1)
-    codes, offsets, boundary = places[codes], arrays.offsets_of(lengths), places[-1]
-    words, contexts, pair_of = _distinct_pairs(
-        np.insert(codes, offsets[1:], boundary), np.insert(codes, offsets[:-1], boundary)
-    )
-    return keys[words], keys[contexts] | 1, pair_of, arrays.owners_of(lengths + 1)
-
-
-def _ask(layout: Layout, number: int, chunk: pa.RecordBatch) -> tuple[pa.Table, pa.Table]:
-    words, contexts, pair_of, documents = _pairs_in(chunk["text"])
-    blocks = layout.blocks_of(contexts, words)
-    blocks = blocks.astype(np.min_scalar_type(blocks.max()))
-    order = np.argsort(blocks, kind="stable")
-    words, contexts, positions = words[order], contexts[order], np.empty_like(order)
-    positions[order] = np.arange(len(order))
-    pair_of = positions[pair_of]
-    is_training = chunk["is_training"].to_numpy(zero_copy_only=False)
-    counts = np.bincount(pair_of[is_training[documents]], minlength=len(order)).astype(np.int32)
-    postings = pack(
-        chunk["doc_id"].fill_null(0).to_numpy(),
-        chunk["doc_id"].is_null().to_numpy(zero_copy_only=False),
-        np.bincount(pair_of),
-        np.sort(pair_of << 32 | documents).astype(np.int32),
-    )
-    return (
-        letters(number, *runs_of(blocks[order]), contexts=contexts, words=words, counts=counts),
-        _row(receiver=number, postings=postings),
-    )
 
+def first_seating(sampler: Sampler, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    for block in rows_in(batches):
+        keys, *ends, customers = arrays_in(block, "keys", "contexts", "words", "customers")
+        if (is_crowded := customers > 1).any():
+            used, places = arrays.distinct(np.concatenate([end[is_crowded] for end in ends]))
+            tables = (customers[is_crowded] ** sampler.contexts.discount).astype(np.int64)
+            yield one_row(
+                receiver=block["receiver"][0].as_py(),
+                keys=keys[used],
+                contexts=places[: len(tables)],
+                words=places[len(tables) :],
+                customers=customers[is_crowded],
+                tables=tables,
+                n_tables=tables.sum(),
+            )
+
+
+def _to_shards(layout: Layout, block: pa.RecordBatch, tables: np.ndarray, **more) -> pa.Table:
+    keys, contexts, words = arrays_in(block, "keys", "contexts", "words")
+    sums = {name: _sums(words, values, len(keys)) for name, values in more.items()}
+    sums |= {"as_context": _sums(contexts, tables, len(keys))}
+    sums |= {"as_dish": _sums(words, tables, len(keys))}
+    return deal(block["receiver"][0].as_py(), shards_of(keys, layout.size), keys=keys, **sums)
 
-def build_block(sampler: Sampler, layout: Layout, rows: pa.Table) -> pa.Table:
-    """Add up a block's pairs and seat them for a start. Postings pass through."""
-    if rows["receiver"][0].as_py() < 0:
-        return rows.select(["receiver", "postings"])
-    inbox = Inbox(rows)
-    context_keys, contexts = arrays.distinct(inbox["contexts"])
-    word_keys, words = arrays.distinct(inbox["words"])
-    words, contexts, cell_of = _distinct_pairs(words, contexts)
-    keys, places = arrays.distinct(np.append(context_keys, word_keys))
-    contexts, words = places[contexts], places[len(context_keys) + words]
-    customers = np.bincount(cell_of, inbox["counts"]).astype(np.int64)
-    # A lone customer has one table in every seating, so sweeps see only the crowded cells.
-    crowd = [values[customers > 1] for values in (contexts, words, customers)]
-    lone_tables = _per_key(len(keys), contexts, words, customers == 1)
-    tables = np.floor(crowd[2] ** sampler.contexts.discount)
-    shards = runs_of(layout.shards_of(keys))
-    return _row(
-        receiver=inbox.receiver,
-        cells=pack(contexts, words, customers),
-        askers=pack(inbox.senders, inbox.sizes("counts"), cell_of),
-        keys=pack(*shards, keys, _per_key(len(keys), contexts, words, customers)),
-        crowd=pack(*shards, lone_tables, *crowd),
-        key_tables=pack(*shards, lone_tables + _per_key(len(keys), *crowd[:2], tables)),
-        n_tables=int((customers == 1).sum() + tables.sum()),
-    )
 
+def report_words(layout: Layout, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Tell the shards each word's count in a block, and the tables of its lone customers."""
+    for block in rows_in(batches):
+        [customers] = arrays_in(block, "customers")
+        yield _to_shards(layout, block, customers == 1, counts=customers)
 
-def post(names: Sequence[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Turn stored rows of a sender and its packed receivers, sizes and columns into letters."""
-    for batch in batches:
-        for sender, packed in zip(*batch.columns, strict=True):
-            receivers, sizes, *columns = unpack(packed)
-            named = dict(zip(names, columns, strict=True))
-            yield letters(sender.as_py(), receivers, sizes, **named)
+
+def report_tables(layout: Layout, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    return (_to_shards(layout, row, *arrays_in(row, "tables")) for row in rows_in(batches))
 
 
 def build_shard(rows: pa.Table) -> pa.Table:
-    """Add up the customers of a shard's keys, and note which key each element of its mail means."""
     inbox = Inbox(rows)
     keys, key_of = arrays.distinct(inbox["keys"])
-    customers = np.bincount(key_of, inbox["customers"]).astype(np.int64)
-    is_word = keys & 1 == 0
-    return _row(
-        receiver=inbox.receiver,
-        index=pack(key_of, is_word),
-        key_customers=pack(inbox.senders, inbox.sizes("keys"), customers[key_of]),
-        n_tokens=int(customers[is_word].sum()),
-        n_words=int(np.count_nonzero(customers[is_word])),
-    )
+    sums = {name: _sums(key_of, inbox[name]) for name in ("as_context", "as_dish", "counts")}
+    totals = dict(n_words=len(keys), n_tables=sums["as_dish"].sum())
+    return one_row(receiver=inbox.receiver, keys=keys, **sums, **totals)
 
 
 def reseat_parent(
     sampler: Sampler, totals: Totals, sweep: int, shard: pa.Table, rows: pa.Table
 ) -> pa.Table:
-    """Seat the contexts' tables as the parent's customers, and draw each key's factor of the pull.
+    """Seat the contexts' tables as the parent's customers, and draw each word's two factors.
 
-    The answer also has each key's ``masses`` under this seating, from which predictions are made.
+    The factors go to the blocks. A row without a receiver has the shard's masses under this
+    seating, from which predictions are made.
     """
-    inbox, parent = Inbox(rows), sampler.parent
-    key_of, is_word = unpack(shard["index"][0])
-    tables = np.bincount(key_of, inbox["tables"])
+    number, parent = shard["receiver"][0].as_py(), sampler.parent
+    keys, as_context, as_dish = arrays_in(shard, "keys", "as_context", "as_dish")
+    if inbox := len(rows) and Inbox(rows):
+        key_of = np.searchsorted(keys, inbox["keys"])
+        as_context = as_context + _sums(key_of, inbox["as_context"], len(keys))
+        as_dish = as_dish + _sums(key_of, inbox["as_dish"], len(keys))
     # All shards are one restaurant, and draw its one gamma variable from the same seed.
-    openness = parent.draw_openness(
-        totals.parent_tables, np.random.default_rng([sampler.seed, sweep])
+    shared, own = (np.random.default_rng([sampler.seed, sweep, *it]) for it in ([], [1, number]))
+    pull = parent.draw_openness(totals.parent_tables, shared) / (totals.words + 1)
+    tables = parent.draw_tables(as_dish, np.full(len(keys), pull), own, sampler.exact_customers)
+    dish_masses = parent.own_mass(as_dish, tables)
+    masses = one_row(
+        sender=number,
+        n_parent_tables=tables.sum(),
+        context_masses=sampler.contexts.parent_mass(as_context),
+        dish_masses=dish_masses,
     )
-    rng = np.random.default_rng([sampler.seed, sweep, 1, inbox.receiver])
-    pulls = np.full(is_word.sum(), openness / (totals.words + 1))
-    parent_tables = parent.draw_tables(tables[is_word], pulls, rng)
-
-    masses, factors = sampler.contexts.parent_mass(tables), np.empty(len(tables), np.float32)
-    masses[is_word] = parent.own_mass(tables[is_word], parent_tables)
-    factors[~is_word] = sampler.contexts.draw_openness(tables[~is_word], rng)
-    weights = rng.standard_gamma(masses[is_word] + totals.unseen_mass(parent))
-    factors[is_word] = weights / (parent.concentration + totals.tables)
-    answers = letters(
-        inbox.receiver,
-        inbox.senders,
-        inbox.sizes("tables"),
-        masses=masses.astype(np.float32)[key_of],
-        factors=factors[key_of],
+    if not inbox:
+        return masses
+    weights = own.standard_gamma(dish_masses + totals.unseen_mass(parent))
+    factors = inbox.answer(
+        "keys",
+        openness=sampler.contexts.draw_openness(as_context, own)[key_of],
+        chances=weights[key_of] / (parent.concentration + totals.tables),
     )
-    once = np.zeros(len(answers), np.int64)
-    once[0] = parent_tables.sum()
-    return answers.append_column("n_parent_tables", pa.array(once))
+    return pa.concat_tables([masses, factors], promote_options="default")
 
 
-def reseat_block(sampler: Sampler, sweep: int, block: pa.Table, rows: pa.Table) -> pa.Table:
-    """Draw a block's next ``tables``, and keep the ``masses`` of the seating before."""
+def reseat_block(sampler: Sampler, sweep: int, seating: pa.Table, rows: pa.Table) -> pa.Table:
     inbox = Inbox(rows)
-    shards, sizes, lone_tables, contexts, words, customers = unpack(block["crowd"][0])
-    factors = inbox["factors"].astype(np.float64)
+    contexts, words, customers = arrays_in(seating, "contexts", "words", "customers")
+    pulls = inbox["openness"].astype(np.float64)[contexts] * inbox["chances"][words]
     rng = np.random.default_rng([sampler.seed, sweep, 2, inbox.receiver])
-    tables = sampler.contexts.draw_tables(customers, factors[contexts] * factors[words], rng)
-    key_tables = lone_tables + _per_key(len(factors), contexts, words, tables)
-    return _row(
-        receiver=inbox.receiver,
-        sweep=sweep,
-        tables=pack(tables),
-        masses=pack(inbox["masses"]),
-        key_tables=pack(shards, sizes, key_tables),
-        n_tables=int(key_tables.sum() // 2),
-        n_parent_tables=int(rows["n_parent_tables"].to_numpy().sum()),
-    )
+    tables = sampler.contexts.draw_tables(customers, pulls, rng, sampler.exact_customers)
+    return seating.append_column("tables", [[tables]]).append_column("n_tables", [[tables.sum()]])
 
 
-def average_block(sampler: Sampler, history: Sequence[Totals], rows: pa.Table) -> pa.Table:
-    """The predictive probability of each cell of a block, averaged over the kept seatings."""
-    block, seatings = _having(rows, "cells"), _having(rows, "sweep").sort_by("sweep")
-    contexts, words, customers = unpack(block["cells"][0])
-    key_customers = Inbox(_having(rows, "sender"))["customers"]
-    weights, tables = np.zeros(len(customers)), customers.copy()
-    for totals, (own, following) in zip(history, pairwise(range(len(seatings))), strict=True):
-        [tables[customers > 1]] = unpack(seatings["tables"][own])
-        masses = unpack(seatings["masses"][following])[0].astype(np.float64)
-        in_parent = masses[words] + totals.unseen_mass(sampler.parent)
-        in_parent /= sampler.parent.concentration + totals.tables
-        weights += sampler.contexts.own_mass(customers, tables) + masses[contexts] * in_parent
-    chances = weights / len(history) / (sampler.contexts.concentration + key_customers[contexts])
-    model = pack(np.log10(chances).astype(np.float32), key_customers[words])
-    return block.select(["receiver", "askers"]).append_column("model", pa.array([model]))
-
-
-def answer_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """For each pair that a chunk asked about: its log probability, and the count of its word."""
-    for batch in batches:
-        for block, askers, model in zip(*batch.columns, strict=True):
-            (chunks, sizes, cell_of), (logs, counts) = unpack(askers), unpack(model)
-            yield letters(block.as_py(), chunks, sizes, logs=logs[cell_of], counts=counts[cell_of])
-
-
-def score_chunk(totals: Totals, chunk: pa.Table, rows: pa.Table) -> pa.Table:
-    inbox = Inbox(rows)
-    ids, is_null, occurrences, documents = unpack(chunk["postings"][0])
-    counts = inbox["counts"]
-    smoothed = (counts + BASE_SMOOTHING) / (totals.tokens + BASE_SMOOTHING * (totals.words + 1))
+def cut_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    for chunk in arrays.text_chunks(batches):
+        keys, tokens, lengths = _tokenised(chunk["text"])
+        doc_ids = pa.ListArray.from_arrays([0, len(chunk)], chunk["doc_id"])
+        yield one_row(lengths=lengths, keys=keys, tokens=tokens).append_column("doc_ids", doc_ids)
+
+
+def words_in(chunk: pa.RecordBatch) -> np.ndarray:
+    return arrays_in(chunk, "keys")[0]
+
+
+def pairs_in(chunk: pa.RecordBatch) -> np.ndarray:
+    pairs = np.sort(_pair_of_each_token(chunk))
+    return pairs[np.append(True, pairs[1:] != pairs[:-1])]
+
+
+def _pair_of_each_token(chunk: pa.RecordBatch | pa.Table) -> np.ndarray:
+    words = np.take(*arrays_in(chunk, "keys", "tokens"))
+    return pair_keys(np.roll(words, 1), words)
+
+
+def score_chunk(summary: Row, chunk: pa.Table, rows: pa.Table) -> pa.Table:
+    """``summary`` has the model's ``n_tokens`` and ``n_words``, and its ``unknown`` word."""
+    inbox, unknown = Inbox(rows), summary.unknown
+    lengths, tokens = arrays_in(chunk, "lengths", "tokens")
+    contexts, counts = np.roll(tokens, 1), inbox["count"]
+    weights = inbox["weight"][np.unique_inverse(_pair_of_each_token(chunk)).inverse_indices]
+    chances = weights / (unknown.total + counts[contexts])
+    for sample, unseen in enumerate(unknown.chances):
+        backoffs = np.where(counts, inbox[f"backoffs_{sample}"].astype(np.float64), 1)
+        in_parent = np.where(counts, inbox[f"chances_{sample}"], unseen)
+        chances += backoffs[contexts] * in_parent[tokens] / len(unknown.chances)
+    whole = summary.n_tokens + BASE_SMOOTHING * (summary.n_words + 1)
 
     def per_document(values: np.ndarray) -> np.ndarray:
-        return np.bincount(documents, np.repeat(values, occurrences))
+        return np.add.reduceat(values, arrays.offsets_of(lengths)[:-1])
 
     return pa.table(
         {
-            "doc_id": pa.array(ids, mask=is_null),
-            "n_tokens": np.bincount(documents),
-            "n_known": per_document(counts > 0).astype(np.int64),
-            "train_tokens": np.full(len(ids), totals.tokens),
-            "base_score": per_document(np.log10(smoothed)),
-            "score": per_document(inbox["logs"]),
+            "doc_id": chunk["doc_ids"][0].values,
+            "n_tokens": lengths,
+            "n_known": per_document((counts > 0)[tokens]),
+            "train_tokens": np.full(len(lengths), summary.n_tokens),
+            "base_score": per_document(np.log10((counts + BASE_SMOOTHING) / whole)[tokens]),
+            "score": per_document(np.log10(chances)),
         }
     )

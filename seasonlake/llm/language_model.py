@@ -1,26 +1,31 @@
-"""Scoring documents with a hierarchical Pitman-Yor bigram model (Teh, 2006) of the corpus itself.
+"""A hierarchical Pitman-Yor bigram model (Teh, 2006): fitting it, and scoring documents with it.
 
 Each word is a Chinese restaurant whose customers are the words that follow it. Every table sends a
 customer to one parent restaurant, which all contexts share and whose own base is uniform. The
 seating is sampled by Gibbs sweeps, and predictive probabilities are averaged over several seatings.
 
-Nothing is pruned, sampled or broadcast: every pair and word of the corpus is in the model, which
-stays spread over blocks and shards (see :mod:`seasonlake.llm.bigram_tasks`). Texts are tokenised
-once and never shuffled. A chunk sends a pair once however often it has it, so frequent pairs are no
-hot keys. Each sweep is written to shared storage, and is seeded so that a retried task repeats it.
+Nothing is pruned, sampled or broadcast: every pair and word of the corpus is a row of the model.
+A task sends a pair once however often it has it, so frequent pairs are no hot keys (see
+:mod:`seasonlake.llm.bigram_tasks`). Each step is written to shared storage, and is seeded so that a
+retried task repeats it.
 """
 
 import math
-from functools import partial
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from functools import partial, reduce
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seasonlake.functions.frames import union_all
-from seasonlake.llm import bigram_tasks
+from seasonlake.llm import bigram_tasks as tasks
+from seasonlake.llm.batched import look_up
 from seasonlake.llm.bigram_tasks import Layout, Sampler, Totals
 from seasonlake.llm.columns import or_empty
 from seasonlake.llm.tasks import map_batches, map_cogroups, map_groups, workspace
+from seasonlake.session import default_settings
 from seasonlake.storage.scratch import Scratch, materialize
 
 # The most text whose pairs make up one block, on average.
@@ -28,140 +33,205 @@ BLOCK_BYTES = 14 << 20
 # The grid grows first, with small blocks, so that a modest corpus already keeps many cores busy.
 _SMALL_BLOCK_BYTES = 1 << 20
 _MAX_SIDE = 8
+# The most rows of the model and questions about them that meet in one task, on average.
+_SHARD_PAIRS = 3 << 20
+_SHARD_WORDS = 1 << 19
 
-_LETTER = "receiver long, sender long"
-_SEATING = "key_tables binary, n_tables long"
 
+class BigramModel(NamedTuple):
+    """Two tables that can be written, read back and queried like any others.
+
+    Words are given by their ``xxhash64``. ``pairs`` has the ``context``, ``word``, ``customers``
+    and ``weight`` of every pair seen. ``words`` has each ``word`` with its ``count`` and ``total``,
+    and one of ``backoffs`` and ``chances`` per seating; its null word stands for any unknown one.
+    A word w follows u with probability weight(u, w) / total(u) + mean(backoffs(u) * chances(w)).
+    """
+
+    pairs: DataFrame
+    words: DataFrame
+
+
+class _Sample(NamedTuple):
+    seating: DataFrame
+    masses: DataFrame
+    totals: Totals
 
-def score_documents(
-    docs: DataFrame,
-    is_training: Column,
-    sampler: Sampler = Sampler(),
-    block_bytes: int = BLOCK_BYTES,
-) -> DataFrame:
-    """Learn from the rows of ``docs`` for which ``is_training`` holds, and score all rows.
 
-    Tokens are the words between white space, with A to Z in lower case, and one end per text.
+def fit(
+    docs: DataFrame, kept: Scratch, sampler: Sampler = Sampler(), block_bytes: int = BLOCK_BYTES
+) -> BigramModel:
+    """Learn from every ``text`` of ``docs``. The model's tables are written to ``kept``.
+
+    Tokens are the words between white space, with A to Z in lower case, and one end per text. The
+    same rows, sampler and block size give the same model. A null or empty text is just its end,
+    repeated rows each count, and texts of any length are read whole. Other columns are ignored, and
+    no rows give a model in which every token is the unknown one and has probability 1.
+    """
+    texts = docs.select(or_empty("text"))
+    with _steps(docs.sparkSession) as scratch:
+        layout = _layout(texts, block_bytes)
+        counts = map_batches(texts, partial(tasks.count_pairs, layout), tasks.PAIR_COUNTS)
+        blocks = _shares(map_groups(counts, ["receiver"], tasks.build_block, tasks.BLOCK), scratch)
+        counts = map_batches(blocks, partial(tasks.report_words, layout), tasks.WORD_COUNTS)
+        shards = _shares(map_groups(counts, ["receiver"], tasks.build_shard, tasks.SHARD), scratch)
+        samples = _sample(blocks, shards, sampler, layout, scratch)
+        tables = _pairs(blocks, samples, sampler), _words(shards, samples, sampler)
+        return BigramModel(*map(kept.materialize, tables))
+
+
+def score(docs: DataFrame, model: BigramModel) -> DataFrame:
+    """How probable each row of ``docs`` is under a model of the same or any other corpus.
+
     Returns ``doc_id``, ``n_tokens``, ``n_known`` (seen in training), ``train_tokens``, the log10
     probability under an add-0.1 unigram (``base_score``) and under the model (``score``), and the
-    model's ``perplexity``. The same rows, sampler and block size give the same seatings.
-
-    A null or empty text is just its end token. Repeated rows each count and are each scored, ids
-    may be null, and a null ``is_training`` is false. With nothing to learn from, every token is the
-    unknown one and all scores are 0. Texts of any length are scored whole, other columns are
-    ignored, and no rows give no rows.
+    model's ``perplexity``. Texts are read as in :func:`fit`. Repeated rows are each scored, ids may
+    be null, other columns are ignored, and no rows give no rows.
     """
-    texts = docs.select(
-        F.col("doc_id").cast("long"),
-        or_empty("text"),
-        F.coalesce(is_training, F.lit(False)).alias("is_training"),
-    )
-    with workspace(docs.sparkSession) as scratch:
-        shares = scratch.materialize(_deal(texts, sampler, _layout(texts, block_bytes)))
-        with Scratch(docs.sparkSession) as sampling:
-            averages, totals = _sample(shares.where("receiver >= 0"), sampler, sampling)
-            model = scratch.materialize(averages)
-        answers = map_batches(
-            model, bigram_tasks.answer_chunks, f"{_LETTER}, logs array<float>, counts array<long>"
-        )
-        scores = map_cogroups(
-            shares.where("receiver < 0").select("receiver", "postings"),
-            answers,
-            "receiver",
-            partial(bigram_tasks.score_chunk, totals),
-            """doc_id long, n_tokens long, n_known long, train_tokens long,
-            base_score double, score double""",
-        )
+    texts = docs.select(F.col("doc_id").cast("long"), or_empty("text"))
+    summary = model.words.agg(
+        F.sum("count").alias("n_tokens"),
+        F.count("word").alias("n_words"),
+        F.max(F.when(F.isnull("word"), F.struct("total", "chances"))).alias("unknown"),
+    ).first()
+    with _steps(docs.sparkSession) as scratch:
+        chunks = map_batches(texts, tasks.cut_chunks, tasks.CHUNK)
+        sizes = {f"n_{name}": F.size(name) for name in ("keys", "tokens")}
+        numbered = chunks.withColumns({"receiver": F.monotonically_increasing_id(), **sizes})
+        chunks = _shares(numbered, scratch)
+        answers = _answers(chunks, model, len(summary.unknown.chances), scratch)
+        score_chunk = partial(tasks.score_chunk, summary)
+        scores = map_cogroups(chunks, answers, "receiver", score_chunk, tasks.SCORES)
         perplexity = F.pow(F.lit(10), -F.col("score") / F.col("n_tokens"))
         return materialize(scores.withColumn("perplexity", perplexity))
 
 
-def _layout(texts: DataFrame, block_bytes: int) -> Layout:
-    size = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1
-    small_blocks = size / min(block_bytes, _SMALL_BLOCK_BYTES)
-    side = min(max(math.ceil(math.sqrt(small_blocks)), 2), _MAX_SIDE)
-    return Layout(side, math.ceil(size / block_bytes / side**2))
+def score_documents(
+    docs: DataFrame,
+    is_training: Column,
+    sampler: Sampler = Sampler(),
+    block_bytes: int = BLOCK_BYTES,
+) -> DataFrame:
+    """:func:`score` all rows under the :func:`fit` of those for which ``is_training`` is true."""
+    with Scratch(docs.sparkSession) as scratch:
+        return score(docs, fit(docs.where(is_training), scratch, sampler, block_bytes))
 
 
-def _deal(texts: DataFrame, sampler: Sampler, layout: Layout) -> DataFrame:
-    """One row per block, and one per chunk."""
-    # A task that is run again must cut the same chunks, in whatever order its rows then arrive.
-    ordered = texts.sortWithinPartitions("doc_id", "is_training", "text")
-    questions = map_batches(
-        ordered,
-        partial(bigram_tasks.ask_blocks, layout),
-        f"{_LETTER}, contexts array<long>, words array<long>, counts array<int>, postings binary",
-    )
-    schema = f"""receiver long, postings binary,
-        cells binary, askers binary, keys binary, crowd binary, {_SEATING}"""
-    build = partial(bigram_tasks.build_block, sampler, layout)
-    return map_groups(questions, ["receiver"], build, schema)
+@contextmanager
+def _steps(spark: SparkSession) -> Iterator[Scratch]:
+    """Scratch space with a codec that also shortens arrays of small numbers."""
+    with default_settings(spark, {"spark.sql.parquet.compression.codec": "zstd"}):
+        with workspace(spark) as scratch:
+            yield scratch
 
 
-def _post(rows: DataFrame, packed: str, *names: str) -> DataFrame:
-    schema = ", ".join([_LETTER, *(f"{name} array<long>" for name in names)])
-    return map_batches(rows.select("receiver", packed), partial(bigram_tasks.post, names), schema)
+def _shares(rows: DataFrame, scratch: Scratch) -> DataFrame:
+    """One share to a file, because Spark decodes thousands of a file's rows at once."""
+    return scratch.materialize(rows, rows_per_file=1)
 
 
 def _sums(rows: DataFrame, *names: str) -> list[int]:
     return [total or 0 for total in rows.agg(*map(F.sum, names)).first()]
 
 
-def _sample(blocks: DataFrame, sampler: Sampler, scratch: Scratch) -> tuple[DataFrame, Totals]:
-    """Run the sweeps. Returns each block's averaged predictions, and the last totals."""
-    shards = scratch.materialize(
-        map_groups(
-            _post(blocks, "keys", "keys", "customers"),
-            ["receiver"],
-            bigram_tasks.build_shard,
-            "receiver long, index binary, key_customers binary, n_tokens long, n_words long",
-        )
-    )
-    tokens, words = _sums(shards, "n_tokens", "n_words")
-    seating, totals = blocks, Totals(tokens, words, *_sums(blocks, "n_tables"), words)
-    kept, history = [], []
+def _layout(texts: DataFrame, block_bytes: int) -> Layout:
+    size = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1
+    small_blocks = size / min(block_bytes, _SMALL_BLOCK_BYTES)
+    side = min(max(math.ceil(math.sqrt(small_blocks)), 2), _MAX_SIDE)
+    return Layout(side, math.ceil(size / block_bytes / side**2))
+
+
+def _sample(
+    blocks: DataFrame, shards: DataFrame, sampler: Sampler, layout: Layout, scratch: Scratch
+) -> list[_Sample]:
+    """Alternately reseat the parent given all contexts, and all contexts given the parent."""
+    words, lone_tables = _sums(shards, "n_words", "n_tables")
+    lone, samples = shards.select("receiver", "keys", "as_context", "as_dish"), []
+    upcoming = map_batches(blocks, partial(tasks.first_seating, sampler), tasks.SEATING)
     with Scratch(blocks.sparkSession) as discarded:
-        # A seating is complete once the next sweep has seated its tables in the parent.
         for sweep in range(sampler.burn_in + sampler.samples + 1):
-            is_kept = sweep >= sampler.burn_in
-            seating = (scratch if is_kept else discarded).materialize(
-                _sweep(blocks, shards, seating, sampler, totals, sweep)
-            )
-            tables, parent_tables = _sums(seating, "n_tables", "n_parent_tables")
-            history.append(totals._replace(parent_tables=parent_tables))
-            totals = history[-1]._replace(tables=tables)
-            kept += [seating.select("receiver", "sweep", "tables", "masses")] if is_kept else []
-    parts = [
-        blocks.select("receiver", "cells", "askers"),
-        _post(shards, "key_customers", "customers"),
-        *kept,
-    ]
-    average = partial(bigram_tasks.average_block, sampler, history[-sampler.samples :])
-    schema = "receiver long, askers binary, model binary"
-    return map_groups(union_all(parts), ["receiver"], average, schema), totals
-
-
-def _sweep(
-    blocks: DataFrame,
-    shards: DataFrame,
-    seating: DataFrame,
-    sampler: Sampler,
-    totals: Totals,
-    sweep: int,
-) -> DataFrame:
-    """Reseat the parent given all contexts, and then all contexts given the parent."""
-    factors = map_cogroups(
-        shards.select("receiver", "index"),
-        _post(seating, "key_tables", "tables"),
-        "receiver",
-        partial(bigram_tasks.reseat_parent, sampler, totals, sweep),
-        f"{_LETTER}, masses array<float>, factors array<float>, n_parent_tables long",
-    )
-    return map_cogroups(
-        blocks.select("receiver", "crowd"),
-        factors,
-        "receiver",
-        partial(bigram_tasks.reseat_block, sampler, sweep),
-        f"""receiver long, sweep long, tables binary, masses binary,
-        {_SEATING}, n_parent_tables long""",
+            folder = scratch if sweep > sampler.burn_in else discarded
+            seating = _shares(upcoming, folder)
+            [tables] = _sums(seating, "n_tables")
+            parent_tables = samples[-1].totals.parent_tables if samples else words
+            totals = Totals(words, lone_tables + tables, parent_tables)
+
+            reports = map_batches(seating, partial(tasks.report_tables, layout), tasks.TABLE_COUNTS)
+            reseat = partial(tasks.reseat_parent, sampler, totals, sweep)
+            factors = map_cogroups(lone, reports, "receiver", reseat, tasks.FACTORS)
+            factors = folder.materialize(factors, rows_per_file=8 * layout.size)
+            totals = Totals(words, totals.tables, *_sums(factors, "n_parent_tables"))
+            samples.append(_Sample(seating, factors.where(F.isnull("receiver")), totals))
+
+            sides = seating.drop("tables", "n_tables"), factors.dropna(subset="receiver")
+            reseat = partial(tasks.reseat_block, sampler, sweep)
+            upcoming = map_cogroups(*sides, "receiver", reseat, tasks.SEATING)
+    return samples[-sampler.samples :]
+
+
+def _side_by_side(shares: Sequence[DataFrame]) -> DataFrame:
+    """One row for each element of the equally long arrays that the tables have per ``receiver``."""
+    joined = reduce(lambda left, right: left.join(right.hint("merge"), "receiver"), shares)
+    return joined.select(F.inline(F.arrays_zip(*joined.drop("receiver").columns)))
+
+
+def _pairs(blocks: DataFrame, samples: list[_Sample], sampler: Sampler) -> DataFrame:
+    def hashes(places: str) -> Column:
+        return F.transform(places, lambda place: F.col("keys")[place])
+
+    pair = [hashes("contexts").alias("context"), hashes("words").alias("word"), "customers"]
+    tables = {f"tables_{number}": sample.seating for number, sample in enumerate(samples)}
+    seatings = [it.select("receiver", F.col("tables").alias(name)) for name, it in tables.items()]
+    crowded = _side_by_side([samples[0].seating.select("receiver", *pair), *seatings])
+    lone = _side_by_side([blocks.select("receiver", *pair)]).where(F.col("customers") == 1)
+    mean_tables = F.coalesce(sum(map(F.col, tables)) / len(tables), F.lit(1))
+    weight = sampler.contexts.own_mass(F.col("customers"), mean_tables).cast("float")
+    return union_all([lone, crowded]).select(*lone.columns, weight.alias("weight"))
+
+
+def _words(shards: DataFrame, samples: list[_Sample], sampler: Sampler) -> DataFrame:
+    parts = [shards.selectExpr("receiver", "keys AS word", "counts AS count")]
+    total, backoffs, chances = sampler.contexts.concentration + F.col("count"), [], []
+    for number, (_, masses, totals) in enumerate(samples):
+        context, dish = f"context_{number}", f"dish_{number}"
+        own = masses.select("sender", "context_masses", "dish_masses")
+        parts.append(own.toDF("receiver", context, dish))
+        backoffs.append(F.coalesce(F.col(context) / total, F.lit(1)))
+        mass = F.zeroifnull(dish) + totals.unseen_mass(sampler.parent)
+        chances.append(mass / (sampler.parent.concentration + totals.tables))
+    unknown = shards.sparkSession.range(1, numPartitions=1).toDF("count")
+    return union_all([_side_by_side(parts), unknown]).select(
+        "word",
+        "count",
+        total.cast("double").alias("total"),
+        F.array(backoffs).cast("array<float>").alias("backoffs"),
+        F.array(chances).cast("array<float>").alias("chances"),
     )
+
+
+def _answers(chunks: DataFrame, model: BigramModel, samples: int, scratch: Scratch) -> DataFrame:
+    """What the model says about each chunk's words and pairs."""
+    n_keys, n_tokens = _sums(chunks, "n_keys", "n_tokens")
+    seatings = [
+        F.col(name)[sample].alias(f"{name}_{sample}")
+        for name in ("backoffs", "chances")
+        for sample in range(samples)
+    ]
+    known = model.words.dropna(subset="word")
+    words = known.select("word", F.struct("count", *seatings).alias("values"))
+    pairs = model.pairs.select("context", "word", F.struct("weight").alias("values"))
+
+    def word_keys(rows):
+        return rows["word"].to_numpy()
+
+    def pair_keys(rows):
+        return tasks.pair_keys(rows["context"].to_numpy(), word_keys(rows))
+
+    askers, shards = chunks.select("receiver", "keys"), 1 + (words.count() + n_keys) // _SHARD_WORDS
+    steps = [look_up(askers, tasks.words_in, words, word_keys, shards, range(shards))]
+    # The pairs are the largest shuffle of all, and take half the disk in two halves.
+    askers = chunks.select("receiver", "keys", "tokens")
+    half = 1 + (pairs.count() + n_tokens) // (2 * _SHARD_PAIRS)
+    for wanted in (range(half), range(half, 2 * half)):
+        steps.append(look_up(askers, tasks.pairs_in, pairs, pair_keys, 2 * half, wanted))
+    n_chunks = chunks.count()
+    return union_all([scratch.materialize(step, rows_per_file=n_chunks) for step in steps])

@@ -7,14 +7,14 @@ Hutter, 2012). The *pull* x is the parent's probability of the dish times a gamm
 restaurant. Given the pulls, all dishes of all restaurants are independent and are reseated at once.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache
 from itertools import pairwise
 
 import numpy as np
 
 # Up to so many customers the conditional is enumerated; beyond, its limit form is drawn from.
-_ENUMERATED = 256
+EXACT_CUSTOMERS = 256
 # A binomial with a lower chance than this is not told apart from a Poisson distribution.
 _POISSON_LIKE = 1e-4
 
@@ -43,24 +43,38 @@ class Restaurant:
         return self.discount * rng.standard_gamma(self.parent_mass(tables) / self.discount)
 
     def draw_tables(
-        self, customers: np.ndarray, pulls: np.ndarray, rng: np.random.Generator
+        self,
+        customers: np.ndarray,
+        pulls: np.ndarray,
+        rng: np.random.Generator,
+        exact_customers: int | None = EXACT_CUSTOMERS,
     ) -> np.ndarray:
-        """For each dish, the number of tables at which its customers are seated anew."""
+        """For each dish, the number of tables at which its customers are seated anew.
+
+        The conditional is enumerated for up to ``exact_customers``, or with None for any number.
+        """
         tables = customers.astype(np.int64)
         pulls = np.maximum(pulls, np.finfo(np.float32).tiny, dtype=np.float64)
-        sizes = np.minimum(tables, _ENUMERATED + 1).astype(np.uint16)
+        most = int(min(tables.max(initial=1), exact_customers or np.inf))
+        sizes = np.minimum(tables, most + 1).astype(np.min_scalar_type(most + 1))
         order = np.argsort(sizes, kind="stable")
-        bounds = np.searchsorted(sizes[order], np.arange(2, _ENUMERATED + 2))
-        for size, (start, stop) in enumerate(pairwise(bounds), start=2):
+        bounds = np.searchsorted(sizes[order], np.arange(2, most + 2))
+        for (start, stop), stirling in zip(pairwise(bounds), self._log_stirling(), strict=False):
             if len(dishes := order[start:stop]):
-                logs = np.outer(np.arange(size), np.log(pulls[dishes]))
-                logs += _log_stirling(self.discount)[size, 1 : size + 1, None]
+                logs = np.outer(np.arange(len(stirling)), np.log(pulls[dishes])) + stirling[:, None]
                 totals = np.exp(logs - logs.max(axis=0)).cumsum(axis=0)
                 tables[dishes] = 1 + (totals < totals[-1] * rng.random(len(dishes))).sum(axis=0)
         crowded = order[bounds[-1] :]
         tables[crowded] = 1 + self._draw_further(tables[crowded] - 1, pulls[crowded], rng)
         return tables
 
+    def _log_stirling(self) -> Iterator[np.ndarray]:
+        """The rows of log S from c = 2 on, by S(c + 1, t) = S(c, t - 1) + (c - t d) S(c, t)."""
+        row = np.zeros(1)
+        while True:
+            joining = row + np.log(len(row) - self.discount * np.arange(1, len(row) + 1))
+            yield (row := np.logaddexp(np.append(-np.inf, row), np.append(joining, -np.inf)))
+
     def _draw_further(
         self, customers: np.ndarray, pulls: np.ndarray, rng: np.random.Generator
     ) -> np.ndarray:
@@ -78,15 +92,3 @@ class Restaurant:
         chance = np.maximum(customers * y / ((y + rest * (1 - y)) * mean), _POISSON_LIKE)
         trials = np.maximum(np.rint(mean / chance), np.ceil(mean)).astype(np.int64)
         return np.minimum(rng.binomial(trials, mean / trials), customers)
-
-
-@cache
-def _log_stirling(discount: float) -> np.ndarray:
-    """log S(c, t), by S(c + 1, t) = S(c, t - 1) + (c - t d) S(c, t)."""
-    table = np.full((_ENUMERATED + 1, _ENUMERATED + 1), -np.inf)
-    np.fill_diagonal(table, 0)
-    for customers in range(1, _ENUMERATED):
-        tables = np.arange(1, customers + 1)
-        joining = table[customers, tables] + np.log(customers - discount * tables)
-        table[customers + 1, tables] = np.logaddexp(table[customers, tables - 1], joining)
-    return table

@@ -31,7 +31,7 @@ def _conformer(spark: SparkSession, schema: StructType | str) -> Callable[[Rows]
         pa.default_memory_pool().release_unused()
         present = dict(zip(rows.column_names, rows.columns, strict=True))
         absent = {f.name: pa.nulls(len(rows), f.type) for f in fields if f.name not in present}
-        return pa.table(present | absent).select(fields.names)
+        return pa.table(present | absent).select(fields.names).cast(fields)
 
     return conform
 

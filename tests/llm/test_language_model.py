@@ -4,16 +4,16 @@ from collections import Counter, defaultdict
 from itertools import pairwise
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from seasonlake.llm import language_model
 from seasonlake.llm.bigram_tasks import Sampler
-from seasonlake.llm.language_model import score_documents
-from seasonlake.llm.packing import pack, unpack
+from seasonlake.llm.language_model import BigramModel, score_documents
 from seasonlake.llm.pitman_yor import Restaurant
+from seasonlake.storage.scratch import Scratch
 from tests.compare import bag
-from tests.llm.corpus import documents, lower_words, with_clashes
+from tests.llm.corpus import by_id, documents, lower_words, with_clashes
 
 BRIEF = Sampler(burn_in=0, samples=1)
 
@@ -107,9 +107,10 @@ def test_with_nothing_to_learn_from_or_to_score(spark):
     assert score_documents(documents(spark, []), F.lit(True), BRIEF).count() == 0
 
 
+@pytest.mark.parametrize("exact", [256, None])
 @pytest.mark.parametrize("customers", [2, 9, 256, 257, 2_000])
 @pytest.mark.parametrize("pull", [0.01, 3.0, 80.0, 5_000.0])
-def test_tables_are_drawn_from_their_conditional(customers, pull):
+def test_tables_are_drawn_from_their_conditional(customers, pull, exact):
     logs = np.zeros(1)
     for seated in range(1, customers):
         joining = logs + np.log(seated - 0.8 * np.arange(1, seated + 1))
@@ -117,16 +118,39 @@ def test_tables_are_drawn_from_their_conditional(customers, pull):
     chances, tables = np.exp(logs - np.logaddexp.reduce(logs)), np.arange(1, customers + 1)
     mean = chances @ tables
     drawn = Restaurant(0.8, 1.0).draw_tables(
-        np.full(20_000, customers), np.full(20_000, pull), np.random.default_rng(19)
+        np.full(20_000, customers), np.full(20_000, pull), np.random.default_rng(19), exact
     )
     assert 1 <= drawn.min() and drawn.max() <= customers
-    assert drawn.mean() == pytest.approx(mean, rel=0.02, abs=0.2 * (customers > 256))
+    assert drawn.mean() == pytest.approx(mean, rel=0.02, abs=0.2 * (customers > (exact or math.inf)))
     assert drawn.std() == pytest.approx(math.sqrt(chances @ (tables - mean) ** 2), 0.1, 0.02)
 
 
-def test_packed_arrays_come_back():
-    rng = np.random.default_rng(20)
-    wide = rng.integers(-(2**63), 2**63, 500)
-    arrays = [wide, np.sort(wide), wide[:0], wide * 0, wide > 0, rng.random(9, np.float32)]
-    for found, given in zip(unpack(pa.scalar(pack(*arrays))), arrays, strict=True):
-        assert found.dtype == given.dtype and found.tolist() == given.tolist()
+def test_a_stored_model_scores_another_table_as_its_rows_say(spark, tmp_path):
+    rng = random.Random(20)
+    training = [chain_text(rng, 400) for _ in range(30)]
+    with Scratch(spark) as scratch:
+        sampler = Sampler(burn_in=0, samples=2, exact_customers=None)
+        fitted = language_model.fit(documents(spark, enumerate(training)), scratch, sampler)
+        for name, rows in fitted._asdict().items():
+            rows.write.parquet(str(tmp_path / name))
+    model = BigramModel(*(spark.read.parquet(str(tmp_path / name)) for name in BigramModel._fields))
+
+    seen = Counter(pair for text in training for pair in pairs_of(text))
+    spelled = documents(spark, enumerate({word for _, word in seen}))
+    names = dict(spelled.select(F.xxhash64("text"), "text").collect()) | {None: None}
+    pairs = {(names[row.context], names[row.word]): row for row in model.pairs.collect()}
+    words = {names[row.word]: row for row in model.words.collect()}
+    assert {pair: row.customers for pair, row in pairs.items()} == seen
+
+    def chance(*pair: str | None) -> float:
+        context, word = (words.get(name, words[None]) for name in pair)
+        own = pairs[pair].weight / context.total if pair in pairs else 0
+        return own + np.mean(np.multiply(context.backoffs, word.chances))
+
+    for context in ("w1", " ", "unseen"):
+        assert sum(chance(context, word) for word in words) == pytest.approx(1)
+    others = [chain_text(rng, 50), "unseen W1 words", ""]
+    scores = by_id(language_model.score(documents(spark, enumerate(others)), model))
+    for n, text in enumerate(others):
+        expected = sum(math.log10(chance(*pair)) for pair in pairs_of(text))
+        assert scores[n].score == pytest.approx(expected)
