@@ -1,10 +1,12 @@
 """Extracting the main text of web pages, with a wrapper that is induced for each host.
 
-Pages are parsed once, where they are read. Only a host's distinct layouts, which hold no text, meet
-in one task to be aligned. Spark counts what each slot holds over all pages of the host, and joins
-the verdicts back to the pages. See :mod:`seasonlake.llm.wrappers` for the induction.
+Pages are parsed once, where they are read. A host's distinct layouts, which hold no text, are
+aligned in parts of bounded size (:mod:`seasonlake.llm.slot_trees`). Spark counts what each slot
+holds over all pages of the host, and joins the verdicts back to the pages, where
+:mod:`seasonlake.llm.wrappers` applies them.
 """
 
+import json
 from collections.abc import Iterator
 from functools import partial
 
@@ -14,48 +16,64 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from seasonlake.functions.frames import top_rows_per_group
 from seasonlake.functions.skew import Lookup
 from seasonlake.llm import wrappers
-from seasonlake.llm.arrays import text_chunks
+from seasonlake.llm.arrays import key_runs, text_chunks
 from seasonlake.llm.columns import host_of, or_empty
-from seasonlake.llm.html_tree import Block, Node, parse_page
+from seasonlake.llm.html_tree import Block, Node, Page, parse_page
+from seasonlake.llm.slot_trees import SlotTree, layout_of, signed_hash
 from seasonlake.llm.tasks import Rows, map_batches, workspace
-from seasonlake.storage.scratch import Scratch, materialize
+from seasonlake.storage.scratch import Scratch
 
 COHORT_PAGES = 100
+PART_LAYOUTS = 2_000
+# The commonest layouts of a host, with which each of its parts starts.
+SEED_LAYOUTS = 64
 # A cohort of very large pages is parsed in pieces of about this size.
 _COHORT_BYTES = 32 << 20
 
 _SLOT = ["site", "slot"]
 # ``fillings`` describes the blocks without their text, which counting so never has to read.
 _PARSED = """page_id long, url string, site long, layout string, version long,
-    nodes array<struct<tag: string, css_class: string, parent: int, place: int>>,
+    nodes array<struct<tag: string, css_class: string, mark: int, parent: int, place: int>>,
     blocks array<struct<node: int, text: string, link_chars: int>>,
     fillings array<struct<place: int, container: int, container_place: int, text_hash: long,
         chars: int, link_chars: int>>"""
 
 
-def extract_main_text(pages: DataFrame, cohort_pages: int = COHORT_PAGES) -> DataFrame:
+def extract_main_text(
+    pages: DataFrame,
+    cohort_pages: int = COHORT_PAGES,
+    part_layouts: int = PART_LAYOUTS,
+    scratch: Scratch | None = None,
+) -> DataFrame:
     """``page_id``, ``url``, ``text`` and ``n_chars`` for each ``page_id``, ``url`` and ``html``.
 
     The text is the article without menus, headers, footers, sidebars, notices, adverts, forms,
     scripts, styles and comments. Character references are decoded, white space within a block is
     one space, and blocks are joined by blank lines. A task handles ``cohort_pages`` pages at a
-    time, which bounds its memory and has no effect on the texts.
+    time, and about ``part_layouts`` layouts of a host; neither has any effect on the texts.
 
-    Null or empty html gives the empty text, and broken or very long html is read to its end.
-    A page without a host, or alone on its host, is judged by itself. Repeated rows and null ids
-    pass through, other columns are ignored, and no rows give no rows.
+    The result reads a parsed copy of the pages, which lies in ``scratch`` until the caller closes
+    that, or else in a folder of its own until the application ends.
+
+    Null or empty html gives the empty text, and broken, very long or very deep html is read to its
+    end. A page without a host, or alone on its host, is judged by itself. Of containers that tie,
+    the first is the article. Repeated rows and null ids pass through, other columns are ignored,
+    and no rows give no rows.
     """
+    kept = scratch or Scratch(pages.sparkSession)
     rows = pages.select(F.col("page_id").cast("long"), "url", or_empty("html"))
     host = host_of(F.col("url"))
     site = F.xxhash64(host, F.when(host.isNull(), F.xxhash64("page_id", "url", "html")))
     schema = StructType.fromDDL(_PARSED)
     parse = partial(_parse, cohort_pages=cohort_pages, schema=to_arrow_schema(schema))
     parsed = map_batches(rows.withColumn("site", site), parse, schema)
-    parsed = materialize(parsed.withColumn("layout_id", F.xxhash64("site", "layout")))
-    with workspace(pages.sparkSession) as scratch:
-        verdicts = _by_layout(materialize(_layout_verdicts(parsed, scratch)))
+    parsed = kept.materialize(parsed.withColumn("layout_id", F.xxhash64("site", "layout")))
+    with workspace(pages.sparkSession) as steps:
+        aligned = steps.materialize(_aligned(parsed, part_layouts, steps))
+        verdicts = _by_layout(kept.materialize(_layout_verdicts(parsed, aligned, steps)))
     trees = parsed.select("page_id", "url", "layout_id", "version", "nodes", "blocks")
     judged = verdicts.join(trees, "left", spread_by=["page_id", "url", "version"])
     extract = partial(_extract, cohort_pages=cohort_pages)
@@ -68,25 +86,57 @@ def _by_layout(table: DataFrame) -> Lookup:
     return Lookup(table.drop("cells"), ["layout_id"], table.agg(F.sum("cells")).first()[0] or 0)
 
 
-def _layout_verdicts(parsed: DataFrame, scratch: Scratch) -> DataFrame:
-    """For each layout of a host, the ``verdicts`` on the slots that its places fill."""
+def _aligned(parsed: DataFrame, part_layouts: int, scratch: Scratch) -> DataFrame:
+    """For each layout of a host, the ``slots`` that its places fill."""
+    pages = F.count_distinct("version").alias("pages")
+    layouts = scratch.materialize(parsed.groupBy("site", "layout_id", "layout").agg(pages))
+    hosts = layouts.groupBy("site").agg(
+        F.sum("pages").alias("host_pages"), F.ceil(F.count("*") / part_layouts).alias("parts")
+    )
     layouts = (
-        parsed.select("site", "layout_id", "layout")
-        .distinct()
-        .repartition("site")
-        .sortWithinPartitions("site", F.length("layout").desc(), "layout")
+        Lookup(scratch.materialize(hosts), ["site"])
+        .join(layouts, spread_by=["layout_id"])
+        .join(_own_names(layouts), "layout_id", "left")
+        .withColumn("own_names", F.when(F.col("host_pages") > 2, F.col("own_names")))
     )
-    aligned = map_batches(layouts, _align, "site long, layout_id long, slots array<int>")
-    aligned = scratch.materialize(aligned.withColumn("cells", F.size("slots")))
+    commonest = top_rows_per_group(layouts, ["site"], [F.desc("pages"), "layout"], SEED_LAYOUTS)
+    columns = ["site", "layout_id", "layout", "own_names"]
+    every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    dealt = (
+        commonest.select(*columns, every_part.alias("part"), F.lit(True).alias("is_seed"))
+        .union(layouts.select(*columns, F.pmod("layout_id", "parts"), F.lit(False)))
+        .repartition("site", "part")
+        .sortWithinPartitions("site", "part", F.desc("is_seed"))
+    )
+    aligned = map_batches(dealt, _align, "site long, layout_id long, slots array<long>")
+    return aligned.withColumn("cells", F.size("slots"))
+
+
+def _own_names(layouts: DataFrame) -> DataFrame:
+    """The names in each layout that at most two pages of the host have, and so two layouts."""
+    names = F.transform(F.from_json("layout", "array<array<string>>"), lambda place: place[1])
+    both = F.array(F.min("layout_id"), F.max("layout_id")).alias("both")
+    return (
+        layouts.withColumn("name", F.explode(F.array_distinct(names)))
+        .groupBy("site", "name")
+        .agg(F.sum("pages").alias("pages"), both)
+        .where(F.col("pages") <= 2)
+        .select("name", F.explode("both").alias("layout_id"))
+        .groupBy("layout_id")
+        .agg(F.collect_set("name").alias("own_names"))
+    )
+
+
+def _layout_verdicts(parsed: DataFrame, aligned: DataFrame, scratch: Scratch) -> DataFrame:
+    """For each layout of a host, the ``verdicts`` on the slots that its places fill."""
     fillings = scratch.materialize(_fillings(parsed, aligned))
     slots = Lookup(scratch.materialize(_slot_verdicts(fillings, scratch)), _SLOT)
     places = aligned.select("site", "layout_id", F.posexplode("slots").alias("place", "slot"))
-    verdict = F.struct("place", "content", "is_links", "templates")
     return (
         slots.join(places, spread_by=["layout_id"])
         .groupBy("layout_id")
         .agg(
-            F.collect_list(verdict).alias("verdicts"),
+            F.collect_list(F.struct("place", *wrappers.Verdict._fields)).alias("verdicts"),
             F.sum(1 + F.size("templates")).alias("cells"),
         )
     )
@@ -105,44 +155,58 @@ def _fillings(parsed: DataFrame, aligned: DataFrame) -> DataFrame:
         .select("site", "version", "slots", F.inline("fillings"))
         .withColumn("slot", F.get("slots", "place"))
         .withColumn("container_slot", F.get("slots", "container_place"))
-        .drop("slots", "place", "container_place")
+        .withColumn("unlinked", F.col("chars") - F.col("link_chars"))
+        .drop("slots", "place", "container_place", "link_chars")
     )
 
 
 def _slot_verdicts(fillings: DataFrame, scratch: Scratch) -> DataFrame:
     """The fields of :class:`wrappers.Verdict` for each slot that has text or paragraphs."""
-    text, pages = [*_SLOT, "text_hash"], F.count_distinct("version")
-    repeated = fillings.groupBy(text).agg(pages.alias("pages_with")).where("pages_with > 1")
-    is_links = F.sum("link_chars") > wrappers.LINK_SHARE * F.sum("chars")
-    totals = fillings.groupBy(_SLOT).agg(pages.alias("pages"), is_links.alias("is_links"))
-    repeated, totals = scratch.materialize(repeated), scratch.materialize(totals)
 
-    enough = F.greatest(F.lit(wrappers.TEMPLATE_PAGES), wrappers.TEMPLATE_SHARE * F.col("pages"))
+    def counted(key: list[str], prefix: str) -> DataFrame:
+        sums = (F.sum(name).alias(prefix + name) for name in ("chars", "unlinked"))
+        return fillings.groupBy(key).agg(F.count_distinct("version").alias(f"{prefix}pages"), *sums)
+
+    text = [*_SLOT, "text_hash"]
+    repeated = scratch.materialize(counted(text, "text_").where("text_pages > 1"))
+    totals = scratch.materialize(counted(_SLOT, ""))
+
+    is_template = F.col("text_pages") >= wrappers.TEMPLATE_SHARE * F.col("pages")
     # Nearly all pages have each template text, so a slot has about as many as one page puts in it.
-    templates = (
+    common = (
         Lookup(totals, _SLOT)
-        .join(repeated, spread_by=["text_hash"])
-        .where(F.col("pages_with") >= enough)
+        .join(repeated.where(F.col("text_pages") >= wrappers.TEMPLATE_PAGES), spread_by=text)
         .groupBy(_SLOT)
-        .agg(F.collect_list("text_hash").alias("templates"))
+        .agg(
+            F.collect_list(F.when(is_template, F.col("text_hash"))).alias("templates"),
+            F.sum(F.when(is_template, F.col("text_chars"))).alias("template_chars"),
+            F.sum("text_unlinked").alias("common"),
+        )
     )
-    varying = F.when(F.isnull("pages_with"), F.col("chars") - F.col("link_chars")).otherwise(0)
     contents = (
-        Lookup(repeated, text)
+        Lookup(repeated.select(*text, "text_pages"), text)
         .join(fillings, "left", spread_by=["version"])
         .groupBy("site", "container_slot", "version", "container")
-        .agg(F.sum(varying).alias("varying"))
+        .agg(F.sum(F.when(F.isnull("text_pages"), F.col("unlinked")).otherwise(0)).alias("varying"))
         .groupBy("site", "container_slot", "version")
         .agg(F.max("varying").alias("fullest"))
         .groupBy("site", F.col("container_slot").alias("slot"))
         .agg((F.sum("fullest") / F.count("*")).alias("content"))
     )
+    chars, unlinked = F.col("chars"), F.col("unlinked")
+    prose = F.try_divide(unlinked - F.col("common"), chars - F.col("template_chars"))
     return (
-        totals.join(templates, _SLOT, "left")
+        totals.join(common, _SLOT, "left")
         .join(contents, _SLOT, "full")
-        .withColumn("templates", F.coalesce("templates", F.array()))
-        .fillna({"content": 0.0, "is_links": False})
-        .drop("pages")
+        .fillna(0)
+        .select(
+            *_SLOT,
+            "pages",
+            "content",
+            F.zeroifnull(prose).alias("prose"),
+            (chars - unlinked > wrappers.LINK_SHARE * chars).alias("is_links"),
+            F.coalesce("templates", F.array()).alias("templates"),
+        )
     )
 
 
@@ -162,34 +226,43 @@ def _parse(
 
 
 def _parsed_fields(html: str) -> dict:
-    page = parse_page(html)
-    layout, places = wrappers.layout_of(page)
-    blocks = wrappers.outside_furniture(page)
+    page = wrappers.outside_furniture(parse_page(html))
+    layout, places = layout_of(page)
     numbers = {node: number for number, node in enumerate(page.nodes)}
 
     def filling(node: Node, text: str, link_chars: int) -> tuple:
-        container = wrappers.container_of(node)
-        position = places[node], numbers[container], places[container]
-        return *position, wrappers.text_hash(text), len(text), link_chars
+        container = numbers[node.container()]
+        position = places[numbers[node]], container, places[container]
+        return *position, signed_hash(text), len(text), link_chars
 
     return dict(
-        layout=layout,
-        version=wrappers.text_hash("\n".join(block.text for block in blocks)),
-        nodes=[(n.tag, n.css_class, numbers.get(n.parent), places[n]) for n in page.nodes],
-        blocks=[(numbers[node], text, link_chars) for node, text, link_chars in blocks],
-        fillings=[filling(*block) for block in blocks],
+        layout=json.dumps(layout, separators=(",", ":")),
+        version=signed_hash("\n".join(block.text for block in page.blocks)),
+        nodes=[
+            (node.tag, node.css_class, int(node.mark), numbers.get(node.parent), place)
+            for node, place in zip(page.nodes, places, strict=True)
+        ],
+        blocks=[(numbers[node], text, link_chars) for node, text, link_chars in page.blocks],
+        fillings=[filling(*block) for block in page.blocks],
     )
 
 
 def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[Rows]:
-    current, tree = None, None
-    for batch in batches:
-        slots = []
-        for site, layout in zip(batch["site"].to_pylist(), batch["layout"], strict=True):
-            if site != current:
-                current, tree = site, wrappers.SlotTree()
-            slots.append(tree.align(layout.as_py()))
-        yield batch.append_column("slots", pa.array(slots, pa.list_(pa.int32())))
+    """The rows of a part come together, its seeds first."""
+
+    def layouts(batch: pa.RecordBatch) -> Iterator[tuple[list, set[str]]]:
+        for layout, names in zip(batch["layout"], batch["own_names"], strict=True):
+            yield json.loads(layout.as_py()), set(names.as_py() or ())
+
+    for part in key_runs(batches, ["site", "part"]):
+        seeds, tree = [], None
+        for batch in part:
+            count = batch["is_seed"].true_count
+            seeds += layouts(batch[:count])
+            if len(own := batch[count:]):
+                tree = tree or SlotTree(seeds)
+                slots = [tree.align(*layout) for layout in layouts(own)]
+                yield own.append_column("slots", pa.array(slots, pa.list_(pa.int64())))
 
 
 def _extract(batches: Iterator[pa.RecordBatch], cohort_pages: int) -> Iterator[Rows]:
@@ -201,18 +274,13 @@ def _extract(batches: Iterator[pa.RecordBatch], cohort_pages: int) -> Iterator[R
 
 def _main_text(nodes: list[dict], blocks: list[dict], verdicts: list[dict]) -> str:
     by_place = {
-        row["place"]: wrappers.Verdict(row["content"], row["is_links"], frozenset(row["templates"]))
+        row.pop("place"): wrappers.Verdict(**row | {"templates": frozenset(row["templates"])})
         for row in verdicts
     }
     tree, by_node = [], {}
     for row in nodes:
         parent = tree[row["parent"]] if tree else None
-        node = Node(row["tag"], row["tag"], parent, row["css_class"])
-        if parent:
-            parent.children.append(node)
-            parent.has_headline |= node.tag == "h1"
-        tree.append(node)
-        by_node[node] = by_place.get(row["place"])
-    return wrappers.main_text(
-        [Block(tree[row["node"]], row["text"], row["link_chars"]) for row in blocks], by_node
-    )
+        tree.append(Node(row["tag"], parent, row["css_class"], row["mark"]))
+        by_node[tree[-1]] = by_place.get(row["place"])
+    texts = [Block(tree[row["node"]], row["text"], row["link_chars"]) for row in blocks]
+    return wrappers.main_text(Page(tree, texts), by_node)

@@ -1,14 +1,16 @@
-"""A page as a tree of block elements, with its text blocks in page order."""
+"""A page as a tree of block elements, of any depth, with its text blocks in page order."""
 
 from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 from typing import NamedTuple
 
+from seasonlake.llm.furniture import Mark, mark_of
+
 # Element categories of HTML.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = frozenset(
@@ -21,6 +23,8 @@ _UNSEEN = frozenset(
 )
 _IMPLIED = frozenset(["html", "head", "body"])
 HEADINGS = frozenset(["h1", "h2", "h3", "h4", "h5", "h6"])
+# Elements that are parts of a text, and so never the container of an article.
+PARTS = HEADINGS | frozenset("blockquote dd dl dt figcaption figure li ol p pre ul".split())
 # The open elements that a start tag ends, besides a paragraph.
 _ENDS = {
     "li": {"li"},
@@ -29,37 +33,31 @@ _ENDS = {
     "tr": {"td", "th", "tr"},
     **dict.fromkeys(HEADINGS, HEADINGS),
 }
-
-# Tags, ARIA roles, and words of class names and ids by which a page declares its furniture.
-_FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-_FURNITURE_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog form menu navigation search".split()
-)
-_FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie
-    cookies footer header masthead menu modal nav navbar navigation newsletter notice pagination
-    popup promo related replies share sidebar social sponsor sponsored subscribe widget""".split()
-)
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-# A name like "has-sidebar" describes what is beside an element, not what it is.
-_STATE = re.compile(r"(?<![a-z])(?:has|no|with|without)[-_]\S*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_WITHOUT_DIGITS = str.maketrans("", "", "0123456789")
 
-# Elements nested deeper become siblings, as in browsers. Their text is kept.
-_MAX_DEPTH = 100
 
-
-@dataclass(eq=False, slots=True)
+@dataclass(eq=False, repr=False, slots=True)
 class Node:
-    """A block element. Its ``label`` is its tag with the words, not digits, of its class and id."""
+    """A block element. Its ``name`` is its first class, or else its id, without digits."""
 
     tag: str
-    label: str
     parent: Node | None = None
     css_class: str = ""
-    is_furniture: bool = False
-    has_headline: bool = False
-    children: list[Node] = field(default_factory=list)
+    mark: Mark = Mark.NONE
+    name: str = ""
+    has_headline: bool = field(default=False, init=False)
+    children: list[Node] = field(default_factory=list, init=False)
+    depth: int = field(default=0, init=False)
+    # The nearest ancestor that is none of the PARTS, if this node is one of them.
+    part_of: Node | None = field(default=None, init=False)
+
+    def __post_init__(self):
+        if parent := self.parent:
+            parent.children.append(self)
+            parent.has_headline |= self.tag == "h1"
+            self.depth = parent.depth + 1
+            self.part_of = (parent.part_of or parent) if self.tag in PARTS else None
 
     def lineage(self) -> Iterator[Node]:
         """This node and its ancestors, upwards."""
@@ -68,6 +66,15 @@ class Node:
             yield node
             node = node.parent
 
+    def container(self) -> Node:
+        """The element that holds this node's text as one of its paragraphs."""
+        is_leaf = not self.children and self.parent and self.tag not in ("article", "main")
+        node = self.parent if is_leaf else self
+        node = node.part_of or node
+        # In a row of elements under a headline, one around a single paragraph is only its wrapping.
+        is_in_row = node.parent and node.parent.has_headline and len(node.parent.children) > 2
+        return node.parent if is_in_row and len(node.children) == 1 else node
+
 
 class Block(NamedTuple):
     """Text between two block boundaries, and how many of its characters are in links."""
@@ -83,12 +90,31 @@ class Page(NamedTuple):
     nodes: list[Node]
     blocks: list[Block]
 
+    def under(self, is_wanted: Callable[[Node], bool]) -> set[Node]:
+        """The wanted nodes and their descendants."""
+        found = set()
+        for node in self.nodes:
+            if node.parent in found or is_wanted(node):
+                found.add(node)
+        return found
+
+    def around(self, is_wanted: Callable[[Node], bool]) -> set[Node]:
+        """The wanted nodes and their ancestors."""
+        found = set()
+        for node in reversed(self.nodes):
+            if node in found or is_wanted(node):
+                found.update([node, node.parent or node])
+        return found
+
 
 def parse_page(html: str) -> Page:
-    """Never fails: unclosed elements end with their parent, and stray end tags are ignored."""
+    """Never fails: unclosed elements end with their parent, and stray end tags are ignored.
+
+    Only an anchor with an ``href`` is a link, and one that is never closed ends with its block.
+    """
     builder = _TreeBuilder()
     # Older versions of the parser raise on unknown marked sections, which HTML takes for comments.
-    builder.feed(html.removeprefix("﻿").replace("<![", "<!-["))
+    builder.feed(html.removeprefix("\N{BYTE ORDER MARK}").replace("<![", "<!-["))
     builder.close()
     builder.end_block()
     return builder.page
@@ -100,19 +126,22 @@ class _Open(NamedTuple):
     tag: str
     node: Node
     is_shown: bool
-    depth: int
     # Where the nearest block element is on the stack.
     block_at: int
+    # Whether an inline element with the name of furniture is open within that block.
+    is_marked: bool = False
 
 
 class _TreeBuilder(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        root = Node("body", "body")
+        root = Node("body")
         self.page = Page([root], [])
-        self._stack = [_Open("body", root, True, 0, 0)]
+        self._stack = [_Open("body", root, True, 0)]
         self._open_tags = Counter()
-        self._parts, self._link_chars, self._after_break = [], 0, False
+        # The first block after the one in which a link began that is still open.
+        self._link_from = None
+        self._begin_block()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _VOID:
@@ -123,6 +152,8 @@ class _TreeBuilder(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if not self._open_tags[tag]:
             return
+        if tag == "a":
+            self._end_link()
         # The end of an inline element does not end a block that began inside it.
         lowest = self._stack[-1].block_at if tag in _INLINE else 0
         for index in range(len(self._stack) - 1, lowest, -1):
@@ -133,13 +164,32 @@ class _TreeBuilder(HTMLParser):
     def handle_data(self, data: str) -> None:
         if self._stack[-1].is_shown:
             self._parts.append(data)
-            self._link_chars += len(" ".join(data.split())) if self._open_tags["a"] else 0
-            self._after_break = self._after_break and data.isspace()
+            if not data.isspace():
+                self._link_chars += len(" ".join(data.split())) if self._in_link else 0
+                self._has_unmarked |= not self._stack[-1].is_marked
+                self._after_break = False
 
     def end_block(self) -> None:
-        if self._parts and (text := " ".join("".join(self._parts).split())):
+        """Words within a sentence stay whatever their name; a block of marked words alone goes."""
+        if self._has_unmarked and (text := self._text()):
             self.page.blocks.append(Block(self._stack[-1].node, text, self._link_chars))
-        self._parts, self._link_chars, self._after_break = [], 0, False
+        if self._in_link:
+            self._link_from = len(self.page.blocks)
+        self._begin_block()
+
+    def _begin_block(self) -> None:
+        self._parts, self._link_chars = [], 0
+        self._in_link = self._has_unmarked = self._after_break = False
+
+    def _text(self) -> str:
+        return " ".join("".join(self._parts).split())
+
+    def _end_link(self) -> None:
+        """Only its end tag shows that a link was meant to reach over whole blocks."""
+        if (start := self._link_from) is not None:
+            blocks, self._link_chars = self.page.blocks, len(self._text())
+            blocks[start:] = [Block(node, text, len(text)) for node, text, _ in blocks[start:]]
+        self._in_link, self._link_from = False, None
 
     def _handle_void(self, tag: str) -> None:
         """One line break is white space; two in a row, or a rule, end the block."""
@@ -152,28 +202,26 @@ class _TreeBuilder(HTMLParser):
             self._after_break = True
 
     def _open(self, tag: str, attributes: dict[str, str]) -> None:
-        words, is_furniture, is_hidden = _declarations(tag, attributes)
         is_block = tag not in _INLINE and tag not in _UNSEEN
         if is_block:
             self._close_implied(tag)
         top = self._stack[-1]
         if is_block and top.is_shown:
             self.end_block()
-        if tag in _INLINE:
-            is_code = self._open_tags["pre"] or self._open_tags["code"]
-            is_shown = top.is_shown and not is_hidden and (bool(is_code) or not is_furniture)
-            opened = _Open(tag, top.node, is_shown, top.depth, top.block_at)
-        elif is_block and top.is_shown and not is_hidden:
-            parent = top.node if top.depth < _MAX_DEPTH else top.node.parent
-            label = " ".join([tag, *words])
-            node = Node(tag, label, parent, attributes.get("class", ""), is_furniture)
-            parent.children.append(node)
-            parent.has_headline |= tag == "h1"
+        if tag == "a":
+            self._in_link, self._link_from = "href" in attributes, None
+        is_shown = top.is_shown and tag not in _UNSEEN and not _is_hidden(attributes)
+        # The names of headings are made from their words, and those in code are of its syntax.
+        is_literal = top.node.tag in HEADINGS or self._open_tags["pre"] or self._open_tags["code"]
+        mark = Mark.NONE if tag in HEADINGS else mark_of(tag, attributes)
+        if is_block and is_shown:
+            node = Node(tag, top.node, attributes.get("class", ""), mark, _name(attributes))
             self.page.nodes.append(node)
-            opened = _Open(tag, node, True, top.depth + 1, len(self._stack))
+            self._stack.append(_Open(tag, node, True, len(self._stack)))
         else:
-            opened = _Open(tag, top.node, False, top.depth, len(self._stack))
-        self._stack.append(opened)
+            is_marked = top.is_marked or (mark >= Mark.NAMED and not is_literal)
+            block_at = top.block_at if tag in _INLINE else len(self._stack)
+            self._stack.append(_Open(tag, top.node, is_shown, block_at, is_marked))
         self._open_tags[tag] += 1
 
     def _close_implied(self, tag: str) -> None:
@@ -188,22 +236,17 @@ class _TreeBuilder(HTMLParser):
             self.end_block()
         while len(self._stack) > index:
             self._open_tags[self._stack.pop().tag] -= 1
+        self._in_link &= self._open_tags["a"] > 0
 
 
-def _declarations(tag: str, attributes: dict[str, str]) -> tuple[list[str], bool, bool]:
-    """The words of an element's class and id, and whether it says it is furniture or hidden."""
-    if not attributes:
-        return [], tag in _FURNITURE_TAGS, False
-    names = f"{attributes.get('class', '')} {attributes.get('id', '')}"
-    words = [word.lower() for word in _NAME_WORD.findall(_STATE.sub("", names))]
-    is_furniture = (
-        tag in _FURNITURE_TAGS
-        or attributes.get("role", "").lower() in _FURNITURE_ROLES
-        or not _FURNITURE_WORDS.isdisjoint(words)
-    )
-    is_hidden = (
+def _name(attributes: dict[str, str]) -> str:
+    names = f"{attributes.get('class', '')} {attributes.get('id', '')}".split(maxsplit=1)
+    return names[0].translate(_WITHOUT_DIGITS) if names else ""
+
+
+def _is_hidden(attributes: dict[str, str]) -> bool:
+    return bool(attributes) and (
         "hidden" in attributes
         or attributes.get("aria-hidden") == "true"
         or _HIDING_STYLE.search(attributes.get("style", "")) is not None
     )
-    return words, is_furniture, is_hidden

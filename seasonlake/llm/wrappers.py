@@ -1,25 +1,21 @@
-"""Wrapper induction: learning from pages of one site what is template and what is content.
+"""Applying a site's wrapper, which says what its pages have in each slot, to one page.
 
-The wrapper is a tree of slots. Each layout is aligned with it by simple tree matching; matched
-nodes fill their slot, and unmatched ones add slots. A text that nearly all pages have in one slot
-is template. The slots whose texts vary hold content, and the one with most of it holds the article.
+A text that nearly all pages have in one slot is template. The slots whose texts vary hold content.
+The container with most of it is the core of the article, and neighbours with varying prose continue
+it. An element with the name of furniture is judged by the same statistics: it goes if the site
+fills it with links or repeated text, and stays if it is varying prose within the article.
 
-Adverts, teasers and comments vary too. They are told from the article by lying outside that slot,
-by being mostly links on all pages, or by markup that says what they are.
+Adverts and comments vary as articles do. They are told by their markup, or by lying elsewhere.
 """
 
-from __future__ import annotations
-
-import json
 from collections import Counter, defaultdict
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
-from itertools import count
+from collections.abc import Iterable, Mapping
+from itertools import accumulate
 from typing import NamedTuple
 
-from xxhash import xxh3_64_intdigest
-
-from seasonlake.llm.html_tree import HEADINGS, Block, Node, Page
+from seasonlake.llm.furniture import Mark
+from seasonlake.llm.html_tree import HEADINGS, PARTS, Block, Node, Page
+from seasonlake.llm.slot_trees import signed_hash
 
 # A text is template if this share of the pages that fill its slot, and this many, have it there.
 TEMPLATE_SHARE = 0.8
@@ -27,290 +23,222 @@ TEMPLATE_PAGES = 3
 # A slot is navigation if more than this share of its text is in links.
 LINK_SHARE = 0.6
 
-# Elements that are parts of a text, and so never the container of an article.
-_PARTS = HEADINGS | frozenset("blockquote dd dl dt figcaption figure li ol p pre ul".split())
-
-
-class Repeat(NamedTuple):
-    """Siblings of the same shape, such as the paragraphs of an article, which share one slot."""
-
-    place: int
-    label: str
-    children: list[Repeat]
-
-
-@dataclass(eq=False, slots=True)
-class Slot:
-    """A place in a site's layouts. Siblings are kept by label, and ``rank`` gives their order."""
-
-    number: int
-    label: str
-    rank: tuple[int, ...] = ()
-    children: dict[str, list[Slot]] = field(default_factory=dict)
-
-    def candidates(self, repeats: list[Repeat]) -> list[Slot]:
-        """The children that could match, in order; the labels of other layouts cost nothing."""
-        labels = {repeat.label for repeat in repeats}
-        found = [slot for label in labels for slot in self.children.get(label, ())]
-        return sorted(found, key=lambda slot: slot.rank)
+# The varying characters that a neighbour needs, on average, to continue an article.
+_NEIGHBOUR_CHARS = 30
+# How many times more content a container under the name of furniture needs to be the article.
+_SUSPICION = 4
+# Elements that introduce what follows them, and are often the same in all articles.
+_CAPTIONS = HEADINGS | {"caption", "dt", "summary", "th"}
 
 
 class Verdict(NamedTuple):
-    """A slot's mean of varying text, whether it is mostly links, and its template texts' hashes."""
+    """What the ``pages`` of a site that have text in one slot have there.
+
+    ``content`` is the mean number of varying characters in the slot's paragraphs. ``templates`` are
+    the hashes of its template texts, and ``prose`` is the share of its other text that is neither
+    in links nor on ``TEMPLATE_PAGES`` pages.
+    """
 
+    pages: int
     content: float
+    prose: float
     is_links: bool
     templates: frozenset[int]
 
-    def is_template(self, text: str) -> bool:
-        return text_hash(text) in self.templates
-
-
-def text_hash(text: str) -> int:
-    """A signed 64-bit hash."""
-    return xxh3_64_intdigest(text.encode()) - 2**63
-
-
-def layout_of(page: Page) -> tuple[str, dict[Node, int]]:
-    """The page's repeats as a JSON list of labels and parents, and each node's place in it."""
-    shapes, numbers = {}, {}
-    for node in reversed(page.nodes):
-        alike = dict.fromkeys(shapes[child] for child in node.children)
-        shapes[node] = numbers.setdefault((node.label, *alike), len(numbers))
-    places, repeats = {}, {}
-    for node in page.nodes:
-        repeat = node.label, places.get(node.parent), shapes[node]
-        places[node] = repeats.setdefault(repeat, len(repeats))
-    return json.dumps([repeat[:2] for repeat in repeats], separators=(",", ":")), places
-
-
-class SlotTree:
-    """The slots of one site. Give it the longest layouts first, so that shorter ones fit in."""
-
-    def __init__(self):
-        self._numbers = count()
-        self._root = Slot(next(self._numbers), "body")
-
-    def align(self, layout: str) -> list[int]:
-        """The number of the slot that each place of a layout fills."""
-        repeats, filled = [], {}
-        for place, (label, parent) in enumerate(json.loads(layout)):
-            repeats.append(Repeat(place, label, []))
-            if parent is not None:
-                repeats[parent].children.append(repeats[-1])
-        self._absorb(self._root, repeats[0], filled)
-        return [filled[repeat.place] for repeat in repeats]
-
-    def _match(self, slot: Slot, repeat: Repeat) -> int:
-        """Simple tree matching: the size of the largest order-keeping, top-down mapping."""
-        if slot.label != repeat.label:
-            return 0
-        if not slot.children or not repeat.children:
-            return 1
-        return 1 + self._table(slot.candidates(repeat.children), repeat.children)[-1][-1]
-
-    def _table(self, slots: list[Slot], repeats: list[Repeat]) -> list[list[int]]:
-        """The best total match of every prefix of ``slots`` with every prefix of ``repeats``."""
-        table = [[0] * (len(repeats) + 1)]
-        for slot in slots:
-            above, row = table[-1], [0]
-            for index, repeat in enumerate(repeats):
-                matched = above[index] + self._match(slot, repeat)
-                row.append(max(row[-1], above[index + 1], matched))
-            table.append(row)
-        return table
-
-    def _absorb(self, slot: Slot, parent: Repeat, filled: dict[int, int]) -> None:
-        """Align the subtree of ``parent`` with that of ``slot``, adding slots for what is new."""
-        filled[parent.place] = slot.number
-        slots, repeats = slot.candidates(parent.children), list(parent.children)
-        table = self._table(slots, repeats)
-        while repeats:
-            best = table[len(slots)][len(repeats)]
-            if slots and best == table[len(slots) - 1][len(repeats)]:
-                slots.pop()
-                continue
-            repeat = repeats.pop()
-            if best == table[len(slots)][len(repeats)]:
-                # A new slot ranks directly after the matched one before it.
-                number, before = next(self._numbers), slots[-1].rank if slots else ()
-                child = Slot(number, repeat.label, (*before, -number))
-                slot.children.setdefault(child.label, []).append(child)
-            else:
-                child = slots.pop()
-            self._absorb(child, repeat, filled)
-
-
-@dataclass(eq=False, slots=True)
-class _Tally:
-    """What the aligned pages had directly in one slot."""
-
-    pages: int = 0
-    pages_with: Counter[str] = field(default_factory=Counter)
-    chars: int = 0
-    link_chars: int = 0
-    # For each page with paragraphs in this slot, their characters of varying text. Of a slot that a
-    # page fills many times, as comments do, only the fullest filling counts.
-    contents: list[int] = field(default_factory=list)
-
-    def verdict(self) -> Verdict:
-        enough = max(TEMPLATE_PAGES, TEMPLATE_SHARE * self.pages)
-        templates = [text for text, pages in self.pages_with.items() if pages >= enough]
-        return Verdict(
-            sum(self.contents) / max(len(self.contents), 1),
-            self.link_chars > LINK_SHARE * self.chars,
-            frozenset(map(text_hash, templates)),
-        )
-
-
-class Wrapper:
-    """The induction for ``pages`` that fit in one process. Copies of a page count once."""
-
-    def __init__(self, pages: Sequence[Page]):
-        folded = [layout_of(page) for page in pages]
-        layouts = sorted({layout for layout, _ in folded}, key=lambda text: (-len(text), text))
-        tree, tallies = SlotTree(), defaultdict(_Tally)
-        aligned = {layout: tree.align(layout) for layout in layouts}
-        self._slots = {
-            node: tallies[aligned[layout][place]]
-            for layout, places in folded
-            for node, place in places.items()
-        }
-        self._blocks = [outside_furniture(page) for page in pages]
-        versions = {}
-        for _, blocks in sorted(enumerate(self._blocks), key=lambda page: folded[page[0]][0]):
-            versions.setdefault(tuple(block.text for block in blocks), blocks)
-        for blocks in versions.values():
-            self._count_texts(blocks)
-        for blocks in versions.values():
-            self._count_content(blocks)
-
-    def main_texts(self) -> list[str]:
-        """The :func:`main_text` of each page."""
-        by_slot = {slot: slot.verdict() for slot in set(self._slots.values())}
-        verdicts = {node: by_slot[slot] for node, slot in self._slots.items()}
-        return [main_text(blocks, verdicts) for blocks in self._blocks]
-
-    def _count_texts(self, blocks: list[Block]) -> None:
-        texts = defaultdict(set)
-        for block in blocks:
-            slot = self._slots[block.node]
-            texts[slot].add(block.text)
-            slot.chars += len(block.text)
-            slot.link_chars += block.link_chars
-        for slot, found in texts.items():
-            slot.pages += 1
-            slot.pages_with.update(found)
-
-    def _count_content(self, blocks: list[Block]) -> None:
-        varying = [block for block in blocks if self._slots[block.node].pages_with[block.text] == 1]
-        chars, fullest = _prose_by_container(varying), Counter()
-        for container in _prose_by_container(blocks):
-            slot = self._slots[container]
-            fullest[slot] = max(fullest[slot], chars[container])
-        for slot, most in fullest.items():
-            slot.contents.append(most)
-
-
-def main_text(blocks: list[Block], verdicts: Mapping[Node, Verdict]) -> str:
-    """The article among a page's blocks, joined by blank lines."""
-    return "\n\n".join(_content(_article(blocks, verdicts), verdicts))
-
-
-def _article(blocks: list[Block], verdicts: Mapping[Node, Verdict]) -> list[Block]:
-    """The blocks in the container whose slot has most content, from the headline on."""
-    for tag in ("main", "article"):
-        marked = [b for b in blocks if any(node.tag == tag for node in b.node.lineage())]
-        blocks = marked if 4 * _chars(marked) >= _chars(blocks) or _has_h1(marked) else blocks
-    if not blocks:
-        return []
-    own = _prose_by_container(blocks)
-    region = _widen(max(own, key=lambda node: (verdicts[node].content, own[node])))
-    inside = [index for index, block in enumerate(blocks) if region in block.node.lineage()]
-    start, stop = inside[0], inside[-1] + 1
-    if region.tag != "article" and not _has_h1(blocks[start:stop]):
-        headlines = [
-            index
-            for index, block in enumerate(blocks[:start])
-            if block.node.tag == "h1" or (block.node.tag in HEADINGS and index == start - 1)
-            if not verdicts[block.node].is_template(block.text)
-        ]
-        start = max(headlines, key=lambda at: (blocks[at].node.tag == "h1", at), default=start)
-    return blocks[start:stop]
 
+def outside_furniture(page: Page) -> Page:
+    """The page without the blocks of elements that declare themselves furniture.
 
-def _content(article: list[Block], verdicts: Mapping[Node, Verdict]) -> list[str]:
-    """The texts of an article that are neither navigation nor template."""
-    blocks = [b for b in article if b.node.tag in HEADINGS or not verdicts[b.node].is_links]
-    varying = [block for block in blocks if not verdicts[block.node].is_template(block.text)]
-    # Pages that agree in their opening and in most of their text are versions of one article.
-    is_version = varying[:1] != blocks[:1] and 2 * _chars(varying) < _chars(blocks)
-    kept = blocks if is_version and not _has_h1(varying) else varying
-    return [block.text for block in kept]
+    The header of an article is none. Nor is an element, like a form around a whole page, that wraps
+    the article, or its title with most of the text.
+    """
+    chars = Counter()
+    for block in page.blocks:
+        chars[block.node] += len(block.text) - block.link_chars
+    for node in reversed(page.nodes[1:]):
+        chars[node.parent] += chars[node]
+    with_h1 = page.around(lambda node: node.tag == "h1")
+    with_heading = page.around(lambda node: node.tag in HEADINGS)
+    in_article = page.under(lambda node: node.tag in ("article", "main"))
+    with_article = page.around(lambda n: n.tag == "main" or (n.tag == "article" and n in with_h1))
+
+    def is_furniture(node: Node) -> bool:
+        if node.mark != Mark.DECLARED or node in with_article:
+            return False
+        has_most = 2 * chars[node] > chars[page.nodes[0]]
+        if node.tag == "header":
+            return not (node in with_heading and node in in_article)
+        if node.tag == "article":
+            return not (node in with_heading and has_most)
+        return not (node in with_h1 and (node in in_article or (has_most and not with_article)))
 
+    furniture = page.under(is_furniture)
+    return Page(page.nodes, [block for block in page.blocks if block.node not in furniture])
 
-def _chars(blocks: list[Block]) -> int:
-    return sum(len(block.text) for block in blocks)
 
+def main_text(page: Page, verdicts: Mapping[Node, Verdict]) -> str:
+    """The article among the blocks of :func:`outside_furniture`, joined by blank lines."""
+    suspects = page.under(lambda node: Mark.NONE < node.mark < Mark.DECLARED)
+    for tag in ("main", "article"):
+        inside = page.under(lambda node, tag=tag: node.tag == tag)
+        marked = [block for block in page.blocks if block.node in inside]
+        rest = [b for b in page.blocks if b.node not in inside and b.node not in suspects]
+        if marked and (3 * _chars(marked) >= _chars(rest) or _has_h1(marked)):
+            page = Page(page.nodes, marked)
+    return "\n\n".join(block.text for block in _Reading(page, verdicts, suspects).article())
 
-def _has_h1(blocks: list[Block]) -> bool:
-    return any(block.node.tag == "h1" for block in blocks)
 
+def _chars(blocks: Iterable[Block]) -> int:
+    return sum(len(block.text) for block in blocks)
 
-def container_of(node: Node) -> Node:
-    """The element that holds a block as one of its paragraphs."""
-    if not node.children and node.parent and node.tag not in ("article", "main"):
-        node = node.parent
-    while node.tag in _PARTS:
-        node = node.parent
-    # In a row of elements under a headline, one around a single paragraph is only its wrapping.
-    is_in_row = node.parent and node.parent.has_headline and len(node.parent.children) > 2
-    return node.parent if is_in_row and len(node.children) == 1 else node
 
+def _has_h1(blocks: Iterable[Block]) -> bool:
+    return any(block.node.tag == "h1" for block in blocks)
 
-def _prose_by_container(blocks: list[Block]) -> Counter[Node]:
-    """The characters outside links that each container has in its own paragraphs."""
-    chars = Counter()
-    for block in blocks:
-        chars[container_of(block.node)] += len(block.text) - block.link_chars
-    return chars
 
+def _spans(page: Page) -> dict[Node, range]:
+    """The positions of the blocks in each node that has any."""
+    starts, stops = {}, {}
+    for at, block in enumerate(page.blocks):
+        starts.setdefault(block.node, at)
+        stops[block.node] = at + 1
+    for node in reversed(page.nodes[1:]):
+        if node in starts:
+            starts[node.parent] = min(starts[node], starts.get(node.parent, starts[node]))
+            stops[node.parent] = max(stops[node], stops.get(node.parent, 0))
+    return {node: range(start, stops[node]) for node, start in starts.items()}
+
+
+class _Reading:
+    """One page under its site's verdicts. Blocks are referred to by their positions."""
+
+    def __init__(self, page: Page, verdicts: Mapping[Node, Verdict], suspects: set[Node]):
+        self._page, self._blocks, self._spans = page, page.blocks, _spans(page)
+        self._verdicts, self._suspects = verdicts, suspects
+        self._containers = [block.node.container() for block in page.blocks]
+        self._is_template = [signed_hash(b.text) in verdicts[b.node].templates for b in page.blocks]
+        # By how many characters a block's varying prose exceeds the rest of it.
+        self._leads = [
+            0 if node.tag in HEADINGS else len(text) * (2 * verdicts[node].prose * (not fixed) - 1)
+            for (node, text, _), fixed in zip(page.blocks, self._is_template, strict=True)
+        ]
 
-def _widen(container: Node) -> Node:
-    """The whole of which a container is a section: its article, or the parent of its likes."""
-    for node in container.lineage():
-        if node.tag == "article":
-            return node
+    def article(self) -> list[Block]:
+        if not (core := self._core()):
+            return []
+        cleared = set(core.lineage())
+        if self._suspects:
+            self._suspects = self._page.under(
+                lambda node: Mark.NONE < node.mark < Mark.DECLARED and node not in cleared
+            )
+        if whole := next((node for node in core.lineage() if node.tag == "article"), None):
+            span = self._spans[whole]
+        else:
+            span = self._from_headline(self._with_neighbours(_with_likes(core)))
+        return self._content(self._without_furniture(span, is_marked_article=bool(whole)))
+
+    def _core(self) -> Node | None:
+        """The container whose slot has most content, then with most text, then the first."""
+        own = Counter()
+        for at, (_, text, link_chars) in enumerate(self._blocks):
+            own[self._containers[at]] += 0 if self._is_template[at] else len(text) - link_chars
+        if self._suspects:
+            titled = self._page.around(lambda node: node.tag in HEADINGS)
+            barred = self._page.under(lambda node: node.mark == Mark.NAMED and node not in titled)
+            if any(self._is_headline(at) for at in range(len(self._blocks))):
+                with_h1 = self._page.around(lambda node: node.tag == "h1")
+                barred |= self._page.under(lambda it: it.mark == Mark.NAMED and it not in with_h1)
+            free = {block.node.container() for block in self._blocks if block.node not in barred}
+            own = {node: chars for node, chars in own.items() if node in free}
+
+        def weight(node: Node) -> tuple[float, int]:
+            doubt = _SUSPICION if node in self._suspects else 1
+            return self._verdicts[node].content / doubt, own[node]
+
+        return max(own, key=weight, default=None)
+
+    def _is_headline(self, at: int, tags: Iterable[str] = ("h1",)) -> bool:
+        """Under the name of furniture, a heading must be known to vary."""
+        node = self._blocks[at].node
+        is_credible = node not in self._suspects or self._verdicts[node].pages >= TEMPLATE_PAGES
+        return node.tag in tags and is_credible and not self._is_template[at]
+
+    def _with_neighbours(self, node: Node) -> range:
+        """Take in the prose of containers that lie beside ``node``, and no deeper than it.
+
+        Threads of comments lie deeper. The search goes on upwards as long as it takes in all text.
+        """
+        span, depth = self._spans[node], node.depth
+        headlines = [at for at in range(len(self._blocks)) if self._is_headline(at)]
+        earliest = max((at for at in headlines if at < span.stop), default=-1)
+        for parent in node.lineage():
+            if (whole := self._spans[parent]) == span:
+                continue
+            groups, before = defaultdict(list), range(max(whole.start, earliest), span.start)
+            for at in (*before, *range(span.stop, whole.stop)):
+                container, own = self._containers[at], self._blocks[at].node
+                if container.depth <= depth and (container is not parent or own.tag in PARTS):
+                    groups[container] += [at] * (max(own.mark, container.mark) < Mark.NAMED)
+            for container, group in groups.items():
+                has_content = self._verdicts[container].content >= _NEIGHBOUR_CHARS
+                if has_content and sum(self._leads[at] for at in group) > 0:
+                    span = range(min(span.start, group[0]), max(span.stop, group[-1] + 1))
+            if span != whole or earliest in span:
+                break
+            depth = parent.depth
+        return span
+
+    def _from_headline(self, span: range) -> range:
+        """Start at the nearest main heading before the span, or at any heading directly before."""
+        if _has_h1(self._blocks[at] for at in span):
+            return span
+        starts = [at for at in range(span.start) if self._is_headline(at)]
+        if not starts and span.start and self._is_headline(span.start - 1, HEADINGS):
+            starts = [span.start - 1]
+        return range(max(starts, default=span.start), span.stop)
+
+    def _without_furniture(self, span: range, is_marked_article: bool) -> list[int]:
+        """Drop the suspects that are no varying prose, and clearly named ones at the edges."""
+        if not self._suspects:
+            return list(span)
+        leads = [0, *accumulate(self._leads)]
+        plain = [at for at in span if self._blocks[at].node not in self._suspects]
+
+        def is_furniture(node: Node) -> bool:
+            if not node.mark or node not in self._suspects or not (own := self._spans.get(node)):
+                return False
+            is_known = self._verdicts[self._blocks[own[-1]].node].pages >= TEMPLATE_PAGES
+            is_within = (plain and plain[0] < own.start < plain[-1]) or (
+                is_marked_article and (is_known or node.tag == "section")
+            )
+            return leads[own.stop] < leads[own.start] or (node.mark == Mark.NAMED and not is_within)
+
+        def is_title(at: int) -> bool:
+            return at == span.start and self._blocks[at].node.tag in HEADINGS
+
+        furniture = self._page.under(is_furniture)
+        return [at for at in span if self._blocks[at].node not in furniture or is_title(at)]
+
+    def _content(self, article: list[int]) -> list[Block]:
+        """Drop navigation and template, but no constant caption between varying blocks."""
+        nodes = ((at, self._blocks[at].node) for at in article)
+        shown = [at for at, it in nodes if it.tag in HEADINGS or not self._verdicts[it].is_links]
+        varying = [at for at in shown if not self._is_template[at]]
+        blocks, own = ([self._blocks[at] for at in chosen] for chosen in (shown, varying))
+        # Pages that agree in their opening and in most of their text are versions of one article.
+        if own[:1] != blocks[:1] and 2 * _chars(own) < _chars(blocks) and not _has_h1(own):
+            return blocks
+        kept = set(varying)
+        for at in reversed(article):
+            if at + 1 in kept and at > varying[0] and self._blocks[at].node.tag in _CAPTIONS:
+                kept.add(at)
+        return [self._blocks[at] for at in sorted(kept)]
+
+
+def _with_likes(container: Node) -> Node:
+    """The parent of a container that is one of several sections, or else the container itself."""
     is_named = container.tag == "section" or container.css_class
     siblings = container.parent.children if container.parent and is_named else []
     kind = container.tag, container.css_class
     has_likes = sum((node.tag, node.css_class) == kind for node in siblings) > 1
     return container.parent if has_likes else container
-
-
-def outside_furniture(page: Page) -> list[Block]:
-    """The blocks that are in no element that declares itself furniture.
-
-    The header of an article is none. Nor is an element, like a form around a whole page, that wraps
-    the headline together with an article or with most of the text.
-    """
-    chars, wraps_article, wraps_headline = Counter(), set(), set()
-    for block in page.blocks:
-        chars[block.node] += len(block.text) - block.link_chars
-    for node in reversed(page.nodes[1:]):
-        chars[node.parent] += chars[node]
-        if node.tag == "h1" or node in wraps_headline:
-            wraps_headline.add(node.parent)
-        is_article = node.tag == "main" or (node.tag == "article" and node in wraps_headline)
-        if is_article or node in wraps_article:
-            wraps_article.update([node, node.parent])
-    furniture, in_article, half = set(), set(), chars[page.nodes[0]] / 2
-    for node in page.nodes[1:]:
-        if node.tag in ("article", "main") or node.parent in in_article:
-            in_article.add(node)
-        has_headline = node in wraps_headline or node.tag == "h1"
-        is_wrapper = node.tag != "header" and not wraps_article and chars[node] > half
-        is_exempt = node in wraps_article or (has_headline and (node in in_article or is_wrapper))
-        if node.parent in furniture or (node.is_furniture and not is_exempt):
-            furniture.add(node)
-    return [block for block in page.blocks if block.node not in furniture]

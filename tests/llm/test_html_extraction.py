@@ -1,6 +1,8 @@
 """All pages here are made up, the broken ones too."""
 
 import random
+import re
+from string import ascii_lowercase
 
 import pyarrow as pa
 import pytest
@@ -8,16 +10,86 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from seasonlake.llm.html_extraction import extract_main_text
-from seasonlake.llm.html_tree import parse_page
-from seasonlake.llm.wrappers import Wrapper
+from seasonlake.storage.scratch import Scratch
 from tests.compare import bag
 from tests.llm.corpus import prose, table, with_clashes
+from tests.llm.plain_wrapper import extract
 
 PAGES = pa.schema({"page_id": pa.int64(), "url": pa.string(), "html": pa.string()})
 
-
-def extract(*pages: str) -> list[str]:
-    return Wrapper([parse_page(html) for html in pages]).main_texts()
+# Each is the markup of one host. + is a varying text of the article and - one outside it, @ is a
+# word that only this page has, and [brackets] hold a constant text of the article.
+SITES = {
+    "topic in a class": '<article class="post tag-cookies"><h2>+</h2><p>+<p>+</article><p>-',
+    "sponsored article": '<nav>-</nav><article class="post sponsored"><h2>+</h2><p>+</article>',
+    "header of an article": "<header>-</header><article><header><h2>+</h2></header><p>+</article>",
+    "topics in ids": """<article><h1>+</h1><p>+<h2 id="related-work">[Related work]</h2><p>+
+        <section id="social-impact"><p>+</section><section id="cookies"><p>+</section></article>""",
+    "topics in ids of plain divs": """<div><h1>+</h1><p>+<p class=notice>+<p>+
+        <div id="social-impact"><h2>+</h2><p>+</div></div><div class="cookie-bar"><p>-</div>""",
+    "unclosed anchor": "<a name=top><div><h1>+</h1><p>+<p>+</div>",
+    "unclosed link": "<a href=/>Home<div><h1>+</h1><p>+<p>+</div><a href=/up>Up</a>",
+    "links around blocks": "<div><h1>+</h1><p>+</p><a href=/x><div class=card><p>-<p>-</div></a>",
+    "body in two divs": """<div><div class=lead><p>+</div><div class=ad>-</div>
+        <div class=rest><p>+<p>+<p>+</div><div class=legal><p>All rights are reserved by the owners
+        of this site, for ever.</div></div>""",
+    "body in wrapped divs": "<div class=a><div><p>+<p>+</div></div><div class=b><div><p>+",
+    "unclosed divs": "<div><p>+<div><p>+<div><p>+<p>+<div><p>+<footer>-",
+    "shared captions": """<div><h1>+</h1><p>+<h2>[Ingredients]</h2><ul><li>+<li>+</ul>
+        <table><tr><th>[Time]<td>+</table><h2>More</h2><ol><li><a href=/>-</a></ol></div>""",
+    "own ids": '<div id="post-@"><h1>+</h1><p id=@>+<p id=@>+<p id=@>Tell your friends!</div>',
+    "own classes": '<div class="@ @"><div class="story @"><p>+<p>Tell your friends!</div></div>',
+    "furniture within the article": """<article><div class=entry-header><h2>+</h2></div><p>+
+        <div class=share-buttons><p>Pass it on</div><p>+<div class=ad-slot>-</div><p>+
+        <div class=related-reading><h3>-</h3><p><a href=/>-</a></div>
+        <div class=reader-comments><p>-</div></article>""",
+    "misnamed wrapper": """<div><h1>The Site</h1></div>
+        <div class=content-menu-wrap><h2>+</h2><p>+<p>+</div>""",
+    "varying furniture without names": "<div>-</div><div><h1>+</h1><p>+<p>+</div><div>-</div>",
+    **{
+        f"depth {depth}": "<div>" * depth + "<aside><p>-</aside><h1>+</h1><p>+<p>Bye<footer><p>-"
+        for depth in (10, 5_000)
+    },
+}
+
+
+def filled(markup: str, rng: random.Random) -> tuple[str, str]:
+    """A page of one of the ``SITES``, and its article."""
+    article = []
+
+    def fill(found: re.Match) -> str:
+        if found[0] == "@":
+            return "".join(rng.choices(ascii_lowercase, k=9))
+        text = found[1] or prose(rng, rng.randrange(20, 30))
+        article.extend([text] * (found[0] != "-"))
+        return re.sub(r" (\w+) ", r' <span class="share-price">\1</span> ', text, count=1)
+
+    return re.sub(r"@|(?<=>)[+-]|\[(.*?)\]", fill, markup), "\n\n".join(article)
+
+
+@pytest.fixture(scope="module")
+def extracted_sites(spark) -> dict[str, list[tuple[str, str]]]:
+    """For each of the ``SITES``, the extracted and the true article of eight pages."""
+    rng = random.Random(39)
+    made = [(name, *filled(markup, rng)) for name, markup in SITES.items() for _ in range(8)]
+    rows = [(n, f"https://site{n // 8}.example/{n}", html) for n, (_, html, _) in enumerate(made)]
+    with Scratch(spark) as scratch:
+        found = extract_main_text(table(spark, rows, PAGES), part_layouts=3, scratch=scratch)
+        texts = dict(found.select("page_id", "text").collect())
+    return {
+        site: [(texts[n], article) for n, (name, _, article) in enumerate(made) if name == site]
+        for site in SITES
+    }
+
+
+@pytest.mark.parametrize("site", SITES)
+def test_the_whole_article_and_nothing_else(extracted_sites, site):
+    found, articles = zip(*extracted_sites[site], strict=True)
+    assert found == articles
+
+
+def test_of_containers_that_tie_the_first_is_the_article():
+    assert extract("<div class=a><p>one</div><div class=b><p>two</div>") == ["one"]
 
 
 def unmarked_page(rng: random.Random) -> tuple[str, str]:
@@ -106,14 +178,14 @@ def test_hosts_in_cohorts_with_odd_rows(spark, no_broadcast):
     assert bag(extract_main_text(with_clashes(table(spark, rows, PAGES)), 30)) == expected
 
 
-def texts_on_one_host(spark, pages, cohort_pages: int) -> list[str]:
+def texts_on_one_host(spark, pages, size: int) -> list[str]:
     rows = [(n, f"https://large.example/{n}", html) for n, html in enumerate(pages)]
-    found = extract_main_text(table(spark, rows, PAGES).repartition(3), cohort_pages)
+    found = extract_main_text(table(spark, rows, PAGES).repartition(3), size, size)
     return [row.text for row in sorted(found.collect())]
 
 
-@pytest.mark.parametrize("cohort_pages", [7, 100, 1_000])
-def test_a_rare_layout_of_a_large_host_at_any_cohort_size(spark, cohort_pages):
+@pytest.mark.parametrize("size", [2, 100, 1_000])
+def test_a_rare_layout_of_a_large_host_at_any_size_of_cohorts_and_parts(spark, size):
     rng = random.Random(17)
     rare = (
         "<div class=story><p>{}<p>Printed on recycled pixels.</div>"
@@ -122,7 +194,7 @@ def test_a_rare_layout_of_a_large_host_at_any_cohort_size(spark, cohort_pages):
     made = [unmarked_page(rng) for _ in range(396)]
     made += [(rare.format(story), story) for story in [prose(rng, 40) for _ in range(4)]]
     pages, articles = zip(*made, strict=True)
-    assert texts_on_one_host(spark, pages, cohort_pages) == list(articles)
+    assert texts_on_one_host(spark, pages, size) == list(articles)
 
 
 def test_a_host_of_many_layouts_is_judged_as_by_one_wrapper(spark):
