@@ -3,6 +3,7 @@
 ``rows`` have an ``item``, its ``node`` and ``copies``, ``n_shingles`` and the ``shingles``.
 """
 
+import math
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,6 +20,10 @@ _HOT_ROWS = 1_000
 _MAX_HOT_GRAMS = 500_000
 # The lowest hashes of a row by which it finds its like.
 _MARKS = 8
+# Piles that fill less of a block than this share blocks with others.
+_SMALL_PILE = 1 / 8
+# The families that one task pairs with all others that have the same n-gram.
+_SLICE_FAMILIES = 128
 
 _CLIQUES = schema(item=LONG, node=LONG, parent=LONG, links=LONG)
 
@@ -27,7 +32,8 @@ def prefixes_of(rows: DataFrame, similarity: Similarity, scratch: Scratch) -> Da
     """Each row's ``prefix``, its rarest n-grams, and a ``leader`` that alike rows tend to share.
 
     Under any one order of the n-grams, two linked rows share an element of both prefixes. It is
-    even in the shorter ``head`` of the prefix of the smaller row, which must share more of itself.
+    even in the shorter head of the prefix of the smaller row, which must share more of itself. The
+    ``anchor`` is the commonest n-gram of the head, and so the one that brings most partners.
     N-grams of a single row count towards the lengths of both, and are then left out.
     """
     size, shared = F.col("n_shingles"), F.size("shared")
@@ -36,6 +42,9 @@ def prefixes_of(rows: DataFrame, similarity: Similarity, scratch: Scratch) -> Da
         return (most_unshared(size, share) + 1 - (size - shared)).cast("int")
 
     common = F.slice("shared", F.least(length(similarity.exact) + 1, shared), shared)
+    head = F.slice("shared", 1, F.greatest(length(similarity.of_mean_size), F.lit(1)))
+    commonest = F.array_position(head["rows"], F.array_max(head["rows"]))
+    anchor = F.element_at("shared", commonest.cast("int"))["shingle"]
     prefixes = scratch.materialize(
         _shared_by_rarity(rows, scratch)
         .join(rows.select("item", size), "item")
@@ -43,16 +52,17 @@ def prefixes_of(rows: DataFrame, similarity: Similarity, scratch: Scratch) -> Da
         .select(
             "item",
             size,
-            F.slice("shared", 1, length(similarity.exact)).alias("prefix"),
-            length(similarity.of_mean_size).alias("head"),
-            F.slice(F.sort_array(common), 1, _MARKS).alias("marks"),
+            shared.alias("n_shared"),
+            F.slice("shared.shingle", 1, length(similarity.exact)).alias("prefix"),
+            anchor.alias("anchor"),
+            F.slice(F.sort_array(common["shingle"]), 1, _MARKS).alias("marks"),
         )
     )
     return _with_leaders(prefixes, similarity, scratch)
 
 
 def _shared_by_rarity(rows: DataFrame, scratch: Scratch) -> DataFrame:
-    """For each item, its n-grams that are ``shared`` with another row, from the rarest."""
+    """For each item, the ``rows`` and ``shingle`` of its ``shared`` n-grams, from the rarest."""
     entries = rows.select("item", F.explode("shingles").alias("shingle"))
     total = rows.agg(F.sum("n_shingles")).first()[0] or 0
     hot = scratch.materialize(
@@ -69,7 +79,7 @@ def _shared_by_rarity(rows: DataFrame, scratch: Scratch) -> DataFrame:
         .where(F.col("entry.rows") > 1)
         .repartition("item")
         .groupBy("item")
-        .agg(F.sort_array(F.collect_list("entry"))["shingle"].alias("shared"))
+        .agg(F.sort_array(F.collect_list("entry")).alias("shared"))
     )
 
 
@@ -149,59 +159,107 @@ def cliques_of(
 def tiles_of(
     prefixes: DataFrame, cliques: DataFrame, similarity: Similarity, scratch: Scratch
 ) -> DataFrame:
-    """The pairs of blocks (``low``, ``high``) to multiply, with each ``item`` that they need.
+    """The pairs of blocks (``low``, ``high``) that may hold a link, with each ``item`` they need.
 
     The blocks of one clique form a *family*, within which nothing is left to find. Any other block
-    is a family of its own.
+    is a family of its own. Only ids move here.
     """
-    cells = scratch.materialize(_cells(prefixes, cliques, similarity, scratch))
-    others = cells.drop("items").withColumnsRenamed(
-        {name: f"other_{name}" for name in cells.columns if name != "shingle"}
-    )
+    cells = scratch.materialize(_cells(_blocks(prefixes, cliques, similarity, scratch), similarity))
     own, other = F.col("block"), F.col("other_block")
-    has_inner_pairs = (F.col("family") == own) & (F.size("items") > 1)
+    within = (
+        cells.where((F.col("family") == own) & (F.size("items") > 1))
+        .where(F.col("smallest") <= F.col("reach"))
+        .select(own, own.alias("other_block"), F.explode("items").alias("item"))
+        .distinct()
+    )
+    wishes = scratch.materialize(_wishes(cells, scratch))
+    both = ["family", "other_family"]
+    answers = wishes.select(*reversed(both), own).toDF(*both, "other_block").distinct()
+    across = wishes.join(answers, both).select(within.columns)
+    pair = F.least(own, other).alias("low"), F.greatest(own, other).alias("high")
+    return scratch.materialize(within.union(across).select(*pair, own, "item"))
+
+
+def _wishes(cells: DataFrame, scratch: Scratch) -> DataFrame:
+    """For each ``item``, every ``other_family`` that has a prefix n-gram of it within reach."""
+    families = cells.groupBy("shingle", F.col("family").alias("other_family")).agg(
+        F.min("smallest").alias("other_smallest"), F.max("reach").alias("other_reach")
+    )
+    slices = (
+        families.groupBy("shingle")
+        .count()
+        .where(F.col("count") > 1)
+        .select("shingle", F.ceil(F.col("count") / _SLICE_FAMILIES).alias("slices"))
+    )
+    slices = scratch.materialize(slices)
+    every_slice = F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
+    others = families.join(slices, "shingle").withColumn("slice", every_slice)
     return (
-        cells.join(others.select("shingle", "other_family").distinct(), "shingle")
-        .where((F.col("family") != F.col("other_family")) | has_inner_pairs)
-        .join(others, ["shingle", "other_family"])
-        .where(F.col("in_head") | F.col("other_in_head"))
-        .where(reaches(F.col("largest"), similarity.exact, F.col("other_smallest")))
-        .where(reaches(F.col("other_largest"), similarity.exact, F.col("smallest")))
-        .select(
-            F.least(own, other).alias("low"),
-            F.greatest(own, other).alias("high"),
-            own,
-            F.explode("items").alias("item"),
-        )
+        cells.join(slices, "shingle")
+        .withColumn("slice", F.pmod("block", "slices"))
+        .join(others, ["shingle", "slice"])
+        .where(F.col("family") != F.col("other_family"))
+        .where("smallest <= other_reach AND other_smallest <= reach")
+        .select("family", "block", "other_family", F.explode("items").alias("item"))
         .distinct()
     )
 
 
-def _cells(
+def _blocks(
     prefixes: DataFrame, cliques: DataFrame, similarity: Similarity, scratch: Scratch
 ) -> DataFrame:
-    """For each ``block`` and ``shingle``, the block's ``items`` that have it in their prefix."""
-    piled = prefixes.join(cliques.select("item", "parent"), "item", "left").withColumn(
-        "pile", F.xxhash64("leader", F.col("parent").isNull())
+    """Add each row's ``block`` and ``family``, so that most rows that must meet share a block.
+
+    Rows are piled by their leader. But those of an anchor that no one leader dominates have only a
+    stock passage in common, and would each meet all the others' piles; they are piled by the
+    anchor. Large piles are then cut into blocks, and small ones packed together.
+    """
+    scattered = scratch.materialize(
+        prefixes.groupBy("anchor", "leader")
+        .count()
+        .groupBy("anchor")
+        .agg((2 * F.max("count") < F.sum("count")).alias("is_scattered"))
+        .where("is_scattered")
     )
-    large_piles = scratch.materialize(
+    in_clique = F.col("parent").isNotNull()
+    label = F.when(F.col("is_scattered") & ~in_clique, F.col("anchor")).otherwise(F.col("leader"))
+    piled = scratch.materialize(
+        Lookup(scattered, ["anchor"])
+        .join(prefixes, "left", spread_by=["item"])
+        .join(cliques.select("item", "parent"), "item", "left")
+        .withColumn("pile", F.xxhash64(label, in_clique))
+        .select("item", "n_shingles", "n_shared", "prefix", "parent", "pile")
+    )
+    large = scratch.materialize(
         piled.groupBy("pile")
-        .agg(F.ceil(_blocks_needed(similarity)).alias("blocks"))
-        .where(F.col("blocks") > 1)
+        .agg(_blocks_needed(similarity).alias("blocks"), F.max(in_clique).alias("is_clique"))
+        .where((F.col("blocks") > _SMALL_PILE) | F.col("is_clique"))
+    )
+    packs = math.ceil(2 * (piled.agg(_blocks_needed(similarity)).first()[0] or 1))
+    block = F.when(F.isnull("blocks"), F.xxhash64(F.pmod("pile", packs))).otherwise(
+        F.xxhash64("pile", F.pmod(F.xxhash64("item"), F.ceil("blocks")))
     )
-    block = F.xxhash64("pile", F.pmod(F.xxhash64("item"), F.coalesce("blocks", F.lit(1))))
-    family = F.when(F.col("parent").isNull(), block).otherwise(F.col("pile"))
+    placed = Lookup(large, ["pile"]).join(piled, "left", spread_by=["item"])
+    family = F.when(in_clique, F.col("pile")).otherwise(block)
+    return placed.withColumns({"block": block, "family": family})
+
+
+def _cells(blocks: DataFrame, similarity: Similarity) -> DataFrame:
+    """For each ``block`` and ``shingle``, the block's ``items`` that have it in their prefix.
+
+    Two rows share no more than what either has from their first common n-gram on. That bounds the
+    size of any partner that is first met at this one, and ``reach`` is the cell's highest bound.
+    """
+    rest, factor = F.col("n_shared").cast("long") - F.col("rank"), 2 / similarity.of_mean_size
+    reach = F.floor(rest * factor.numerator / factor.denominator) - F.col("n_shingles")
     return (
-        Lookup(large_piles, ["pile"])
-        .join(piled, "left", spread_by=["item"])
-        .select("*", F.posexplode("prefix").alias("rank", "shingle"))
-        .withColumns({"block": block, "family": family, "in_head": F.col("rank") < F.col("head")})
+        blocks.select("*", F.posexplode("prefix").alias("rank", "shingle"))
+        .withColumn("reach", reach)
         .repartition("block", "shingle")
         .groupBy("family", "block", "shingle")
         .agg(
             F.collect_list("item").alias("items"),
-            F.max("in_head").alias("in_head"),
             F.min("n_shingles").alias("smallest"),
-            F.max("n_shingles").alias("largest"),
+            F.max("reach").alias("reach"),
         )
     )

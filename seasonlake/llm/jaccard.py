@@ -9,13 +9,15 @@ that follow from the sizes of the sets decide which parts of that product can ho
    be linked if they share one of their rarest few n-grams, so only such pairs of blocks are
    multiplied, each with just the rows that it needs. Near copies that are so close to their common
    text that the bound proves them all linked are not multiplied with each other at all.
-3. A task accumulates the overlap counts of a pair of blocks and keeps those that reach the bound
+3. Before a row is sent to meet another block, a bitmap of a few bits per n-gram goes in its place.
+   The row follows only if the bitmaps leave it a possible partner there.
+4. A task accumulates the overlap counts of a pair of blocks and keeps those that reach the bound
    for the two sizes. It passes on counts and a spanning forest, never the pairs.
 
 No step is approximate, beyond n-grams being compared by 64-bit hashes.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 from functools import partial
 from itertools import batched
@@ -26,8 +28,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from seasonlake.functions.skew import Lookup
-from seasonlake.llm import arrays, blocking, components, incidence
+from seasonlake.functions.skew import Lookup, task_count
+from seasonlake.llm import arrays, bitmaps, blocking, components, incidence
 from seasonlake.llm.columns import or_empty
 from seasonlake.llm.similarity import Similarity, most_unshared
 from seasonlake.llm.tasks import map_batches, workspace
@@ -57,6 +59,7 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
         prefixes = blocking.prefixes_of(rows, similarity, scratch)
         cliques = blocking.cliques_of(rows, prefixes, similarity, scratch)
         tiles = blocking.tiles_of(prefixes, cliques, similarity, scratch)
+        tiles = scratch.materialize(_screened(tiles, rows, similarity))
         tallies = scratch.materialize(_multiply(tiles, rows, similarity).unionByName(cliques))
         result = components.classes(members, items, tallies, "doc_id")
     return result.select("doc_id", "n_shingles", "component_id", "n_links")
@@ -84,15 +87,18 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 
 def _shingled(texts: DataFrame, words: int, share: float) -> DataFrame:
-    """Each row's ``n_shingles``, a ``digest`` of its set, and its lowest ``share`` of hashes."""
-    highest = min(int(share * 2**64), 2**64 - 1) - 2**63
-    schema = "doc_id long, n_shingles long, digest binary, shingles array<long>"
-    return map_batches(texts, partial(_shingle_batches, words, highest), schema)
+    """Each row's ``n_shingles``, a ``digest`` of its set, and its lowest ``share`` of hashes.
+
+    Whole sets also come with their ``bitmap``.
+    """
+    schema = "doc_id long, n_shingles long, digest binary, shingles array<long>, bitmap binary"
+    return map_batches(texts, partial(_shingle_batches, words, share), schema)
 
 
 def _shingle_batches(
-    words: int, highest: int, batches: Iterator[pa.RecordBatch]
+    words: int, share: float, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    highest = min(int(share * 2**64), 2**64 - 1) - 2**63
     for chunk in arrays.text_chunks(batches, limit=_CHUNK_BYTES):
         sets = incidence.shingle_sets(chunk["text"], words)
         digests = [
@@ -106,6 +112,7 @@ def _shingle_batches(
                 "n_shingles": pa.array(map(len, sets), pa.int64()),
                 "digest": pa.array(digests, pa.binary()),
                 "shingles": arrays.lists_of(np.concatenate(lowest), list(map(len, lowest))),
+                "bitmap": [bitmaps.bitmap_of(hashes) if share == 1 else None for hashes in sets],
             }
         )
 
@@ -117,7 +124,7 @@ def _distinct_rows(
     share = _COUNTED_MARGIN * (1 - similarity.threshold)
     with Scratch(texts.sparkSession) as wide:
         shingled = wide.materialize(_shingled(texts, similarity.words, share))
-        members = materialize(shingled.drop("shingles"))
+        members = materialize(shingled.drop("shingles", "bitmap"))
         tagged = shingled.dropna(subset="digest").withColumn("tag", F.xxhash64("digest"))
         alone = (
             tagged.select("tag", F.explode("shingles").alias("shingle"))
@@ -149,30 +156,49 @@ def _candidate_rows(texts: DataFrame, items: DataFrame, similarity: Similarity)
         .withColumnRenamed("doc_id", "node")
         .dropDuplicates(["digest", "node"])
         .join(candidates, ["digest", "node"])
-        .select("item", "node", "copies", "n_shingles", "shingles")
+        .select("item", "node", "copies", "n_shingles", "shingles", "bitmap")
     )
 
 
+def _screened(tiles: DataFrame, rows: DataFrame, similarity: Similarity) -> DataFrame:
+    """Within its own block a row is needed only once, so only the other tiles are screened."""
+    is_across = F.col("low") != F.col("high")
+    sketched = tiles.where(is_across).join(rows.select("item", "n_shingles", "bitmap"), "item")
+    kept = _per_tile(sketched, partial(_screen, similarity.exact), tiles.schema.toDDL())
+    return tiles.where(~is_across).union(kept)
+
+
 def _multiply(tiles: DataFrame, rows: DataFrame, similarity: Similarity) -> DataFrame:
-    in_tiles = (
-        tiles.join(rows.drop("n_shingles"), "item")
-        .repartition("low", "high")
-        .sortWithinPartitions("low", "high", "block")
-    )
-    return map_batches(in_tiles, partial(_tally_tiles, similarity.exact), components.TALLY_SCHEMA)
+    whole = tiles.join(rows.drop("n_shingles", "bitmap"), "item")
+    return _per_tile(whole, partial(_tally, similarity.exact), components.TALLY_SCHEMA)
 
 
-def _tally_tiles(
-    threshold: Fraction, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    tiles = map(pa.concat_batches, arrays.key_runs(batches, ["low", "high"]))
-    tallies = (_tally(threshold, tile) for tile in tiles)
-    return map(pa.concat_batches, batched(tallies, _TILES_PER_BATCH))
+def _per_tile(
+    rows: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str
+) -> DataFrame:
+    """The number of tasks is fixed, because adaptive execution sees bytes and not products."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tiles = map(pa.concat_batches, arrays.key_runs(batches, ["low", "high"]))
+        return map(pa.concat_batches, batched(map(function, tiles), _TILES_PER_BATCH))
+
+    dealt = rows.repartition(task_count(rows.sparkSession), "low", "high")
+    return map_batches(dealt.sortWithinPartitions("low", "high", "block"), run, schema)
+
+
+def _low_rows(tile: pa.RecordBatch) -> int:
+    return int((tile["block"].to_numpy() == tile["low"].to_numpy()).sum())
+
+
+def _screen(threshold: Fraction, tile: pa.RecordBatch) -> pa.RecordBatch:
+    sizes = tile["n_shingles"].to_numpy()
+    is_needed = bitmaps.with_possible_partner(tile["bitmap"], sizes, _low_rows(tile), threshold)
+    return tile.drop_columns("bitmap").filter(is_needed)
 
 
 def _tally(threshold: Fraction, tile: pa.RecordBatch) -> pa.RecordBatch:
     """The links between the two blocks of a tile, or within its one block."""
-    split = int((tile["block"].to_numpy() == tile["low"].to_numpy()).sum())
+    split = _low_rows(tile)
     left, right = slice(0, split), slice(split % len(tile), len(tile))
     overlaps = incidence.overlaps(tile["shingles"], left, right)
     # overlap / (a + b - overlap) >= p / q, in whole numbers.

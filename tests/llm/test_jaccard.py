@@ -1,10 +1,11 @@
 import random
 from fractions import Fraction
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
-from seasonlake.llm import blocking, incidence, jaccard
+from seasonlake.llm import bitmaps, blocking, incidence, jaccard
 from seasonlake.llm.similarity import Similarity
 from tests.compare import bag
 from tests.llm.brute_force import linked_classes
@@ -27,7 +28,7 @@ def edited(rng: random.Random, text: str, edits: int) -> str:
 
 @pytest.fixture(scope="module")
 def texts() -> dict[int, str | None]:
-    """A crowd of near copies, a drifting chain, a shared passage, exact bounds and odd texts."""
+    """A crowd of near copies, a drifting chain, stock passages, exact bounds and odd texts."""
     rng = random.Random(6)
     crowd, passage, drift = prose(rng, 90), prose(rng, 60), prose(rng, 160).split()
     found = [edited(rng, crowd, rng.randrange(4)) for _ in range(150)]
@@ -38,6 +39,8 @@ def texts() -> dict[int, str | None]:
     found += [" ".join(exact[:length]) for length in (104, 79, 78)]
     found += [None, None, "", " \n", "Short  TEXT", "short\ttext", "É", "é"]
     found += [long := prose(rng, 20_000), edited(rng, long, 50)]
+    stock = [prose(rng, rng.randrange(10, 60)) for _ in range(8)]
+    found += [" ".join(rng.sample(stock, rng.randrange(3, 6))) for _ in range(300)]
     return dict(zip(rng.sample(range(-(2**40), 2**40), len(found)), found, strict=True))
 
 
@@ -76,6 +79,39 @@ def test_a_crowd_of_close_copies_is_multiplied_only_with_outsiders(spark, monkey
     assert shipped[0] < 1.1 * len(crowd)
 
 
+def test_texts_of_stock_sentences_move_their_sets_about_once(spark, monkeypatch):
+    rng = random.Random(40)
+    stock = [prose(rng, 25) for _ in range(300)]
+    multiply, shipped = jaccard._multiply, []
+
+    def counted(tiles, *arguments):
+        shipped.append(tiles.count())
+        return multiply(tiles, *arguments)
+
+    monkeypatch.setattr(jaccard, "_multiply", counted)
+    for count in (4_000, 16_000):
+        texts = [" ".join(rng.sample(stock, 4)) for _ in range(count)]
+        jaccard.near_duplicates(documents(spark, enumerate(texts)))
+    assert shipped[1] <= min(5 * shipped[0], 1.1 * 16_000)
+
+
+def test_bitmaps_keep_every_link_and_little_else():
+    rng = np.random.default_rng(41)
+    sizes = [7, 14, 28, 35, 70, 140, 280, 1_120, 5_600]
+    pools = [rng.integers(-(2**63), 2**63, 2 * size) for size in sizes * 2]
+    # Exactly on the threshold: shifted by a seventh, or a third larger.
+    left = [pool[: len(pool) // 2] for pool in pools[:9]]
+    left += [pool[: 3 * len(pool) // 14] for pool in pools[9:]]
+    right = [pool[len(pool) // 14 : 8 * len(pool) // 14] for pool in pools[:9]]
+    right += [pool[: 4 * len(pool) // 14] for pool in pools[9:]]
+    far = [pool[len(pool) // 4 : 3 * len(pool) // 4] for pool in pools[2:9]]
+    sets = left + right + far
+    found = bitmaps.with_possible_partner(
+        pa.array(map(bitmaps.bitmap_of, sets)), np.array([*map(len, sets)]), 18, Fraction(3, 4)
+    )
+    assert found.tolist() == [True] * 36 + [False] * len(far)
+
+
 def test_one_row_of_each_class_stays_unchanged(spark, no_broadcast):
     rows = [(2, "a b"), (1, "A  b"), (1, "A  b"), (3, "c"), (3, "c"), (4, "d"), (5, None), (6, "")]
     docs = with_clashes(documents(spark, [*rows, (None, "a b")]))
