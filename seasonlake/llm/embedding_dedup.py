@@ -2,8 +2,9 @@
 
 Each unit vector u is stored as s q + e, with q in int8 and the length of the error e known. Then
 |u.v - s_u s_v (q_u.q_v)| <= |e_u| + |e_v| + |e_u| |e_v|, so an integer product proves for nearly
-every pair that it is no link. Only the int8 tiles travel to the tasks that multiply them. Full
-vectors follow only for rows with a pair that is still possible, and only such pairs are recomputed.
+every pair that it is no link. The int8 tiles are written to shared storage once; a task keeps one
+and reads its partners from there in turn. Full vectors are shuffled only for rows with a pair that
+is still possible, and only such pairs are recomputed.
 
 Identical vectors are merged first, and tasks pass on counts and spanning forests, never pairs. The
 arithmetic still grows with the square of the number of distinct vectors, as in any exact search.
@@ -18,19 +19,23 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seasonlake.functions.skew import Lookup, task_count
 from seasonlake.llm import components
-from seasonlake.llm.tasks import map_groups, workspace
-from seasonlake.storage.scratch import materialize
+from seasonlake.llm.batched import rows_in
+from seasonlake.llm.tasks import map_batches, map_groups, workspace
+from seasonlake.storage.paths import SharedPath
+from seasonlake.storage.scratch import Scratch, materialize
 
 THRESHOLD = 0.95
 # The most vector components in a tile, on average.
 TILE_CELLS = 1 << 22
 
-_TILE_PAIRS_PER_CORE = 3
+_TILES_PER_CORE = 2
 _MIN_TILE_ROWS = 1_024
 _STRIP_CELLS = 1 << 21
 # Covers the rounding of the single-precision steps that follow the exact integer product.
@@ -47,9 +52,9 @@ def near_duplicates(
     """``vec_id``, ``n_links``, ``component_id`` and ``kept`` for each ``vec_id`` and ``embedding``.
 
     Two vectors are linked if their cosine, in double precision, is at least ``threshold``.
-    ``component_id`` is the smallest id that links reach, and that row is ``kept``. Every tile is
-    sent to every other, so tiles are as large as ``tile_cells`` and keeping all cores busy allow.
-    Their size does not change the result.
+    ``component_id`` is the smallest id that links reach, and that row is ``kept``. Tiles are as
+    large as ``tile_cells`` and keeping all cores busy allow; their size does not change the result.
+    Where Arrow cannot open the shared storage, a copy of each is shuffled to every other instead.
 
     A vector that is null, empty or zero, has a null or non-finite component, or has no id is linked
     with nothing and kept. Vectors that differ in length, or in a column of ``within``, are never
@@ -76,12 +81,7 @@ def near_duplicates(
         items = scratch.materialize(
             scratch.materialize(merged).withColumn("item", F.monotonically_increasing_id())
         )
-        possible = map_groups(
-            _tile_pairs(items, tile_cells),
-            _PAIR,
-            partial(_screen, threshold),
-            "space long, low long, high long, tile long, item long",
-        )
+        possible = scratch.materialize(_screened(_tiles(items, tile_cells), threshold, scratch))
         tallies = map_groups(
             possible.join(items.drop("digest", "space"), "item"),
             _PAIR,
@@ -144,13 +144,9 @@ def _matrix(rows: pa.Table) -> np.ndarray:
     return np.ldexp(values, -np.frexp(np.abs(values).max(axis=1, keepdims=True))[1])
 
 
-def _tile_pairs(items: DataFrame, tile_cells: int) -> DataFrame:
-    """Each quantised tile as one row, once for every pair of tiles that it belongs to.
-
-    The number of tasks is fixed, because adaptive execution sees the bytes and not the products.
-    """
-    cores = items.sparkSession.sparkContext.defaultParallelism
-    for_all_cores = F.sqrt(F.lit(2 * _TILE_PAIRS_PER_CORE * cores))
+def _tiles(items: DataFrame, tile_cells: int) -> DataFrame:
+    """Each quantised ``tile`` of the ``tiles`` of its space as one row."""
+    for_all_cores = F.lit(_TILES_PER_CORE * items.sparkSession.sparkContext.defaultParallelism)
     for_memory = F.sum(F.size("embedding")) / tile_cells
     tiles = F.greatest(for_memory, F.least(F.count("*") / _MIN_TILE_ROWS, for_all_cores))
     counts = items.groupBy("space").agg(F.ceil(tiles).alias("tiles"))
@@ -161,13 +157,53 @@ def _tile_pairs(items: DataFrame, tile_cells: int) -> DataFrame:
     )
     schema = """space long, tiles long, tile long, items array<long>,
         codes binary, scales array<double>, errors array<double>"""
-    return (
-        map_groups(dealt, ["space", "tile"], _quantise_tile, schema)
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+    return map_groups(dealt, ["space", "tile"], _quantise_tile, schema)
+
+
+def _screened(tiles: DataFrame, threshold: float, scratch: Scratch) -> DataFrame:
+    """For each pair of tiles, the items that have a possible partner in it.
+
+    The number of tasks is fixed, because adaptive execution sees the bytes and not the products.
+    """
+    spark, schema = tiles.sparkSession, "space long, low long, high long, tile long, item long"
+    folder = SharedPath(spark, scratch.path("tiles")).absolute()
+    tiles.write.parquet(folder, partitionBy=["space", "tile"])
+    stored = spark.read.schema(tiles.schema).parquet(folder)
+    if _in_arrow(folder):
+        own = stored.repartition(task_count(spark))
+        return map_batches(own, partial(_screen_partners, threshold, folder), schema)
+    pairs = (
+        stored.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
         .withColumns({"low": F.least("tile", "partner"), "high": F.greatest("tile", "partner")})
-        .drop("tiles", "partner")
-        .repartition(task_count(items.sparkSession), *_PAIR)
+        .repartition(task_count(spark), *_PAIR)
     )
+    return map_groups(pairs, _PAIR, partial(_screen, threshold), schema)
+
+
+def _in_arrow(folder: str) -> tuple[fs.FileSystem, str] | None:
+    """The file system and the path by which Arrow finds a folder that Spark wrote, if it does."""
+    try:
+        system, path = fs.FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
+        return (system, path) if system.get_file_info(path).type == fs.FileType.Directory else None
+    except (OSError, pa.ArrowException):
+        return None
+
+
+def _screen_partners(
+    threshold: float, folder: str, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.Table]:
+    """A tile meets itself and the half of the others that follow it in a ring."""
+    system, path = _in_arrow(folder)
+    for own in map(pa.table, rows_in(batches)):
+        space, number, count = (own[name][0].as_py() for name in ("space", "tile", "tiles"))
+        yield _screen(threshold, own)
+        for step in range(1, (count + (2 * number < count) + 1) // 2):
+            partner = (number + step) % count
+            place = f"{path}/space={space}/tile={partner}"
+            read = pq.read_table(place, filesystem=system, partitioning=None, use_threads=False)
+            other = read.append_column("space", [[space]]).append_column("tile", [[partner]])
+            other = other.select(own.column_names).cast(own.schema)
+            yield _screen(threshold, pa.concat_tables([own, other]))
 
 
 def _quantise_tile(rows: pa.Table) -> pa.Table:
@@ -198,8 +234,16 @@ def _screen(threshold: float, tiles: pa.Table) -> pa.Table:
     left, right = unpack(0), unpack(1) if len(tiles) > 1 else None
     for first, second in possible_pairs(left, right, threshold):
         is_possible[first] = is_possible[second] = True
-    homes = tiles.select([*_PAIR, "tile"]).take(items.value_parent_indices().filter(is_possible))
-    return homes.append_column("item", items.flatten().filter(is_possible))
+    homes = items.value_parent_indices().to_numpy()[is_possible]
+    return pa.table(
+        {
+            "space": tiles["space"].take(homes),
+            "low": tiles["tile"].take(np.zeros_like(homes)),
+            "high": tiles["tile"].take(np.full_like(homes, len(tiles) - 1)),
+            "tile": tiles["tile"].take(homes),
+            "item": items.flatten().filter(is_possible),
+        }
+    )
 
 
 def _verify(threshold: float, rows: pa.Table) -> pa.RecordBatch:

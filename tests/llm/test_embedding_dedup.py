@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from seasonlake.llm import embedding_dedup
 from seasonlake.llm.embedding_dedup import Quantised, possible_pairs
-from tests.compare import bag
+from tests.compare import bag, plan_text
 from tests.llm.brute_force import linked_classes
 from tests.llm.corpus import table, with_clashes
 
@@ -25,7 +25,11 @@ def is_link(left: np.ndarray, right: np.ndarray) -> bool:
     return len(left) == len(right) and left @ right / lengths >= 0.95
 
 
-def test_links_and_classes_are_those_of_brute_force(spark):
+@pytest.mark.parametrize(("tile_rows", "is_readable"), [(70, True), (50, True), (70, False)])
+def test_links_and_classes_are_those_of_brute_force(spark, monkeypatch, tile_rows, is_readable):
+    """With an odd and an even number of tiles, and on storage that Arrow cannot open."""
+    if not is_readable:
+        monkeypatch.setattr(embedding_dedup, "_in_arrow", lambda folder: None)
     rng = np.random.default_rng(9)
     vectors = list(rng.normal(size=(120, 24)))
     vectors += [at_cosine(rng, vectors[0], rng.uniform(0.94, 1)) for _ in range(120)]
@@ -33,13 +37,26 @@ def test_links_and_classes_are_those_of_brute_force(spark):
     vectors += [vectors[2]] * 30 + [vectors[2] * 1e-9, np.ones(3), np.array([1, 1, 1.1])]
     things = dict(zip(rng.permutation(len(vectors)).tolist(), vectors, strict=True))
     rows = table(spark, [(n, vector.tolist()) for n, vector in things.items()], SCHEMA)
-    result = embedding_dedup.near_duplicates(with_clashes(rows), tile_cells=70 * 24)
+    result = embedding_dedup.near_duplicates(with_clashes(rows), tile_cells=tile_rows * 24)
     assert bag(result) == {
         (number, links, smallest, number == smallest): 1
         for number, (links, smallest) in linked_classes(things, is_link).items()
     }
 
 
+def test_tiles_are_not_copied_for_their_partners(spark, monkeypatch):
+    screened, plans = embedding_dedup._screened, []
+
+    def noted(*arguments):
+        plans.append(plan_text(possible := screened(*arguments)))
+        return possible
+
+    monkeypatch.setattr(embedding_dedup, "_screened", noted)
+    embedding_dedup.near_duplicates(table(spark, [(1, [1.0, 0.0]), (2, [0.0, 1.0])], SCHEMA))
+    assert "Generate" not in plans[0] and plans[0].count("Exchange") == 1
+    assert embedding_dedup._in_arrow("unheard-of://folder") is None
+
+
 def test_unusable_vectors_link_with_nothing(spark, no_broadcast):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]] * 2
     rows = [*enumerate(unusable), (None, [1.0, 1.0]), (20, [1e300, 1e300])]
