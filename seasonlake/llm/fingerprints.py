@@ -17,6 +17,8 @@ SHINGLE_WORDS = 5
 # A text of n distinct shingles retains none with a chance of (1 - 1 / SCALE) ** n.
 SCALE = 2
 _LARGEST_HASH = 2**63 - 1
+# The leading hexadecimal digits of a hash that the text of a fingerprint keeps.
+_TEXT_DIGITS = 10
 
 
 def fingerprint(text: Column, scale: int = SCALE, shingle_words: int = SHINGLE_WORDS) -> Column:
@@ -70,11 +72,31 @@ def resemblance(left: Column, right: Column) -> Column:
 
 
 def to_text(sketch: Column) -> Column:
-    """A fingerprint as ``checksum:hash,hash,...`` in hexadecimal."""
-    hashes = F.array_join(F.transform(sketch["hashes"], lambda value: F.hex(value)), ",")
+    """A fingerprint as ``checksum:hashes``, with the first five bytes of each hash in base 64.
+
+    That takes under seven characters a hash. A shingle is then mistaken for one of a text of a
+    million words about once in a million times.
+    """
+    shift = _LARGEST_HASH.bit_length() - 4 * _TEXT_DIGITS
+    digits = F.transform(
+        sketch["hashes"], lambda value: F.lpad(F.hex(F.shiftright(value, shift)), _TEXT_DIGITS, "0")
+    )
+    hashes = F.replace(F.base64(F.unhex(F.array_join(digits, ""))), F.lit("\r\n"))
     return F.concat(F.hex(sketch["checksum"]), F.lit(":"), hashes)
 
 
+def from_text(text: Column) -> Column:
+    """The fingerprint that :func:`to_text` wrote, to compare with others that were read back."""
+    shift = _LARGEST_HASH.bit_length() - 4 * _TEXT_DIGITS
+    checksum, encoded = (F.substring_index(text, ":", side) for side in (1, -1))
+    hashes = F.transform(
+        words(F.hex(F.unbase64(encoded)), "." * _TEXT_DIGITS),
+        lambda digits: F.shiftleft(F.conv(digits, 16, 10).cast("long"), shift),
+    )
+    signed = F.conv(checksum, 16, -10).cast("long")
+    return F.struct(F.array_distinct(hashes).alias("hashes"), signed.alias("checksum"))
+
+
 def with_fingerprints(
     docs: DataFrame, text: str = "text", name: str = "fingerprint", scale: int = SCALE
 ) -> DataFrame:

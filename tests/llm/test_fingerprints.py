@@ -1,12 +1,21 @@
 import random
+from functools import reduce
 
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from seasonlake.llm import fingerprints
 from seasonlake.llm.fingerprints import containment, fingerprint, resemblance
 from tests.compare import plan_text
-from tests.llm.corpus import assert_built_in_only, by_id, documents, prose, with_clashes
+from tests.llm.corpus import (
+    assert_built_in_only,
+    by_id,
+    documents,
+    lower_words,
+    prose,
+    with_clashes,
+)
 
 
 def likeness(spark, pairs, scale: int) -> list[tuple[float, float]]:
@@ -20,6 +29,42 @@ def likeness(spark, pairs, scale: int) -> list[tuple[float, float]]:
     return [tuple(row[1:]) for row in sorted(rows)]
 
 
+def plain_sketch(text: str, scale: int) -> set[tuple]:
+    """The retained shingles themselves. Spark seeds each hash of a list with the one before."""
+
+    def chained(seed: int, word: str) -> int:
+        return xxh64_intdigest(xxh64_intdigest(word.encode(), 42).to_bytes(8, "little"), seed)
+
+    words = lower_words(text)
+    shingles = {tuple(words[at : at + 5]) for at in range(max(len(words) - 4, bool(words)))}
+    return {shingle for shingle in shingles if reduce(chained, shingle, 42) < 2**64 / scale}
+
+
+@pytest.mark.parametrize("scale", [2, 5])
+def test_likeness_is_that_of_plain_sets_also_after_a_round_trip(spark, scale):
+    rng = random.Random(42)
+    pairs = [[prose(rng, rng.randrange(200), vocabulary=3) for _ in "ab"] for _ in range(200)]
+    expected = []
+    for texts in pairs:
+        left, right = (plain_sketch(text, scale) for text in texts)
+        shares = (len(left & right) / max(len(whole), 1) for whole in (left, left | right))
+        expected.append((1, 1) if texts[0] == texts[1] else tuple(shares))
+    assert likeness(spark, pairs, scale) == expected
+    left, right = (
+        fingerprints.from_text(fingerprints.to_text(fingerprint(F.col(name), scale)))
+        for name in ("text", "source")
+    )
+    read = documents(spark, [(n, *pair) for n, pair in enumerate(pairs)]).select(left, right)
+    found = read.toDF("left", "right").select(containment(F.col("left"), F.col("right"))).collect()
+    assert [row[0] for row in found] == [share for share, _ in expected]
+
+
+def test_a_written_fingerprint_is_much_shorter_than_its_text(spark):
+    docs = documents(spark, [(1, text := prose(random.Random(43), 2_000))])
+    [written] = docs.select(fingerprints.to_text(fingerprint(F.col("text")))).first()
+    assert len(written) < 0.65 * len(text) and written.isprintable()
+
+
 def test_at_scale_one_the_estimates_are_exact(spark):
     pairs = [
         ("a b c d e f", "x A  b\tc d e f g"),
