@@ -12,7 +12,7 @@ dictionary than with the other. Two preparations let a few words show in a lengt
 from __future__ import annotations
 
 from dataclasses import dataclass
-from itertools import pairwise, product
+from itertools import product
 from string import punctuation
 from typing import NamedTuple
 
@@ -31,6 +31,7 @@ MIN_LIFT = 10.0
 FOLDS = 4
 
 _WORD_BYTES = 16
+_MIN_SAMPLES = 8
 # Zeros after each window, so that even one word is long enough for zstandard to look for matches.
 _PADDING_WORDS = 3
 # The gains, in bytes, among which calibration picks the threshold for a window.
@@ -180,10 +181,11 @@ class _Trainer:
         tells, places = is_telling[self._numbers], self.texts.select(members).places
         places = places[tells.any(axis=1)[places]]
         text = self.texts.codes[places][tells[places]].astype("<u8")
-        if text.nbytes <= DICTIONARY_BYTES:
-            return text.tobytes()
-        cuts = [*range(0, len(text), WINDOW_WORDS), len(text)]
-        samples = [text[start:stop].tobytes() for start, stop in pairwise(cuts)]
+        if not len(text):
+            return b""
+        # The trainer needs several samples, so the text is repeated to fill its last windows.
+        windows = max(-(-len(text) // WINDOW_WORDS), _MIN_SAMPLES)
+        samples = list(map(bytes, np.resize(text, (windows, WINDOW_WORDS))))
         trained = zstandard.train_dictionary(DICTIONARY_BYTES, samples, k=64, d=8, split_point=1.0)
         return trained.as_bytes()
 

@@ -1,8 +1,13 @@
+import math
 import random
+import re
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import zstandard
+from xxhash import xxh3_64_intdigest
 
 from seasonlake.llm import compression_model, toxicity
 from tests.compare import bag
@@ -56,6 +61,37 @@ def test_odd_texts_are_scored_whole(spark, model):
     assert [row.score >= 0.5 for row in result] == [False] * 3 + [True] * 2 + [False] * 2
 
 
+def plain_gains(text: str, model: compression_model.CompressionModel) -> list[int]:
+    """For each window of 32 words, how much shorter the toxic dictionary makes it."""
+
+    def spelled(word: str) -> bytes:
+        stem, whole = (xxh3_64_intdigest(part.encode()) for part in (word[:5], word))
+        return (2**64 - 1 - stem).to_bytes(8, "little") + whole.to_bytes(8, "little")
+
+    def length(window: tuple[str, ...], content: bytes) -> int:
+        parameters = zstandard.ZstdCompressionParameters(**compression_model._PARAMETERS)
+        dictionary = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
+        dictionary.precompute_compress(compression_params=parameters)
+        compressor = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters)
+        return len(compressor.compress(b"".join(map(spelled, window)).ljust(35 * 16, b"\0")))
+
+    toxic, ordinary = model.dictionaries
+    windows = batched(re.findall(r"\w+", text.lower()), 32)
+    return [length(window, ordinary) - length(window, toxic) for window in windows]
+
+
+def test_scores_follow_from_compressing_each_window_by_hand(spark, model):
+    assert zstandard.ZstdCompressionDict(model.dictionaries.positive).dict_id(), "not trained"
+    rows = [(n, text) for n, text, _ in examples(46, 40)]
+    scores = by_id(toxicity.score(documents(spark, rows), model))
+    for n, text in rows:
+        gains = plain_gains(text, model)
+        flagged = [gain for gain in gains if gain >= model.threshold]
+        features = 1, bool(flagged), *(math.log1p(sum(flagged) / per) for per in (16, len(gains)))
+        chance = 1 / (1 + math.exp(-math.sumprod(features, model.coefficients)))
+        assert scores[n][1:] == (pytest.approx(chance), len(gains), len(flagged))
+
+
 def test_the_sample_keeps_its_bounds(spark, monkeypatch):
     monkeypatch.setattr(compression_model, "fit", lambda *sample: sample)
     docs = documents(spark, [(n, f"{n:010}" * (1 + 9 * (n < 50))) for n in range(200)])
