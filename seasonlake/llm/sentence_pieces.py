@@ -45,7 +45,8 @@ def decode(encoded: DataFrame, model_path: str) -> DataFrame:
     """``doc_id`` and ``text`` for every row of ``doc_id`` and ``ids``.
 
     Null or no ids give the empty text. An id that is null or outside the vocabulary is decoded as
-    the unknown piece.
+    the unknown piece. Sequences of any length are decoded whole. Rows are independent, so null ids
+    and repeated rows pass through, and no rows give no rows. Other columns are ignored.
     """
     serialized = _read(encoded.sparkSession, model_path)
     vocabulary = SentencePieceProcessor(model_proto=serialized)
@@ -71,9 +72,12 @@ def _encode_batches(
 ) -> Iterator[pa.RecordBatch]:
     for chunk in text_chunks(batches, limit=_CHUNK_BYTES):
         model = _load(serialized)
-        columns = {"doc_id": chunk["doc_id"], "ids": model.encode(chunk["text"])}
+        # A mix has a document's epochs side by side, and they are encoded once.
+        texts = chunk["text"].dictionary_encode()
+        ids = model.encode(texts.dictionary)
+        columns = {"doc_id": chunk["doc_id"], "ids": ids.take(texts.indices)}
         if and_decode:
-            columns["decoded"] = model.decode(columns["ids"])
+            columns["decoded"] = model.decode(ids).take(texts.indices)
         yield pa.record_batch(columns)
 
 
