@@ -2,8 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)``: the documents that the stage before it kept, and the
 data folder. All but the last return the columns of ``docs``, with ``n_chars`` following the text.
-Null and empty texts pass the filters, give the mix no words and so end there; for the other odd
-rows see each stage's operator. No rows in give no rows out.
+In every stage texts of any length are read whole, extra columns may have any names, and no rows in
+give no rows out.
 
 Run it as ``spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR``.
 """
@@ -20,27 +20,46 @@ from seasonlake.storage.scratch import Scratch
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out what a model of the folder's labelled documents finds toxic."""
+    """Leave out what a model of the folder's labelled documents finds toxic.
+
+    Each row is judged by its text alone, so repeated rows fare alike and ids may be null. A null or
+    empty text has the lowest score, and a score exactly on the cutoff goes.
+    """
     return toxicity.drop_toxic(docs, settings.toxicity_model(spark, sf_dir))
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the lines that a source repeats on many pages. Every document stays."""
+    """Cut the lines that a source repeats on many pages. Every document stays.
+
+    Copies and repeated rows count as one page, and the null source is a source. A null text stays
+    null, one of nothing but boilerplate becomes empty, and a line exactly on the ratio stays.
+    """
     return _with_new_text(line_dedup.drop_boilerplate(_beside_original(docs)))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of copies and near copies."""
+    """Keep the document with the smallest id of each group of copies and near copies.
+
+    Of repeated rows one stays, and a pair exactly on the threshold is a group. Rows without words
+    or without an id are in no group, and all stay.
+    """
     return jaccard.drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each source its share of words: a document comes once per epoch that takes it."""
+    """Give each source its share of words: a document comes once per epoch that takes it.
+
+    Texts without words end here, and the one in which a source's share runs out is cut at that
+    word. The null source is a source, ids may be null, and repeated rows get equal shares.
+    """
     return _with_new_text(mixing.mix(_beside_original(docs), settings.RECIPE))
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's ``doc_id``, ``n_tokens``, ``ids`` and the text ``decoded`` from them."""
+    """Each row's ``doc_id``, ``n_tokens``, ``ids`` and the text ``decoded`` from them.
+
+    A null or empty text has no tokens. Null ids pass, and repeated rows each give a row.
+    """
     tokens = sentence_pieces.round_trip(docs, settings.tokenizer_model())
     return tokens.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", "decoded")
 

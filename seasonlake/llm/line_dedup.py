@@ -38,7 +38,8 @@ def boilerplate_lines(
     """The lines that are on more than ``max_ratio`` of a site's pages, and on ``min_pages``.
 
     ``site`` is a column or an expression such as ``host_of(col("url"))``. Returns ``site`` (a
-    struct with its ``name``), ``line_hash``, ``pages`` and ``site_pages``.
+    struct with its ``name``), ``line_hash``, ``pages`` and ``site_pages``. A site of fewer than
+    ``min_pages / max_ratio`` pages, 500 by default, is so judged by the count and not by the ratio.
 
     A page is a distinct text of a site: copies of an article, and repeated rows, count once and so
     do not turn its lines into boilerplate. A line counts once per page. A null text is no page, and

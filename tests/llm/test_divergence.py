@@ -71,7 +71,8 @@ def test_against_brute_force_in_any_layout(spark, request, layout):
     docs = with_clashes(table(spark, rows, WITH_LANGUAGE)).repartition(3)
     result = bag(divergence.audit_sources(docs, audit))
     assert result == brute_force(rows, audit)
-    assert {("eo", "p", "pair", "q", 0, 1), ("en", "mute", "pair", "quiet", 0, 1)} <= set(result)
+    alike = {(source, item) for _, source, _, item, value, _ in result if value == 0}
+    assert {("p", "q"), ("mute", "quiet")} <= alike
 
 
 def test_partial_counts_that_are_passed_on_early_add_up(spark, monkeypatch):

@@ -1,6 +1,7 @@
 """The reworded and shuffled notices are made up for these tests."""
 
 import random
+from itertools import product
 
 import pytest
 
@@ -48,6 +49,44 @@ def test_base_phrases_are_counted_as_a_plain_search_counts_them(spark):
     assert_built_in_only(frame)
 
 
+def best_score(words: list[str], template: list[str]) -> float:
+    """Over all passages, the best share of template words that runs of three match in order."""
+    matches = {
+        (at + step, place + step)
+        for at, place in product(range(len(words) - 2), range(len(template) - 2))
+        if words[at : at + 3] == template[place : place + 3]
+        for step in range(3)
+    }
+    best = 0.0
+    for start in range(len(words)):
+        row = [0] * (len(template) + 1)
+        for at in range(start, len(words)):
+            above, row = row, [0]
+            for place in range(len(template)):
+                row.append(max(row[-1], above[place + 1], above[place] + ((at, place) in matches)))
+            best = max(best, row[-1] / max(len(template), at - start + 1))
+    return best
+
+
+def test_edited_notices_score_as_the_best_of_all_alignments(spark):
+    rng = random.Random(45)
+    template, texts = [f"t{n}" for n in range(24)], []
+    for _ in range(200):
+        words = [*prose(rng, 4).split(), *template, *prose(rng, 4).split()]
+        for _ in range(rng.randrange(6)):
+            at, quoted = rng.randrange(len(words)), template[rng.randrange(24) :][:4]
+            insert = rng.choice([prose(rng, rng.randrange(6)).split(), quoted])
+            words[at : at + rng.randrange(4)] = insert
+        texts.append(" ".join(words))
+    notice = Template("made-up", " ".join(template), 0.6)
+    found = licenses.scan_licenses(documents(spark, enumerate(texts)), [notice])
+    scores = [best_score(text.split(), template) for text in texts]
+    assert 0 < sum(score < 0.6 for score in scores) < 100
+    assert dict(found.select("doc_id", "score").collect()) == {
+        n: score * (score >= 0.6) for n, score in enumerate(scores)
+    }
+
+
 def test_a_reworded_notice_is_one_span(spark, no_broadcast):
     edited = (
         NOTICE["mit"]

@@ -1,3 +1,5 @@
+import random
+
 from pyspark.sql import functions as F
 
 from seasonlake.llm import line_dedup
@@ -18,6 +20,27 @@ def test_a_line_is_boilerplate_relative_to_its_site(spark):
     assert all(result[n].text == text for n, text, _ in rows[4:])
 
 
+def test_kept_lines_are_those_of_a_plain_count(spark):
+    rng = random.Random(44)
+
+    def line() -> str:
+        return rng.choice(["", " ", "\t"]) + f"no {int(rng.paretovariate(0.7))}" * rng.randrange(3)
+
+    sites = ["hot"] * 8 + ["b", "b", "c", None]
+    texts = ["\n".join(line() for _ in range(rng.randrange(7))) for _ in range(400)]
+    rows = [(n, text, rng.choice(sites)) for n, text in enumerate(texts)]
+
+    def stays(line: str, name: str | None) -> bool:
+        pages = {text for _, text, source in rows if source == name}
+        count = sum(line.strip() in map(str.strip, page.split("\n")) for page in pages)
+        return not line.strip() or count < 4 or count <= len(pages) / 16
+
+    result = line_dedup.drop_boilerplate(documents(spark, rows), max_ratio=1 / 16, min_pages=4)
+    assert dict(result.select("doc_id", "text").collect()) == {
+        n: "\n".join(it for it in text.split("\n") if stays(it, name)) for n, text, name in rows
+    }
+
+
 def test_copies_of_an_article_are_one_page(spark):
     rows = site("a", 0, 10, 6) + [(100 + n, "viral\nFooter\narticle", "a") for n in range(50)]
     docs = documents(spark, rows)

@@ -1,7 +1,9 @@
 import random
 from collections import Counter, defaultdict
+from itertools import cycle
 
 import pytest
+from pyspark.sql import functions as F
 
 from seasonlake.llm import mixing
 from seasonlake.llm.mixing import Recipe, cycled_weights, named_weights
@@ -50,6 +52,20 @@ def test_each_source_gives_its_reshared_target_to_the_word(spark, rows):
     assert_built_in_only(frame)
 
 
+def test_the_cut_is_that_of_reading_each_shuffled_source_until_its_budget_ends(spark, rows):
+    docs, expected = documents(spark, rows), Counter()
+    shuffled = docs.orderBy(F.xxhash64(F.lit(RECIPE.seed), "doc_id", "text")).collect()
+    for source, target in reshared_targets(rows).items():
+        stream, budget = cycle([row for row in shuffled if row.source == source]), int(target + 0.5)
+        while budget:
+            row = next(stream)
+            words = min(budget, len(lower_words(row.text)))
+            expected[row.doc_id] += words
+            budget -= words
+    taken = mixing.allocate(docs, RECIPE).select("doc_id", "taken")
+    assert Counter(dict(taken.collect())) == expected
+
+
 def test_the_mix_holds_what_is_allocated_however_rows_are_joined(spark, rows, no_broadcast):
     docs = with_clashes(documents(spark, rows))
     allocated = {row.doc_id: row.taken for row in mixing.allocate(docs, RECIPE).collect()}

@@ -26,6 +26,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, monkeypatc
     rows = [(n, f"{text}\n{FOOTER}", "abc"[n % 5 % 3]) for n, text, _ in labelled]
     rows += [(300, story, None), (300, story, None), (301, f"{story} more", "a")]
     rows += [(302, None, "a"), (303, "", None), (None, "no id", "a")]
+    rows += [(304, prose(random.Random(23), 150_000), "long")]
     folder = write_folder(spark, tmp_path, rows, [(n, int(toxic)) for n, _, toxic in labelled])
     inputs = []
 
@@ -45,9 +46,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, monkeypatc
         assert docs.schema == inputs[0].schema and set(docs["epoch"].to_pylist()) == {"extra"}
         assert docs["n_chars"].to_pylist() == pc.utf8_length(docs["text"]).to_pylist()
     harmless = {n for n, _, toxic in labelled if not toxic}
-    assert set(clean.doc_id.dropna()) == harmless | {300, 301, 302, 303}
+    assert set(clean.doc_id.dropna()) == harmless | {300, 301, 302, 303, 304}
     assert len(trimmed) == len(clean) and not trimmed.text.str.contains(FOOTER).any()
-    assert sorted(unique.doc_id.dropna()) == sorted(harmless | {300, 302, 303})
+    assert sorted(unique.doc_id.dropna()) == sorted(harmless | {300, 302, 303, 304})
     words = [sum(len(lower_words(text)) for text in docs.text) for docs in (unique, mixed)]
     assert words[1] == pytest.approx(1.5 * words[0], abs=2)
     library = SentencePieceProcessor(model_file=tokenizer_model())
