@@ -1,7 +1,8 @@
-"""Shuffles in which one row of typed arrays holds all that a sender has for a receiver.
+"""Shuffles in which one row of arrays holds all that a sender has for a receiver.
 
 Spark then hashes, sorts and frames one row per sender and receiver, and not one per element.
-Answers keep the order of their questions, so they carry no keys.
+Answers keep the order of their questions, so they carry no keys. An array is a binary cell of its
+bytes and its numpy type code, because Spark writes list columns to Parquet element by element.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -12,7 +13,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from seasonlake.llm.arrays import lists_of, offsets_of, ranges
 from seasonlake.llm.tasks import map_batches, map_cogroups
 
 ADDRESS = "receiver long, sender long"
@@ -25,12 +25,24 @@ def rows_in(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (batch.slice(row, 1) for batch in batches for row in range(len(batch)))
 
 
+def schema_of(scalars: str, *array_names: str) -> str:
+    return ", ".join([scalars, *(f"{name} binary" for name in array_names)])
+
+
+def _cell(values: np.ndarray) -> bytes:
+    return values.tobytes() + values.dtype.char.encode()
+
+
+def _array(cell: bytes) -> np.ndarray:
+    return np.frombuffer(memoryview(cell)[:-1], chr(cell[-1]))
+
+
 def arrays_in(row: pa.RecordBatch | pa.Table, *names: str) -> list[np.ndarray]:
-    return [row[name][0].values.to_numpy() for name in names]
+    return [_array(row[name][0].as_py()) for name in names]
 
 
 def one_row(**values) -> pa.Table:
-    return pa.table({name: [value] for name, value in values.items()})
+    return pa.table({name: [_cell(it) if np.ndim(it) else it] for name, it in values.items()})
 
 
 def shards_of(keys: np.ndarray, shards: int) -> np.ndarray:
@@ -49,7 +61,9 @@ def deal(sender: int, receivers: np.ndarray, **columns: np.ndarray) -> pa.Table:
 
 def _rows(sender: int, receivers: np.ndarray, sizes: np.ndarray, columns: dict) -> pa.Table:
     address = {"receiver": receivers.astype(np.int64), "sender": np.full(len(sizes), sender)}
-    return pa.table(address | {name: lists_of(values, sizes) for name, values in columns.items()})
+    ends = np.cumsum(sizes)
+    cells = {name: list(map(_cell, np.split(it, ends)[:-1])) for name, it in columns.items()}
+    return pa.table(address | cells)
 
 
 class Inbox:
@@ -61,17 +75,14 @@ class Inbox:
         self.receiver = rows["receiver"][0].as_py()
 
     def __getitem__(self, name: str) -> np.ndarray:
-        lengths = self._lengths(name)
-        values = np.concatenate([chunk.flatten().to_numpy() for chunk in self._rows[name].chunks])
-        return values[ranges(offsets_of(lengths)[self._order], lengths[self._order])]
+        cells = self._rows[name].to_numpy()[self._order]
+        return np.concatenate([_array(cell) for cell in cells if cell])
 
     def answer(self, question: str, **columns: np.ndarray) -> pa.Table:
-        """Send back one element of each of ``columns`` for each of the column ``question``."""
-        senders, sizes = self._rows["sender"].to_numpy(), self._lengths(question)
-        return _rows(self.receiver, senders[self._order], sizes[self._order], columns)
-
-    def _lengths(self, name: str) -> np.ndarray:
-        return pc.list_value_length(self._rows[name]).fill_null(0).to_numpy()
+        """Send back one element of each of ``columns`` for each 64-bit key of ``question``."""
+        senders = self._rows["sender"].to_numpy()[self._order]
+        sizes = pc.binary_length(self._rows[question]).to_numpy()[self._order] // 8
+        return _rows(self.receiver, senders, sizes, columns)
 
 
 def look_up(
@@ -83,8 +94,7 @@ def look_up(
     one of the ``keys`` and a struct of numeric ``values``. The result has an array for each of
     those, with 0 for a key that the table lacks. An asker sends a key once, so none is hot.
     """
-    fields = table.schema["values"].dataType
-    lists = ", ".join(f"{field.name} array<{field.dataType.simpleString()}>" for field in fields)
+    names = table.schema["values"].dataType.names
 
     def dealt(sender: int, **columns: np.ndarray) -> pa.Table:
         shard = shards_of(columns["key"], shards)
@@ -96,13 +106,13 @@ def look_up(
 
     def offer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         for rows in _gathered(batches):
-            values = {name: rows["values"].field(name).to_numpy() for name in fields.names}
+            values = {name: rows["values"].field(name).to_numpy() for name in names}
             yield dealt(0, key=keys(rows), **values)
 
-    questions = map_batches(askers, ask, f"{ADDRESS}, key array<long>")
-    entries = map_batches(table, offer, f"{ADDRESS}, key array<long>, {lists}")
-    answer = partial(_answer, fields.names)
-    return map_cogroups(questions, entries, "receiver", answer, f"{ADDRESS}, {lists}")
+    questions = map_batches(askers, ask, schema_of(ADDRESS, "key"))
+    entries = map_batches(table, offer, schema_of(ADDRESS, "key", *names))
+    answer = partial(_answer, names)
+    return map_cogroups(questions, entries, "receiver", answer, schema_of(ADDRESS, *names))
 
 
 def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,5 +134,7 @@ def _answer(names: list[str], questions: pa.Table, entries: pa.Table) -> pa.Tabl
     if not len(entries):
         return inbox.answer("key", **dict.fromkeys(names, np.zeros(len(asked))))
     table = Inbox(entries)
-    places = pc.index_in(asked, pa.array(table["key"])).fill_null(-1).to_numpy()
-    return inbox.answer("key", **{name: np.pad(table[name], (0, 1))[places] for name in names})
+    order = np.argsort(keys := table["key"])
+    places = order.take(np.searchsorted(keys[order], asked), mode="clip")
+    is_found = keys[places] == asked
+    return inbox.answer("key", **{name: table[name][places] * is_found for name in names})

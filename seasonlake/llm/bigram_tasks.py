@@ -20,7 +20,16 @@ from pyspark.sql import Row
 from xxhash import xxh64_intdigest
 
 from seasonlake.llm import arrays
-from seasonlake.llm.batched import ADDRESS, Inbox, arrays_in, deal, one_row, rows_in, shards_of
+from seasonlake.llm.batched import (
+    ADDRESS,
+    Inbox,
+    arrays_in,
+    deal,
+    one_row,
+    rows_in,
+    schema_of,
+    shards_of,
+)
 from seasonlake.llm.pitman_yor import EXACT_CUSTOMERS, Restaurant
 
 # The count that the unigram baseline adds to every word, and to the unknown one.
@@ -28,16 +37,17 @@ BASE_SMOOTHING = 0.1
 # The context before a text and the token after it. No word is a space.
 BOUNDARY = " "
 
-CHUNK = "doc_ids array<long>, lengths array<long>, keys array<long>, tokens array<int>"
-PAIR_COUNTS = f"{ADDRESS}, contexts array<long>, words array<long>, counts array<int>"
-BLOCK = """receiver long, keys array<long>, contexts array<int>, words array<int>,
-    customers array<long>"""
-SEATING = f"{BLOCK}, tables array<long>, n_tables long"
-TABLE_COUNTS = f"{ADDRESS}, keys array<long>, as_context array<long>, as_dish array<long>"
-WORD_COUNTS = f"{TABLE_COUNTS}, counts array<long>"
+CHUNK = schema_of("doc_ids array<long>, n_keys long, n_tokens long", "lengths", "keys", "tokens")
+PAIR_COUNTS = schema_of(ADDRESS, "contexts", "words", "counts")
+BLOCK = schema_of("receiver long", "keys", "contexts", "words", "customers")
+SEATING = schema_of(f"{BLOCK}, n_tables long", "tables")
+TABLE_COUNTS = schema_of(ADDRESS, "keys", "as_context", "as_dish")
+WORD_COUNTS = schema_of(TABLE_COUNTS, "counts")
 SHARD = f"{WORD_COUNTS}, n_words long, n_tables long"
-FACTORS = f"""{ADDRESS}, openness array<float>, chances array<float>,
-    n_parent_tables long, context_masses array<float>, dish_masses array<float>"""
+FACTORS = schema_of(
+    f"{ADDRESS}, n_parent_tables long", "openness", "chances", "context_masses", "dish_masses"
+)
+PAIRS = "context long, word long, customers long, weight float"
 SCORES = """doc_id long, n_tokens long, n_known long, train_tokens long, base_score double,
     score double"""
 
@@ -100,7 +110,9 @@ class Totals(NamedTuple):
 
 
 def pair_keys(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
-    return (contexts.view(np.uint64) * _MULTIPLIER + words.view(np.uint64)).view(np.int64)
+    """A hash of each pair, with the sign of its word."""
+    mixed = (contexts.view(np.uint64) * _MULTIPLIER + words.view(np.uint64)) >> 1
+    return mixed.view(np.int64) | (words >> 63 << 63)
 
 
 def _tokenised(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -206,34 +218,63 @@ def reseat_parent(
     masses = one_row(
         sender=number,
         n_parent_tables=tables.sum(),
-        context_masses=sampler.contexts.parent_mass(as_context),
-        dish_masses=dish_masses,
+        context_masses=sampler.contexts.parent_mass(as_context).astype(np.float32),
+        dish_masses=dish_masses.astype(np.float32),
     )
     if not inbox:
         return masses
     weights = own.standard_gamma(dish_masses + totals.unseen_mass(parent))
     factors = inbox.answer(
         "keys",
-        openness=sampler.contexts.draw_openness(as_context, own)[key_of],
-        chances=weights[key_of] / (parent.concentration + totals.tables),
+        openness=sampler.contexts.draw_openness(as_context, own).astype(np.float32)[key_of],
+        chances=(weights / (parent.concentration + totals.tables)).astype(np.float32)[key_of],
     )
     return pa.concat_tables([masses, factors], promote_options="default")
 
 
 def reseat_block(sampler: Sampler, sweep: int, seating: pa.Table, rows: pa.Table) -> pa.Table:
     inbox = Inbox(rows)
-    contexts, words, customers = arrays_in(seating, "contexts", "words", "customers")
+    keys, contexts, words, customers = arrays_in(seating, "keys", "contexts", "words", "customers")
     pulls = inbox["openness"].astype(np.float64)[contexts] * inbox["chances"][words]
     rng = np.random.default_rng([sampler.seed, sweep, 2, inbox.receiver])
     tables = sampler.contexts.draw_tables(customers, pulls, rng, sampler.exact_customers)
-    return seating.append_column("tables", [[tables]]).append_column("n_tables", [[tables.sum()]])
+    pairs = dict(contexts=contexts, words=words, customers=customers, tables=tables)
+    return one_row(receiver=inbox.receiver, keys=keys, **pairs, n_tables=tables.sum())
+
+
+def _pair_rows(sampler: Sampler, share: pa.RecordBatch | pa.Table, tables: np.ndarray) -> pa.Table:
+    keys, contexts, words, customers = arrays_in(share, "keys", "contexts", "words", "customers")
+    weights = sampler.contexts.own_mass(customers, tables).astype(np.float32)
+    pairs = {"context": keys[contexts], "word": keys[words]}
+    return pa.table(pairs | {"customers": customers, "weight": weights})
+
+
+def lone_pairs(sampler: Sampler, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    for block in rows_in(batches):
+        pairs = _pair_rows(sampler, block, np.ones(1))
+        yield pairs.filter(pairs["customers"].to_numpy() == 1)
+
+
+def crowded_pairs(sampler: Sampler, seatings: pa.Table) -> pa.Table:
+    tables = [arrays_in(seating, "tables")[0] for seating in rows_in([seatings])]
+    return _pair_rows(sampler, seatings, np.mean(tables, axis=0))
+
+
+def word_rows(shard: pa.Table, samples: pa.Table) -> pa.Table:
+    """One row per word, with its two masses under each ``sample``."""
+    columns = dict(zip(["word", "count"], arrays_in(shard, "keys", "counts"), strict=True))
+    for row in rows_in([samples]):
+        for kind in ("context", "dish"):
+            [columns[f"{kind}_{row['sample'][0]}"]] = arrays_in(row, f"{kind}_masses")
+    return pa.table(columns)
 
 
 def cut_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     for chunk in arrays.text_chunks(batches):
         keys, tokens, lengths = _tokenised(chunk["text"])
         doc_ids = pa.ListArray.from_arrays([0, len(chunk)], chunk["doc_id"])
-        yield one_row(lengths=lengths, keys=keys, tokens=tokens).append_column("doc_ids", doc_ids)
+        sizes = dict(n_keys=len(keys), n_tokens=len(tokens), lengths=lengths)
+        yield one_row(keys=keys, tokens=tokens, **sizes).append_column("doc_ids", doc_ids)
 
 
 def words_in(chunk: pa.RecordBatch) -> np.ndarray:

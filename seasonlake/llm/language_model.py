@@ -11,9 +11,9 @@ retried task repeats it.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import partial, reduce
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,6 +36,13 @@ _MAX_SIDE = 8
 # The most rows of the model and questions about them that meet in one task, on average.
 _SHARD_PAIRS = 3 << 20
 _SHARD_WORDS = 1 << 19
+# Chunks meet their answers in so many parts, whose shuffles take disk one after another.
+_SCORING_PARTS = 3
+# A fast codec that also shortens arrays of small numbers.
+_STORAGE = {
+    "spark.sql.parquet.compression.codec": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+}
 
 
 class BigramModel(NamedTuple):
@@ -55,6 +62,7 @@ class _Sample(NamedTuple):
     seating: DataFrame
     masses: DataFrame
     totals: Totals
+    folder: Scratch
 
 
 def fit(
@@ -74,9 +82,16 @@ def fit(
         blocks = _shares(map_groups(counts, ["receiver"], tasks.build_block, tasks.BLOCK), scratch)
         counts = map_batches(blocks, partial(tasks.report_words, layout), tasks.WORD_COUNTS)
         shards = _shares(map_groups(counts, ["receiver"], tasks.build_shard, tasks.SHARD), scratch)
-        samples = _sample(blocks, shards, sampler, layout, scratch)
+        samples = []
+        for sample in _sweeps(blocks, shards, sampler, layout):
+            samples.append(sample)
+            if len(samples) > sampler.samples:
+                samples.pop(0).folder.close()
         tables = _pairs(blocks, samples, sampler), _words(shards, samples, sampler)
-        return BigramModel(*map(kept.materialize, tables))
+        model = BigramModel(*map(kept.materialize, tables))
+    for sample in samples:
+        sample.folder.close()
+    return model
 
 
 def score(docs: DataFrame, model: BigramModel) -> DataFrame:
@@ -95,14 +110,16 @@ def score(docs: DataFrame, model: BigramModel) -> DataFrame:
     ).first()
     with _steps(docs.sparkSession) as scratch:
         chunks = map_batches(texts, tasks.cut_chunks, tasks.CHUNK)
-        sizes = {f"n_{name}": F.size(name) for name in ("keys", "tokens")}
-        numbered = chunks.withColumns({"receiver": F.monotonically_increasing_id(), **sizes})
-        chunks = _shares(numbered, scratch)
+        chunks = _shares(chunks.withColumn("receiver", F.monotonically_increasing_id()), scratch)
         answers = _answers(chunks, model, len(summary.unknown.chances), scratch)
-        score_chunk = partial(tasks.score_chunk, summary)
-        scores = map_cogroups(chunks, answers, "receiver", score_chunk, tasks.SCORES)
-        perplexity = F.pow(F.lit(10), -F.col("score") / F.col("n_tokens"))
-        return materialize(scores.withColumn("perplexity", perplexity))
+
+        def scores_of(part: int) -> DataFrame:
+            is_due = F.pmod(F.xxhash64("receiver"), _SCORING_PARTS) == part
+            sides, work = (chunks.where(is_due), answers.where(is_due)), tasks.score_chunk
+            return map_cogroups(*sides, "receiver", partial(work, summary), tasks.SCORES)
+
+        scores = union_all([materialize(scores_of(part)) for part in range(_SCORING_PARTS)])
+    return scores.withColumn("perplexity", F.pow(F.lit(10), -F.col("score") / F.col("n_tokens")))
 
 
 def score_documents(
@@ -118,15 +135,13 @@ def score_documents(
 
 @contextmanager
 def _steps(spark: SparkSession) -> Iterator[Scratch]:
-    """Scratch space with a codec that also shortens arrays of small numbers."""
-    with default_settings(spark, {"spark.sql.parquet.compression.codec": "zstd"}):
-        with workspace(spark) as scratch:
-            yield scratch
+    with default_settings(spark, _STORAGE), workspace(spark) as scratch:
+        yield scratch
 
 
 def _shares(rows: DataFrame, scratch: Scratch) -> DataFrame:
-    """One share to a file, because Spark decodes thousands of a file's rows at once."""
-    return scratch.materialize(rows, rows_per_file=1)
+    """Few shares to a file, because Spark decodes thousands of a file's rows at once."""
+    return scratch.materialize(rows, rows_per_file=8)
 
 
 def _sums(rows: DataFrame, *names: str) -> list[int]:
@@ -140,66 +155,49 @@ def _layout(texts: DataFrame, block_bytes: int) -> Layout:
     return Layout(side, math.ceil(size / block_bytes / side**2))
 
 
-def _sample(
-    blocks: DataFrame, shards: DataFrame, sampler: Sampler, layout: Layout, scratch: Scratch
-) -> list[_Sample]:
+def _sweeps(
+    blocks: DataFrame, shards: DataFrame, sampler: Sampler, layout: Layout
+) -> Iterator[_Sample]:
     """Alternately reseat the parent given all contexts, and all contexts given the parent."""
     words, lone_tables = _sums(shards, "n_words", "n_tables")
-    lone, samples = shards.select("receiver", "keys", "as_context", "as_dish"), []
+    lone, totals = shards.select("receiver", "keys", "as_context", "as_dish"), Totals(*[words] * 3)
     upcoming = map_batches(blocks, partial(tasks.first_seating, sampler), tasks.SEATING)
-    with Scratch(blocks.sparkSession) as discarded:
-        for sweep in range(sampler.burn_in + sampler.samples + 1):
-            folder = scratch if sweep > sampler.burn_in else discarded
-            seating = _shares(upcoming, folder)
-            [tables] = _sums(seating, "n_tables")
-            parent_tables = samples[-1].totals.parent_tables if samples else words
-            totals = Totals(words, lone_tables + tables, parent_tables)
-
-            reports = map_batches(seating, partial(tasks.report_tables, layout), tasks.TABLE_COUNTS)
-            reseat = partial(tasks.reseat_parent, sampler, totals, sweep)
-            factors = map_cogroups(lone, reports, "receiver", reseat, tasks.FACTORS)
-            factors = folder.materialize(factors, rows_per_file=8 * layout.size)
-            totals = Totals(words, totals.tables, *_sums(factors, "n_parent_tables"))
-            samples.append(_Sample(seating, factors.where(F.isnull("receiver")), totals))
+    for sweep in range(sampler.burn_in + sampler.samples + 1):
+        folder = Scratch(blocks.sparkSession)
+        seating = _shares(upcoming, folder)
+        totals = totals._replace(tables=lone_tables + _sums(seating, "n_tables")[0])
 
-            sides = seating.drop("tables", "n_tables"), factors.dropna(subset="receiver")
-            reseat = partial(tasks.reseat_block, sampler, sweep)
-            upcoming = map_cogroups(*sides, "receiver", reseat, tasks.SEATING)
-    return samples[-sampler.samples :]
+        reports = map_batches(seating, partial(tasks.report_tables, layout), tasks.TABLE_COUNTS)
+        reseat = partial(tasks.reseat_parent, sampler, totals, sweep)
+        factors = folder.materialize(map_cogroups(lone, reports, "receiver", reseat, tasks.FACTORS))
+        totals = totals._replace(parent_tables=_sums(factors, "n_parent_tables")[0])
+        yield _Sample(seating, factors.where(F.isnull("receiver")), totals, folder)
 
-
-def _side_by_side(shares: Sequence[DataFrame]) -> DataFrame:
-    """One row for each element of the equally long arrays that the tables have per ``receiver``."""
-    joined = reduce(lambda left, right: left.join(right.hint("merge"), "receiver"), shares)
-    return joined.select(F.inline(F.arrays_zip(*joined.drop("receiver").columns)))
+        sides = seating.drop("tables", "n_tables"), factors.dropna(subset="receiver")
+        reseat = partial(tasks.reseat_block, sampler, sweep)
+        upcoming = map_cogroups(*sides, "receiver", reseat, tasks.SEATING)
 
 
 def _pairs(blocks: DataFrame, samples: list[_Sample], sampler: Sampler) -> DataFrame:
-    def hashes(places: str) -> Column:
-        return F.transform(places, lambda place: F.col("keys")[place])
-
-    pair = [hashes("contexts").alias("context"), hashes("words").alias("word"), "customers"]
-    tables = {f"tables_{number}": sample.seating for number, sample in enumerate(samples)}
-    seatings = [it.select("receiver", F.col("tables").alias(name)) for name, it in tables.items()]
-    crowded = _side_by_side([samples[0].seating.select("receiver", *pair), *seatings])
-    lone = _side_by_side([blocks.select("receiver", *pair)]).where(F.col("customers") == 1)
-    mean_tables = F.coalesce(sum(map(F.col, tables)) / len(tables), F.lit(1))
-    weight = sampler.contexts.own_mass(F.col("customers"), mean_tables).cast("float")
-    return union_all([lone, crowded]).select(*lone.columns, weight.alias("weight"))
+    seatings = union_all(sample.seating for sample in samples)
+    crowded = map_groups(seatings, ["receiver"], partial(tasks.crowded_pairs, sampler), tasks.PAIRS)
+    return map_batches(blocks, partial(tasks.lone_pairs, sampler), tasks.PAIRS).union(crowded)
 
 
 def _words(shards: DataFrame, samples: list[_Sample], sampler: Sampler) -> DataFrame:
-    parts = [shards.selectExpr("receiver", "keys AS word", "counts AS count")]
-    total, backoffs, chances = sampler.contexts.concentration + F.col("count"), [], []
-    for number, (_, masses, totals) in enumerate(samples):
-        context, dish = f"context_{number}", f"dish_{number}"
-        own = masses.select("sender", "context_masses", "dish_masses")
-        parts.append(own.toDF("receiver", context, dish))
-        backoffs.append(F.coalesce(F.col(context) / total, F.lit(1)))
-        mass = F.zeroifnull(dish) + totals.unseen_mass(sampler.parent)
-        chances.append(mass / (sampler.parent.concentration + totals.tables))
+    total, schema = sampler.contexts.concentration + F.col("count"), "word long, count long"
+    masses, backoffs, chances = [], [], []
+    for number, sample in enumerate(samples):
+        schema += f", context_{number} float, dish_{number} float"
+        address = {"receiver": F.col("sender"), "sample": F.lit(number)}
+        masses.append(sample.masses.withColumns(address))
+        backoffs.append(F.coalesce(F.col(f"context_{number}") / total, F.lit(1)))
+        mass = F.zeroifnull(f"dish_{number}") + sample.totals.unseen_mass(sampler.parent)
+        chances.append(mass / (sampler.parent.concentration + sample.totals.tables))
+    counts = shards.select("receiver", "keys", "counts")
+    known = map_cogroups(counts, union_all(masses), "receiver", tasks.word_rows, schema)
     unknown = shards.sparkSession.range(1, numPartitions=1).toDF("count")
-    return union_all([_side_by_side(parts), unknown]).select(
+    return union_all([known, unknown]).select(
         "word",
         "count",
         total.cast("double").alias("total"),
@@ -226,12 +224,12 @@ def _answers(chunks: DataFrame, model: BigramModel, samples: int, scratch: Scrat
     def pair_keys(rows):
         return tasks.pair_keys(rows["context"].to_numpy(), word_keys(rows))
 
+    # The pairs are the largest shuffle of all, and take half the disk one sign at a time.
+    askers, steps = chunks.select("receiver", "keys", "tokens"), []
+    half, is_low = 1 + (pairs.count() + n_tokens) // (2 * _SHARD_PAIRS), F.col("word") < 0
+    for is_due, wanted in [(is_low, range(half)), (~is_low, range(half, 2 * half))]:
+        steps += [look_up(askers, tasks.pairs_in, pairs.where(is_due), pair_keys, 2 * half, wanted)]
     askers, shards = chunks.select("receiver", "keys"), 1 + (words.count() + n_keys) // _SHARD_WORDS
-    steps = [look_up(askers, tasks.words_in, words, word_keys, shards, range(shards))]
-    # The pairs are the largest shuffle of all, and take half the disk in two halves.
-    askers = chunks.select("receiver", "keys", "tokens")
-    half = 1 + (pairs.count() + n_tokens) // (2 * _SHARD_PAIRS)
-    for wanted in (range(half), range(half, 2 * half)):
-        steps.append(look_up(askers, tasks.pairs_in, pairs, pair_keys, 2 * half, wanted))
-    n_chunks = chunks.count()
-    return union_all([scratch.materialize(step, rows_per_file=n_chunks) for step in steps])
+    steps += [look_up(askers, tasks.words_in, words, word_keys, shards, range(shards))]
+    rows_per_file = 8 * chunks.count()
+    return union_all([scratch.materialize(step, rows_per_file=rows_per_file) for step in steps])

@@ -17,6 +17,7 @@ from seasonlake.workers import ship_library
 Rows = pa.RecordBatch | pa.Table
 BatchFunction = Callable[[Iterator[pa.RecordBatch]], Iterator[Rows]]
 
+_BATCH_ROWS = 1 << 16
 # Once a step is written to shared storage, nothing can need its shuffle files again.
 _STEPWISE = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -49,7 +50,7 @@ def map_batches(rows: DataFrame, function: BatchFunction, schema: StructType | s
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for result in function(batches):
-            yield from conform(result).to_batches()
+            yield from conform(result).to_batches(_BATCH_ROWS)
         _release_memory()
 
     return rows.mapInArrow(run, schema)

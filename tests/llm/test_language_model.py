@@ -121,7 +121,8 @@ def test_tables_are_drawn_from_their_conditional(customers, pull, exact):
         np.full(20_000, customers), np.full(20_000, pull), np.random.default_rng(19), exact
     )
     assert 1 <= drawn.min() and drawn.max() <= customers
-    assert drawn.mean() == pytest.approx(mean, rel=0.02, abs=0.2 * (customers > (exact or math.inf)))
+    slack = 0.2 * (customers > (exact or math.inf))
+    assert drawn.mean() == pytest.approx(mean, rel=0.02, abs=slack)
     assert drawn.std() == pytest.approx(math.sqrt(chances @ (tables - mean) ** 2), 0.1, 0.02)
 
 
