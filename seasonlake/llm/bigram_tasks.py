@@ -4,8 +4,8 @@ There are three kinds of shares, all of bounded size. Each is one row of arrays,
 are the ascending hashes of the share's words, and other arrays refer to words by their place there:
 
 * a *chunk* has the tokens of some documents;
-* a *block* owns word pairs with their customers, and its *seating* has the tables of those pairs
-  that have several customers, since a lone one has one table in every seating;
+* a *block* owns word pairs with their customers. A lone customer always has one table, so only the
+  block's *crowd* of pairs with several has a *seating* that changes;
 * a *shard* owns words, with their totals over all blocks as a context and as a dish.
 """
 
@@ -16,6 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Row
 from xxhash import xxh64_intdigest
 
@@ -37,11 +38,16 @@ BASE_SMOOTHING = 0.1
 # The context before a text and the token after it. No word is a space.
 BOUNDARY = " "
 
-CHUNK = schema_of("doc_ids array<long>, n_keys long, n_tokens long", "lengths", "keys", "tokens")
+_BY_KEY = ("keys", "as_context", "as_dish")
+CHUNK = schema_of(
+    "doc_ids array<long>, n_keys long, n_tokens long, training_bytes long",
+    *("is_training", "lengths", "keys", "tokens"),
+)
 PAIR_COUNTS = schema_of(ADDRESS, "contexts", "words", "counts")
 BLOCK = schema_of("receiver long", "keys", "contexts", "words", "customers")
-SEATING = schema_of(f"{BLOCK}, n_tables long", "tables")
-TABLE_COUNTS = schema_of(ADDRESS, "keys", "as_context", "as_dish")
+SEATING = schema_of("receiver long, n_tables long", "tables", *_BY_KEY)
+CROWD = schema_of(SEATING, "contexts", "words", "customers")
+TABLE_COUNTS = schema_of(ADDRESS, *_BY_KEY)
 WORD_COUNTS = schema_of(TABLE_COUNTS, "counts")
 SHARD = f"{WORD_COUNTS}, n_words long, n_tables long"
 FACTORS = schema_of(
@@ -123,69 +129,87 @@ def _tokenised(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return keys, np.insert(places[codes], arrays.offsets_of(lengths)[1:], places[-1]), lengths + 1
 
 
-def _distinct_pairs(contexts: np.ndarray, words: np.ndarray) -> list[np.ndarray]:
-    """The context and the word of each distinct pair, and each pair's place among them."""
-    pa.default_memory_pool().release_unused()
-    pairs, places = np.unique(words.astype(np.int64) << 32 | contexts, return_inverse=True)
-    return [values.astype(np.int32) for values in (pairs, pairs >> 32, places)]
+def _narrow(counts: np.ndarray) -> np.ndarray:
+    return counts.astype(np.int32 if counts.max(initial=0) < 2**30 else np.int64)
 
 
 def _sums(places: np.ndarray, values: np.ndarray, size: int = 0) -> np.ndarray:
-    return np.bincount(places, values, size).astype(np.int64)
+    return _narrow(np.bincount(places, values, size))
 
 
-def count_pairs(layout: Layout, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Send each chunk's distinct pairs, with their counts, to the blocks that own them."""
+def cut_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     for chunk in arrays.text_chunks(batches):
-        keys, tokens, _ = _tokenised(chunk["text"])
-        contexts, words, pair_of = _distinct_pairs(np.roll(tokens, 1), tokens)
-        pairs = {"contexts": keys[contexts], "words": keys[words]}
-        counts = np.bincount(pair_of).astype(np.int32)
-        yield deal(0, layout.blocks_of(**pairs), **pairs, counts=counts)
+        keys, tokens, lengths = _tokenised(chunk["text"])
+        is_training = chunk["is_training"].to_numpy(zero_copy_only=False)
+        yield one_row(
+            n_keys=len(keys),
+            n_tokens=len(tokens),
+            training_bytes=(pc.binary_length(chunk["text"]).to_numpy()[is_training] + 1).sum(),
+            is_training=is_training,
+            lengths=lengths,
+            keys=keys,
+            tokens=tokens,
+        ).append_column("doc_ids", pa.ListArray.from_arrays([0, len(chunk)], chunk["doc_id"]))
+
+
+def count_pairs(layout: Layout, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Send each chunk's distinct training pairs, with their counts, to the blocks that own them."""
+    for chunk in rows_in(batches):
+        keys, tokens = arrays_in(chunk, "keys", "tokens")
+        tokens = tokens[np.repeat(*arrays_in(chunk, "is_training", "lengths"))]
+        pairs, counts = np.unique_counts(tokens.astype(np.int64) << 32 | np.roll(tokens, 1))
+        ends = {"contexts": keys[pairs.astype(np.int32)], "words": keys[pairs >> 32]}
+        yield deal(0, layout.blocks_of(**ends), **ends, counts=_narrow(counts))
 
 
 def build_block(rows: pa.Table) -> pa.Table:
     inbox = Inbox(rows)
-    keys, places = arrays.distinct(np.append(inbox["contexts"], inbox["words"]))
-    contexts, words, pair_of = _distinct_pairs(*places.reshape(2, -1))
-    pairs = dict(contexts=contexts, words=words, customers=_sums(pair_of, inbox["counts"]))
-    return one_row(receiver=inbox.receiver, keys=keys, **pairs)
+    keys, places = np.unique_inverse(np.append(inbox["contexts"], inbox["words"]))
+    contexts, words = places.reshape(2, -1)
+    pairs, pair_of = np.unique_inverse(words << 32 | contexts)
+    ends = {"contexts": pairs.astype(np.int32), "words": (pairs >> 32).astype(np.int32)}
+    customers = _sums(pair_of, inbox["counts"])
+    return one_row(receiver=inbox.receiver, keys=keys, **ends, customers=customers)
+
+
+def _seating(keys: np.ndarray, contexts: np.ndarray, words: np.ndarray, tables: np.ndarray) -> dict:
+    return dict(
+        keys=keys,
+        as_context=_sums(contexts, tables, len(keys)),
+        as_dish=_sums(words, tables, len(keys)),
+        tables=_narrow(tables),
+        n_tables=tables.sum(),
+    )
 
 
-def first_seating(sampler: Sampler, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+def seat_crowds(sampler: Sampler, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The crowd of each block that has one, with a seating to start from."""
     for block in rows_in(batches):
         keys, *ends, customers = arrays_in(block, "keys", "contexts", "words", "customers")
         if (is_crowded := customers > 1).any():
-            used, places = arrays.distinct(np.concatenate([end[is_crowded] for end in ends]))
+            used, (contexts, words) = np.unique_inverse(np.stack(ends)[:, is_crowded])
+            crowd = dict(contexts=_narrow(contexts), words=_narrow(words))
             tables = (customers[is_crowded] ** sampler.contexts.discount).astype(np.int64)
-            yield one_row(
-                receiver=block["receiver"][0].as_py(),
-                keys=keys[used],
-                contexts=places[: len(tables)],
-                words=places[len(tables) :],
-                customers=customers[is_crowded],
-                tables=tables,
-                n_tables=tables.sum(),
-            )
+            crowd |= _seating(keys[used], **crowd, tables=tables)
+            number = block["receiver"][0].as_py()
+            yield one_row(receiver=number, customers=customers[is_crowded], **crowd)
 
 
-def _to_shards(layout: Layout, block: pa.RecordBatch, tables: np.ndarray, **more) -> pa.Table:
-    keys, contexts, words = arrays_in(block, "keys", "contexts", "words")
-    sums = {name: _sums(words, values, len(keys)) for name, values in more.items()}
-    sums |= {"as_context": _sums(contexts, tables, len(keys))}
-    sums |= {"as_dish": _sums(words, tables, len(keys))}
-    return deal(block["receiver"][0].as_py(), shards_of(keys, layout.size), keys=keys, **sums)
+def _to_shards(layout: Layout, share: pa.RecordBatch, columns: dict) -> pa.Table:
+    return deal(share["receiver"][0].as_py(), shards_of(columns["keys"], layout.size), **columns)
 
 
 def report_words(layout: Layout, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     """Tell the shards each word's count in a block, and the tables of its lone customers."""
     for block in rows_in(batches):
-        [customers] = arrays_in(block, "customers")
-        yield _to_shards(layout, block, customers == 1, counts=customers)
+        keys, *ends, customers = arrays_in(block, "keys", "contexts", "words", "customers")
+        lone, counts = _seating(keys, *ends, customers == 1), _sums(ends[1], customers, len(keys))
+        yield _to_shards(layout, block, {name: lone[name] for name in _BY_KEY} | {"counts": counts})
 
 
 def report_tables(layout: Layout, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    return (_to_shards(layout, row, *arrays_in(row, "tables")) for row in rows_in(batches))
+    for row in rows_in(batches):
+        yield _to_shards(layout, row, dict(zip(_BY_KEY, arrays_in(row, *_BY_KEY), strict=True)))
 
 
 def build_shard(rows: pa.Table) -> pa.Table:
@@ -205,7 +229,7 @@ def reseat_parent(
     seating, from which predictions are made.
     """
     number, parent = shard["receiver"][0].as_py(), sampler.parent
-    keys, as_context, as_dish = arrays_in(shard, "keys", "as_context", "as_dish")
+    keys, as_context, as_dish = arrays_in(shard, *_BY_KEY)
     if inbox := len(rows) and Inbox(rows):
         key_of = np.searchsorted(keys, inbox["keys"])
         as_context = as_context + _sums(key_of, inbox["as_context"], len(keys))
@@ -232,14 +256,13 @@ def reseat_parent(
     return pa.concat_tables([masses, factors], promote_options="default")
 
 
-def reseat_block(sampler: Sampler, sweep: int, seating: pa.Table, rows: pa.Table) -> pa.Table:
+def reseat_block(sampler: Sampler, sweep: int, crowd: pa.Table, rows: pa.Table) -> pa.Table:
     inbox = Inbox(rows)
-    keys, contexts, words, customers = arrays_in(seating, "keys", "contexts", "words", "customers")
+    keys, contexts, words, customers = arrays_in(crowd, "keys", "contexts", "words", "customers")
     pulls = inbox["openness"].astype(np.float64)[contexts] * inbox["chances"][words]
     rng = np.random.default_rng([sampler.seed, sweep, 2, inbox.receiver])
     tables = sampler.contexts.draw_tables(customers, pulls, rng, sampler.exact_customers)
-    pairs = dict(contexts=contexts, words=words, customers=customers, tables=tables)
-    return one_row(receiver=inbox.receiver, keys=keys, **pairs, n_tables=tables.sum())
+    return one_row(receiver=inbox.receiver, **_seating(keys, contexts, words, tables))
 
 
 def _pair_rows(sampler: Sampler, share: pa.RecordBatch | pa.Table, tables: np.ndarray) -> pa.Table:
@@ -255,9 +278,9 @@ def lone_pairs(sampler: Sampler, batches: Iterator[pa.RecordBatch]) -> Iterator[
         yield pairs.filter(pairs["customers"].to_numpy() == 1)
 
 
-def crowded_pairs(sampler: Sampler, seatings: pa.Table) -> pa.Table:
+def crowded_pairs(sampler: Sampler, crowd: pa.Table, seatings: pa.Table) -> pa.Table:
     tables = [arrays_in(seating, "tables")[0] for seating in rows_in([seatings])]
-    return _pair_rows(sampler, seatings, np.mean(tables, axis=0))
+    return _pair_rows(sampler, crowd, np.mean(tables, axis=0))
 
 
 def word_rows(shard: pa.Table, samples: pa.Table) -> pa.Table:
@@ -269,14 +292,6 @@ def word_rows(shard: pa.Table, samples: pa.Table) -> pa.Table:
     return pa.table(columns)
 
 
-def cut_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    for chunk in arrays.text_chunks(batches):
-        keys, tokens, lengths = _tokenised(chunk["text"])
-        doc_ids = pa.ListArray.from_arrays([0, len(chunk)], chunk["doc_id"])
-        sizes = dict(n_keys=len(keys), n_tokens=len(tokens), lengths=lengths)
-        yield one_row(keys=keys, tokens=tokens, **sizes).append_column("doc_ids", doc_ids)
-
-
 def words_in(chunk: pa.RecordBatch) -> np.ndarray:
     return arrays_in(chunk, "keys")[0]
 

@@ -12,11 +12,11 @@ retried task repeats it.
 
 import math
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from seasonlake.functions.frames import union_all
@@ -38,6 +38,7 @@ _SHARD_PAIRS = 3 << 20
 _SHARD_WORDS = 1 << 19
 # Chunks meet their answers in so many parts, whose shuffles take disk one after another.
 _SCORING_PARTS = 3
+_CROWD = ["receiver", "keys", "contexts", "words", "customers"]
 # A fast codec that also shortens arrays of small numbers.
 _STORAGE = {
     "spark.sql.parquet.compression.codec": "zstd",
@@ -75,23 +76,8 @@ def fit(
     repeated rows each count, and texts of any length are read whole. Other columns are ignored, and
     no rows give a model in which every token is the unknown one and has probability 1.
     """
-    texts = docs.select(or_empty("text"))
     with _steps(docs.sparkSession) as scratch:
-        layout = _layout(texts, block_bytes)
-        counts = map_batches(texts, partial(tasks.count_pairs, layout), tasks.PAIR_COUNTS)
-        blocks = _shares(map_groups(counts, ["receiver"], tasks.build_block, tasks.BLOCK), scratch)
-        counts = map_batches(blocks, partial(tasks.report_words, layout), tasks.WORD_COUNTS)
-        shards = _shares(map_groups(counts, ["receiver"], tasks.build_shard, tasks.SHARD), scratch)
-        samples = []
-        for sample in _sweeps(blocks, shards, sampler, layout):
-            samples.append(sample)
-            if len(samples) > sampler.samples:
-                samples.pop(0).folder.close()
-        tables = _pairs(blocks, samples, sampler), _words(shards, samples, sampler)
-        model = BigramModel(*map(kept.materialize, tables))
-    for sample in samples:
-        sample.folder.close()
-    return model
+        return _fit(_chunks(docs, F.lit(True), scratch), kept, sampler, block_bytes)
 
 
 def score(docs: DataFrame, model: BigramModel) -> DataFrame:
@@ -102,24 +88,8 @@ def score(docs: DataFrame, model: BigramModel) -> DataFrame:
     model's ``perplexity``. Texts are read as in :func:`fit`. Repeated rows are each scored, ids may
     be null, other columns are ignored, and no rows give no rows.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), or_empty("text"))
-    summary = model.words.agg(
-        F.sum("count").alias("n_tokens"),
-        F.count("word").alias("n_words"),
-        F.max(F.when(F.isnull("word"), F.struct("total", "chances"))).alias("unknown"),
-    ).first()
     with _steps(docs.sparkSession) as scratch:
-        chunks = map_batches(texts, tasks.cut_chunks, tasks.CHUNK)
-        chunks = _shares(chunks.withColumn("receiver", F.monotonically_increasing_id()), scratch)
-        answers = _answers(chunks, model, len(summary.unknown.chances), scratch)
-
-        def scores_of(part: int) -> DataFrame:
-            is_due = F.pmod(F.xxhash64("receiver"), _SCORING_PARTS) == part
-            sides, work = (chunks.where(is_due), answers.where(is_due)), tasks.score_chunk
-            return map_cogroups(*sides, "receiver", partial(work, summary), tasks.SCORES)
-
-        scores = union_all([materialize(scores_of(part)) for part in range(_SCORING_PARTS)])
-    return scores.withColumn("perplexity", F.pow(F.lit(10), -F.col("score") / F.col("n_tokens")))
+        return _score(_chunks(docs, F.lit(False), scratch), model, scratch)
 
 
 def score_documents(
@@ -129,8 +99,9 @@ def score_documents(
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """:func:`score` all rows under the :func:`fit` of those for which ``is_training`` is true."""
-    with Scratch(docs.sparkSession) as scratch:
-        return score(docs, fit(docs.where(is_training), scratch, sampler, block_bytes))
+    with _steps(docs.sparkSession) as scratch:
+        chunks = _chunks(docs, is_training, scratch)
+        return _score(chunks, _fit(chunks, scratch, sampler, block_bytes), scratch)
 
 
 @contextmanager
@@ -148,39 +119,67 @@ def _sums(rows: DataFrame, *names: str) -> list[int]:
     return [total or 0 for total in rows.agg(*map(F.sum, names)).first()]
 
 
-def _layout(texts: DataFrame, block_bytes: int) -> Layout:
-    size = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1
+def _chunks(docs: DataFrame, is_training: Column, scratch: Scratch) -> DataFrame:
+    flag = F.coalesce(is_training, F.lit(False)).alias("is_training")
+    texts = docs.select(F.col("doc_id").cast("long"), or_empty("text"), flag)
+    chunks = map_batches(texts, tasks.cut_chunks, tasks.CHUNK)
+    return _shares(chunks.withColumn("receiver", F.monotonically_increasing_id()), scratch)
+
+
+def _fit(chunks: DataFrame, kept: Scratch, sampler: Sampler, block_bytes: int) -> BigramModel:
+    layout, samples = _layout(_sums(chunks, "training_bytes")[0] or 1, block_bytes), []
+    with Scratch(chunks.sparkSession) as scratch, ExitStack() as folders:
+        counts = map_batches(chunks, partial(tasks.count_pairs, layout), tasks.PAIR_COUNTS)
+        blocks = _shares(map_groups(counts, ["receiver"], tasks.build_block, tasks.BLOCK), scratch)
+        counts = map_batches(blocks, partial(tasks.report_words, layout), tasks.WORD_COUNTS)
+        shards = _shares(map_groups(counts, ["receiver"], tasks.build_shard, tasks.SHARD), scratch)
+        crowds = map_batches(blocks, partial(tasks.seat_crowds, sampler), tasks.CROWD)
+        crowds = _shares(crowds, scratch)
+        for sample in _sweeps(crowds, shards, sampler, layout):
+            samples.append(sample)
+            folders.enter_context(sample.folder)
+            if len(samples) > sampler.samples:
+                samples.pop(0).folder.close()
+        tables = _pairs(blocks, crowds, samples, sampler), _words(shards, samples, sampler)
+        return BigramModel(*map(kept.materialize, tables))
+
+
+def _layout(size: int, block_bytes: int) -> Layout:
     small_blocks = size / min(block_bytes, _SMALL_BLOCK_BYTES)
     side = min(max(math.ceil(math.sqrt(small_blocks)), 2), _MAX_SIDE)
     return Layout(side, math.ceil(size / block_bytes / side**2))
 
 
 def _sweeps(
-    blocks: DataFrame, shards: DataFrame, sampler: Sampler, layout: Layout
+    crowds: DataFrame, shards: DataFrame, sampler: Sampler, layout: Layout
 ) -> Iterator[_Sample]:
     """Alternately reseat the parent given all contexts, and all contexts given the parent."""
     words, lone_tables = _sums(shards, "n_words", "n_tables")
     lone, totals = shards.select("receiver", "keys", "as_context", "as_dish"), Totals(*[words] * 3)
-    upcoming = map_batches(blocks, partial(tasks.first_seating, sampler), tasks.SEATING)
+    seating = crowds
     for sweep in range(sampler.burn_in + sampler.samples + 1):
-        folder = Scratch(blocks.sparkSession)
-        seating = _shares(upcoming, folder)
+        folder = Scratch(crowds.sparkSession)
+        seating = _shares(seating, folder) if sweep else seating
         totals = totals._replace(tables=lone_tables + _sums(seating, "n_tables")[0])
 
-        reports = map_batches(seating, partial(tasks.report_tables, layout), tasks.TABLE_COUNTS)
+        report = partial(tasks.report_tables, layout)
+        reports = map_batches(seating.select(lone.columns), report, tasks.TABLE_COUNTS)
         reseat = partial(tasks.reseat_parent, sampler, totals, sweep)
         factors = folder.materialize(map_cogroups(lone, reports, "receiver", reseat, tasks.FACTORS))
         totals = totals._replace(parent_tables=_sums(factors, "n_parent_tables")[0])
         yield _Sample(seating, factors.where(F.isnull("receiver")), totals, folder)
 
-        sides = seating.drop("tables", "n_tables"), factors.dropna(subset="receiver")
+        sides = crowds.select(_CROWD), factors.dropna(subset="receiver")
         reseat = partial(tasks.reseat_block, sampler, sweep)
-        upcoming = map_cogroups(*sides, "receiver", reseat, tasks.SEATING)
+        seating = map_cogroups(*sides, "receiver", reseat, tasks.SEATING)
 
 
-def _pairs(blocks: DataFrame, samples: list[_Sample], sampler: Sampler) -> DataFrame:
-    seatings = union_all(sample.seating for sample in samples)
-    crowded = map_groups(seatings, ["receiver"], partial(tasks.crowded_pairs, sampler), tasks.PAIRS)
+def _pairs(
+    blocks: DataFrame, crowds: DataFrame, samples: list[_Sample], sampler: Sampler
+) -> DataFrame:
+    seatings = union_all(sample.seating.select("receiver", "tables") for sample in samples)
+    average = partial(tasks.crowded_pairs, sampler)
+    crowded = map_cogroups(crowds.select(_CROWD), seatings, "receiver", average, tasks.PAIRS)
     return map_batches(blocks, partial(tasks.lone_pairs, sampler), tasks.PAIRS).union(crowded)
 
 
@@ -206,6 +205,21 @@ def _words(shards: DataFrame, samples: list[_Sample], sampler: Sampler) -> DataF
     )
 
 
+def _score(chunks: DataFrame, model: BigramModel, scratch: Scratch) -> DataFrame:
+    n_tokens, n_words = model.words.agg(F.sum("count"), F.count("*") - 1).first()
+    [unknown] = model.words.where(F.isnull("word")).collect()
+    summary = Row(n_tokens=n_tokens, n_words=n_words, unknown=unknown)
+    answers = _answers(chunks, model, len(unknown.chances), scratch)
+
+    def scores_of(part: int) -> DataFrame:
+        is_due = F.pmod(F.xxhash64("receiver"), _SCORING_PARTS) == part
+        sides = chunks.where(is_due), answers.where(is_due)
+        return map_cogroups(*sides, "receiver", partial(tasks.score_chunk, summary), tasks.SCORES)
+
+    scores = union_all([materialize(scores_of(part)) for part in range(_SCORING_PARTS)])
+    return scores.withColumn("perplexity", F.pow(F.lit(10), -F.col("score") / F.col("n_tokens")))
+
+
 def _answers(chunks: DataFrame, model: BigramModel, samples: int, scratch: Scratch) -> DataFrame:
     """What the model says about each chunk's words and pairs."""
     n_keys, n_tokens = _sums(chunks, "n_keys", "n_tokens")
