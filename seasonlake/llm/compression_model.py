@@ -38,6 +38,8 @@ _PADDING_WORDS = 3
 _THRESHOLDS = (2, 4, 7, 10, 16, 24)
 # What it may take to be clear: G statistics that chance gives once in 10^3, 10^4 and 10^5 times.
 _CLARITIES = (10.8, 15.1, 19.5)
+# Log likelihoods that differ by less than this are no evidence for either fit.
+_TIED_LOSS = 1.0
 _RIDGE = 0.3
 _WIDE_PUNCTUATION = "¡¿«»‘’‚“”„…–—、。"
 _SEPARATORS = bytes.maketrans(punctuation.encode(), b" " * len(punctuation))
@@ -133,12 +135,15 @@ def fit(texts: pa.Array, is_positive: np.ndarray, positive_share: float) -> Comp
     trainer = _Trainer(coded, is_positive)
     sampled = is_positive.mean()
     weights = np.where(is_positive, positive_share / sampled, (1 - positive_share) / (1 - sampled))
-    _, coefficients, threshold, clarity = min(
+    fits = sorted(
         (*_fit_curve(_features(coded, gains, least), is_positive, weights), least, clarity)
         for clarity in _CLARITIES
         for gains in [trainer.unseen_gains(clarity)]
         for least in _THRESHOLDS
     )
+    # One word that tells only by chance flags every long text, so a tie goes to the strictest.
+    tied = (found for found in fits if found[0] <= fits[0][0] + _TIED_LOSS)
+    _, coefficients, threshold, clarity = max(tied, key=lambda found: found[-1])
     dictionaries = trainer.dictionaries(clarity)
     return CompressionModel(dictionaries, threshold, coefficients)
 
