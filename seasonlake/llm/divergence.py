@@ -37,8 +37,8 @@ _HELD_ROWS = 500_000
 class Audit:
     """A language keeps the terms of ``min_documents`` texts, and adds ``smoothing`` to each count.
 
-    A task compares two tiles of about ``tile_sources`` sources, on so many terms that it holds
-    about ``shard_cells`` shares. These two bound its memory and do not change the result.
+    A task compares two tiles of about ``tile_sources`` sources on about ``shard_terms`` terms.
+    These two bound its memory and do not change the result.
     """
 
     min_documents: int = 30
@@ -46,11 +46,11 @@ class Audit:
     scale: int = 1_000_000_000
     top_terms: int = 50
     tile_sources: int = 256
-    shard_cells: int = 1 << 20
+    shard_terms: int = 2_048
 
     def __post_init__(self):
-        if min(self.smoothing, self.scale, self.tile_sources, self.shard_cells) < 1:
-            raise ValueError("smoothing, scale, tile_sources and shard_cells must be at least 1")
+        if min(self.smoothing, self.scale, self.tile_sources, self.shard_terms) < 1:
+            raise ValueError("smoothing, scale, tile_sources and shard_terms must be at least 1")
 
     def share(self, count: Column, total: str) -> Column:
         """The smoothed share of a term, rounded down, plus one. Decimals hold any product."""
@@ -95,6 +95,8 @@ def term_counts(docs: DataFrame) -> DataFrame:
     schema = "lang string, source string, term string, count long, documents long"
     return (
         map_batches(rows, _count_batches, schema)
+        # The tasks have already summed what they could, so Spark need not try before the shuffle.
+        .repartition(*_TERM)
         .groupBy(_TERM)
         .agg(F.sum("count").alias("count"), F.sum("documents").alias("documents"))
     )
@@ -165,12 +167,11 @@ def _sources(counts: DataFrame, kept: DataFrame, audit: Audit, scratch: Scratch)
     listed = counts.where(F.isnull("term")).select(*_TERM, "count")
     both = kept.select(listed.columns).union(listed)
     sources, terms = F.count_if(F.isnull("term")), F.count_distinct("term")
-    cells = terms * F.least(sources, F.lit(2 * audit.tile_sources))
     languages = both.groupBy("lang").agg(
         F.sum("count").alias("lang_total"),
         terms.alias("n_terms"),
         F.ceil(sources / audit.tile_sources).alias("tiles"),
-        F.greatest(F.ceil(cells / audit.shard_cells), F.lit(1)).alias("shards"),
+        F.greatest(F.ceil(terms / audit.shard_terms), F.lit(1)).alias("shards"),
     )
     totals = both.groupBy(_GROUP).agg(F.sum("count").alias("total"))
     return Lookup(scratch.materialize(languages), ["lang"]).join(totals, spread_by=["source"])

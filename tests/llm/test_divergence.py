@@ -63,7 +63,7 @@ def odd_corpus() -> list[tuple]:
     return rows + rows[:20] + [(6, "alone here", "only", "la")] * 9
 
 
-@pytest.mark.parametrize("layout", [{}, {"tile_sources": 3, "shard_cells": 20}])
+@pytest.mark.parametrize("layout", [{}, {"tile_sources": 3, "shard_terms": 3}])
 def test_against_brute_force_in_any_layout(spark, request, layout):
     if layout:
         request.getfixturevalue("no_broadcast")
