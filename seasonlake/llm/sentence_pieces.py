@@ -19,7 +19,7 @@ from seasonlake.llm.piece_model import PieceModel
 from seasonlake.llm.tasks import map_batches
 from seasonlake.storage.paths import SharedPath
 
-_CHUNK_BYTES = 2 << 20
+_CHUNK_BYTES = 1 << 20
 
 # A Python worker keeps its model, and what that has cached, from one task to the next.
 _load = lru_cache(maxsize=1)(PieceModel)

@@ -23,7 +23,7 @@ SAMPLE_TEXTS = 4_000
 SAMPLE_BYTES = 12 << 20
 CUTOFF = 0.5
 
-_CHUNK_BYTES = 4 << 20
+_CHUNK_BYTES = 1 << 20
 
 
 def train(
