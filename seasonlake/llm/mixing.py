@@ -134,10 +134,13 @@ def _with_cut(rows: DataFrame, cuts: DataFrame) -> DataFrame:
 
 
 def _cuts(sizes: DataFrame, recipe: Recipe) -> DataFrame:
-    """Per source: its whole ``epochs``, and the key and the word at which the next one ends."""
+    """Per source: its whole ``epochs``, and the key and the word at which the next one ends.
 
-    def sum_before(partition: Sequence[str], order: str) -> Column:
-        return F.sum("size").over(Window.partitionBy(*partition).orderBy(order)) - F.col("size")
+    The sums of the ranges show which one holds the cut, and only that range's keys are sorted.
+    """
+
+    def sum_before(order: str) -> Column:
+        return F.sum("size").over(Window.partitionBy("origin").orderBy(order)) - F.col("size")
 
     with Scratch(sizes.sparkSession) as scratch:
         ranged = sizes.withColumn("range", F.shiftright("key", 64 - _RANGE_BITS))
@@ -146,16 +149,21 @@ def _cuts(sizes: DataFrame, recipe: Recipe) -> DataFrame:
         )
         sources = ranges.groupBy("origin.source").agg(F.sum("size").alias("source_size"))
         budgets = _budgets(scratch.materialize(recipe.weights(sources)), recipe)
-        range_starts = ranges.select(
-            "origin", "range", sum_before(["origin"], "range").alias("range_start")
-        ).join(budgets.select("origin", "rest"), "origin")
-        start = F.col("range_start") + sum_before(["origin", "range"], "key")
+        holds_cut = (F.col("wanted") >= 0) & (F.col("wanted") < F.col("size"))
+        cut_ranges = scratch.materialize(
+            ranges.withColumn("start", sum_before("range"))
+            .join(budgets.select("origin", "rest"), "origin")
+            .withColumn("wanted", F.col("rest") - F.col("start"))
+            .where(holds_cut)
+            .select("origin", "range", "wanted")
+        )
         cuts = (
-            ranged.groupBy("origin", "range", "key")
+            Lookup(cut_ranges, ["origin", "range"])
+            .join(ranged, spread_by=[])
+            .groupBy("origin", "wanted", "key")
             .agg(F.sum("size").alias("size"), F.count("*").alias("ties"))
-            .join(range_starts, ["origin", "range"])
-            .withColumn("wanted", F.col("rest") - start)
-            .where((F.col("wanted") >= 0) & (F.col("wanted") < F.col("size")))
+            .withColumn("wanted", F.col("wanted") - sum_before("key"))
+            .where(holds_cut)
             .selectExpr("origin", "key AS cut_key", "wanted DIV ties AS cut_words")
         )
         return materialize(budgets.drop("rest").join(cuts, "origin", "left"))
