@@ -16,7 +16,7 @@ from sentencepiece import SentencePieceProcessor
 from seasonlake.llm.arrays import text_chunks
 from seasonlake.llm.columns import or_empty
 from seasonlake.llm.piece_model import PieceModel
-from seasonlake.llm.tasks import map_batches
+from seasonlake.llm.tasks import map_texts
 from seasonlake.storage.paths import SharedPath
 
 _CHUNK_BYTES = 1 << 20
@@ -32,13 +32,13 @@ def encode(docs: DataFrame, model_path: str) -> DataFrame:
     so null ids and repeated rows pass through, and no rows give no rows. Other columns are ignored.
     """
     work = partial(_encode_batches, _read(docs.sparkSession, model_path), False)
-    return map_batches(_texts(docs), work, "doc_id long, ids array<int>")
+    return map_texts(_texts(docs), work, "doc_id long, ids array<int>")
 
 
 def round_trip(docs: DataFrame, model_path: str) -> DataFrame:
     """Like :func:`encode`, with the text ``decoded`` from the ids in the same pass."""
     work = partial(_encode_batches, _read(docs.sparkSession, model_path), True)
-    return map_batches(_texts(docs), work, "doc_id long, ids array<int>, decoded string")
+    return map_texts(_texts(docs), work, "doc_id long, ids array<int>, decoded string")
 
 
 def decode(encoded: DataFrame, model_path: str) -> DataFrame:
@@ -55,7 +55,7 @@ def decode(encoded: DataFrame, model_path: str) -> DataFrame:
     rows = encoded.select(
         F.col("doc_id").cast("long"), F.coalesce(ids, F.array()).cast("array<int>").alias("ids")
     )
-    return map_batches(rows, partial(_decode_batches, serialized), "doc_id long, text string")
+    return map_texts(rows, partial(_decode_batches, serialized), "doc_id long, text string")
 
 
 def _read(spark: SparkSession, path: str) -> bytes:

@@ -18,6 +18,8 @@ Rows = pa.RecordBatch | pa.Table
 BatchFunction = Callable[[Iterator[pa.RecordBatch]], Iterator[Rows]]
 
 _BATCH_ROWS = 1 << 16
+TEXT_BATCH_BYTES = 2 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # Once a step is written to shared storage, nothing can need its shuffle files again.
 _STEPWISE = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -56,6 +58,19 @@ def map_batches(rows: DataFrame, function: BatchFunction, schema: StructType | s
     return rows.mapInArrow(run, schema)
 
 
+def map_texts(rows: DataFrame, function: BatchFunction, schema: StructType | str) -> DataFrame:
+    """Like :func:`map_batches`, in batches of about ``TEXT_BATCH_BYTES``.
+
+    By default a batch of documents takes up to 64 MB, of which the JVM and the worker each hold
+    several copies. Spark reads the limit when a plan runs, so it stays set in the session; a limit
+    that the session has chosen itself is kept.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(BATCH_BYTES_SETTING, None) is None:
+        settings.set(BATCH_BYTES_SETTING, TEXT_BATCH_BYTES)
+    return map_batches(rows, function, schema)
+
+
 def map_groups(
     rows: DataFrame, key: Sequence[str], function: Callable[[pa.Table], Rows], schema: str
 ) -> DataFrame:

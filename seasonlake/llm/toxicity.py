@@ -17,7 +17,7 @@ from seasonlake.llm import compression_model
 from seasonlake.llm.arrays import text_chunks
 from seasonlake.llm.columns import or_empty
 from seasonlake.llm.compression_model import CompressionModel
-from seasonlake.llm.tasks import map_batches, workspace
+from seasonlake.llm.tasks import map_texts, workspace
 
 SAMPLE_TEXTS = 4_000
 SAMPLE_BYTES = 12 << 20
@@ -78,13 +78,13 @@ def score(docs: DataFrame, model: CompressionModel) -> DataFrame:
     """
     rows = docs.select(F.col("doc_id").cast("long"), or_empty("text"))
     schema = "doc_id long, score double, n_windows long, n_flagged_windows long"
-    return map_batches(rows, partial(_score_batches, model), schema)
+    return map_texts(rows, partial(_score_batches, model), schema)
 
 
 def drop_toxic(docs: DataFrame, model: CompressionModel, cutoff: float = CUTOFF) -> DataFrame:
     """The rows of ``docs``, with all their columns, whose :func:`score` is below ``cutoff``."""
     rows = docs.select(F.struct("*").alias("row"), or_empty("text"))
-    kept = map_batches(rows, partial(_keep_batches, model, cutoff), rows.select("row").schema)
+    kept = map_texts(rows, partial(_keep_batches, model, cutoff), rows.select("row").schema)
     return kept.select("row.*")
 
 
