@@ -31,6 +31,8 @@ _PIECES = "run_id long, kind string, content binary, first_pos int, number int"
 _WHITE_SPACE = re.compile(rb"[ \t\r\n]*")
 # What may follow the valid start of a number that a window has cut off, as in 1e+.
 _CUT_NUMBER_TAIL = 2
+# The longest token but a string that a window can cut off: two escapes that make one character.
+_CUT_TOKEN = 12
 
 
 def in_pieces(
@@ -103,6 +105,11 @@ def _refuse(constant: str) -> None:
     raise ValueError(f"{constant} is no JSON")
 
 
+def _may_be_cut_off(error: json.JSONDecodeError) -> bool:
+    """Whether more of the file could mend an error. If not, its rest need never be decoded."""
+    return error.msg.startswith("Unterminated string") or error.pos + _CUT_TOKEN >= len(error.doc)
+
+
 class _Walk:
     """Follows a file's outer brackets, and has the standard decoder skip what lies within them."""
 
@@ -173,8 +180,8 @@ class _Walk:
             is_last = window_end == len(self._data)
             try:
                 _, length = self._decoder.raw_decode(self._window, start - self._window_start)
-            except ValueError:
-                if is_last:
+            except json.JSONDecodeError as error:
+                if is_last or not _may_be_cut_off(error):
                     raise
             else:
                 self._at = self._window_start + length

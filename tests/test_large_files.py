@@ -47,17 +47,34 @@ def test_pieces_hold_every_element_once_in_order(elements, piece_bytes, indent,
     assert list(cut(memoryview(text[:-1]), [], piece_bytes)) == [(None, 0)]
 
 
-def test_cutting_needs_memory_for_a_piece_and_not_for_the_file():
-    text = json.dumps({"2024": {"fall": {"data": [record(1)] * 30_000}}}).encode()
+def pieces_and_peak_memory(snapshot: bytes) -> tuple[int, int]:
     tracemalloc.start()
     try:
-        count = sum(1 for _ in cut(memoryview(text), [None, None, "data"], len(text) // 100))
-        _, peak = tracemalloc.get_traced_memory()
+        pieces = cut(memoryview(snapshot), [None, None, "data"], len(snapshot) // 100)
+        return sum(content is not None for content, _ in pieces), tracemalloc.get_traced_memory()[1]
     finally:
         tracemalloc.stop()
+
+
+def test_cutting_needs_memory_for_a_piece_and_not_for_the_file():
+    text = json.dumps({"2024": {"fall": {"data": [record(1)] * 30_000}}}).encode()
+    count, peak = pieces_and_peak_memory(text)
     assert count >= 100 and peak < len(text) / 10
 
 
+@pytest.mark.parametrize("damaged", [b'"mal_id"', b'"mal_id:', b'"mal\\x":', b'"mal_id": NaN'])
+def test_a_damaged_file_is_refused_without_decoding_its_rest(damaged):
+    text = json.dumps({"2024": {"fall": {"data": [record(1)] * 30_000}}}).encode()
+    count, peak = pieces_and_peak_memory(text.replace(b'"mal_id":', damaged, 1))
+    assert count == 0 and peak < len(text) / 10
+
+
+def test_a_window_may_end_within_any_token():
+    text = rb'[[-1.5e+10, false, null, true, "\ud83d\ude00\\\"", {"key" : -0.25E-3}]]'
+    for piece_bytes in range(1, len(text)):
+        assert list(cut(memoryview(text), [], piece_bytes)) == [(text, 0)]
+
+
 @pytest.mark.parametrize("read", [read_snapshots, read_error_files])
 def test_cut_files_give_the_rows_of_whole_ones(spark, build, test_data, read):
     odd = [
