@@ -13,8 +13,10 @@ Beyond some hundred million of them, name a cluster column to search ``within``.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import combinations_with_replacement, product
 from typing import NamedTuple
 
 import numpy as np
@@ -37,8 +39,9 @@ TILE_CELLS = 1 << 22
 
 _TILES_PER_CORE = 2
 _MIN_TILE_ROWS = 1_024
-_STRIP_CELLS = 1 << 21
-# Covers the rounding of the single-precision steps that follow the exact integer product.
+# Tiles are multiplied in squares that fit a processor's cache.
+_SQUARE_CELLS = 1 << 18
+# Covers the rounding of the steps that follow the exact integer product.
 _SLACK = 1e-5
 _PAIR = ["space", "low", "high"]
 
@@ -112,29 +115,44 @@ class Quantised(NamedTuple):
 def possible_pairs(
     left: Quantised, right: Quantised | None, threshold: float
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Strip by strip, the pairs whose cosine may reach ``threshold``.
+    """Square by square, the pairs whose cosine may reach ``threshold``, the lower row first.
 
     Rows are numbered through ``left`` and then ``right``. Without ``right``, these are the pairs
     within ``left``, each once.
     """
-    other = right or left
+    if right:
+        squares = product(_strips(left, 0), _strips(right, len(left.codes)))
+    else:
+        squares = combinations_with_replacement(_strips(left, 0), 2)
+    for (rows, one), (columns, other) in squares:
+        first, second = _possible_in_square(one, other, threshold)
+        if one is other:
+            first, second = first[first < second], second[first < second]
+        if len(first):
+            yield np.minimum(rows[first], columns[second]), np.maximum(rows[first], columns[second])
+
+
+def _strips(tile: Quantised, first_row: int) -> Iterator[tuple[np.ndarray, Quantised]]:
+    """The numbers and the vectors of each strip of rows, in the order of their scales."""
     # Sums of int8 products are exact in single precision while they stay below 2 ** 24.
-    exact = np.float32 if left.codes.shape[1] * 127**2 < 2**24 else np.float64
-    columns, column_scales = other.codes.astype(exact), other.scales.astype(exact)
-    height = max(1, _STRIP_CELLS // len(columns))
-    for top in range(0, len(left.codes), height):
-        strip, start = slice(top, top + height), 0 if right else top
-        products = left.codes[strip].astype(exact) @ columns[start:].T
-        products *= column_scales[start:]
-        if not right:
-            products[np.tril_indices(len(products))] = -np.inf
-        scales, errors = left.scales[strip, None], left.errors[strip, None]
-        needed = threshold - _SLACK - errors
-        best = products.max(axis=1, keepdims=True) * scales + (1 + errors) * other.errors.max()
-        rows = np.flatnonzero(best >= needed)
-        bounds = products[rows] * scales[rows] + (1 + errors[rows]) * other.errors[start:]
-        first, second = np.nonzero(bounds >= needed[rows])
-        yield top + rows[first], second + (len(left.codes) if right else start)
+    exact = np.float32 if tile.codes.shape[1] * 127**2 < 2**24 else np.float64
+    order, side = np.argsort(tile.scales), math.isqrt(_SQUARE_CELLS)
+    for rows in np.split(order, range(side, len(order), side)):
+        codes = tile.codes[rows].astype(exact)
+        yield first_row + rows, Quantised(codes, tile.scales[rows], tile.errors[rows])
+
+
+def _possible_in_square(
+    one: Quantised, other: Quantised, threshold: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """A strip's scales are nearly equal, so one bound on a row's best product settles most rows."""
+    products, needed = one.codes @ other.codes.T, threshold - _SLACK - one.errors
+    best = products.max(axis=1, initial=0) * one.scales * other.scales.max()
+    rows = np.flatnonzero(best + (1 + one.errors) * other.errors.max() >= needed)
+    cosines = products[rows] * one.scales[rows, None] * other.scales
+    bounds = cosines + (1 + one.errors[rows, None]) * other.errors
+    first, second = np.nonzero(bounds >= needed[rows, None])
+    return rows[first], second
 
 
 def _matrix(rows: pa.Table) -> np.ndarray:
@@ -254,7 +272,7 @@ def _verify(threshold: float, rows: pa.Table) -> pa.RecordBatch:
     lengths = np.linalg.norm(vectors, axis=1)
     right = Quantised.of(vectors[split:]) if split < len(rows) else None
     tally = components.Tally(rows)
-    step = max(1, _STRIP_CELLS // vectors.shape[1])
+    step = max(1, _SQUARE_CELLS // vectors.shape[1])
     for firsts, seconds in possible_pairs(Quantised.of(vectors[:split]), right, threshold):
         for start in range(0, len(firsts), step):
             first, second = firsts[start : start + step], seconds[start : start + step]

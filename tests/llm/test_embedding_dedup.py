@@ -81,7 +81,7 @@ def test_no_rows(spark):
 
 @pytest.mark.parametrize("dimensions", [8, 64, 1_500])
 def test_the_bound_keeps_every_link_and_little_else(dimensions, monkeypatch):
-    monkeypatch.setattr(embedding_dedup, "_STRIP_CELLS", 20_000)
+    monkeypatch.setattr(embedding_dedup, "_SQUARE_CELLS", 20_000)
     rng = np.random.default_rng(dimensions)
     left = rng.standard_t(2, size=(300, dimensions))
     right = np.array([at_cosine(rng, vector, 0.95) for vector in left])
@@ -91,3 +91,15 @@ def test_the_bound_keeps_every_link_and_little_else(dimensions, monkeypatch):
         pairs = [pair for strip in strips for pair in zip(*strip, strict=True)]
         assert {(row, 300 + row) for row in range(300)} <= set(pairs)
         assert len(set(pairs)) == len(pairs) < 1_000
+
+
+@pytest.mark.parametrize("threshold", [0.001, 0.5, 0.95])
+@pytest.mark.parametrize("side", [1, 7, 200])
+def test_the_possible_pairs_do_not_depend_on_the_squares(side, threshold, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "_SQUARE_CELLS", side**2)
+    tile = Quantised.of(np.random.default_rng(47).standard_t(2, size=(90, 4)))
+    rounded = tile.codes * tile.scales[:, None]
+    bounds = rounded @ rounded.T + np.outer(1 + tile.errors, 1 + tile.errors) - 1
+    expected = np.argwhere(np.triu(bounds >= threshold - embedding_dedup._SLACK, 1))
+    found = np.hstack(list(possible_pairs(tile, None, threshold))).T
+    assert sorted(found.tolist()) == expected.tolist()
