@@ -71,8 +71,34 @@ def audit_sources(docs: DataFrame, audit: Audit = Audit()) -> DataFrame:
     shares, and where a language keeps no term all its distances are 0. Repeated rows each count,
     texts of any length are counted whole, other columns are ignored, and no rows give no rows.
     """
-    with workspace(docs.sparkSession) as scratch:
-        counts = scratch.materialize(term_counts(docs))
+    return _audit(term_counts(docs), audit)
+
+
+def audit_counts(counts: DataFrame, audit: Audit = Audit()) -> DataFrame:
+    """:func:`audit_sources` of a corpus, from the union of the :func:`term_counts` of its parts.
+
+    Counts do not depend on ``audit``, so each crawl is counted once and can then be audited with
+    any others and any settings. A term is kept by its documents in all parts together. Repeated
+    rows add up, other columns are ignored, and no rows give no rows.
+    """
+    return _audit(_merged(counts), audit)
+
+
+def term_counts(docs: DataFrame) -> DataFrame:
+    """Per ``lang``, ``source`` and ``term``, its ``count`` and the ``documents`` that have it.
+
+    Terms lie between ``SEPARATORS`` and have A to Z in lower case. Every source also has a row with
+    a null term, which counts all its documents, so that one without any term is still listed.
+    """
+    rows = docs.select(*map(or_empty, [*_GROUP, "text"]))
+    schema = "lang string, source string, term string, count long, documents long"
+    # The tasks have already summed what they could, so Spark need not try before the shuffle.
+    return _merged(map_batches(rows, _count_batches, schema).repartition(*_TERM))
+
+
+def _audit(counts: DataFrame, audit: Audit) -> DataFrame:
+    with workspace(counts.sparkSession) as scratch:
+        counts = scratch.materialize(counts)
         kept = scratch.materialize(_of_kept_terms(counts, audit, scratch))
         sources = scratch.materialize(_sources(counts, kept, audit, scratch))
         shares = (
@@ -85,21 +111,8 @@ def audit_sources(docs: DataFrame, audit: Audit = Audit()) -> DataFrame:
         return materialize(distances.union(terms))
 
 
-def term_counts(docs: DataFrame) -> DataFrame:
-    """Per ``lang``, ``source`` and ``term``, its ``count`` and the ``documents`` that have it.
-
-    Terms lie between ``SEPARATORS`` and have A to Z in lower case. Every source also has a row with
-    a null term, which counts all its documents, so that one without any term is still listed.
-    """
-    rows = docs.select(*map(or_empty, [*_GROUP, "text"]))
-    schema = "lang string, source string, term string, count long, documents long"
-    return (
-        map_batches(rows, _count_batches, schema)
-        # The tasks have already summed what they could, so Spark need not try before the shuffle.
-        .repartition(*_TERM)
-        .groupBy(_TERM)
-        .agg(F.sum("count").alias("count"), F.sum("documents").alias("documents"))
-    )
+def _merged(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(_TERM).agg(*(F.sum(name).alias(name) for name in ("count", "documents")))
 
 
 def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:

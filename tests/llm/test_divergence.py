@@ -75,6 +75,15 @@ def test_against_brute_force_in_any_layout(spark, request, layout):
     assert {("p", "q"), ("mute", "quiet")} <= alike
 
 
+def test_stored_counts_of_two_crawls_give_the_audit_of_both(spark, tmp_path):
+    rows, audit = odd_corpus(), Audit(min_documents=9, top_terms=4)
+    for crawl in range(2):
+        counts = divergence.term_counts(table(spark, rows[crawl::2], WITH_LANGUAGE))
+        counts.write.parquet(str(tmp_path / f"crawl={crawl}"))
+    stored = spark.read.parquet(str(tmp_path))
+    assert bag(divergence.audit_counts(stored, audit)) == brute_force(rows, audit)
+
+
 def test_partial_counts_that_are_passed_on_early_add_up(spark, monkeypatch):
     monkeypatch.setattr(divergence, "_CHUNK_BYTES", 500)
     monkeypatch.setattr(divergence, "_HELD_ROWS", 20)
