@@ -6,7 +6,8 @@ estimate of its vectors, which its junk cannot pull towards itself, and a text i
 Mahalanobis distance from that estimate is too large. Symbols that are usual in one source are thus
 still suspect in another.
 
-Texts are measured once, where they are read, and only their statistics are stored or shuffled.
+Texts are measured once, where they are read, and only their statistics are stored or shuffled. The
+estimates are a plain table, so those of a trusted corpus can be kept to judge later crawls.
 """
 
 from dataclasses import dataclass
@@ -19,7 +20,7 @@ from seasonlake.llm import robust_covariance
 from seasonlake.llm.columns import NOT_SPACE, let, or_empty, words
 from seasonlake.llm.robust_covariance import Estimator
 from seasonlake.llm.tasks import workspace
-from seasonlake.storage.scratch import materialize
+from seasonlake.storage.scratch import Scratch, materialize
 
 SYMBOLS = "[#*$%&|<>]"
 REPEAT_WORDS = 3
@@ -66,12 +67,23 @@ class Rules:
         return ~self.base_failed() & (F.zeroifnull("distance") <= limit)
 
 
-def judge(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
+def fit(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
+    """The estimates that :func:`judge` would make of ``docs``, as a table to write and reuse.
+
+    Each source and language with enough texts has one row: the hash ``group`` of its name, its
+    ``n`` distinct texts, and the ``mean``, ``precision`` and ``log_det`` of their vectors.
+    """
+    with Scratch(docs.sparkSession) as scratch:
+        return _estimates(scratch.materialize(_measure(docs)), rules)
+
+
+def judge(docs: DataFrame, rules: Rules = Rules(), estimates: DataFrame | None = None) -> DataFrame:
     """Each row's ``doc_id``, ``BASE_COUNTS``, ``base_failed``, ``kept`` and robust ``distance``.
 
     Words lie between white space. ``word_chars`` are their code points, ``n_dup_lines`` the lines
     with a word that equal an earlier one, and ``n_repeat_words`` the words in any run of three that
     the text has twice. The distance is null if a fixed rule fails or there is no estimate.
+    Given the ``estimates`` of :func:`fit`, no verdict depends on the other rows of ``docs``.
 
     A null text has no words, and a null ``lang`` or ``source`` is one of its own. Copies and
     repeated rows count once in an estimate and get the same verdict; a distance exactly on the
@@ -79,7 +91,7 @@ def judge(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     and no rows give no rows.
     """
     measured = materialize(_measure(docs, F.col("doc_id").cast("long")))
-    return _with_distance(measured, _estimates(measured, rules), rules).select(
+    return _with_distance(measured, estimates, rules).select(
         "doc_id",
         *BASE_COUNTS,
         rules.base_failed().alias("base_failed"),
@@ -88,13 +100,35 @@ def judge(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     )
 
 
-def drop_low_quality(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
+def rejections(
+    docs: DataFrame, rules: Rules = Rules(), estimates: DataFrame | None = None
+) -> DataFrame:
+    """The ``doc_id``, ``reason`` and ``distance`` of each row that :func:`judge` does not keep.
+
+    The reason is ``too_short``, else ``repetitive``, else the statistic of ``UNITS`` that adds most
+    to the distance; of two that tie, the first.
+    """
+    measured = materialize(_measure(docs, F.col("doc_id").cast("long")))
+    reason = (
+        F.when(F.col("n_words") < rules.min_words, "too_short")
+        .when(rules.base_failed(), "repetitive")
+        .otherwise(F.get(F.lit(list(UNITS)), "farthest"))
+    )
+    rejected = _with_distance(measured, estimates, rules).where(~rules.is_kept())
+    return rejected.select("doc_id", reason.alias("reason"), "distance")
+
+
+def drop_low_quality(
+    docs: DataFrame, rules: Rules = Rules(), estimates: DataFrame | None = None
+) -> DataFrame:
     """The rows of ``docs``, with all their columns, that :func:`judge` keeps. It needs no ids."""
     measured = materialize(_measure(docs))
-    judged = _with_distance(measured, _estimates(measured, rules), rules)
+    judged = _with_distance(measured, estimates, rules)
     rejected = materialize(judged.where(~rules.is_kept()).select("version").distinct())
     rows = docs.select(F.struct("*").alias("row"), _version())
-    return Lookup(rejected, ["version"]).join(rows, "left_anti", spread_by=["row"]).select("row.*")
+    # Spark hashes no map, so copies are spread by their rows as text.
+    spelled = [F.col("row").cast("string")]
+    return Lookup(rejected, ["version"]).join(rows, "left_anti", spread_by=spelled).select("row.*")
 
 
 def _version() -> Column:
@@ -170,7 +204,7 @@ def _vector() -> Column:
     return F.array(*(components[name] / unit for name, unit in UNITS.items())).alias("vector")
 
 
-def _estimates(measured: DataFrame, rules: Rules) -> Lookup:
+def _estimates(measured: DataFrame, rules: Rules) -> DataFrame:
     """The estimate of every source and every language that has enough texts for one."""
     vectors = (
         measured.where(~rules.base_failed())
@@ -182,16 +216,19 @@ def _estimates(measured: DataFrame, rules: Rules) -> Lookup:
         sizes = stored.groupBy("group").count().where(F.col("count") >= rules.min_texts)
         large = Lookup(scratch.materialize(sizes.select("group")), ["group"])
         enough = scratch.materialize(large.join(stored, "left_semi", spread_by=["vector"]))
-        estimates = robust_covariance.fit(enough, len(UNITS), scratch, rules.estimator)
-        return robust_covariance.by_group(materialize(estimates), len(UNITS))
+        return materialize(robust_covariance.fit(enough, len(UNITS), scratch, rules.estimator))
 
 
-def _with_distance(measured: DataFrame, estimates: Lookup, rules: Rules) -> DataFrame:
-    rows = measured.select("*", _vector(), F.lit(None).cast("double").alias("distance"))
+def _with_distance(measured: DataFrame, estimates: DataFrame | None, rules: Rules) -> DataFrame:
+    """Add the ``distance`` and its ``farthest`` component, by the source or else the language."""
+    estimates = _estimates(measured, rules) if estimates is None else estimates
+    lookup = robust_covariance.by_group(estimates.select("group", "mean", "precision"), len(UNITS))
     squared = F.when(~rules.base_failed(), robust_covariance.squared_distance(len(UNITS)))
+    found = {"distance": F.sqrt(F.abs(squared)), "farthest": robust_covariance.farthest(len(UNITS))}
+    rows = measured.select("*", _vector(), *(F.lit(None).alias(name) for name in found))
     for level in ("source_group", "lang_group"):
         grouped = rows.withColumn("group", F.col(level))
-        joined = estimates.join(grouped, "left", spread_by=measured.columns)
-        rows = joined.withColumn("distance", F.coalesce("distance", F.sqrt(F.abs(squared))))
-        rows = rows.select(*measured.columns, "vector", "distance")
+        joined = lookup.join(grouped, "left", spread_by=measured.columns)
+        filled = (F.coalesce(name, value).alias(name) for name, value in found.items())
+        rows = joined.select(*measured.columns, "vector", *filled)
     return rows

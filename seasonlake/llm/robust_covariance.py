@@ -75,6 +75,19 @@ def squared_distance(dimensions: int) -> Column:
     )
 
 
+def farthest(dimensions: int) -> Column:
+    """The first component, from 0, whose row of the precision adds most to the squared distance."""
+    gaps = F.zip_with("vector", "mean", lambda value, mean: value - mean)
+
+    def part(gap: Column, row: Column) -> Column:
+        weights = F.slice("precision", row * dimensions + 1, dimensions)
+        terms = F.zip_with(weights, gaps, lambda weight, other: gap * weight * other)
+        return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
+
+    parts = F.transform(gaps, part)
+    return (F.array_position(parts, F.array_max(parts)) - 1).cast("int")
+
+
 def by_group(estimates: DataFrame, dimensions: int, size: int | None = None) -> Lookup:
     """Estimates to join to vectors. Their cells, and not their number, decide on a broadcast."""
     size = estimates.count() if size is None else size

@@ -8,6 +8,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from seasonlake.llm import quality, robust_covariance
 from seasonlake.llm.robust_covariance import Estimator, chi_square_quantile, chi_square_share
@@ -70,6 +71,45 @@ def test_each_source_is_judged_by_its_own_majority(spark, no_broadcast):
     assert bag(quality.drop_low_quality(docs)) == bag(docs.where(docs.doc_id.isin(kept)))
 
 
+@pytest.fixture(scope="module")
+def trusted(spark, tmp_path_factory):
+    """The estimates of a sound corpus, written and read back."""
+    rng, folder = random.Random(48), str(tmp_path_factory.mktemp("quality") / "estimates")
+    rows = [(n, sound_text(rng), "books", "en") for n in range(120)]
+    quality.fit(table(spark, rows, WITH_LANGUAGE)).write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
+def test_kept_estimates_hold_against_a_crawl_that_is_mostly_junk(spark, trusted, no_broadcast):
+    rng = random.Random(49)
+    rows = [(n, sound_text(rng, "##" * (n >= 5)), "books", "en") for n in range(100)]
+    crawl = table(spark, rows, WITH_LANGUAGE).withColumn("headers", F.create_map("lang", "source"))
+    kept = quality.drop_low_quality(crawl, estimates=trusted)
+    assert kept.orderBy("doc_id").collect() == crawl.where("doc_id < 5").collect()
+
+
+def test_each_rejection_names_its_reason(spark, trusted):
+    rng = random.Random(50)
+    cases = [
+        (sound_text(rng), "books", "en", None),
+        (sound_text(rng).upper(), "books", "unknown", None),
+        (None, None, None, "too_short"),
+        ("again " * 49, "books", "en", "too_short"),
+        ("again " * 50, "books", "en", "repetitive"),
+        (sound_text(rng).upper(), "books", "en", "capital_share"),
+        (sound_text(rng, "#"), "unknown", "en", "symbol_share"),
+        (sound_text(rng, "7"), "books", "en", "non_letter_share"),
+        (sound_text(rng, "etaoinshr"), "books", "en", "log_word_length"),
+    ]
+    docs = with_clashes(table(spark, [(n, *it[:3]) for n, it in enumerate(cases)], WITH_LANGUAGE))
+    verdicts = by_id(quality.judge(docs, estimates=trusted))
+    assert [verdicts[n].kept for n in range(len(cases))] == [not case[3] for case in cases]
+    assert bag(quality.rejections(docs, estimates=trusted)) == {
+        (n, case[3], verdicts[n].distance): 1 for n, case in enumerate(cases) if case[3]
+    }
+    assert quality.rejections(docs.limit(0), estimates=trusted).count() == 0
+
+
 def exhaustive_estimate(points: np.ndarray, estimator: Estimator) -> tuple[np.ndarray, np.ndarray]:
     """The reweighted estimate from the best of all subsets."""
     size = points.shape[1]
