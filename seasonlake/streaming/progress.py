@@ -1,44 +1,44 @@
 """Each listing's answered against its needed pages, kept current run by run.
 
 A lower attempt that lands late can change any page's answer, page 1's included. So the outline of
-every page is kept, and the runs that new responses touch are counted anew. Outlines and counts lie
-in one folder per run, and no other run's folder is listed, read or written.
+every page is kept. Outlines and counts lie in matching folders by run, and the folders that new
+responses touch are counted anew. No other folder is read or written.
 """
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from seasonlake.functions.frames import empty_frame
 from seasonlake.model import BOOLEAN, INT, LONG, TEXT, schema
 from seasonlake.sources.listings import listing_progress
 from seasonlake.sources.pages import first_outlines, outline_pages
-from seasonlake.storage.paths import SharedPath
+from seasonlake.storage.run_folders import RunTable
 
 _LISTING = {"run_id": LONG, "media_type": TEXT, "year": INT, "season": TEXT}
 _PROGRESS = schema(**_LISTING, needed_pages=INT, answered_pages=INT, complete=BOOLEAN)
 _OUTLINES = schema(**_LISTING, page=INT, attempt=INT, payload=TEXT, page_count=LONG)
 
 
-def _by_run(rows: DataFrame) -> DataFrameWriter:
-    """Rebalancing gives a small run one file and splits a large one over many tasks."""
-    return rows.hint("rebalance", "run_id").write.partitionBy("run_id")
+def _progress_table(spark: SparkSession, output_dir: str) -> RunTable:
+    return RunTable(spark, f"{output_dir}/listing_progress", _PROGRESS)
 
 
 def update_progress(responses: DataFrame, output_dir: str) -> None:
     """Take in newly landed responses. Doing so twice, or again after a failure, changes nothing."""
-    # One id per folder to write, which Spark's commit gathers as well.
-    runs = responses.select("run_id").distinct().collect()
-    if not runs:
-        return
-    outline_dir = f"{output_dir}/page_outlines"
-    _by_run(outline_pages(responses).select(_OUTLINES.names)).parquet(outline_dir, mode="append")
-    reader = responses.sparkSession.read.schema(_OUTLINES).option("basePath", outline_dir)
-    outlines = reader.parquet(*(f"{outline_dir}/run_id={run.run_id}" for run in runs))
-    writer = _by_run(listing_progress(first_outlines(outlines))).mode("overwrite")
-    writer.option("partitionOverwriteMode", "dynamic").parquet(f"{output_dir}/listing_progress")
+    spark = responses.sparkSession
+    outlines = RunTable(spark, f"{output_dir}/page_outlines", _OUTLINES)
+    # Kept, so that the bodies are read and parsed only once.
+    landed = outline_pages(responses).select(_OUTLINES.names).persist()
+    try:
+        folders = outlines.folders_for(landed)
+        if not folders:
+            return
+        outlines.append(landed, folders)
+    finally:
+        landed.unpersist()
+    progress = listing_progress(first_outlines(outlines.read(folders)))
+    _progress_table(spark, output_dir).replace(progress, folders)
 
 
 def read_progress(spark: SparkSession, output_dir: str) -> DataFrame:
-    path = f"{output_dir}/listing_progress"
-    if not SharedPath(spark, path).exists():
-        return empty_frame(spark, _PROGRESS)
-    return spark.read.schema(_PROGRESS).parquet(path).select(_PROGRESS.names)
+    table = _progress_table(spark, output_dir)
+    return table.read() if table.exists() else empty_frame(spark, _PROGRESS)

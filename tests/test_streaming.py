@@ -109,6 +109,35 @@ def test_progress_reads_and_rewrites_only_the_runs_that_it_touches(spark, build,
     assert bag(read_progress(spark, tmp_path).where("run_id = 2"), "complete") == {(True,): 1}
 
 
+def test_a_backlog_of_many_runs_is_kept_in_few_files(spark, build, tmp_path):
+    runs = range(100, 260)
+    update_progress(build.responses(*[response(page(last=2), run_id=n) for n in runs]), tmp_path)
+    files = set(tmp_path.glob("*/*/*.parquet"))
+    assert len(files) == 32
+
+    update_progress(build.responses(response(page(), page=2, run_id=123)), tmp_path)
+    changed = files ^ set(tmp_path.glob("*/*/*.parquet"))
+    assert {path.parent.name for path in changed} == {"run_id=120_to_129"}
+    progress = bag(read_progress(spark, tmp_path), "run_id", "complete")
+    assert progress == Counter((n, n == 123) for n in runs)
+
+
+def test_runs_may_land_inside_between_and_around_stored_ones(spark, build, tmp_path):
+    extremes = [-(2**63), 2**63 - 2, 2**63 - 1]
+    runs_by_page = {3: [7, 45], 1: [*range(0, 200, 5), *extremes], 2: [*range(-9, 300), *extremes]}
+    for number in (3, 1, 2, 1):
+        rows = [response(page(last=3), page=number, run_id=n) for n in runs_by_page[number]]
+        update_progress(build.responses(*rows), tmp_path)
+    pages = Counter(n for runs in runs_by_page.values() for n in runs)
+    progress = bag(read_progress(spark, tmp_path), "run_id", "answered_pages")
+    assert progress == Counter((n, pages[n] if n in runs_by_page[1] else 0) for n in pages)
+
+
+def test_a_response_without_a_run_is_refused(build, tmp_path):
+    with pytest.raises(Exception, match="no run_id"):
+        update_progress(build.responses(response(page()), response(page(), run_id=None)), tmp_path)
+
+
 def test_a_backlog_can_be_taken_in_small_micro_batches(spark, build, tmp_path):
     landing = Landing(spark, tmp_path / "landing", model.LISTING_RESPONSES)
     for attempt in (1, 2, 1):
